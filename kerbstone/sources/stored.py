@@ -1,0 +1,169 @@
+"""Parquet folders that jobs can append to, upsert into and replace without ever deleting.
+
+Every write goes to a folder of its own, `commit=<number>.<label>.<attempt>`, and counts only once
+its marker file exists. A job that dies midway therefore leaves the table as it was, on object
+stores too, and a reader is never left with files pulled from under it. Writing a label twice does
+nothing, which makes replayed micro-batches harmless. A table has one writer at a time.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kerbstone.operators.latest import latest_per_key
+from kerbstone.sources import files
+
+MARKER = "_COMMITTED"
+SNAPSHOT = "snapshot"
+
+
+@dataclass(frozen=True, order=True)
+class Commit:
+    """One finished write."""
+
+    number: int
+    label: str
+    path: str
+
+
+@dataclass(frozen=True)
+class Table:
+    """An append-only table.
+
+    `partition_by` columns become folders. Files are sorted by `sort_by`, so that Parquet
+    statistics answer lookups on columns with far too many values for a folder each. Set `gather`
+    where one write touches many folders: a shuffle then spares them a tiny file from every task,
+    and Spark splits the folders that are too large for one.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+    gather: bool = False
+
+    def history(self) -> list[Commit]:
+        """All finished writes, oldest first."""
+        commits = []
+        for marker in files.glob(self.spark, f"{files.literal(self.path)}/commit=*/{MARKER}"):
+            folder = marker.rpartition("/")[0]
+            number, label, _ = folder.rpartition("commit=")[2].split(".")
+            commits.append(Commit(int(number), label, folder))
+        return sorted(commits)
+
+    def commits(self) -> list[Commit]:
+        """The writes that make up the table now: the last snapshot and all after it."""
+        history = self.history()
+        first = max((i for i, commit in enumerate(history) if commit.label == SNAPSHOT), default=0)
+        return history[first:]
+
+    def superseded(self) -> list[str]:
+        """Folders whose data files no new reader needs; a retention policy may expire them."""
+        current = set(self.commits())
+        return [commit.path for commit in self.history() if commit not in current]
+
+    def append(self, rows: DataFrame, label: str | None = None, note: str = "") -> Commit:
+        """Add rows, unless a write with this `label` has finished before."""
+        history = self.history()
+        done = next((commit for commit in history if commit.label == label), None)
+        return done or self._commit(rows, history, label or "rows", note)
+
+    def replace(self, rows: DataFrame, note: str = "") -> Commit:
+        """Make `rows` the table's whole content."""
+        return self._commit(rows, self.history(), SNAPSHOT, note)
+
+    def compact(self) -> Commit:
+        """Rewrite the current content as one snapshot, after many small commits."""
+        return self.replace(self.read())
+
+    def note(self, commit: Commit) -> str:
+        """The note that was stored with a write."""
+        return files.read_text(self.spark, f"{commit.path}/{MARKER}")
+
+    def read(self) -> DataFrame:
+        """The table's rows."""
+        return self.scan(self.commits()).drop("commit")
+
+    def partitions(self, commit: Commit) -> list[str]:
+        """The values of the first partition column that a write touched."""
+        pattern = f"{files.literal(commit.path)}/{self.partition_by[0]}=*"
+        return [folder.rpartition("=")[2] for folder in files.glob(self.spark, pattern)]
+
+    def read_partitions(self, values: Iterable[object]) -> DataFrame:
+        """Everything written under some values of the first partition column.
+
+        Only those folders are listed, so the cost doesn't grow with the rest of the table.
+        """
+        names = ",".join(files.literal(str(value)) for value in values)
+        pattern = f"{files.literal(self.path)}/commit=*/{self.partition_by[0]}={{{names}}}"
+        current = {commit.path for commit in self.commits()}
+        found = files.glob(self.spark, pattern) if names else []
+        folders = [folder for folder in found if folder.rpartition("/")[0] in current]
+        return self._load(folders).drop("commit")
+
+    def scan(self, commits: Sequence[Commit], **options: str) -> DataFrame:
+        """The rows of the given writes, each with its write's number as `commit`."""
+        return self._load([commit.path for commit in commits], **options)
+
+    @property
+    def columns(self) -> list[str]:
+        """The declared column names, in order."""
+        flat, nested = self.schema, 1
+        while nested:
+            flat, nested = re.subn(r"<[^<>]*>|\([^()]*\)", "", flat)
+        return [field.split()[0] for field in flat.split(",")]
+
+    def _load(self, folders: Sequence[str], **options: str) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, commit string").options(**options)
+        if folders:
+            reader = reader.option("basePath", self.path)
+        rows = reader.parquet(*map(files.literal, folders))
+        return rows.selectExpr(*self.columns, "int(substring_index(commit, '.', 1)) AS commit")
+
+    def _commit(self, rows: DataFrame, history: list[Commit], label: str, note: str) -> Commit:
+        if not re.fullmatch(r"[A-Za-z0-9_-]+", label):
+            raise ValueError(f"{label!r} cannot be part of a folder name")
+        number = history[-1].number + 1 if history else 0
+        folder = f"{self.path}/commit={number:09d}.{label}.{uuid.uuid4().hex[:12]}"
+        rows = rows.selectExpr(*self.columns)
+        if self.gather:
+            rows = rows.hint("rebalance", *self.partition_by)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        rows.write.partitionBy(*self.partition_by).parquet(folder)
+        files.write_text(self.spark, f"{folder}/{MARKER}", note)
+        return Commit(number, label, folder)
+
+
+@dataclass(frozen=True, kw_only=True)
+class KeyedTable(Table):
+    """A table with one row per key: the greatest by `newest_by`, then the last written.
+
+    An upsert only writes its own rows, so its cost doesn't grow with the table. Readers merge
+    the writes since the last `compact`.
+    """
+
+    keys: Sequence[str]
+    newest_by: Sequence[str] = ()
+
+    def upsert(self, rows: DataFrame, label: str | None = None) -> Commit:
+        """Insert rows with new keys and let the others compete with the stored ones."""
+        return self.append(rows, label)
+
+    def read(self, *columns: str) -> DataFrame:
+        """The winning row of every key. Only the `columns` asked for are read and shuffled."""
+        wanted = columns or self.columns
+        commits = self.commits()
+        rows = self.scan(commits)
+        if any(commit.label != SNAPSHOT for commit in commits):
+            order = [*self.newest_by, "commit"]
+            needed = dict.fromkeys([*wanted, *self.keys, *order])
+            rows = latest_per_key(rows.selectExpr(*needed), self.keys, order)
+        return rows.selectExpr(*wanted)
