@@ -1,0 +1,110 @@
+"""Low-latency jobs on Spark's state store, for input that arrives roughly in order.
+
+A micro-batch here costs only its own size, since no history is read back. In exchange these jobs
+never revise the distant past; the daily build and the alert replay do that.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from datetime import timedelta
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from kerbstone.features.registry import KEY, SENSOR, TIME, WINDOW
+from kerbstone.features.sensor import cleaned, window_measures
+from kerbstone.functions.times import HOUR, micros
+from kerbstone.monitoring.rules import ALERT, RULES, AlertRule
+from kerbstone.monitoring.states import CHANGE_SCHEMA
+from kerbstone.sources.stored import KeyedTable, Table
+from kerbstone.streaming.job import StreamJob
+
+
+def _write_whole(table: Table, batch: DataFrame, label: str) -> None:
+    """Write a stateful batch once, but compute it on a replay too: that is what saves its state."""
+    if any(commit.label == label for commit in table.history()):
+        batch.write.format("noop").mode("append").save()
+    else:
+        table.append(batch, label)
+
+
+class LiveSensorFeatures(StreamJob):
+    """Sensor features from whole, distinct readings; a window stays open for `lateness`."""
+
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, path: str, lateness: timedelta = HOUR):
+        super().__init__(spark, path)
+        self.lateness = lateness
+        self.features = KeyedTable(spark, f"{path}/features", SENSOR.schema, keys=SENSOR.row_key)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        windows = (
+            stream.withWatermark("ts", f"{micros(self.lateness)} microseconds")
+            .groupBy(KEY, F.window("ts", f"{micros(WINDOW)} microseconds"))
+            .agg(*window_measures())
+        )
+        return cleaned(windows.withColumn(TIME, F.col("window.start")))
+
+    def handle(self, batch: DataFrame, label: str) -> None:
+        _write_whole(self.features, batch, label)
+
+    def result(self) -> DataFrame:
+        return self.features.read()
+
+
+class LiveAlertStates(StreamJob):
+    """Alert state changes from rule evaluations whose micro-batches come in time order.
+
+    Only alerts that aren't Normal take up state.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, rules: Sequence[AlertRule] = RULES):
+        super().__init__(spark, path)
+        self.rules = rules
+        self.history = Table(spark, f"{path}/history", CHANGE_SCHEMA)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        waits = {rule.rule: (rule.keep_minutes * 60, rule.pending_minutes * 60) for rule in self.rules}
+        columns = self.history.columns
+        names = {(0, 0): "Normal", (0, 1): "Pending", (1, 1): "Firing", (1, 0): "Recovering"}
+
+        def advance(alert: tuple, chunks: Iterator[pd.DataFrame], state: GroupState):
+            active, breached, since = state.get if state.exists else (False, False, 0)
+            changes = []
+            for second, now in sorted(pair for c in chunks for pair in zip(c.second, c.breached)):
+                before = names[active, breached]
+                if now != breached:
+                    breached, since = now, second
+                if second - since >= waits[alert[0]][breached]:
+                    active = breached
+                if names[active, breached] != before:
+                    changes.append((*alert, second, before, names[active, breached]))
+            if active or breached:
+                state.update((active, breached, since))
+            elif state.exists:
+                state.remove()
+            if changes:
+                yield pd.DataFrame(changes, columns=columns)
+
+        return (
+            stream.selectExpr(*ALERT, "unix_seconds(eval_ts) AS second", "breached")
+            .groupBy(*ALERT)
+            .applyInPandasWithState(
+                advance,
+                CHANGE_SCHEMA.replace("timestamp", "bigint"),
+                "active boolean, breached boolean, since bigint",
+                "append",
+                GroupStateTimeout.NoTimeout,
+            )
+            .withColumn("changed_at", F.timestamp_seconds("changed_at"))
+        )
+
+    def handle(self, batch: DataFrame, label: str) -> None:
+        _write_whole(self.history, batch, label)
+
+    def result(self) -> DataFrame:
+        return self.history.read()
