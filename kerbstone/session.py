@@ -40,8 +40,14 @@ def get_session(
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions together, so that one's tail doesn't idle the cluster."""
+
+    def in_session(action: Callable[[], T]) -> T:
+        # A new thread has no active session, and would analyse its plans with default settings.
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(inheritable_thread_target(spark)(in_session), a) for a in actions]
         return [future.result() for future in running]
 
 

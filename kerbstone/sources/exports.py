@@ -21,6 +21,9 @@ CSV_OPTIONS = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
+# The reader takes an unquoted empty cell for null anyway; naming a noncharacter as the null
+# marker keeps it from doing the same with a quoted one.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "nullValue": "\uffff"}
 
 
 def _is_csv(path: str) -> bool:
@@ -39,8 +42,7 @@ def read_dataset(spark: SparkSession, path: str, schema: StructType | str) -> Da
     """Read what `write_dataset` wrote."""
     reader = spark.read.schema(schema)
     if _is_csv(path):
-        options = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
-        return reader.options(**options).csv(files.literal(path))
+        return reader.options(**CSV_READ_OPTIONS).csv(files.literal(path))
     return reader.parquet(files.literal(path))
 
 

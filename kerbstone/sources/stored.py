@@ -139,7 +139,7 @@ class Table:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         rows.write.partitionBy(*self.partition_by).parquet(folder)
         files.write_text(self.spark, f"{folder}/{MARKER}", note)
-        return Commit(number, label, folder)
+        return Commit(number, label, files.qualified(self.spark, folder))
 
 
 @dataclass(frozen=True, kw_only=True)
