@@ -86,9 +86,11 @@ _READERS = {IMAGE: _image_values, AUDIO: _audio_values}
 def judged_features(documents: DataFrame, view: FeatureView) -> DataFrame:
     """The view's columns for each of its documents, with a `rejection` for the unusable ones."""
     own = documents.where(f"media_type = '{view.media_type}'")
+    # Coming from a generator, the time is parsed once and not again by each filter on `rejection`.
+    parsed_time = F.explode(F.array(instant("timestamp_text")))
     return (
         _READERS[view](own.selectExpr(KEY, f"uri AS {view.uri}", "body"))
-        .withColumn("ts", instant("timestamp_text"))
+        .withColumn("ts", parsed_time)
         .withColumn(TIME, floor_time("ts", WINDOW))
         .selectExpr(
             *view.columns,

@@ -19,9 +19,12 @@ COUNT = T.LongType()
 FLAG = T.BooleanType()
 ANY = T.VariantType()
 OBJECT = T.MapType(TEXT, ANY)
+# An object of which only the member names matter; its values are not converted.
+NAMES = T.MapType(TEXT, T.StructType())
 
 # A number, whether it was sent as a JSON number or as decimal text such as "42.5".
 DECIMAL_TEXT = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\z"
+PLAIN_DECIMAL_TEXT = r"^([+-]?\d+)(\.\d+)?\z"
 
 
 class Member(NamedTuple):
@@ -47,58 +50,62 @@ def parse_members(rows: DataFrame, column: str, members: Sequence[Member] = ())
     # The parser stops after one value. Putting the text in a list before a seal that it cannot
     # contain, its own hash, shows whether anything followed that value. A generator keeps the
     # optimizer from copying the parse into every filter that reads a member.
-    seal = f"string(xxhash64({column}))"
+    seal = f"xxhash64({column})"
     parsed = rows.selectExpr(
-        "*",
-        f"explode(array(try_parse_json('[' || {column} || ',' || {seal} || ']'))) AS _sealed",
+        "*", f"explode(array(try_parse_json('[' || {column} || ',' || {seal} || ']'))) AS _sealed"
     ).selectExpr(
-        "* EXCEPT (_sealed)",
-        f"""explode(array(if(try_variant_get(_sealed, '$[1]', 'string') = {seal},
-                             try_variant_get(_sealed, '$[0]'), NULL))) AS _json""",
-    )
-    return parsed.selectExpr(
-        "* EXCEPT (_json)",
-        "_json IS NOT NULL AS is_json",
-        f"{_is_object('_json')} AS is_object",
-        *(f"{_typed(_member('_json', path), kind)} AS {name}" for name, path, kind in members),
+        "*",
+        f"explode(array(if(try_variant_get(_sealed, '$[1]', 'bigint') = {seal}, _sealed, NULL)))"
+        " AS _whole",
     )
 
+    def fetch(path: str, data_type: T.DataType) -> str:
+        return f"try_variant_get(_whole, '$[0]{path.removeprefix('$')}', '{_loose(data_type)}')"
 
-def _member(variant: str, path: str) -> str:
-    return f"try_variant_get({variant}, '{path}')"
+    return parsed.selectExpr(
+        "* EXCEPT (_sealed, _whole)",
+        "_whole IS NOT NULL AS is_json",
+        f"{fetch('$', record())} IS NOT NULL AS is_object",
+        *(f"{_strict(fetch(path, kind), kind)} AS {name}" for name, path, kind in members),
+    )
 
 
-def _is_object(variant: str) -> str:
-    return f"try_cast({variant} AS struct<any:variant>) IS NOT NULL"
+def _loose(data_type: T.DataType) -> str:
+    """The type to fetch from the variant: one whose cast doesn't yet hide what was sent."""
+    match data_type:
+        case T.VariantType() | T.BooleanType():
+            return "variant"
+        case T.StringType():
+            # Every variant casts to string, but only a JSON string casts to binary.
+            return "binary"
+        case T.DoubleType() | T.LongType():
+            return "string"
+        case T.ArrayType(elementType=item):
+            return f"array<{_loose(item)}>"
+        case T.MapType(valueType=item):
+            return f"map<string, {_loose(item)}>"
+        case T.StructType(fields=fields):
+            return f"struct< {', '.join(f'{f.name}: {_loose(f.dataType)}' for f in fields)} >"
+    raise TypeError(f"JSON members cannot be read as {data_type.simpleString()}")
 
 
-def _typed(variant: str, data_type: T.DataType) -> str:
-    """SQL that converts a variant to `data_type`, or to null if it holds anything else."""
-    spelled = f"try_cast({variant} AS string)"
+def _strict(value: str, data_type: T.DataType) -> str:
+    """SQL that turns a loosely fetched value into `data_type`, or null if it is anything else."""
     match data_type:
-        case T.VariantType():
-            return variant
         case T.StringType():
-            # Every variant casts to string, but only a JSON string casts to binary.
-            return f"string(try_cast({variant} AS binary))"
+            return f"string({value})"
         case T.DoubleType():
-            return f"if({spelled} RLIKE r'{DECIMAL_TEXT}', try_cast({variant} AS double), NULL)"
+            return f"try_cast(regexp_extract({value}, r'{DECIMAL_TEXT}', 0) AS double)"
         case T.LongType():
-            return f"""if({spelled} RLIKE r'{DECIMAL_TEXT}', coalesce(try_cast({variant} AS bigint),
-                          try_cast(try_cast({variant} AS double) AS bigint)), NULL)"""
+            whole_part = f"try_cast(regexp_extract({value}, r'{PLAIN_DECIMAL_TEXT}', 1) AS bigint)"
+            return f"coalesce({whole_part}, try_cast({_strict(value, NUMBER)} AS bigint))"
         case T.BooleanType():
-            return f"if(schema_of_variant({variant}) = 'BOOLEAN', boolean({variant}), NULL)"
+            return f"if(schema_of_variant({value}) = 'BOOLEAN', boolean({value}), NULL)"
         case T.ArrayType(elementType=item):
-            return f"transform(try_cast({variant} AS array<variant>), v -> {_typed('v', item)})"
-        case T.MapType(valueType=item):
-            entries = f"try_cast({variant} AS map<string,variant>)"
-            if item == ANY:
-                return entries
-            return f"transform_values({entries}, (k, v) -> {_typed('v', item)})"
+            return f"transform({value}, v -> {_strict('v', item)})"
+        case T.MapType(valueType=item) if data_type not in (OBJECT, NAMES):
+            return f"transform_values({value}, (k, v) -> {_strict('v', item)})"
         case T.StructType(fields=fields):
-            pairs = ", ".join(
-                f"'{field.name}', {_typed(_member(variant, '$.' + field.name), field.dataType)}"
-                for field in fields
-            )
-            return f"if({_is_object(variant)}, named_struct({pairs}), NULL)"
-    raise TypeError(f"JSON members cannot be read as {data_type.simpleString()}")
+            parts = (f"{_strict(f'{value}.{f.name}', f.dataType)} AS {f.name}" for f in fields)
+            return f"if({value} IS NULL, NULL, struct({', '.join(parts)}))"
+    return value

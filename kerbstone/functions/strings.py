@@ -16,7 +16,7 @@ def unpadded(text: Column | str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """True for null and for text that is nothing but padding; never null."""
-    return F.coalesce(unpadded(text) == "", F.lit(True))
+    return ~F.regexp_like(text, F.lit(r"[^\x00-\x20]")).eqNullSafe(True)
 
 
 def list_items(text: Column | str) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from kerbstone.functions.times import HOUR, floor_time, micros
 from kerbstone.operators.latest import latest_per_key
+from kerbstone.operators.skew import salted_join
 from kerbstone.operators.slices import with_slices
 
 
@@ -68,12 +69,13 @@ def as_of_join(
 
     Version times must be multiples of `grid`. Rows within one grid step then share their answer,
     so only the distinct steps are looked up, however many rows a hot key has. The rows themselves
-    pass through a plain equi-join, which Spark can split.
+    only pass through an equi-join, salted in case many of them share one step.
     """
     steps = rows.withColumn("_step", floor_time(row_time, grid))
     moments = steps.selectExpr(key, f"_step AS {version_time}").dropna().distinct()
     answers = versions_at(moments, histories, key, version_time)
-    joined = steps.join(answers.withColumnRenamed(version_time, "_step"), [key, "_step"], "left")
+    answers = answers.withColumnRenamed(version_time, "_step")
+    joined = salted_join(steps, answers, [key, "_step"], spread_by=rows.columns, how="left")
     return joined.selectExpr(*rows.columns, *_unexpired(histories, row_time, version_time))
 
 

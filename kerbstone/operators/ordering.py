@@ -62,7 +62,9 @@ def running_total(rows: DataFrame, order: Sequence[str], weight: str, name: str)
     inside = F.expr(
         f"sum({weight}) OVER (PARTITION BY _range ORDER BY _serial ROWS UNBOUNDED PRECEDING)"
     )
-    return ranges.withColumn(name, inside + _per_range(before)).drop("_range", "_serial")
+    # Hashing the range numbers would put several ranges into one task and none into others.
+    apart = ranges.repartitionById(max(before, default=0) + 1, "_range")
+    return apart.withColumn(name, inside + _per_range(before)).drop("_range", "_serial")
 
 
 def top_rows(rows: DataFrame, order: Sequence[str], count: int, name: str) -> DataFrame:

@@ -1,8 +1,8 @@
-"""An equi-join that spreads hot keys itself.
+"""Equi-joins that spread hot keys themselves.
 
-Adaptive execution splits a skewed join only when both sides come straight from a shuffle, and it
-judges by input size. This join is for the cases it misses: the other side is an aggregate on the
-join key, or a key's matches multiply its rows.
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle and nothing
+downstream reuses its partitioning, and it judges by input size alone. These joins depend on none
+of that.
 """
 
 from __future__ import annotations
@@ -12,12 +12,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_TASK = 1_000_000
+from kerbstone.sources.scratch import checkpointed
+
+# A key is cut into shares of this many output rows, but into no more than tasks can make use of.
+ROWS_PER_SHARE = 2_000
+SHARES_PER_TASK = 8
 
 # Bounds the broadcast list of hot keys. A key that doesn't make the list has at most a
 # ten-thousandth of the rows and is joined in the ordinary way.
 HOT_KEYS = 10_000
 
+BROADCAST_BYTES = 32 << 20
+
 
 def salted_join(
     many: DataFrame,
@@ -27,31 +33,54 @@ def salted_join(
     how: str = "inner",
     *,
     fans_out: bool = False,
-    rows_per_task: int = ROWS_PER_TASK,
+    rows_per_share: int = ROWS_PER_SHARE,
 ) -> DataFrame:
-    """`many.join(other, keys, how)` with each hot key's output cut into task-sized shares.
+    """`many.join(other, keys, how)`, with each hot key's rows dealt out over many tasks.
 
-    The rows of a hot key in `many` are dealt out by the hash of `spread_by`, and only that key's
-    rows in `other` are repeated. Set `fans_out` if `other` can have many rows per key.
+    Hot keys are found by a count that combines on the map side. Their rows in `many` are salted
+    by the hash of `spread_by`, and only their rows in `other` are repeated. Set `fans_out` if
+    `other` can have many rows per key.
     """
     if how not in ("inner", "left"):
         raise ValueError("only inner and left joins can be salted")
     keys = list(keys)
+    most_shares = SHARES_PER_TASK * int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     load = many.groupBy(*keys).agg(F.expr("double(count(*)) AS _load"))
     if fans_out:
         matches = other.groupBy(*keys).agg(F.expr("count(*) AS _matches"))
         load = load.join(matches, keys).selectExpr(*keys, "_load * _matches AS _load")
     hot = F.broadcast(
-        load.where(f"_load > {rows_per_task}")
+        load.where(f"_load > {rows_per_share}")
         .orderBy(F.desc("_load"), *keys)
         .limit(HOT_KEYS)
-        .selectExpr(*keys, f"ceil(_load / {rows_per_task}) AS _shares")
+        .selectExpr(*keys, f"least(ceil(_load / {rows_per_share}), {most_shares}) AS _shares")
     )
+    # A null key matches nothing, so its rows may go anywhere.
+    keyless = " OR ".join(f"{key} IS NULL" for key in keys)
+    shares = f"if({keyless}, {most_shares}, coalesce(_shares, 1))"
     dealt = many.join(hot, keys, "left").selectExpr(
-        "* EXCEPT (_shares)",
-        f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_shares, 1)) AS _salt",
+        "* EXCEPT (_shares)", f"pmod(xxhash64({', '.join(spread_by)}), {shares}) AS _salt"
     )
     repeated = other.join(hot, keys, "left").selectExpr(
         "* EXCEPT (_shares)", "explode(sequence(0L, coalesce(_shares, 1) - 1)) AS _salt"
     )
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+class Lookup:
+    """One row per key, to be joined to several inputs: computed once and measured once.
+
+    It is broadcast if it proves small, and joined with salt otherwise.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], small_bytes: int = BROADCAST_BYTES):
+        self.rows = checkpointed(rows)
+        self.keys = list(keys)
+        (size,) = self.rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()
+        self.is_small = (size or 0) <= small_bytes
+
+    def attach(self, many: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+        """`many` with the lookup's columns."""
+        if self.is_small:
+            return many.join(F.broadcast(self.rows), self.keys, how)
+        return salted_join(many, self.rows, self.keys, spread_by, how)

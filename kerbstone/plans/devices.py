@@ -12,13 +12,13 @@ from kerbstone.streaming.replay import stream_table
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "device_records")
+    return read_table(spark, data_dir, "device_records", spread=True)
 
 
 def device_route_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume all device topics and route each value, wrapped in its name, to its device."""
     job = DeviceRouter(spark, scratch_folder(spark, "routing"))
-    return job.run(stream_table(spark, data_dir, "device_records"))
+    return job.run(stream_table(spark, data_dir, "device_records", spread=True))
 
 
 def device_route_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def subscription_fanout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver each streaming message to everyone who watches its device."""
     watching = checkpointed(subscription_current(spark, data_dir))
     job = SubscriptionFanOut(spark, scratch_folder(spark, "deliveries"), watching)
-    return job.run(stream_table(spark, data_dir, "device_records"))
+    return job.run(stream_table(spark, data_dir, "device_records", spread=True))
 
 
 def subscription_delivery_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def subscription_delivery_replay(spark: SparkSession, data_dir: str) -> DataFram
 
 def device_value_concat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's raw values joined into one text per hour."""
-    return values.hourly_text(_records(spark, data_dir))
+    return values.hourly_text(read_table(spark, data_dir, "device_records"))
 
 
 def device_value_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,4 +61,4 @@ def device_value_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_log_reorder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The device log with its text lines sorted first and its numeric lines after them."""
-    return values.reordered_log(_records(spark, data_dir))
+    return values.reordered_log(read_table(spark, data_dir, "device_records"))

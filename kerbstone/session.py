@@ -21,6 +21,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark's default, INT96, carries no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Set and sketch aggregates otherwise fall back to sorting after 128 groups.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
+    # Large enough for a micro-batch to find the code that the one before it compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording call sites costs a dozen JVM calls per column, again in every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -37,6 +37,14 @@ def extent(spark: SparkSession, path: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
+def row_groups(spark: SparkSession, uri: str) -> int:
+    """The number of row groups, the units that tasks can read, in a Parquet file."""
+    jvm, parquet = spark._jvm, spark._jvm.org.apache.parquet.hadoop
+    location = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+    footer = parquet.ParquetFileReader.readFooter(spark._jsc.hadoopConfiguration(), location)
+    return footer.getBlocks().size()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

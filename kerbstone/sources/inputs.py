@@ -45,6 +45,7 @@ SCHEMAS = {
 }
 
 ROW_GROUP_BYTES = 128 << 20
+LEAST_SPLIT_BYTES = 4 << 20
 LEAST_TASK_BYTES = 128 << 10
 
 
@@ -62,10 +63,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
 def spread_out(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Prepare a table's rows for costly per-row work such as parsing.
 
-    A table with fewer row groups than the cluster has cores is dealt out over the idle ones. A
-    larger table keeps all cores busy anyway and is not shuffled.
+    A table whose few row groups would leave most cores idle is dealt out over them. Any other
+    table keeps the cluster busy as it lies and is not shuffled.
     """
-    spark = rows.sparkSession
-    file_count, size = files.extent(spark, table_path(data_dir, name))
-    tasks = min(spark.sparkContext.defaultParallelism, size // LEAST_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > max(file_count, size // ROW_GROUP_BYTES) else rows
+    spark, path = rows.sparkSession, table_path(data_dir, name)
+    file_count, size = files.extent(spark, path)
+    tasks = worthwhile_tasks(spark, size)
+    if tasks < 2 * file_count or size > ROW_GROUP_BYTES * spark.sparkContext.defaultParallelism:
+        return rows
+    parts = spark.read.schema(SCHEMAS[name]).parquet(files.literal(path)).inputFiles()
+    row_groups = sum(files.row_groups(spark, part) for part in parts)
+    scan_tasks = min(row_groups, file_count + size // LEAST_SPLIT_BYTES)
+    return rows.repartition(tasks) if tasks >= 2 * scan_tasks else rows
+
+
+def worthwhile_tasks(spark: SparkSession, size: int) -> int:
+    """How many tasks suit `size` bytes of Parquet: one per core, but none tiny and none huge."""
+    per_core = min(spark.sparkContext.defaultParallelism, size // LEAST_TASK_BYTES)
+    return max(1, per_core, size // ROW_GROUP_BYTES)

@@ -13,8 +13,8 @@ from kerbstone.monitoring.rules import ALERT, RULES, AlertRule, evaluate
 from kerbstone.monitoring.signals import TREND_WINDOW, monitored
 from kerbstone.monitoring.states import CHANGE_SCHEMA, state_changes
 from kerbstone.operators.latest import latest_per_key
+from kerbstone.operators.skew import Lookup
 from kerbstone.sources.inputs import SCHEMAS
-from kerbstone.sources.scratch import checkpointed
 from kerbstone.sources.stored import KeyedTable
 from kerbstone.streaming.arrivals import ArrivalLog
 from kerbstone.streaming.job import StreamJob
@@ -43,13 +43,13 @@ class AlertStateStream(StreamJob):
         arrival = self.log.add(batch, label)
         if not arrival.periods:
             return
-        rewinds = checkpointed(arrival.rows.groupBy("instance").agg(F.expr("min(ts) AS rewind_to")))
+        earliest = arrival.rows.groupBy("instance").agg(F.expr("min(ts) AS rewind_to"))
+        rewinds = Lookup(earliest, ["instance"])
         logged = self.log.read_from(min(arrival.periods) - math.ceil(TREND_WINDOW / PERIOD))
-        samples = logged.join(rewinds, "instance").where(
-            F.col("ts") > shifted("rewind_to", -TREND_WINDOW)
-        )
-        evaluations = evaluate(samples, self.rules).join(rewinds, "instance")
-        past = self.result().join(rewinds, "instance")
+        needed = F.col("ts") > shifted("rewind_to", -TREND_WINDOW)
+        samples = rewinds.attach(logged, spread_by=["ts"]).where(needed)
+        evaluations = rewinds.attach(evaluate(samples, self.rules), spread_by=["eval_ts"])
+        past = rewinds.attach(self.result(), spread_by=["changed_at"])
         resume_from = latest_per_key(past.where("changed_at < rewind_to"), ALERT, ["changed_at"])
         changes = state_changes(evaluations.where("eval_ts >= rewind_to"), self.rules, resume_from)
         withdrawn = past.where("changed_at >= rewind_to").select(*self.history.keys)

@@ -8,7 +8,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.sources import files
-from kerbstone.sources.inputs import ROW_GROUP_BYTES, SCHEMAS, read_table, spread_out, table_path
+from kerbstone.sources.inputs import SCHEMAS, read_table, spread_out, table_path, worthwhile_tasks
 from kerbstone.sources.scratch import scratch_folder
 
 
@@ -26,7 +26,10 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream's path must be a folder or a pattern, and the table may be a single file.
     folder, _, table = table_path(data_dir, name).rpartition("/")
-    rows = reader.parquet(f"{files.literal(folder)}/{{{table}}}")
+    pattern = f"{files.literal(folder)}/{{{table}}}"
+    if not files.glob(spark, pattern):
+        raise FileNotFoundError(f"{folder}/{table} does not exist")
+    rows = reader.parquet(pattern)
     return spread_out(rows, data_dir, name) if spread else rows
 
 
@@ -43,17 +46,23 @@ def replay_table(
     if file_count >= batches:
         return stream_table(spark, data_dir, name, math.ceil(file_count / batches))
     _, size = files.extent(spark, table_path(data_dir, name))
-    return replay(rows, arrival, batches, size // (batches * ROW_GROUP_BYTES) + 1)
+    return replay(rows, arrival, batches, worthwhile_tasks(spark, size // batches))
 
 
-def replay(rows: DataFrame, order: str, batches: int = 3, files_per_batch: int = 1) -> DataFrame:
-    """Any rows as a stream whose micro-batches follow each other in the `order` column."""
+def replay(
+    rows: DataFrame, order: str, batches: int = 3, files_per_batch: int | None = None
+) -> DataFrame:
+    """Any rows as a stream whose micro-batches follow each other in the `order` column.
+
+    A batch has a file for every core, unless told otherwise.
+    """
     spark = rows.sparkSession
+    files_per_batch = files_per_batch or spark.sparkContext.defaultParallelism
     folder = f"{scratch_folder(spark, 'replay')}/rows"
     rows.repartitionByRange(batches * files_per_batch, order).write.parquet(folder)
     parts = files.glob(spark, f"{files.literal(folder)}/part-*")
     now = int(time.time())
     for age, part in enumerate(reversed(parts)):
         files.set_modified(spark, part, (now - age) * 1000)
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(files.literal(folder))
+    reader = spark.readStream.option("maxFilesPerTrigger", max(1, math.ceil(len(parts) / batches)))
+    return reader.schema(rows.schema).parquet(files.literal(folder))

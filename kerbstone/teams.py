@@ -1,7 +1,7 @@
 """Teams with their members and sponsors: nested fetches, pages, summaries and the import.
 
-Joins from members to teams are plain equi-joins of two scans, which adaptive execution broadcasts
-or splits as their sizes demand. Joins in the other direction aggregate the children first.
+One team may have a large share of all members. Joins from members to teams are therefore salted,
+and joins in the other direction aggregate the children first.
 """
 
 from __future__ import annotations
@@ -33,7 +33,8 @@ def _named(teams: DataFrame) -> DataFrame:
 
 def members_with_team(members: DataFrame, teams: DataFrame, how: str = "left") -> DataFrame:
     """Each member beside their team; an `inner` join drops those who have none."""
-    return members.join(_named(teams).selectExpr("*", "true AS found"), "team_id", how).selectExpr(
+    known = _named(teams).selectExpr("*", "true AS found")
+    return salted_join(members, known, ["team_id"], spread_by=["member_id"], how=how).selectExpr(
         "member_id", "name AS member_name", "team_id", "team_name", "found IS TRUE AS has_team"
     )
 

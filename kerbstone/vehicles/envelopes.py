@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from kerbstone.functions.json_text import COUNT, NUMBER, OBJECT, TEXT, Member, parse_members
+from kerbstone.functions.json_text import COUNT, NAMES, NUMBER, OBJECT, TEXT, Member, parse_members
 from kerbstone.functions.times import instant
 from kerbstone.vehicles.readings import FIELD_TYPES
 
@@ -23,7 +23,7 @@ ENVELOPE = (
     Member("sent_vehicle_id", "$.vehicle_id", TEXT),
     Member("sent_scenario", "$.scenario", TEXT),
     Member("timestamp_text", "$.timestamp", TEXT),
-    Member("sensor_data", "$.sensor_data", OBJECT),
+    Member("sensor_data", "$.sensor_data", NAMES),
     *(
         Member(f"sent_{name}", f"$.sensor_data.{name}", COUNT if kind == "bigint" else NUMBER)
         for field, kind in FIELD_TYPES.items()
@@ -33,7 +33,9 @@ ENVELOPE = (
     Member("longitude", "$.sensor_data.gps.longitude", NUMBER),
     Member("sensor_status", "$.sensor_data.sensor_status", MapType(TEXT, TEXT)),
     Member("camera_frames", "$.media_data.camera_frames", OBJECT),
+    Member("camera_names", "$.media_data.camera_frames", NAMES),
     Member("audio", "$.media_data.audio", OBJECT),
+    Member("audio_names", "$.media_data.audio", NAMES),
     Member("weather", "$.context.weather", TEXT),
 )
 
@@ -52,8 +54,8 @@ def parse_envelopes(messages: DataFrame) -> DataFrame:
             "coalesce(sent_vehicle_id, 'unknown') AS vehicle_id",
             "coalesce(sent_scenario, 'normal') AS scenario",
             "(size(sensor_data) > 0) IS TRUE AS has_sensor",
-            "(size(camera_frames) > 0) IS TRUE AS has_images",
-            "(size(audio) > 0) IS TRUE AS has_audio",
+            "(size(camera_names) > 0) IS TRUE AS has_images",
+            "(size(audio_names) > 0) IS TRUE AS has_audio",
             """CASE WHEN NOT is_object THEN 'bad_json'
                     WHEN ts IS NULL THEN 'bad_time' END AS rejection""",
         )
@@ -73,7 +75,7 @@ def event_details(envelopes: DataFrame, *keep: str) -> DataFrame:
         "weather",
         """coalesce(sort_array(map_keys(map_filter(sensor_status, (k, v) -> v = 'failed'))),
                     array()) AS failed_sensors""",
-        "coalesce(sort_array(map_keys(camera_frames)), array()) AS cameras",
+        "coalesce(sort_array(map_keys(camera_names)), array()) AS cameras",
         "has_sensor",
         "has_audio",
         *keep,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.functions.json_text import OBJECT, Member, parse_members
+from kerbstone.functions.json_text import NAMES, Member, parse_members
 
 # Current objects lie under raw/<media type>/<vehicle>/ and end in .json.
 IS_LISTED = r"object_path RLIKE r'(?s)^raw/(images|audio)/[^/]+/.*\.json\z'"
@@ -32,7 +32,7 @@ def listed_documents(objects: DataFrame) -> DataFrame:
 
 def with_readable(rows: DataFrame) -> DataFrame:
     """Add `readable`: whether `body` is a JSON object with at least one member."""
-    parsed = parse_members(rows, "body", [Member("members", "$", OBJECT)])
+    parsed = parse_members(rows, "body", [Member("members", "$", NAMES)])
     return parsed.selectExpr(*rows.columns, "(size(members) > 0) IS TRUE AS readable")
 
 

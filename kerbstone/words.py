@@ -33,16 +33,21 @@ def top_words(texts: DataFrame, count: int) -> DataFrame:
 
 
 def most_common_words(texts: DataFrame, key: str, banned: Sequence[str]) -> DataFrame:
-    """Each text's most frequent word that isn't `banned`; ties go by code point."""
-    counts = (
-        words(texts, key)
-        .where(~F.col("word").isin(list(banned)))
-        .groupBy(key, "word")
-        .agg(F.expr("count(*) AS occurrences"))
-    )
-    return counts.groupBy(key).agg(
-        F.expr("min_by(word, struct(-occurrences, word)) AS word"),
-        F.expr("max(occurrences) AS occurrences"),
+    """Each text's most frequent word that isn't `banned`; ties go by code point.
+
+    A text is one row, so this needs no shuffle: among its sorted words, one beats a record of n
+    uses exactly if it equals the word n places before it.
+    """
+    lowered = F.transform(word_runs("text"), lambda run: F.lower(run))
+    in_order = F.sort_array(F.filter(lowered, lambda word: ~word.isin(list(banned))))
+    best = """aggregate(sequence(0, size(words) - 1), struct('' AS word, 0 AS uses), (best, i) ->
+                if(words[i] = words[i - best.uses],
+                   struct(words[i] AS word, best.uses + 1 AS uses), best))"""
+    return (
+        texts.select(key, F.explode(F.array(in_order)).alias("words"))
+        .where("size(words) > 0")
+        .selectExpr(key, f"{best} AS best")
+        .selectExpr(key, "best.word", "bigint(best.uses) AS occurrences")
     )
 
 
@@ -79,7 +84,11 @@ def sequence_counts(texts: DataFrame, longest: int) -> DataFrame:
 
 def vocabulary(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Every word of the named sources, where it occurs, and its `place` by length and spelling."""
-    uses = (words(texts).selectExpr("word", f"{i} AS source") for i, texts in enumerate(sources.values()))
-    flags = [F.expr(f"any(source = {i}) AS in_{name}") for i, name in enumerate(sources)]
-    merged = reduce(DataFrame.union, uses).groupBy("word").agg(F.length("word").alias("word_length"), *flags)
+    uses = [words(texts).withColumn("source", F.lit(name)) for name, texts in sources.items()]
+    flags = [F.expr(f"any(source = '{name}') AS in_{name}") for name in sources]
+    merged = (
+        reduce(DataFrame.union, uses)
+        .groupBy("word")
+        .agg(F.expr("length(word) AS word_length"), *flags)
+    )
     return number_rows(merged, ["word_length", "word"], "place")

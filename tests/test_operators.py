@@ -13,7 +13,7 @@ from kerbstone.operators import ordering
 from kerbstone.operators.as_of import History, as_of_join
 from kerbstone.operators.gaps import fill_gaps
 from kerbstone.operators.intervals import count_within, summarize_within
-from kerbstone.operators.skew import salted_join
+from kerbstone.operators.skew import Lookup, salted_join
 from kerbstone.operators.slices import with_next_time
 from kerbstone.operators.trend import sliding_forecast
 from tests.support import assert_rows, frame, moment, rows_of
@@ -79,12 +79,20 @@ def test_impossible_pages_are_refused(spark, index, size):
 def test_salted_join_equals_a_plain_join_and_spreads_the_hot_key(spark, items, how, fans_out):
     many = items[0].union(frame(spark, "key string, n bigint, weight bigint", [(None, -1, 0)]))
     other = frame(spark, "key string, tag int", [("hot", 1), ("hot", 2), ("k1", 3), (None, 4)])
-    joined = salted_join(many, other, ["key"], ["n"], how, fans_out=fans_out, rows_per_task=10)
+    joined = salted_join(many, other, ["key"], ["n"], how, fans_out=fans_out, rows_per_share=10)
     assert_rows(joined, many.join(other, "key", how))
     tasks = joined.selectExpr("key", "spark_partition_id() AS task").collect()
     assert len({task for key, task in tasks if key == "hot"}) > 3
 
 
+@pytest.mark.parametrize("small_bytes", [0, 1000])
+def test_a_lookup_is_broadcast_only_if_it_is_small(spark, items, small_bytes):
+    other = frame(spark, "key string, tag int", [("hot", 1), ("k1", 3)])
+    lookup = Lookup(other, ["key"], small_bytes)
+    assert lookup.is_small == (small_bytes > 0)
+    assert_rows(lookup.attach(items[0], ["n"], "left"), items[0].join(other, "key", "left"))
+
+
 def test_as_of_join_across_slices_ties_and_expiry(spark):
     random = Random(2)
     versions = [(skewed_key(random), moment(minutes=random.randrange(0, 900, 5)), n, -n) for n in range(150)]
