@@ -38,10 +38,11 @@ def money_totals(lines: DataFrame, keys: Sequence[str], price: str, discount: st
         .groupBy(*keys, discount)
         .agg(F.expr("count(*) AS lines"), F.expr(f"sum(cast({price} AS decimal(22,2))) AS gross"))
     )
+    net = f"sum(gross * (1 - cast({discount} AS decimal(3,2))))"
     return per_rate.groupBy(*keys).agg(
         F.expr("sum(lines) AS line_count"),
         F.expr("cast(sum(gross) AS decimal(38,2)) AS gross"),
-        F.expr(f"cast(sum(gross * (1 - cast({discount} AS decimal(3,2)))) AS decimal(38,4)) AS net"),
+        F.expr(f"cast({net} AS decimal(38,4)) AS net"),
     )
 
 

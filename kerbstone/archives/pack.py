@@ -8,21 +8,16 @@ with no sorting, no compression and constant memory.
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.archives import zip_tasks
-from kerbstone.sources import files as file_system
+from kerbstone.sources.files import new_folder_uri
 from kerbstone.sources.scratch import checkpointed, scratch_folder
 
-cloudpickle.register_pickle_by_value(zip_tasks)
-
 PART_BYTES = 64 << 20
 
-PART_SCHEMA = (
-    "dst_path string, archive string, first_name string, path string, entry_bytes bigint"
-)
+PART_SCHEMA = "dst_path string, archive string, first_name string, path string, entry_bytes bigint"
 SPAN_SCHEMA = "dst_path string, archive string, start bigint, length bigint"
 LISTING_SCHEMA = "dst_path string, entry_name string, size_bytes bigint, sha256 string"
 
@@ -34,8 +29,7 @@ def pack_folders(files: DataFrame, output: str, part_bytes: int = PART_BYTES) ->
     (`archive`, `start`, `length`) of the archives' entries, by which they can be read in parallel.
     """
     spark = files.sparkSession
-    if file_system.glob(spark, file_system.literal(output)):
-        raise FileExistsError(f"{output} already exists")
+    root = new_folder_uri(spark, output)
     parts_folder = scratch_folder(spark, "zip-parts")
     folder_name = "substring_index(dst_path, '/', -1)"
     file_name = F.expr(
@@ -44,7 +38,7 @@ def pack_folders(files: DataFrame, output: str, part_bytes: int = PART_BYTES) ->
     )
     named = files.select(
         "dst_path",
-        F.concat(F.lit(f"{file_system.qualified(spark, output)}/"), file_name).alias("archive"),
+        F.concat(F.lit(f"{root}/"), file_name).alias("archive"),
         F.expr(f"{folder_name} || '/' || entry_path AS entry_name"),
         "content",
     )
@@ -53,13 +47,17 @@ def pack_folders(files: DataFrame, output: str, part_bytes: int = PART_BYTES) ->
         .sortWithinPartitions("dst_path", "entry_name")
         .mapInArrow(lambda rows: zip_tasks.write_parts(rows, parts_folder, part_bytes), PART_SCHEMA)
     )
-    per_folder = parts.groupBy("dst_path", "archive").agg(
-        F.expr("sort_array(collect_list(struct(first_name, path, entry_bytes))) AS parts")
+    # These rows are tiny but stand for much copying, so Spark must not merge their partitions.
+    per_folder = (
+        parts.repartition(spark.sparkContext.defaultParallelism, "dst_path")
+        .groupBy("dst_path", "archive")
+        .agg(F.expr("sort_array(collect_list(struct(first_name, path, entry_bytes))) AS parts"))
     )
     return checkpointed(per_folder.mapInArrow(zip_tasks.finish_archives, SPAN_SCHEMA))
 
 
 def list_archives(spans: DataFrame) -> DataFrame:
     """Read the written archives back: every entry's name, unpacked size and SHA-256."""
-    tasks = spans.sparkSession.sparkContext.defaultParallelism
-    return spans.repartition(tasks, "archive", "start").mapInArrow(zip_tasks.list_spans, LISTING_SCHEMA)
+    cores = spans.sparkSession.sparkContext.defaultParallelism
+    dealt = spans.repartition(cores, "archive", "start")
+    return dealt.mapInArrow(zip_tasks.list_spans, LISTING_SCHEMA)

@@ -7,7 +7,6 @@ Names stay data and never become file-system paths, so no archive can write outs
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +15,6 @@ from kerbstone.operators.latest import latest_per_key
 from kerbstone.operators.ordering import number_within
 from kerbstone.sources.stored import Table
 
-# The task code travels with each job, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(zip_tasks)
-
 LOCATION = ("dst_path", "entry_path")
 ARRIVAL = ("uploaded_at", "upload_id", "entry_index")
 
@@ -68,7 +64,7 @@ def upload_report(uploads: DataFrame) -> DataFrame:
         .groupBy("upload_id")
         .agg(
             F.expr(f"if({failed}, 'failed', 'success') AS status"),
-            *(F.expr(f"if({failed}, NULL, {figure}) AS {name}") for name, figure in figures.items()),
+            *(F.expr(f"if({failed}, NULL, {sql}) AS {name}") for name, sql in figures.items()),
         )
     )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import errno
 import hashlib
 import io
 import lzma
@@ -36,6 +37,8 @@ UNREADABLE = (
     RuntimeError,
     ValueError,
 )
+# A name that the file system cannot hold, as opposed to a failure that a retry may cure.
+NAME_CONFLICTS = (errno.EEXIST, errno.EISDIR, errno.ENOTDIR, errno.ENAMETOOLONG)
 
 ENTRY = pa.schema(
     {
@@ -114,6 +117,20 @@ def _verified(content: bytes | None) -> zipfile.ZipFile:
     return archive
 
 
+def write_files(batches: Batches, root: str) -> Iterator[pa.RecordBatch]:
+    """Write each file at its `relative_path` below `root`, and list those that were refused."""
+    for batch in batches:
+        refused = []
+        for file in batch.to_pylist():
+            try:
+                _publish(f"{root}/{file['relative_path']}", [file["content"]])
+            except OSError as error:
+                if error.errno not in NAME_CONFLICTS:
+                    raise
+                refused.append((file["dst_path"], file["entry_path"], errno.errorcode[error.errno]))
+        yield from _batch(refused, "dst_path", "entry_path", "error")
+
+
 def write_parts(batches: Batches, parts_folder: str, part_bytes: int) -> Iterator[pa.RecordBatch]:
     """Compress sorted files into small archives: final ones for whole folders, else parts."""
     written, before = [], None
@@ -191,7 +208,8 @@ def _directory_record(entry: zipfile.ZipInfo, shift: int) -> bytes:
     coding = (entry.flag_bits, entry.compress_type, 0, FIRST_DOS_DATE, entry.CRC)
     sizes = (deferred, deferred, len(name), len(extra), 0)
     placing = (0, 0, entry.external_attr, deferred)
-    return struct.pack(DIRECTORY_HEADER, b"PK\1\2", *versions, *coding, *sizes, *placing) + name + extra
+    header = struct.pack(DIRECTORY_HEADER, b"PK\1\2", *versions, *coding, *sizes, *placing)
+    return header + name + extra
 
 
 def list_spans(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -229,9 +247,14 @@ def _read(uri: str, start: int, length: int) -> bytes:
 def _publish(uri: str, chunks: Iterable[bytes]) -> None:
     """Write under a draft name first, so that a lost or repeated task leaves no half file."""
     system, path = _locate(uri)
-    draft = f"{path}.{uuid.uuid4().hex}.draft"
-    system.create_dir(path.rpartition("/")[0])
+    folder = path.rpartition("/")[0]
+    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+    system.create_dir(folder)
     with system.open_output_stream(draft, compression=None) as target:
         for chunk in chunks:
             target.write(chunk)
-    system.move(draft, path)
+    try:
+        system.move(draft, path)
+    except OSError:
+        system.delete_file(draft)
+        raise

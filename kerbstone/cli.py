@@ -14,13 +14,14 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone import flow, plans, teams
+from kerbstone.archives.export import export_files
 from kerbstone.archives.pack import list_archives, pack_folders
 from kerbstone.archives.unpack import ArchiveStore
 from kerbstone.devices.routing import TOPIC_PATTERN
 from kerbstone.features import diagnostics, online, retrieval, risk, training
 from kerbstone.features.build import Build, build_report, build_views, parse_list
 from kerbstone.features.offline import OfflineStore
-from kerbstone.features.registry import KEY, views_named
+from kerbstone.features.registry import KEY
 from kerbstone.functions.times import parse_instant
 from kerbstone.session import get_session
 from kerbstone.sources.exports import write_dataset
@@ -69,6 +70,9 @@ def consume(spark: SparkSession, args: Namespace) -> DataFrame:
         raise ValueError(f"the {args.consumer} consumer reads files, not Kafka")
     job = job_type(spark, f"{args.store}/{args.consumer}")
     job.start(stream, args.every).awaitTermination()
+    if args.compact:
+        for folder in job.compact():
+            log.info("no longer needed: %s", folder)
     return job.result()
 
 
@@ -87,11 +91,11 @@ def build_features(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def history(spark: SparkSession, args: Namespace) -> DataFrame:
     """Retrieve stored features over a window, by default each vehicle's last day with data."""
-    start, end = (text and parse_instant(text) for text in (args.start, args.end))
-    views = _offline(spark, args).views(
-        views_named(parse_list(args.views)), parse_list(args.vehicle_ids), skip_unreadable=True
+    start, end = (parse_instant(text) if text else None for text in (args.start, args.end))
+    views, vehicles = parse_list(args.views), parse_list(args.vehicle_ids)
+    return retrieval.stored_history(
+        _offline(spark, args), args.now, views, start, end, args.interval_minutes, vehicles
     )
-    return retrieval.historical_features(views, args.now, start, end, args.interval_minutes)
 
 
 def training_set(spark: SparkSession, args: Namespace) -> None:
@@ -138,6 +142,12 @@ def unpack(spark: SparkSession, args: Namespace) -> DataFrame:
     return store.files("upload_id", "size_bytes", "sha256")
 
 
+def export(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the unpacked files out as a folder tree, and list those that had to be left out."""
+    files = ArchiveStore(spark, f"{args.store}/archives").files("content")
+    return export_files(files, args.file_folder)
+
+
 def pack(spark: SparkSession, args: Namespace) -> DataFrame:
     """Pack each unpacked folder into a zip archive, and list the archives' entries."""
     files = ArchiveStore(spark, f"{args.store}/archives").files("content")
@@ -183,7 +193,7 @@ def _parser() -> argparse.ArgumentParser:
             if instead:
                 source.add_argument(instead, help="read from here instead")
         if run is not query:
-            sub.add_argument("--store", required=True, help="folder that the jobs keep their data in")
+            sub.add_argument("--store", required=True, help="folder that holds the jobs' data")
             sub.add_argument("--now", type=parse_instant, default=datetime.now(UTC), metavar="TIME")
         sub.add_argument(
             "--output",
@@ -202,6 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--topic", default="vehicle-events")
     sub.add_argument("--every", help="such as '30 seconds'; default: stop when caught up")
     sub.add_argument("--files-per-batch", type=int)
+    sub.add_argument("--compact", action="store_true", help="then merge the many small writes")
 
     sub = command(build_features, data=True)
     scope(sub, "--start", "--end")
@@ -226,7 +237,8 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(unpack, data=True, instead="--zip-folder")
     sub.add_argument("--keep-duplicates", action="store_true", help="rename instead of overwriting")
 
-    command(pack).add_argument("--archive-folder", required=True, help="new folder for the archives")
+    command(export).add_argument("--file-folder", required=True, help="new folder to write into")
+    command(pack).add_argument("--archive-folder", required=True, help="new folder to pack into")
     command(import_teams, data=True, instead="--jdbc-url")
     command(query, data=True).add_argument("name", choices=sorted(ready_made_queries()))
     return parser

@@ -35,7 +35,8 @@ def current_subscriptions(log: DataFrame) -> DataFrame:
 def subscription_periods(log: DataFrame) -> DataFrame:
     """Every period, `since` included and `until` excluded or open, of a user watching a device."""
     deciding = latest_per_key(_effective(log), ["user_id", "ts"], ["entry_id"])
-    return _watched(with_next_time(deciding, "user_id", "ts", HOUR, "until"), "ts AS since", "until")
+    bounded = with_next_time(deciding, "user_id", "ts", HOUR, "until")
+    return _watched(bounded, "ts AS since", "until")
 
 
 def fan_out(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:

@@ -1 +1 @@
-"""The feature store: building views, retrieving them as of a time, serving them and scoring risk."""
+"""The feature store: building views, retrieving them as of a time, serving and scoring them."""

@@ -65,7 +65,9 @@ def compute_views(readings: DataFrame, documents: DataFrame) -> ViewRows:
     return {SENSOR: sensor_features(readings), **media}
 
 
-def build_views(store: OfflineStore, readings: DataFrame, documents: DataFrame, build: Build) -> None:
+def build_views(
+    store: OfflineStore, readings: DataFrame, documents: DataFrame, build: Build
+) -> None:
     """Build and store every view, each in one job for all vehicles."""
     concurrently(
         store.spark,

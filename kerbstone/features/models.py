@@ -1,25 +1,51 @@
-"""Models that learn risk from the training set, with Spark's distributed tree learners."""
+"""Models that learn risk from the training set's features alone, fitted with Spark ML.
+
+They are additive: each feature contributes a straight line and steps at its quantiles, and an L1
+penalty keeps the few terms that matter. That generalises from a few drives far better than a tree,
+can be read term by term, and predicts as a plain column expression.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml import Model
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.features.registry import FEATURE_NAMES, TIME, VIEWS
 from kerbstone.features.risk import LEVELS
 from kerbstone.functions.times import within
 
-# Risk steps at thresholds of a few features, which a tree with fine bins follows closely.
-TREE = {"featuresCol": "inputs", "maxDepth": 10, "maxBins": 128, "seed": 7}
+QUANTILE_STEPS = 16
+# The L1 penalties of the score model, of choosing terms for the level model, and of that model.
+SCORE_PENALTY = 0.001
+SELECTION_PENALTY = 0.01
+LEVEL_PENALTY = 0.002
+LEVEL_ITERATIONS = 25
+# Larger feature values, like infinite ones, are taken for missing: their squares would overflow.
+LARGEST_VALUE = 1e100
+
+
+@dataclass(frozen=True)
+class AdditiveModel:
+    """A weighted sum of SQL `terms`.
+
+    The score model adds its one offset to that sum. The level model has an offset per boundary
+    between levels, and a row is above the boundary if sum plus offset is positive.
+    """
+
+    weights: Mapping[str, float]
+    offsets: Sequence[float]
 
-# Infinite inputs are cut to this, since a tree cannot place a split next to infinity.
-LARGEST_INPUT = 1e300
+    def total(self, offset: float) -> str:
+        """SQL for the weighted sum plus `offset`."""
+        weighted = "".join(f" + {weight}D * {term}" for term, weight in self.weights.items())
+        return f"({offset}D{weighted})"
 
 
 def split_by_time(rows: DataFrame, first_test_time: datetime) -> tuple[DataFrame, DataFrame]:
@@ -28,43 +54,65 @@ def split_by_time(rows: DataFrame, first_test_time: datetime) -> tuple[DataFrame
     return rows.where(~is_test), rows.where(is_test)
 
 
-def with_inputs(rows: DataFrame) -> DataFrame:
-    """Add the vector `inputs`: the features, 0 where null, and a flag per view that is absent."""
-    values = [
-        f"""greatest(least(coalesce(nanvl(double({name}), NULL), 0), {LARGEST_INPUT}),
-                     -{LARGEST_INPUT})"""
-        for name in FEATURE_NAMES
-    ]
-    absent = [f"double({view.features[0].name} IS NULL)" for view in VIEWS]
-    return rows.withColumn("inputs", array_to_vector(F.expr(f"array({', '.join(values + absent)})")))
+def fit_score_regressor(training: DataFrame) -> AdditiveModel:
+    """Learn `risk_score`."""
+    return _lasso(training.withColumn("label", F.col("risk_score")), SCORE_PENALTY)
 
 
-def fit_level_classifier(training: DataFrame) -> Model | None:
-    """Learn `risk_level` from the features alone; `None` if there is nothing to learn from."""
-    label = F.array_position(F.lit(list(LEVELS)), F.col("risk_level")) - 1.0
-    classes = {"ml_attr": {"type": "nominal", "vals": list(LEVELS)}}
-    examples = with_inputs(training).select("inputs", label.alias("label", metadata=classes))
-    return None if training.isEmpty() else DecisionTreeClassifier(**TREE).fit(examples)
+def fit_level_classifier(training: DataFrame) -> AdditiveModel:
+    """Learn `risk_level` by ordinal logistic regression.
 
+    Each row is asked once per boundary whether it lies above it. A one-pass lasso first picks the
+    terms, so the iterative fit caches narrow rows.
+    """
+    rank = F.array_position(F.lit(list(LEVELS)), F.col("risk_level")) - 1.0
+    ranked = training.withColumn("label", rank)
+    rough = _lasso(ranked, SELECTION_PENALTY)
+    terms, boundaries = list(rough.weights), range(len(LEVELS) - 1)
+    if not terms:
+        return AdditiveModel({}, [rough.offsets[0] - boundary - 0.5 for boundary in boundaries])
+    questions = ranked.withColumn("boundary", F.explode(F.lit(list(boundaries)))).select(
+        _vector([*terms, "double(boundary)"]), F.expr("double(label > boundary) AS label")
+    )
+    learner = LogisticRegression(regParam=LEVEL_PENALTY, elasticNetParam=1)
+    fitted = learner.setMaxIter(LEVEL_ITERATIONS).fit(questions)
+    *weights, step = fitted.coefficients.toArray().tolist()
+    return AdditiveModel(_used(terms, weights), [fitted.intercept + step * b for b in boundaries])
 
-def fit_score_regressor(training: DataFrame) -> Model | None:
-    """Learn `risk_score` from the features alone; `None` if there is nothing to learn from."""
-    examples = with_inputs(training).selectExpr("inputs", "risk_score AS label")
-    return None if training.isEmpty() else DecisionTreeRegressor(**TREE).fit(examples)
 
+def predict_score(model: AdditiveModel, rows: DataFrame) -> DataFrame:
+    """Add `predicted_score`, from 0 to 1."""
+    score = f"greatest(0D, least({model.total(model.offsets[0])}, 1D))"
+    return rows.withColumn("predicted_score", F.expr(score))
 
-def predict_level(model: Model | None, rows: DataFrame) -> DataFrame:
-    """Add `predicted_level`; without a model it is the lowest."""
-    level = F.lit(list(LEVELS))[F.expr("int(prediction)")]
-    return _predicted(model, rows).select(*rows.columns, level.alias("predicted_level"))
 
+def predict_level(model: AdditiveModel, rows: DataFrame) -> DataFrame:
+    """Add `predicted_level`."""
+    crossed = " + ".join(f"int({model.total(offset)} > 0)" for offset in model.offsets)
+    return rows.withColumn("predicted_level", F.lit(list(LEVELS))[F.expr(crossed)])
 
-def predict_score(model: Model | None, rows: DataFrame) -> DataFrame:
-    """Add `predicted_score`, from 0 to 1; without a model it is 0."""
-    return _predicted(model, rows).selectExpr(
-        *rows.columns, "greatest(0D, least(prediction, 1D)) AS predicted_score"
-    )
+
+def _lasso(examples: DataFrame, penalty: float) -> AdditiveModel:
+    """Fit `label` in two passes: one for the quantiles, one for the normal equations."""
+    values = [f"if(abs(double({f})) < {LARGEST_VALUE}, double({f}), NULL)" for f in FEATURE_NAMES]
+    fractions = ", ".join(f"{step / QUANTILE_STEPS}D" for step in range(1, QUANTILE_STEPS))
+    least, greatest, *quantiles = examples.selectExpr(
+        "min(label)", "max(label)", *(f"percentile_approx({v}, array({fractions}))" for v in values)
+    ).first()
+    if least == greatest:
+        return AdditiveModel({}, [least or 0.0])
+    terms = [f"double({view.features[0].name} IS NULL)" for view in VIEWS]
+    for value, cuts in zip(values, quantiles):
+        terms.append(f"coalesce({value}, 0)")
+        terms += [f"if({value} <= {cut}D, 1D, 0D)" for cut in sorted(set(cuts or ()))]
+    learner = LinearRegression(regParam=penalty, elasticNetParam=1, solver="normal")
+    fitted = learner.fit(examples.select(_vector(terms), "label"))
+    return AdditiveModel(_used(terms, fitted.coefficients.toArray().tolist()), [fitted.intercept])
+
+
+def _vector(terms: Sequence[str]) -> Column:
+    return array_to_vector(F.expr(f"array({', '.join(terms)})")).alias("features")
 
 
-def _predicted(model: Model | None, rows: DataFrame) -> DataFrame:
-    return model.transform(with_inputs(rows)) if model else rows.selectExpr("*", "0D AS prediction")
+def _used(terms: Sequence[str], weights: Sequence[float]) -> dict[str, float]:
+    return {term: weight for term, weight in zip(terms, weights, strict=True) if weight}

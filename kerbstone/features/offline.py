@@ -104,7 +104,8 @@ class OfflineStore:
         """
         listed, probes = set(), []
         for view in views:
-            rows = self.table(view).scan(list(self._current_builds(view)), ignoreCorruptFiles="true")
+            builds = list(self._current_builds(view))
+            rows = self.table(view).scan(builds, ignoreCorruptFiles="true")
             listed.update(rows.inputFiles())
             promised = rows.selectExpr("_metadata.file_path", "1 AS balance", "0L AS digest")
             decoded = rows.selectExpr(

@@ -116,10 +116,9 @@ def materialize(
     if previous and end <= previous:
         log.info("already materialized until %s", previous.isoformat())
         return
-    online.upsert(
-        {
-            view: rows.where(within(TIME, previous + MICROSECOND if previous else end - view.ttl, end))
-            for view, rows in offline.views(views).items()
-        }
-    )
+    due = {
+        view: rows.where(within(TIME, previous + MICROSECOND if previous else end - view.ttl, end))
+        for view, rows in offline.views(views).items()
+    }
+    online.upsert(due)
     online.record_end(end)

@@ -79,7 +79,7 @@ class FeatureView:
 
     @property
     def schema(self) -> str:
-        keys = [f"{column} {'timestamp' if column == TIME else 'string'}" for column in self.row_key]
+        keys = [f"{name} {'timestamp' if name == TIME else 'string'}" for name in self.row_key]
         return ", ".join([*keys, *(f"{f.name} {f.data_type}" for f in self.features)])
 
 

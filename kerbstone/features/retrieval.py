@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.features.registry import KEY, TIME, WINDOW, ViewRows
+from kerbstone.features.offline import OfflineStore
+from kerbstone.features.registry import KEY, TIME, WINDOW, ViewRows, views_named
 from kerbstone.functions.times import EPOCH, MINUTE, as_utc, floor_time, micros, shifted, within
 from kerbstone.operators.as_of import History, as_of_join, versions_at
 
@@ -55,8 +57,6 @@ def historical_features(
     Without bounds, each vehicle's window is the day up to its own newest data. Every moment comes
     from a feature row, so no result row is empty.
     """
-    if not views:
-        raise ValueError("no known feature view was asked for")
     if start is None and end is None:
         start, end = now - PROBE_SPAN - DEFAULT_SPAN, now
         times = feature_times(views).where(within(TIME, start, end))
@@ -69,6 +69,23 @@ def historical_features(
     return matched.selectExpr(KEY, TIME, *_feature_columns(views))
 
 
+def stored_history(
+    offline: OfflineStore,
+    now: datetime,
+    view_names: Sequence[str] | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    interval_minutes: int = 10,
+    vehicles: Sequence[str] | None = None,
+) -> DataFrame:
+    """`historical_features` from the store, ignoring unknown views and skipping damaged files."""
+    _interval(interval_minutes)
+    views = offline.views(views_named(view_names), vehicles, skip_unreadable=True)
+    if not views:
+        return offline.spark.createDataFrame([], f"{KEY} string, {TIME} timestamp")
+    return historical_features(views, now, start, end, interval_minutes)
+
+
 def features_on_grid(
     views: ViewRows,
     start: datetime,

@@ -30,9 +30,10 @@ def window_measures() -> list[Column]:
     fitted = " + ".join(f"int(count({field}) > 0)" for field in FIELDS)
     sent = " + ".join(f"count({field})" for field in FIELDS)
     expected = f"count(*) * ({fitted})"
+    missing_rate = f"coalesce(try_divide({expected} - ({sent}), {expected}), 1)"
     return [
         *(F.expr(f"{aggregate} AS {name}") for name, aggregate in MEASURES.items()),
-        F.expr(f"coalesce(try_divide({expected} - ({sent}), {expected}), 1) AS sensor_missing_rate"),
+        F.expr(f"{missing_rate} AS sensor_missing_rate"),
         F.expr("count(*) AS readings"),
     ]
 

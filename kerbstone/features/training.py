@@ -50,8 +50,8 @@ def training_rows(
         raise ValueError("a training set must cover at least one hour")
     history = historical_features(views, end, end - hours * HOUR, end, interval_minutes)
     present = set(history.columns)
-    absent = [f for f in FEATURES if f.name not in present]
-    complete = history.selectExpr("*", *(f"{sql_value(None, f.data_type)} {f.name}" for f in absent))
+    absent = [f"{sql_value(None, f.data_type)} {f.name}" for f in FEATURES if f.name not in present]
+    complete = history.selectExpr("*", *absent)
     return with_risk(complete).selectExpr(
         KEY, TIME, *FEATURE_NAMES, "risk_score", "risk_level", f"'{LABEL_SOURCE}' AS label_source"
     )

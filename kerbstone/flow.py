@@ -13,6 +13,7 @@ from kerbstone.features.offline import OfflineStore
 from kerbstone.features.online import OnlineStore, materialize
 from kerbstone.features.registry import KEY, VIEWS, WINDOW
 from kerbstone.features.risk import predict
+from kerbstone.functions.times import DAY, as_utc
 from kerbstone.session import concurrently
 from kerbstone.streaming.ingest import MediaIngest, SensorIngest
 
@@ -24,15 +25,17 @@ def events_to_risk(messages: DataFrame, store: str, now: datetime) -> DataFrame:
     simply run again.
     """
     spark = messages.sparkSession
-    readings, documents = concurrently(
-        spark,
-        partial(SensorIngest(spark, f"{store}/sensors").run, messages),
-        partial(MediaIngest(spark, f"{store}/media").run, messages),
-    )
+    sensors, media = SensorIngest(spark, f"{store}/sensors"), MediaIngest(spark, f"{store}/media")
     offline, online = OfflineStore(spark, f"{store}/offline"), OnlineStore(spark, f"{store}/online")
-    # The window that starts at `now` is served too, so its readings are needed.
+    concurrently(spark, partial(sensors.catch_up, messages), partial(media.catch_up, messages))
+
+    # The window that starts at `now` is served too, so its readings are needed. Documents are
+    # filed under their local date, which can be a day off.
     build = Build(now, now - LOOK_BACK, now + WINDOW)
-    build_views(offline, readings, documents.withColumnRenamed("object_key", "uri"), build)
+    days = F.col("day").between(as_utc(build.start - DAY).date(), as_utc(build.end + DAY).date())
+    documents = media.documents.read().where(days).withColumnRenamed("object_key", "uri")
+    build_views(offline, sensors.readings.read().where(days), documents, build)
+
     materialize(offline, online, now)
     newest = F.greatest(*(view.timestamp for view in VIEWS))
     return predict(online.read().withColumn("latest_timestamp", newest), KEY, "latest_timestamp")

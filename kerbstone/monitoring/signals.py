@@ -40,6 +40,7 @@ GAUGES = {
 PSEUDO_TYPES = ("tmpfs", "devtmpfs", "overlay", "squashfs", "fuse.lxcfs")
 PSEUDO_MOUNTS = ("/run", "/snap", "/var/lib/docker/overlay2")
 
+_EVAL_MINUTES = f"explode(sequence(minute, minute + {LOOK_BACK_MINUTES - 1})) AS eval_minute"
 _IS_DISK = f"metric IN ('{GAUGES['disk_available']}', '{GAUGES['disk_size']}')"
 _IS_PSEUDO = " OR ".join(
     [f"fstype IN {PSEUDO_TYPES}", *(f"startswith(mountpoint, '{path}')" for path in PSEUDO_MOUNTS)]
@@ -63,10 +64,9 @@ def current_gauges(samples: DataFrame, gauges: Sequence[str] = tuple(GAUGES)) ->
 
     Pivoting lines up separately scraped metrics without a join.
     """
-    last_seen = f"minute + {LOOK_BACK_MINUTES - 1}"
     return (
         _gauges_per_minute(samples, gauges)
-        .selectExpr("*", f"explode(sequence(minute, {last_seen})) AS eval_minute")
+        .selectExpr("*", _EVAL_MINUTES)
         .groupBy(*TARGET, F.expr("timestamp_seconds(eval_minute * 60) AS eval_ts"))
         .agg(*(F.expr(f"max_by({g}, minute) FILTER (WHERE {g} IS NOT NULL) {g}") for g in gauges))
     )
@@ -128,8 +128,8 @@ def counter_rates(samples: DataFrame, metric: str = CPU_COUNTER) -> DataFrame:
         )
     )
     return (
-        steps.selectExpr("*", f"explode(sequence(minute, minute + {LOOK_BACK_MINUTES - 1})) AS seen")
-        .selectExpr("*", f"seen * {micros(MINUTE)} AS eval_at")
+        steps.selectExpr("*", _EVAL_MINUTES)
+        .selectExpr("*", f"eval_minute * {micros(MINUTE)} AS eval_at")
         .where(f"eval_at >= slice_start AND eval_at < slice_start + {micros(HOUR)}")
         .groupBy(*SERIES, "slice_start", "eval_at")
         .agg(
@@ -166,9 +166,10 @@ def availability_runs(samples: DataFrame) -> DataFrame:
     """
     by_host = f"PARTITION BY {', '.join(HOST)}"
     in_order = f"({by_host} ORDER BY first)"
+    next_scraped = f"lead(minute) OVER ({by_host} ORDER BY minute)"
     stretches = (
         _gauges_per_minute(samples, ["up"])
-        .selectExpr("*", f"coalesce(lead(minute) OVER ({by_host} ORDER BY minute) - 1, minute) stop")
+        .selectExpr("*", f"coalesce({next_scraped} - 1, minute) AS stop")
         .selectExpr(
             *HOST,
             f"""stack(2, if(up = 0, 'down', 'up'), minute,

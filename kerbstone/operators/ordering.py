@@ -63,7 +63,8 @@ def running_total(rows: DataFrame, order: Sequence[str], weight: str, name: str)
         f"sum({weight}) OVER (PARTITION BY _range ORDER BY _serial ROWS UNBOUNDED PRECEDING)"
     )
     # Hashing the range numbers would put several ranges into one task and none into others.
-    apart = ranges.repartitionById(max(before, default=0) + 1, "_range")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    apart = ranges.repartitionById(max(tasks, len(sums)), "_range")
     return apart.withColumn(name, inside + _per_range(before)).drop("_range", "_serial")
 
 

@@ -32,7 +32,8 @@ def overtime_pay(spark: SparkSession, data_dir: str, rate: int = 7) -> DataFrame
 def arithmetic_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum, difference, product and quotient of each reading's speed and acceleration."""
     readings = wide_readings(read_table(spark, data_dir, "sensor_points"))
-    return readings.select("vehicle_id", "ts", F.inline(arithmetic_results("speed", "acceleration")))
+    results = arithmetic_results("speed", "acceleration")
+    return readings.select("vehicle_id", "ts", F.inline(results))
 
 
 def bit_operations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,4 +71,5 @@ SELECT record_id,
        row_number() OVER (ORDER BY is_digit, if(is_digit, NULL, [value, topic]), ts, record_id)
          AS line_number,
        is_digit, topic || ' ' || value AS line
-FROM (SELECT *, regexp_matches(value, '^[0-9]') AS is_digit FROM device_records WHERE value <> '')"""
+FROM (SELECT *, regexp_matches(value, '^[0-9]') AS is_digit FROM device_records)
+WHERE value <> ''"""

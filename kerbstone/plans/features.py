@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbstone.features import diagnostics, requests, retrieval, sensor
 from kerbstone.features.build import Build, build_report, build_views
 from kerbstone.features.media import fallback_rows, judged_features
-from kerbstone.features.registry import AUDIO, IMAGE, KEY, SENSOR, FeatureView, views_named
+from kerbstone.features.registry import AUDIO, IMAGE, KEY, SENSOR, FeatureView
 from kerbstone.functions.times import DAY, MINUTE
 from kerbstone.plans import NOW
 from kerbstone.plans.workspace import Workspace
@@ -84,7 +84,7 @@ def feature_build_job(
     end: str | None = None,
     now: datetime = NOW,
 ) -> DataFrame:
-    """Build and store all views, by default for the fleet's last week, and report what is stored."""
+    """Build all views, by default for the fleet's last week, and report what is stored."""
     build = Build.from_text(now, vehicles, start, end)
     work = Workspace(spark, data_dir)
     build_views(work.offline, work.readings, work.documents, build)
@@ -120,8 +120,7 @@ def historical_features(
 ) -> DataFrame:
     """Stored features over a window, by default each vehicle's last day with data."""
     offline = Workspace(spark, data_dir).built(now)
-    stored = offline.views(views_named(views), skip_unreadable=True)
-    return retrieval.historical_features(stored, now, start, end, interval_minutes)
+    return retrieval.stored_history(offline, now, views, start, end, interval_minutes)
 
 
 def hourly_feature_grid(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:

@@ -75,7 +75,7 @@ SELECT vehicle_id, uri AS image_uri, event_timestamp,
                        THEN {json_number("doc", "$.lane_detection.confidence")}
                      ELSE {json_number("doc", "$.lane_confidence")} END, 0) AS lane_detect_score
 FROM (SELECT *, {has_members("doc", "$.camera_frames")} AS aggregated,
-             [f FOR f IN json_extract(doc, '$.camera_frames.*') IF json_type(f) = 'OBJECT'] AS frames
+             [f FOR f IN json_extract(doc, '$.camera_frames.*') IF json_type(f) = 'OBJECT'] frames
       FROM ({_timed(documents, "images")}))
 WHERE event_timestamp IS NOT NULL"""
 
@@ -265,7 +265,8 @@ SELECT request_id, start_time, end_time, minutes AS interval_minutes,
           if(start_date <> '' AND start_time IS NULL, 'bad_start', NULL),
           if(end_date <> '' AND end_time IS NULL, 'bad_end', NULL),
           if(start_time > end_time, 'start_after_end', NULL),
-          if(minutes < 1 OR minutes > 1440, 'bad_interval', NULL)] IF name IS NOT NULL] AS violations,
+          if(minutes < 1 OR minutes > 1440, 'bad_interval', NULL)
+        ] IF name IS NOT NULL] AS violations,
        len(violations) = 0 AS valid
 FROM (SELECT *, {instant("trim(start_date, ' ')")} AS start_time,
              {instant("trim(end_date, ' ')")} AS end_time, coalesce(interval_minutes, 10) AS minutes

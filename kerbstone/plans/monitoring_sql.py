@@ -1,4 +1,4 @@
-"""DuckDB statements of the monitoring queries. Each sample is copied to every minute that sees it."""
+"""DuckDB statements of the monitoring queries, which copy a sample to each minute that sees it."""
 
 from kerbstone.plans.vehicles_sql import NOW, utc
 

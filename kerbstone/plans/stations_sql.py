@@ -44,7 +44,7 @@ dated AS (
   FROM (SELECT *, unnest(['Asia/Seoul', 'America/Los_Angeles']) AS time_zone FROM usable)),
 days AS (
   SELECT {SERIES}, time_zone,
-         unnest(generate_series(min(local_date), max(local_date), INTERVAL 1 DAY))::DATE AS local_date
+         unnest(generate_series(min(local_date), max(local_date), INTERVAL 1 DAY))::DATE local_date
   FROM dated GROUP BY {SERIES}, time_zone)
 SELECT {SERIES}, time_zone, local_date,
        {utc("timezone(time_zone, local_date::TIMESTAMP)")} AS window_start,
@@ -61,5 +61,5 @@ DAILY_MEAN_ZONE_GAP = f"""
 SELECT {SERIES}, calendar_date, utc_mean, local_mean,
        coalesce(abs(utc_mean - local_mean) > 1e-6, true) AS differs
 FROM (SELECT *, window_start::DATE AS calendar_date, mean_value AS utc_mean FROM ({DAILY_MEAN_UTC}))
-FULL JOIN (SELECT *, local_date AS calendar_date, mean_value AS local_mean FROM ({DAILY_MEAN_STREAM}))
-  USING ({SERIES}, calendar_date)"""
+FULL JOIN (SELECT *, local_date AS calendar_date, mean_value AS local_mean
+           FROM ({DAILY_MEAN_STREAM})) USING ({SERIES}, calendar_date)"""

@@ -16,7 +16,7 @@ def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 
 
 def team_tables_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the three tables into a snapshot and reconcile its counts and references."""
+    """Copy the three tables into a snapshot and reconcile its counts and team ids."""
     sources = {name: read_table(spark, data_dir, name) for name in teams.TABLES}
     return teams.reconcile(teams.import_snapshot(sources, scratch_folder(spark, "teams")))
 
@@ -68,7 +68,7 @@ def team_age_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_sum(spark: SparkSession, data_dir: str, target: int = 90) -> DataFrame:
-    """Each team's first two members whose ages add up to the target, and the number of such pairs."""
+    """Each team's first pair of members whose ages add up to the target, and how many there are."""
     return teams.age_pairs(read_table(spark, data_dir, "team_members"), target)
 
 

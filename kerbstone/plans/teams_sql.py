@@ -38,7 +38,8 @@ SELECT team_id, team_name, members FROM ({TEAMS_MEMBERS_AND_SPONSORS}) WHERE len
 TEAM_MEMBER_BATCHES = f"""
 SELECT team_id, team_name, batch_index,
        members[batch_index * 10 + 1:batch_index * 10 + 10] AS members
-FROM (SELECT *, unnest(range((len(members) + 9) // 10)) AS batch_index FROM ({TEAMS_WITH_MEMBERS}))"""
+FROM (SELECT *, unnest(range((len(members) + 9) // 10)) AS batch_index
+      FROM ({TEAMS_WITH_MEMBERS}))"""
 
 TEAMS_FILTERED_MEMBERS = f"""
 SELECT * FROM (

@@ -100,7 +100,8 @@ FROM (WITH envelopes AS ({ENVELOPES})
       SELECT *, 'images' AS media_type, 'camera_frames' AS member FROM envelopes WHERE has_images
       UNION ALL SELECT *, 'audio', 'audio' FROM envelopes WHERE has_audio)
 WHERE ts IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY received_at DESC, message_id DESC) = 1"""
+QUALIFY row_number() OVER (
+  PARTITION BY object_key ORDER BY received_at DESC, message_id DESC) = 1"""
 
 # Every message that identifies an event; which of an event's messages is passed on is free.
 EVENT_MESSAGES = f"""

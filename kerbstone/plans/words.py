@@ -35,4 +35,5 @@ def word_sequences(spark: SparkSession, data_dir: str, longest: int = 3) -> Data
 
 def vocabulary_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of documents and conversations in one list, shortest first."""
-    return words.vocabulary({name: _texts(spark, data_dir, name) for name in ("documents", "conversations")})
+    sources = {name: _texts(spark, data_dir, name) for name in ("documents", "conversations")}
+    return words.vocabulary(sources)

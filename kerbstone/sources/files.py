@@ -7,8 +7,12 @@ import re
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -26,8 +30,15 @@ def qualified(spark: SparkSession, path: str) -> str:
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern."""
     system, location = _locate(spark, pattern)
-    matches = system.globStatus(location) or ()
-    return sorted(matches[index].getPath().toString() for index in range(len(matches)))
+    return sorted(match.getPath().toString() for match in system.globStatus(location) or ())
+
+
+def new_folder_uri(spark: SparkSession, path: str) -> str:
+    """The qualified form of an output path, which must not exist yet."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        raise FileExistsError(f"{path} already exists")
+    return system.makeQualified(location).toString()
 
 
 def extent(spark: SparkSession, path: str) -> tuple[int, int]:
@@ -39,10 +50,9 @@ def extent(spark: SparkSession, path: str) -> tuple[int, int]:
 
 def row_groups(spark: SparkSession, uri: str) -> int:
     """The number of row groups, the units that tasks can read, in a Parquet file."""
-    jvm, parquet = spark._jvm, spark._jvm.org.apache.parquet.hadoop
-    location = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
-    footer = parquet.ParquetFileReader.readFooter(spark._jsc.hadoopConfiguration(), location)
-    return footer.getBlocks().size()
+    location = _java(spark, "org.apache.hadoop.fs.Path")(_java(spark, "java.net.URI")(uri))
+    reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader")
+    return reader.readFooter(spark._jsc.hadoopConfiguration(), location).getBlocks().size()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

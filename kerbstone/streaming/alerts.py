@@ -34,7 +34,9 @@ class AlertStateStream(StreamJob):
         super().__init__(spark, path)
         self.rules = rules
         self.log = ArrivalLog(spark, f"{path}/samples", SCHEMAS["metric_samples"])
-        self.history = KeyedTable(spark, f"{path}/history", CHANGE_SCHEMA, keys=[*ALERT, "changed_at"])
+        self.history = KeyedTable(
+            spark, f"{path}/history", CHANGE_SCHEMA, keys=[*ALERT, "changed_at"]
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return monitored(stream).withColumn("period", bucket_number("ts", PERIOD))
@@ -45,7 +47,8 @@ class AlertStateStream(StreamJob):
             return
         earliest = arrival.rows.groupBy("instance").agg(F.expr("min(ts) AS rewind_to"))
         rewinds = Lookup(earliest, ["instance"])
-        logged = self.log.read_from(min(arrival.periods) - math.ceil(TREND_WINDOW / PERIOD))
+        first_period = min(arrival.periods) - math.ceil(TREND_WINDOW / PERIOD)
+        logged = self.log.read().where(f"period >= {first_period}")
         needed = F.col("ts") > shifted("rewind_to", -TREND_WINDOW)
         samples = rewinds.attach(logged, spread_by=["ts"]).where(needed)
         evaluations = rewinds.attach(evaluate(samples, self.rules), spread_by=["eval_ts"])

@@ -22,28 +22,20 @@ class Arrival(NamedTuple):
     periods: list[int]
 
 
-class ArrivalLog:
+class ArrivalLog(Table):
     """Rows with a `period`: a number that the caller derives from their event time."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.table = Table(spark, path, f"{schema}, period bigint", ["period"], gather=True)
+        super().__init__(spark, path, f"{schema}, period bigint", ["period"], gather=True)
 
     def add(self, rows: DataFrame, label: str) -> Arrival:
         """Log all of a micro-batch's rows."""
-        commit = self.table.append(rows, label)
-        periods = [int(period) for period in self.table.partitions(commit)]
-        return Arrival(self.table.scan([commit]).drop("commit"), periods)
+        commit = self.append(rows, label)
+        periods = [int(period) for period in self.partitions(commit)]
+        return Arrival(self.scan([commit]).drop("commit"), periods)
 
     def add_unseen(self, rows: DataFrame, keys: Sequence[str], label: str) -> None:
         """Log one row for each key that isn't logged yet. The keys must determine the period."""
         periods = [period for (period,) in rows.select("period").distinct().collect()]
-        unseen = rows.dropDuplicates(list(keys)).join(self.read(periods), list(keys), "left_anti")
-        self.table.append(unseen, label)
-
-    def read(self, periods: Sequence[int]) -> DataFrame:
-        """Everything logged in these periods."""
-        return self.table.read_partitions(periods)
-
-    def read_from(self, period: int) -> DataFrame:
-        """Everything logged in this period and later ones."""
-        return self.table.read().where(f"period >= {period}")
+        seen = self.read_partitions(periods)
+        self.append(rows.dropDuplicates(list(keys)).join(seen, list(keys), "left_anti"), label)

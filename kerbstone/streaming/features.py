@@ -24,36 +24,37 @@ from kerbstone.vehicles.media import listed_documents
 from kerbstone.vehicles.readings import FIELDS, READING_SCHEMA, wide_readings
 
 
-class WindowLog:
-    """The parts of readings seen so far, from which any window can be computed afresh.
+class WindowLog(ArrivalLog):
+    """The parts of readings seen so far, from which any window can be computed afresh."""
 
-    Choose a shorter `period` the more data there is, as a batch scans the periods it touches.
-    """
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, f"{READING_SCHEMA}, {TIME} timestamp")
 
-    def __init__(self, spark: SparkSession, path: str, period: timedelta = DAY):
-        self.period = period
-        self.log = ArrivalLog(spark, path, f"{READING_SCHEMA}, {TIME} timestamp")
-
-    def absorb(self, readings: DataFrame, label: str) -> DataFrame:
+    def absorb(self, readings: DataFrame, period: timedelta, label: str) -> DataFrame:
         """Log partial readings and return the up-to-date features of the windows they fall into."""
         filed = readings.withColumn(TIME, floor_time("ts", WINDOW))
-        arrival = self.log.add(filed.withColumn("period", bucket_number(TIME, self.period)), label)
-        touched = self.log.read(arrival.periods).join(arrival.rows, [KEY, TIME], "left_semi")
+        arrival = self.add(filed.withColumn("period", bucket_number(TIME, period)), label)
+        touched = self.read_partitions(arrival.periods).join(arrival.rows, [KEY, TIME], "left_semi")
         # Fields of one reading, and copies of them, may have come in different batches.
         whole = touched.groupBy(KEY, TIME, "ts").agg(*(F.expr(f"max({f}) AS {f}") for f in FIELDS))
         return cleaned(whole.groupBy(KEY, TIME).agg(*window_measures()))
 
 
 class SensorFeatureStream(StreamJob):
-    """Sensor features from a stream of points; a point corrects its window however late it is."""
+    """Sensor features from a stream of points; a point corrects its window however late it is.
+
+    A batch scans the logged periods that it touches, so the larger the fleet, the shorter the
+    `period` should be. It must stay the same for as long as the job's folder is in use.
+    """
 
     def __init__(self, spark: SparkSession, path: str, period: timedelta = DAY):
         super().__init__(spark, path)
-        self.windows = WindowLog(spark, f"{path}/readings", period)
+        self.period = period
+        self.windows = WindowLog(spark, f"{path}/readings")
         self.features = KeyedTable(spark, f"{path}/features", SENSOR.schema, keys=SENSOR.row_key)
 
     def handle(self, batch: DataFrame, label: str) -> None:
-        self.features.upsert(self.windows.absorb(wide_readings(batch), label), label)
+        self.features.upsert(self.windows.absorb(wide_readings(batch), self.period, label), label)
 
     def result(self) -> DataFrame:
         return self.features.read()
@@ -62,11 +63,15 @@ class SensorFeatureStream(StreamJob):
 class OnlineStream(StreamJob):
     """The online table straight from raw data; rows after `until`, if given, are ignored."""
 
-    def __init__(self, spark: SparkSession, path: str, until: datetime | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, until: datetime | None = None, period: timedelta = DAY
+    ):
         super().__init__(spark, path)
         self.until = until
+        self.period = period
         self.windows = WindowLog(spark, f"{path}/readings")
         self.online = OnlineStore(spark, f"{path}/online")
+        self.latest = self.online.table
 
     @staticmethod
     def combine(points: DataFrame, objects: DataFrame) -> DataFrame:
@@ -86,6 +91,7 @@ class OnlineStream(StreamJob):
         in_time = within(TIME, None, self.until)
         with cached(batch):
             # A window that isn't its vehicle's newest even within this batch can never be served.
+            # Spark applies the rank limit in each task before shuffling, which tames hot vehicles.
             newest = F.expr(f"rank() OVER (PARTITION BY {KEY} ORDER BY {TIME} DESC)")
             readings = (
                 wide_readings(part("point"))
@@ -95,14 +101,15 @@ class OnlineStream(StreamJob):
                 .where("recency = 1")
             )
             media = {view: part(view.kind).where(in_time) for view in MEDIA_VIEWS}
-            self.online.upsert({SENSOR: self.windows.absorb(readings, label), **media}, label)
+            sensor = self.windows.absorb(readings, self.period, label)
+            self.online.upsert({SENSOR: sensor, **media}, label)
 
     def result(self) -> DataFrame:
         return self.online.read()
 
 
 class RiskAnswers(StreamJob):
-    """Scores each request against a fixed online table; requests without a vehicle are set aside."""
+    """Scores each request against a fixed online table; those without a vehicle are set aside."""
 
     def __init__(self, spark: SparkSession, path: str, online: DataFrame):
         super().__init__(spark, path)

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbstone.functions.times import DAY, bucket_number
+from kerbstone.functions.times import DAY, bucket_number, utc_date
 from kerbstone.session import cached, concurrently
 from kerbstone.sources.inputs import SCHEMAS
 from kerbstone.sources.stored import KeyedTable, Table
@@ -19,7 +19,8 @@ from kerbstone.vehicles.readings import FIELDS, READING_SCHEMA
 
 ARRIVAL = ("received_at", "message_id")
 _ARRIVAL_SCHEMA = "received_at timestamp, message_id bigint"
-_FOR_QUARANTINE = (*ARRIVAL, "message_key", "if(rejection IS NULL, NULL, value) AS value", "rejection")
+_REJECTED_VALUE = "if(rejection IS NULL, NULL, value) AS value"
+_FOR_QUARANTINE = (*ARRIVAL, "message_key", _REJECTED_VALUE, "rejection")
 
 
 class EnvelopeConsumer(StreamJob):
@@ -44,16 +45,18 @@ class EnvelopeConsumer(StreamJob):
 
 
 class SensorIngest(EnvelopeConsumer):
-    """Keeps one reading per vehicle and instant, from the message that arrived last."""
+    """Keeps one reading per vehicle and instant, from the message that came last, filed by day."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.readings = KeyedTable(
             spark,
             f"{path}/readings",
-            f"{READING_SCHEMA}, {_ARRIVAL_SCHEMA}",
+            f"{READING_SCHEMA}, {_ARRIVAL_SCHEMA}, day date",
+            partition_by=["day"],
             sort_by=["vehicle_id", "ts"],
-            keys=["vehicle_id", "ts"],
+            gather=True,
+            keys=["day", "vehicle_id", "ts"],
             newest_by=ARRIVAL,
         )
 
@@ -63,7 +66,7 @@ class SensorIngest(EnvelopeConsumer):
         )
 
     def store(self, accepted: DataFrame, label: str) -> None:
-        self.readings.upsert(accepted.where("has_sensor"), label)
+        self.readings.upsert(accepted.where("has_sensor").withColumn("day", utc_date("ts")), label)
 
     def result(self) -> DataFrame:
         return self.readings.read("vehicle_id", "ts", *FIELDS, "message_id")
@@ -95,9 +98,8 @@ class MediaIngest(EnvelopeConsumer):
         self.documents.upsert(accepted.selectExpr("*", "inline(documents)"), label)
 
     def result(self) -> DataFrame:
-        return self.documents.read(
-            "object_key", "media_type", "vehicle_id", "event_id", "timestamp_text", "message_id", "body"
-        )
+        identity = ("object_key", "media_type", "vehicle_id", "event_id")
+        return self.documents.read(*identity, "timestamp_text", "message_id", "body")
 
 
 class EventDedup(EnvelopeConsumer):
@@ -125,7 +127,7 @@ class EventDedup(EnvelopeConsumer):
         self.events.add_unseen(accepted, self.EVENT, label)
 
     def result(self) -> DataFrame:
-        return self.events.table.read().drop("period")
+        return self.events.read().drop("period")
 
 
 class PublishedReadings(StreamJob):

@@ -7,6 +7,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbstone.sources.stored import Table
+
 
 class StreamJob(ABC):
     """A stream into stored tables, all of which lie under `path` beside its checkpoint.
@@ -34,7 +36,7 @@ class StreamJob(ABC):
         """What the job has stored so far."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Resume where the job last stopped. It ends when it has caught up, unless `every` is set."""
+        """Resume where the job last stopped, until it has caught up or, with `every`, for good."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             # Batch ids start over with a new checkpoint, but so does the query's id.
@@ -51,7 +53,18 @@ class StreamJob(ABC):
             .start()
         )
 
+    def compact(self) -> list[str]:
+        """Merge the small writes of a stopped job's tables; returns the folders that may expire."""
+        tables = [value for value in vars(self).values() if isinstance(value, Table)]
+        for table in tables:
+            table.compact()
+        return [folder for table in tables for folder in table.superseded()]
+
+    def catch_up(self, stream: DataFrame) -> None:
+        """Process all that the stream holds now."""
+        self.start(stream).awaitTermination()
+
     def run(self, stream: DataFrame) -> DataFrame:
         """Catch up with the stream and return the result."""
-        self.start(stream).awaitTermination()
+        self.catch_up(stream)
         return self.result()

@@ -68,7 +68,7 @@ class LiveAlertStates(StreamJob):
         self.history = Table(spark, f"{path}/history", CHANGE_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        waits = {rule.rule: (rule.keep_minutes * 60, rule.pending_minutes * 60) for rule in self.rules}
+        waits = {r.rule: (r.keep_minutes * 60, r.pending_minutes * 60) for r in self.rules}
         columns = self.history.columns
         names = {(0, 0): "Normal", (0, 1): "Pending", (1, 1): "Firing", (1, 0): "Recovering"}
 

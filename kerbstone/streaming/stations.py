@@ -42,7 +42,7 @@ class DailyMeanStream(StreamJob):
         day = [*SERIES, "period"]
         touched = arrival.rows.select(*day).distinct()
         means = (
-            salted_join(self.log.read(arrival.periods), touched, day, spread_by=["ts"])
+            salted_join(self.log.read_partitions(arrival.periods), touched, day, spread_by=["ts"])
             .distinct()
             .groupBy(*SERIES, F.expr("date_from_unix_date(int(period)) AS local_date"))
             .agg(F.expr("count(*) AS readings"), F.expr("avg(value) AS mean_value"))

@@ -55,7 +55,8 @@ def teams_with_members_and_sponsors(
     teams: DataFrame, members: DataFrame, sponsors: DataFrame
 ) -> DataFrame:
     """Every team with both of its collections."""
-    return nest(teams_with_members(teams, members, "left"), sponsors, "team_id", SPONSOR, "sponsors")
+    staffed = teams_with_members(teams, members, "left")
+    return nest(staffed, sponsors, "team_id", SPONSOR, "sponsors")
 
 
 def member_batches(teams: DataFrame, members: DataFrame, size: int) -> DataFrame:

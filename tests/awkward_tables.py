@@ -50,7 +50,7 @@ def _time_text(random: Random, time):
 
 def _number(random: Random):
     if random.random() < 0.3:
-        return random.choice([None, "n/a", "", "42.5", "-3", True, [1], {"a": 1}, "NaN", 2.5e3, -0.0])
+        return random.choice([None, "n/a", "", "42.5", "-3", True, [1], {}, "NaN", 2.5e3, -0.0])
     return random.choice([random.randint(0, 4), random.randint(-8, 400) / 4])
 
 
@@ -131,7 +131,8 @@ def vehicle_messages(random: Random) -> list[tuple]:
 def media_objects(random: Random) -> list[tuple]:
     def detections():
         classes = ["pedestrian", "Pedestrian", "siren", "car", None, 3]
-        items = [_some(random, {"class": random.choice(classes)}) for _ in range(random.randrange(5))]
+        chosen = random.choices(classes, k=random.randrange(5))
+        items = [_some(random, {"class": name}) for name in chosen]
         return random.choice([items] * 6 + [None, {"class": "siren"}, "siren"])
 
     objects = {}
@@ -160,7 +161,8 @@ def feature_requests(random: Random) -> list[tuple]:
         text = _time_text(random, _near_a_boundary(random))
         return random.choice([None, None, None, str(text), f" {text} ", "", " "])
 
-    names = [*FEATURE_NAMES, "image_features:object_count", "audio_features:object_count", "x", None]
+    refs = ["image_features:object_count", "audio_features:object_count"]
+    names = [*FEATURE_NAMES, *refs, "x", None]
     rows = []
     for number in range(700):
         vehicle = random.choice([_vehicle_and_time(random)[0]] * 12 + ["busy", None, "", "\t", "?"])
@@ -195,7 +197,8 @@ def metric_samples(random: Random) -> list[tuple]:
                 values["node_filesystem_avail_bytes", None, None, *disk] = free
             for (metric, *labels), value in values.items():
                 job = random.choice(["ubuntu-node"] * 30 + ["other"])
-                sample = (metric, job, *host, *labels, time, random.choice([value] * 40 + [NAN, INF]))
+                scraped = random.choice([value] * 40 + [NAN, INF])
+                sample = (metric, job, *host, *labels, time, scraped)
                 rows += [sample] * random.choice([0, 1, 1, 1, 1, 1, 1, 1, 2])
             step = random.choice([30] * 8 + [60] * 30 + [14.5, 45.5, 299, 300, 301, 700])
             time += timedelta(seconds=step)
@@ -224,7 +227,8 @@ def device_records(random: Random) -> list[tuple]:
     for number in random.sample(range(5000), 900):
         prefix = random.choice(["t-1-2"] * 9 + ["t-x-2", "-1-2"])
         topic = f"{prefix}-{random.choice(DEVICES)}-{random.choice(names)}"
-        rows.append((number, moment(minutes=-random.randrange(0, 300, 7)), topic, None, random.choice(values)))
+        time = moment(minutes=-random.randrange(0, 300, 7))
+        rows.append((number, time, topic, None, random.choice(values)))
     return rows
 
 
@@ -232,7 +236,7 @@ def subscription_log(random: Random) -> list[tuple]:
     rows = []
     for number in random.sample(range(5000), 400):
         items = random.choices([*DEVICES, "", '"quoted"', " x"], k=random.randrange(4))
-        shape = random.choice(["{}", "{}", "[{}]", "[{}]", " [{}]", "[{}", "[[{}]]", "[\n{}]", "[{}]\n"])
+        shape = random.choice(["{}", "[{}]"] * 2 + [" [{}]", "[{}", "[[{}]]", "[\n{}]", "[{}]\n"])
         text = random.choice([shape.format(random.choice([",", " ,\t"]).join(items))] * 9 + [None])
         kind = random.choice(["subscribe"] * 6 + ["disconnect", "connect", "Subscribe"])
         user = random.choice(["hot", f"u{random.randrange(40)}"])
@@ -263,8 +267,8 @@ def team_sponsors(random: Random) -> list[tuple]:
 
 
 def documents(random: Random) -> list[tuple]:
-    pieces = ["eat", "Tea", "ATE", "a_1", "1_a", "café", "\u212aelvin", "\u0130s", "x", "aab", "abb"]
-    pieces += [" ", " ", " ", " ", ",\n", "😀", "-", "٣"]
+    pieces = ["eat", "Tea", "ATE", "a_1", "1_a", "café", "Kelvin", "İs", "x"]
+    pieces += ["aab", "abb", " ", " ", " ", " ", ",\n", "😀", "-", "٣"]
     texts = ["".join(random.choices(pieces, k=random.randrange(30))) for _ in range(120)]
     return list(enumerate([*texts, *texts[:5], None, "", "...", "one", "two words"]))
 

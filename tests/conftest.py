@@ -9,13 +9,21 @@ import pytest
 from kerbstone import get_session
 from tests.awkward_tables import write_awkward_tables
 
+# Thousands of tiny jobs generate far more code than the JVM makes room for by default.
+JVM_OPTIONS = (
+    "-XX:ReservedCodeCacheSize=768m -XX:MetaspaceSize=512m -XX:+UseParallelGC -Xms3g"
+    " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
     """A session in an unusual time zone, so that any reliance on UTC being the default shows."""
     settings = {
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",

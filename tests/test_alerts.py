@@ -95,7 +95,8 @@ def test_notifications_of_groups_that_flap_around_their_checks(spark, policy):
 def test_a_counter_reset_across_an_hour_boundary(spark):
     labels = ("node_cpu_seconds_total", "job", "host", None, "0", "idle", None, None)
     counts = {-300: 1.0, -60: 100.0, -30: 130.0, 0: 15.0}
-    samples = frame(spark, "metric_samples", [(*labels, moment(seconds=s), n) for s, n in counts.items()])
+    rows = [(*labels, moment(seconds=second), count) for second, count in counts.items()]
+    samples = frame(spark, "metric_samples", rows)
     rates = signals.counter_rates(samples.union(samples)).select("eval_ts", "samples", "rate")
     assert_rows(
         rates,

@@ -12,6 +12,7 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
+from kerbstone.archives.export import export_files
 from kerbstone.archives.pack import list_archives, pack_folders
 from kerbstone.archives.unpack import ArchiveStore, upload_report
 from kerbstone.plans import archives
@@ -77,7 +78,8 @@ def test_sample_report(spark, sample_dir, sample):
 
 
 def test_sample_unpack_and_pack(spark, sample_dir, sample):
-    final = {(folder, name): (upload, data) for upload, _, folder, name, data in sample_files(sample)}
+    files = sample_files(sample)
+    final = {(folder, name): (upload, data) for upload, _, folder, name, data in files}
     assert_rows(
         archives.archive_unpack(spark, sample_dir),
         [(*path, upload, len(data), digest(data)) for path, (upload, data) in final.items()],
@@ -127,8 +129,10 @@ def test_names_overwriting_and_quarantine(spark, tmp_path):
     legacy = zipped(("XXXX.txt", b"old style")).replace(b"XXXX", "자료".encode("euc-kr"))
     names = ["a", "a", "A", "a..b", "dir/", "../up", "/root", "x/../y", "x/.."]
     store = ArchiveStore(spark, str(tmp_path))
-    store.unpack(uploads(spark, legacy, zipped(*((n, b"%d" % i) for i, n in enumerate(names))), None))
-    store.unpack(frame(spark, "zip_uploads", [(9, moment(days=-1), "in/box", zipped(("a", b"older")))]))
+    numbered = zipped(*((name, b"%d" % index) for index, name in enumerate(names)))
+    store.unpack(uploads(spark, legacy, numbered, None))
+    earlier = (9, moment(days=-1), "in/box", zipped(("a", b"older")))
+    store.unpack(frame(spark, "zip_uploads", [earlier]))
     assert_rows(
         store.files("content").drop("dst_path"),
         [("자료.txt", b"old style"), ("a", b"1"), ("A", b"2"), ("a..b", b"3")],
@@ -149,6 +153,24 @@ def test_new_names_cannot_meet_uploaded_ones(spark, tmp_path):
     assert (stored["d.x/a.txt"], stored["d.x/a~~~2.txt"], stored[".rc~~~3"]) == (b"0", b"7", b"19")
 
 
+def test_exported_files_stay_inside_the_output_folder(spark, tmp_path):
+    written = [("/box", "자료 100%/./a.gz", b"1"), ("box", "b", b"")]
+    refused = {
+        ("../box", "a"): "unsafe",
+        ("box", "..\\a"): "unsafe",
+        ("box", "nul\0"): "unsafe",
+        ("box", "자료 100%"): "EISDIR",
+        ("box", "b/c/d"): "ENOTDIR",
+        ("box", "n" * 300): "ENAMETOOLONG",
+    }
+    files = written + [(*path, b"x") for path in refused]
+    rows = frame(spark, "dst_path string, entry_path string, content binary", files).coalesce(1)
+    left_out = export_files(rows, str(tmp_path / "out"))
+    assert_rows(left_out, [(*path, error) for path, error in refused.items()])
+    found = {path: path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
+    assert found == {tmp_path / "out/box/자료 100%/a.gz": b"1", tmp_path / "out/box/b": b""}
+
+
 def test_a_folder_spread_over_tasks_becomes_one_standard_archive(spark, tmp_path, many_partitions):
     random = Random(1)
     files = [("up/큰", f"자료/{n}", random.randbytes(random.randrange(300))) for n in range(300)]

@@ -50,6 +50,7 @@ def test_from_a_backfill_to_training_and_serving(run, store, small_dir):
     assert_rows(run("predict", "--vehicle-ids", "V0000000", *store), run_sql(one, small_dir))
     audio = run("history", "--views", "audio_features,unheard_of", *store)
     assert audio.columns == ["vehicle_id", "event_timestamp", "noise_level", "siren_detected"]
+    assert run("history", "--views", "unheard_of", *store).isEmpty()
 
 
 @pytest.mark.parametrize("stage", ["build_views", "materialize", "predict"])
@@ -78,13 +79,16 @@ def test_a_folder_of_zip_files_is_unpacked_and_packed_again(run, store, tmp_path
     with zipfile.ZipFile(tmp_path / "in/photos.zip", "w") as archive:
         archive.writestr("a/b.txt", "hello")
     run("unpack", "--zip-folder", str(tmp_path / "in"), *store)
+    assert run("export", "--file-folder", str(tmp_path / "tree"), *store).isEmpty()
+    assert (tmp_path / "tree/photos/a/b.txt").read_text() == "hello"
     run("pack", "--archive-folder", str(tmp_path / "out"), *store)
     (packed,) = (tmp_path / "out").iterdir()
     assert zipfile.ZipFile(packed).read("photos/a/b.txt") == b"hello"
 
 
 def test_a_query_by_name(run, small_dir):
-    assert_rows(run("query", "pair_sum", "--data", small_dir), run_sql(teams_sql.PAIR_SUM, small_dir))
+    pairs = run("query", "pair_sum", "--data", small_dir)
+    assert_rows(pairs, run_sql(teams_sql.PAIR_SUM, small_dir))
 
 
 @pytest.mark.parametrize(

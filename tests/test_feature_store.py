@@ -89,7 +89,8 @@ def test_a_damaged_file_fails_a_read_unless_it_is_skipped(offline, root, caplog,
     store(offline, [("lost", -30, 1.0)], built_at=moment(days=-1))
     (victim,) = root.rglob("part-*.parquet")
     content = victim.read_bytes()
-    victim.write_bytes(content[:50] if damage == "cut off" else b"PAR1" + b"\xff" * 60 + content[64:])
+    overwritten = content[:4] + b"\xff" * 60 + content[64:]
+    victim.write_bytes(content[:50] if damage == "cut off" else overwritten)
     store(offline, [("kept", -1, 2.0)])
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         offline.views()[SENSOR].collect()

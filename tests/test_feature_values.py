@@ -86,7 +86,11 @@ def test_both_image_layouts_and_the_reasons_for_rejection(spark):
 def test_both_audio_layouts(spark):
     bodies = {
         "block": {"audio": {"noise_level_db": 81.0, "siren_detected": True}},
-        "flat": {"noise_level": 0, "audio": {"noise_level": 5}, "events_detected": [{"class": "siren"}]},
+        "flat": {
+            "noise_level": 0,
+            "audio": {"noise_level": 5},
+            "events_detected": [{"class": "siren"}],
+        },
         "bare": {"audio": {"siren_detected": "true"}},
     }
     assert_rows(
@@ -128,7 +132,8 @@ def test_risk_scores_and_their_boundaries(spark):
 
 
 def test_predictions_default_only_what_is_null_and_round_half_up(spark):
-    inputs = frame(spark, RISK_INPUTS, [(None,) * 5, (0.0, 0.0, 0, False, 0.0), (None, None, None, None, 1 / 32)])
+    rows = [(None,) * 5, (0.0, 0.0, 0, False, 0.0), (None, None, None, None, 1 / 32)]
+    inputs = frame(spark, RISK_INPUTS, rows)
     assert_rows(
         risk.predict(inputs),
         [

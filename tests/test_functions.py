@@ -8,7 +8,14 @@ from pyspark.sql.types import ArrayType, DateType
 
 from kerbstone.functions.json_text import COUNT, FLAG, NUMBER, TEXT, Member, parse_members, record
 from kerbstone.functions.strings import is_blank, list_items
-from kerbstone.functions.times import HOUR, floor_time, instant, local_midnight, parse_instant, utc_date
+from kerbstone.functions.times import (
+    HOUR,
+    floor_time,
+    instant,
+    local_midnight,
+    parse_instant,
+    utc_date,
+)
 from tests.support import frame, rows_of
 
 TIME_TEXTS = {
@@ -90,7 +97,8 @@ def test_only_one_whole_json_value_is_json(spark):
     ("data_type", "expected"),
     [
         (TEXT, {'"5"': "5", "5": None, "true": None, '["a"]': None, "null": None}),
-        (NUMBER, {"5": 5.0, '"-2.5"': -2.5, "1e2": 100.0, "true": None, '"NaN"': None, '"1d"': None}),
+        (NUMBER, {"5": 5.0, '"-2.5"': -2.5, "1e2": 100.0, "0.0000001": 1e-7}),
+        (NUMBER, {"true": None, '"NaN"': None, '"1d"': None, '{"a": 1}': None}),
         (COUNT, {"2.9": 2, '"-2.9"': -2, "9007199254740993": 9007199254740993, "1e30": None}),
         (FLAG, {"true": True, "false": False, '"true"': None, "1": None}),
         (ArrayType(record(n=COUNT)), {'[{"n":1},{"n":"x"},3]': [(1,), (None,), None], "{}": None}),

@@ -39,7 +39,8 @@ def test_number_rows(items):
 
 
 def places_within_key(in_order: list[tuple]) -> list[tuple]:
-    return [(*row, sum(r[0] == row[0] for r in in_order[: i + 1])) for i, row in enumerate(in_order)]
+    keys = [key for key, *_ in in_order]
+    return [(*row, keys[: index + 1].count(row[0])) for index, row in enumerate(in_order)]
 
 
 def test_number_within(items):
@@ -95,7 +96,9 @@ def test_a_lookup_is_broadcast_only_if_it_is_small(spark, items, small_bytes):
 
 def test_as_of_join_across_slices_ties_and_expiry(spark):
     random = Random(2)
-    versions = [(skewed_key(random), moment(minutes=random.randrange(0, 900, 5)), n, -n) for n in range(150)]
+    versions = [
+        (skewed_key(random), moment(minutes=random.randrange(0, 900, 5)), n, -n) for n in range(150)
+    ]
     asks = [
         (n, random.choice([skewed_key(random), None]), moment(minutes=random.randrange(0, 1000, 5)))
         for n in range(300)
@@ -122,7 +125,10 @@ def test_as_of_join_across_slices_ties_and_expiry(spark):
 def test_next_time_crosses_empty_slices(spark):
     random = Random(3)
     rows = list({(skewed_key(random), moment(minutes=random.randrange(2000))) for _ in range(120)})
-    expected = [(k, t, min((u for j, u in rows if j == k and u > t), default=None)) for k, t in rows]
+    expected = [
+        (key, time, min((t for k, t in rows if k == key and t > time), default=None))
+        for key, time in rows
+    ]
     times = frame(spark, "key string, ts timestamp", rows)
     assert_rows(with_next_time(times, "key", "ts", HOUR, "next"), expected)
 
@@ -134,7 +140,9 @@ def test_events_within_open_empty_and_reversed_intervals(spark):
         return moment(minutes=random.randrange(30))
 
     events = [(skewed_key(random), time()) for _ in range(200)]
-    spans = [(n, skewed_key(random), time(), random.choice([time(), time(), None])) for n in range(150)]
+    spans = [
+        (n, skewed_key(random), time(), random.choice([time(), time(), None])) for n in range(150)
+    ]
     inside = {
         span: [t for k, t in events if k == span[1] and span[2] <= t < (span[3] or moment(days=1))]
         for span in spans
@@ -152,7 +160,8 @@ def test_events_within_open_empty_and_reversed_intervals(spark):
 
 
 def test_fill_gaps(spark):
-    rows = frame(spark, "key string, day int, value int", [("a", 2, 20), ("a", 4, 40), (None, 1, 9)])
+    present = [("a", 2, 20), ("a", 4, 40), (None, 1, 9)]
+    rows = frame(spark, "key string, day int, value int", present)
     own = [("a", 2, 20), ("a", 3, None), ("a", 4, 40), (None, 1, 9)]
     assert_rows(fill_gaps(rows, ["key"], "day"), own)
     around = [("a", 1, None), *((None, day, None) for day in (2, 3, 4))]
@@ -162,7 +171,8 @@ def test_fill_gaps(spark):
 def test_sliding_forecast_matches_exact_fractions_on_huge_values(spark):
     random = Random(5)
     window, horizon = 17 * MINUTE, 24 * HOUR
-    times = {moment(seconds=random.choice([0, 3000]) + random.randrange(0, 1500, 15)) for _ in range(60)}
+    seconds = {random.choice([0, 3000]) + random.randrange(0, 1500, 15) for _ in range(60)}
+    times = [moment(seconds=second) for second in seconds]
     samples = [("drift", time, 2e15 + random.randrange(4096)) for time in times]
     samples += [("constant", time, 0.1) for time in times]
     samples += [("emptied", time, 1.7e12 if time < moment(minutes=9) else 0.0) for time in times]
@@ -170,10 +180,12 @@ def test_sliding_forecast_matches_exact_fractions_on_huge_values(spark):
     expected = {}
     for key in {key for key, _, _ in samples}:
         for now in (moment(minutes=minute) for minute in range(100)):
-            seen = [(micros(t - now), Fraction(v)) for k, t, v in samples if k == key and now - window < t <= now]
+            inside = [(t, v) for k, t, v in samples if k == key and now - window < t <= now]
+            seen = [(micros(t - now), Fraction(v)) for t, v in inside]
             if len({x for x, _ in seen}) > 1:
                 mean_x, mean_y = (Fraction(sum(axis), len(seen)) for axis in zip(*seen))
-                slope = sum((x - mean_x) * y for x, y in seen) / sum((x - mean_x) ** 2 for x, _ in seen)
+                spread = sum((x - mean_x) ** 2 for x, _ in seen)
+                slope = sum((x - mean_x) * y for x, y in seen) / spread
                 expected[key, now] = (len(seen), float(mean_y + slope * (micros(horizon) - mean_x)))
     rows = frame(spark, "key string, ts timestamp, value double", samples)
     found = {row[:2]: row[2:] for row in rows_of(sliding_forecast(rows, ["key"], window, horizon))}

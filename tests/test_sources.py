@@ -112,7 +112,8 @@ def test_kafka_options_and_record_shapes(spark):
     assert KafkaTopic("host:9092", "events").reader_options()["startingOffsets"] == "earliest"
     with pytest.raises(ValueError):
         KafkaTopic("host:9092", "a-.*", True).writer_options()
-    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    schema = "key binary, value binary, topic string, partition int, offset bigint,"
+    schema += " timestamp timestamp"
     records = frame(spark, schema, [(b"k", "눈".encode(), "t", 1, 7, NOW)])
     assert_rows(as_vehicle_messages(records), [(2**48 + 7, NOW, "k", "눈")])
     assert_rows(as_device_records(records), [(2**48 + 7, NOW, "t", "k", "눈")])

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import shutil
 from collections.abc import Callable
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -53,7 +55,7 @@ def survivor(spark, tmp_path) -> Callable[..., StreamJob]:
         with pytest.raises(StreamingQueryException, match="lost before"):
             Crashing(spark, str(tmp_path), *arguments).run(stream)
         job = job_type(spark, str(tmp_path), *arguments)
-        job.run(stream)
+        job.catch_up(stream)
         return job
 
     return run
@@ -72,14 +74,14 @@ FROM ({vehicles_sql.ENVELOPES}) WHERE ts IS NULL"""
 def test_sensor_ingest(survivor, shuffled, expected):
     job = survivor(SensorIngest, shuffled("vehicle_messages"))
     assert_rows(job.result(), expected(vehicles_sql.SENSOR_INGEST_STREAM))
-    assert_rows(job.quarantine.read().select("message_id", "value", "rejection"), expected(REJECTED))
+    assert_rows(job.quarantine.read().drop("received_at", "message_key"), expected(REJECTED))
 
 
 def test_media_ingest(survivor, shuffled, expected):
     job = survivor(MediaIngest, shuffled("vehicle_messages"))
     documents = f"SELECT * EXCLUDE (body) FROM ({vehicles_sql.MEDIA_DOCUMENTS})"
     assert_rows(job.result().drop("body"), expected(documents))
-    assert_rows(job.quarantine.read().select("message_id", "value", "rejection"), expected(REJECTED))
+    assert_rows(job.quarantine.read().drop("received_at", "message_key"), expected(REJECTED))
 
 
 def test_event_dedup(survivor, shuffled, expected):
@@ -96,9 +98,21 @@ def test_sensor_features(survivor, shuffled, expected):
     assert_rows(job.result(), expected(features_sql.SENSOR_FEATURES))
 
 
+def test_compaction_between_runs_changes_nothing(spark, tmp_path, awkward_dir, expected):
+    job = DailyMeanStream(spark, str(tmp_path / "job"), "Asia/Seoul")
+    (inbox := tmp_path / "station_readings.parquet").mkdir()
+    for part in Path(awkward_dir, inbox.name).iterdir():
+        shutil.copy(part, inbox)
+        job.catch_up(stream_table(spark, str(tmp_path), "station_readings"))
+        assert job.compact()
+    assert len(job.log.commits()) == len(job.means.commits()) == 1
+    assert_rows(job.result(), expected(stations_sql.DAILY_MEAN_STREAM))
+
+
 def test_online_table(survivor, shuffled, expected):
     both = OnlineStream.combine(shuffled("sensor_points"), shuffled("media_objects"))
-    assert_rows(survivor(OnlineStream, both, NOW).result(), expected(serving_sql.MATERIALIZE_STREAM))
+    job = survivor(OnlineStream, both, NOW)
+    assert_rows(job.result(), expected(serving_sql.MATERIALIZE_STREAM))
 
 
 def test_risk_answers(spark, awkward_dir, survivor, shuffled, expected):
@@ -140,7 +154,8 @@ def test_fan_out(spark, awkward_dir, survivor, shuffled, expected):
 
 def test_live_sensor_features(spark, awkward_dir, survivor, expected):
     readings = replay(vehicles.sensor_readings_wide(spark, awkward_dir), "ts")
-    assert_rows(survivor(LiveSensorFeatures, readings).result(), expected(features_sql.SENSOR_FEATURES))
+    job = survivor(LiveSensorFeatures, readings)
+    assert_rows(job.result(), expected(features_sql.SENSOR_FEATURES))
 
 
 def test_live_alert_states(spark, awkward_dir, survivor, expected):
