@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.functions.times import MINUTE, micros, utc_date
-
 # Beyond this a double no longer resolves cents.
 LARGEST_PRICE = 1e15
 SHIFT_MINUTES = 8 * 60
@@ -46,16 +44,11 @@ def money_totals(lines: DataFrame, keys: Sequence[str], price: str, discount: st
     )
 
 
-def daily_shifts(activity: DataFrame, key: str) -> DataFrame:
-    """Per key and UTC `work_date`, the whole minutes from its first `ts` to its last."""
-    worked = f"(unix_micros(max(ts)) - unix_micros(min(ts))) div {micros(MINUTE)}"
-    return activity.groupBy(key, utc_date("ts").alias("work_date")).agg(
-        F.expr(f"{worked} AS minutes_worked")
-    )
-
-
 def with_pay(shifts: DataFrame, rate: int) -> DataFrame:
-    """Add pay at `rate` per minute, and half as much again beyond a shift and on weekends."""
+    """Add the pay for each `work_date`'s `minutes_worked` at `rate` per minute.
+
+    Minutes beyond a regular shift, and all minutes on a weekend, earn half as much again.
+    """
     regular = f"if(weekday(work_date) < 5, {SHIFT_MINUTES}, 0)"
     return shifts.selectExpr(
         "*",

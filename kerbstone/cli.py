@@ -18,7 +18,7 @@ from kerbstone.archives.export import export_files
 from kerbstone.archives.pack import list_archives, pack_folders
 from kerbstone.archives.unpack import ArchiveStore
 from kerbstone.devices.routing import TOPIC_PATTERN
-from kerbstone.features import diagnostics, online, retrieval, risk, training
+from kerbstone.features import diagnostics, online, retrieval, risk, serving, training
 from kerbstone.features.build import Build, build_report, build_views, parse_list
 from kerbstone.features.offline import OfflineStore
 from kerbstone.features.registry import KEY
@@ -114,9 +114,12 @@ def materialize(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def predict(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Score the current risk of the vehicles in the online table."""
-    served = only_vehicles(_online(spark, args).read(), parse_list(args.vehicle_ids))
-    return risk.predict(served, KEY)
+    """Score the current risk of the given vehicles, or of all in the online table."""
+    vehicles = parse_list(args.vehicle_ids)
+    served = only_vehicles(_online(spark, args).read(), vehicles)
+    if vehicles is None:
+        return risk.predict(served, KEY)
+    return serving.predict_vehicles(served, spark.createDataFrame(zip(vehicles), f"{KEY} string"))
 
 
 def status(spark: SparkSession, args: Namespace) -> DataFrame:

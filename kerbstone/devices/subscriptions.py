@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.strings import is_blank, list_items
-from kerbstone.functions.times import HOUR
+from kerbstone.functions.times import MINUTE
 from kerbstone.operators.intervals import summarize_within
 from kerbstone.operators.latest import latest_per_key
 from kerbstone.operators.skew import salted_join
@@ -35,7 +35,7 @@ def current_subscriptions(log: DataFrame) -> DataFrame:
 def subscription_periods(log: DataFrame) -> DataFrame:
     """Every period, `since` included and `until` excluded or open, of a user watching a device."""
     deciding = latest_per_key(_effective(log), ["user_id", "ts"], ["entry_id"])
-    bounded = with_next_time(deciding, "user_id", "ts", HOUR, "until")
+    bounded = with_next_time(deciding, "user_id", "ts", MINUTE, "until")
     return _watched(bounded, "ts AS since", "until")
 
 

@@ -95,7 +95,7 @@ def build_media_view(
             rows = rows.union(own.withColumnRenamed("uri", view.uri).select(*view.columns))
         store.write(view, rows, build.built_at, build.vehicles)
         unusable = judged.where("rejection IS NOT NULL")
-        store.quarantine(view).append(unusable.withColumn("built_at", at(build.built_at)))
+        store.quarantine(view).upsert(unusable.withColumn("built_at", at(build.built_at)))
 
 
 def build_report(store: OfflineStore, vehicles: DataFrame, build: Build) -> DataFrame:

@@ -6,7 +6,7 @@ import json
 import logging
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from kerbstone.features.registry import KEY, TIME, VIEWS, FeatureView, ViewRows
 from kerbstone.functions.times import as_utc, at
 from kerbstone.operators.latest import latest_per_key
-from kerbstone.sources.stored import Commit, Table
+from kerbstone.session import concurrently
+from kerbstone.sources.stored import Commit, KeyedTable, Table
 from kerbstone.vehicles.readings import only_vehicles
 
 log = logging.getLogger(__name__)
@@ -31,20 +32,16 @@ class OfflineStore:
         self.spark = spark
         self.path = path
 
-    def table(self, view: FeatureView) -> Table:
-        return Table(
+    def quarantine(self, view: FeatureView) -> KeyedTable:
+        """The documents that builds of a media view could not use, and why."""
+        return KeyedTable(
             self.spark,
-            f"{self.path}/{view.name}",
-            f"{view.schema}, built_at timestamp, build_date date",
-            partition_by=["build_date"],
-            sort_by=[KEY, TIME],
+            f"{self.path}/quarantine/{view.name}",
+            f"{KEY} string, {view.uri} string, rejection string, built_at timestamp",
+            keys=[view.uri],
+            newest_by=["built_at"],
         )
 
-    def quarantine(self, view: FeatureView) -> Table:
-        """The documents that builds of a media view could not use, and why."""
-        schema = f"{KEY} string, {view.uri} string, rejection string, built_at timestamp"
-        return Table(self.spark, f"{self.path}/quarantine/{view.name}", schema)
-
     def write(
         self,
         view: FeatureView,
@@ -56,7 +53,7 @@ class OfflineStore:
         build_date = as_utc(built_at).date()
         stamped = rows.withColumns({"built_at": at(built_at), "build_date": F.lit(build_date)})
         scope = {"build_date": build_date.isoformat(), "vehicles": vehicles}
-        self.table(view).append(only_vehicles(stamped, vehicles), note=json.dumps(scope))
+        self._table(view).append(only_vehicles(stamped, vehicles), note=json.dumps(scope))
 
     def read(
         self,
@@ -67,7 +64,7 @@ class OfflineStore:
     ) -> DataFrame:
         """The view's rows, each from its newest build, with `built_at` and a count of `builds`."""
         builds = self._current_builds(view, build_date)
-        rows = self.table(view).scan(list(builds))
+        rows = self._table(view).scan(list(builds))
         if skip_files:
             rows = rows.where(~F.col("_metadata.file_path").isin(list(skip_files)))
         for commit, rebuilt in builds.items():
@@ -86,7 +83,11 @@ class OfflineStore:
         *,
         skip_unreadable: bool = False,
     ) -> ViewRows:
-        """Several views at once. Damaged files fail the job unless they are to be skipped."""
+        """Several views at once. Damaged files fail the job unless they are to be skipped.
+
+        They are then found first and reported, and the real read stays strict: a lenient one
+        would silently return part of a damaged file.
+        """
         views = tuple(views)
         skipped = self.unreadable_files(views) if skip_unreadable else []
         for path in skipped:
@@ -97,33 +98,32 @@ class OfflineStore:
         }
 
     def unreadable_files(self, views: Iterable[FeatureView] = VIEWS) -> list[str]:
-        """The files that cannot be decoded to their last row.
+        """The files of these views that cannot be decoded to their last row."""
+        probes = [
+            partial(self._table(view).unreadable_files, list(self._current_builds(view)))
+            for view in views
+        ]
+        return [path for found in concurrently(self.spark, *probes) for path in found]
 
-        Finding them first keeps the real read strict: a lenient one would silently return part of
-        a damaged file. One name per file is collected, no more than planning a scan holds.
-        """
-        listed, probes = set(), []
-        for view in views:
-            builds = list(self._current_builds(view))
-            rows = self.table(view).scan(builds, ignoreCorruptFiles="true")
-            listed.update(rows.inputFiles())
-            promised = rows.selectExpr("_metadata.file_path", "1 AS balance", "0L AS digest")
-            decoded = rows.selectExpr(
-                "_metadata.file_path", "-1 AS balance", f"xxhash64({', '.join(view.columns)})"
-            )
-            probes += [promised, decoded]
-        if not listed:
-            return []
-        checked = reduce(DataFrame.union, probes).groupBy("file_path")
-        outcome = checked.agg(F.sum("balance"), F.max("digest")).collect()
-        whole = {path for path, balance, _ in outcome if balance == 0}
-        return sorted({path.replace(":///", ":/", 1) for path in listed} - whole)
+    def superseded(self, view: FeatureView) -> list[str]:
+        """The folders of builds that reruns have replaced; a retention policy may expire them."""
+        current = self._current_builds(view)
+        return [commit.path for commit in self._table(view).commits() if commit not in current]
+
+    def _table(self, view: FeatureView) -> Table:
+        return Table(
+            self.spark,
+            f"{self.path}/{view.name}",
+            f"{view.schema}, built_at timestamp, build_date date",
+            partition_by=["build_date"],
+            sort_by=[KEY, TIME],
+        )
 
     def _current_builds(
         self, view: FeatureView, build_date: date | None = None
     ) -> dict[Commit, list[str]]:
         """The builds that still count, each with the vehicles rebuilt since on the same date."""
-        table = self.table(view)
+        table = self._table(view)
         builds: dict[Commit, list[str]] = {}
         rebuilt: dict[str, list[str]] = {}
         wholly_rebuilt: set[str] = set()

@@ -86,18 +86,30 @@ class FeatureView:
 SENSOR = FeatureView(
     "sensor",
     (
-        Feature("avg_speed_10s", "double", "mean speed in the window", 0.0, 0.0),
-        Feature("accel_std_10s", "double", "sample deviation of acceleration", None, 0.0),
-        Feature("obstacle_distance_min", "double", "closest obstacle", 100.0, 100.0),
-        Feature("lidar_point_count", "bigint", "lidar returns in the window", None, 0),
-        Feature("sensor_missing_rate", "double", "share of expected values not sent", 0.0, 0.0),
+        Feature("avg_speed_10s", "double", "mean speed", prediction_default=0, lookup_default=0),
+        Feature("accel_std_10s", "double", "sample deviation of acceleration", lookup_default=0),
+        Feature(
+            "obstacle_distance_min",
+            "double",
+            "distance of the closest obstacle",
+            prediction_default=100,
+            lookup_default=100,
+        ),
+        Feature("lidar_point_count", "bigint", "lidar returns", lookup_default=0),
+        Feature(
+            "sensor_missing_rate",
+            "double",
+            "share of the expected values that were not sent",
+            prediction_default=0,
+            lookup_default=0,
+        ),
     ),
 )
 IMAGE = FeatureView(
     "image",
     (
         Feature("object_count", "bigint", "objects seen by all cameras", fallback=5),
-        Feature("pedestrian_count", "bigint", "people among them", 0, fallback=2),
+        Feature("pedestrian_count", "bigint", "people seen", prediction_default=0, fallback=2),
         Feature("lane_detect_score", "double", "confidence in the lane found", fallback=0.85),
     ),
     media_type="images",
@@ -106,7 +118,7 @@ AUDIO = FeatureView(
     "audio",
     (
         Feature("noise_level", "double", "loudness around the vehicle", fallback=65.0),
-        Feature("siren_detected", "boolean", "a siren was heard", False, fallback=False),
+        Feature("siren_detected", "boolean", "any siren", prediction_default=False, fallback=False),
     ),
     media_type="audio",
 )

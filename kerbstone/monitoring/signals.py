@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.numbers import is_finite
-from kerbstone.functions.times import HOUR, MINUTE, micros, next_minute
+from kerbstone.functions.times import MINUTE, micros, next_minute
 from kerbstone.operators.slices import with_slices
 from kerbstone.operators.trend import sliding_forecast
 
@@ -109,16 +109,18 @@ def disk_forecast(samples: DataFrame) -> DataFrame:
     return forecast.withColumnRenamed("predicted", "predicted_bytes")
 
 
-def counter_rates(samples: DataFrame, metric: str = CPU_COUNTER) -> DataFrame:
+def counter_rates(
+    samples: DataFrame, metric: str = CPU_COUNTER, slice_length: timedelta = 30 * MINUTE
+) -> DataFrame:
     """A counter's growth per second between the first and last sample of each look-back.
 
-    A fall means that the counter restarted from 0. Series are ordered one hour at a time, and the
-    aggregation reuses that partitioning.
+    A fall means that the counter restarted from 0. A series is ordered one overlapping time slice
+    at a time, so a long one spans many tasks, and the aggregation reuses that partitioning.
     """
     look_back = LOOK_BACK_MINUTES * MINUTE
     in_order = f"(PARTITION BY {', '.join(SERIES)}, slice_start ORDER BY ts)"
     steps = (
-        with_slices(_distinct_samples(samples, metric), "ts", HOUR, look_back)
+        with_slices(_distinct_samples(samples, metric), "ts", slice_length, look_back)
         .withColumn("minute", next_minute("ts"))
         .selectExpr(
             "*",
@@ -130,7 +132,7 @@ def counter_rates(samples: DataFrame, metric: str = CPU_COUNTER) -> DataFrame:
     return (
         steps.selectExpr("*", _EVAL_MINUTES)
         .selectExpr("*", f"eval_minute * {micros(MINUTE)} AS eval_at")
-        .where(f"eval_at >= slice_start AND eval_at < slice_start + {micros(HOUR)}")
+        .where(f"eval_at >= slice_start AND eval_at < slice_start + {micros(slice_length)}")
         .groupBy(*SERIES, "slice_start", "eval_at")
         .agg(
             F.expr("count(*) AS samples"),

@@ -1,4 +1,4 @@
-"""Queries for exact totals, pay and arithmetic."""
+"""Queries for exact totals and arithmetic."""
 
 from __future__ import annotations
 
@@ -23,12 +23,6 @@ def exact_money_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounting.money_totals(lines, keys, "l_extendedprice", "l_discount")
 
 
-def overtime_pay(spark: SparkSession, data_dir: str, rate: int = 7) -> DataFrame:
-    """Daily pay with overtime, taking each vehicle's active time of a day for a shift."""
-    shifts = accounting.daily_shifts(read_table(spark, data_dir, "sensor_points"), "vehicle_id")
-    return accounting.with_pay(shifts, rate)
-
-
 def arithmetic_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum, difference, product and quotient of each reading's speed and acceleration."""
     readings = wide_readings(read_table(spark, data_dir, "sensor_points"))

@@ -1,6 +1,6 @@
-"""DuckDB statements of the exact totals, pay and arithmetic."""
+"""DuckDB statements of the exact totals and the arithmetic."""
 
-from kerbstone.plans.vehicles_sql import SENSOR_READINGS_WIDE, utc
+from kerbstone.plans.vehicles_sql import SENSOR_READINGS_WIDE
 
 INTEGER_SUMS = """
 SELECT count(n) AS value_count, coalesce(sum(n), 0)::DECIMAL(38, 0) AS total,
@@ -16,15 +16,6 @@ FROM (SELECT *, l_extendedprice::VARCHAR::DECIMAL(20, 2) AS price,
       FROM lineitem WHERE abs(l_extendedprice) < 1e15 AND l_discount BETWEEN 0 AND 1)
 GROUP BY l_returnflag, l_linestatus"""
 
-OVERTIME_PAY = f"""
-SELECT *, minutes_worked * 7 AS base_pay,
-       if(isodow(work_date) >= 6, minutes_worked, greatest(minutes_worked - 480, 0)) * 7 // 2
-         AS overtime_pay,
-       base_pay + overtime_pay AS pay
-FROM (SELECT vehicle_id, {utc("ts")}::DATE AS work_date,
-             (epoch_us(max(ts)) - epoch_us(min(ts))) // 60000000 AS minutes_worked
-      FROM sensor_points GROUP BY ALL)"""
-
 ARITHMETIC_BY_SYMBOL = f"""
 SELECT vehicle_id, ts, unnest(['+', '-', '*', '/']) AS symbol,
        unnest([speed + acceleration, speed - acceleration, speed * acceleration,

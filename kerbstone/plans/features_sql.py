@@ -131,7 +131,6 @@ FLEET = f"SELECT vehicle_id FROM sensor_points UNION SELECT vehicle_id FROM ({LI
 
 SENSOR_FEATURES = sensor_view(SENSOR_READINGS_WIDE)
 SENSOR_FEATURES_STREAM = SENSOR_FEATURES
-SENSOR_FEATURES_LIVE = SENSOR_FEATURES
 IMAGE_FEATURES = image_view(LISTED_OBJECTS)
 AUDIO_FEATURES = audio_view(LISTED_OBJECTS)
 

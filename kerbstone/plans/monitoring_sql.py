@@ -138,8 +138,6 @@ UNION ALL
 SELECT {ALERT}, settled_at, if(breached, 'Pending', 'Recovering'), if(breached, 'Firing', 'Normal')
 FROM runs WHERE settled_at IS NOT NULL AND breached <> was_firing"""
 
-ALERT_STATE_LIVE = ALERT_STATE_STREAM
-
 _STATES = "['Normal', 'Pending', 'Firing', 'Recovering']"
 
 ALERT_TRANSITION_COUNTS = f"""

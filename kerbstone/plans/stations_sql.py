@@ -8,7 +8,7 @@ STOP = "TIMESTAMP '2026-03-16 13:00:00'"
 
 READINGS = f"""
 WITH usable AS (
-  SELECT DISTINCT {SERIES}, ts AS zoned, {utc("ts")} AS ts, value
+  SELECT DISTINCT {SERIES}, timezone('UTC', {utc("ts")}) AS zoned, {utc("ts")} AS ts, value
   FROM station_readings WHERE isfinite(value))"""
 
 

@@ -12,8 +12,11 @@ import re
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kerbstone.operators.latest import latest_per_key
 from kerbstone.sources import files
@@ -107,17 +110,28 @@ class Table:
         folders = [folder for folder in found if folder.rpartition("/")[0] in current]
         return self._load(folders).drop("commit")
 
-    def scan(self, commits: Sequence[Commit], **options: str) -> DataFrame:
+    def scan(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows of the given writes, each with its write's number as `commit`."""
-        return self._load([commit.path for commit in commits], **options)
+        return self._load([commit.path for commit in commits])
 
-    @property
+    def unreadable_files(self, commits: Sequence[Commit]) -> list[str]:
+        """The files that have no footer, or that decode to fewer rows than it promises.
+
+        One name per file is collected, which is no more than planning the scan already holds.
+        """
+        rows = self._load([commit.path for commit in commits], ignoreCorruptFiles="true")
+        promised = rows.selectExpr("_metadata.file_path", "1 AS missing", "0L AS digest")
+        # The digest is only there to make Spark decode every column.
+        digest = f"xxhash64({', '.join(self.columns)})"
+        decoded = rows.selectExpr("_metadata.file_path", "-1 AS missing", f"{digest} AS digest")
+        checks = promised.union(decoded).groupBy("file_path").agg(F.sum("missing"), F.max("digest"))
+        whole = {path for path, missing, _ in checks.collect() if missing == 0}
+        return sorted({path.replace(":///", ":/", 1) for path in rows.inputFiles()} - whole)
+
+    @cached_property
     def columns(self) -> list[str]:
         """The declared column names, in order."""
-        flat, nested = self.schema, 1
-        while nested:
-            flat, nested = re.subn(r"<[^<>]*>|\([^()]*\)", "", flat)
-        return [field.split()[0] for field in flat.split(",")]
+        return StructType.fromDDL(self.schema).names
 
     def _load(self, folders: Sequence[str], **options: str) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, commit string").options(**options)

@@ -33,7 +33,7 @@ class AlertStateStream(StreamJob):
     def __init__(self, spark: SparkSession, path: str, rules: Sequence[AlertRule] = RULES):
         super().__init__(spark, path)
         self.rules = rules
-        self.log = ArrivalLog(spark, f"{path}/samples", SCHEMAS["metric_samples"])
+        self.log = ArrivalLog(spark, f"{path}/samples", SCHEMAS["metric_samples"], gather=False)
         self.history = KeyedTable(
             spark, f"{path}/history", CHANGE_SCHEMA, keys=[*ALERT, "changed_at"]
         )

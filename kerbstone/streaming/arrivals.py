@@ -25,8 +25,8 @@ class Arrival(NamedTuple):
 class ArrivalLog(Table):
     """Rows with a `period`: a number that the caller derives from their event time."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        super().__init__(spark, path, f"{schema}, period bigint", ["period"], gather=True)
+    def __init__(self, spark: SparkSession, path: str, schema: str, *, gather: bool = True):
+        super().__init__(spark, path, f"{schema}, period bigint", ["period"], gather=gather)
 
     def add(self, rows: DataFrame, label: str) -> Arrival:
         """Log all of a micro-batch's rows."""

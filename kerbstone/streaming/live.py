@@ -6,7 +6,7 @@ never revise the distant past; the daily build and the alert replay do that.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import timedelta
 
 import pandas as pd
@@ -56,6 +56,41 @@ class LiveSensorFeatures(StreamJob):
         return self.features.read()
 
 
+def _state_machine(rules: Sequence[AlertRule], columns: Sequence[str]) -> Callable:
+    """The function that takes one alert through a batch's evaluations, one a minute at most.
+
+    Being a closure over plain values, it reaches executors that don't have this package.
+    """
+    pending = {rule.rule: rule.pending_minutes * 60 for rule in rules}
+    keep = {rule.rule: rule.keep_minutes * 60 for rule in rules}
+
+    def named(active: bool, breached: bool) -> str:
+        if active:
+            return "Firing" if breached else "Recovering"
+        return "Pending" if breached else "Normal"
+
+    def advance(alert: tuple, chunks: Iterator[pd.DataFrame], state: GroupState):
+        active, breached, since = state.get if state.exists else (False, False, 0)
+        evaluations = [pair for chunk in chunks for pair in zip(chunk.second, chunk.breached)]
+        changes = []
+        for second, verdict in sorted(evaluations):
+            before = named(active, breached)
+            if verdict != breached:
+                breached, since = verdict, second
+            if second - since >= (pending if breached else keep)[alert[0]]:
+                active = breached
+            if named(active, breached) != before:
+                changes.append((*alert, second, before, named(active, breached)))
+        if active or breached:
+            state.update((active, breached, since))
+        elif state.exists:
+            state.remove()
+        if changes:
+            yield pd.DataFrame(changes, columns=columns)
+
+    return advance
+
+
 class LiveAlertStates(StreamJob):
     """Alert state changes from rule evaluations whose micro-batches come in time order.
 
@@ -68,33 +103,11 @@ class LiveAlertStates(StreamJob):
         self.history = Table(spark, f"{path}/history", CHANGE_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        waits = {r.rule: (r.keep_minutes * 60, r.pending_minutes * 60) for r in self.rules}
-        columns = self.history.columns
-        names = {(0, 0): "Normal", (0, 1): "Pending", (1, 1): "Firing", (1, 0): "Recovering"}
-
-        def advance(alert: tuple, chunks: Iterator[pd.DataFrame], state: GroupState):
-            active, breached, since = state.get if state.exists else (False, False, 0)
-            changes = []
-            for second, now in sorted(pair for c in chunks for pair in zip(c.second, c.breached)):
-                before = names[active, breached]
-                if now != breached:
-                    breached, since = now, second
-                if second - since >= waits[alert[0]][breached]:
-                    active = breached
-                if names[active, breached] != before:
-                    changes.append((*alert, second, before, names[active, breached]))
-            if active or breached:
-                state.update((active, breached, since))
-            elif state.exists:
-                state.remove()
-            if changes:
-                yield pd.DataFrame(changes, columns=columns)
-
         return (
             stream.selectExpr(*ALERT, "unix_seconds(eval_ts) AS second", "breached")
             .groupBy(*ALERT)
             .applyInPandasWithState(
-                advance,
+                _state_machine(self.rules, self.history.columns),
                 CHANGE_SCHEMA.replace("timestamp", "bigint"),
                 "active boolean, breached boolean, since bigint",
                 "append",

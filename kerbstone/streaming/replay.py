@@ -8,9 +8,23 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.sources import files
-from kerbstone.sources.inputs import SCHEMAS, read_table, spread_out, table_path, worthwhile_tasks
+from kerbstone.sources.inputs import (
+    ROW_GROUP_BYTES,
+    SCHEMAS,
+    read_table,
+    spread_out,
+    table_path,
+    worthwhile_tasks,
+)
 from kerbstone.sources.scratch import scratch_folder
 
+# A micro-batch takes no more than this much of a backlog, which bounds what a crash can cost.
+TASKS_PER_CORE = 8
+
+
+def _tasks_per_batch(spark: SparkSession) -> int:
+    return TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+
 
 def stream_table(
     spark: SparkSession,
@@ -24,6 +38,8 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", _tasks_per_batch(spark) * ROW_GROUP_BYTES)
     # A stream's path must be a folder or a pattern, and the table may be a single file.
     folder, _, table = table_path(data_dir, name).rpartition("/")
     pattern = f"{files.literal(folder)}/{{{table}}}"
@@ -36,7 +52,7 @@ def stream_table(
 def replay_table(
     spark: SparkSession, data_dir: str, name: str, arrival: str, batches: int = 3
 ) -> DataFrame:
-    """An input table as a stream of about `batches` micro-batches.
+    """An input table as a stream of about `batches` micro-batches, or more if it is large.
 
     A table with enough files is streamed where it lies. One with fewer is first cut up by its
     `arrival` column.
@@ -44,7 +60,8 @@ def replay_table(
     rows = read_table(spark, data_dir, name)
     file_count = len(rows.inputFiles())
     if file_count >= batches:
-        return stream_table(spark, data_dir, name, math.ceil(file_count / batches))
+        files_per_batch = min(math.ceil(file_count / batches), _tasks_per_batch(spark))
+        return stream_table(spark, data_dir, name, files_per_batch)
     _, size = files.extent(spark, table_path(data_dir, name))
     return replay(rows, arrival, batches, worthwhile_tasks(spark, size // batches))
 

@@ -35,10 +35,11 @@ class DailyMeanStream(StreamJob):
             stream.where(is_finite("value"))
             .withColumn("zone", F.lit(self.zone))
             .withColumn("period", F.unix_date(local_date("ts", "zone")))
+            .drop("zone")
         )
 
     def handle(self, batch: DataFrame, label: str) -> None:
-        arrival = self.log.add(batch, label)
+        arrival = self.log.add(batch.distinct(), label)
         day = [*SERIES, "period"]
         touched = arrival.rows.select(*day).distinct()
         means = (

@@ -48,6 +48,8 @@ def test_from_a_backfill_to_training_and_serving(run, store, small_dir):
         assert_rows(run(command, *store), run_sql(sql, small_dir))
     one = f"FROM ({serving_sql.RISK_PREDICT_BATCH}) WHERE vehicle_id = 'V0000000'"
     assert_rows(run("predict", "--vehicle-ids", "V0000000", *store), run_sql(one, small_dir))
+    unknown = [("nobody", 0.0, 100.0, 0.0, 0, False, 0.0, "LOW")]
+    assert_rows(run("predict", "--vehicle-ids", "nobody", *store), unknown)
     audio = run("history", "--views", "audio_features,unheard_of", *store)
     assert audio.columns == ["vehicle_id", "event_timestamp", "noise_level", "siren_detected"]
     assert run("history", "--views", "unheard_of", *store).isEmpty()
