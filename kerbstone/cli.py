@@ -23,6 +23,9 @@ from kerbstone.features.build import Build, build_report, build_views, parse_lis
 from kerbstone.features.offline import OfflineStore
 from kerbstone.features.registry import KEY
 from kerbstone.functions.times import parse_instant
+from kerbstone.monitoring import rules
+from kerbstone.monitoring.notifications import notifications
+from kerbstone.monitoring.states import episodes
 from kerbstone.session import get_session
 from kerbstone.sources.exports import write_dataset
 from kerbstone.sources.external import Database, read_media_objects, read_zip_uploads
@@ -47,6 +50,7 @@ CONSUMERS = {
     "features": (SensorFeatureStream, "sensor_points"),
     "alerts": (AlertStateStream, "metric_samples"),
 }
+PARAMETER_TYPES = {int: int, datetime: parse_instant}
 
 
 def _offline(spark: SparkSession, args: Namespace) -> OfflineStore:
@@ -133,6 +137,16 @@ def events_to_risk(spark: SparkSession, args: Namespace) -> DataFrame:
     return flow.events_to_risk(messages, args.store, args.now)
 
 
+def alerts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replay alert rules over the scraped metrics, and list the episodes or their notifications."""
+    chosen = rules.load_rules(spark, args.rules) if args.rules else rules.RULES
+    evaluations = rules.evaluate(read_table(spark, args.data, "metric_samples"), chosen)
+    if args.alert_on_silence:
+        evaluations = rules.silence_as_breach(evaluations, args.now, chosen)
+    fired = episodes(evaluations, chosen)
+    return notifications(fired, args.now) if args.notifications else fired
+
+
 def unpack(spark: SparkSession, args: Namespace) -> DataFrame:
     """Unpack zip uploads into the store, and list its files."""
     store = ArchiveStore(spark, f"{args.store}/archives")
@@ -168,7 +182,15 @@ def import_teams(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the ready-made queries."""
-    return ready_made_queries()[args.name](spark, args.data)
+    function = ready_made_queries()[args.name]
+    parameters = inspect.signature(function).parameters
+    given = {}
+    for name, _, text in (setting.partition("=") for setting in args.set):
+        parse = PARAMETER_TYPES.get(type(parameters[name].default)) if name in parameters else None
+        if parse is None:
+            raise ValueError(f"{args.name} has no number or time parameter {name!r}")
+        given[name] = parse(text)
+    return function(spark, args.data, **given)
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -195,8 +217,9 @@ def _parser() -> argparse.ArgumentParser:
             source.add_argument("--data", help="folder of the input tables")
             if instead:
                 source.add_argument(instead, help="read from here instead")
-        if run is not query:
+        if run not in (query, alerts):
             sub.add_argument("--store", required=True, help="folder that holds the jobs' data")
+        if run is not query:
             sub.add_argument("--now", type=parse_instant, default=datetime.now(UTC), metavar="TIME")
         sub.add_argument(
             "--output",
@@ -237,13 +260,21 @@ def _parser() -> argparse.ArgumentParser:
     command(status)
     command(events_to_risk, data=True)
 
+    sub = command(alerts, data=True)
+    sub.add_argument("--rules", help="JSON file of rules; default: the built-in host alerts")
+    sub.add_argument("--alert-on-silence", action="store_true", help="missing data is a breach")
+    sub.add_argument("--notifications", action="store_true")
+
     sub = command(unpack, data=True, instead="--zip-folder")
     sub.add_argument("--keep-duplicates", action="store_true", help="rename instead of overwriting")
 
     command(export).add_argument("--file-folder", required=True, help="new folder to write into")
     command(pack).add_argument("--archive-folder", required=True, help="new folder to pack into")
     command(import_teams, data=True, instead="--jdbc-url")
-    command(query, data=True).add_argument("name", choices=sorted(ready_made_queries()))
+
+    sub = command(query, data=True)
+    sub.add_argument("name", choices=sorted(ready_made_queries()))
+    sub.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
     return parser
 
 

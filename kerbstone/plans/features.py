@@ -45,7 +45,7 @@ def _media_view(work: Workspace, view: FeatureView) -> DataFrame:
 def sensor_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensor features, kept current while the points stream in."""
     job = SensorFeatureStream(spark, scratch_folder(spark, "features"))
-    return job.run(replay_table(spark, data_dir, "sensor_points", "written_at"))
+    return job.run(replay_table(spark, data_dir, "sensor_points"))
 
 
 def sensor_feature_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

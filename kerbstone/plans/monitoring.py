@@ -58,6 +58,13 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return states.episodes(alert_rule_evaluation(spark, data_dir))
 
 
+def alert_episodes_with_silence(
+    spark: SparkSession, data_dir: str, now: datetime = NOW
+) -> DataFrame:
+    """The episodes under the stricter policy that missing data is itself a breach."""
+    return states.episodes(rules.silence_as_breach(alert_rule_evaluation(spark, data_dir), now))
+
+
 def alert_notifications(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The grouped notifications and reminders that the alerts caused."""
     return notifications.notifications(alert_episodes(spark, data_dir), now)
@@ -71,4 +78,4 @@ def alert_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of alert states, kept current and corrected while the samples stream in."""
     job = AlertStateStream(spark, scratch_folder(spark, "alerts"))
-    return job.run(replay_table(spark, data_dir, "metric_samples", "ts"))
+    return job.run(replay_table(spark, data_dir, "metric_samples"))

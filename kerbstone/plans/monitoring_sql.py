@@ -105,12 +105,14 @@ FROM (
             FROM ({MEMORY_USED_PERCENT}))
 JOIN ({_RULES}) USING (signal)"""
 
-# Runs of equal verdicts; a run is `settled_at` its first row that has waited long enough.
-_RUNS = f"""
+
+def _runs(evaluations: str) -> str:
+    """Runs of equal verdicts; a run is `settled_at` its first row that has waited long enough."""
+    return f"""
 WITH numbered AS (
   SELECT *, row_number() OVER (PARTITION BY {ALERT} ORDER BY eval_ts)
             - row_number() OVER (PARTITION BY {ALERT}, breached ORDER BY eval_ts) AS run
-  FROM ({ALERT_RULE_EVALUATION}) JOIN ({_RULES}) USING (rule)),
+  FROM ({evaluations}) JOIN ({_RULES}) USING (rule)),
 grouped AS (
   SELECT {ALERT}, severity, breached, min(eval_ts) AS began, list(eval_ts) AS times,
          min(eval_ts) + to_minutes(any_value(if(breached, pending, keep))) AS due
@@ -122,12 +124,29 @@ runs AS (
          began = min(began) OVER (PARTITION BY {ALERT}) AS is_first
   FROM (SELECT *, list_min([t FOR t IN times IF t >= due]) AS settled_at FROM grouped))"""
 
-ALERT_EPISODES = f"""{_RUNS}
+
+def _episodes(evaluations: str) -> str:
+    return f"""{_runs(evaluations)}
 SELECT {ALERT}, severity, began AS pending_since, settled_at AS fired_at,
        lead(settled_at) OVER (PARTITION BY {ALERT} ORDER BY began) AS resolved_at
 FROM runs WHERE settled_at IS NOT NULL AND breached <> was_firing QUALIFY breached"""
 
-ALERT_STATE_STREAM = f"""{_RUNS}
+
+ALERT_EPISODES = _episodes(ALERT_RULE_EVALUATION)
+
+_EVERY_MINUTE = f"""
+WITH evaluated AS MATERIALIZED ({ALERT_RULE_EVALUATION})
+SELECT {ALERT}, severity, eval_ts, breached FROM evaluated
+UNION ALL
+SELECT {ALERT}, severity,
+       unnest(generate_series(eval_ts + INTERVAL 1 MINUTE,
+                              least(following - INTERVAL 1 MINUTE, {NOW}), INTERVAL 1 MINUTE)), true
+FROM (SELECT *, lead(eval_ts) OVER (PARTITION BY {ALERT} ORDER BY eval_ts) AS following
+      FROM evaluated)"""
+
+ALERT_EPISODES_WITH_SILENCE = _episodes(_EVERY_MINUTE)
+
+ALERT_STATE_STREAM = f"""{_runs(ALERT_RULE_EVALUATION)}
 SELECT {ALERT}, began AS changed_at,
        if(was_firing, if(breached, 'Recovering', 'Firing'), if(breached, 'Normal', 'Pending'))
          AS from_state,

@@ -29,8 +29,8 @@ def materialize_incremental(spark: SparkSession, data_dir: str, now: datetime =
 
 def materialize_stream(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The online table, kept current directly from streaming points and media metadata."""
-    points = replay_table(spark, data_dir, "sensor_points", "written_at")
-    objects = replay_table(spark, data_dir, "media_objects", "written_at")
+    points = replay_table(spark, data_dir, "sensor_points")
+    objects = replay_table(spark, data_dir, "media_objects")
     job = OnlineStream(spark, scratch_folder(spark, "online"), until=now)
     return job.run(job.combine(points, objects))
 

@@ -48,6 +48,11 @@ SELECT * FROM (
   FROM teams)
 WHERE len(members) > 0"""
 
+TEAM_PAGE = f"""
+SELECT team_id, team_name, row_number() OVER (ORDER BY team_id) AS item_number,
+       count(*) OVER () AS total_teams, members, sponsors
+FROM ({TEAMS_MEMBERS_AND_SPONSORS}) QUALIFY item_number <= 10"""
+
 TEAM_PAGES = """
 SELECT page_index, team_ids,
        coalesce((SELECT list(member_id ORDER BY member_id) FROM team_members

@@ -20,10 +20,8 @@ from kerbstone.sources.scratch import scratch_folder
 
 # A micro-batch takes no more than this much of a backlog, which bounds what a crash can cost.
 TASKS_PER_CORE = 8
-
-
-def _tasks_per_batch(spark: SparkSession) -> int:
-    return TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+# By default a file stream ignores files that are a week older than its newest.
+ANY_AGE = "36500d"
 
 
 def stream_table(
@@ -35,7 +33,7 @@ def stream_table(
     spread: bool = False,
 ) -> DataFrame:
     """An input table as a file stream, from its earliest file on; `spread` as in `read_table`."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
@@ -49,37 +47,44 @@ def stream_table(
     return spread_out(rows, data_dir, name) if spread else rows
 
 
-def replay_table(
-    spark: SparkSession, data_dir: str, name: str, arrival: str, batches: int = 3
-) -> DataFrame:
+def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
     """An input table as a stream of about `batches` micro-batches, or more if it is large.
 
-    A table with enough files is streamed where it lies. One with fewer is first cut up by its
-    `arrival` column.
+    A table with enough files is streamed where it lies. One with fewer is first cut into more, in
+    its stored order, so rows that were exported late also arrive late.
     """
     rows = read_table(spark, data_dir, name)
     file_count = len(rows.inputFiles())
     if file_count >= batches:
-        files_per_batch = min(math.ceil(file_count / batches), _tasks_per_batch(spark))
-        return stream_table(spark, data_dir, name, files_per_batch)
+        return stream_table(spark, data_dir, name, _files_per_batch(spark, file_count, batches))
     _, size = files.extent(spark, table_path(data_dir, name))
-    return replay(rows, arrival, batches, worthwhile_tasks(spark, size // batches))
+    pieces = batches * worthwhile_tasks(spark, size // batches)
+    return _staged(rows, batches, rows_per_file=math.ceil(rows.count() / pieces))
 
 
-def replay(
-    rows: DataFrame, order: str, batches: int = 3, files_per_batch: int | None = None
-) -> DataFrame:
-    """Any rows as a stream whose micro-batches follow each other in the `order` column.
+def replay(rows: DataFrame, order: str, batches: int = 3) -> DataFrame:
+    """Any rows as a stream whose micro-batches follow each other in the `order` column."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _staged(rows.repartitionByRange(batches * tasks, order), batches)
 
-    A batch has a file for every core, unless told otherwise.
-    """
+
+def _staged(rows: DataFrame, batches: int, rows_per_file: int = 0) -> DataFrame:
+    """Write the rows to scratch files and stream those in the order of their names."""
     spark = rows.sparkSession
-    files_per_batch = files_per_batch or spark.sparkContext.defaultParallelism
     folder = f"{scratch_folder(spark, 'replay')}/rows"
-    rows.repartitionByRange(batches * files_per_batch, order).write.parquet(folder)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     parts = files.glob(spark, f"{files.literal(folder)}/part-*")
     now = int(time.time())
     for age, part in enumerate(reversed(parts)):
         files.set_modified(spark, part, (now - age) * 1000)
-    reader = spark.readStream.option("maxFilesPerTrigger", max(1, math.ceil(len(parts) / batches)))
-    return reader.schema(rows.schema).parquet(files.literal(folder))
+    reader = spark.readStream.schema(rows.schema).option("maxFileAge", ANY_AGE)
+    per_batch = _files_per_batch(spark, len(parts), batches)
+    return reader.option("maxFilesPerTrigger", per_batch).parquet(files.literal(folder))
+
+
+def _files_per_batch(spark: SparkSession, file_count: int, batches: int) -> int:
+    return max(1, min(math.ceil(file_count / batches), _tasks_per_batch(spark)))
+
+
+def _tasks_per_batch(spark: SparkSession) -> int:
+    return TASKS_PER_CORE * spark.sparkContext.defaultParallelism

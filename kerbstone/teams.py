@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kerbstone.functions.strings import is_blank
 from kerbstone.operators.nesting import nest
 from kerbstone.operators.ordering import number_rows, number_within, page
-from kerbstone.operators.skew import salted_join
+from kerbstone.operators.skew import Lookup, salted_join
 from kerbstone.operators.validation import with_violations
 from kerbstone.session import concurrently
 from kerbstone.sources.inputs import SCHEMAS
@@ -81,6 +81,16 @@ def teams_with_members_where(teams: DataFrame, members: DataFrame, condition: Co
     return _named(teams).join(lists.where("size(members) > 0"), "team_id")
 
 
+def team_page(
+    teams: DataFrame, members: DataFrame, sponsors: DataFrame, index: int, size: int
+) -> DataFrame:
+    """One page of teams with both collections; only that page's children are ever shuffled."""
+    chosen = Lookup(page(_named(teams), ["team_id"], index, size), ["team_id"])
+    fetched = chosen.rows.withColumnRenamed("total_items", "total_teams")
+    fetched = nest(fetched, chosen.attach(members, ["member_id"]), "team_id", MEMBER, "members")
+    return nest(fetched, chosen.attach(sponsors, ["sponsor_id"]), "team_id", SPONSOR, "sponsors")
+
+
 def team_pages(teams: DataFrame, members: DataFrame, sponsors: DataFrame, size: int) -> DataFrame:
     """All teams in pages of `size`, with each page's member and sponsor ids and the totals.
 

@@ -1,13 +1,19 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from kerbstone import get_session
+from kerbstone.session import concurrently
 from tests.awkward_tables import write_awkward_tables
+from tests.support import MANY_PARTITIONS
 
 # Thousands of tiny jobs generate far more code than the JVM makes room for by default.
 JVM_OPTIONS = (
@@ -78,11 +84,28 @@ def settings(spark):
 @pytest.fixture
 def many_partitions(settings):
     """Keep small inputs spread over several tasks, as large ones would be."""
-    with settings(
-        {
-            "spark.sql.shuffle.partitions": "7",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    ):
+    with settings(MANY_PARTITIONS):
         yield
+
+
+@pytest.fixture(scope="session")
+def run_ahead(spark):
+    """Lets a fixture compute, a few at a time, what each selected test that uses it will need.
+
+    Tiny queries mostly wait for planning, so running them side by side saves minutes.
+    """
+
+    def run(request, work: Callable[[SparkSession, str], object], values=None) -> dict[str, Future]:
+        session = spark.newSession()
+        for key, value in (values or {}).items():
+            session.conf.set(key, value)
+        users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+        names = [item.callspec.params["name"] for item in users]
+
+        def one(name: str):
+            return concurrently(session, partial(work, session, name))[0]
+
+        with ThreadPoolExecutor(4) as pool:
+            return {name: pool.submit(one, name) for name in names}
+
+    return run

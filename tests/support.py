@@ -16,6 +16,13 @@ from kerbstone.sources.inputs import SCHEMAS
 
 NOW = datetime(2026, 3, 16, tzinfo=UTC)
 
+# Settings under which small inputs are shuffled and spread over tasks as large ones would be.
+MANY_PARTITIONS = {
+    "spark.sql.shuffle.partitions": "7",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def moment(**offset: float) -> datetime:
     """A time relative to `NOW`."""

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import zipfile
+from dataclasses import asdict
 
 import pytest
 
 from kerbstone import flow
 from kerbstone.cli import main
-from kerbstone.plans import devices_sql, features_sql, serving_sql, teams_sql
+from kerbstone.monitoring.rules import RULES
+from kerbstone.plans import devices_sql, features_sql, monitoring_sql, serving_sql, teams_sql
 from tests.support import assert_rows, run_sql
 
 
@@ -91,6 +94,19 @@ def test_a_folder_of_zip_files_is_unpacked_and_packed_again(run, store, tmp_path
 def test_a_query_by_name(run, small_dir):
     pairs = run("query", "pair_sum", "--data", small_dir)
     assert_rows(pairs, run_sql(teams_sql.PAIR_SUM, small_dir))
+    page = run("query", "member_page", "--data", small_dir, "--set", "index=1", "--set", "size=2")
+    assert_rows(page.select("item_number"), [(3,), (4,)])
+    assert main(["query", "pair_sum", "--data", small_dir, "--set", "size=2"]) == 1
+
+
+def test_alert_rules_from_a_file(run, sample_dir, tmp_path):
+    path = tmp_path / "rules.json"
+    path.write_text(json.dumps([asdict(rule) for rule in RULES if rule.signal == "cpu_busy"]))
+    found = run("alerts", "--data", sample_dir, "--rules", str(path))
+    only_cpu = f"FROM ({monitoring_sql.ALERT_EPISODES}) WHERE rule LIKE 'CPU%'"
+    assert_rows(found, run_sql(only_cpu, sample_dir))
+    path.write_text('[{"rule": "incomplete"}]')
+    assert main(["alerts", "--data", sample_dir, "--rules", str(path)]) == 1
 
 
 @pytest.mark.parametrize(

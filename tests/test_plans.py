@@ -42,19 +42,27 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def empty_results(request, run_ahead, empty_dir):
+    def plan_and_rows(spark, name: str) -> tuple[str, list]:
+        result = QUERIES[name](spark, empty_dir)
+        return plan_of(result), result.collect()
+
+    return run_ahead(request, plan_and_rows)
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - NEED_TRAINING_ROWS))
-def test_empty_tables_and_no_product_row_udf_or_global_window(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    plan = plan_of(result)
+def test_empty_tables_and_no_product_row_udf_or_global_window(empty_results, name):
+    plan, rows = empty_results[name].result()
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
-    assert len(result.collect()) == FIXED_ROWS.get(name, 0)
+    assert len(rows) == FIXED_ROWS.get(name, 0)
 
 
 @pytest.mark.parametrize("name", sorted(NEED_TRAINING_ROWS))
-def test_training_refuses_empty_tables(spark, empty_dir, name):
+def test_training_refuses_empty_tables(empty_results, name):
     with pytest.raises(NoTrainingRows):
-        QUERIES[name](spark, empty_dir)
+        empty_results[name].result()
 
 
 @pytest.mark.parametrize(

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
 from importlib import import_module, util
 
+import pyarrow as pa
 import pytest
 
 from kerbstone.cli import ready_made_queries
-from tests.support import assert_rows, run_sql
+from tests.support import MANY_PARTITIONS, assert_rows, run_sql
 
 QUERIES = ready_made_queries()
 
@@ -20,18 +22,31 @@ def _statement(name: str) -> str | None:
 STATED = sorted(filter(_statement, QUERIES))
 
 
-def _compare(spark, name: str, data_dir: str) -> None:
-    actual, expected = QUERIES[name](spark, data_dir), run_sql(_statement(name), data_dir)
-    assert actual.columns == expected.column_names
+def _both_results(data_dir: str, spark, name: str) -> tuple[pa.Table, pa.Table]:
+    return QUERIES[name](spark, data_dir).toArrow(), run_sql(_statement(name), data_dir)
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, run_ahead, sample_dir):
+    return run_ahead(request, partial(_both_results, sample_dir))
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, run_ahead, awkward_dir):
+    return run_ahead(request, partial(_both_results, awkward_dir), MANY_PARTITIONS)
+
+
+def _compare(actual: pa.Table, expected: pa.Table) -> None:
+    assert actual.column_names == expected.column_names
     assert expected.num_rows > 0
     assert_rows(actual, expected)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    _compare(spark, name, sample_dir)
+def test_on_the_sample_tables(sample_results, name):
+    _compare(*sample_results[name].result())
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, awkward_dir, many_partitions, name):
-    _compare(spark, name, awkward_dir)
+def test_on_awkward_tables(awkward_results, name):
+    _compare(*awkward_results[name].result())
