@@ -29,6 +29,7 @@ from kerbstone.monitoring.states import episodes
 from kerbstone.session import get_session
 from kerbstone.sources.exports import write_dataset
 from kerbstone.sources.external import Database, read_media_objects, read_zip_uploads
+from kerbstone.sources.files import new_folder_uri
 from kerbstone.sources.inputs import read_table
 from kerbstone.sources.topics import KafkaTopic, as_device_records, as_vehicle_messages
 from kerbstone.streaming.alerts import AlertStateStream
@@ -283,9 +284,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or get_session()
     try:
-        result = args.run(SparkSession.getActiveSession() or get_session(), args)
-    except (ValueError, FileExistsError, training.NoTrainingRows) as error:
+        if args.output:
+            args.output = new_folder_uri(spark, args.output)
+        result = args.run(spark, args)
+    except (ValueError, FileExistsError, FileNotFoundError, training.NoTrainingRows) as error:
         log.error("%s", error)
         return 1
     if result is not None and args.output:

@@ -12,9 +12,18 @@ from pyspark.sql import functions as F
 
 from kerbstone.features.media import fallback_rows, judged_features, media_features
 from kerbstone.features.offline import OfflineStore
-from kerbstone.features.registry import KEY, MEDIA_VIEWS, SENSOR, TIME, VIEWS, FeatureView, ViewRows
+from kerbstone.features.registry import (
+    KEY,
+    MEDIA_VIEWS,
+    SENSOR,
+    TIME,
+    VIEWS,
+    WINDOW,
+    FeatureView,
+    ViewRows,
+)
 from kerbstone.features.sensor import sensor_features
-from kerbstone.functions.times import as_utc, at, parse_instant, within
+from kerbstone.functions.times import as_utc, at, floor_instant, parse_instant, within
 from kerbstone.session import cached, concurrently
 from kerbstone.vehicles.readings import only_vehicles
 
@@ -53,9 +62,13 @@ class Build:
         end: str | None = None,
         fallback: bool = False,
     ) -> Build:
-        """Read job parameters: the end defaults to `now` and the start to `LOOK_BACK` before it."""
+        """Read job parameters: the end defaults to `now` and the start to `LOOK_BACK` before it.
+
+        That start is the start of a window, since half a window from this build would otherwise
+        replace the whole one from the build before.
+        """
         last = parse_instant(end) if end else now
-        first = parse_instant(start) if start else last - LOOK_BACK
+        first = parse_instant(start) if start else floor_instant(last - LOOK_BACK, WINDOW)
         return cls(now, first, last, parse_list(vehicles), fallback)
 
 

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from kerbstone.features.offline import OfflineStore
 from kerbstone.features.registry import KEY, TIME, WINDOW, ViewRows, views_named
-from kerbstone.functions.times import EPOCH, MINUTE, as_utc, floor_time, micros, shifted, within
+from kerbstone.functions.times import (
+    MINUTE,
+    as_utc,
+    floor_instant,
+    floor_time,
+    micros,
+    shifted,
+    within,
+)
 from kerbstone.operators.as_of import History, as_of_join, versions_at
 
 # A vehicle's timeline is thinned when it has more moments than this.
@@ -152,7 +160,7 @@ def _explicit_window(
     if start and end and as_utc(start) > as_utc(end):
         raise ValueError("a window cannot start after its end")
     now = as_utc(now)
-    end = as_utc(end) if end else now - (now - EPOCH) % _interval(interval_minutes)
+    end = as_utc(end) if end else floor_instant(now, _interval(interval_minutes))
     return as_utc(start) if start else end - DEFAULT_SPAN, min(end, now)
 
 

@@ -13,7 +13,7 @@ from kerbstone.features.offline import OfflineStore
 from kerbstone.features.online import OnlineStore, materialize
 from kerbstone.features.registry import KEY, VIEWS, WINDOW
 from kerbstone.features.risk import predict
-from kerbstone.functions.times import DAY, as_utc
+from kerbstone.functions.times import DAY, as_utc, floor_instant
 from kerbstone.session import concurrently
 from kerbstone.streaming.ingest import MediaIngest, SensorIngest
 
@@ -31,7 +31,7 @@ def events_to_risk(messages: DataFrame, store: str, now: datetime) -> DataFrame:
 
     # The window that starts at `now` is served too, so its readings are needed. Documents are
     # filed under their local date, which can be a day off.
-    build = Build(now, now - LOOK_BACK, now + WINDOW)
+    build = Build(now, floor_instant(now - LOOK_BACK, WINDOW), now + WINDOW)
     days = F.col("day").between(as_utc(build.start - DAY).date(), as_utc(build.end + DAY).date())
     documents = media.documents.read().where(days).withColumnRenamed("object_key", "uri")
     build_views(offline, sensors.readings.read().where(days), documents, build)

@@ -36,6 +36,11 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def floor_instant(moment: datetime, step: timedelta) -> datetime:
+    """The start of the epoch-aligned bucket of length `step` that holds the moment."""
+    return EPOCH + (as_utc(moment) - EPOCH) // step * step
+
+
 def parse_instant(text: str) -> datetime:
     """Read a job parameter given as time text, raising `ValueError` if it is anything else."""
     text = text.strip()

@@ -1 +1,5 @@
-"""General DataFrame operators that stay parallel when one key holds much of the data."""
+"""General DataFrame operators that stay parallel when one key holds much of the data.
+
+Column names must be plain SQL identifiers; those that start with an underscore are reserved for
+the operators' own working columns.
+"""

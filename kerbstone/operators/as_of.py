@@ -75,7 +75,8 @@ def as_of_join(
     moments = steps.selectExpr(key, f"_step AS {version_time}").dropna().distinct()
     answers = versions_at(moments, histories, key, version_time)
     answers = answers.withColumnRenamed(version_time, "_step")
-    joined = salted_join(steps, answers, [key, "_step"], spread_by=rows.columns, how="left")
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    joined = salted_join(steps, answers, [key, "_step"], spread_by=hashable, how="left")
     return joined.selectExpr(*rows.columns, *_unexpired(histories, row_time, version_time))
 
 

@@ -109,6 +109,11 @@ def test_alert_rules_from_a_file(run, sample_dir, tmp_path):
     assert main(["alerts", "--data", sample_dir, "--rules", str(path)]) == 1
 
 
+def test_an_existing_output_stops_a_job_before_it_starts(spark, store, small_dir, tmp_path):
+    assert main(["import-teams", "--data", small_dir, *store, "--output", str(tmp_path)]) == 1
+    assert not list(tmp_path.iterdir())
+
+
 @pytest.mark.parametrize(
     "arguments",
     [

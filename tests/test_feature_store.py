@@ -43,6 +43,7 @@ def speeds(rows):
 def test_build_parameters():
     assert Build.from_text(NOW, " a, ,b ") == Build(NOW, moment(hours=-168), NOW, ["a", "b"])
     assert Build.from_text(NOW, ",", end="2026-03-15T09:00:00+09:00").start == moment(days=-8)
+    assert Build.from_text(moment(seconds=7)).start == moment(hours=-168)
     for start in ("yesterday", "2026-02-30T00:00:00", "2026-03-17T00:00:00Z"):
         with pytest.raises(ValueError):
             Build.from_text(NOW, start=start)
