@@ -9,7 +9,7 @@ from kerbstone.functions.strings import is_blank, list_items
 from kerbstone.functions.times import MINUTE
 from kerbstone.operators.intervals import summarize_within
 from kerbstone.operators.latest import latest_per_key
-from kerbstone.operators.skew import salted_join
+from kerbstone.operators.skew import grid_join
 from kerbstone.operators.slices import with_next_time
 
 
@@ -41,12 +41,10 @@ def subscription_periods(log: DataFrame) -> DataFrame:
 
 def fan_out(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """One delivery per routed message and watcher; a popular device is spread over many tasks."""
-    return salted_join(
+    return grid_join(
         messages.select("record_id", "device_id", "name", "payload"),
         subscriptions.select("user_id", "device_id"),
         ["device_id"],
-        spread_by=["record_id"],
-        fans_out=True,
     ).select("record_id", "user_id", "device_id", "name", "payload")
 
 

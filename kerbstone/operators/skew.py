@@ -27,44 +27,52 @@ BROADCAST_BYTES = 32 << 20
 
 def salted_join(
     many: DataFrame,
-    other: DataFrame,
+    one: DataFrame,
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    *,
-    fans_out: bool = False,
     rows_per_share: int = ROWS_PER_SHARE,
 ) -> DataFrame:
-    """`many.join(other, keys, how)`, with each hot key's rows dealt out over many tasks.
+    """`many.join(one, keys, how)`, for a right side with about one row per key.
 
-    Hot keys are found by a count that combines on the map side. Their rows in `many` are salted
-    by the hash of `spread_by`, and only their rows in `other` are repeated. Set `fans_out` if
-    `other` can have many rows per key.
+    Hot keys are found by a count that combines on the map side. Their rows in `many` are dealt
+    out by the hash of `spread_by`, and only their rows in `one` are repeated.
     """
     if how not in ("inner", "left"):
         raise ValueError("only inner and left joins can be salted")
     keys = list(keys)
-    most_shares = SHARES_PER_TASK * int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    load = many.groupBy(*keys).agg(F.expr("double(count(*)) AS _load"))
-    if fans_out:
-        matches = other.groupBy(*keys).agg(F.expr("count(*) AS _matches"))
-        load = load.join(matches, keys).selectExpr(*keys, "_load * _matches AS _load")
-    hot = F.broadcast(
-        load.where(f"_load > {rows_per_share}")
-        .orderBy(F.desc("_load"), *keys)
-        .limit(HOT_KEYS)
-        .selectExpr(*keys, f"least(ceil(_load / {rows_per_share}), {most_shares}) AS _shares")
-    )
+    hot = F.broadcast(_hot_keys(_counts(many, keys, "_load"), keys, rows_per_share).drop("_load"))
     # A null key matches nothing, so its rows may go anywhere.
     keyless = " OR ".join(f"{key} IS NULL" for key in keys)
-    shares = f"if({keyless}, {most_shares}, coalesce(_shares, 1))"
-    dealt = many.join(hot, keys, "left").selectExpr(
-        "* EXCEPT (_shares)", f"pmod(xxhash64({', '.join(spread_by)}), {shares}) AS _salt"
+    salt = _deal(spread_by, f"if({keyless}, {_most_shares(many)}, _shares)", "_salt")
+    dealt = many.join(hot, keys, "left").selectExpr(*many.columns, salt)
+    repeated = one.join(hot, keys, "left").selectExpr(*one.columns, _repeat("_shares", "_salt"))
+    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def grid_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_share: int = ROWS_PER_SHARE
+) -> DataFrame:
+    """An inner join for keys that can have many distinct rows on both sides.
+
+    A hot key's output is cut into a grid of nearly square cells. Each side is dealt out along one
+    axis and repeated along the other, which keeps the repetition as small as it can be, whichever
+    side makes the key hot.
+    """
+    keys = list(keys)
+    sizes = _counts(left, keys, "_left").join(_counts(right, keys, "_right"), keys)
+    hot = F.broadcast(
+        _hot_keys(sizes.selectExpr("*", "_left * _right AS _load"), keys, rows_per_share)
+        .selectExpr("*", "least(ceil(sqrt(_shares * _left / _right)), _shares) AS _width")
+        .selectExpr(*keys, "_width", "_shares div _width AS _height")
     )
-    repeated = other.join(hot, keys, "left").selectExpr(
-        "* EXCEPT (_shares)", "explode(sequence(0L, coalesce(_shares, 1) - 1)) AS _salt"
+    across = left.join(hot, keys, "left").selectExpr(
+        *left.columns, _deal(left.columns, "_width", "_x"), _repeat("_height", "_y")
     )
-    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    down = right.join(hot, keys, "left").selectExpr(
+        *right.columns, _repeat("_width", "_x"), _deal(right.columns, "_height", "_y")
+    )
+    return across.join(down, [*keys, "_x", "_y"]).drop("_x", "_y")
 
 
 class Lookup:
@@ -84,3 +92,30 @@ class Lookup:
         if self.is_small:
             return many.join(F.broadcast(self.rows), self.keys, how)
         return salted_join(many, self.rows, self.keys, spread_by, how)
+
+
+def _counts(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.expr(f"double(count(*)) AS {name}"))
+
+
+def _most_shares(rows: DataFrame) -> int:
+    return SHARES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _hot_keys(loads: DataFrame, keys: Sequence[str], rows_per_share: int) -> DataFrame:
+    """At most `HOT_KEYS` rows: the keys whose `_load` calls for several `_shares`."""
+    shares = f"least(ceil(_load / {rows_per_share}), {_most_shares(loads)})"
+    return (
+        loads.where(f"_load > {rows_per_share}")
+        .orderBy(F.desc("_load"), *keys)
+        .limit(HOT_KEYS)
+        .selectExpr("*", f"{shares} AS _shares")
+    )
+
+
+def _deal(columns: Sequence[str], shares: str, name: str) -> str:
+    return f"pmod(xxhash64({', '.join(columns)}), coalesce({shares}, 1)) AS {name}"
+
+
+def _repeat(shares: str, name: str) -> str:
+    return f"explode(sequence(0L, coalesce({shares}, 1) - 1)) AS {name}"

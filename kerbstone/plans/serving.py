@@ -14,7 +14,7 @@ from kerbstone.functions.times import DAY, HOUR
 from kerbstone.plans import NOW, features
 from kerbstone.plans.workspace import Workspace
 from kerbstone.sources.inputs import read_table
-from kerbstone.sources.scratch import scratch_folder
+from kerbstone.sources.scratch import checkpointed, scratch_folder
 from kerbstone.streaming.features import OnlineStream, RiskAnswers
 from kerbstone.streaming.replay import replay_table, stream_table
 
@@ -71,7 +71,7 @@ def risk_predict_batch(spark: SparkSession, data_dir: str, now: datetime = NOW)
 
 def risk_predict_stream(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """A stream of prediction requests, scored against the online table."""
-    online = materialize_incremental(spark, data_dir, now)
+    online = checkpointed(materialize_incremental(spark, data_dir, now))
     job = RiskAnswers(spark, scratch_folder(spark, "answers"), online)
     return job.run(stream_table(spark, data_dir, "feature_requests"))
 

@@ -13,7 +13,7 @@ from kerbstone.operators import ordering
 from kerbstone.operators.as_of import History, as_of_join
 from kerbstone.operators.gaps import fill_gaps
 from kerbstone.operators.intervals import count_within, summarize_within
-from kerbstone.operators.skew import Lookup, salted_join
+from kerbstone.operators.skew import Lookup, grid_join, salted_join
 from kerbstone.operators.slices import with_next_time
 from kerbstone.operators.trend import sliding_forecast
 from tests.support import assert_rows, frame, moment, rows_of
@@ -75,15 +75,31 @@ def test_impossible_pages_are_refused(spark, index, size):
         ordering.page(spark.range(3), ["id"], index, size)
 
 
+def tasks_with(joined, key: str | None) -> int:
+    placed = joined.selectExpr("key", "spark_partition_id() AS task").collect()
+    return len({task for found, task in placed if found == key})
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("fans_out", [False, True])
-def test_salted_join_equals_a_plain_join_and_spreads_the_hot_key(spark, items, how, fans_out):
-    many = items[0].union(frame(spark, "key string, n bigint, weight bigint", [(None, -1, 0)]))
-    other = frame(spark, "key string, tag int", [("hot", 1), ("hot", 2), ("k1", 3), (None, 4)])
-    joined = salted_join(many, other, ["key"], ["n"], how, fans_out=fans_out, rows_per_share=10)
-    assert_rows(joined, many.join(other, "key", how))
-    tasks = joined.selectExpr("key", "spark_partition_id() AS task").collect()
-    assert len({task for key, task in tasks if key == "hot"}) > 3
+def test_salted_join_equals_a_plain_join_and_spreads_hot_and_null_keys(spark, items, how):
+    many = items[0].union(items[0].selectExpr("NULL", "n", "weight"))
+    one = frame(spark, "key string, tag int", [("hot", 1), ("hot", 2), ("k1", 3), (None, 4)])
+    joined = salted_join(many, one, ["key"], ["n"], how, rows_per_share=10)
+    assert_rows(joined, many.join(one, "key", how))
+    assert tasks_with(joined, "hot") > 3
+    assert how == "inner" or tasks_with(joined, None) > 3
+
+
+@pytest.mark.parametrize(("left_rows", "right_rows"), [(1, 900), (900, 1), (40, 50)])
+def test_grid_join_spreads_a_key_that_is_hot_on_either_side(spark, left_rows, right_rows):
+    def side(count: int, name: str):
+        rows = [("hot", n) for n in range(count)] + [("cold", 1), ("cold", 2), (None, 3), (name, 4)]
+        return frame(spark, f"key string, {name} int", rows)
+
+    left, right = side(left_rows, "a"), side(right_rows, "b")
+    joined = grid_join(left, right, ["key"], rows_per_share=10)
+    assert_rows(joined, left.join(right, "key"))
+    assert tasks_with(joined, "hot") > 3
 
 
 @pytest.mark.parametrize("small_bytes", [0, 1000])
