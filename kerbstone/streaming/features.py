@@ -24,6 +24,11 @@ from kerbstone.vehicles.media import listed_documents
 from kerbstone.vehicles.readings import FIELDS, READING_SCHEMA, wide_readings
 
 
+def sensor_feature_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Where a stream keeps sensor features: the last write of each window counts."""
+    return KeyedTable(spark, path, SENSOR.schema, sort_by=SENSOR.row_key, keys=SENSOR.row_key)
+
+
 class WindowLog(ArrivalLog):
     """The parts of readings seen so far, from which any window can be computed afresh."""
 
@@ -51,7 +56,7 @@ class SensorFeatureStream(StreamJob):
         super().__init__(spark, path)
         self.period = period
         self.windows = WindowLog(spark, f"{path}/readings")
-        self.features = KeyedTable(spark, f"{path}/features", SENSOR.schema, keys=SENSOR.row_key)
+        self.features = sensor_feature_table(spark, f"{path}/features")
 
     def handle(self, batch: DataFrame, label: str) -> None:
         self.features.upsert(self.windows.absorb(wide_readings(batch), self.period, label), label)

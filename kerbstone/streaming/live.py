@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from kerbstone.features.registry import KEY, SENSOR, TIME, WINDOW
+from kerbstone.features.registry import KEY, TIME, WINDOW
 from kerbstone.features.sensor import cleaned, window_measures
 from kerbstone.functions.times import HOUR, micros
 from kerbstone.monitoring.rules import ALERT, RULES, AlertRule
 from kerbstone.monitoring.states import CHANGE_SCHEMA
-from kerbstone.sources.stored import KeyedTable, Table
+from kerbstone.sources.stored import Table
+from kerbstone.streaming.features import sensor_feature_table
 from kerbstone.streaming.job import StreamJob
 
 
@@ -39,7 +40,7 @@ class LiveSensorFeatures(StreamJob):
     def __init__(self, spark: SparkSession, path: str, lateness: timedelta = HOUR):
         super().__init__(spark, path)
         self.lateness = lateness
-        self.features = KeyedTable(spark, f"{path}/features", SENSOR.schema, keys=SENSOR.row_key)
+        self.features = sensor_feature_table(spark, f"{path}/features")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         windows = (
