@@ -11,22 +11,23 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.features.registry import FEATURE_NAMES, TIME, VIEWS
 from kerbstone.features.risk import LEVELS
 from kerbstone.functions.times import within
+from kerbstone.session import cached
 
 QUANTILE_STEPS = 16
-# The L1 penalties of the score model, of choosing terms for the level model, and of that model.
+# The L1 penalties of the score model and of choosing the level model's terms.
 SCORE_PENALTY = 0.001
-SELECTION_PENALTY = 0.01
+SELECTION_PENALTY = 0.02
+# The level model's L2 penalty, and its passes over the data.
 LEVEL_PENALTY = 0.002
-LEVEL_ITERATIONS = 25
+LEVEL_PASSES = 6
 # Larger feature values, like infinite ones, are taken for missing: their squares would overflow.
 LARGEST_VALUE = 1e100
 
@@ -74,8 +75,9 @@ def fit_level_classifier(training: DataFrame) -> AdditiveModel:
     questions = ranked.withColumn("boundary", F.explode(F.lit(list(boundaries)))).select(
         _vector([*terms, "double(boundary)"]), F.expr("double(label > boundary) AS label")
     )
-    learner = LogisticRegression(regParam=LEVEL_PENALTY, elasticNetParam=1)
-    fitted = learner.setMaxIter(LEVEL_ITERATIONS).fit(questions)
+    learner = GeneralizedLinearRegression(family="binomial", regParam=LEVEL_PENALTY)
+    with cached(questions):
+        fitted = learner.setMaxIter(LEVEL_PASSES).fit(questions)
     *weights, step = fitted.coefficients.toArray().tolist()
     return AdditiveModel(_used(terms, weights), [fitted.intercept + step * b for b in boundaries])
 

@@ -95,10 +95,14 @@ def daily_activity(points: DataFrame) -> DataFrame:
 def raw_store_status(points: DataFrame, objects: DataFrame, now: datetime) -> DataFrame:
     """One row that counts the sensor store's values and readings and the media store's objects."""
     values = _vehicle_points(points).where(is_finite("value"))
-    # A reading has a handful of fields, so their set stays tiny however many copies there are.
+    # The usual fields of a reading fold into one row of bits before the shuffle, copies and all.
+    usual = f"array_position(array({', '.join(map(repr, FIELDS))}), field)"
     sensor_counts = (
-        values.groupBy("vehicle_id", "ts")
-        .agg(F.expr("size(collect_set(field)) AS sensor_values"))
+        values.selectExpr("*", f"int({usual}) AS bit")
+        .groupBy("vehicle_id", "ts", F.expr("if(bit = 0, field, NULL) AS other_field"))
+        .agg(F.expr("bit_count(bit_or(shiftleft(1, bit))) AS fields"))
+        .groupBy("vehicle_id", "ts")
+        .agg(F.expr("sum(fields) AS sensor_values"))
         .withColumn("recent", within("ts", now - HOUR, now, include_end=False))
         .selectExpr(
             "sensor_values",

@@ -8,7 +8,7 @@ from statistics import fmean, pvariance
 
 import pytest
 
-from kerbstone.features import registry, retrieval, risk
+from kerbstone.features import models, registry, retrieval, risk
 from kerbstone.features.media import judged_features
 from kerbstone.features.sensor import sensor_features
 from kerbstone.plans import features, features_sql, serving, serving_sql
@@ -176,6 +176,20 @@ def test_the_regressor_explains_most_of_the_variance_on_later_days(spark, sample
     assert error <= 0.3 * pvariance(truth for truth, _ in scores)
 
 
+@pytest.mark.parametrize(
+    "labels",
+    [[], [(0.5, "MEDIUM")] * 3, [(0.1, "LOW"), (0.9, "HIGH")] * 9, [(0.1, "LOW"), (0.5, "MEDIUM")]],
+)
+def test_models_learn_from_few_levels_and_absent_or_infinite_features(spark, labels):
+    schema = ", ".join(f"{f.name} {f.data_type}" for f in registry.FEATURES)
+    examples = [(score * 100, float("inf"), *[None] * 8, score, level) for score, level in labels]
+    rows = frame(spark, f"{schema}, risk_score double, risk_level string", examples)
+    scored = models.predict_score(models.fit_score_regressor(rows), rows)
+    for row in models.predict_level(models.fit_level_classifier(rows), scored).collect():
+        assert row.predicted_level == row.risk_level
+        assert row.predicted_score == pytest.approx(row.risk_score, abs=0.01)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_quantile_estimates_are_within_half_a_percent_in_rank(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
