@@ -19,7 +19,7 @@ def classify(records: DataFrame) -> DataFrame:
     The outcome is the first of `not_subscribed`, `bad_topic` and `bad_json` that applies, or
     `routed`. The payload wraps the value's own text, so no number is ever respelled.
     """
-    judged = (
+    checked = (
         parse_members(records, "value")
         .selectExpr("*", "split(trim(TRAILING '-' FROM topic), '-') AS pieces")
         .selectExpr(
@@ -36,7 +36,7 @@ def classify(records: DataFrame) -> DataFrame:
             "if(outcome = 'routed', get(pieces, 4), NULL) AS name",
         )
     )
-    return judged.selectExpr(
+    return checked.selectExpr(
         "*",
         f"'{DESTINATION_PREFIX}' || device_id AS destination",
         """'{"' || name || '":' || value || '}' AS payload""",

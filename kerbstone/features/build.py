@@ -10,7 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.features.media import fallback_rows, judged_features, media_features
+from kerbstone.features.media import fallback_rows, checked_features, media_features
 from kerbstone.features.offline import OfflineStore
 from kerbstone.features.registry import (
     KEY,
@@ -99,15 +99,15 @@ def build_media_view(
     store: OfflineStore, view: FeatureView, documents: DataFrame, vehicles: DataFrame, build: Build
 ) -> None:
     """Store the rows with start <= event_timestamp <= end, and quarantine unusable documents."""
-    with cached(judged_features(only_vehicles(documents, build.vehicles), view)) as judged:
-        rows = judged.where("rejection IS NULL").where(within(TIME, build.start, build.end))
+    with cached(checked_features(only_vehicles(documents, build.vehicles), view)) as checked:
+        rows = checked.where("rejection IS NULL").where(within(TIME, build.start, build.end))
         rows = rows.select(*view.columns)
         if build.fallback:
             stand_ins = fallback_rows(vehicles, documents, build.end or build.built_at)
             own = stand_ins.where(f"feature_view = '{view.name}'")
             rows = rows.union(own.withColumnRenamed("uri", view.uri).select(*view.columns))
         store.write(view, rows, build.built_at, build.vehicles)
-        unusable = judged.where("rejection IS NOT NULL")
+        unusable = checked.where("rejection IS NOT NULL")
         store.quarantine(view).upsert(unusable.withColumn("built_at", at(build.built_at)))
 
 

@@ -83,7 +83,7 @@ def _audio_values(documents: DataFrame) -> DataFrame:
 _READERS = {IMAGE: _image_values, AUDIO: _audio_values}
 
 
-def judged_features(documents: DataFrame, view: FeatureView) -> DataFrame:
+def checked_features(documents: DataFrame, view: FeatureView) -> DataFrame:
     """The view's columns for each of its documents, with a `rejection` for the unusable ones."""
     own = documents.where(f"media_type = '{view.media_type}'")
     # Coming from a generator, the time is parsed once and not again by each filter on `rejection`.
@@ -102,7 +102,7 @@ def judged_features(documents: DataFrame, view: FeatureView) -> DataFrame:
 
 def media_features(documents: DataFrame, view: FeatureView) -> DataFrame:
     """The rows of the image or audio view: one per usable document."""
-    return judged_features(documents, view).where("rejection IS NULL").drop("rejection")
+    return checked_features(documents, view).where("rejection IS NULL").drop("rejection")
 
 
 def fallback_rows(vehicles: DataFrame, documents: DataFrame, now: datetime) -> DataFrame:

@@ -59,7 +59,7 @@ def point_columns(rules: Sequence[Rule] = RULES) -> list[str]:
 def with_risk(features: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add each rule's points, `risk_score` and `risk_level`. Null and NaN features score nothing.
 
-    The level judges the score rounded to 9 decimals, so that binary rounding cannot push a sum
+    The level goes by the score rounded to 9 decimals, so that binary rounding cannot push a sum
     that is exactly on a boundary below it.
     """
     names = point_columns(rules)

@@ -9,11 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.numbers import is_finite
-from kerbstone.functions.times import MINUTE, micros, next_minute
+from kerbstone.functions.times import MINUTE, micros, next_minute, shifted
 from kerbstone.operators.slices import with_slices
 from kerbstone.operators.trend import sliding_forecast
 
@@ -54,6 +54,12 @@ def monitored(samples: DataFrame) -> DataFrame:
     )
 
 
+def last_seen_at() -> Column:
+    """The time at which a sample drops out of the last signal that uses it."""
+    in_trend = F.when(F.col("metric") == GAUGES["disk_available"], shifted("ts", TREND_WINDOW))
+    return in_trend.otherwise(shifted("ts", LOOK_BACK_MINUTES * MINUTE))
+
+
 def used_percent(resource: str) -> str:
     """SQL for the use of `memory` or `disk` over `current_gauges`; null without a positive size."""
     return f"if({resource}_size > 0, 100 * (1 - {resource}_available / {resource}_size), NULL)"

@@ -1,7 +1,7 @@
 """Equi-joins that spread hot keys themselves.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle and nothing
-downstream reuses its partitioning, and it judges by input size alone. These joins depend on none
+downstream reuses its partitioning, and it goes by input size alone. These joins depend on none
 of that.
 """
 

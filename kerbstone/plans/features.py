@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.features import diagnostics, requests, retrieval, sensor
 from kerbstone.features.build import Build, build_report, build_views
-from kerbstone.features.media import fallback_rows, judged_features
+from kerbstone.features.media import fallback_rows, checked_features
 from kerbstone.features.registry import AUDIO, IMAGE, KEY, SENSOR, FeatureView
 from kerbstone.functions.times import DAY, MINUTE
 from kerbstone.plans import NOW
@@ -37,8 +37,8 @@ def audio_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _media_view(work: Workspace, view: FeatureView) -> DataFrame:
-    judged = judged_features(work.documents, view)
-    outputs = set_aside(judged, f"{work.folder}/{view.name}", "rejection IS NOT NULL")
+    checked = checked_features(work.documents, view)
+    outputs = set_aside(checked, f"{work.folder}/{view.name}", "rejection IS NOT NULL")
     return outputs.accepted.drop("rejection")
 
 

@@ -56,7 +56,7 @@ class Sorted(NamedTuple):
 def set_aside(rows: DataFrame, path: str, rejected: str) -> Sorted:
     """Store rows under `outcome=accepted` or, where the SQL test holds, `outcome=quarantined`.
 
-    One pass fills both folders, so whatever judged the rows runs only once.
+    One pass fills both folders, so whatever checked the rows runs only once.
     """
     outcome = F.expr(f"if({rejected}, 'quarantined', 'accepted')")
     marked = rows.withColumn("outcome", outcome)

@@ -93,15 +93,10 @@ class Table:
         """The table's rows."""
         return self.scan(self.commits()).drop("commit")
 
-    def partitions(self, commit: Commit) -> list[str]:
-        """The values of the first partition column that a write touched."""
-        pattern = f"{files.literal(commit.path)}/{self.partition_by[0]}=*"
-        return [folder.rpartition("=")[2] for folder in files.glob(self.spark, pattern)]
-
     def read_partitions(self, values: Iterable[object]) -> DataFrame:
         """Everything written under some values of the first partition column.
 
-        Only those folders are listed, so the cost doesn't grow with the rest of the table.
+        The files of all other partitions are not even listed.
         """
         names = ",".join(files.literal(str(value)) for value in values)
         pattern = f"{files.literal(self.path)}/commit=*/{self.partition_by[0]}={{{names}}}"

@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.functions.times import HOUR, bucket_number, shifted
+from kerbstone.functions.times import HOUR, bucket_number
 from kerbstone.monitoring.rules import ALERT, RULES, AlertRule, evaluate
-from kerbstone.monitoring.signals import TREND_WINDOW, monitored
+from kerbstone.monitoring.signals import TREND_WINDOW, last_seen_at, monitored
 from kerbstone.monitoring.states import CHANGE_SCHEMA, state_changes
 from kerbstone.operators.latest import latest_per_key
 from kerbstone.operators.skew import Lookup
@@ -19,8 +19,6 @@ from kerbstone.sources.stored import KeyedTable
 from kerbstone.streaming.arrivals import ArrivalLog
 from kerbstone.streaming.job import StreamJob
 
-PERIOD = 6 * HOUR
-
 
 class AlertStateStream(StreamJob):
     """Rewinds each host to its earliest new sample and replays its alerts from there.
@@ -33,24 +31,25 @@ class AlertStateStream(StreamJob):
     def __init__(self, spark: SparkSession, path: str, rules: Sequence[AlertRule] = RULES):
         super().__init__(spark, path)
         self.rules = rules
-        self.log = ArrivalLog(spark, f"{path}/samples", SCHEMAS["metric_samples"], gather=False)
+        self.log = ArrivalLog(
+            spark, f"{path}/samples", SCHEMAS["metric_samples"], periods_per_folder=2
+        )
         self.history = KeyedTable(
             spark, f"{path}/history", CHANGE_SCHEMA, keys=[*ALERT, "changed_at"]
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return monitored(stream).withColumn("period", bucket_number("ts", PERIOD))
+        return monitored(stream).withColumn("period", bucket_number("ts", HOUR))
 
     def handle(self, batch: DataFrame, label: str) -> None:
-        arrival = self.log.add(batch, label)
-        if not arrival.periods:
-            return
-        earliest = arrival.rows.groupBy("instance").agg(F.expr("min(ts) AS rewind_to"))
+        earliest = self.log.add(batch, label).groupBy("instance").agg(F.expr("min(ts) rewind_to"))
         rewinds = Lookup(earliest, ["instance"])
-        first_period = min(arrival.periods) - math.ceil(TREND_WINDOW / PERIOD)
-        logged = self.log.read().where(f"period >= {first_period}")
-        needed = F.col("ts") > shifted("rewind_to", -TREND_WINDOW)
-        samples = rewinds.attach(logged, spread_by=["ts"]).where(needed)
+        (first_hour,) = rewinds.rows.select(F.min(bucket_number("rewind_to", HOUR))).first()
+        if first_hour is None:
+            return
+        logged = self.log.since(first_hour - math.ceil(TREND_WINDOW / HOUR))
+        still_seen = last_seen_at() > F.col("rewind_to")
+        samples = rewinds.attach(logged, spread_by=["ts"]).where(still_seen)
         evaluations = rewinds.attach(evaluate(samples, self.rules), spread_by=["eval_ts"])
         past = rewinds.attach(self.result(), spread_by=["changed_at"])
         resume_from = latest_per_key(past.where("changed_at < rewind_to"), ALERT, ["changed_at"])

@@ -1,41 +1,48 @@
 """A stream's memory, for results that must absorb rows however late they come.
 
 A watermark would drop such rows, and a state store without one would hold the whole history on
-the executors. Here the history lies in Parquet, filed by period of event time, and a micro-batch
+the executors. Here the history lies in Parquet, ordered by period of event time, and a micro-batch
 reads back only the periods that it touches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.sources.stored import Table
 
 
-class Arrival(NamedTuple):
-    """The rows that one micro-batch logged, and the periods that they fall into."""
-
-    rows: DataFrame
-    periods: list[int]
-
-
 class ArrivalLog(Table):
-    """Rows with a `period`: a number that the caller derives from their event time."""
+    """Rows with a `period`: the number of the hour or day that their event time falls into.
+
+    Neighbouring periods share a folder, where Parquet statistics tell them apart. Lookups are then
+    narrow, although a batch's stragglers don't leave a tiny file for every period.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, *, gather: bool = True):
-        super().__init__(spark, path, f"{schema}, period bigint", ["period"], gather=gather)
+    def __init__(self, spark: SparkSession, path: str, schema: str, periods_per_folder: int):
+        columns = f"{schema}, period bigint, folder bigint"
+        super().__init__(spark, path, columns, ["folder"], sort_by=["period"], gather=True)
+        self.periods_per_folder = periods_per_folder
 
-    def add(self, rows: DataFrame, label: str) -> Arrival:
-        """Log all of a micro-batch's rows."""
-        commit = self.append(rows, label)
-        periods = [int(period) for period in self.partitions(commit)]
-        return Arrival(self.scan([commit]).drop("commit"), periods)
+    def add(self, rows: DataFrame, label: str) -> DataFrame:
+        """Log a micro-batch's rows, and return them as stored."""
+        filed = rows.selectExpr("*", f"floor(period / {self.periods_per_folder}) AS folder")
+        return self.scan([self.append(filed, label)]).drop("commit", "folder")
 
     def add_unseen(self, rows: DataFrame, keys: Sequence[str], label: str) -> None:
         """Log one row for each key that isn't logged yet. The keys must determine the period."""
-        periods = [period for (period,) in rows.select("period").distinct().collect()]
-        seen = self.read_partitions(periods)
-        self.append(rows.dropDuplicates(list(keys)).join(seen, list(keys), "left_anti"), label)
+        keys = list(keys)
+        self.add(rows.dropDuplicates(keys).join(self.around(rows), keys, "left_anti"), label)
+
+    def around(self, rows: DataFrame) -> DataFrame:
+        """Everything logged in the periods of `rows`; the calendar bounds how many those are."""
+        periods = sorted(period for (period,) in rows.select("period").distinct().collect())
+        logged = self.read_partitions({period // self.periods_per_folder for period in periods})
+        return logged.where(f"period IN ({', '.join(map(str, periods)) or 'NULL'})").drop("folder")
+
+    def since(self, period: int) -> DataFrame:
+        """Everything logged in this period and all later ones."""
+        later = f"folder >= {period // self.periods_per_folder} AND period >= {period}"
+        return self.read().where(later).drop("folder")

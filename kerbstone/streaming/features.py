@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from kerbstone.features.registry import KEY, MEDIA_VIEWS, PREDICTION_INPUTS, SEN
 from kerbstone.features.sensor import cleaned, window_measures
 from kerbstone.features.serving import predict_requests
 from kerbstone.functions.strings import is_blank
-from kerbstone.functions.times import DAY, bucket_number, floor_time, within
+from kerbstone.functions.times import HOUR, bucket_number, floor_time, within
 from kerbstone.session import cached, concurrently
 from kerbstone.sources.inputs import SCHEMAS
 from kerbstone.sources.stored import KeyedTable, Table
@@ -33,33 +33,28 @@ class WindowLog(ArrivalLog):
     """The parts of readings seen so far, from which any window can be computed afresh."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, f"{READING_SCHEMA}, {TIME} timestamp")
+        super().__init__(spark, path, f"{READING_SCHEMA}, {TIME} timestamp", periods_per_folder=24)
 
-    def absorb(self, readings: DataFrame, period: timedelta, label: str) -> DataFrame:
+    def absorb(self, readings: DataFrame, label: str) -> DataFrame:
         """Log partial readings and return the up-to-date features of the windows they fall into."""
         filed = readings.withColumn(TIME, floor_time("ts", WINDOW))
-        arrival = self.add(filed.withColumn("period", bucket_number(TIME, period)), label)
-        touched = self.read_partitions(arrival.periods).join(arrival.rows, [KEY, TIME], "left_semi")
+        arrived = self.add(filed.withColumn("period", bucket_number(TIME, HOUR)), label)
+        touched = self.around(arrived).join(arrived, [KEY, TIME], "left_semi")
         # Fields of one reading, and copies of them, may have come in different batches.
         whole = touched.groupBy(KEY, TIME, "ts").agg(*(F.expr(f"max({f}) AS {f}") for f in FIELDS))
         return cleaned(whole.groupBy(KEY, TIME).agg(*window_measures()))
 
 
 class SensorFeatureStream(StreamJob):
-    """Sensor features from a stream of points; a point corrects its window however late it is.
+    """Sensor features from a stream of points; a point corrects its window however late it is."""
 
-    A batch scans the logged periods that it touches, so the larger the fleet, the shorter the
-    `period` should be. It must stay the same for as long as the job's folder is in use.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, period: timedelta = DAY):
+    def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.period = period
         self.windows = WindowLog(spark, f"{path}/readings")
         self.features = sensor_feature_table(spark, f"{path}/features")
 
     def handle(self, batch: DataFrame, label: str) -> None:
-        self.features.upsert(self.windows.absorb(wide_readings(batch), self.period, label), label)
+        self.features.upsert(self.windows.absorb(wide_readings(batch), label), label)
 
     def result(self) -> DataFrame:
         return self.features.read()
@@ -68,12 +63,9 @@ class SensorFeatureStream(StreamJob):
 class OnlineStream(StreamJob):
     """The online table straight from raw data; rows after `until`, if given, are ignored."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, until: datetime | None = None, period: timedelta = DAY
-    ):
+    def __init__(self, spark: SparkSession, path: str, until: datetime | None = None):
         super().__init__(spark, path)
         self.until = until
-        self.period = period
         self.windows = WindowLog(spark, f"{path}/readings")
         self.online = OnlineStore(spark, f"{path}/online")
         self.latest = self.online.table
@@ -106,7 +98,7 @@ class OnlineStream(StreamJob):
                 .where("recency = 1")
             )
             media = {view: part(view.kind).where(in_time) for view in MEDIA_VIEWS}
-            sensor = self.windows.absorb(readings, self.period, label)
+            sensor = self.windows.absorb(readings, label)
             self.online.upsert({SENSOR: sensor, **media}, label)
 
     def result(self) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbstone.functions.times import DAY, bucket_number, utc_date
+from kerbstone.functions.times import HOUR, bucket_number, utc_date
 from kerbstone.session import cached, concurrently
 from kerbstone.sources.inputs import SCHEMAS
 from kerbstone.sources.stored import KeyedTable, Table
@@ -110,7 +110,7 @@ class EventDedup(EnvelopeConsumer):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         schema = "event_id string, vehicle_id string, ts timestamp, message_id bigint, value string"
-        self.events = ArrivalLog(spark, f"{path}/events", schema)
+        self.events = ArrivalLog(spark, f"{path}/events", schema, periods_per_folder=24)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
@@ -120,14 +120,14 @@ class EventDedup(EnvelopeConsumer):
                 *self.EVENT,
                 "coalesce(rejection, if(sent_event_id IS NULL, 'no_event_id', NULL)) AS rejection",
             )
-            .withColumn("period", bucket_number("ts", DAY))
+            .withColumn("period", bucket_number("ts", HOUR))
         )
 
     def store(self, accepted: DataFrame, label: str) -> None:
         self.events.add_unseen(accepted, self.EVENT, label)
 
     def result(self) -> DataFrame:
-        return self.events.read().drop("period")
+        return self.events.read().drop("period", "folder")
 
 
 class PublishedReadings(StreamJob):

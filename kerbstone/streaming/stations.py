@@ -21,7 +21,9 @@ class DailyMeanStream(StreamJob):
     def __init__(self, spark: SparkSession, path: str, zone: str):
         super().__init__(spark, path)
         self.zone = zone
-        self.log = ArrivalLog(spark, f"{path}/readings", SCHEMAS["station_readings"])
+        self.log = ArrivalLog(
+            spark, f"{path}/readings", SCHEMAS["station_readings"], periods_per_folder=7
+        )
         self.means = KeyedTable(
             spark,
             f"{path}/means",
@@ -34,16 +36,16 @@ class DailyMeanStream(StreamJob):
         return (
             stream.where(is_finite("value"))
             .withColumn("zone", F.lit(self.zone))
-            .withColumn("period", F.unix_date(local_date("ts", "zone")))
+            .withColumn("period", F.unix_date(local_date("ts", "zone")).cast("bigint"))
             .drop("zone")
         )
 
     def handle(self, batch: DataFrame, label: str) -> None:
-        arrival = self.log.add(batch.distinct(), label)
+        arrived = self.log.add(batch.distinct(), label)
         day = [*SERIES, "period"]
-        touched = arrival.rows.select(*day).distinct()
+        touched = arrived.select(*day).distinct()
         means = (
-            salted_join(self.log.read_partitions(arrival.periods), touched, day, spread_by=["ts"])
+            salted_join(self.log.around(arrived), touched, day, spread_by=["ts"])
             .distinct()
             .groupBy(*SERIES, F.expr("date_from_unix_date(int(period)) AS local_date"))
             .agg(F.expr("count(*) AS readings"), F.expr("avg(value) AS mean_value"))

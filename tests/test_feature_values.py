@@ -9,7 +9,7 @@ from statistics import fmean, pvariance
 import pytest
 
 from kerbstone.features import models, registry, retrieval, risk
-from kerbstone.features.media import judged_features
+from kerbstone.features.media import checked_features
 from kerbstone.features.sensor import sensor_features
 from kerbstone.plans import features, features_sql, serving, serving_sql
 from kerbstone.vehicles.readings import READING_SCHEMA
@@ -73,7 +73,7 @@ def test_both_image_layouts_and_the_reasons_for_rejection(spark):
         "no clock": {"timestamp": "soon"},
     }
     assert_rows(
-        judged_features(documents(spark, "images", bodies), registry.IMAGE),
+        checked_features(documents(spark, "images", bodies), registry.IMAGE),
         [
             ("V1", "aggregated", NOW, 5, 1, 0.45, None),
             ("V1", "per frame", NOW, 3, 1, 0.7, None),
@@ -94,7 +94,7 @@ def test_both_audio_layouts(spark):
         "bare": {"audio": {"siren_detected": "true"}},
     }
     assert_rows(
-        judged_features(documents(spark, "audio", bodies), registry.AUDIO),
+        checked_features(documents(spark, "audio", bodies), registry.AUDIO),
         [
             ("V1", "block", NOW, 81.0, True, None),
             ("V1", "flat", NOW, 0.0, True, None),

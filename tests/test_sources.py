@@ -28,7 +28,7 @@ def test_a_table_without_commits_or_rows_is_empty(spark, folder):
     table = Table(spark, folder, SCHEMA, ["day"])
     assert table.read().dtypes == [("key", "string"), ("version", "int"), ("day", "date")]
     assert table.read().isEmpty()
-    assert table.partitions(table.append(frame(spark, SCHEMA, []))) == []
+    table.append(frame(spark, SCHEMA, []))
     assert table.read().isEmpty() and table.read_partitions([]).isEmpty()
 
 
@@ -47,8 +47,8 @@ def test_a_label_is_written_once_and_a_failed_write_not_at_all(spark, folder):
 def test_reading_partitions_opens_no_others(spark, folder):
     table = Table(spark, folder, SCHEMA, ["day"], gather=True)
     table.append(frame(spark, SCHEMA, [("a", 1, MONDAY), ("b", 1, TUESDAY)]))
-    commit = table.append(frame(spark, SCHEMA, [("c", 1, TUESDAY)]))
-    touched = table.read_partitions(table.partitions(commit))
+    table.append(frame(spark, SCHEMA, [("c", 1, TUESDAY)]))
+    touched = table.read_partitions([TUESDAY])
     assert_rows(touched, [("b", 1, TUESDAY), ("c", 1, TUESDAY)])
     assert all("day=2026-03-17" in path for path in touched.inputFiles())
 
