@@ -37,7 +37,7 @@ from kerbstone.streaming.devices import DeviceRouter
 from kerbstone.streaming.features import SensorFeatureStream
 from kerbstone.streaming.ingest import EventDedup, MediaIngest, SensorIngest
 from kerbstone.streaming.replay import stream_table
-from kerbstone.vehicles.media import fleet, listed_documents
+from kerbstone.vehicles.media import fleet, listed_documents, recovered_documents
 from kerbstone.vehicles.readings import only_vehicles, wide_readings
 
 log = logging.getLogger("kerbstone")
@@ -86,9 +86,10 @@ def build_features(spark: SparkSession, args: Namespace) -> DataFrame:
     build = Build.from_text(args.now, args.vehicle_ids, args.start, args.end, args.fallback_rows)
     points = read_table(spark, args.data, "sensor_points")
     if args.media_folder:
-        documents = listed_documents(read_media_objects(spark, args.media_folder))
+        objects = read_media_objects(spark, args.media_folder)
     else:
-        documents = listed_documents(read_table(spark, args.data, "media_objects", spread=True))
+        objects = read_table(spark, args.data, "media_objects", spread=True)
+    documents = recovered_documents(objects) if args.older_locations else listed_documents(objects)
     store = _offline(spark, args)
     build_views(store, wide_readings(points), documents, build)
     return build_report(store, fleet(points, documents), build)
@@ -244,6 +245,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(build_features, data=True)
     scope(sub, "--start", "--end")
     sub.add_argument("--media-folder", help="read the metadata documents from this object store")
+    sub.add_argument("--older-locations", action="store_true", help="recover unreadable metadata")
     sub.add_argument("--fallback-rows", action="store_true", help="invent rows for absent media")
 
     sub = command(history)
@@ -274,7 +276,10 @@ def _parser() -> argparse.ArgumentParser:
     command(import_teams, data=True, instead="--jdbc-url")
 
     sub = command(query, data=True)
-    sub.add_argument("name", choices=sorted(ready_made_queries()))
+    known = ready_made_queries()
+    sub.formatter_class = argparse.RawDescriptionHelpFormatter
+    sub.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in known.items())
+    sub.add_argument("name", choices=known, metavar="name", help="one of the queries below")
     sub.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
     return parser
 

@@ -65,3 +65,9 @@ def resolve_metadata(objects: DataFrame) -> DataFrame:
         .select("uri", "best.*")
     )
     return own.unionByName(fallen_back)
+
+
+def recovered_documents(objects: DataFrame) -> DataFrame:
+    """Like `listed_documents`, but with unreadable bodies replaced from the older locations."""
+    resolved = resolve_metadata(objects)
+    return listed_documents(resolved.selectExpr("'raw/' || uri AS object_path", "body"))

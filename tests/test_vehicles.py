@@ -10,7 +10,7 @@ import pytest
 from kerbstone.plans import vehicles, vehicles_sql
 from kerbstone.sources.topics import FolderTopic
 from kerbstone.streaming.ingest import PublishedReadings
-from kerbstone.vehicles import envelopes, publishing, readings
+from kerbstone.vehicles import envelopes, media, publishing, readings
 from tests.support import NOW, assert_rows, frame, moment, rows_of, run_sql
 
 READINGS = [
@@ -33,6 +33,26 @@ def test_media_documents(spark, data_dir):
     assert parsed(stored) == expected and stored.num_rows == len(expected)
 
 
+def test_only_an_unreadable_document_is_recovered_from_an_older_location(spark):
+    bodies = {
+        "raw/audio/V1/a.json": "{}",
+        "raw/audio/V1/b.json": '{"own": 1}',
+        "raw/images/V2/c.json": None,
+        "raw/a.json": '{"oldest": 1}',
+        "features/a.json": '{"older": 1}',
+        "features/b.json": '{"older": 1}',
+    }
+    objects = frame(spark, "object_path string, body string", list(bodies.items()))
+    assert_rows(
+        media.recovered_documents(objects),
+        [
+            ("audio", "V1", "audio/V1/a.json", '{"older": 1}'),
+            ("audio", "V1", "audio/V1/b.json", '{"own": 1}'),
+            ("images", "V2", "images/V2/c.json", None),
+        ],
+    )
+
+
 def test_each_event_is_passed_on_once_with_one_of_its_messages(spark, data_dir):
     messages = rows_of(run_sql(vehicles_sql.EVENT_MESSAGES, data_dir))
     passed = rows_of(vehicles.event_dedup_stream(spark, data_dir))
