@@ -38,6 +38,12 @@ def test_number_rows(items):
     assert_rows(ordering.number_rows(rows, ["key", "n"], "place", 5, "total"), expected)
 
 
+def test_row_numbers_are_pinned_in_the_shared_folder_and_not_on_executors(items):
+    numbered = ordering.number_rows(items[0], ["key", "n"], "place")
+    lineage = numbered.rdd.toDebugString().decode()
+    assert "ReliableCheckpointRDD" in lineage and "Shuffled" not in lineage
+
+
 def places_within_key(in_order: list[tuple]) -> list[tuple]:
     keys = [key for key, *_ in in_order]
     return [(*row, keys[: index + 1].count(row[0])) for index, row in enumerate(in_order)]
