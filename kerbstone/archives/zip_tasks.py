@@ -174,7 +174,7 @@ def finish_archives(batches: Batches) -> Iterator[pa.RecordBatch]:
         for folder in batch.to_pylist():
             archive, parts, start = folder["archive"], folder["parts"], 0
             if parts[0]["path"] != archive:
-                _publish(archive, _spliced(parts))
+                _publish(archive, _spliced(parts) if parts[1:] else [_read(parts[0]["path"])])
             for part in parts:
                 spans.append((folder["dst_path"], archive, start, part["entry_bytes"]))
                 start += part["entry_bytes"]
@@ -238,10 +238,10 @@ def _locate(uri: str) -> tuple[FileSystem, str]:
     return system, f"{path}/{name}"
 
 
-def _read(uri: str, start: int, length: int) -> bytes:
+def _read(uri: str, start: int = 0, length: int | None = None) -> bytes:
     system, path = _locate(uri)
     with system.open_input_file(path) as source:
-        return source.read_at(length, start)
+        return source.read_at(source.size() if length is None else length, start)
 
 
 def _publish(uri: str, chunks: Iterable[bytes]) -> None:

@@ -47,13 +47,17 @@ class AlertStateStream(StreamJob):
         (first_hour,) = rewinds.rows.select(F.min(bucket_number("rewind_to", HOUR))).first()
         if first_hour is None:
             return
+
         logged = self.log.since(first_hour - math.ceil(TREND_WINDOW / HOUR))
         still_seen = last_seen_at() > F.col("rewind_to")
         samples = rewinds.attach(logged, spread_by=["ts"]).where(still_seen)
         evaluations = rewinds.attach(evaluate(samples, self.rules), spread_by=["eval_ts"])
+
         past = rewinds.attach(self.result(), spread_by=["changed_at"])
         resume_from = latest_per_key(past.where("changed_at < rewind_to"), ALERT, ["changed_at"])
         changes = state_changes(evaluations.where("eval_ts >= rewind_to"), self.rules, resume_from)
+
+        # Every stored change since the rewind is withdrawn, unless the replay has it again.
         withdrawn = past.where("changed_at >= rewind_to").select(*self.history.keys)
         revised = changes.unionByName(withdrawn, allowMissingColumns=True)
         self.history.upsert(latest_per_key(revised, self.history.keys, ["to_state"]), label)

@@ -23,11 +23,11 @@ def digest(content: bytes) -> str:
     return sha256(content).hexdigest()
 
 
-def zipped(*entries: tuple[str, bytes]) -> bytes:
+def zipped(*entries: tuple[str, bytes], method: int = zipfile.ZIP_STORED) -> bytes:
     buffer = io.BytesIO()
     with warnings.catch_warnings(action="ignore"), zipfile.ZipFile(buffer, "w") as archive:
         for name, content in entries:
-            archive.writestr(name, content)
+            archive.writestr(name, content, method)
     return buffer.getvalue()
 
 
@@ -125,6 +125,19 @@ def test_any_damage_fails_the_whole_upload(spark):
     assert_rows(upload_report(uploads(spark, good, zipped(), *broken)), expected)
 
 
+def test_no_random_damage_stops_the_job(spark):
+    random, damaged = Random(2), []
+    for method in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA):
+        whole = zipped(("자료/a", b"text " * 30), ("b", b""), method=method)
+        for _ in range(500):
+            content = bytearray(whole)
+            for _ in range(random.randint(1, 3)):
+                content[random.randrange(len(content))] = random.choice([0, 255, 1, 8, 128])
+            damaged.append(bytes(content))
+    statuses = Counter(row.status for row in upload_report(uploads(spark, *damaged)).collect())
+    assert statuses.total() == len(damaged) and statuses["failed"] > len(damaged) / 2
+
+
 def test_names_overwriting_and_quarantine(spark, tmp_path):
     legacy = zipped(("XXXX.txt", b"old style")).replace(b"XXXX", "자료".encode("euc-kr"))
     names = ["a", "a", "A", "a..b", "dir/", "../up", "/root", "x/../y", "x/.."]
@@ -185,6 +198,9 @@ def test_a_folder_spread_over_tasks_becomes_one_standard_archive(spark, tmp_path
     for folder, path in spans.select("dst_path", "archive").distinct().collect():
         with zipfile.ZipFile(output / Path(path).name) as archive:
             found += [(folder, name, archive.read(name)) for name in archive.namelist()]
+            by_java = spark._jvm.java.util.zip.ZipFile(archive.filename)
+            assert by_java.size() == len(archive.namelist())
+            by_java.close()
     assert sorted(found) == sorted(expected)
     assert len(list(tmp_path.rglob("*"))) == 1 + 81
     with pytest.raises(FileExistsError):
