@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import json
 from datetime import UTC, date, datetime
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,6 +95,40 @@ def test_only_one_whole_json_value_is_json(spark):
     assert found == {**dict.fromkeys(valid, True), **dict.fromkeys(broken, False)}
 
 
+def mutations(seeds: list[str], alphabet: str, count: int) -> set[str]:
+    """The seeds with a few characters replaced, inserted or removed, made up for the test."""
+    random, texts = Random(1), set()
+    for _ in range(count):
+        text = random.choice(seeds)
+        for _ in range(random.randint(1, 2)):
+            place, inserted = random.randint(0, len(text)), random.choice(["", *alphabet])
+            text = text[:place] + inserted + text[place + random.randint(0, 1) :]
+        texts.add(text)
+    return texts
+
+
+def or_none(parse, text: str):
+    try:
+        return parse(text)
+    except ValueError:
+        return None
+
+
+def test_json_validity_agrees_with_a_strict_parser_on_mutated_texts(spark):
+    seeds = ['{"a":[1,-2.5e3,"x\\n\\u00e9"],"b":null}', "10", "0.5", "true", '"a"', "[[]]", "{}"]
+    texts = mutations(seeds, '{}[]",:\\/\'#+-.0123eEux \t\n\r\f\0\x7f\u00a0\ufeff😀', 30_000)
+    rows = frame(spark, "text string", [(text,) for text in texts])
+    found = dict(rows_of(parse_members(rows, "text").select("text", "is_json")))
+    assert found == {text: bool(or_none(lambda t: [json.loads(t)], text)) for text in texts}
+
+
+def test_columns_and_parameters_agree_on_mutated_time_text(spark):
+    seeds = [text for text, expected in TIME_TEXTS.items() if expected]
+    texts = mutations(seeds, "0123456789TZz+-:.", 10_000)
+    expected = {text: or_none(parse_instant, text) for text in texts}
+    assert evaluated(spark, "string", texts, instant("x")) == expected
+
+
 @pytest.mark.parametrize(
     ("data_type", "expected"),
     [
