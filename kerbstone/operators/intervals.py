@@ -33,6 +33,8 @@ def summarize_within(
     instants = sweep.where("_events > 0")
     firsts = instants.selectExpr("_seen - _events AS _before", "_at AS _first")
     lasts = instants.selectExpr("_seen AS _through", "_at AS _last")
+    # Many intervals can share an edge. Both sides of these joins come straight from a shuffle,
+    # so adaptive execution can split such a partition.
     return (
         _spans(sweep)
         .where("_through > _before")

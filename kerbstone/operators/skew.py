@@ -18,8 +18,8 @@ from kerbstone.sources.scratch import checkpointed
 ROWS_PER_SHARE = 2_000
 SHARES_PER_TASK = 8
 
-# Bounds the broadcast list of hot keys. A key that doesn't make the list has at most a
-# ten-thousandth of the rows and is joined in the ordinary way.
+# A key is hot if it has more than one part in this many of all rows, which bounds the broadcast
+# list of hot keys. All other keys are joined in the ordinary way.
 HOT_KEYS = 10_000
 
 BROADCAST_BYTES = 32 << 20
@@ -103,10 +103,14 @@ def _most_shares(rows: DataFrame) -> int:
 
 
 def _hot_keys(loads: DataFrame, keys: Sequence[str], rows_per_share: int) -> DataFrame:
-    """At most `HOT_KEYS` rows: the keys whose `_load` calls for several `_shares`."""
+    """The keys whose `_load` calls for several `_shares`.
+
+    Fewer than `HOT_KEYS` can pass the filter, so the limit drops nothing: it tells the planner.
+    """
+    least_load = loads.selectExpr(f"greatest(sum(_load) / {HOT_KEYS}, {rows_per_share})").scalar()
     shares = f"least(ceil(_load / {rows_per_share}), {_most_shares(loads)})"
     return (
-        loads.where(f"_load > {rows_per_share}")
+        loads.where(F.col("_load") > least_load)
         .orderBy(F.desc("_load"), *keys)
         .limit(HOT_KEYS)
         .selectExpr("*", f"{shares} AS _shares")

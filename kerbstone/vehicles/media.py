@@ -44,7 +44,8 @@ def fleet(points: DataFrame, documents: DataFrame) -> DataFrame:
 def resolve_metadata(objects: DataFrame) -> DataFrame:
     """Each listed object's first readable body: its own, or else one from an older location.
 
-    Nearly all objects are readable and never enter a shuffle; only the others are joined.
+    Nearly all objects are readable and never enter a shuffle; only the others are joined. If many
+    of them share a file name, adaptive execution splits that partition.
     """
     listed = with_readable(listed_documents(objects))
     own = listed.where("readable").selectExpr(
