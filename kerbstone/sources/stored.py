@@ -77,9 +77,9 @@ class Table:
         done = next((commit for commit in history if commit.label == label), None)
         return done or self._commit(rows, history, label or "rows", note)
 
-    def replace(self, rows: DataFrame, note: str = "") -> Commit:
+    def replace(self, rows: DataFrame) -> Commit:
         """Make `rows` the table's whole content."""
-        return self._commit(rows, self.history(), SNAPSHOT, note)
+        return self._commit(rows, self.history(), SNAPSHOT, note="")
 
     def compact(self) -> Commit:
         """Rewrite the current content as one snapshot, after many small commits."""

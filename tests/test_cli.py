@@ -38,6 +38,18 @@ def test_building_twice_stores_the_same_rows(run, store, small_dir):
         assert_rows(report, run_sql(features_sql.FEATURE_BUILD_JOB, small_dir))
 
 
+def test_a_build_from_an_object_folder_can_use_older_locations(run, store, small_dir, tmp_path):
+    bodies = {"raw/audio/X/a.json": "{}", "features/a.json": '{"timestamp":"2026-03-15T00:00:00"}'}
+    for name, body in bodies.items():
+        (tmp_path / "objects" / name).parent.mkdir(parents=True)
+        (tmp_path / "objects" / name).write_text(body)
+    build = ["build-features", "--data", small_dir, "--media-folder", str(tmp_path / "objects")]
+    for options, built in (([], []), (["--older-locations"], [("audio_features",)])):
+        report = run(*build, "--vehicle-ids", "X", *options, *store)
+        assert report.count() == 3
+        assert_rows(report.where("built").select("feature_view"), built)
+
+
 def test_from_a_backfill_to_training_and_serving(run, store, small_dir):
     everything = ["--start", "2026-01-01T00:00:00", "--end", "2027-01-01T00:00:00"]
     run("build-features", "--data", small_dir, *everything, *store)
@@ -74,8 +86,8 @@ def test_importing_twice_gives_the_same_snapshot(run, store, small_dir):
 
 
 def test_a_consumer_that_has_caught_up_adds_nothing(run, store, small_dir):
-    for _ in range(2):
-        routed = run("consume", "routing", "--data", small_dir, *store)
+    for options in ([], ["--compact"], []):
+        routed = run("consume", "routing", "--data", small_dir, *options, *store)
         assert_rows(routed, run_sql(devices_sql.DEVICE_ROUTE_STREAM, small_dir))
 
 

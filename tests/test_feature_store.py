@@ -57,6 +57,7 @@ def test_a_rerun_replaces_only_its_own_vehicles_and_build_date(offline):
     assert_rows(speeds(offline.read(SENSOR, ["a"], NOW.date())), [("a", 5.0)])
     store(offline, [("d", -1, 6.0)])
     assert_rows(speeds(offline.read(SENSOR)), [("a", 1.0), ("d", 6.0)])
+    assert len(offline.superseded(SENSOR)) == 2
 
 
 def test_the_newest_build_wins_even_if_an_older_one_is_repeated_later(offline):
@@ -116,6 +117,15 @@ def test_explicit_windows(offline):
             found(**wrong)
 
 
+def test_a_grid_keeps_its_empty_rows_only_on_request(offline):
+    store(offline, [("a", -1, 2.0)])
+    filled = [("a", 2.0), ("a", 2.0)]
+    for drop_empty, expected in ((True, filled), (False, [*filled, ("a", None)])):
+        views = offline.views([SENSOR])
+        grid = retrieval.features_on_grid(views, moment(hours=-2), NOW, drop_empty=drop_empty)
+        assert_rows(speeds(grid), expected)
+
+
 def test_materialization_resumes_after_its_recorded_end(offline, online):
     store(offline, [("a", -30, 1.0), ("a", -1, 2.0), ("expired", -193, 3.0), ("future", 1, 4.0)])
     materialize(offline, online, "2026-03-15T00:00:00")

@@ -64,3 +64,14 @@ def test_the_day_on_which_clocks_go_forward_has_23_hours(spark):
         days.select("local_date", "readings", "mean_value"),
         [(date(2026, 3, 7), 24, 11.5), (date(2026, 3, 8), 23, 35.0), (date(2026, 3, 9), 24, 58.5)],
     )
+
+
+def test_shifted_windows_of_any_length_can_keep_their_gaps(spark):
+    values = {0: 1.0, 1: 2.0, 6: 4.0, 13: 8.0}
+    readings = [("coast", "air", "t", NOW + hour * HOUR, value) for hour, value in values.items()]
+    table = frame(spark, "station_readings", readings)
+    means = stations.window_means(table, every=6 * HOUR, offset=HOUR, keep_empty=True)
+    assert_rows(
+        means.select("window_start", "mean_value"),
+        [(NOW + hour * HOUR, mean) for hour, mean in {-5: 1.0, 1: 3.0, 7: None, 13: 8.0}.items()],
+    )

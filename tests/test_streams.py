@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import shutil
 from collections.abc import Callable
 from pathlib import Path
@@ -172,3 +173,15 @@ def test_a_live_window_takes_late_readings_only_until_the_watermark_passes(spark
         frame(spark, READING_SCHEMA, rows).write.mode("append").parquet(folder)
         job.run(spark.readStream.schema(READING_SCHEMA).parquet(folder))
     assert_rows(job.result().select("avg_speed_10s"), [(10.0,), (30.0,), (30.0,)])
+
+
+@pytest.mark.parametrize("job_type", [SensorIngest, MediaIngest, EventDedup])
+def test_clocks_at_the_ends_of_the_calendar_are_filed_like_any_other(spark, tmp_path, job_type):
+    times = ["0001-01-01T00:00:00+09:00", "1582-10-10T00:00:00", "1969-12-31T23:59:59.5Z"]
+    times.append("9999-12-31T23:59:59-08:00")
+    parts = {"event_id": "e", "sensor_data": {"speed": 1}, "media_data": {"audio": {"a": 1}}}
+    rows = [(n, NOW, None, json.dumps({**parts, "timestamp": t})) for n, t in enumerate(times)]
+    frame(spark, "vehicle_messages", rows).write.parquet(f"{tmp_path}/vehicle_messages.parquet")
+    stream = stream_table(spark, str(tmp_path), "vehicle_messages", files_per_batch=3)
+    stored = job_type(spark, str(tmp_path / "job")).run(stream)
+    assert_rows(stored.select("message_id"), [(n,) for n in range(len(times))])

@@ -94,6 +94,19 @@ def test_a_day_in_steps_of_twelve_hours_has_three_slots_per_vehicle(spark):
         publishing.backfill_grid(messages, NOW, moment(days=-1), moment(hours=12) - NOW)
 
 
+def test_a_range_scan_limits_each_series_of_the_chosen_vehicles(spark):
+    points = [
+        (vehicle, moment(seconds=second), readings.MEASUREMENT, field, 1.0, NOW)
+        for vehicle in "ab"
+        for field in ("speed", "volts")
+        for second in (-1, 0, 0, 1, 2)
+    ]
+    table = frame(spark, "sensor_points", points)
+    found = readings.range_scan(table, NOW, moment(days=1), 2, ["a"])
+    expected = [("a", f, moment(seconds=s), 1.0, s + 1) for f in ("speed", "volts") for s in (0, 1)]
+    assert_rows(found, expected)
+
+
 def test_daily_activity_is_close_to_the_exact_figures(spark, data_dir):
     exact = rows_of(run_sql(vehicles_sql.EXACT_DAILY_ACTIVITY, data_dir))
     estimated = rows_of(vehicles.daily_activity_approx(spark, data_dir))
