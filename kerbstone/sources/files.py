@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -91,3 +93,15 @@ def make_temporary(spark: SparkSession, path: str) -> str:
         raise OSError(f"could not create {path} as a new folder")
     system.deleteOnExit(location)
     return system.makeQualified(location).toString()
+
+
+@contextmanager
+def made_for_block(spark: SparkSession, path: str) -> Iterator[str]:
+    """Create a new folder, which must not exist yet, and remove it again when the block ends."""
+    made = make_temporary(spark, path)
+    try:
+        yield made
+    finally:
+        system, location = _locate(spark, made)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,11 +26,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder inside the shared one, which lasts as long as this application."""
-    name = f"kerbstone-{purpose}-{uuid.uuid4().hex}"
-    return files.make_temporary(spark, f"{shared_folder(spark).rstrip('/')}/{name}")
+    return files.make_temporary(spark, _unused_path(spark, purpose))
+
+
+def temporary_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new folder inside the shared one, which lasts as long as a `with` block."""
+    return files.made_for_block(spark, _unused_path(spark, purpose))
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _unused_path(spark: SparkSession, purpose: str) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/kerbstone-{purpose}-{uuid.uuid4().hex}"
