@@ -95,6 +95,7 @@ def checked_features(documents: DataFrame, view: FeatureView) -> DataFrame:
         .selectExpr(
             *view.columns,
             """CASE WHEN NOT is_object THEN 'unreadable'
+                    WHEN too_large THEN 'too_large'
                     WHEN ts IS NULL THEN 'bad_time' END AS rejection""",
         )
     )

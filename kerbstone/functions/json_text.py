@@ -10,9 +10,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kerbstone.functions import json_fallback
+
+# The task code travels with each job, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(json_fallback)
+
 TEXT = T.StringType()
 NUMBER = T.DoubleType()
 COUNT = T.LongType()
@@ -40,36 +48,59 @@ def record(**fields: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in fields.items()])
 
 
+REWRITTEN = record(text=TEXT, is_object=FLAG, too_large=FLAG)
+
+
 def parse_members(rows: DataFrame, column: str, members: Sequence[Member] = ()) -> DataFrame:
-    """Add `is_json`, `is_object` and one column per member, for batch or streaming rows.
+    """Add `is_json`, `is_object`, `too_large` and a column per member, for batch or streaming rows.
 
-    `is_json` is true if `column` holds exactly one JSON value. Where an object repeats a name the
-    last member wins; Spark has only a session setting for that, which is switched on here.
+    `is_json` is true if `column` holds exactly one JSON value, of any size. Where an object repeats
+    a name the last member wins. `too_large` is true if a member asked for holds what no variant
+    can, such as a string of 20 million characters or a thousand levels; that part is then null.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser stops after one value. Putting the text in a list before a seal that it cannot
-    # contain, its own hash, shows whether anything followed that value. A generator keeps the
-    # optimizer from copying the parse into every filter that reads a member.
-    seal = f"xxhash64({column})"
-    parsed = rows.selectExpr(
-        "*", f"explode(array(try_parse_json('[' || {column} || ',' || {seal} || ']'))) AS _sealed"
-    ).selectExpr(
-        "*",
-        f"explode(array(if(try_variant_get(_sealed, '$[1]', 'bigint') = {seal}, _sealed, NULL)))"
-        " AS _whole",
+    paths = [(tuple(path.split(".")[1:]), kind == NAMES) for _, path, kind in members]
+
+    def is_needed(found: tuple, as_name: bool) -> bool:
+        return any(
+            found[: len(path)] == path and (not names_only or as_name and found[:-1] == path)
+            for path, names_only in paths
+        )
+
+    def rewritten(texts: pa.Array) -> pa.Array:
+        return json_fallback.rewrite_all(texts, is_needed)
+
+    # Only refused texts are handed to Python. Generators keep the optimizer from copying a parse
+    # into every filter that reads a member.
+    refused = F.expr(f"if(_first IS NULL, make_valid_utf8({column}), NULL)")
+    parsed = (
+        rows.selectExpr("*", f"explode({_sealed(column)}) AS _first")
+        .withColumn("_second", F.arrow_udf(rewritten, REWRITTEN)(refused))
+        .selectExpr("*", f"explode({_sealed('_second.text', otherwise='_first')}) AS _whole")
     )
 
     def fetch(path: str, data_type: T.DataType) -> str:
         return f"try_variant_get(_whole, '$[0]{path.removeprefix('$')}', '{_loose(data_type)}')"
 
     return parsed.selectExpr(
-        "* EXCEPT (_sealed, _whole)",
-        "_whole IS NOT NULL AS is_json",
-        f"{fetch('$', record())} IS NOT NULL AS is_object",
+        "* EXCEPT (_first, _second, _whole)",
+        "_whole IS NOT NULL OR _second IS NOT NULL AS is_json",
+        f"coalesce(_second.is_object, {fetch('$', record())} IS NOT NULL) AS is_object",
+        "_second IS NOT NULL AND (_second.too_large OR _whole IS NULL) AS too_large",
         *(f"{_strict(fetch(path, kind), kind)} AS {name}" for name, path, kind in members),
     )
 
 
+def _sealed(text: str, otherwise: str = "NULL") -> str:
+    """SQL for an array of one variant: a list that starts with the text's value, or `otherwise`.
+
+    The parser stops after one value. Putting the text in a list before a seal that it cannot
+    contain, its own hash, shows whether anything followed that value.
+    """
+    seal = f"xxhash64({text})"
+    return f"""transform(array(try_parse_json('[' || {text} || ',' || {seal} || ']')),
+                         v -> if(try_variant_get(v, '$[1]', 'bigint') = {seal}, v, {otherwise}))"""
+
+
 def _loose(data_type: T.DataType) -> str:
     """The type to fetch from the variant: one whose cast doesn't yet hide what was sent."""
     match data_type:

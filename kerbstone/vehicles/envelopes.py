@@ -57,6 +57,7 @@ def parse_envelopes(messages: DataFrame) -> DataFrame:
             "(size(camera_names) > 0) IS TRUE AS has_images",
             "(size(audio_names) > 0) IS TRUE AS has_audio",
             """CASE WHEN NOT is_object THEN 'bad_json'
+                    WHEN too_large THEN 'too_large'
                     WHEN ts IS NULL THEN 'bad_time' END AS rejection""",
         )
     )
@@ -123,13 +124,15 @@ def with_documents(envelopes: DataFrame) -> DataFrame:
 
 def outcome_report(envelopes: DataFrame) -> DataFrame:
     """Per message key, how many messages were rejected and why, and what the others carried."""
+    # A message that is too large to take apart is set aside whole, but there is no fault in it.
+    accepted = "(rejection IS NULL OR rejection = 'too_large')"
     return envelopes.groupBy("message_key").agg(
         F.expr("count(*) AS messages"),
         F.expr("count_if(rejection = 'bad_json') AS bad_json"),
         F.expr("count_if(rejection = 'bad_time') AS bad_time"),
-        F.expr("count_if(rejection IS NULL) AS accepted"),
+        F.expr(f"count_if({accepted}) AS accepted"),
         *(
-            F.expr(f"count_if(rejection IS NULL AND has_{kind}) AS with_{kind}")
+            F.expr(f"count_if({accepted} AND has_{kind}) AS with_{kind}")
             for kind in ("sensor", "images", "audio")
         ),
     )

@@ -33,7 +33,8 @@ def listed_documents(objects: DataFrame) -> DataFrame:
 def with_readable(rows: DataFrame) -> DataFrame:
     """Add `readable`: whether `body` is a JSON object with at least one member."""
     parsed = parse_members(rows, "body", [Member("members", "$", NAMES)])
-    return parsed.selectExpr(*rows.columns, "(size(members) > 0) IS TRUE AS readable")
+    readable = "(size(members) > 0 OR is_object AND too_large) IS TRUE"
+    return parsed.selectExpr(*rows.columns, f"{readable} AS readable")
 
 
 def fleet(points: DataFrame, documents: DataFrame) -> DataFrame:

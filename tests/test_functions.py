@@ -4,10 +4,12 @@ import json
 from datetime import UTC, date, datetime
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType
 
+from kerbstone.functions import json_fallback
 from kerbstone.functions.json_text import COUNT, FLAG, NUMBER, TEXT, Member, parse_members, record
 from kerbstone.functions.strings import is_blank, list_items
 from kerbstone.functions.times import (
@@ -18,7 +20,7 @@ from kerbstone.functions.times import (
     parse_instant,
     utc_date,
 )
-from tests.support import frame, rows_of
+from tests.support import assert_rows, frame, rows_of
 
 TIME_TEXTS = {
     "2026-03-16T09:00:00+09:00": datetime(2026, 3, 16, tzinfo=UTC),
@@ -95,6 +97,43 @@ def test_only_one_whole_json_value_is_json(spark):
     assert found == {**dict.fromkeys(valid, True), **dict.fromkeys(broken, False)}
 
 
+def test_valid_json_beyond_the_parsers_limits_is_still_json(spark):
+    huge = {
+        "string": f'"{"x" * 21_000_000}"',
+        "name": f'{{"{"n" * 60_000}": 1}}',
+        "number": "0." + "5" * 1001,
+        "levels": "[" * 1000 + "]" * 1000,
+        "many levels": '{"a":' * 50_000 + "1" + "}" * 50_000,
+    }
+    rows = [(kind, f'{{"note": {text}, "b": 1}}') for kind, text in huge.items()]
+    # These are cut off on purpose.
+    rows += [(f"cut {kind}", text[:-1]) for kind, text in rows]
+    texts, b = frame(spark, "kind string, body string", rows), Member("b", "$.b", COUNT)
+    assert_rows(
+        parse_members(texts, "body", [b]).select("kind", "is_json", "is_object", "too_large", "b"),
+        [(kind, *[kind in huge] * 2, False, 1 if kind in huge else None) for kind, _ in rows],
+    )
+    needed = parse_members(texts, "body", [Member("note", "$.note", NUMBER)]).where("is_json")
+    assert_rows(
+        needed.select("kind", "too_large", "note"),
+        [("number", False, 5 / 9), *((kind, True, None) for kind in huge if kind != "number")],
+    )
+
+
+def test_the_second_parser_agrees_with_a_strict_one_and_changes_no_value():
+    seeds = ['{"a":[1,{"b":[]},"x\\u00e9"],"\\u0061":{},"c":-2.5e3}', "[[1],[2,null]] ", '"a"', "0"]
+    texts = list(mutations(seeds, '{}[]",:\\-.01eN \n', 20_000))
+    rewritten = json_fallback.rewrite_all(pa.array(texts), lambda *_: True).to_pylist()
+    found = [row and [json.loads(row["text"])] for row in rewritten]
+    assert found == [or_none(lambda t: [json.loads(t)], text) for text in texts]
+
+
+def test_parsing_leaves_the_sessions_settings_alone(spark):
+    before = spark.conf.getAll
+    parse_members(frame(spark, "text string", [("{}",)]), "text").collect()
+    assert spark.conf.getAll == before
+
+
 def mutations(seeds: list[str], alphabet: str, count: int) -> set[str]:
     """The seeds with a few characters replaced, inserted or removed, made up for the test."""
     random, texts = Random(1), set()
