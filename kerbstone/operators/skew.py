@@ -32,16 +32,22 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     rows_per_share: int = ROWS_PER_SHARE,
+    counted_as: str | None = None,
 ) -> DataFrame:
     """`many.join(one, keys, how)`, for a right side with about one row per key.
 
-    Hot keys are found by a count that combines on the map side. Their rows in `many` are dealt
-    out by the hash of `spread_by`, and only their rows in `one` are repeated.
+    Hot keys are found by a count that combines on the map side, unless `one` already holds that
+    count in the column `counted_as`. Their rows in `many` are dealt out by the hash of `spread_by`,
+    and only their rows in `one` are repeated.
     """
     if how not in ("inner", "left"):
         raise ValueError("only inner and left joins can be salted")
     keys = list(keys)
-    hot = F.broadcast(_hot_keys(_counts(many, keys, "_load"), keys, rows_per_share).drop("_load"))
+    if counted_as:
+        loads = one.selectExpr(*keys, f"double({counted_as}) AS _load")
+    else:
+        loads = _counts(many, keys, "_load")
+    hot = F.broadcast(hot_keys(loads, keys, rows_per_share).drop("_load"))
     # A null key matches nothing, so its rows may go anywhere.
     keyless = " OR ".join(f"{key} IS NULL" for key in keys)
     salt = _deal(spread_by, f"if({keyless}, {_most_shares(many)}, _shares)", "_salt")
@@ -62,7 +68,7 @@ def grid_join(
     keys = list(keys)
     sizes = _counts(left, keys, "_left").join(_counts(right, keys, "_right"), keys)
     hot = F.broadcast(
-        _hot_keys(sizes.selectExpr("*", "_left * _right AS _load"), keys, rows_per_share)
+        hot_keys(sizes.selectExpr("*", "_left * _right AS _load"), keys, rows_per_share)
         .selectExpr("*", "least(ceil(sqrt(_shares * _left / _right)), _shares) AS _width")
         .selectExpr(*keys, "_width", "_shares div _width AS _height")
     )
@@ -102,7 +108,7 @@ def _most_shares(rows: DataFrame) -> int:
     return SHARES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _hot_keys(loads: DataFrame, keys: Sequence[str], rows_per_share: int) -> DataFrame:
+def hot_keys(loads: DataFrame, keys: Sequence[str], rows_per_share: int) -> DataFrame:
     """The keys whose `_load` calls for several `_shares`.
 
     Fewer than `HOT_KEYS` can pass the filter, so the limit drops nothing: it tells the planner.
