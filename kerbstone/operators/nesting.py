@@ -5,16 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Children are sorted in runs of 2^16 consecutive ids.
+RUN_BITS = 16
 
-def nest(
-    parents: DataFrame, children: DataFrame, key: str, item: str, name: str, how: str = "left"
-) -> DataFrame:
-    """Add the ascending list of `item`, a SQL expression, over each parent's children.
+
+def sorted_lists(children: DataFrame, key: str, child_id: str, item: str, name: str) -> DataFrame:
+    """Per key, its non-null `item`s as `name`, and the count of all its children as `all_<name>`.
+
+    `item` is a SQL expression that sorts as the integer column `child_id` does. A key's runs of ids
+    are sorted in as many tasks, and only strung together in one.
+    """
+    return (
+        children.where(f"{key} IS NOT NULL")
+        .groupBy(key, F.expr(f"shiftright({child_id}, {RUN_BITS}) AS _run"))
+        .agg(F.expr(f"sort_array(collect_list({item})) AS _items"), F.expr("count(*) AS _rows"))
+        .groupBy(key)
+        .agg(
+            F.expr(f"flatten(sort_array(collect_list(struct(_run, _items)))._items) AS {name}"),
+            F.expr(f"sum(_rows) AS all_{name}"),
+        )
+    )
+
+
+def nest(parents: DataFrame, lists: DataFrame, how: str = "left") -> DataFrame:
+    """Add their `sorted_lists` to the parents.
 
     Children are reduced to one row per key before the join, so nesting several collections never
     multiplies them. A `left` join gives childless parents an empty list; `inner` drops them.
     """
-    lists = children.groupBy(key).agg(F.expr(f"sort_array(collect_list({item})) AS {name}"))
+    key, name, _ = lists.columns
     return parents.join(lists, key, how).selectExpr(
         *parents.columns, f"coalesce({name}, array()) AS {name}"
     )

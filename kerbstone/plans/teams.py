@@ -52,9 +52,11 @@ def teams_filtered_members(spark: SparkSession, data_dir: str, least_age: int =
     return teams.teams_with_members_where(*tables, F.col("age") >= least_age)
 
 
-def team_page(spark: SparkSession, data_dir: str, index: int = 0, size: int = 10) -> DataFrame:
-    """One page of teams with their members and sponsors, and the total number of teams."""
-    return teams.team_page(*_read(spark, data_dir, *teams.TABLES), index, size)
+def team_page(
+    spark: SparkSession, data_dir: str, index: int = 0, size: int = 10, batch: int = 25
+) -> DataFrame:
+    """One page of teams with their members and sponsors in batches, and the number of teams."""
+    return teams.team_page(*_read(spark, data_dir, *teams.TABLES), index, size, batch)
 
 
 def team_pages(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:

@@ -49,9 +49,13 @@ SELECT * FROM (
 WHERE len(members) > 0"""
 
 TEAM_PAGE = f"""
-SELECT team_id, team_name, row_number() OVER (ORDER BY team_id) AS item_number,
-       count(*) OVER () AS total_teams, members, sponsors
-FROM ({TEAMS_MEMBERS_AND_SPONSORS}) QUALIFY item_number <= 10"""
+SELECT team_id, team_name, item_number, total_teams, batch_index,
+       members[batch_index * 25 + 1:batch_index * 25 + 25] AS members,
+       sponsors[batch_index * 25 + 1:batch_index * 25 + 25] AS sponsors
+FROM (SELECT *, unnest(range((greatest(len(members), len(sponsors), 1) + 24) // 25)) AS batch_index
+      FROM (SELECT *, row_number() OVER (ORDER BY team_id) AS item_number,
+                   count(*) OVER () AS total_teams
+            FROM ({TEAMS_MEMBERS_AND_SPONSORS}) QUALIFY item_number <= 10))"""
 
 TEAM_PAGES = """
 SELECT page_index, team_ids,

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.strings import is_blank
-from kerbstone.operators.nesting import nest
+from kerbstone.operators.nesting import nest, sorted_lists
 from kerbstone.operators.ordering import number_rows, number_within, page
 from kerbstone.operators.skew import Lookup, salted_join
 from kerbstone.operators.validation import with_violations
@@ -22,8 +22,8 @@ from kerbstone.sources.inputs import SCHEMAS
 from kerbstone.sources.stored import Table
 
 TABLES = ("teams", "team_members", "team_sponsors")
+KINDS = ("member", "sponsor")
 MEMBER = "struct(member_id, name)"
-SPONSOR = "struct(sponsor_id, name)"
 MINIMUM_AGE = 1
 
 
@@ -31,6 +31,15 @@ def _named(teams: DataFrame) -> DataFrame:
     return teams.selectExpr("team_id", "name AS team_name")
 
 
+def _children(rows: DataFrame, kind: str) -> DataFrame:
+    """Per team, the ids and names of its members or sponsors."""
+    return sorted_lists(rows, "team_id", f"{kind}_id", f"struct({kind}_id, name)", f"{kind}s")
+
+
+def _child_ids(rows: DataFrame, kind: str, key: str) -> DataFrame:
+    return sorted_lists(rows, key, f"{kind}_id", f"{kind}_id", f"{kind}_ids")
+
+
 def members_with_team(members: DataFrame, teams: DataFrame, how: str = "left") -> DataFrame:
     """Each member beside their team; an `inner` join drops those who have none."""
     known = _named(teams).selectExpr("*", "true AS found")
@@ -48,7 +57,7 @@ def member_page(members: DataFrame, teams: DataFrame, index: int, size: int) ->
 
 def teams_with_members(teams: DataFrame, members: DataFrame, how: str = "inner") -> DataFrame:
     """Each team as one row with its members; a `left` join keeps teams without any."""
-    return nest(_named(teams), members, "team_id", MEMBER, "members", how)
+    return nest(_named(teams), _children(members, "member"), how)
 
 
 def teams_with_members_and_sponsors(
@@ -56,7 +65,7 @@ def teams_with_members_and_sponsors(
 ) -> DataFrame:
     """Every team with both of its collections."""
     staffed = teams_with_members(teams, members, "left")
-    return nest(staffed, sponsors, "team_id", SPONSOR, "sponsors")
+    return nest(staffed, _children(sponsors, "sponsor"))
 
 
 def member_batches(teams: DataFrame, members: DataFrame, size: int) -> DataFrame:
@@ -74,21 +83,40 @@ def member_batches(teams: DataFrame, members: DataFrame, size: int) -> DataFrame
 
 def teams_with_members_where(teams: DataFrame, members: DataFrame, condition: Column) -> DataFrame:
     """The teams with members who meet a condition, nesting only those and counting all."""
-    chosen = F.when(condition, F.expr(MEMBER))
-    lists = members.groupBy("team_id").agg(
-        F.sort_array(F.collect_list(chosen)).alias("members"), F.expr("count(*) AS all_members")
-    )
+    marked = members.withColumn("chosen", F.when(condition, F.expr(MEMBER)))
+    lists = sorted_lists(marked, "team_id", "member_id", "chosen", "members")
     return _named(teams).join(lists.where("size(members) > 0"), "team_id")
 
 
 def team_page(
-    teams: DataFrame, members: DataFrame, sponsors: DataFrame, index: int, size: int
+    teams: DataFrame, members: DataFrame, sponsors: DataFrame, index: int, size: int, batch: int
 ) -> DataFrame:
-    """One page of teams with both collections; only that page's children are ever shuffled."""
+    """One page of teams with both collections; only that page's children are ever shuffled.
+
+    A team takes as many rows, numbered by `batch_index`, as it needs to list at most `batch`
+    members and `batch` sponsors in each.
+    """
+    if batch < 1:
+        raise ValueError("a batch must hold at least one member")
     chosen = Lookup(page(_named(teams), ["team_id"], index, size), ["team_id"])
-    fetched = chosen.rows.withColumnRenamed("total_items", "total_teams")
-    fetched = nest(fetched, chosen.attach(members, ["member_id"]), "team_id", MEMBER, "members")
-    return nest(fetched, chosen.attach(sponsors, ["sponsor_id"]), "team_id", SPONSOR, "sponsors")
+    children = members.selectExpr("team_id", "'member' AS kind", "member_id AS id", "name").union(
+        sponsors.selectExpr("team_id", "'sponsor'", "sponsor_id", "name")
+    )
+    own = chosen.attach(children, ["id"]).select(*children.columns)
+    items = {kind: f"if(kind = '{kind}', struct(id AS {kind}_id, name), NULL)" for kind in KINDS}
+    batches = (
+        number_within(own, ["team_id", "kind"], ["id"], "place")
+        .groupBy("team_id", F.expr(f"(place - 1) div {batch} AS batch_index"))
+        .agg(*(F.expr(f"sort_array(collect_list({item})) {kind}s") for kind, item in items.items()))
+    )
+    return chosen.rows.join(batches, "team_id", "left").selectExpr(
+        "team_id",
+        "team_name",
+        "item_number",
+        "total_items AS total_teams",
+        "coalesce(batch_index, 0) AS batch_index",
+        *(f"coalesce({kind}s, array()) AS {kind}s" for kind in KINDS),
+    )
 
 
 def team_pages(teams: DataFrame, members: DataFrame, sponsors: DataFrame, size: int) -> DataFrame:
@@ -98,18 +126,19 @@ def team_pages(teams: DataFrame, members: DataFrame, sponsors: DataFrame, size:
     """
     if size < 1:
         raise ValueError("a page must hold at least one team")
-    numbered = number_rows(teams.select("team_id"), ["team_id"], "place", 0, "total_teams")
-    staffed = nest(numbered, members, "team_id", "member_id", "member_ids")
-    return (
-        nest(staffed, sponsors, "team_id", "sponsor_id", "sponsor_ids")
-        .groupBy(F.expr(f"place div {size} AS page_index"))
-        .agg(
-            F.expr("sort_array(collect_list(team_id)) AS team_ids"),
-            F.expr("sort_array(flatten(collect_list(member_ids))) AS member_ids"),
-            F.expr("sort_array(flatten(collect_list(sponsor_ids))) AS sponsor_ids"),
-            F.expr("max(total_teams) AS total_teams"),
-            F.expr(f"(max(total_teams) + {size - 1}) div {size} AS total_pages"),
-        )
+    paged = number_rows(teams.select("team_id"), ["team_id"], "place", 0, "total_teams").selectExpr(
+        "team_id", "total_teams", f"place div {size} AS page_index"
+    )
+    pages = paged.groupBy("page_index", "total_teams").agg(
+        F.expr("sort_array(collect_list(team_id)) AS team_ids")
+    )
+    for kind, children in zip(KINDS, (members, sponsors), strict=True):
+        own = salted_join(children, paged, ["team_id"], spread_by=[f"{kind}_id"])
+        pages = nest(pages, _child_ids(own, kind, "page_index"))
+    return pages.selectExpr(
+        "* EXCEPT (total_teams)",
+        "total_teams",
+        f"(total_teams + {size - 1}) div {size} AS total_pages",
     )
 
 
@@ -118,13 +147,12 @@ def lookup_by_name(teams: DataFrame, members: DataFrame) -> DataFrame:
     names = (
         teams.where("name IS NOT NULL")
         .groupBy("name")
-        .agg(F.expr("count(*) AS matches"), F.expr("min(team_id) AS team_id"))
+        .agg(F.expr("count(*) AS matches"), F.expr("if(count(*) = 1, min(team_id), NULL) team_id"))
     )
-    return nest(names, members, "team_id", "member_id", "member_ids").selectExpr(
-        "name AS team_name",
-        "matches",
-        "if(matches = 1, team_id, NULL) AS team_id",
-        "if(matches = 1, member_ids, NULL) AS member_ids",
+    unambiguous = names.where("matches = 1").select("team_id")
+    wanted = salted_join(members, unambiguous, ["team_id"], spread_by=["member_id"])
+    return nest(names, _child_ids(wanted, "member", "team_id")).selectExpr(
+        "name AS team_name", "matches", "team_id", "if(matches = 1, member_ids, NULL) AS member_ids"
     )
 
 
