@@ -28,8 +28,6 @@ SELECTION_PENALTY = 0.02
 # The level model's L2 penalty, and its passes over the data.
 LEVEL_PENALTY = 0.002
 LEVEL_PASSES = 6
-# Larger feature values, like infinite ones, are taken for missing: their squares would overflow.
-LARGEST_VALUE = 1e100
 
 
 @dataclass(frozen=True)
@@ -96,16 +94,16 @@ def predict_level(model: AdditiveModel, rows: DataFrame) -> DataFrame:
 
 def _lasso(examples: DataFrame, penalty: float) -> AdditiveModel:
     """Fit `label` in two passes: one for the quantiles, one for the normal equations."""
-    values = [f"if(abs(double({f})) < {LARGEST_VALUE}, double({f}), NULL)" for f in FEATURE_NAMES]
+    values = [f"if(abs(double({f})) < double('inf'), double({f}), NULL)" for f in FEATURE_NAMES]
     fractions = ", ".join(f"{step / QUANTILE_STEPS}D" for step in range(1, QUANTILE_STEPS))
-    least, greatest, *quantiles = examples.selectExpr(
-        "min(label)", "max(label)", *(f"percentile_approx({v}, array({fractions}))" for v in values)
-    ).first()
+    spreads = (f"struct(percentile_approx({v}, array({fractions})), max(abs({v})))" for v in values)
+    least, greatest, *spreads = examples.selectExpr("min(label)", "max(label)", *spreads).first()
     if least == greatest:
         return AdditiveModel({}, [least or 0.0])
     terms = [f"double({view.features[0].name} IS NULL)" for view in VIEWS]
-    for value, cuts in zip(values, quantiles):
-        terms.append(f"coalesce({value}, 0)")
+    for value, (cuts, largest) in zip(values, spreads):
+        # Scaled to at most 1, no finite value can make the sums of squares overflow.
+        terms.append(f"(coalesce({value}, 0) / {largest or 1.0}D)")
         terms += [f"if({value} <= {cut}D, 1D, 0D)" for cut in sorted(set(cuts or ()))]
     learner = LinearRegression(regParam=penalty, elasticNetParam=1, solver="normal")
     fitted = learner.fit(examples.select(_vector(terms), "label"))
