@@ -5,24 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from kerbstone.archives import zip_tasks
+from kerbstone.archives.contents import LOCATION, Contents, in_file_order
 from kerbstone.sources.files import new_folder_uri
 from kerbstone.sources.scratch import checkpointed
 
 
-def export_files(files: DataFrame, output: str) -> DataFrame:
-    """Write each `content` to `output/dst_path/entry_path`, and return the files left out.
+def export_files(contents: Contents, output: str) -> DataFrame:
+    """Write each file to `output/dst_path/entry_path`, and return the files left out.
 
     `output` must be new and shared by the executors. A file is left out, with the reason as its
     `error`, if its path would leave `output` or if the file system cannot hold its name.
     """
-    root = new_folder_uri(files.sparkSession, output)
+    root = new_folder_uri(contents.files.sparkSession, output)
     segments = "filter(split(dst_path || '/' || entry_path, '/'), s -> s NOT IN ('', '.'))"
-    placed = files.selectExpr(
-        "dst_path", "entry_path", "content", f"array_join({segments}, '/') AS relative_path"
-    )
+    placed = contents.rows().selectExpr("*", f"array_join({segments}, '/') AS relative_path")
     escapes = r"relative_path = '' OR '/' || relative_path || '/' RLIKE r'[/\\]\.\.[/\\]|\x00'"
-    unsafe = placed.where(escapes).selectExpr("dst_path", "entry_path", "'unsafe' AS error")
-    refused = placed.where(f"NOT ({escapes})").mapInArrow(
+    unsafe = placed.where(f"chunk_index IS NULL AND ({escapes})").selectExpr(*LOCATION, "'unsafe'")
+    refused = in_file_order(placed.where(f"NOT ({escapes})"), *LOCATION).mapInArrow(
         lambda batches: zip_tasks.write_files(batches, root),
         "dst_path string, entry_path string, error string",
     )

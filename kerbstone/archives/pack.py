@@ -1,9 +1,8 @@
 """Packing every folder into one standard zip archive.
 
-Files are sorted into ranges, so a huge folder spans many tasks, each of which compresses its
-share into parts of bounded size. A folder that fits into one part is finished there. The parts of
-the others are spliced afterwards: a sequential copy, as writing any single file has to be, but
-with no sorting, no compression and constant memory.
+A huge folder's files are dealt out into parts, which as many tasks compress. Any other folder is
+finished by the task that gets it. Parts are spliced afterwards: a sequential copy, as writing any
+single file has to be, but with no sorting, no compression and constant memory.
 """
 
 from __future__ import annotations
@@ -12,52 +11,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.archives import zip_tasks
+from kerbstone.archives.contents import Contents, in_file_order
+from kerbstone.operators.skew import hot_keys
 from kerbstone.sources.files import new_folder_uri
 from kerbstone.sources.scratch import checkpointed, scratch_folder
 
 PART_BYTES = 64 << 20
 
-PART_SCHEMA = "dst_path string, archive string, first_name string, path string, entry_bytes bigint"
-SPAN_SCHEMA = "dst_path string, archive string, start bigint, length bigint"
+PART_SCHEMA = "dst_path string, archive string, part bigint, path string, entry_bytes bigint"
+ARCHIVE_SCHEMA = "dst_path string, archive string, parts bigint"
 LISTING_SCHEMA = "dst_path string, entry_name string, size_bytes bigint, sha256 string"
 
 
-def pack_folders(files: DataFrame, output: str, part_bytes: int = PART_BYTES) -> DataFrame:
+def pack_folders(contents: Contents, output: str, part_bytes: int = PART_BYTES) -> DataFrame:
     """Write an archive per `dst_path` into the new folder `output`, which executors must share.
 
-    Entries are named after the folder's last segment and their `entry_path`. Returns the spans
-    (`archive`, `start`, `length`) of the archives' entries, by which they can be read in parallel.
+    Entries are named after the folder's last segment and their `entry_path`. Returns each folder's
+    `archive` and the number of `parts` that it was made from.
     """
-    spark = files.sparkSession
+    spark = contents.files.sparkSession
     root = new_folder_uri(spark, output)
     parts_folder = scratch_folder(spark, "zip-parts")
+    weight = f"sum(size_bytes + {zip_tasks.ENTRY_OVERHEAD})"
+    weights = contents.files.groupBy("dst_path").agg(F.expr(f"double({weight}) AS _load"))
+    large = F.broadcast(hot_keys(weights, ["dst_path"], part_bytes).drop("_load"))
+
     folder_name = "substring_index(dst_path, '/', -1)"
     file_name = F.expr(
         f"""left(regexp_replace({folder_name}, '[^A-Za-z0-9]', '-'), 80)
             || '-' || left(sha2(dst_path, 256), 32) || '.zip'"""
     )
-    named = files.select(
-        "dst_path",
-        F.concat(F.lit(f"{root}/"), file_name).alias("archive"),
-        F.expr(f"{folder_name} || '/' || entry_path AS entry_name"),
-        "content",
+    dealt = (
+        contents.rows()
+        .join(large, "dst_path", "left")
+        .selectExpr("* EXCEPT (_shares)", "coalesce(_shares, 1) AS parts")
+        .selectExpr("*", "pmod(xxhash64(entry_path), parts) AS part")
     )
     parts = checkpointed(
-        named.repartitionByRange("dst_path", "entry_name")
-        .sortWithinPartitions("dst_path", "entry_name")
-        .mapInArrow(lambda rows: zip_tasks.write_parts(rows, parts_folder, part_bytes), PART_SCHEMA)
+        in_file_order(dealt, "dst_path", "part")
+        .withColumn("archive", F.concat(F.lit(f"{root}/"), file_name))
+        .selectExpr("*", f"{folder_name} || '/' || entry_path AS entry_name")
+        .mapInArrow(lambda rows: zip_tasks.write_parts(rows, parts_folder), PART_SCHEMA)
     )
     # These rows are tiny but stand for much copying, so Spark must not merge their partitions.
     per_folder = (
         parts.repartition(spark.sparkContext.defaultParallelism, "dst_path")
         .groupBy("dst_path", "archive")
-        .agg(F.expr("sort_array(collect_list(struct(first_name, path, entry_bytes))) AS parts"))
+        .agg(F.expr("sort_array(collect_list(struct(part, path, entry_bytes))) AS parts"))
     )
-    return checkpointed(per_folder.mapInArrow(zip_tasks.finish_archives, SPAN_SCHEMA))
+    return checkpointed(per_folder.mapInArrow(zip_tasks.finish_archives, ARCHIVE_SCHEMA))
+
 
+def list_archives(archives: DataFrame) -> DataFrame:
+    """Read the written archives back: every entry's name, unpacked size and SHA-256.
 
-def list_archives(spans: DataFrame) -> DataFrame:
-    """Read the written archives back: every entry's name, unpacked size and SHA-256."""
-    cores = spans.sparkSession.sparkContext.defaultParallelism
-    dealt = spans.repartition(cores, "archive", "start")
-    return dealt.mapInArrow(zip_tasks.list_spans, LISTING_SCHEMA)
+    An archive that was made by several tasks is checked by as many.
+    """
+    shares = archives.selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
+    cores = archives.sparkSession.sparkContext.defaultParallelism
+    dealt = shares.repartition(cores, "archive", "part")
+    return dealt.mapInArrow(zip_tasks.list_shares, LISTING_SCHEMA)

@@ -11,33 +11,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.archives import zip_tasks
+from kerbstone.archives.contents import LOCATION, Contents
 from kerbstone.operators.latest import latest_per_key
 from kerbstone.operators.ordering import number_within
 from kerbstone.sources.stored import Table
 
-LOCATION = ("dst_path", "entry_path")
 ARRIVAL = ("uploaded_at", "upload_id", "entry_index")
 
+# Small enough for the thousands of rows that a Parquet reader decodes at once.
+CHUNK_BYTES = 32 << 10
+
 DECODED_SCHEMA = (
     "upload_id bigint, uploaded_at timestamp, dst_path string, entry_index int,"
-    " entry_path string, size_bytes bigint, content binary, error string"
+    " entry_path string, size_bytes bigint, sha256 string, content_id string, chunk_index int,"
+    " content binary, error string"
 )
 KEPT_SCHEMA = (
     "upload_id bigint, entry_index int, dst_path string, entry_path string, copy_number int,"
-    " stored_path string, sha256 string, content binary"
+    " stored_path string, sha256 string, content_id string"
 )
 
 
-def entries(uploads: DataFrame, *, with_content: bool = True) -> DataFrame:
+def entries(
+    uploads: DataFrame, *, with_content: bool = True, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """One row per entry, whose `kind` is `file`, `skipped` or `unsafe`.
 
     An upload that cannot be read completely gives a single `failed` row instead, and an archive
-    without entries a single `empty` one.
+    without entries a single `empty` one. A file's bytes, however many, come in `chunk` rows that
+    share its `content_id`.
     """
     decoded = uploads.select("upload_id", "uploaded_at", "dst_path", "content").mapInArrow(
-        lambda batches: zip_tasks.decode_uploads(batches, with_content), DECODED_SCHEMA
+        lambda batches: zip_tasks.decode_uploads(batches, chunk_bytes, with_content), DECODED_SCHEMA
     )
-    return decoded.selectExpr(
+    named = decoded.selectExpr(
         "*",
         """CASE
              WHEN error IS NOT NULL THEN 'failed'
@@ -46,8 +53,13 @@ def entries(uploads: DataFrame, *, with_content: bool = True) -> DataFrame:
              WHEN startswith(entry_path, '/') OR contains('/' || entry_path || '/', '/../')
                THEN 'unsafe'
              ELSE 'file' END AS kind""",
-        "sha2(content, 256) AS sha256",
-    ).withColumn("content", F.expr("if(kind = 'file', content, NULL)"))
+    )
+    return named.where("chunk_index IS NULL OR kind = 'file'").withColumns(
+        {
+            "kind": F.expr("if(chunk_index IS NULL, kind, 'chunk')"),
+            "content_id": F.expr("upload_id || '-' || content_id"),
+        }
+    )
 
 
 def upload_report(uploads: DataFrame) -> DataFrame:
@@ -76,15 +88,17 @@ class ArchiveStore:
         self.entries = Table(
             spark,
             f"{path}/entries",
-            f"{DECODED_SCHEMA}, sha256 string, kind string",
+            f"{DECODED_SCHEMA}, kind string",
             partition_by=["kind"],
             sort_by=LOCATION,
         )
         self.kept = Table(spark, f"{path}/kept", KEPT_SCHEMA, sort_by=["dst_path", "stored_path"])
 
-    def unpack(self, uploads: DataFrame, label: str | None = None) -> None:
+    def unpack(
+        self, uploads: DataFrame, label: str | None = None, chunk_bytes: int = CHUNK_BYTES
+    ) -> None:
         """Store what the uploads hold. Their bytes go from decoder to disk without a shuffle."""
-        self.entries.append(entries(uploads), label)
+        self.entries.append(entries(uploads, chunk_bytes=chunk_bytes), label)
 
     def quarantine(self) -> DataFrame:
         """The uploads that failed and the entries that tried to leave their folder."""
@@ -97,13 +111,34 @@ class ArchiveStore:
         stored = self.entries.read().where("kind = 'file'").select(*needed)
         return latest_per_key(stored, LOCATION, ARRIVAL).select(*LOCATION, *columns)
 
+    def contents(self) -> Contents:
+        """The bytes of the `files`, for packing or exporting them."""
+        chunks = self.entries.read().where("kind = 'chunk'")
+        return Contents(self.files("content_id", "size_bytes"), chunks)
+
+    def with_content(self, files: DataFrame) -> DataFrame:
+        """Replace `content_id` with the whole `content`, for files that fit into a row."""
+        whole = "aggregate(sort_array(collect_list(chunk)).content, X'', (a, b) -> a || b)"
+        joined = (
+            self.contents()
+            .chunks.selectExpr("content_id", "struct(chunk_index, content) AS chunk")
+            .join(files, "content_id", "left_semi")
+            .distinct()
+            .groupBy("content_id")
+            .agg(F.expr(f"{whole} AS content"))
+        )
+        return files.join(joined, "content_id", "left").selectExpr(
+            *files.drop("content_id").columns, "coalesce(content, X'') AS content"
+        )
+
     def keep_duplicates(self) -> DataFrame:
-        """Store every file under a path of its own instead, and return the stored rows."""
+        """Store every file under a path of its own instead, and return the stored rows.
+
+        Their bytes stay where they are, and are found by `content_id`.
+        """
         unpacked = self.entries.read().where("kind = 'file'")
-        identity = ["upload_id", "entry_index"]
-        names = with_stored_paths(unpacked.select(*LOCATION, *ARRIVAL).distinct())
-        contents = unpacked.select(*identity, "sha256", "content").dropDuplicates(identity)
-        self.kept.replace(names.join(contents, identity))
+        files = unpacked.select(*LOCATION, *ARRIVAL, "sha256", "content_id").distinct()
+        self.kept.replace(with_stored_paths(files))
         return self.kept.read()
 
 

@@ -11,6 +11,11 @@ import uuid
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -20,9 +25,8 @@ Batches = Iterable[pa.RecordBatch]
 
 # Entry names that are not flagged as UTF-8 are in this encoding.
 LEGACY_ENCODING = "euc-kr"
-# A file becomes one cell of a row, and Spark's cells end just short of 2 GiB.
-LARGEST_FILE = 2_000_000_000
 BATCH_BYTES = 32 << 20
+COPY_BYTES = 8 << 20
 # What an entry weighs besides its name and content, so that empty files fill a batch too.
 ENTRY_OVERHEAD = 256
 
@@ -45,13 +49,15 @@ ENTRY = pa.schema(
         "entry_index": pa.int32(),
         "entry_path": pa.string(),
         "size_bytes": pa.int64(),
+        "sha256": pa.string(),
+        "content_id": pa.string(),
+        "chunk_index": pa.int32(),
         "content": pa.binary(),
         "error": pa.string(),
     }
 )
 
 # Record layouts of the zip format. A field set to all ones defers to its 64-bit counterpart.
-LOCAL_HEADER = "<4s5H3I2H"
 DIRECTORY_HEADER = "<4s6H3I5H2I"
 ZIP64_EXTRA = "<2H3Q"
 ZIP64_END = "<4sQ2H2I4Q"
@@ -62,13 +68,15 @@ MADE_ON_UNIX = 3 << 8
 FIRST_DOS_DATE = 0x21
 
 
-def decode_uploads(batches: Batches, with_content: bool) -> Iterator[pa.RecordBatch]:
-    """Replace each upload's `content` with the `ENTRY` columns, one row per entry."""
+def decode_uploads(
+    batches: Batches, chunk_bytes: int, with_content: bool
+) -> Iterator[pa.RecordBatch]:
+    """Replace each upload's `content` with the `ENTRY` columns: a row per entry, and per chunk."""
     for batch in batches:
         uploads = batch.drop_columns("content")
         origins, rows, weight = [], [], 0
         for origin, content in enumerate(batch["content"]):
-            for row in _entry_rows(content.as_py(), with_content):
+            for row in _entry_rows(content.as_py() or b"", chunk_bytes, with_content):
                 if rows and weight + len(row.get("content") or b"") > BATCH_BYTES:
                     yield _beside(uploads.take(origins), rows)
                     origins, rows, weight = [], [], 0
@@ -84,111 +92,117 @@ def _beside(uploads: pa.RecordBatch, rows: list[dict]) -> pa.RecordBatch:
     return pa.record_batch(uploads.columns + found.columns, uploads.column_names + ENTRY.names)
 
 
-def _entry_rows(content: bytes | None, with_content: bool) -> Iterator[dict]:
+def _entry_rows(content: bytes, chunk_bytes: int, with_content: bool) -> Iterator[dict]:
+    """Inflate each entry once, a chunk at a time.
+
+    The entries' own rows come last, and only if all were sound. Nothing then refers to the chunks
+    of an upload that failed midway.
+    """
+    entries, upload = [], hashlib.sha256(content).hexdigest()[:32]
     try:
-        archive = _verified(content)
+        archive = zipfile.ZipFile(io.BytesIO(content), metadata_encoding=LEGACY_ENCODING)
+        # A cut-off upload can end in a whole nested archive, which must not pass for the upload.
+        if min((entry.header_offset for entry in archive.infolist()), default=archive.start_dir):
+            raise zipfile.BadZipFile("the archive does not begin where the upload does")
+        for index, entry in enumerate(archive.infolist()):
+            own = {"entry_path": entry.orig_filename, "content_id": f"{upload}-{index}"}
+            digest = hashlib.sha256()
+            for chunk_index, chunk in enumerate(_inflated(archive, entry, chunk_bytes)):
+                digest.update(chunk)
+                if with_content:
+                    yield {**own, "chunk_index": chunk_index, "content": chunk}
+            facts = {"size_bytes": entry.file_size, "sha256": digest.hexdigest()}
+            entries.append({**own, **facts, "entry_index": index})
     except UNREADABLE as error:
-        yield {"error": f"{type(error).__name__}: {error!s:.200}"}
-        return
-    if not archive.infolist():
-        yield {}
-    for index, entry in enumerate(archive.infolist()):
-        yield {
-            "entry_index": index,
-            "entry_path": entry.orig_filename,
-            "size_bytes": entry.file_size,
-            "content": archive.read(entry) if with_content else None,
-        }
-
-
-def _verified(content: bytes | None) -> zipfile.ZipFile:
-    """Open an archive after checking every entry, holding no more than a buffer of it."""
-    archive = zipfile.ZipFile(io.BytesIO(content or b""), metadata_encoding=LEGACY_ENCODING)
-    # A cut-off upload can end in a whole nested archive, which must not pass for the upload.
-    if min((entry.header_offset for entry in archive.infolist()), default=archive.start_dir):
-        raise zipfile.BadZipFile("the archive does not begin where the upload does")
-    for entry in archive.infolist():
-        if entry.file_size > LARGEST_FILE:
-            raise OverflowError(f"{entry.filename!r} is too large for a row")
-        with archive.open(entry) as stream:
-            size = sum(map(len, iter(lambda: stream.read(1 << 20), b"")))
-        if size != entry.file_size:
-            raise zipfile.BadZipFile(f"{entry.filename!r} is shorter than declared")
-    return archive
+        entries = [{"error": f"{type(error).__name__}: {error!s:.200}"}]
+    yield from entries or [{}]
+
+
+def _inflated(
+    archive: zipfile.ZipFile, entry: zipfile.ZipInfo, chunk_bytes: int
+) -> Iterator[bytes]:
+    size = 0
+    with archive.open(entry) as stream:
+        while chunk := stream.read(chunk_bytes):
+            size += len(chunk)
+            yield chunk
+    if size != entry.file_size:
+        raise zipfile.BadZipFile(f"{entry.filename!r} is shorter than declared")
+
+
+def _files(batches: Batches) -> Iterator[dict]:
+    """From rows in file order, each file's row with its `chunks`, to be read before the next.
+
+    Chunks that no file's row precedes belong to overwritten files, and are passed over.
+    """
+
+    def chunks(file: dict, rows: Iterator[dict]) -> Iterator[bytes]:
+        size = 0
+        for index, copies in groupby(rows, itemgetter("chunk_index")):
+            if index is not None:
+                yield (chunk := next(copies)["content"])
+                size += len(chunk)
+        if size != file["size_bytes"]:
+            raise ValueError(f"only {size} bytes of {file['entry_path']!r} are stored")
+
+    every_row = (row for batch in batches for row in batch.to_pylist())
+    for _, rows in groupby(every_row, itemgetter("dst_path", "entry_path", "content_id")):
+        if (file := next(rows))["chunk_index"] is None:
+            yield {**file, "chunks": chunks(file, rows)}
 
 
 def write_files(batches: Batches, root: str) -> Iterator[pa.RecordBatch]:
     """Write each file at its `relative_path` below `root`, and list those that were refused."""
-    for batch in batches:
-        refused = []
-        for file in batch.to_pylist():
-            try:
-                _publish(f"{root}/{file['relative_path']}", [file["content"]])
-            except OSError as error:
-                if error.errno not in NAME_CONFLICTS:
-                    raise
-                refused.append((file["dst_path"], file["entry_path"], errno.errorcode[error.errno]))
-        yield from _batch(refused, "dst_path", "entry_path", "error")
-
-
-def write_parts(batches: Batches, parts_folder: str, part_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Compress sorted files into small archives: final ones for whole folders, else parts."""
-    written, before = [], None
-    for files, after in _parts(batches, part_bytes):
-        folder, archive, first_name, _ = files[0]
-        # At either end of its range a task cannot tell whether the folder goes on in another.
-        whole = before not in (None, folder) and after not in (None, folder)
-        path = archive if whole else f"{parts_folder}/{uuid.uuid4().hex}.zip"
-        buffer = io.BytesIO()
-        with zipfile.ZipFile(buffer, "w") as part:
-            for _, _, name, content in files:
+    for file in _files(batches):
+        try:
+            with _published(f"{root}/{file['relative_path']}") as target:
+                target.writelines(file["chunks"])
+        except OSError as error:
+            if error.errno not in NAME_CONFLICTS:
+                raise
+            refused = file["dst_path"], file["entry_path"], errno.errorcode[error.errno]
+            yield from _batch([refused], "dst_path", "entry_path", "error")
+
+
+def write_parts(batches: Batches, parts_folder: str) -> Iterator[pa.RecordBatch]:
+    """Compress each part of a folder into an archive: the final one if it is the only part."""
+    written = []
+    for part, files in groupby(_files(batches), itemgetter("dst_path", "archive", "part", "parts")):
+        folder, archive, number, count = part
+        path = archive if count == 1 else f"{parts_folder}/{uuid.uuid4().hex}.zip"
+        with _published(path) as target, zipfile.ZipFile(target, "w") as packed:
+            for file in files:
                 entry = zipfile.ZipInfo()
-                entry.filename, entry.external_attr = name, 0o100644 << 16
-                part.writestr(entry, content, zipfile.ZIP_DEFLATED)
-            entry_bytes = buffer.tell()
-        _publish(path, [buffer.getbuffer()])
-        written.append((folder, archive, first_name, path, entry_bytes))
-        before = folder
-    yield from _batch(written, "dst_path", "archive", "first_name", "path", "entry_bytes")
-
-
-def _parts(batches: Batches, part_bytes: int) -> Iterator[tuple[list[tuple], str | None]]:
-    """Runs of one folder's files that weigh about `part_bytes`, each with the folder after it."""
-    files, weight = [], 0
-    for batch in batches:
-        for file in zip(*(column.to_pylist() for column in batch.columns)):
-            folder, _, name, content = file
-            if files and (folder != files[0][0] or weight >= part_bytes):
-                yield files, folder
-                files, weight = [], 0
-            files.append(file)
-            weight += len(name) + len(content) + ENTRY_OVERHEAD
-    if files:
-        yield files, None
+                entry.filename, entry.file_size = file["entry_name"], file["size_bytes"]
+                entry.compress_type, entry.external_attr = zipfile.ZIP_DEFLATED, 0o100644 << 16
+                with packed.open(entry, "w") as stream:
+                    stream.writelines(file["chunks"])
+            written.append((folder, archive, number, path, target.tell()))
+    yield from _batch(written, "dst_path", "archive", "part", "path", "entry_bytes")
 
 
 def finish_archives(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Splice the archives that are still in parts, and tell where each part's entries now lie."""
+    """Splice the archives that are still in parts, and tell how many parts each had."""
     for batch in batches:
-        spans = []
+        finished = []
         for folder in batch.to_pylist():
-            archive, parts, start = folder["archive"], folder["parts"], 0
+            archive, parts = folder["archive"], folder["parts"]
             if parts[0]["path"] != archive:
-                _publish(archive, _spliced(parts) if parts[1:] else [_read(parts[0]["path"])])
-            for part in parts:
-                spans.append((folder["dst_path"], archive, start, part["entry_bytes"]))
-                start += part["entry_bytes"]
-        yield from _batch(spans, "dst_path", "archive", "start", "length")
+                with _published(archive) as target:
+                    target.writelines(_spliced(parts))
+            finished.append((folder["dst_path"], archive, len(parts)))
+        yield from _batch(finished, "dst_path", "archive", "parts")
 
 
 def _spliced(parts: list[dict]) -> Iterator[bytes]:
     """The parts' entries as they are, then one directory that points to their new offsets."""
     for part in parts:
-        yield _read(part["path"], 0, part["entry_bytes"])
+        with _opened(part["path"]) as source:
+            entries = source.get_stream(0, part["entry_bytes"])
+            yield from iter(partial(entries.read, COPY_BYTES), b"")
     start = count = size = 0
     for part in parts:
-        system, path = _locate(part["path"])
-        with system.open_input_file(path) as source, zipfile.ZipFile(source) as archive:
+        with _opened(part["path"]) as source, zipfile.ZipFile(source) as archive:
             records = [_directory_record(entry, start) for entry in archive.infolist()]
         yield b"".join(records)
         start += part["entry_bytes"]
@@ -212,19 +226,17 @@ def _directory_record(entry: zipfile.ZipInfo, shift: int) -> bytes:
     return header + name + extra
 
 
-def list_spans(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Inflate and check the entries in each span, and list their names, sizes and digests."""
-    for batch in batches:
-        for span in batch.to_pylist():
-            stream, found = io.BytesIO(_read(span["archive"], span["start"], span["length"])), []
-            while header := stream.read(struct.calcsize(LOCAL_HEADER)):
-                *_, crc, packed_size, _, name_size, extra_size = struct.unpack(LOCAL_HEADER, header)
-                name = stream.read(name_size + extra_size)[:name_size].decode()
-                data = zlib.decompress(stream.read(packed_size), -zlib.MAX_WBITS)
-                if zlib.crc32(data) != crc:
-                    raise zipfile.BadZipFile(f"{name!r} in {span['archive']} is damaged")
-                found.append((span["dst_path"], name, len(data), hashlib.sha256(data).hexdigest()))
-            yield from _batch(found, "dst_path", "entry_name", "size_bytes", "sha256")
+def list_shares(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Inflate and check one share of the entries that each archive's own directory names."""
+    for share in (row for batch in batches for row in batch.to_pylist()):
+        with _opened(share["archive"]) as source, zipfile.ZipFile(source) as archive:
+            entries, found = archive.infolist(), []
+            first, last = (len(entries) * (share["part"] + n) // share["parts"] for n in (0, 1))
+            for entry in entries[first:last]:
+                with archive.open(entry) as stream:
+                    digest = hashlib.file_digest(stream, "sha256").hexdigest()
+                    found.append((share["dst_path"], entry.orig_filename, stream.tell(), digest))
+        yield from _batch(found, "dst_path", "entry_name", "size_bytes", "sha256")
 
 
 def _batch(rows: list[tuple], *names: str) -> Iterator[pa.RecordBatch]:
@@ -238,23 +250,23 @@ def _locate(uri: str) -> tuple[FileSystem, str]:
     return system, f"{path}/{name}"
 
 
-def _read(uri: str, start: int = 0, length: int | None = None) -> bytes:
+def _opened(uri: str) -> BinaryIO:
     system, path = _locate(uri)
-    with system.open_input_file(path) as source:
-        return source.read_at(source.size() if length is None else length, start)
+    return system.open_input_file(path)
 
 
-def _publish(uri: str, chunks: Iterable[bytes]) -> None:
+@contextmanager
+def _published(uri: str) -> Iterator[BinaryIO]:
     """Write under a draft name first, so that a lost or repeated task leaves no half file."""
     system, path = _locate(uri)
     folder = path.rpartition("/")[0]
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
     system.create_dir(folder)
-    with system.open_output_stream(draft, compression=None) as target:
-        for chunk in chunks:
-            target.write(chunk)
     try:
+        with system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as target:
+            yield target
         system.move(draft, path)
-    except OSError:
-        system.delete_file(draft)
+    except Exception:
+        if system.get_file_info(draft).is_file:
+            system.delete_file(draft)
         raise

@@ -28,10 +28,10 @@ def archive_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_unpack_keep_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """All uploaded files, renamed where their path was already taken."""
-    return _unpacked(spark, data_dir).keep_duplicates().drop("content")
+    return _unpacked(spark, data_dir).keep_duplicates().drop("content_id")
 
 
 def archive_pack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack every destination folder into its own archive, and list what the archives hold."""
-    files = _unpacked(spark, data_dir).files("content")
-    return list_archives(pack_folders(files, f"{scratch_folder(spark, 'packed')}/archives"))
+    contents = _unpacked(spark, data_dir).contents()
+    return list_archives(pack_folders(contents, f"{scratch_folder(spark, 'packed')}/archives"))

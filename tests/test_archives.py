@@ -12,6 +12,7 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
+from kerbstone.archives.contents import Contents
 from kerbstone.archives.export import export_files
 from kerbstone.archives.pack import list_archives, pack_folders
 from kerbstone.archives.unpack import ArchiveStore, upload_report
@@ -147,7 +148,7 @@ def test_names_overwriting_and_quarantine(spark, tmp_path):
     earlier = (9, moment(days=-1), "in/box", zipped(("a", b"older")))
     store.unpack(frame(spark, "zip_uploads", [earlier]))
     assert_rows(
-        store.files("content").drop("dst_path"),
+        store.with_content(store.files("content_id")).drop("dst_path"),
         [("자료.txt", b"old style"), ("a", b"1"), ("A", b"2"), ("a..b", b"3")],
     )
     assert_rows(
@@ -161,7 +162,9 @@ def test_new_names_cannot_meet_uploaded_ones(spark, tmp_path):
     store = ArchiveStore(spark, str(tmp_path))
     for _ in range(2):
         store.unpack(uploads(spark, zipped(*((n, b"%d" % i) for i, n in enumerate(names)))))
-    stored = dict(rows_of(store.keep_duplicates().select("stored_path", "content")))
+    stored = dict(
+        rows_of(store.with_content(store.keep_duplicates()).select("stored_path", "content"))
+    )
     assert len(stored) == len(names)
     assert (stored["d.x/a.txt"], stored["d.x/a~~~2.txt"], stored[".rc~~~3"]) == (b"0", b"7", b"19")
 
@@ -178,7 +181,7 @@ def test_exported_files_stay_inside_the_output_folder(spark, tmp_path):
     }
     files = written + [(*path, b"x") for path in refused]
     rows = frame(spark, "dst_path string, entry_path string, content binary", files).coalesce(1)
-    left_out = export_files(rows, str(tmp_path / "out"))
+    left_out = export_files(Contents.of_small_files(rows), str(tmp_path / "out"))
     assert_rows(left_out, [(*path, error) for path, error in refused.items()])
     found = {path: path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
     assert found == {tmp_path / "out/box/자료 100%/a.gz": b"1", tmp_path / "out/box/b": b""}
@@ -190,12 +193,14 @@ def test_a_folder_spread_over_tasks_becomes_one_standard_archive(spark, tmp_path
     files += [(f"{parent}/f{n}", "empty", b"") for parent in ("a", "../..") for n in range(40)]
     rows = frame(spark, "dst_path string, entry_path string, content binary", files)
     output = tmp_path / "packed 100%"
-    spans = pack_folders(rows, str(output), part_bytes=5000)
+    packed = pack_folders(Contents.of_small_files(rows), str(output), part_bytes=5000)
     expected = [(folder, f"{folder.split('/')[-1]}/{name}", data) for folder, name, data in files]
-    assert spans.where("dst_path = 'up/큰'").count() > 10
-    assert_rows(list_archives(spans), [(*row[:2], len(row[2]), digest(row[2])) for row in expected])
+    assert packed.where("dst_path = 'up/큰'").first().parts > 10
+    assert_rows(
+        list_archives(packed), [(*row[:2], len(row[2]), digest(row[2])) for row in expected]
+    )
     found = []
-    for folder, path in spans.select("dst_path", "archive").distinct().collect():
+    for folder, path in packed.select("dst_path", "archive").collect():
         with zipfile.ZipFile(output / Path(path).name) as archive:
             found += [(folder, name, archive.read(name)) for name in archive.namelist()]
             by_java = spark._jvm.java.util.zip.ZipFile(archive.filename)
@@ -204,4 +209,42 @@ def test_a_folder_spread_over_tasks_becomes_one_standard_archive(spark, tmp_path
     assert sorted(found) == sorted(expected)
     assert len(list(tmp_path.rglob("*"))) == 1 + 81
     with pytest.raises(FileExistsError):
-        pack_folders(rows, str(output))
+        pack_folders(Contents.of_small_files(rows), str(output))
+
+
+def test_a_file_of_many_chunks_is_unpacked_exported_and_packed_again(spark, tmp_path):
+    large, older = Random(3).randbytes(50_001), Random(4).randbytes(60_000)
+    upload = zipped(("large", large), ("small", b"x"), method=zipfile.ZIP_DEFLATED)
+    # Damaged on purpose, and only after its first entry's chunks have been stored.
+    damaged = zipped(("large", older), ("late", b"second")).replace(b"second", b"secomd")
+    store = ArchiveStore(spark, str(tmp_path / "store"))
+    for _ in range(2):
+        store.unpack(uploads(spark, zipped(("large", older)), upload, damaged), chunk_bytes=1000)
+    assert store.contents().chunks.selectExpr("max(length(content))").first() == (1000,)
+    expected = [("large", len(large), digest(large)), ("small", 1, digest(b"x"))]
+    assert_rows(store.files("size_bytes", "sha256").drop("dst_path"), expected)
+    assert export_files(store.contents(), str(tmp_path / "tree")).isEmpty()
+    assert (tmp_path / "tree/in/box/large").read_bytes() == large
+    listing = list_archives(
+        pack_folders(store.contents(), str(tmp_path / "packed"), part_bytes=9000)
+    )
+    assert_rows(listing, [("in/box", f"box/{name}", *facts) for name, *facts in expected])
+
+
+def test_an_entry_too_large_for_any_row_is_reported_like_the_others(spark):
+    buffer, megabyte = io.BytesIO(), bytes(1 << 20)
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+        archive.writestr("small.txt", "x")
+        with archive.open("large", "w", force_zip64=True) as stream:
+            stream.writelines([megabyte] * 2049)
+    report = upload_report(uploads(spark, buffer.getvalue()))
+    assert_rows(report, [(0, "success", 2, 0, 0, (2049 << 20) + 1)])
+
+
+def test_the_listing_fails_on_an_archive_whose_directory_is_damaged(spark, tmp_path):
+    rows = frame(spark, "dst_path string, entry_path string, content binary", [("box", "a", b"1")])
+    packed = pack_folders(Contents.of_small_files(rows), str(tmp_path / "packed"))
+    (archive,) = (tmp_path / "packed").iterdir()
+    archive.write_bytes(archive.read_bytes().replace(b"PK\1\2", b"PK\0\0"))
+    with pytest.raises(Exception, match="BadZipFile"):
+        list_archives(packed).collect()
