@@ -42,10 +42,10 @@ def subscription_periods(log: DataFrame) -> DataFrame:
 def fan_out(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """One delivery per routed message and watcher; a popular device is spread over many tasks."""
     return grid_join(
-        messages.select("record_id", "device_id", "name", "payload"),
+        messages.select("topic", "record_id", "device_id", "name", "payload"),
         subscriptions.select("user_id", "device_id"),
         ["device_id"],
-    ).select("record_id", "user_id", "device_id", "name", "payload")
+    ).select("topic", "record_id", "user_id", "device_id", "name", "payload")
 
 
 def replay_deliveries(messages: DataFrame, log: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.features.registry import KEY, TIME, VIEWS, FeatureView, ViewRows
-from kerbstone.functions.times import as_utc, at
+from kerbstone.features.registry import KEY, TIME, VIEWS, WINDOW, FeatureView, ViewRows
+from kerbstone.functions.times import as_utc, at, floor_instant, micros, within
 from kerbstone.operators.latest import latest_per_key
 from kerbstone.session import concurrently
 from kerbstone.sources.stored import Commit, KeyedTable, Table
@@ -20,12 +20,17 @@ from kerbstone.vehicles.readings import only_vehicles
 
 log = logging.getLogger(__name__)
 
+# A first and a last instant, both included; `None` leaves that end open.
+Span = tuple[datetime | None, datetime | None]
+ALL_TIME = (None, None)
+
 
 class OfflineStore:
     """Views filed by build date and sorted by vehicle and time.
 
     A build replaces what earlier builds of the same date stored for its own vehicles, and nothing
-    else. Builds of different dates overlap, and readers get each row from the newest.
+    else. Builds of different dates overlap, and readers get each row from the newest, except that
+    a window which a build's bounds cut short never replaces a whole one.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -48,11 +53,26 @@ class OfflineStore:
         rows: DataFrame,
         built_at: datetime,
         vehicles: Sequence[str] | None = None,
+        span: Span = ALL_TIME,
     ) -> None:
-        """Store one build of a view for `vehicles`, or for the whole fleet."""
+        """Store one build of a view for `vehicles`, or the whole fleet, from the data of `span`."""
         build_date = as_utc(built_at).date()
-        stamped = rows.withColumns({"built_at": at(built_at), "build_date": F.lit(build_date)})
-        scope = {"build_date": build_date.isoformat(), "vehicles": vehicles}
+        start, end = (bound and floor_instant(bound, WINDOW) for bound in span)
+        cut = [
+            at(edge) for edge, bound in zip((start, end), span) if edge and edge != as_utc(bound)
+        ]
+        stamped = rows.withColumns(
+            {
+                "whole": ~F.col(TIME).isin(cut) if cut and not view.uri else F.lit(True),
+                "built_at": at(built_at),
+                "build_date": F.lit(build_date),
+            }
+        )
+        scope = {
+            "build_date": build_date.isoformat(),
+            "vehicles": vehicles,
+            "span": [bound and micros(bound) for bound in (start, span[1])],
+        }
         self._table(view).append(only_vehicles(stamped, vehicles), note=json.dumps(scope))
 
     def read(
@@ -61,26 +81,32 @@ class OfflineStore:
         vehicles: Sequence[str] | None = None,
         build_date: date | None = None,
         skip_files: Sequence[str] = (),
+        span: Span = ALL_TIME,
     ) -> DataFrame:
-        """The view's rows, each from its newest build, with `built_at` and a count of `builds`."""
-        builds = self._current_builds(view, build_date)
+        """The view's rows in `span`, each from its newest build, with `built_at` and its `builds`.
+
+        Builds that lie outside the span are not opened.
+        """
+        builds = self._current_builds(view, build_date, span)
         rows = self._table(view).scan(list(builds))
         if skip_files:
             rows = rows.where(~F.col("_metadata.file_path").isin(list(skip_files)))
         for commit, rebuilt in builds.items():
             if rebuilt:
                 rows = rows.where((F.col("commit") != commit.number) | ~F.col(KEY).isin(rebuilt))
-        rows = only_vehicles(rows, vehicles).select(*view.columns, "built_at")
+        rows = only_vehicles(rows.where(within(TIME, *span)), vehicles)
         if len(builds) <= 1:
-            return rows.selectExpr("*", "1 AS builds")
-        merged = latest_per_key(rows, view.row_key, ["built_at"], count_as="builds")
-        return merged.withColumn("builds", F.expr("int(builds)"))
+            return rows.selectExpr(*view.columns, "built_at", "1 AS builds")
+        order = ["whole", "built_at"]
+        merged = latest_per_key(rows.select(*view.columns, *order), view.row_key, order, "builds")
+        return merged.selectExpr(*view.columns, "built_at", "int(builds) AS builds")
 
     def views(
         self,
         views: Iterable[FeatureView] = VIEWS,
         vehicles: Sequence[str] | None = None,
         *,
+        span: Span = ALL_TIME,
         skip_unreadable: bool = False,
     ) -> ViewRows:
         """Several views at once. Damaged files fail the job unless they are to be skipped.
@@ -89,52 +115,59 @@ class OfflineStore:
         would silently return part of a damaged file.
         """
         views = tuple(views)
-        skipped = self.unreadable_files(views) if skip_unreadable else []
+        skipped = self.unreadable_files(views, span) if skip_unreadable else []
         for path in skipped:
             log.warning("skipping unreadable feature file %s", path)
         return {
-            view: self.read(view, vehicles, skip_files=skipped).select(*view.columns)
+            view: self.read(view, vehicles, skip_files=skipped, span=span).select(*view.columns)
             for view in views
         }
 
-    def unreadable_files(self, views: Iterable[FeatureView] = VIEWS) -> list[str]:
-        """The files of these views that cannot be decoded to their last row."""
+    def unreadable_files(
+        self, views: Iterable[FeatureView] = VIEWS, span: Span = ALL_TIME
+    ) -> list[str]:
+        """Of the builds that reach into `span`, the files that cannot be decoded to their end."""
         probes = [
-            partial(self._table(view).unreadable_files, list(self._current_builds(view)))
+            partial(self._table(view).unreadable_files, list(self._current_builds(view, span=span)))
             for view in views
         ]
         return [path for found in concurrently(self.spark, *probes) for path in found]
 
     def superseded(self, view: FeatureView) -> list[str]:
         """The folders of builds that reruns have replaced; a retention policy may expire them."""
-        current = self._current_builds(view)
-        return [commit.path for commit in self._table(view).commits() if commit not in current]
+        table, current = self._table(view), self._current_builds(view)
+        return [table.folder(commit) for commit in table.commits() if commit not in current]
 
     def _table(self, view: FeatureView) -> Table:
         return Table(
             self.spark,
             f"{self.path}/{view.name}",
-            f"{view.schema}, built_at timestamp, build_date date",
+            f"{view.schema}, whole boolean, built_at timestamp, build_date date",
             partition_by=["build_date"],
             sort_by=[KEY, TIME],
         )
 
     def _current_builds(
-        self, view: FeatureView, build_date: date | None = None
+        self, view: FeatureView, build_date: date | None = None, span: Span = ALL_TIME
     ) -> dict[Commit, list[str]]:
         """The builds that still count, each with the vehicles rebuilt since on the same date."""
-        table = self._table(view)
         builds: dict[Commit, list[str]] = {}
         rebuilt: dict[str, list[str]] = {}
         wholly_rebuilt: set[str] = set()
-        for commit in reversed(table.commits()):
-            scope = json.loads(table.note(commit))
+        for commit in reversed(self._table(view).commits()):
+            scope = json.loads(commit.note)
             day = scope["build_date"]
             if day in wholly_rebuilt or (build_date and day != build_date.isoformat()):
                 continue
-            builds[commit] = rebuilt.get(day, [])
+            if _overlap(scope["span"], [bound and micros(bound) for bound in span]):
+                builds[commit] = rebuilt.get(day, [])
             if scope["vehicles"] is None:
                 wholly_rebuilt.add(day)
             else:
-                rebuilt[day] = [*builds[commit], *scope["vehicles"]]
+                rebuilt[day] = [*rebuilt.get(day, []), *scope["vehicles"]]
         return builds
+
+
+def _overlap(one: Sequence[int | None], other: Sequence[int | None]) -> bool:
+    facing = (one[0], other[1]), (other[0], one[1])
+    return all(start is None or end is None or start <= end for start, end in facing)

@@ -40,6 +40,8 @@ GAUGES = {
 PSEUDO_TYPES = ("tmpfs", "devtmpfs", "overlay", "squashfs", "fuse.lxcfs")
 PSEUDO_MOUNTS = ("/run", "/snap", "/var/lib/docker/overlay2")
 
+IN_TREND = f"metric = '{GAUGES['disk_available']}'"
+
 _EVAL_MINUTES = f"explode(sequence(minute, minute + {LOOK_BACK_MINUTES - 1})) AS eval_minute"
 _IS_DISK = f"metric IN ('{GAUGES['disk_available']}', '{GAUGES['disk_size']}')"
 _IS_PSEUDO = " OR ".join(
@@ -56,7 +58,7 @@ def monitored(samples: DataFrame) -> DataFrame:
 
 def last_seen_at() -> Column:
     """The time at which a sample drops out of the last signal that uses it."""
-    in_trend = F.when(F.col("metric") == GAUGES["disk_available"], shifted("ts", TREND_WINDOW))
+    in_trend = F.when(F.expr(IN_TREND), shifted("ts", TREND_WINDOW))
     return in_trend.otherwise(shifted("ts", LOOK_BACK_MINUTES * MINUTE))
 
 

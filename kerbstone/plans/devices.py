@@ -18,7 +18,7 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_route_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume all device topics and route each value, wrapped in its name, to its device."""
     job = DeviceRouter(spark, scratch_folder(spark, "routing"))
-    return job.run(stream_table(spark, data_dir, "device_records", spread=True))
+    return job.run(stream_table(spark, data_dir, "device_records", spread=True)).drop("topic")
 
 
 def device_route_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def subscription_fanout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver each streaming message to everyone who watches its device."""
     watching = checkpointed(subscription_current(spark, data_dir))
     job = SubscriptionFanOut(spark, scratch_folder(spark, "deliveries"), watching)
-    return job.run(stream_table(spark, data_dir, "device_records", spread=True))
+    return job.run(stream_table(spark, data_dir, "device_records", spread=True)).drop("topic")
 
 
 def subscription_delivery_replay(spark: SparkSession, data_dir: str) -> DataFrame:

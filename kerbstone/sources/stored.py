@@ -1,17 +1,19 @@
 """Parquet folders that jobs can append to, upsert into and replace without ever deleting.
 
-Every write goes to a folder of its own, `commit=<number>.<label>.<attempt>`, and counts only once
-its marker file exists. A job that dies midway therefore leaves the table as it was, on object
-stores too, and a reader is never left with files pulled from under it. Writing a label twice does
-nothing, which makes replayed micro-batches harmless. A table has one writer at a time.
+Every write goes to a folder of its own, and counts only once a numbered version file lists it among
+the table's folders. A job that dies midway therefore leaves the table as it was, on object stores
+too, and a reader is never left with files pulled from under it. Writing a label twice does nothing,
+which makes replayed micro-batches harmless. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import re
+import json
 import uuid
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,17 +23,22 @@ from pyspark.sql.types import StructType
 from kerbstone.operators.latest import latest_per_key
 from kerbstone.sources import files
 
-MARKER = "_COMMITTED"
-SNAPSHOT = "snapshot"
+# So many writes of one tier are merged into one of the next. The top tier, a day or two of
+# micro-batches, is left alone, so a row is rewritten a few times and then never again.
+MERGE_WIDTH = 8
+TOP_TIER = 4
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class Commit:
-    """One finished write."""
+    """One finished write: its folder's name, its size in bytes, and how often it was merged."""
 
     number: int
-    label: str
-    path: str
+    label: str | None
+    folder: str
+    size: int
+    tier: int
+    note: str
 
 
 @dataclass(frozen=True)
@@ -51,47 +58,60 @@ class Table:
     sort_by: Sequence[str] = ()
     gather: bool = False
 
-    def history(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        commits = []
-        for marker in files.glob(self.spark, f"{files.literal(self.path)}/commit=*/{MARKER}"):
-            folder = marker.rpartition("/")[0]
-            number, label, _ = folder.rpartition("commit=")[2].split(".")
-            commits.append(Commit(int(number), label, folder))
-        return sorted(commits)
-
     def commits(self) -> list[Commit]:
-        """The writes that make up the table now: the last snapshot and all after it."""
-        history = self.history()
-        first = max((i for i, commit in enumerate(history) if commit.label == SNAPSHOT), default=0)
-        return history[first:]
+        """The writes that make up the table now, oldest first; found without listing any folder."""
+
+        def unwritten(number: int) -> bool:
+            return not files.exists(self.spark, self._version(number))
+
+        beyond = 0
+        while not unwritten(beyond):
+            beyond = 2 * beyond + 1
+        if not beyond:
+            return []
+        latest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=unwritten) - 1
+        listed = json.loads(files.read_text(self.spark, self._version(latest)))
+        return [Commit(**fields) for fields in listed]
+
+    def folder(self, commit: Commit) -> str:
+        """Where a write's files lie."""
+        return f"{self.path}/{commit.folder}"
 
     def superseded(self) -> list[str]:
-        """Folders whose data files no new reader needs; a retention policy may expire them."""
-        current = set(self.commits())
-        return [commit.path for commit in self.history() if commit not in current]
+        """Folders that no new reader needs; a retention policy may expire them."""
+        current = {commit.folder for commit in self.commits()}
+        written = files.glob(self.spark, f"{files.literal(self.path)}/commit=*")
+        names = {path.rpartition("/")[2] for path in written} - current
+        return [f"{self.path}/{name}" for name in sorted(names) if name < max(current, default="")]
 
     def append(self, rows: DataFrame, label: str | None = None, note: str = "") -> Commit:
-        """Add rows, unless a write with this `label` has finished before."""
-        history = self.history()
-        done = next((commit for commit in history if commit.label == label), None)
-        return done or self._commit(rows, history, label or "rows", note)
+        """Add rows, unless a write with this `label` has finished and not been merged since."""
+        commits = self.commits()
+        done = next((commit for commit in commits if label and commit.label == label), None)
+        return done or self._commit(rows, commits, kept=commits, label=label, note=note)
 
     def replace(self, rows: DataFrame) -> Commit:
         """Make `rows` the table's whole content."""
-        return self._commit(rows, self.history(), SNAPSHOT, note="")
+        return self._commit(rows, self.commits(), kept=[], tier=TOP_TIER)
 
     def compact(self) -> Commit:
-        """Rewrite the current content as one snapshot, after many small commits."""
+        """Rewrite the whole content as one write."""
         return self.replace(self.read())
 
-    def note(self, commit: Commit) -> str:
-        """The note that was stored with a write."""
-        return files.read_text(self.spark, f"{commit.path}/{MARKER}")
+    def merge_small_writes(self, pending_label: str | None = None) -> None:
+        """Merge the latest writes if there are enough, unless the last may still be replayed."""
+        commits = self.commits()
+        while len(commits) >= MERGE_WIDTH:
+            kept, small = commits[:-MERGE_WIDTH], commits[-MERGE_WIDTH:]
+            is_pending = pending_label and small[-1].label == pending_label
+            if is_pending or not small[0].tier == small[-1].tier < TOP_TIER:
+                return
+            merged = self._commit(self._content(small), commits, kept, tier=small[0].tier + 1)
+            commits = [*kept, merged]
 
     def read(self) -> DataFrame:
         """The table's rows."""
-        return self.scan(self.commits()).drop("commit")
+        return self._content(self.commits())
 
     def read_partitions(self, values: Iterable[object]) -> DataFrame:
         """Everything written under some values of the first partition column.
@@ -99,22 +119,19 @@ class Table:
         The files of all other partitions are not even listed.
         """
         names = ",".join(files.literal(str(value)) for value in values)
-        pattern = f"{files.literal(self.path)}/commit=*/{self.partition_by[0]}={{{names}}}"
-        current = {commit.path for commit in self.commits()}
-        found = files.glob(self.spark, pattern) if names else []
-        folders = [folder for folder in found if folder.rpartition("/")[0] in current]
+        folders = self._partitions(self.commits(), f"{{{names}}}") if names else []
         return self._load(folders).drop("commit")
 
     def scan(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows of the given writes, each with its write's number as `commit`."""
-        return self._load([commit.path for commit in commits])
+        return self._load(list(map(self.folder, commits)))
 
     def unreadable_files(self, commits: Sequence[Commit]) -> list[str]:
         """The files that have no footer, or that decode to fewer rows than it promises.
 
         One name per file is collected, which is no more than planning the scan already holds.
         """
-        rows = self._load([commit.path for commit in commits], ignoreCorruptFiles="true")
+        rows = self._load(list(map(self.folder, commits)), ignoreCorruptFiles="true")
         promised = rows.selectExpr("_metadata.file_path", "1 AS missing", "0L AS digest")
         # The digest is only there to make Spark decode every column.
         digest = f"xxhash64({', '.join(self.columns)})"
@@ -135,27 +152,47 @@ class Table:
         rows = reader.parquet(*map(files.literal, folders))
         return rows.selectExpr(*self.columns, "int(substring_index(commit, '.', 1)) AS commit")
 
-    def _commit(self, rows: DataFrame, history: list[Commit], label: str, note: str) -> Commit:
-        if not re.fullmatch(r"[A-Za-z0-9_-]+", label):
-            raise ValueError(f"{label!r} cannot be part of a folder name")
-        number = history[-1].number + 1 if history else 0
-        folder = f"{self.path}/commit={number:09d}.{label}.{uuid.uuid4().hex[:12]}"
+    def _content(self, commits: Sequence[Commit]) -> DataFrame:
+        return self.scan(commits).drop("commit")
+
+    def _partitions(self, commits: Sequence[Commit], pattern: str) -> list[str]:
+        inside = f"{self.partition_by[0]}={pattern}"
+        patterns = [f"{files.literal(self.folder(commit))}/{inside}" for commit in commits]
+        return [folder for each in patterns for folder in files.glob(self.spark, each)]
+
+    def _version(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:09d}.json"
+
+    def _commit(
+        self,
+        rows: DataFrame,
+        before: Sequence[Commit],
+        kept: Sequence[Commit],
+        label: str | None = None,
+        tier: int = 0,
+        note: str = "",
+    ) -> Commit:
+        number = before[-1].number + 1 if before else 0
+        name = f"commit={number:09d}.{uuid.uuid4().hex[:12]}"
         rows = rows.selectExpr(*self.columns)
         if self.gather:
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        rows.write.partitionBy(*self.partition_by).parquet(folder)
-        files.write_text(self.spark, f"{folder}/{MARKER}", note)
-        return Commit(number, label, files.qualified(self.spark, folder))
+        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{name}")
+        _, size = files.extent(self.spark, f"{self.path}/{name}")
+        commit = Commit(number, label, name, size, tier, note)
+        listed = json.dumps([asdict(each) for each in (*kept, commit)])
+        files.write_text(self.spark, self._version(number), listed)
+        return commit
 
 
 @dataclass(frozen=True, kw_only=True)
 class KeyedTable(Table):
     """A table with one row per key: the greatest by `newest_by`, then the last written.
 
-    An upsert only writes its own rows, so its cost doesn't grow with the table. Readers merge
-    the writes since the last `compact`.
+    An upsert only writes its own rows, so its cost doesn't grow with the table. Readers pick the
+    winners, except in partitions that lie wholly in one merged write.
     """
 
     keys: Sequence[str]
@@ -167,11 +204,32 @@ class KeyedTable(Table):
 
     def read(self, *columns: str) -> DataFrame:
         """The winning row of every key. Only the `columns` asked for are read and shuffled."""
-        wanted = columns or self.columns
-        commits = self.commits()
-        rows = self.scan(commits)
-        if any(commit.label != SNAPSHOT for commit in commits):
-            order = [*self.newest_by, "commit"]
-            needed = dict.fromkeys([*wanted, *self.keys, *order])
-            rows = latest_per_key(rows.selectExpr(*needed), self.keys, order)
-        return rows.selectExpr(*wanted)
+        return self._content(self.commits(), columns)
+
+    def _content(self, commits: Sequence[Commit], columns: Sequence[str] = ()) -> DataFrame:
+        wanted, rows = columns or self.columns, self.scan(commits)
+        if len(commits) <= 1 and all(commit.tier for commit in commits):
+            return rows.selectExpr(*wanted)
+        order = [*self.newest_by, "commit"]
+        needed = dict.fromkeys([*wanted, *self.keys, *order])
+
+        def winners(contested: DataFrame) -> DataFrame:
+            latest = latest_per_key(contested.selectExpr(*needed), self.keys, order)
+            return latest.selectExpr(*wanted)
+
+        if not (settled := self._settled_partitions(commits)):
+            return winners(rows)
+        is_settled = F.col(self.partition_by[0]).cast("string").isin(settled).eqNullSafe(True)
+        return rows.where(is_settled).selectExpr(*wanted).union(winners(rows.where(~is_settled)))
+
+    def _settled_partitions(self, commits: Sequence[Commit]) -> list[str]:
+        merged = {commit.folder for commit in commits if commit.tier}
+        if not (merged and self.partition_by and self.partition_by[0] in self.keys):
+            return []
+        places = [folder.split("/")[-2:] for folder in self._partitions(commits, "*")]
+        writes = Counter(partition for _, partition in places)
+        return [
+            name.partition("=")[2]
+            for write, name in places
+            if write in merged and writes[name] == 1
+        ]

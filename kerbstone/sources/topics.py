@@ -8,6 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.sources import files
 
+# A backlog is worked off in micro-batches of this size; the rest waits for the next one.
+RECORDS_PER_BATCH = 5_000_000
+BYTES_PER_BATCH = 4 << 30
+# By default a file stream ignores files that are a week older than its newest.
+ANY_AGE = "36500d"
+
+MESSAGE_SCHEMA = "message_key string, value string"
+
 # Unique within a topic, and in offset order within each of its partitions.
 _POSITION = "shiftleft(bigint(partition), 48) + offset"
 
@@ -17,6 +25,7 @@ class FolderTopic:
     """Messages as UTF-8 JSON lines in a folder."""
 
     path: str
+    bytes_per_batch: int = BYTES_PER_BATCH
 
     def publish(self, messages: DataFrame) -> None:
         """Append rows of `message_key` and `value`."""
@@ -24,9 +33,15 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages, from the earliest."""
-        reader = spark.readStream.schema("message_key string, value string")
+        limits = {"maxBytesPerTrigger": self.bytes_per_batch, "maxFileAge": ANY_AGE}
+        reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**limits)
         return reader.json(files.literal(self.path))
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The messages that the topic holds now."""
+        folders = [files.literal(self.path)] if files.exists(spark, self.path) else []
+        return spark.read.schema(MESSAGE_SCHEMA).json(folders)
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -35,12 +50,14 @@ class KafkaTopic:
     servers: str
     name: str
     is_pattern: bool = False
+    records_per_batch: int = RECORDS_PER_BATCH
 
     def reader_options(self) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribePattern" if self.is_pattern else "subscribe": self.name,
             "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": str(self.records_per_batch),
         }
 
     def writer_options(self) -> dict[str, str]:
@@ -57,6 +74,14 @@ class KafkaTopic:
         """The raw records as a stream, from the earliest."""
         return spark.readStream.format("kafka").options(**self.reader_options()).load()
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The messages that the topic holds now."""
+        records = spark.read.format("kafka").options(**self.reader_options()).load()
+        return as_vehicle_messages(records).select("message_key", "value")
+
+
+Topic = FolderTopic | KafkaTopic
+
 
 def as_vehicle_messages(records: DataFrame) -> DataFrame:
     """Kafka records of one topic in the shape of the `vehicle_messages` table."""
@@ -69,9 +94,13 @@ def as_vehicle_messages(records: DataFrame) -> DataFrame:
 
 
 def as_device_records(records: DataFrame) -> DataFrame:
-    """Kafka records in the shape of the `device_records` table; ids are unique per topic."""
+    """Kafka records in the shape of the `device_records` table.
+
+    A record is identified by its `topic` and `record_id` together. Each topic counts from an origin
+    of its own, so that ids hardly ever meet across topics either.
+    """
     return records.selectExpr(
-        f"{_POSITION} AS record_id",
+        f"shiftrightunsigned(xxhash64(topic), 2) + {_POSITION} AS record_id",
         "timestamp AS ts",
         "topic",
         "string(key) AS record_key",

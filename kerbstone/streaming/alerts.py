@@ -2,65 +2,110 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.functions.times import HOUR, bucket_number
+from kerbstone.functions.times import MINUTE, bucket_number
 from kerbstone.monitoring.rules import ALERT, RULES, AlertRule, evaluate
-from kerbstone.monitoring.signals import TREND_WINDOW, last_seen_at, monitored
+from kerbstone.monitoring.signals import (
+    IN_TREND,
+    LOOK_BACK_MINUTES,
+    TREND_WINDOW,
+    last_seen_at,
+    monitored,
+)
 from kerbstone.monitoring.states import CHANGE_SCHEMA, state_changes
 from kerbstone.operators.latest import latest_per_key
 from kerbstone.operators.skew import Lookup
+from kerbstone.session import concurrently
 from kerbstone.sources.inputs import SCHEMAS
 from kerbstone.sources.stored import KeyedTable
-from kerbstone.streaming.arrivals import ArrivalLog
+from kerbstone.streaming.arrivals import ArrivalLog, bucket_of
 from kerbstone.streaming.job import StreamJob
 
+PERIOD = 10 * MINUTE
+
 
 class AlertStateStream(StreamJob):
     """Rewinds each host to its earliest new sample and replays its alerts from there.
 
-    The stored history is also the state: an alert resumes from its last change before that
-    point. For samples that come on time the rewind is short. Changes that a late sample undoes
-    are withdrawn by storing them again without a state.
+    For samples that come on time the rewind is short: a few minutes of most metrics, six hours of
+    free disk space, and each alert resumes from its current state. Only a late sample opens the
+    history, and only its own host's bucket. Changes that it undoes are withdrawn by storing them
+    again without a state.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: Sequence[AlertRule] = RULES):
         super().__init__(spark, path)
         self.rules = rules
-        self.log = ArrivalLog(
-            spark, f"{path}/samples", SCHEMAS["metric_samples"], periods_per_folder=2
+        self.trend_log, self.other_log = (
+            ArrivalLog(spark, f"{path}/{name}", SCHEMAS["metric_samples"], "instance", 36)
+            for name in ("trend_samples", "other_samples")
         )
         self.history = KeyedTable(
-            spark, f"{path}/history", CHANGE_SCHEMA, keys=[*ALERT, "changed_at"]
+            spark,
+            f"{path}/history",
+            f"{CHANGE_SCHEMA}, bucket int",
+            sort_by=["bucket"],
+            keys=["bucket", *ALERT, "changed_at"],
         )
+        self.current = KeyedTable(spark, f"{path}/current", CHANGE_SCHEMA, keys=ALERT)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return monitored(stream).withColumn("period", bucket_number("ts", HOUR))
+        return monitored(stream).withColumn("period", bucket_number("ts", PERIOD))
 
     def handle(self, batch: DataFrame, label: str) -> None:
-        earliest = self.log.add(batch, label).groupBy("instance").agg(F.expr("min(ts) rewind_to"))
-        rewinds = Lookup(earliest, ["instance"])
-        (first_hour,) = rewinds.rows.select(F.min(bucket_number("rewind_to", HOUR))).first()
-        if first_hour is None:
-            return
-
-        logged = self.log.since(first_hour - math.ceil(TREND_WINDOW / HOUR))
+        earliest = batch.groupBy("instance").agg(F.expr("min(ts) AS rewind_to"))
+        rewinds, *_ = concurrently(
+            self.spark,
+            partial(Lookup, earliest, ["instance"]),
+            partial(self.trend_log.add, batch.where(IN_TREND), label),
+            partial(self.other_log.add, batch.where(f"NOT {IN_TREND}"), label),
+        )
+        logged = self._logged(self.trend_log, rewinds, TREND_WINDOW).union(
+            self._logged(self.other_log, rewinds, LOOK_BACK_MINUTES * MINUTE)
+        )
         still_seen = last_seen_at() > F.col("rewind_to")
         samples = rewinds.attach(logged, spread_by=["ts"]).where(still_seen)
         evaluations = rewinds.attach(evaluate(samples, self.rules), spread_by=["eval_ts"])
 
-        past = rewinds.attach(self.result(), spread_by=["changed_at"])
+        past = self._past_changes(rewinds)
         resume_from = latest_per_key(past.where("changed_at < rewind_to"), ALERT, ["changed_at"])
         changes = state_changes(evaluations.where("eval_ts >= rewind_to"), self.rules, resume_from)
 
         # Every stored change since the rewind is withdrawn, unless the replay has it again.
-        withdrawn = past.where("changed_at >= rewind_to").select(*self.history.keys)
+        change = [*ALERT, "changed_at"]
+        withdrawn = past.where("changed_at >= rewind_to").select(*change)
         revised = changes.unionByName(withdrawn, allowMissingColumns=True)
-        self.history.upsert(latest_per_key(revised, self.history.keys, ["to_state"]), label)
+        revised = latest_per_key(revised, change, ["to_state"])
+        commit = self.history.upsert(revised.withColumn("bucket", bucket_of("instance")), label)
+
+        # An alert whose changes were all withdrawn is left with a row without a state.
+        known = self.history.scan([commit]).unionByName(resume_from, allowMissingColumns=True)
+        last_standing = latest_per_key(known, ALERT, ["isnotnull(to_state)", "changed_at"])
+        self.current.upsert(last_standing, label)
 
     def result(self) -> DataFrame:
-        return self.history.read().where("to_state IS NOT NULL")
+        return self.history.read().where("to_state IS NOT NULL").drop("bucket")
+
+    def current_states(self) -> DataFrame:
+        """Each alert's last change, for those that ever left Normal."""
+        return self.current.read().where("to_state IS NOT NULL")
+
+    def _logged(self, log: ArrivalLog, rewinds: Lookup, look_back: timedelta) -> DataFrame:
+        first_period = bucket_number("rewind_to", PERIOD, offset=look_back)
+        own = IN_TREND if log is self.trend_log else f"NOT {IN_TREND}"
+        return log.since(rewinds.rows.withColumn("period", first_period)).where(own)
+
+    def _past_changes(self, rewinds: Lookup) -> DataFrame:
+        """For the rewound hosts, each alert's last change before the rewind and all later ones."""
+        current = rewinds.attach(self.current_states(), spread_by=["rule"])
+        undone = current.where("changed_at >= rewind_to").select(bucket_of("instance")).distinct()
+        if not (buckets := [bucket for (bucket,) in undone.collect()]):
+            return current
+        opened = self.history.read().where(F.col("bucket").isin(buckets) & F.isnotnull("to_state"))
+        return current.unionByName(rewinds.attach(opened.drop("bucket"), spread_by=["changed_at"]))

@@ -1,48 +1,85 @@
 """A stream's memory, for results that must absorb rows however late they come.
 
 A watermark would drop such rows, and a state store without one would hold the whole history on
-the executors. Here the history lies in Parquet, ordered by period of event time, and a micro-batch
-reads back only the periods that it touches.
+the executors. Here the history lies in Parquet, ordered by period of event time and by a hash
+bucket of the key. A micro-batch reads back only the buckets that it touches in each period, so one
+straggler doesn't cost an hour of the whole fleet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbstone.sources.stored import Table
 
+BUCKETS = 256
+
+# A log below this size is read whole, which is cheaper than finding out what could be skipped.
+PRUNE_FROM_BYTES = 32 << 20
+# So is the log for a batch that touches more periods than this, such as a backfill.
+MOST_PERIODS = 1024
+
+
+def bucket_of(key: str) -> Column:
+    """The hash bucket under which a key is filed."""
+    return F.expr(f"int(pmod(xxhash64({key}), {BUCKETS}))")
+
 
 class ArrivalLog(Table):
-    """Rows with a `period`: the number of the hour or day that their event time falls into.
+    """Rows with a `key` and a `period`: the number of the stretch that their event time falls into.
 
-    Neighbouring periods share a folder, where Parquet statistics tell them apart. Lookups are then
-    narrow, although a batch's stragglers don't leave a tiny file for every period.
+    Neighbouring periods share a folder, where Parquet statistics tell periods and buckets apart.
+    Lookups are then narrow, although stragglers don't leave a tiny file for every period. They may
+    return more than was asked for, so callers join the result with what they want.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, periods_per_folder: int):
-        columns = f"{schema}, period bigint, folder bigint"
-        super().__init__(spark, path, columns, ["folder"], sort_by=["period"], gather=True)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: str, periods_per_folder: int
+    ):
+        columns = f"{schema}, period bigint, bucket int, folder bigint"
+        super().__init__(
+            spark, path, columns, ["folder"], sort_by=["period", "bucket"], gather=True
+        )
+        self.key = key
         self.periods_per_folder = periods_per_folder
 
     def add(self, rows: DataFrame, label: str) -> DataFrame:
         """Log a micro-batch's rows, and return them as stored."""
-        filed = rows.selectExpr("*", f"floor(period / {self.periods_per_folder}) AS folder")
-        return self.scan([self.append(filed, label)]).drop("commit", "folder")
+        folder = F.expr(f"floor(period / {self.periods_per_folder})")
+        filed = rows.withColumns({"bucket": bucket_of(self.key), "folder": folder})
+        return self.scan([self.append(filed, label)]).drop("commit", "bucket", "folder")
 
     def add_unseen(self, rows: DataFrame, keys: Sequence[str], label: str) -> None:
-        """Log one row for each key that isn't logged yet. The keys must determine the period."""
+        """Log one row per value of `keys` not logged yet. They must determine key and period."""
         keys = list(keys)
         self.add(rows.dropDuplicates(keys).join(self.around(rows), keys, "left_anti"), label)
 
     def around(self, rows: DataFrame) -> DataFrame:
-        """Everything logged in the periods of `rows`; the calendar bounds how many those are."""
-        periods = sorted(period for (period,) in rows.select("period").distinct().collect())
-        logged = self.read_partitions({period // self.periods_per_folder for period in periods})
-        return logged.where(f"period IN ({', '.join(map(str, periods)) or 'NULL'})").drop("folder")
-
-    def since(self, period: int) -> DataFrame:
-        """Everything logged in this period and all later ones."""
-        later = f"folder >= {period // self.periods_per_folder} AND period >= {period}"
-        return self.read().where(later).drop("folder")
+        """What is logged for each of the rows' keys in its period."""
+        return self._look_up(rows.select("period", bucket_of(self.key).alias("bucket")), "=")
+
+    def since(self, rows: DataFrame) -> DataFrame:
+        """What is logged for each of the rows' keys in its period and all later ones."""
+        starts = rows.groupBy(bucket_of(self.key).alias("bucket")).agg(F.expr("min(period) period"))
+        return self._look_up(starts, ">=")
+
+    def _look_up(self, places: DataFrame, comparison: str) -> DataFrame:
+        wanted = None
+        if sum(commit.size for commit in self.commits()) >= PRUNE_FROM_BYTES:
+            listed = F.expr("array_join(collect_set(string(bucket)), ', ')")
+            wanted = dict(places.groupBy("period").agg(listed).take(MOST_PERIODS + 1))
+        if wanted is None or len(wanted) > MOST_PERIODS:
+            return self.read().drop("bucket", "folder")
+        folders = {period // self.periods_per_folder for period in wanted}
+        if comparison == "=" or not folders:
+            logged = self.read_partitions(folders)
+        else:
+            logged = self.read_partitions(n for n in self._folders() if n >= min(folders))
+        tests = (f"period {comparison} {at} AND bucket IN ({some})" for at, some in wanted.items())
+        return logged.where(" OR ".join(tests) or "false").drop("bucket", "folder")
+
+    def _folders(self) -> set[int]:
+        return {int(path.rpartition("=")[2]) for path in self._partitions(self.commits(), "*")}

@@ -35,7 +35,7 @@ class DeviceRouter(StreamJob):
 
     def result(self) -> DataFrame:
         messages = self.records.read().where("outcome = 'routed'")
-        return messages.select("record_id", "device_id", "name", "destination", "payload")
+        return messages.select("topic", "record_id", "device_id", "name", "destination", "payload")
 
     def quarantine(self) -> DataFrame:
         """The records that were set aside, with the reason as their `outcome`."""
@@ -52,12 +52,13 @@ class SubscriptionFanOut(StreamJob):
         self.deliveries = Table(
             spark,
             f"{path}/deliveries",
-            "record_id bigint, user_id string, device_id string, name string, payload string",
+            "topic string, record_id bigint, user_id string, device_id string, name string,"
+            " payload string",
             sort_by=["user_id", "record_id"],
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return routed(stream).select("record_id", "device_id", "name", "payload")
+        return routed(stream).select("topic", "record_id", "device_id", "name", "payload")
 
     def handle(self, batch: DataFrame, label: str) -> None:
         with cached(batch):

@@ -24,16 +24,12 @@ from kerbstone.vehicles.media import listed_documents
 from kerbstone.vehicles.readings import FIELDS, READING_SCHEMA, wide_readings
 
 
-def sensor_feature_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Where a stream keeps sensor features: the last write of each window counts."""
-    return KeyedTable(spark, path, SENSOR.schema, sort_by=SENSOR.row_key, keys=SENSOR.row_key)
-
-
 class WindowLog(ArrivalLog):
     """The parts of readings seen so far, from which any window can be computed afresh."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, f"{READING_SCHEMA}, {TIME} timestamp", periods_per_folder=24)
+        schema = f"{READING_SCHEMA}, {TIME} timestamp"
+        super().__init__(spark, path, schema, KEY, periods_per_folder=24)
 
     def absorb(self, readings: DataFrame, label: str) -> DataFrame:
         """Log partial readings and return the up-to-date features of the windows they fall into."""
@@ -51,7 +47,9 @@ class SensorFeatureStream(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.windows = WindowLog(spark, f"{path}/readings")
-        self.features = sensor_feature_table(spark, f"{path}/features")
+        self.features = KeyedTable(
+            spark, f"{path}/features", SENSOR.schema, sort_by=SENSOR.row_key, keys=SENSOR.row_key
+        )
 
     def handle(self, batch: DataFrame, label: str) -> None:
         self.features.upsert(self.windows.absorb(wide_readings(batch), label), label)

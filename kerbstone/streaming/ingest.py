@@ -110,7 +110,9 @@ class EventDedup(EnvelopeConsumer):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         schema = "event_id string, vehicle_id string, ts timestamp, message_id bigint, value string"
-        self.events = ArrivalLog(spark, f"{path}/events", schema, periods_per_folder=24)
+        self.events = ArrivalLog(
+            spark, f"{path}/events", schema, "vehicle_id", periods_per_folder=24
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
@@ -127,7 +129,7 @@ class EventDedup(EnvelopeConsumer):
         self.events.add_unseen(accepted, self.EVENT, label)
 
     def result(self) -> DataFrame:
-        return self.events.read().drop("period", "folder")
+        return self.events.read().drop("period", "bucket", "folder")
 
 
 class PublishedReadings(StreamJob):

@@ -14,11 +14,10 @@ class StreamJob(ABC):
     """A stream into stored tables, all of which lie under `path` beside its checkpoint.
 
     Every write of a micro-batch carries that batch's label. After a crash Spark replays the
-    batch, the writes that had finished are skipped, and the others are made.
+    batch, the writes that had finished are skipped, and the others are made. Small writes are
+    merged between batches, so a job that runs for good keeps its tables in few pieces.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
@@ -41,24 +40,29 @@ class StreamJob(ABC):
         def handle(batch: DataFrame, batch_id: int) -> None:
             # Batch ids start over with a new checkpoint, but so does the query's id.
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self.handle(batch, f"batch-{batch_id}-{query_id[:8]}")
+            label = f"batch-{batch_id}-{query_id[:8]}"
+            for table in self.tables():
+                table.merge_small_writes(pending_label=label)
+            self.handle(batch, label)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream)
             .writeStream.foreachBatch(handle)
-            .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .trigger(**trigger)
             .start()
         )
 
+    def tables(self) -> list[Table]:
+        """The tables that the job writes."""
+        return [value for value in vars(self).values() if isinstance(value, Table)]
+
     def compact(self) -> list[str]:
-        """Merge the small writes of a stopped job's tables; returns the folders that may expire."""
-        tables = [value for value in vars(self).values() if isinstance(value, Table)]
-        for table in tables:
+        """Rewrite a stopped job's tables in one piece each; returns the folders that may expire."""
+        for table in self.tables():
             table.compact()
-        return [folder for table in tables for folder in table.superseded()]
+        return [folder for table in self.tables() for folder in table.superseded()]
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that the stream holds now."""

@@ -17,11 +17,10 @@ from kerbstone.sources.inputs import (
     worthwhile_tasks,
 )
 from kerbstone.sources.scratch import scratch_folder
+from kerbstone.sources.topics import ANY_AGE
 
 # A micro-batch takes no more than this much of a backlog, which bounds what a crash can cost.
 TASKS_PER_CORE = 8
-# By default a file stream ignores files that are a week older than its newest.
-ANY_AGE = "36500d"
 
 
 def stream_table(

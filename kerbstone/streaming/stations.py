@@ -22,7 +22,7 @@ class DailyMeanStream(StreamJob):
         super().__init__(spark, path)
         self.zone = zone
         self.log = ArrivalLog(
-            spark, f"{path}/readings", SCHEMAS["station_readings"], periods_per_folder=7
+            spark, f"{path}/readings", SCHEMAS["station_readings"], "location", periods_per_folder=7
         )
         self.means = KeyedTable(
             spark,

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrameReader
 
-from kerbstone.sources import scratch
+from kerbstone.sources import files, scratch, stored
 from kerbstone.sources.exports import read_dataset, set_aside, write_dataset
 from kerbstone.sources.external import Database, read_media_objects
 from kerbstone.sources.stored import KeyedTable, Table
@@ -37,7 +37,7 @@ def test_a_label_is_written_once_and_a_failed_write_not_at_all(spark, folder):
     rows = frame(spark, SCHEMA, [("a", 1, MONDAY)])
     with pytest.raises(PySparkException):
         table.append(rows.repartition(2).where("assert_true(version = 0) IS NULL"), "first")
-    rows.write.parquet(f"{folder}/commit=000000000.first.unfinished")
+    rows.write.parquet(f"{folder}/commit=000000000.unfinished")
     assert table.read().isEmpty()
     assert table.append(rows, "first") == table.append(rows, "first")
     table.append(rows)
@@ -67,6 +67,25 @@ def test_upserts_keep_the_newest_row_before_and_after_compaction(spark, folder):
     assert_rows(table.read("key", "version"), [("a", 2), ("b", 1), (None, 5)])
 
 
+def test_the_latest_version_is_found_without_listing_folders(spark, folder, monkeypatch):
+    monkeypatch.delattr(files, "glob")
+    table = Table(spark, folder, SCHEMA)
+    for number in range(10):
+        assert [commit.number for commit in table.commits()] == list(range(number))
+        table.append(frame(spark, SCHEMA, [("a", number, MONDAY)]))
+
+
+def test_merging_keeps_the_winners_and_a_write_that_may_be_replayed(spark, folder, monkeypatch):
+    monkeypatch.setattr(stored, "MERGE_WIDTH", 2)
+    table = KeyedTable(spark, folder, SCHEMA, ["day"], keys=["day", "key"])
+    for number, day in enumerate([MONDAY, TUESDAY, MONDAY, TUESDAY, TUESDAY]):
+        for _ in range(2):
+            table.merge_small_writes(pending_label=f"write-{number}")
+            table.upsert(frame(spark, SCHEMA, [("a", number, day)]), f"write-{number}")
+    assert [commit.tier for commit in table.commits()] == [2, 0]
+    assert_rows(table.read(), [("a", 2, MONDAY), ("a", 4, TUESDAY)])
+
+
 @pytest.mark.parametrize("name", ["rows.csv", "rows.parquet"])
 def test_exports_change_no_value_and_never_overwrite(spark, tmp_path, name):
     schema = "text string, ts timestamp, value double, flag boolean"
@@ -91,6 +110,16 @@ def test_scratch_folders_are_new_and_lie_in_the_configured_folder(spark):
     assert scratch.shared_folder(spark) in first
 
 
+def test_a_temporary_folder_goes_with_its_block_and_no_existing_one_is_taken(spark, tmp_path):
+    with pytest.raises(ZeroDivisionError), scratch.temporary_folder(spark, "test") as made:
+        files.write_text(spark, f"{made}/note", "text")
+        raise ZeroDivisionError
+    assert not files.exists(spark, made)
+    with pytest.raises(OSError), files.made_for_block(spark, str(tmp_path)):
+        pass
+    assert tmp_path.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -110,13 +139,19 @@ def test_media_objects_from_a_folder(spark, folder):
 def test_kafka_options_and_record_shapes(spark):
     assert KafkaTopic("host:9092", "a-.*", True).reader_options()["subscribePattern"] == "a-.*"
     assert KafkaTopic("host:9092", "events").reader_options()["startingOffsets"] == "earliest"
+    assert KafkaTopic(
+        "host:9092", "events", False, 9
+    ).reader_options()["maxOffsetsPerTrigger"] == "9"
     with pytest.raises(ValueError):
         KafkaTopic("host:9092", "a-.*", True).writer_options()
     schema = "key binary, value binary, topic string, partition int, offset bigint,"
     schema += " timestamp timestamp"
     records = frame(spark, schema, [(b"k", "눈".encode(), "t", 1, 7, NOW)])
     assert_rows(as_vehicle_messages(records), [(2**48 + 7, NOW, "k", "눈")])
-    assert_rows(as_device_records(records), [(2**48 + 7, NOW, "t", "k", "눈")])
+    assert_rows(as_device_records(records).drop("record_id"), [(NOW, "t", "k", "눈")])
+    places = [(None, None, topic, 0, offset, NOW) for topic in "tu" for offset in (0, 1)]
+    ids = [row.record_id for row in as_device_records(frame(spark, schema, places)).collect()]
+    assert len(set(ids)) == 4 and ids[0] < ids[1] and ids[2] < ids[3]
 
 
 def test_a_database_is_read_in_id_ranges_with_the_declared_types(spark, monkeypatch):

@@ -6,34 +6,37 @@ import json
 import shutil
 from collections.abc import Callable
 from pathlib import Path
+from threading import Lock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from kerbstone.functions.times import MINUTE
 from kerbstone.plans import (
     devices,
     devices_sql,
     features_sql,
-    monitoring,
     monitoring_sql,
     serving,
     serving_sql,
     stations_sql,
-    vehicles,
     vehicles_sql,
 )
+from kerbstone.sources import stored
+from kerbstone.sources.stored import Table
+from kerbstone.sources.topics import FolderTopic
+from kerbstone.streaming import arrivals
 from kerbstone.streaming.alerts import AlertStateStream
+from kerbstone.streaming.arrivals import ArrivalLog
 from kerbstone.streaming.devices import DeviceRouter, SubscriptionFanOut
 from kerbstone.streaming.features import OnlineStream, RiskAnswers, SensorFeatureStream
-from kerbstone.streaming.ingest import EventDedup, MediaIngest, SensorIngest
+from kerbstone.streaming.ingest import EventDedup, MediaIngest, PublishedReadings, SensorIngest
 from kerbstone.streaming.job import StreamJob
-from kerbstone.streaming.live import LiveAlertStates, LiveSensorFeatures
 from kerbstone.streaming.replay import replay, stream_table
 from kerbstone.streaming.stations import DailyMeanStream
+from kerbstone.vehicles.publishing import publish_readings
 from kerbstone.vehicles.readings import READING_SCHEMA
-from tests.support import NOW, assert_rows, frame, moment, run_sql
+from tests.support import NOW, assert_rows, frame, moment, rows_of, run_sql
 
 
 @pytest.fixture
@@ -42,9 +45,28 @@ def shuffled(spark, awkward_dir) -> Callable[[str], DataFrame]:
     return lambda name: stream_table(spark, awkward_dir, name, files_per_batch=1)
 
 
+@pytest.fixture(autouse=True)
+def like_a_long_run(monkeypatch):
+    """Prune every log and merge every second write, as if the tables were large and old."""
+    monkeypatch.setattr(arrivals, "PRUNE_FROM_BYTES", 0)
+    monkeypatch.setattr(stored, "MERGE_WIDTH", 2)
+
+
 @pytest.fixture
-def survivor(spark, tmp_path) -> Callable[..., StreamJob]:
-    """Runs a job that dies after writing its second batch, then a new instance that resumes."""
+def survivor(spark, tmp_path, monkeypatch) -> Callable[..., StreamJob]:
+    """Runs a job that dies twice in its second batch, and each time a new instance that resumes.
+
+    It first dies with only one of that batch's writes made, then with all of them.
+    """
+    append, lock, written = Table.append, Lock(), []
+
+    def dying_append(table, rows, label):
+        if not label.startswith("batch-1-"):
+            return append(table, rows, label)
+        with lock:
+            if not written:
+                written.append(append(table, rows, label))
+        raise RuntimeError("lost between two writes")
 
     def run(job_type: type[StreamJob], stream: DataFrame, *arguments) -> StreamJob:
         class Crashing(job_type):
@@ -53,6 +75,11 @@ def survivor(spark, tmp_path) -> Callable[..., StreamJob]:
                 if label.startswith("batch-1-"):
                     raise RuntimeError("lost before the batch was committed")
 
+        with monkeypatch.context() as patch, pytest.raises(
+            StreamingQueryException, match="between"
+        ):
+            patch.setattr(Table, "append", dying_append)
+            job_type(spark, str(tmp_path), *arguments).run(stream)
         with pytest.raises(StreamingQueryException, match="lost before"):
             Crashing(spark, str(tmp_path), *arguments).run(stream)
         job = job_type(spark, str(tmp_path), *arguments)
@@ -62,6 +89,11 @@ def survivor(spark, tmp_path) -> Callable[..., StreamJob]:
     return run
 
 
+def speed_points(spark, speeds: list[tuple]) -> DataFrame:
+    rows = [(vehicle, at, "vehicle-sensors", "speed", speed, NOW) for vehicle, at, speed in speeds]
+    return frame(spark, "sensor_points", rows).coalesce(1)
+
+
 @pytest.fixture
 def expected(awkward_dir):
     return lambda sql: run_sql(sql, awkward_dir)
@@ -143,36 +175,71 @@ def test_alert_states_resume_from_stored_history_when_samples_come_in_order(
 
 def test_device_routing(survivor, shuffled, expected):
     job = survivor(DeviceRouter, shuffled("device_records"))
-    assert_rows(job.result(), expected(devices_sql.DEVICE_ROUTE_STREAM))
+    assert_rows(job.result().drop("topic"), expected(devices_sql.DEVICE_ROUTE_STREAM))
     assert job.result().count() + job.quarantine().count() == 900
 
 
 def test_fan_out(spark, awkward_dir, survivor, shuffled, expected):
     watching = devices.subscription_current(spark, awkward_dir)
     job = survivor(SubscriptionFanOut, shuffled("device_records"), watching)
-    assert_rows(job.result(), expected(devices_sql.SUBSCRIPTION_FANOUT_STREAM))
-
-
-def test_live_sensor_features(spark, awkward_dir, survivor, expected):
-    readings = replay(vehicles.sensor_readings_wide(spark, awkward_dir), "ts")
-    job = survivor(LiveSensorFeatures, readings)
-    assert_rows(job.result(), expected(features_sql.SENSOR_FEATURES))
-
-
-def test_live_alert_states(spark, awkward_dir, survivor, expected):
-    evaluations = replay(monitoring.alert_rule_evaluation(spark, awkward_dir), "eval_ts", batches=5)
-    job = survivor(LiveAlertStates, evaluations)
-    assert_rows(job.result(), expected(monitoring_sql.ALERT_STATE_STREAM))
-
-
-def test_a_live_window_takes_late_readings_only_until_the_watermark_passes(spark, tmp_path):
-    job = LiveSensorFeatures(spark, str(tmp_path / "job"), lateness=10 * MINUTE)
-    folder = str(tmp_path / "readings")
-    for batch in ([(0, 10.0), (3300, 20.0), (3600, 30.0)], [(1, 90.0), (3301, 40.0)]):
-        rows = [("a", moment(seconds=second), speed, None, None, None) for second, speed in batch]
-        frame(spark, READING_SCHEMA, rows).write.mode("append").parquet(folder)
-        job.run(spark.readStream.schema(READING_SCHEMA).parquet(folder))
-    assert_rows(job.result().select("avg_speed_10s"), [(10.0,), (30.0,), (30.0,)])
+    assert_rows(job.result().drop("topic"), expected(devices_sql.SUBSCRIPTION_FANOUT_STREAM))
+
+
+def test_a_clock_that_runs_ahead_and_a_late_point_lose_nothing(spark, tmp_path):
+    job = SensorFeatureStream(spark, str(tmp_path))
+    batches = [[("fast", moment(days=14), 1.0)], [("a", NOW, 10.0)], [("a", moment(days=-9), 5.0)]]
+    for number, batch in enumerate([*batches, [("a", moment(seconds=1), 30.0)]]):
+        job.handle(speed_points(spark, batch), f"batch-{number}")
+    assert_rows(job.result().select("avg_speed_10s"), [(1.0,), (20.0,), (5.0,)])
+
+
+def test_the_work_of_a_batch_does_not_grow_with_the_batches_before_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MERGE_WIDTH", 3)
+    days, files_read, around = 20, [], ArrivalLog.around
+
+    def counted(log, rows):
+        files_read.append(len((found := around(log, rows)).inputFiles()))
+        return found
+
+    monkeypatch.setattr(ArrivalLog, "around", counted)
+    for day in range(days):
+        rows = [("a", moment(days=day), 10.0), ("a", moment(days=day - 1, seconds=1), 30.0)]
+        speed_points(spark, rows).write.mode("append").parquet(f"{tmp_path}/sensor_points.parquet")
+    job = SensorFeatureStream(spark, str(tmp_path / "job"))
+    result = job.run(stream_table(spark, str(tmp_path), "sensor_points", files_per_batch=1))
+    assert_rows(result.select("avg_speed_10s"), [(10.0,), (30.0,), *[(20.0,)] * (days - 1)])
+    assert len(files_read) == days and max(files_read) <= 3
+    assert all(len(table.commits()) <= 6 for table in job.tables())
+
+
+def test_one_late_host_reopens_nobody_elses_past(spark, tmp_path, monkeypatch):
+    def scrapes(hosts, minutes) -> DataFrame:
+        labels = [
+            (m, "ubuntu-node", h) for m in ("up", "node_filesystem_avail_bytes") for h in hosts
+        ]
+        rows = [(*own, *[None] * 5, moment(minutes=at), 0.0) for own in labels for at in minutes]
+        return job.prepare(frame(spark, "metric_samples", rows))
+
+    job, reread, since = AlertStateStream(spark, str(tmp_path)), [], ArrivalLog.since
+    job.handle(scrapes(["late", "prompt"], range(0, 1440, 5)), "first")
+    monkeypatch.setattr(
+        ArrivalLog, "since", lambda *given: reread.append(since(*given)) or reread[-1]
+    )
+    job.handle(scrapes(["late"], [61]).union(scrapes(["prompt"], [1440])), "second")
+    trend, others = (dict(rows_of(rows.groupBy("instance").agg({"ts": "min"}))) for rows in reread)
+    assert trend == {"late": NOW, "prompt": moment(hours=18)}
+    assert others == {"late": moment(minutes=50), "prompt": moment(minutes=1430)}
+    assert_rows(job.current_states().select("to_state"), [("Firing",)] * 2)
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"), bytes_per_batch=1)
+    for vehicle in "abc":
+        readings = frame(spark, READING_SCHEMA, [(vehicle, NOW, 1.0, None, None, None)])
+        publish_readings(readings.coalesce(1), topic.publish)
+    job = PublishedReadings(spark, str(tmp_path / "job"))
+    assert job.run(topic.stream(spark)).count() == 3
+    assert job.messages.commits()[-1].label.startswith("batch-2-")
 
 
 @pytest.mark.parametrize("job_type", [SensorIngest, MediaIngest, EventDedup])
