@@ -6,12 +6,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbstone.monitoring import notifications, rules, signals, states
+from kerbstone.monitoring import dashboard, notifications, rules, signals, states
 from kerbstone.plans import NOW
 from kerbstone.sources.inputs import read_table
-from kerbstone.sources.scratch import scratch_folder
+from kerbstone.sources.scratch import checkpointed, scratch_folder
 from kerbstone.streaming.alerts import AlertStateStream
-from kerbstone.streaming.replay import replay_table
+from kerbstone.streaming.replay import replay, replay_table
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +70,17 @@ def alert_notifications(spark: SparkSession, data_dir: str, now: datetime = NOW)
     return notifications.notifications(alert_episodes(spark, data_dir), now)
 
 
+def alert_messages(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Each notification's firing and resolved alerts, with summary and description."""
+    return notifications.messages(alert_episodes(spark, data_dir), now)
+
+
+def host_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each host's availability, CPU, memory, disk use and firing alerts, hour by hour."""
+    values = checkpointed(rules.signal_values(_samples(spark, data_dir)))
+    return dashboard.host_hours(values, states.episodes(rules.apply_rules(values)))
+
+
 def alert_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each rule's alerts moved between any two states, to find noisy rules."""
     return states.transition_counts(states.state_changes(alert_rule_evaluation(spark, data_dir)))
@@ -79,3 +90,9 @@ def alert_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of alert states, kept current and corrected while the samples stream in."""
     job = AlertStateStream(spark, scratch_folder(spark, "alerts"))
     return job.run(replay_table(spark, data_dir, "metric_samples"))
+
+
+def alert_state_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same history from samples in the order of scraping, each batch resuming from the last."""
+    job = AlertStateStream(spark, scratch_folder(spark, "alerts"))
+    return job.run(replay(_samples(spark, data_dir), "ts"))

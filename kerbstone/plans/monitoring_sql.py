@@ -157,6 +157,8 @@ UNION ALL
 SELECT {ALERT}, settled_at, if(breached, 'Pending', 'Recovering'), if(breached, 'Firing', 'Normal')
 FROM runs WHERE settled_at IS NOT NULL AND breached <> was_firing"""
 
+ALERT_STATE_LIVE = ALERT_STATE_STREAM
+
 _STATES = "['Normal', 'Pending', 'Firing', 'Recovering']"
 
 ALERT_TRANSITION_COUNTS = f"""
@@ -165,7 +167,7 @@ SELECT rule, from_state,
         FOR state IN {_STATES}] AS exits
 FROM (SELECT rule, moves, unnest({_STATES}) AS from_state
       FROM (SELECT rule, list([from_state, to_state]) AS moves
-            FROM ({ALERT_STATE_STREAM}) GROUP BY rule))"""
+            FROM ({_RULES}) LEFT JOIN ({ALERT_STATE_STREAM}) USING (rule) GROUP BY rule))"""
 
 # Walks every check of every group, one after the other.
 ALERT_NOTIFICATIONS = f"""
@@ -187,3 +189,32 @@ checks AS (
   WHERE due <= {NOW})
 SELECT rule, hostname, severity, checked_at AS sent_at, firing_count, new_count, resolved_count
 FROM checks WHERE last_sent = checked_at"""
+
+# Who is told what and when; the wording is free, so it is left out.
+ALERTS_PER_NOTIFICATION = f"""
+SELECT e.rule, instance, e.hostname, mountpoint, fired_at, sent_at,
+       if(resolved_at <= sent_at, 'resolved', 'firing') AS status, e.severity,
+       if(e.rule = 'HostDown', 'availability', lower(regexp_extract(e.rule, 'CPU|Memory|Disk')))
+         AS category
+FROM ({ALERT_EPISODES}) e JOIN ({ALERT_NOTIFICATIONS}) n
+  ON e.rule = n.rule AND e.hostname IS NOT DISTINCT FROM n.hostname AND fired_at <= sent_at
+QUALIFY status = 'firing' OR sent_at = min(sent_at) OVER (
+  PARTITION BY e.rule, instance, e.hostname, mountpoint, fired_at, status)"""
+
+HOST_DASHBOARD = f"""
+WITH episodes AS MATERIALIZED ({ALERT_EPISODES}),
+hours AS (
+  SELECT instance, hostname, date_trunc('hour', eval_ts) AS hour_start,
+         count(*) FILTER (NOT breached) AS up_minutes, count(*) FILTER (breached) AS down_minutes,
+         avg(busy_percent) AS cpu_mean, max(busy_percent) AS cpu_max,
+         avg(memory) AS memory_mean, max(memory) AS memory_max, max(disk) AS disk_max
+  FROM (FROM ({ALERT_RULE_EVALUATION}) WHERE rule = 'HostDown'
+        UNION ALL BY NAME FROM ({CPU_BUSY_PERCENT})
+        UNION ALL BY NAME SELECT *, used_percent AS memory FROM ({MEMORY_USED_PERCENT})
+        UNION ALL BY NAME SELECT *, used_percent AS disk FROM ({DISK_USED_PERCENT}))
+  GROUP BY ALL)
+SELECT *, (SELECT count(*) FROM episodes e
+           WHERE e.instance = hours.instance AND e.hostname IS NOT DISTINCT FROM hours.hostname
+             AND fired_at < hour_start + INTERVAL 1 HOUR
+             AND coalesce(resolved_at > hour_start, true)) AS alerts_firing
+FROM hours"""

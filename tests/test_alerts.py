@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from collections import Counter, deque
 from datetime import timedelta
 from random import Random
 
@@ -11,7 +13,8 @@ from kerbstone.functions.times import MINUTE
 from kerbstone.monitoring import signals, states
 from kerbstone.monitoring.notifications import Policy, notifications
 from kerbstone.monitoring.rules import RULES, AlertRule
-from tests.support import NOW, assert_rows, frame, moment
+from kerbstone.plans import monitoring, monitoring_sql
+from tests.support import NOW, assert_rows, frame, moment, run_sql
 
 EVALUATIONS = (
     "rule string, instance string, hostname string, mountpoint string, eval_ts timestamp,"
@@ -92,6 +95,43 @@ def test_notifications_of_groups_that_flap_around_their_checks(spark, policy):
     assert_rows(notifications(rows, now, policy), expected)
 
 
+def test_a_group_that_flaps_fifty_thousand_times_without_a_long_lull(spark):
+    random, minute, spans = Random(3), 0, []
+    for _ in range(50_000):
+        spans.append((minute, minute := minute + random.randint(1, 7)))
+        minute += random.randint(1, 5)
+    events = deque((at, fired) for span in spans for at, fired in zip(span, (True, False)))
+    expected, firing, check = [], 0, 0.0
+    while events:
+        check = check + 5 if firing else events[0][0] + 0.5
+        news = Counter()
+        while events and events[0][0] <= check:
+            news[events.popleft()[1]] += 1
+        firing += news[True] - news[False]
+        if news:
+            expected.append(("host", moment(minutes=check), firing, news[True], news[False]))
+    episodes = [("host", *(moment(minutes=at) for at in span)) for span in spans]
+    rows = frame(spark, "hostname string, fired_at timestamp, resolved_at timestamp", episodes)
+    started = time.monotonic()
+    sent = notifications(rows, moment(days=999), Policy(("hostname",))).toArrow()
+    assert time.monotonic() - started < 60
+    assert_rows(sent, expected)
+
+
+def test_messages_name_the_alerts_that_notifications_count(spark, awkward_dir):
+    found = monitoring.alert_messages(spark, awkward_dir).toArrow()
+    expected = run_sql(monitoring_sql.ALERTS_PER_NOTIFICATION, awkward_dir)
+    assert_rows(found.drop_columns(["summary", "description"]), expected)
+    for row in found.to_pylist():
+        assert row["description"].startswith(f"{row['hostname'] or ''} / {row['instance']} ")
+        assert (row["mountpoint"] or "") in row["description"]
+
+
+def test_each_rule_has_a_summary_of_its_own_that_names_its_percentage():
+    assert len({rule.summary for rule in RULES}) == len(RULES)
+    assert all(f"{rule.threshold}%" in rule.summary for rule in RULES if rule.threshold)
+
+
 def test_a_counter_reset_across_an_hour_boundary(spark):
     labels = ("node_cpu_seconds_total", "job", "host", None, "0", "idle", None, None)
     counts = {-300: 1.0, -60: 100.0, -30: 130.0, 0: 15.0}
