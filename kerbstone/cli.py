@@ -19,24 +19,26 @@ from kerbstone.archives.pack import list_archives, pack_folders
 from kerbstone.archives.unpack import ArchiveStore
 from kerbstone.devices.routing import TOPIC_PATTERN
 from kerbstone.features import diagnostics, online, retrieval, risk, serving, training
-from kerbstone.features.build import Build, build_report, build_views, parse_list
+from kerbstone.features.build import Build, build_report, build_views
 from kerbstone.features.offline import OfflineStore
 from kerbstone.features.registry import KEY
+from kerbstone.functions.strings import parse_list
 from kerbstone.functions.times import parse_instant
 from kerbstone.monitoring import rules
-from kerbstone.monitoring.notifications import notifications
+from kerbstone.monitoring.notifications import messages, notifications
 from kerbstone.monitoring.states import episodes
 from kerbstone.session import get_session
 from kerbstone.sources.exports import write_dataset
 from kerbstone.sources.external import Database, read_media_objects, read_zip_uploads
 from kerbstone.sources.files import new_folder_uri
 from kerbstone.sources.inputs import read_table
-from kerbstone.sources.topics import KafkaTopic, as_device_records, as_vehicle_messages
+from kerbstone.sources.topics import FolderTopic, KafkaTopic, as_device_records, as_vehicle_messages
 from kerbstone.streaming.alerts import AlertStateStream
 from kerbstone.streaming.devices import DeviceRouter
 from kerbstone.streaming.features import SensorFeatureStream
 from kerbstone.streaming.ingest import EventDedup, MediaIngest, SensorIngest
 from kerbstone.streaming.replay import stream_table
+from kerbstone.vehicles.backfill import Backfill, publish_backfill
 from kerbstone.vehicles.media import fleet, listed_documents, recovered_documents
 from kerbstone.vehicles.readings import only_vehicles, wide_readings
 
@@ -82,8 +84,14 @@ def consume(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def build_features(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Build and store all feature views, and report what is stored."""
+    """Build all feature views from the raw tables, or else from what the consumers stored."""
     build = Build.from_text(args.now, args.vehicle_ids, args.start, args.end, args.fallback_rows)
+    if not args.data:
+        if args.media_folder or args.older_locations:
+            raise ValueError("media locations apply only to a build from --data")
+        consumed = flow.FleetStore(spark, args.store)
+        consumed.build(build)
+        return build_report(consumed.offline, consumed.vehicles(), build)
     points = read_table(spark, args.data, "sensor_points")
     if args.media_folder:
         objects = read_media_objects(spark, args.media_folder)
@@ -99,16 +107,17 @@ def history(spark: SparkSession, args: Namespace) -> DataFrame:
     """Retrieve stored features over a window, by default each vehicle's last day with data."""
     start, end = (parse_instant(text) if text else None for text in (args.start, args.end))
     views, vehicles = parse_list(args.views), parse_list(args.vehicle_ids)
+    window = start, end, args.interval_minutes
     return retrieval.stored_history(
-        _offline(spark, args), args.now, views, start, end, args.interval_minutes, vehicles
+        _offline(spark, args), args.now, views, *window, vehicles, args.thin_above
     )
 
 
 def training_set(spark: SparkSession, args: Namespace) -> None:
     """Write a labelled training set from the offline store."""
-    vehicles = parse_list(args.vehicle_ids)
+    window = args.now, args.hours, args.interval_minutes
     training.write_training_set(
-        _offline(spark, args), args.output, args.now, args.hours, args.interval_minutes, vehicles
+        _offline(spark, args), args.output, *window, parse_list(args.vehicle_ids), args.thin_above
     )
 
 
@@ -119,6 +128,14 @@ def materialize(spark: SparkSession, args: Namespace) -> DataFrame:
     return store.read()
 
 
+def lookup(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Serve the online features of the given vehicles, or of all in the online table."""
+    vehicles = parse_list(args.vehicle_ids)
+    served = only_vehicles(_online(spark, args).read(), vehicles)
+    asked = spark.createDataFrame(zip(vehicles), f"{KEY} string") if vehicles else served
+    return serving.serve(asked, served, parse_list(args.features))
+
+
 def predict(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score the current risk of the given vehicles, or of all in the online table."""
     vehicles = parse_list(args.vehicle_ids)
@@ -135,8 +152,17 @@ def status(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def events_to_risk(spark: SparkSession, args: Namespace) -> DataFrame:
     """Ingest the event messages, then build, materialize and predict."""
-    messages = stream_table(spark, args.data, "vehicle_messages", spread=True)
-    return flow.events_to_risk(messages, args.store, args.now)
+    stream = stream_table(spark, args.data, "vehicle_messages", spread=True)
+    return flow.events_to_risk(stream, args.store, args.now)
+
+
+def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish a day of scenario events and report per vehicle; it fails if any didn't arrive."""
+    plan = Backfill.from_text(args.now, args.vehicle_ids, args.interval_minutes, args.end)
+    topic = KafkaTopic(args.kafka, args.topic) if args.kafka else FolderTopic(args.topic_folder)
+    outcome = publish_backfill(read_table(spark, args.data, "vehicle_messages"), topic, plan)
+    args.exit_code = int(not outcome.totals.succeeded)
+    return outcome.vehicles
 
 
 def alerts(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -146,6 +172,8 @@ def alerts(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.alert_on_silence:
         evaluations = rules.silence_as_breach(evaluations, args.now, chosen)
     fired = episodes(evaluations, chosen)
+    if args.messages:
+        return messages(fired, args.now, chosen)
     return notifications(fired, args.now) if args.notifications else fired
 
 
@@ -157,20 +185,20 @@ def unpack(spark: SparkSession, args: Namespace) -> DataFrame:
     else:
         store.unpack(read_table(spark, args.data, "zip_uploads", spread=True))
     if args.keep_duplicates:
-        return store.keep_duplicates().drop("content")
+        return store.keep_duplicates()
     return store.files("upload_id", "size_bytes", "sha256")
 
 
 def export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the unpacked files out as a folder tree, and list those that had to be left out."""
-    files = ArchiveStore(spark, f"{args.store}/archives").files("content")
-    return export_files(files, args.file_folder)
+    contents = ArchiveStore(spark, f"{args.store}/archives").contents()
+    return export_files(contents, args.file_folder)
 
 
 def pack(spark: SparkSession, args: Namespace) -> DataFrame:
     """Pack each unpacked folder into a zip archive, and list the archives' entries."""
-    files = ArchiveStore(spark, f"{args.store}/archives").files("content")
-    return list_archives(pack_folders(files, args.archive_folder))
+    contents = ArchiveStore(spark, f"{args.store}/archives").contents()
+    return list_archives(pack_folders(contents, args.archive_folder))
 
 
 def import_teams(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -213,13 +241,13 @@ def _parser() -> argparse.ArgumentParser:
     def command(run: Callable, *, data: bool = False, instead: str = "") -> argparse.ArgumentParser:
         name = run.__name__.replace("_", "-")
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        sub.set_defaults(run=run)
+        sub.set_defaults(run=run, exit_code=0)
         if data:
             source = sub.add_mutually_exclusive_group(required=True)
             source.add_argument("--data", help="folder of the input tables")
             if instead:
                 source.add_argument(instead, help="read from here instead")
-        if run not in (query, alerts):
+        if run not in (query, alerts, backfill):
             sub.add_argument("--store", required=True, help="folder that holds the jobs' data")
         if run is not query:
             sub.add_argument("--now", type=parse_instant, default=datetime.now(UTC), metavar="TIME")
@@ -240,25 +268,40 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--topic", default="vehicle-events")
     sub.add_argument("--every", help="such as '30 seconds'; default: stop when caught up")
     sub.add_argument("--files-per-batch", type=int)
-    sub.add_argument("--compact", action="store_true", help="then merge the many small writes")
+    sub.add_argument("--compact", action="store_true", help="then rewrite each table in one piece")
 
-    sub = command(build_features, data=True)
+    sub = command(backfill, data=True)
+    scope(sub, "--end")
+    sub.add_argument("--interval-minutes", type=int, default=10)
+    sub.add_argument("--topic", default="vehicle-events")
+    target = sub.add_mutually_exclusive_group(required=True)
+    target.add_argument("--kafka", help="the brokers to publish to")
+    target.add_argument("--topic-folder", help="publish into this folder instead")
+
+    sub = command(build_features)
+    sub.add_argument("--data", help="folder of the input tables; default: the consumers' output")
     scope(sub, "--start", "--end")
     sub.add_argument("--media-folder", help="read the metadata documents from this object store")
     sub.add_argument("--older-locations", action="store_true", help="recover unreadable metadata")
     sub.add_argument("--fallback-rows", action="store_true", help="invent rows for absent media")
 
+    thinning = "keep one row per interval of a vehicle that has more; default: keep all"
     sub = command(history)
     scope(sub, "--start", "--end")
     sub.add_argument("--views", help="comma-separated; default: all")
+    sub.add_argument("--thin-above", type=int, metavar="ROWS", help=thinning)
     sub.add_argument("--interval-minutes", type=int, default=10)
 
     sub = command(training_set)
     scope(sub)
+    sub.add_argument("--thin-above", type=int, metavar="ROWS", help=thinning)
     sub.add_argument("--hours", type=int, default=training.DEFAULT_HOURS)
     sub.add_argument("--interval-minutes", type=int, default=training.DEFAULT_INTERVAL_MINUTES)
 
     command(materialize).add_argument("--end", metavar="TIME")
+    sub = command(lookup)
+    scope(sub)
+    sub.add_argument("--features", help="comma-separated, short or as view:feature; default: all")
     scope(command(predict))
     command(status)
     command(events_to_risk, data=True)
@@ -266,7 +309,9 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(alerts, data=True)
     sub.add_argument("--rules", help="JSON file of rules; default: the built-in host alerts")
     sub.add_argument("--alert-on-silence", action="store_true", help="missing data is a breach")
-    sub.add_argument("--notifications", action="store_true")
+    listing = sub.add_mutually_exclusive_group()
+    listing.add_argument("--notifications", action="store_true", help="when each group is notified")
+    listing.add_argument("--messages", action="store_true", help="what those notifications say")
 
     sub = command(unpack, data=True, instead="--zip-folder")
     sub.add_argument("--keep-duplicates", action="store_true", help="rename instead of overwriting")
@@ -301,4 +346,4 @@ def main(argv: Sequence[str] | None = None) -> int:
         write_dataset(result, args.output)
     elif result is not None:
         result.show(truncate=False)
-    return 0
+    return args.exit_code

@@ -10,8 +10,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.features.media import fallback_rows, checked_features, media_features
-from kerbstone.features.offline import OfflineStore
+from kerbstone.features.media import checked_features, fallback_rows, media_features
+from kerbstone.features.offline import OfflineStore, Span
 from kerbstone.features.registry import (
     KEY,
     MEDIA_VIEWS,
@@ -23,6 +23,7 @@ from kerbstone.features.registry import (
     ViewRows,
 )
 from kerbstone.features.sensor import sensor_features
+from kerbstone.functions.strings import parse_list
 from kerbstone.functions.times import as_utc, at, floor_instant, parse_instant, within
 from kerbstone.session import cached, concurrently
 from kerbstone.vehicles.readings import only_vehicles
@@ -30,11 +31,6 @@ from kerbstone.vehicles.readings import only_vehicles
 LOOK_BACK = timedelta(hours=168)
 
 
-def parse_list(text: str | None) -> list[str] | None:
-    """The items of a comma-separated parameter; `None` if it names nothing."""
-    return [item.strip() for item in (text or "").split(",") if item.strip()] or None
-
-
 @dataclass(frozen=True)
 class Build:
     """What one run covers. A bound that is `None` is open, and no `vehicles` means all of them.
@@ -53,6 +49,10 @@ class Build:
         if self.start and self.end and as_utc(self.start) > as_utc(self.end):
             raise ValueError("a build cannot start after its end")
 
+    @property
+    def span(self) -> Span:
+        return self.start, self.end
+
     @classmethod
     def from_text(
         cls,
@@ -64,8 +64,7 @@ class Build:
     ) -> Build:
         """Read job parameters: the end defaults to `now` and the start to `LOOK_BACK` before it.
 
-        That start is the start of a window, since half a window from this build would otherwise
-        replace the whole one from the build before.
+        That start is moved back to the start of a window, so that the window is built whole.
         """
         last = parse_instant(end) if end else now
         first = parse_instant(start) if start else floor_instant(last - LOOK_BACK, WINDOW)
@@ -92,7 +91,7 @@ def build_views(
 def build_sensor_view(store: OfflineStore, readings: DataFrame, build: Build) -> None:
     """Store the features of the readings with start <= ts < end."""
     covered = readings.where(within("ts", build.start, build.end, include_end=False))
-    store.write(SENSOR, sensor_features(covered), build.built_at, build.vehicles)
+    store.write(SENSOR, sensor_features(covered), build.built_at, build.vehicles, build.span)
 
 
 def build_media_view(
@@ -106,7 +105,7 @@ def build_media_view(
             stand_ins = fallback_rows(vehicles, documents, build.end or build.built_at)
             own = stand_ins.where(f"feature_view = '{view.name}'")
             rows = rows.union(own.withColumnRenamed("uri", view.uri).select(*view.columns))
-        store.write(view, rows, build.built_at, build.vehicles)
+        store.write(view, rows, build.built_at, build.vehicles, build.span)
         unusable = checked.where("rejection IS NOT NULL")
         store.quarantine(view).upsert(unusable.withColumn("built_at", at(build.built_at)))
 

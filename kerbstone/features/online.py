@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.features.offline import OfflineStore
 from kerbstone.features.registry import FEATURES, KEY, TIME, VIEWS, FeatureView, ViewRows, sql_value
-from kerbstone.functions.times import MICROSECOND, as_utc, parse_instant, within
+from kerbstone.functions.times import MICROSECOND, as_utc, parse_instant
 from kerbstone.operators.latest import latest_per_key
 from kerbstone.sources import files
 from kerbstone.sources.stored import KeyedTable
@@ -41,7 +41,7 @@ class OnlineStore:
 
     def upsert(self, views: ViewRows, label: str | None = None) -> None:
         """Offer feature rows; only each vehicle's latest per view is written."""
-        offered = reduce(DataFrame.union, (_tagged(view, rows) for view, rows in views.items()))
+        offered = stacked(views)
         self.table.upsert(latest_per_key(offered, self.table.keys, self.table.newest_by), label)
 
     def read(self) -> DataFrame:
@@ -87,6 +87,11 @@ class OnlineStore:
         return files.glob(self.spark, f"{files.literal(self.state_path)}/{'[0-9]' * 9}-*.json")
 
 
+def stacked(views: ViewRows) -> DataFrame:
+    """The rows of all views in one table, where the features of other views are null."""
+    return reduce(DataFrame.union, (_tagged(view, rows) for view, rows in views.items()))
+
+
 def _tagged(view: FeatureView, rows: DataFrame) -> DataFrame:
     return rows.selectExpr(
         KEY,
@@ -117,8 +122,9 @@ def materialize(
         log.info("already materialized until %s", previous.isoformat())
         return
     due = {
-        view: rows.where(within(TIME, previous + MICROSECOND if previous else end - view.ttl, end))
-        for view, rows in offline.views(views).items()
+        view: offline.read(view, span=(previous + MICROSECOND if previous else end - view.ttl, end))
+        for view in views
     }
+    online.table.merge_small_writes()
     online.upsert(due)
     online.record_end(end)

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.features.offline import OfflineStore
-from kerbstone.features.registry import KEY, TIME, WINDOW, ViewRows, views_named
+from kerbstone.features.offline import OfflineStore, Span
+from kerbstone.features.registry import KEY, TIME, VIEWS, WINDOW, FeatureView, ViewRows, views_named
 from kerbstone.functions.times import (
     MINUTE,
     as_utc,
@@ -22,8 +23,8 @@ from kerbstone.functions.times import (
 )
 from kerbstone.operators.as_of import History, as_of_join, versions_at
 
-# A vehicle's timeline is thinned when it has more moments than this.
-TIMELINE_ROWS = 5000
+log = logging.getLogger(__name__)
+
 # The length of a window whose start isn't given.
 DEFAULT_SPAN = timedelta(hours=24)
 # How far back the newest data is looked for when neither bound is given.
@@ -36,7 +37,7 @@ def feature_times(views: ViewRows) -> DataFrame:
 
 
 def entity_timeline(
-    times: DataFrame, interval_minutes: int = 60, max_rows: int = TIMELINE_ROWS
+    times: DataFrame, interval_minutes: int = 60, max_rows: int | None = None
 ) -> DataFrame:
     """Each vehicle's distinct times; one with over `max_rows` keeps the last of each interval."""
     return _thinned(_time_buckets(times, interval_minutes), max_rows)
@@ -58,21 +59,21 @@ def historical_features(
     start: datetime | None = None,
     end: datetime | None = None,
     interval_minutes: int = 10,
-    max_rows: int = TIMELINE_ROWS,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """The features at every moment, up to `now`, at which a vehicle recorded any.
 
     Without bounds, each vehicle's window is the day up to its own newest data. Every moment comes
-    from a feature row, so no result row is empty.
+    from a feature row, so no result row is empty. With `max_rows`, a vehicle that has more moments
+    keeps only the last of each interval, and the number of such vehicles is logged.
     """
-    if start is None and end is None:
-        start, end = now - PROBE_SPAN - DEFAULT_SPAN, now
-        times = feature_times(views).where(within(TIME, start, end))
-        timeline = _thinned(_newest_day(_time_buckets(times, interval_minutes), now), max_rows)
-    else:
-        start, end = _explicit_window(now, start, end, interval_minutes)
-        times = feature_times(views).where(within(TIME, start, end))
-        timeline = entity_timeline(times, interval_minutes, max_rows)
+    is_automatic = start is None and end is None
+    start, end = _window(now, start, end, interval_minutes)
+    buckets = _time_buckets(feature_times(views).where(within(TIME, start, end)), interval_minutes)
+    timeline = _thinned(_newest_day(buckets, now) if is_automatic else buckets, max_rows)
+    if max_rows is not None and log.isEnabledFor(logging.INFO):
+        busy = timeline.where("thinned").select(KEY).distinct().count()
+        log.info("thinned %d vehicles that had more than %d moments", busy, max_rows)
     matched = versions_at(timeline, _histories(views, start, end), KEY, TIME)
     return matched.selectExpr(KEY, TIME, *_feature_columns(views))
 
@@ -85,13 +86,27 @@ def stored_history(
     end: datetime | None = None,
     interval_minutes: int = 10,
     vehicles: Sequence[str] | None = None,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """`historical_features` from the store, ignoring unknown views and skipping damaged files."""
-    _interval(interval_minutes)
-    views = offline.views(views_named(view_names), vehicles, skip_unreadable=True)
+    chosen = views_named(view_names)
+    span = needed_span(now, start, end, interval_minutes, chosen)
+    views = offline.views(chosen, vehicles, span=span, skip_unreadable=True)
     if not views:
         return offline.spark.createDataFrame([], f"{KEY} string, {TIME} timestamp")
-    return historical_features(views, now, start, end, interval_minutes)
+    return historical_features(views, now, start, end, interval_minutes, max_rows)
+
+
+def needed_span(
+    now: datetime,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    interval_minutes: int = 10,
+    views: Iterable[FeatureView] = VIEWS,
+) -> Span:
+    """The event times of all rows that a retrieval over this window can use, in whole windows."""
+    start, end = _window(now, start, end, interval_minutes)
+    return floor_instant(start - max((view.ttl for view in views), default=WINDOW), WINDOW), end
 
 
 def features_on_grid(
@@ -103,7 +118,7 @@ def features_on_grid(
     drop_empty: bool = True,
 ) -> DataFrame:
     """Every vehicle's features at regular steps from `start` to `end`, for charts and backtests."""
-    start, end = _explicit_window(end, start, end, interval_minutes)
+    start, end = _window(end, start, end, interval_minutes)
     steps = f"sequence({micros(start)}L, {micros(end)}L, {micros(_interval(interval_minutes))}L)"
     grid = (
         feature_times(views)
@@ -147,20 +162,24 @@ def _newest_day(buckets: DataFrame, now: datetime) -> DataFrame:
     )
 
 
-def _thinned(buckets: DataFrame, max_rows: int) -> DataFrame:
-    return buckets.selectExpr(
-        "*", f"sum(size(times)) OVER (PARTITION BY {KEY}) > {max_rows} AS thinned"
-    ).selectExpr(KEY, f"explode(if(thinned, array(last_time), times)) AS {TIME}", "thinned")
+def _thinned(buckets: DataFrame, max_rows: int | None) -> DataFrame:
+    is_busy = f"sum(size(times)) OVER (PARTITION BY {KEY}) > {max_rows}"
+    marked = buckets.withColumn("thinned", F.expr("false" if max_rows is None else is_busy))
+    return marked.selectExpr(
+        KEY, f"explode(if(thinned, array(last_time), times)) {TIME}", "thinned"
+    )
 
 
-def _explicit_window(
+def _window(
     now: datetime, start: datetime | None, end: datetime | None, interval_minutes: int
 ) -> tuple[datetime, datetime]:
-    """Complete a window of which at least one bound is given, and cut off the future."""
+    """Complete a window and cut off the future. Without bounds, it holds every vehicle's own."""
     if start and end and as_utc(start) > as_utc(end):
         raise ValueError("a window cannot start after its end")
-    now = as_utc(now)
-    end = as_utc(end) if end else floor_instant(now, _interval(interval_minutes))
+    now, interval = as_utc(now), _interval(interval_minutes)
+    if start is None and end is None:
+        return now - PROBE_SPAN - DEFAULT_SPAN, now
+    end = as_utc(end) if end else floor_instant(now, interval)
     return as_utc(start) if start else end - DEFAULT_SPAN, min(end, now)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.features.registry import KEY, SENSOR, TIME, WINDOW
+from kerbstone.functions.numbers import is_finite
 from kerbstone.functions.times import floor_time
 from kerbstone.operators.latest import latest_per_key
 from kerbstone.vehicles.readings import FIELDS
@@ -39,8 +40,14 @@ def window_measures() -> list[Column]:
 
 
 def raw_windows(readings: DataFrame, window: timedelta = WINDOW) -> DataFrame:
-    """The uncleaned measures per vehicle and window; `event_timestamp` is the window's start."""
-    return readings.groupBy(KEY, floor_time("ts", window).alias(TIME)).agg(*window_measures())
+    """The uncleaned measures per vehicle and window; `event_timestamp` is the window's start.
+
+    A NaN or infinite value counts as missing.
+    """
+    usable = readings.withColumns(
+        {field: F.when(is_finite(field), F.col(field)) for field in FIELDS}
+    )
+    return usable.groupBy(KEY, floor_time("ts", window).alias(TIME)).agg(*window_measures())
 
 
 def cleaned(windows: DataFrame, *, keep_undefined: bool = False) -> DataFrame:

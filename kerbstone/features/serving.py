@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from kerbstone.features.registry import FEATURES, KEY, VIEWS, sql_value
@@ -45,6 +47,30 @@ def lookup(requests: DataFrame, online: DataFrame) -> DataFrame:
     )
 
 
+def serve(
+    vehicles: DataFrame, online: DataFrame, features: Sequence[str] | None = None
+) -> DataFrame:
+    """A row per distinct vehicle that isn't blank: whether it was `found`, and its features.
+
+    `features` are short names or `view:feature`, by default all; each of their views adds its event
+    time. A vehicle that the table lacks gets the registry's lookup defaults.
+    """
+    asked = set(REFS if features is None else features)
+    if unknown := asked - {*REFS, *(feature.name for feature in FEATURES)}:
+        raise ValueError(f"unknown features: {', '.join(sorted(unknown))}")
+    chosen = [feature for feature, ref in zip(FEATURES, REFS) if asked & {feature.name, ref}]
+    named = vehicles.select(KEY).where(~is_blank(KEY)).distinct()
+    return named.join(online.selectExpr("*", "true AS found"), KEY, "left").selectExpr(
+        KEY,
+        "found IS TRUE AS found",
+        *(view.timestamp for view in VIEWS if set(view.features) & set(chosen)),
+        *(
+            f"if(found, {f.name}, {sql_value(f.lookup_default, f.data_type)}) {f.name}"
+            for f in chosen
+        ),
+    )
+
+
 def predict_vehicles(online: DataFrame, requests: DataFrame) -> DataFrame:
     """The current risk of every vehicle that is known or was asked about."""
     asked = requests.select(KEY).where(~is_blank(KEY)).distinct()

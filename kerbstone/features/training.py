@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.features.offline import OfflineStore
 from kerbstone.features.registry import FEATURE_NAMES, FEATURES, KEY, TIME, ViewRows, sql_value
-from kerbstone.features.retrieval import feature_times, historical_features
+from kerbstone.features.retrieval import feature_times, historical_features, needed_span
 from kerbstone.features.risk import with_risk
 from kerbstone.functions.times import HOUR, within
 from kerbstone.sources.exports import read_dataset, write_dataset
@@ -41,14 +41,16 @@ def training_rows(
     end: datetime,
     hours: int = DEFAULT_HOURS,
     interval_minutes: int = DEFAULT_INTERVAL_MINUTES,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Point-in-time features of the last `hours`, labelled by the risk rules.
 
-    The columns are always the same; the features of a view that isn't given are null.
+    The columns are always the same; the features of a view that isn't given are null. With
+    `max_rows`, a vehicle that has more rows keeps only the last of each interval.
     """
     if hours < 1:
         raise ValueError("a training set must cover at least one hour")
-    history = historical_features(views, end, end - hours * HOUR, end, interval_minutes)
+    history = historical_features(views, end, end - hours * HOUR, end, interval_minutes, max_rows)
     present = set(history.columns)
     absent = [f"{sql_value(None, f.data_type)} {f.name}" for f in FEATURES if f.name not in present]
     complete = history.selectExpr("*", *absent)
@@ -64,10 +66,11 @@ def write_training_set(
     hours: int = DEFAULT_HOURS,
     interval_minutes: int = DEFAULT_INTERVAL_MINUTES,
     vehicles: Sequence[str] | None = None,
+    max_rows: int | None = None,
 ) -> TrainingSet:
     """Write the training set to a new `output` folder: CSV if it ends in `.csv`, else Parquet."""
-    views = offline.views(vehicles=vehicles)
-    rows = training_rows(views, end, hours, interval_minutes)
+    views = offline.views(vehicles=vehicles, span=needed_span(end, end - hours * HOUR, end))
+    rows = training_rows(views, end, hours, interval_minutes, max_rows)
     if feature_times(views).where(within(TIME, end - hours * HOUR, end)).isEmpty():
         raise NoTrainingRows(f"no features in the {hours} hours up to {end.isoformat()}")
     write_dataset(rows, output)

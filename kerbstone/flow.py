@@ -1,11 +1,11 @@
-"""The whole flow from raw event messages to a risk score per vehicle."""
+"""The flow from raw event messages to served features and risk, on one lasting store."""
 
 from __future__ import annotations
 
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.features.build import LOOK_BACK, Build, build_views
@@ -16,26 +16,56 @@ from kerbstone.features.risk import predict
 from kerbstone.functions.times import DAY, as_utc, floor_instant
 from kerbstone.session import concurrently
 from kerbstone.streaming.ingest import MediaIngest, SensorIngest
+from kerbstone.vehicles.media import fleet
 
 
-def events_to_risk(messages: DataFrame, store: str, now: datetime) -> DataFrame:
-    """Ingest a stream of messages, build the views, materialize them and predict, under `store`.
+class FleetStore:
+    """The two event consumers and the offline and online features under one `path`.
 
-    Each stage resumes or repeats safely by itself, so after a stop at any point the flow is
-    simply run again.
+    Each step reads only what the one before it stored, so each can run by itself and on its own
+    schedule, and be repeated after a stop at any point.
     """
-    spark = messages.sparkSession
-    sensors, media = SensorIngest(spark, f"{store}/sensors"), MediaIngest(spark, f"{store}/media")
-    offline, online = OfflineStore(spark, f"{store}/offline"), OnlineStore(spark, f"{store}/online")
-    concurrently(spark, partial(sensors.catch_up, messages), partial(media.catch_up, messages))
-
-    # The window that starts at `now` is served too, so its readings are needed. Documents are
-    # filed under their local date, which can be a day off.
-    build = Build(now, floor_instant(now - LOOK_BACK, WINDOW), now + WINDOW)
-    days = F.col("day").between(as_utc(build.start - DAY).date(), as_utc(build.end + DAY).date())
-    documents = media.documents.read().where(days).withColumnRenamed("object_key", "uri")
-    build_views(offline, sensors.readings.read().where(days), documents, build)
-
-    materialize(offline, online, now)
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.sensors = SensorIngest(spark, f"{path}/sensors")
+        self.media = MediaIngest(spark, f"{path}/media")
+        self.offline = OfflineStore(spark, f"{path}/offline")
+        self.online = OnlineStore(spark, f"{path}/online")
+
+    def consume(self, messages: DataFrame) -> None:
+        """Let both consumers catch up with a stream of event messages."""
+        consumers = self.sensors, self.media
+        concurrently(self.spark, *(partial(job.catch_up, messages) for job in consumers))
+
+    def build(self, build: Build) -> None:
+        """Build all views from what the consumers have stored so far."""
+        readings = self.sensors.readings.read().where(_days_of(build))
+        documents = self.media.documents.read().where(_days_of(build))
+        build_views(self.offline, readings, documents.withColumnRenamed("object_key", "uri"), build)
+
+    def vehicles(self) -> DataFrame:
+        """Every vehicle of which a consumer has stored anything."""
+        return fleet(self.sensors.readings.read(KEY), self.media.documents.read(KEY))
+
+
+def events_to_risk(messages: DataFrame, path: str, now: datetime) -> DataFrame:
+    """Ingest a stream of messages, build the views, materialize them and predict, in one run."""
+    store = FleetStore(messages.sparkSession, path)
+    store.consume(messages)
+    # The window that starts at `now` is served too, so its readings are needed.
+    store.build(Build(now, floor_instant(now - LOOK_BACK, WINDOW), now + WINDOW))
+    materialize(store.offline, store.online, now)
     newest = F.greatest(*(view.timestamp for view in VIEWS))
-    return predict(online.read().withColumn("latest_timestamp", newest), KEY, "latest_timestamp")
+    served = store.online.read().withColumn("latest_timestamp", newest)
+    return predict(served, KEY, "latest_timestamp")
+
+
+def _days_of(build: Build) -> Column:
+    """The day folders that a build needs; a document's local date can be a day off."""
+    needed = F.lit(True)
+    if build.start:
+        needed &= F.col("day") >= as_utc(build.start - DAY).date()
+    if build.end:
+        needed &= F.col("day") <= as_utc(build.end + DAY).date()
+    return needed

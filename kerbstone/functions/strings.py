@@ -32,3 +32,8 @@ def word_runs(text: Column | str) -> Column:
     capital I lower-case to ASCII letters and would join the words that they separate.
     """
     return F.regexp_extract_all(text, F.lit(r"\w+"), 0)
+
+
+def parse_list(text: str | None) -> list[str] | None:
+    """The items of a comma-separated job parameter; `None` if it names nothing."""
+    return [item.strip() for item in (text or "").split(",") if item.strip()] or None

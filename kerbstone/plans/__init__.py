@@ -8,3 +8,6 @@ from datetime import UTC, datetime
 
 # The moment that the queries take for the present unless they are given another.
 NOW = datetime(2026, 3, 16, tzinfo=UTC)
+
+# The ready-made retrievals thin the timeline of a vehicle that has more moments than this.
+BUSY_VEHICLE_ROWS = 5000

@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.features import diagnostics, requests, retrieval, sensor
 from kerbstone.features.build import Build, build_report, build_views
-from kerbstone.features.media import fallback_rows, checked_features
+from kerbstone.features.media import checked_features, fallback_rows
 from kerbstone.features.registry import AUDIO, IMAGE, KEY, SENSOR, FeatureView
 from kerbstone.functions.times import DAY, MINUTE
-from kerbstone.plans import NOW
+from kerbstone.plans import BUSY_VEHICLE_ROWS, NOW
 from kerbstone.plans.workspace import Workspace
 from kerbstone.sources.exports import set_aside
 from kerbstone.sources.scratch import scratch_folder
 from kerbstone.streaming.features import SensorFeatureStream
-from kerbstone.streaming.replay import replay_table
+from kerbstone.streaming.replay import replay, replay_table
 from kerbstone.vehicles.media import fleet
 
 
@@ -48,6 +48,12 @@ def sensor_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.run(replay_table(spark, data_dir, "sensor_points"))
 
 
+def sensor_features_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensor features from points that stream in as the store got them, some days late."""
+    job = SensorFeatureStream(spark, scratch_folder(spark, "features"))
+    return job.run(replay(Workspace(spark, data_dir).points, "written_at"))
+
+
 def sensor_feature_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sensor feature that was negative and raised to 0."""
     return sensor.corrections(Workspace(spark, data_dir).readings)
@@ -99,7 +105,8 @@ def feature_catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moments at which each vehicle has features; hourly for very busy vehicles."""
-    return retrieval.entity_timeline(retrieval.feature_times(Workspace(spark, data_dir).views))
+    times = retrieval.feature_times(Workspace(spark, data_dir).views)
+    return retrieval.entity_timeline(times, max_rows=BUSY_VEHICLE_ROWS)
 
 
 def historical_features(
@@ -111,14 +118,19 @@ def historical_features(
     interval_minutes: int = 10,
     now: datetime = NOW,
 ) -> DataFrame:
-    """Stored features over a window, by default each vehicle's last day with data."""
-    offline = Workspace(spark, data_dir).built(now)
-    return retrieval.stored_history(offline, now, views, start, end, interval_minutes)
+    """Stored features over a window, by default each vehicle's last day; thinned if busy."""
+    since, _ = retrieval.needed_span(now, start, end, interval_minutes)
+    offline = Workspace(spark, data_dir).built(now, since)
+    return retrieval.stored_history(
+        offline, now, views, start, end, interval_minutes, max_rows=BUSY_VEHICLE_ROWS
+    )
 
 
 def hourly_feature_grid(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Every vehicle's unexpired features on each hour of the last day."""
-    return retrieval.features_on_grid(Workspace(spark, data_dir).built(now).views(), now - DAY, now)
+    since, _ = retrieval.needed_span(now, now - DAY, now)
+    offline = Workspace(spark, data_dir).built(now, since)
+    return retrieval.features_on_grid(offline.views(), now - DAY, now)
 
 
 def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.features import diagnostics, models, risk, serving, training
-from kerbstone.features.online import materialize
-from kerbstone.features.registry import KEY, SENSOR, TIME, VIEWS
-from kerbstone.flow import events_to_risk
-from kerbstone.functions.times import DAY, HOUR
-from kerbstone.plans import NOW, features
+from kerbstone.features.build import Build
+from kerbstone.features.online import materialize, stacked
+from kerbstone.features.registry import FEATURE_NAMES, KEY, SENSOR, TIME, VIEWS
+from kerbstone.flow import FleetStore, events_to_risk
+from kerbstone.functions.times import DAY, HOUR, as_utc, at, within
+from kerbstone.plans import BUSY_VEHICLE_ROWS, NOW, features
 from kerbstone.plans.workspace import Workspace
-from kerbstone.sources.inputs import read_table
+from kerbstone.sources.inputs import read_table, table_path
 from kerbstone.sources.scratch import checkpointed, scratch_folder
 from kerbstone.streaming.features import OnlineStream, RiskAnswers
 from kerbstone.streaming.replay import replay_table, stream_table
 
 LONGEST_TTL = max(view.ttl for view in VIEWS)
 TEST_SPAN = 2 * DAY
+BUILD_COLUMNS = ("feature_view", KEY, TIME, "uri", *FEATURE_NAMES)
 
 
 def materialize_incremental(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
@@ -82,6 +86,52 @@ def events_to_risk_end_to_end(spark: SparkSession, data_dir: str, now: datetime
     return events_to_risk(messages, scratch_folder(spark, "store"), now)
 
 
+def consumer_feature_build(
+    spark: SparkSession,
+    data_dir: str,
+    vehicles: str | None = None,
+    start: str | None = None,
+    end: str | None = None,
+    now: datetime = NOW,
+) -> DataFrame:
+    """Yesterday's and today's builds of all views, each from what the consumers had stored."""
+    builds = [Build.from_text(night, vehicles, start, end) for night in (now - DAY, now)]
+    store = FleetStore(spark, scratch_folder(spark, "store"))
+    for build, messages in zip(builds, _arrivals(spark, data_dir, now - DAY), strict=True):
+        store.consume(messages)
+        store.build(build)
+
+    def stored_rows(build: Build) -> DataFrame:
+        day = as_utc(build.built_at).date()
+        views = {view: store.offline.read(view, build_date=day) for view in VIEWS}
+        return stacked(views).select(at(build.built_at).alias("built_at"), *BUILD_COLUMNS)
+
+    return reduce(DataFrame.union, map(stored_rows, builds))
+
+
+def online_store_serving(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Every requested vehicle's features after yesterday's and after today's cycle on one store."""
+    store = FleetStore(spark, scratch_folder(spark, "store"))
+    requests, answers = read_table(spark, data_dir, "feature_requests"), []
+    arrivals = _arrivals(spark, data_dir, now - DAY)
+    for night, messages in zip((now - DAY, now), arrivals, strict=True):
+        store.consume(messages)
+        store.build(Build.from_text(night))
+        materialize(store.offline, store.online, night)
+        until = at(store.online.materialized_until()).alias("materialized_until")
+        answers.append(serving.serve(requests, store.online.read()).select(until, "*"))
+    return reduce(DataFrame.union, answers)
+
+
+def _arrivals(spark: SparkSession, data_dir: str, first_until: datetime) -> Iterator[DataFrame]:
+    """One stream of the event messages: as it stood at `first_until`, then with all the rest."""
+    messages = read_table(spark, data_dir, "vehicle_messages", spread=True)
+    inbox, is_early = scratch_folder(spark, "inbox"), within("received_at", None, first_until)
+    for due in (is_early, ~is_early):
+        messages.where(due).write.mode("append").parquet(table_path(inbox, "vehicle_messages"))
+        yield stream_table(spark, inbox, "vehicle_messages")
+
+
 def training_dataset(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The last week's labelled training set, as written to Parquet."""
     return _written_training_set(Workspace(spark, data_dir), "training.parquet", now)
@@ -95,7 +145,8 @@ def training_export_summary(spark: SparkSession, data_dir: str, now: datetime =
 
 def _written_training_set(work: Workspace, name: str, now: datetime) -> DataFrame:
     offline = work.built(now, now - training.DEFAULT_HOURS * HOUR - LONGEST_TTL)
-    return training.write_training_set(offline, f"{work.folder}/{name}", now).rows
+    output = f"{work.folder}/{name}"
+    return training.write_training_set(offline, output, now, max_rows=BUSY_VEHICLE_ROWS).rows
 
 
 def risk_level_classifier(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:

@@ -13,7 +13,7 @@ from kerbstone.plans.features_sql import (
     thinned,
     with_views,
 )
-from kerbstone.plans.vehicles_sql import MEDIA_DOCUMENTS, NOW, SENSOR_INGEST_STREAM, unpadded
+from kerbstone.plans.vehicles_sql import MEDIA_DOCUMENTS, NOW, SENSOR_INGEST_STREAM, unpadded, utc
 
 
 def _scored(rows: str) -> str:
@@ -128,6 +128,52 @@ FROM ({_latest_rows(168)})"""
 
 EVENTS_TO_RISK_END_TO_END = _predicted(_FROM_EVENTS, "vehicle_id, latest_timestamp")
 
+
+def _build_from_events(built_at: str, arrived: str) -> str:
+    """One build of all views from the messages for which `arrived` holds."""
+    start = f"{built_at} - INTERVAL 168 HOUR"
+    readings = f"FROM ({SENSOR_INGEST_STREAM}) WHERE ts >= {start} AND ts < {built_at}"
+    return f"""
+WITH vehicle_messages AS (FROM main.vehicle_messages WHERE {arrived})
+FROM ({with_views(readings, f"SELECT *, object_key AS uri FROM ({MEDIA_DOCUMENTS})")}
+SELECT {built_at} AS built_at, feature_view, vehicle_id, event_timestamp,
+       coalesce(image_uri, audio_uri) AS uri, {FEATURES}
+FROM (SELECT 'sensor_features' AS feature_view, * FROM sensor
+      UNION ALL BY NAME SELECT 'image_features' AS feature_view, * FROM image
+      UNION ALL BY NAME SELECT 'audio_features' AS feature_view, * FROM audio)
+WHERE event_timestamp BETWEEN {start} AND {built_at})"""
+
+
+_YESTERDAY = f"({NOW} - INTERVAL 1 DAY)"
+
+CONSUMER_FEATURE_BUILD = f"""
+({_build_from_events(_YESTERDAY, f"{utc('received_at')} <= {_YESTERDAY}")})
+UNION ALL ({_build_from_events(NOW, "true")})"""
+
+
+def _served(view: str, column: str) -> str:
+    return f"last({column} ORDER BY event_timestamp, uri) FILTER (feature_view = '{view}_features')"
+
+
+_DEFAULTS = dict(zip(VIEW_FEATURES["sensor"], (0, 0, 100, 0, 0)))
+_SERVED_TIMES = ", ".join(
+    f"{_served(v, 'event_timestamp')} AS {v}_timestamp" for v in VIEW_FEATURES
+)
+_SERVED_FEATURES = ", ".join(
+    f"if(found, {_served(view, name)}, {_DEFAULTS.get(name, 'NULL')}) AS {name}"
+    for name, view in OWNERS.items()
+)
+
+ONLINE_STORE_SERVING = f"""
+SELECT materialized_until, asked.vehicle_id, count(feature_view) > 0 AS found, {_SERVED_TIMES},
+       {_SERVED_FEATURES}
+FROM (SELECT DISTINCT vehicle_id, unnest([{_YESTERDAY}, {NOW}]) AS materialized_until
+      FROM feature_requests WHERE {unpadded("vehicle_id")} <> '') asked
+LEFT JOIN (FROM ({CONSUMER_FEATURE_BUILD})
+           WHERE built_at = {_YESTERDAY} OR event_timestamp > {_YESTERDAY}) taken
+  ON asked.vehicle_id = taken.vehicle_id AND built_at <= materialized_until
+GROUP BY materialized_until, asked.vehicle_id"""
+
 _LAST_WEEK = f"FROM timeline WHERE event_timestamp BETWEEN {NOW} - INTERVAL 168 HOUR AND {NOW}"
 
 TRAINING_DATASET = f"""{VIEWS}

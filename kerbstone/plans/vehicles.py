@@ -15,7 +15,7 @@ from kerbstone.sources.scratch import scratch_folder
 from kerbstone.sources.topics import FolderTopic
 from kerbstone.streaming.ingest import EventDedup, MediaIngest, PublishedReadings, SensorIngest
 from kerbstone.streaming.replay import stream_table
-from kerbstone.vehicles import envelopes, media, publishing, readings
+from kerbstone.vehicles import backfill, envelopes, media, publishing, readings
 
 log = logging.getLogger(__name__)
 
@@ -74,12 +74,28 @@ def publish_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_grid(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Plan a backfill of the last day, with a slot per vehicle every ten minutes."""
     messages = read_table(spark, data_dir, "vehicle_messages")
-    return publishing.backfill_grid(messages, now - DAY, now, 10 * MINUTE)
+    return backfill.backfill_grid(messages, now - DAY, now, 10 * MINUTE)
+
+
+def backfill_publish_job(
+    spark: SparkSession,
+    data_dir: str,
+    vehicles: str | None = None,
+    interval_minutes: int = 10,
+    end: str | None = None,
+    now: datetime = NOW,
+) -> DataFrame:
+    """Publish a day of scenario events to a new topic, and report per vehicle what arrived."""
+    plan = backfill.Backfill.from_text(now, vehicles, interval_minutes, end)
+    topic = FolderTopic(f"{scratch_folder(spark, 'backfill')}/topic")
+    messages = read_table(spark, data_dir, "vehicle_messages")
+    return backfill.publish_backfill(messages, topic, plan).vehicles
 
 
 def sensor_range_scan(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The first thousand points of each series in the last week."""
-    return readings.range_scan(read_table(spark, data_dir, "sensor_points"), now - 7 * DAY, now)
+    points = read_table(spark, data_dir, "sensor_points")
+    return readings.range_scan(points, now - 7 * DAY, now, limit=1000)
 
 
 def daily_activity_approx(spark: SparkSession, data_dir: str) -> DataFrame:

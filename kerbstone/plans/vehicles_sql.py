@@ -144,6 +144,15 @@ FROM (SELECT vehicle_id,
       FROM (SELECT DISTINCT {unpadded("message_key")} AS vehicle_id FROM vehicle_messages)
       WHERE vehicle_id <> '')"""
 
+BACKFILL_PUBLISH_JOB = f"""
+SELECT vehicle_id, count(*) AS planned, count(*) AS published, 0::BIGINT AS failed,
+       min(ts) AS first_ts, max(ts) AS last_ts,
+       sum([42, 18, 24, 32, 55][slot % 5 + 1])::DOUBLE AS speed_sum,
+       sum([0.2, -0.8, -1.8, 0, -2.5][slot % 5 + 1])::DOUBLE AS acceleration_sum,
+       sum([65, 9, 6.5, 22, 18][slot % 5 + 1])::DOUBLE AS obstacle_distance_sum,
+       sum([1300, 980, 1050, 0, 1180][slot % 5 + 1])::BIGINT AS lidar_points_sum
+FROM ({BACKFILL_GRID}) GROUP BY vehicle_id"""
+
 _VALUES = f"SELECT DISTINCT vehicle_id, field, ts, value FROM ({POINTS}) WHERE value IS NOT NULL"
 
 SENSOR_RANGE_SCAN = f"""

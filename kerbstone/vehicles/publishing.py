@@ -1,22 +1,16 @@
-"""The producer side of the event topic: encoding readings, publishing them, planning backfills."""
+"""The producer side of the event topic: encoding readings and publishing them."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import datetime, timedelta
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from kerbstone.functions.strings import unpadded
-from kerbstone.functions.times import instant, micros
-from kerbstone.operators.ordering import number_rows
+from kerbstone.functions.times import instant
 from kerbstone.vehicles.readings import FIELD_TYPES, FIELDS
 
-# The driving scenarios that a backfill deals out in turn.
-SCENARIOS = ("normal", "heavy_traffic", "pedestrian_nearby", "sensor_missing", "emergency_vehicle")
-
 SENSOR_DATA = ", ".join(f"{field}: {data_type}" for field, data_type in FIELD_TYPES.items())
 PUBLISHED_ENVELOPE = (
     f"event_id string, vehicle_id string, timestamp string, sensor_data struct<{SENSOR_DATA}>"
@@ -30,23 +24,28 @@ class PublishReport(NamedTuple):
     published: int
     failed: int
 
+    @property
+    def succeeded(self) -> bool:
+        return not self.failed
+
 
-def encode_readings(readings: DataFrame) -> DataFrame:
-    """One `message_key` and JSON `value` per reading.
+def encode_readings(readings: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """A `message_key`, `event_id` and JSON `value` per reading, with the `also` columns inside.
 
     The event id follows from vehicle and instant, so consumers can recognise a retry. The value
     is null for a reading that has no vehicle or whose year time text cannot express.
     """
     stamped = readings.selectExpr(
         "*",
+        "vehicle_id || '@' || unix_micros(ts) AS event_id",
         """timestamp_ntz'1970-01-01 00:00:00'
            + unix_micros(ts) * INTERVAL '0.000001' SECOND AS utc_clock""",
     )
     return stamped.selectExpr(
         "vehicle_id AS message_key",
+        "event_id",
         f"""if(vehicle_id IS NOT NULL AND year(utc_clock) BETWEEN 1 AND 9999,
-               to_json(struct(vehicle_id || '@' || unix_micros(ts) AS event_id,
-                              vehicle_id,
+               to_json(struct({", ".join(["event_id", "vehicle_id", *also])},
                               utc_clock AS timestamp,
                               struct({", ".join(FIELDS)}) AS sensor_data),
                        map('ignoreNullFields', 'false',
@@ -87,27 +86,3 @@ def publish_summary(readings: DataFrame) -> DataFrame:
             F.expr("coalesce(sum(octet_length(value)), 0) AS message_bytes"),
         )
     )
-
-
-def backfill_grid(
-    messages: DataFrame, start: datetime, end: datetime, step: timedelta
-) -> DataFrame:
-    """One numbered slot per vehicle on the topic and time step, both ends included.
-
-    Only the vehicles are sorted; a slot's number then follows by arithmetic.
-    """
-    if step <= timedelta(0) or start > end:
-        raise ValueError("a backfill needs a positive step and a start no later than its end")
-    vehicles = messages.select(unpadded("message_key").alias("vehicle_id"))
-    ranked = number_rows(
-        vehicles.where("vehicle_id <> ''").distinct(), ["vehicle_id"], "rank", 0, "fleet_size"
-    )
-    return (
-        ranked.selectExpr("*", f"explode(sequence(0L, {(end - start) // step}L)) AS step")
-        .selectExpr(
-            "vehicle_id",
-            f"timestamp_micros({micros(start)} + step * {micros(step)}) AS ts",
-            "step * fleet_size + rank AS slot",
-        )
-        .withColumn("scenario", F.lit(list(SCENARIOS))[F.expr(f"int(slot % {len(SCENARIOS)})")])
-    )

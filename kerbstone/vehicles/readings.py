@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.numbers import is_finite
 from kerbstone.functions.times import HOUR, utc_date, within
-from kerbstone.operators.ordering import first_per_key
+from kerbstone.operators.ordering import first_per_key, number_within
 
 MEASUREMENT = "vehicle-sensors"
 FIELD_TYPES = {
@@ -54,14 +54,16 @@ def range_scan(
     points: DataFrame,
     start: datetime,
     stop: datetime,
-    limit: int = 1000,
+    limit: int | None = None,
     vehicles: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The first `limit` usable points of each vehicle and field with start <= ts < stop."""
+    """The usable points with start <= ts < stop, numbered per vehicle and field up to `limit`."""
     usable = _vehicle_points(points).where(
         within("ts", start, stop, include_end=False) & is_finite("value")
     )
     series = only_vehicles(usable, vehicles).select("vehicle_id", "field", "ts", "value").distinct()
+    if limit is None:
+        return number_within(series, ["vehicle_id", "field"], ["ts", "value"], "point_number")
     return first_per_key(series, ["vehicle_id", "field"], ["ts"], limit, "point_number")
 
 

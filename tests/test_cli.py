@@ -55,12 +55,12 @@ def test_from_a_backfill_to_training_and_serving(run, store, small_dir):
     run("build-features", "--data", small_dir, *everything, *store)
     run("materialize", "--end", "2026-03-15T00:00:00", *store)
     for command, sql in {
-        "history": features_sql.HISTORICAL_FEATURES,
-        "training-set": serving_sql.TRAINING_DATASET,
+        "history --thin-above 5000": features_sql.HISTORICAL_FEATURES,
+        "training-set --thin-above 5000": serving_sql.TRAINING_DATASET,
         "materialize": serving_sql.MATERIALIZE_INCREMENTAL,
         "status": serving_sql.FEATURE_STORE_STATUS,
     }.items():
-        assert_rows(run(command, *store), run_sql(sql, small_dir))
+        assert_rows(run(*command.split(), *store), run_sql(sql, small_dir))
     one = f"FROM ({serving_sql.RISK_PREDICT_BATCH}) WHERE vehicle_id = 'V0000000'"
     assert_rows(run("predict", "--vehicle-ids", "V0000000", *store), run_sql(one, small_dir))
     unknown = [("nobody", 0.0, 100.0, 0.0, 0, False, 0.0, "LOW")]
@@ -79,6 +79,34 @@ def test_the_flow_can_be_rerun_after_a_stop_at_any_stage(run, store, small_dir,
     assert_rows(run(*command), run_sql(serving_sql.EVENTS_TO_RISK_END_TO_END, small_dir))
 
 
+def test_consume_build_materialize_and_look_up_on_one_store(run, store, small_dir):
+    asked = ["lookup", "--vehicle-ids", "V0000000", *store]
+    before = run(*asked, "--features", "noise_level,sensor_features:obstacle_distance_min")
+    assert_rows(before, [("V0000000", False, None, None, 100.0, None)])
+    for consumer in ("sensors", "media"):
+        run("consume", consumer, "--data", small_dir, *store)
+    report = run("build-features", *store).where("built").select(
+        "vehicle_id", "feature_view", "row_count"
+    )
+    built = f"FROM ({serving_sql.CONSUMER_FEATURE_BUILD}) WHERE built_at = '2026-03-16'"
+    counted = f"SELECT vehicle_id, feature_view, count(*) {built} GROUP BY ALL"
+    assert_rows(report, run_sql(counted, small_dir))
+    run("materialize", *store)
+    latest = f"""SELECT true, max(event_timestamp), arg_max(avg_speed_10s, event_timestamp) {built}
+                 AND vehicle_id = 'V0000000' AND uri IS NULL"""
+    assert_rows(
+        run(*asked).select("found", "sensor_timestamp", "avg_speed_10s"), run_sql(latest, small_dir)
+    )
+
+
+def test_a_backfill_succeeds_only_if_all_of_it_arrives(run, small_dir, tmp_path):
+    command = ["backfill", "--data", small_dir, "--vehicle-ids", "a", "--interval-minutes", "720"]
+    report = run(*command, "--topic-folder", str(tmp_path / "topic"))
+    assert_rows(report.select("vehicle_id", "published", "failed"), [("a", 3, 0)])
+    (tmp_path / "file").touch()
+    assert main([*command, "--topic-folder", str(tmp_path / "file/topic")]) == 1
+
+
 def test_importing_twice_gives_the_same_snapshot(run, store, small_dir):
     for _ in range(2):
         report = run("import-teams", "--data", small_dir, *store)
@@ -88,7 +116,7 @@ def test_importing_twice_gives_the_same_snapshot(run, store, small_dir):
 def test_a_consumer_that_has_caught_up_adds_nothing(run, store, small_dir):
     for options in ([], ["--compact"], []):
         routed = run("consume", "routing", "--data", small_dir, *options, *store)
-        assert_rows(routed, run_sql(devices_sql.DEVICE_ROUTE_STREAM, small_dir))
+        assert_rows(routed.drop("topic"), run_sql(devices_sql.DEVICE_ROUTE_STREAM, small_dir))
 
 
 def test_a_folder_of_zip_files_is_unpacked_and_packed_again(run, store, tmp_path):
@@ -131,6 +159,7 @@ def test_an_existing_output_stops_a_job_before_it_starts(spark, store, small_dir
     [
         ["build-features", "--data", "nowhere", "--start", "2027-01-01T00:00:00Z"],
         ["materialize", "--end", "noon"],
+        ["lookup", "--features", "colour"],
         ["history", "--interval-minutes", "0"],
         ["training-set", "--hours", "0"],
         ["training-set"],

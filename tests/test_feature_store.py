@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from kerbstone.features import diagnostics, retrieval, training
-from kerbstone.features.build import Build, build_report, build_views
+from kerbstone.features.build import Build, build_report, build_sensor_view, build_views
 from kerbstone.features.offline import OfflineStore
 from kerbstone.features.online import OnlineStore, materialize
 from kerbstone.features.registry import AUDIO, FEATURE_NAMES, IMAGE, SENSOR
@@ -101,6 +101,47 @@ def test_a_damaged_file_fails_a_read_unless_it_is_skipped(offline, root, caplog,
     assert victim.name in caplog.text
 
 
+def test_a_window_cut_by_a_builds_bounds_never_replaces_a_whole_one(spark, offline):
+    rows = [("a", moment(seconds=second), 10.0 * second, None, None, None) for second in range(30)]
+    readings = frame(spark, READING_SCHEMA, rows)
+    build_sensor_view(offline, readings.where("speed < 200"), Build(moment(days=1)))
+    later = Build(moment(days=2), moment(seconds=5), moment(seconds=22))
+    build_sensor_view(offline, readings, later)
+    assert_rows(
+        offline.read(SENSOR).select("avg_speed_10s", "built_at"),
+        [(45.0, moment(days=1)), (145.0, later.built_at), (205.0, later.built_at)],
+    )
+
+
+def test_a_retrieval_opens_and_checks_only_the_builds_that_it_can_use(spark, offline, root, caplog):
+    def build(vehicle: str, day: int) -> Path:
+        readings = frame(
+            spark, READING_SCHEMA, [(vehicle, moment(days=day, hours=-1), 1.0, 1.0, 1.0, 1)]
+        )
+        build_sensor_view(
+            offline, readings, Build(moment(days=day), moment(days=day - 1), moment(days=day))
+        )
+        return max(root.rglob("part-*.parquet"))
+
+    too_old, in_range, _ = build("old", -9), build("lost", -8), build("kept", 0)
+    for damaged in (too_old, in_range):
+        damaged.write_bytes(b"made-up damage")
+    assert_rows(speeds(retrieval.stored_history(offline, NOW, end=NOW)), [("kept", 1.0)])
+    assert in_range.name in caplog.text and too_old.name not in caplog.text
+
+
+@pytest.mark.parametrize(("max_rows", "kept"), [(None, 5001), (5000, 15)])
+def test_busy_vehicles_are_thinned_only_on_request(offline, root, caplog, max_rows, kept):
+    counts = {"at the limit": 5000, "beyond": 5001}
+    store(offline, [(name, -n / 360, 1.0) for name, count in counts.items() for n in range(count)])
+    with caplog.at_level("INFO", "kerbstone"):
+        history = retrieval.stored_history(offline, NOW, interval_minutes=60, max_rows=max_rows)
+        written = training.write_training_set(offline, str(root / "set"), NOW, max_rows=max_rows)
+    for rows in (history, written.rows):
+        assert_rows(rows.groupBy("vehicle_id").count(), [("at the limit", 5000), ("beyond", kept)])
+    assert caplog.text.count("thinned 1 vehicles") == (2 if max_rows else 0)
+
+
 def test_explicit_windows(offline):
     store(offline, [("a", -25, 1.0), ("a", -1, 2.0), ("a", 0.25, 3.0), ("a", 1, 4.0)])
     views, now = offline.views([SENSOR]), moment(minutes=20)

@@ -10,7 +10,7 @@ import pytest
 from kerbstone.plans import vehicles, vehicles_sql
 from kerbstone.sources.topics import FolderTopic
 from kerbstone.streaming.ingest import PublishedReadings
-from kerbstone.vehicles import envelopes, media, publishing, readings
+from kerbstone.vehicles import backfill, envelopes, media, publishing, readings
 from tests.support import NOW, assert_rows, frame, moment, rows_of, run_sql
 
 READINGS = [
@@ -78,7 +78,7 @@ def test_the_ingest_parser_reads_published_messages(spark):
 def test_publish_summary_adds_up_the_messages(spark, awkward_dir):
     sizes: dict[str, list[int]] = {}
     wide = vehicles.sensor_readings_wide(spark, awkward_dir)
-    for key, value in rows_of(publishing.encode_readings(wide)):
+    for key, value in rows_of(publishing.encode_readings(wide).drop("event_id")):
         sizes.setdefault(key, []).append(len(value.encode()))
     expected = [(key, len(sent), len(sent), 0, sum(sent)) for key, sent in sizes.items()]
     assert_rows(vehicles.publish_summary(spark, awkward_dir), expected)
@@ -86,12 +86,12 @@ def test_publish_summary_adds_up_the_messages(spark, awkward_dir):
 
 def test_a_day_in_steps_of_twelve_hours_has_three_slots_per_vehicle(spark):
     messages = frame(spark, "message_key string", [("B",), (" A",), ("A",), (" ",)])
-    grid = publishing.backfill_grid(messages, moment(days=-1), NOW, moment(hours=12) - NOW)
+    grid = backfill.backfill_grid(messages, moment(days=-1), NOW, moment(hours=12) - NOW)
     assert [(row.vehicle_id, row.scenario[:6]) for row in grid.orderBy("slot").collect()] == list(
         zip("ABABAB", ["normal", "heavy_", "pedest", "sensor", "emerge", "normal"])
     )
     with pytest.raises(ValueError):
-        publishing.backfill_grid(messages, NOW, moment(days=-1), moment(hours=12) - NOW)
+        backfill.backfill_grid(messages, NOW, moment(days=-1), moment(hours=12) - NOW)
 
 
 def test_a_range_scan_limits_each_series_of_the_chosen_vehicles(spark):
@@ -126,3 +126,22 @@ def test_estimates_beyond_the_sketch_size_ignore_copies_and_order(spark):
     assert once[2:] == twice[2:]
     assert math.isclose(once.vehicles, 40_000, rel_tol=0.05)
     assert math.isclose(once.readings, 120_000, rel_tol=0.05)
+
+
+def test_a_range_scan_has_no_limit_unless_given_one(spark):
+    points = [("a", moment(seconds=n), "vehicle-sensors", "speed", 1.0, NOW) for n in range(1001)]
+    found = readings.range_scan(frame(spark, "sensor_points", points), NOW, moment(days=1))
+    assert_rows(
+        found.select("ts", "point_number"), [(moment(seconds=n), n + 1) for n in range(1001)]
+    )
+
+
+def test_a_valid_message_beyond_the_parsers_limits_is_never_bad_json(spark):
+    deep, start = "[" * 1200 + "]" * 1200, '{"timestamp": "2026-03-16T00:00:00", '
+    values = [
+        f'{start}"warnings": {deep}}}',
+        f'{start}"media_data": {{"audio": {{"a": {deep}}}}}}}',
+    ]
+    messages = frame(spark, "vehicle_messages", [(n, NOW, None, v) for n, v in enumerate(values)])
+    parsed = envelopes.parse_envelopes(messages).select("message_id", "ts", "rejection")
+    assert_rows(parsed, [(0, NOW, None), (1, NOW, "too_large")])
