@@ -6,6 +6,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from kerbstone.cli import ready_made_queries
 from kerbstone.features.training import NoTrainingRows
@@ -21,6 +22,7 @@ FIXED_ROWS = {
     "integer_sums": 1,
     "feature_catalog_coverage": 3,
     "team_tables_import": 3,
+    "alert_transition_counts": 32,
 }
 NEED_TRAINING_ROWS = {
     "training_dataset",
@@ -42,8 +44,33 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+def assert_scalable(plan: str) -> None:
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
+
+
+@pytest.fixture(scope="module")
+def checked_writes(spark):
+    """Check the plan of all that a job writes or checkpoints, not only of what it returns."""
+
+    def checked(method, rows_of):
+        def call(owner, *arguments, **options):
+            assert_scalable(plan_of(rows_of(owner).select("*")))
+            return method(owner, *arguments, **options)
+
+        return call
+
+    frame_type = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("parquet", "json", "csv"):
+            write = checked(getattr(DataFrameWriter, name), lambda writer: writer._df)
+            patch.setattr(DataFrameWriter, name, write)
+        patch.setattr(frame_type, "checkpoint", checked(frame_type.checkpoint, lambda rows: rows))
+        yield
+
+
 @pytest.fixture(scope="module")
-def empty_results(request, run_ahead, empty_dir):
+def empty_results(request, run_ahead, empty_dir, checked_writes):
     def plan_and_rows(spark, name: str) -> tuple[str, list]:
         result = QUERIES[name](spark, empty_dir)
         return plan_of(result), result.collect()
@@ -54,8 +81,7 @@ def empty_results(request, run_ahead, empty_dir):
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - NEED_TRAINING_ROWS))
 def test_empty_tables_and_no_product_row_udf_or_global_window(empty_results, name):
     plan, rows = empty_results[name].result()
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-    assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
+    assert_scalable(plan)
     assert len(rows) == FIXED_ROWS.get(name, 0)
 
 
@@ -82,6 +108,20 @@ def test_filters_and_projections_reach_the_scan(spark, small_dir, settings, name
     assert not re.search(f"ReadSchema: .*{unread}:", plan)
 
 
+def test_the_feature_grid_builds_only_the_days_that_it_can_use(spark, small_dir, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    QUERIES["hourly_feature_grid"](spark, small_dir)
+    assert any(
+        re.search(r"Filter .*ts#\d+ >= 2026-03-0[78] .*\n.*Relation", plan) for plan in plans
+    )
+
+
 def test_only_a_table_that_would_idle_the_cores_is_spread(spark, tmp_path):
     texts = spark.range(40_000).selectExpr("id AS doc_id", "sha2(string(id), 256) AS text")
     cores = spark.sparkContext.defaultParallelism
