@@ -16,11 +16,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbstone.llm import frames
 from kerbstone.llm.batches import binaries, flat_bytes, text_portions
 from kerbstone.llm.kneser_ney import CharacterModel, Grams, Lookups
+from kerbstone.operators.skew import salted_join
 
 UNDETERMINED = "und"
 
@@ -63,7 +65,9 @@ class LanguageModels:
         entropies = np.column_stack((entropies, np.full(len(texts), np.inf)))
         best = np.where(judged, entropies.argmin(axis=1), len(self.models))
         entropies[:, -1] = np.array([*map(self.thresholds.get, self.models), 0.0])[best]
-        odds = 2 ** ((entropies.min(axis=1, keepdims=True) - entropies) * characters[:, None] ** 0.5)
+        # A text's characters are far from independent, so their evidence grows only as a root.
+        behind = entropies - entropies.min(axis=1, keepdims=True)
+        odds = 2 ** (-behind * np.sqrt(characters)[:, None])
         rows = np.arange(len(texts))
         return pa.record_batch(
             {
@@ -81,7 +85,8 @@ def train_language_models(
     """Learn from the `text` and `lang` of all rows that have both, repeated rows as often as given.
 
     N-grams are counted over all these rows. The models go to every executor, so together they hold
-    the `model_grams` most frequent ones; rarer ones get their probability from shorter contexts.
+    only the `model_grams` most frequent within their language; the rarer ones' probability is
+    left to shorter contexts.
     A language without calibration texts rejects what it predicts no better than blind guessing.
     """
     labelled = docs.selectExpr(
@@ -89,44 +94,44 @@ def train_language_models(
         "string(text) AS text",
         f"pmod(xxhash64(text), {CALIBRATION_FOLDS}) = 0 AS calibrates",
     ).dropna()
-    counts = (
-        labelled.mapInArrow(partial(_count_grams, order=order), COUNTS)
-        .groupBy("lang", "gram")
-        .agg(F.sum("count").alias("count"), F.expr("sum(if(calibrates, 0, count)) AS fitted"))
-        .orderBy(F.desc("count"), "lang", "gram")
-        .limit(model_grams)
-        .toArrow()
-    )
+    with frames.intermediates(docs) as store:
+        counted = store(
+            labelled.mapInArrow(partial(_count_grams, order=order), COUNTS)
+            .groupBy("lang", "gram")
+            .agg(F.sum("count").alias("count"), F.expr("sum(if(calibrates, 0, count)) AS fitted"))
+        )
+        counts = _most_telling(counted, model_grams).toArrow()
     trial, final = _build(counts, "fitted", order), _build(counts, "count", order)
     calibrated = _thresholds(labelled.where("calibrates"), trial, false_rejections)
     return LanguageModels(order, final.models, {**final.thresholds, **calibrated})
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
-    """`docs`, row for row, with `lang_pred`, `score`, `bits_per_char` and `rejected` for its `text`.
+    """`docs` with `lang_pred`, `score`, `bits_per_char` and `rejected` for each row's `text`.
 
     `lang_pred` is the best language even if it is rejected; ties go to the first by code point.
     `score`, from 0 to 1, weighs it against the other languages and the threshold, and is below one
     half for a rejected text. A null text or one without a letter is `und`, scores 0 and is
     rejected. If no language was learned, all texts are `und`, but those with a letter pass.
     """
+    # Unless it is marked as nondeterministic, a later filter makes Spark run the function twice.
     guess = F.arrow_udf(lambda texts: models.guess(texts), GUESS).asNondeterministic()
-    fields = [field.split()[0] for field in GUESS.split(", ")]
-    # Marked so, the function is run once per row rather than once per field or filter.
-    guessed = docs.withColumn(fields[0], guess(F.col("text").cast("string")))
-    return guessed.withColumns({field: guessed[fields[0]][field] for field in fields})
+    guessed = docs.withColumn("lang_pred", guess(F.col("text").cast("string")))
+    fields = guessed.schema["lang_pred"].dataType.names
+    return guessed.withColumns({field: guessed["lang_pred"][field] for field in fields})
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        table = pa.table(batch)
-        for kind in table.group_by(["lang", "calibrates"], use_threads=False).aggregate([]).to_pylist():
+        kinds = pa.table(batch).group_by(["lang", "calibrates"], use_threads=False).aggregate([])
+        for kind in kinds.to_pylist():
             chosen = pc.and_(*(pc.equal(batch[name], value) for name, value in kind.items()))
             counted = []
             for _, portion in text_portions(batch["text"].filter(chosen)):
                 grams = Grams.of(portion, order)
-                points = binaries(grams.distinct.ravel(), order * np.arange(len(grams.distinct) + 1))
-                counted.append(pa.table({"gram": points, "count": np.bincount(grams.occurrences)}))
+                counts = np.bincount(grams.occurrences)
+                points = binaries(grams.distinct.ravel(), order * np.arange(len(counts) + 1))
+                counted.append(pa.table({"gram": points, "count": counts}))
             totals = pa.concat_tables(counted).group_by("gram", use_threads=False)
             for part in totals.aggregate([("count", "sum")]).to_batches():
                 yield pa.record_batch(
@@ -139,6 +144,19 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
                 )
 
 
+def _most_telling(counted: DataFrame, model_grams: int) -> DataFrame:
+    """The n-grams with the largest share of their language, however little text it has."""
+    sizes = counted.groupBy("lang").agg(F.sum("count").alias("characters"))
+    same_context = Window.partitionBy("lang", F.expr("substring(gram, 1, length(gram) - 4)"))
+    return (
+        salted_join(counted, sizes, ["lang"], ["gram"])
+        .withColumns({f"context_{n}": F.sum(n).over(same_context) for n in ("count", "fitted")})
+        .orderBy(F.desc(F.col("count") / F.col("characters")), "lang", "gram")
+        .limit(model_grams)
+        .drop("characters")
+    )
+
+
 def _build(counts: pa.Table, column: str, order: int) -> LanguageModels:
     """Models from one column of counts, with the thresholds of blind guessing."""
     counts = counts.filter(pc.greater(counts[column], 0))
@@ -147,7 +165,8 @@ def _build(counts: pa.Table, column: str, order: int) -> LanguageModels:
     models = {}
     for language in sorted(counts["lang"].unique().to_pylist()):
         own = pc.equal(counts["lang"], language).to_numpy()
-        models[language] = CharacterModel(grams[own], counts[column].to_numpy()[own], alphabet_size)
+        seen, contexts = (counts[name].to_numpy()[own] for name in (column, f"context_{column}"))
+        models[language] = CharacterModel(grams[own], seen, alphabet_size, contexts)
     return LanguageModels(order, models, dict.fromkeys(models, math.log2(alphabet_size)))
 
 
