@@ -62,9 +62,13 @@ UNLICENSE_OPENING = "This is free and unencumbered software released into the pu
 
 LICENSES = (
     License("MIT", "permissive", (MIT_GRANT, *_notices("the MIT License"))),
-    License("Apache-2.0", "permissive", (APACHE_HEADER, *_notices("the Apache License, Version 2.0"))),
+    License(
+        "Apache-2.0", "permissive", (APACHE_HEADER, *_notices("the Apache License, Version 2.0"))
+    ),
     License("BSD-2-Clause", "permissive", (BSD_GRANT, *_notices("the BSD 2-Clause License"))),
-    License("BSD-3-Clause", "permissive", (BSD_THIRD_CLAUSE, *_notices("the BSD 3-Clause License"))),
+    License(
+        "BSD-3-Clause", "permissive", (BSD_THIRD_CLAUSE, *_notices("the BSD 3-Clause License"))
+    ),
     License("ISC", "permissive", (ISC_GRANT, *_notices("the ISC License"))),
     License("Unlicense", "public-domain", (UNLICENSE_OPENING,)),
     License("CC0-1.0", "public-domain", _notices("CC0 1.0 Universal")),

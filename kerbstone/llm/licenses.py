@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.llm import frames
 from kerbstone.llm.license_templates import LICENSES, License
 
 THRESHOLD = 0.8
@@ -21,7 +20,8 @@ THRESHOLD = 0.8
 # The templates are broadcast, so their text may not exceed this.
 TEMPLATE_BYTES = 8 << 20
 
-PASSAGES = r"array_distinct(concat(split(text, '\\R'), split(text, '\\R\\h*\\R'), array(text)))"
+LINE_BREAK = r"(?>\R)"
+PARAGRAPH_BREAK = rf"{LINE_BREAK}\h*{LINE_BREAK}"
 
 
 def license_matches(
@@ -39,8 +39,11 @@ def license_matches(
     templates = _templates(docs.sparkSession, licenses)
     largest = templates.agg(F.max("template_size")).first()[0] or 0
     size, template_size = F.col("size"), F.col("template_size")
+    passages = F.concat(
+        F.split("text", LINE_BREAK), F.split("text", PARAGRAPH_BREAK), F.array("text")
+    )
     entries = (
-        docs.selectExpr("doc_id", f"explode({PASSAGES}) AS text")
+        docs.select("doc_id", F.explode(F.array_distinct(passages)).alias("text"))
         .select("doc_id", F.xxhash64("text").alias("passage"), F.inline(_bigram_set("text")))
         .where(_dice(F.lit(largest), size + largest) >= threshold)
         .select("doc_id", "passage", "size", F.explode("bigrams").alias("bigram"))
@@ -91,9 +94,11 @@ def _templates(spark: SparkSession, licenses: Sequence[License]) -> DataFrame:
         raise ValueError(f"the templates take more than {TEMPLATE_BYTES} bytes")
     rows = F.from_json(F.lit(listed), "array<struct<license string, kind string, text string>>")
     return (
-        spark.range(1, numPartitions=1, end=2)
+        spark.range(0, 1, numPartitions=1)
         .select(F.inline(rows))
-        .select("license", "kind", F.xxhash64("text").alias("template"), F.inline(_bigram_set("text")))
+        .select(
+            "license", "kind", F.xxhash64("text").alias("template"), F.inline(_bigram_set("text"))
+        )
         .withColumnRenamed("size", "template_size")
     )
 
