@@ -7,6 +7,7 @@ subdomains, endings and paths, so that a model learns nothing from those.
 from __future__ import annotations
 
 from itertools import product
+from random import Random
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,13 +36,17 @@ PATHS = ("/", "/en/{}", "/de/{}/", "/fr/{}.html", "/es/{}", "/page/{}", "/index.
 
 
 def starter_examples(spark: SparkSession) -> DataFrame:
-    """About a thousand rows of `url` and `blocked`."""
+    """About two thousand rows of `url` and `blocked`.
+
+    Half are harmless sites with meaningless names, so an unfamiliar name is no reason to block.
+    """
+    random, letters = Random(0), "".join(WANTED_WORDS)
+    meaningless = ["".join(random.choices(letters, k=random.randint(4, 9))) for _ in range(90)]
     rows = []
-    for blocked, words in ((True, UNWANTED_WORDS), (False, WANTED_WORDS)):
-        for number, (word, subdomain, ending) in enumerate(product(words, SUBDOMAINS, ENDINGS)):
-            other = words[number % len(words)]
-            site = (word, f"{word}-{other}", f"{other}{word}", word, f"{other}-{word}")[number % 5]
-            path = PATHS[number % len(PATHS)].format(number)
+    for blocked, words in ((True, UNWANTED_WORDS), (False, WANTED_WORDS), (False, meaningless)):
+        for word, subdomain, ending in product(words, SUBDOMAINS, ENDINGS):
+            other, path = random.choice(words), random.choice(PATHS).format(random.randrange(10**5))
+            site = random.choice((word, f"{word}-{other}", f"{other}-{word}", f"{other}{word}"))
             url = f"https://{subdomain}{site}.example.{ending}{path}"
             rows.append({"url": url, "blocked": blocked})
     return spark.createDataFrame(pa.Table.from_pylist(rows))
