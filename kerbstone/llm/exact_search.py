@@ -48,14 +48,16 @@ def quantized(embedding: Column | str, scale: int = 256) -> Column:
 
 
 def segment_statistics(vectors: np.ndarray) -> list[np.ndarray]:
-    """Per level, coarsest first: each segment's mean and deviation, times the root of its length."""
+    """Per level, coarsest first: the segments' means and deviations, times their length's root."""
     vectors, width = vectors.astype(np.float64), vectors.shape[1]
     levels, length = [], FINEST_SEGMENT
     while not levels or length < width:
         starts = np.arange(0, width, length)
         lengths = np.diff(starts, append=width)
         means = np.add.reduceat(vectors, starts, axis=1) / lengths
-        squares = np.add.reduceat((vectors - np.repeat(means, lengths, axis=1)) ** 2, starts, axis=1)
+        squares = np.add.reduceat(
+            (vectors - np.repeat(means, lengths, axis=1)) ** 2, starts, axis=1
+        )
         levels.insert(0, np.hstack((means * np.sqrt(lengths), np.sqrt(squares))))
         length *= REFINEMENT
     return levels

@@ -40,8 +40,9 @@ class Recipe:
 
     def __post_init__(self):
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
-        if not weights or not all(0 <= x < math.inf for x in (*weights, self.budget, self.max_repeats)):
-            raise ValueError("weights, budget and max_repeats must be given, finite and not negative")
+        numbers = *weights, self.budget, self.max_repeats
+        if not weights or not all(0 <= number < math.inf for number in numbers):
+            raise ValueError("a recipe needs weights, and numbers that are finite and not negative")
 
 
 def mix_plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -87,16 +88,16 @@ def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
         )
         sources = sized.groupBy("source_key").agg(F.sum("size").alias("source_size"))
         targets = _with_targets(_with_weights(sources, recipe.weights), recipe)
-        expecting = (
-            Lookup(targets, ["source_key"])
-            .attach(sized, ["fingerprint"])
-            .selectExpr("*", f"if(size = 0, 0, floor(target / source_size * {ONE_COPY})) AS expected")
-        )
+        expected = F.expr(f"if(size = 0, 0, floor(target / source_size * {ONE_COPY}))")
+        targeted = Lookup(targets, ["source_key"]).attach(sized, ["fingerprint"])
+        expecting = targeted.withColumn("expected", expected)
         line_up = ["source_key", "size", f"xxhash64({recipe.seed}L, doc_id)", "fingerprint"]
         summed = running_total(expecting, line_up, "expected", "reached")
 
     offset = f"pmod(xxhash64({recipe.seed}L, source_key), {ONE_COPY})"
-    shifts = summed.groupBy("source_key").agg(F.expr(f"{offset} - min(reached - expected) AS shift"))
+    shifts = summed.groupBy("source_key").agg(
+        F.expr(f"{offset} - min(reached - expected) AS shift")
+    )
     crossed = f"(reached + shift) div {ONE_COPY} - (reached + shift - expected) div {ONE_COPY}"
     return (
         Lookup(shifts, ["source_key"])
@@ -129,10 +130,10 @@ def _with_weights(sources: DataFrame, weights: Mapping | Sequence) -> DataFrame:
 def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """Raise the words per unit of weight until the budget is spent or every source is full."""
     most, weight = F.col("source_size") * float(recipe.max_repeats), F.col("weight")
-    level = 0.0
+    budget, level = F.sum("source_size") * float(recipe.budget), 0.0
     while True:
         full = most <= weight * level
-        unspent = F.sum("source_size") * float(recipe.budget) - F.sum(F.when(full, most).otherwise(0))
+        unspent = budget - F.sum(F.when(full, most).otherwise(0))
         (raised,) = sources.agg(F.try_divide(unspent, F.sum(F.when(~full, weight)))).first()
         if raised is None or raised <= level:
             target = F.least(most, weight * level).alias("target")

@@ -106,9 +106,10 @@ def search_shards(
 
     # A vector meets every block of queries, and a query every shard.
     shard, block = (f"pmod(xxhash64(vec_id), {count})" for count in (shards, blocks))
+    cell = f"if(asks, other, {shard}) * {blocks} + if(asks, {block}, other)"
     hits = (
         both.selectExpr("*", f"explode(sequence(0, if(asks, {shards}, {blocks}) - 1)) AS other")
-        .withColumn("cell", F.expr(f"int(if(asks, other * {blocks} + {block}, {shard} * {blocks} + other))"))
+        .withColumn("cell", F.expr(cell).cast("int"))
         .drop("other")
         .repartitionById(shards * blocks, "cell")
         .groupBy("cell")
