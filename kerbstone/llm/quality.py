@@ -1,8 +1,8 @@
 """A text classifier on averaged subword embeddings, used to score the quality of documents.
 
-A text's features are its words, their character n-grams and one end mark. Each is hashed to a
-learned vector; the vectors' mean goes through a linear layer and a softmax. Training is stochastic
-gradient descent, one document at a time, on shards whose models are averaged after each epoch.
+A text's features are its words, their character n-grams, its word pairs and one end mark. Each is
+hashed to a learned vector; the vectors' mean goes through a linear layer and a softmax. Training is
+stochastic gradient descent, one text at a time, on shards whose models are averaged every epoch.
 
 See Joulin, Grave, Bojanowski and Mikolov, "Bag of tricks for efficient text classification" (2016).
 """
@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.llm import frames
-from kerbstone.llm.arrays import ranges, sums
+from kerbstone.llm.arrays import ranges, scramble, sums
 from kerbstone.llm.batches import (
     character_grams,
     hash_strings,
@@ -51,10 +52,10 @@ class SubwordModel:
         logits = self.vectors.astype(np.float64) @ self.output
         totals, counts = np.tile(logits[END_MARK], (len(texts), 1)), np.ones(len(texts))
         for rows, portion in text_portions(texts):
-            words, bounds, buckets, edges = _word_features(portion, len(self.vectors))
-            per_word = sums(logits.take(buckets, axis=0), edges)
-            np.add.at(totals, rows, sums(per_word.take(words, axis=0), bounds))
-            np.add.at(counts, rows, sums(np.diff(edges)[words], bounds))
+            words, pairs, bounds, buckets, edges = _features(portion, len(self.vectors))
+            per_word = sums(logits.take(buckets, axis=0), edges).take(words, axis=0)
+            np.add.at(totals, rows, sums(per_word + logits.take(pairs, axis=0), bounds))
+            np.add.at(counts, rows, sums(np.diff(edges)[words] + 1, bounds))
         return _softmax(totals / counts[:, None])
 
 
@@ -114,25 +115,43 @@ def score_quality(docs: DataFrame, model: SubwordModel) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def _word_features(texts: pa.Array, bucket_count: int) -> tuple[np.ndarray, ...]:
-    """Each text's words as numbers, with bounds; then each such word's buckets, with bounds."""
+class _Features(NamedTuple):
+    """Per word of the texts, within `bounds`: its number, and the bucket of the pair that it ends.
+
+    Per such number, within `edges`: the buckets of the word itself and of its n-grams.
+    """
+
+    words: np.ndarray
+    pairs: np.ndarray
+    bounds: np.ndarray
+    buckets: np.ndarray
+    edges: np.ndarray
+
+
+def _features(texts: pa.Array, bucket_count: int) -> _Features:
     words, bounds = split_words(texts)
     words = words.dictionary_encode()
+    numbers, hashes = words.indices.to_numpy(), hash_strings(words.dictionary)
     grams, edges = character_grams(words.dictionary, GRAM_SIZES)
-    hashes = np.insert(grams, edges[:-1], hash_strings(words.dictionary))
-    buckets = (hashes % (bucket_count - 1)).astype(np.int32) + 1
-    return words.indices.to_numpy(), bounds, buckets, edges + np.arange(len(edges))
+    # A pair is hashed by the difference of its words, so that all doubled words share one vector.
+    before = np.insert(hashes[numbers], 0, 0)
+    before[bounds] = 0
+    pairs, buckets = (
+        (found % (bucket_count - 1)).astype(np.int32) + 1
+        for found in (scramble(hashes[numbers] - before[:-1]), np.insert(grams, edges[:-1], hashes))
+    )
+    return _Features(numbers, pairs, bounds, buckets, edges + np.arange(len(edges)))
 
 
 def _bags(texts: pa.Array, bucket_count: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Each text's distinct buckets, and how many of its features fall into each."""
     bags = [(np.array([END_MARK]), np.ones(1, np.int64))] * len(texts)
     for rows, portion in text_portions(texts):
-        words, bounds, buckets, edges = _word_features(portion, bucket_count)
+        words, pairs, bounds, buckets, edges = _features(portion, bucket_count)
         sizes = np.diff(edges)
         for row, (start, stop) in zip(rows, pairwise(bounds), strict=True):
-            own = words[start:stop]
-            counts = np.bincount(buckets[ranges(edges[own], sizes[own])], minlength=bucket_count)
+            own = buckets[ranges(edges[words[start:stop]], sizes[words[start:stop]])]
+            counts = np.bincount(np.concatenate((own, pairs[start:stop])), minlength=bucket_count)
             counts[bags[row][0]] += bags[row][1]
             present = np.flatnonzero(counts > 0)
             bags[row] = present, counts[present]

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from kerbstone.llm.arrays import scramble
 from kerbstone.llm.batches import hash_strings
 from kerbstone.llm.quality import SubwordModel, score_quality, train_quality_model
 from tests.llm.corpus import BLANK_TEXTS, TEXTS, prose, with_clashing_columns
@@ -35,7 +36,8 @@ def test_a_score_is_the_softmax_of_the_mean_vector():
     random = np.random.default_rng(1)
     made_up = SubwordModel(random.normal(size=(101, 4)), random.normal(size=(4, 2)))
     features = ["ab", "<ab", "ab>", "<ab>", "é", "<é>"] + ["ab", "<ab", "ab>", "<ab>"]
-    buckets = [0, *(hash_strings(pa.array(features)) % 100 + 1).tolist()]
+    pairs = scramble(np.diff(hash_strings(pa.array(["ab", "é", "ab"])), prepend=np.uint64(0)))
+    buckets = [0, *(np.concatenate((hash_strings(pa.array(features)), pairs)) % 100 + 1).tolist()]
     odds = np.exp(made_up.vectors[buckets].mean(axis=0) @ made_up.output)
     assert made_up.probabilities(pa.array(["ab é\nab"]))[0] == pytest.approx(odds / odds.sum())
 
@@ -45,6 +47,18 @@ def test_subwords_carry_over_to_held_out_words(spark, model):
     assert scored.where("predicted = quality").count() >= 396
 
 
+def test_repeating_one_word_is_recognised_whatever_the_word(spark):
+    random = Random(4)
+    texts = [
+        prose(random, "bb", 60) if n % 4 else f"{prose(random, 'bb', 1)} " * 60 for n in range(600)
+    ]
+    rows = frame(spark, EXAMPLES, [(n, text, min(n % 4, 1)) for n, text in enumerate(texts)])
+    model = train_quality_model(rows, rows.where("doc_id < 400"))
+    assert score_quality(
+        rows.where("doc_id >= 400"), model
+    ).where("predicted = quality").count() >= 196
+
+
 def test_a_bounded_sample_gives_the_same_model_in_any_row_order(spark):
     rows = examples(300, 3)
     tables = frame(spark, EXAMPLES, rows), frame(spark, EXAMPLES, rows[::-1] * 2).repartition(5)
