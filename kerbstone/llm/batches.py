@@ -62,10 +62,12 @@ def character_grams(texts: pa.Array, sizes: Sequence[int]) -> tuple[np.ndarray,
     return hash_spans(data, characters[first], characters[last]), bounds_of(counts.sum(axis=1))
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows, with about `PORTION_BYTES` of `column` at a time."""
+def small_batches(
+    batches: Iterable[pa.RecordBatch], column: str, column_bytes: int = PORTION_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, with about so much of `column` at a time."""
     for batch in batches:
-        for start, stop in portions(byte_lengths(batch[column]), PORTION_BYTES):
+        for start, stop in portions(byte_lengths(batch[column]), column_bytes):
             yield batch.slice(start, stop - start)
 
 

@@ -13,7 +13,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +23,7 @@ from kerbstone.llm.batches import binaries, flat_bytes, small_batches
 from kerbstone.llm.tokens import Encoder, Vocabulary
 
 SEQUENCE_TOKENS = 2048
+ENCODED_AT_ONCE = 8 << 20
 
 TOKENIZED = "doc_id long, partition long, before long, doc_tokens long, ids binary"
 PIECES = (
@@ -47,8 +48,11 @@ def pack(docs: DataFrame, vocabulary: Vocabulary, length: int = SEQUENCE_TOKENS)
     if length < 1:
         raise ValueError("the sequence length must be positive")
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
+    # A worker keeps a broadcast value from task to task, and with it the words that it has met.
+    per_worker = docs.sparkSession.sparkContext.broadcast({})
+    tokenize = partial(_tokenize, vocabulary=vocabulary, per_worker=per_worker)
     # Writing the first pass pins the offsets: no later failure can move a document.
-    tokenized = frames.stored(texts.mapInArrow(partial(_tokenize, vocabulary=vocabulary), TOKENIZED))
+    tokenized = frames.stored(texts.mapInArrow(tokenize, TOKENIZED))
     totals = dict(sorted(tokenized.groupBy("partition").sum("doc_tokens").collect()))
     origins = dict(zip(totals, accumulate(totals.values(), initial=0)))
     return tokenized.mapInArrow(partial(_cut, origins=origins, length=length), PIECES)
@@ -72,11 +76,14 @@ def sequences(pieces: DataFrame, length: int = SEQUENCE_TOKENS, pad_id: int = 0)
     )
 
 
-def _tokenize(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
-    encoder, total = None, 0
-    for batch in small_batches(batches, "text"):
-        encoder = encoder or Encoder(vocabulary)
-        ids, bounds = encoder.documents(batch["text"])
+def _tokenize(
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, per_worker: Broadcast
+) -> Iterator[pa.RecordBatch]:
+    total = 0
+    for batch in small_batches(batches, "text", ENCODED_AT_ONCE):
+        if not per_worker.value:
+            per_worker.value["encoder"] = Encoder(vocabulary)
+        ids, bounds = per_worker.value["encoder"].documents(batch["text"])
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import batched, chain
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from kerbstone.llm.arrays import bounds_of
 from kerbstone.llm.batches import binaries, flat_bytes, split_words, text_portions
 
-REMEMBERED_WORDS = 600_000
+# So many words are remembered with their ids, in about 60 MB.
+REMEMBERED_WORDS = 1_500_000
 WORDS_PER_CALL = 256
 
 # A rare word of one token, put between words so that many can be encoded in one call.
@@ -48,7 +51,7 @@ class Encoder:
         self.tokenizer.no_padding()
         self.by_word = vocabulary.by_word
         self.divider = self._ids(DIVIDER)
-        self.remembered: dict[str, bytes] = {}
+        self.remembered = pa.schema({"word": "large_string", "ids": "large_binary"}).empty_table()
 
     def documents(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's ids followed by the end id, and their bounds."""
@@ -64,29 +67,39 @@ class Encoder:
         yield np.arange(len(texts)), *self._one_by_one(texts.fill_null("").to_pylist())
 
     def _word_by_word(self, texts: pa.Array):
-        for rows, portion in text_portions(texts):
-            words, bounds = split_words(portion)
-            words = words.dictionary_encode()
-            distinct = words.dictionary.to_numpy(zero_copy_only=False)
-            if len(self.remembered) > REMEMBERED_WORDS:
-                self.remembered.clear()
-            known = np.array(list(map(self.remembered.get, distinct)), object)
-            new = np.flatnonzero(np.equal(known, None))
-            for places in map(list, batched(new, WORDS_PER_CALL)):
-                found = binaries(*self._together(distinct[places]))
-                known[places] = found.to_numpy(zero_copy_only=False)
-            self.remembered.update(zip(distinct[new], known[new], strict=True))
-            data, edges = flat_bytes(pa.array(known, pa.large_binary()).take(words.indices))
+        split = [(rows, *split_words(portion)) for rows, portion in text_portions(texts)]
+        words = pa.concat_arrays([own for _, own, _ in split]).dictionary_encode()
+        known, first = self._ids_by_word(words.dictionary), 0
+        for rows, own, bounds in split:
+            data, edges = flat_bytes(known.take(words.indices.slice(first, len(own))))
             yield rows, data.view("<u4"), edges[bounds] // 4
-
-    def _together(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            first += len(own)
+
+    def _ids_by_word(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each word as one binary value, from memory where it was met before."""
+        places = pc.index_in(self.remembered["word"], distinct)
+        recalled = self.remembered["ids"].filter(places.is_valid()).chunks
+        old = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), old)
+        words = distinct.take(new)
+        calls = (words.slice(at, WORDS_PER_CALL) for at in range(0, len(words) + 1, WORDS_PER_CALL))
+        encoded = pa.concat_arrays([binaries(*self._together(some.to_pylist())) for some in calls])
+        ids = pa.concat_arrays([*recalled, encoded]).take(np.argsort(np.concatenate((old, new))))
+        if len(self.remembered) + len(new) <= REMEMBERED_WORDS:
+            added = pa.table({"word": words, "ids": encoded})
+            self.remembered = pa.concat_tables([self.remembered, added])
+        else:
+            self.remembered = pa.table({"word": distinct, "ids": ids})
+        return ids
+
+    def _together(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = np.array(self._ids(f" {DIVIDER} ".join(["", *words, ""])), "<u4")
         dividers = np.flatnonzero(ids == self.divider[0]) if len(self.divider) == 1 else ()
         if len(dividers) != len(words) + 1:
             return self._one_by_one(words)
         return np.delete(ids, dividers), dividers - np.arange(len(dividers))
 
-    def _one_by_one(self, texts) -> tuple[np.ndarray, np.ndarray]:
+    def _one_by_one(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         lists = [self._ids(text) for text in texts]
         return np.fromiter(chain.from_iterable(lists), "<u4"), bounds_of(list(map(len, lists)))
 
