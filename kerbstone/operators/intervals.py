@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.operators.ordering import running_total
+from kerbstone.operators.skew import salted_join
+from kerbstone.sources.scratch import checkpointed
 
 NEVER = 2**63 - 1
 
@@ -33,19 +35,14 @@ def summarize_within(
     instants = sweep.where("_events > 0")
     firsts = instants.selectExpr("_seen - _events AS _before", "_at AS _first")
     lasts = instants.selectExpr("_seen AS _through", "_at AS _last")
-    # Many intervals can share an edge. Both sides of these joins come straight from a shuffle,
-    # so adaptive execution can split such a partition.
-    return (
-        _spans(sweep)
-        .where("_through > _before")
-        .join(firsts, "_before")
-        .join(lasts, "_through")
-        .selectExpr(
-            "_interval.*",
-            "_through - _before AS events",
-            "timestamp_micros(_first) AS first_event",
-            "timestamp_micros(_last) AS last_event",
-        )
+    # Many intervals can share their first or last event.
+    filled = checkpointed(_spans(sweep).where("_through > _before"))
+    begun = salted_join(filled, firsts, ["_before"], spread_by=["_interval"])
+    return salted_join(begun, lasts, ["_through"], spread_by=["_interval"]).selectExpr(
+        "_interval.*",
+        "_through - _before AS events",
+        "timestamp_micros(_first) AS first_event",
+        "timestamp_micros(_last) AS last_event",
     )
 
 

@@ -38,11 +38,13 @@ def salted_join(
 
     Hot keys are found by a count that combines on the map side, unless `one` already holds that
     count in the column `counted_as`. Their rows in `many` are dealt out by the hash of `spread_by`,
-    and only their rows in `one` are repeated.
+    and only their rows in `one` are repeated. A side that Spark knows to be small needs neither.
     """
     if how not in ("inner", "left"):
         raise ValueError("only inner and left joins can be salted")
     keys = list(keys)
+    if _is_broadcast_anyway(one):
+        return many.join(one, keys, how)
     if counted_as:
         loads = one.selectExpr(*keys, f"double({counted_as}) AS _load")
     else:
@@ -100,6 +102,12 @@ class Lookup:
         return salted_join(many, self.rows, self.keys, spread_by, how)
 
 
+def _is_broadcast_anyway(rows: DataFrame) -> bool:
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= settings.autoBroadcastJoinThreshold()
+
+
 def _counts(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.expr(f"double(count(*)) AS {name}"))
 

@@ -78,7 +78,8 @@ def member_batches(teams: DataFrame, members: DataFrame, size: int) -> DataFrame
         .groupBy("team_id", F.expr(f"(place - 1) div {size} AS batch_index"))
         .agg(F.expr(f"sort_array(collect_list({MEMBER})) AS members"))
     )
-    return _named(teams).join(batches, "team_id")
+    named = salted_join(batches, _named(teams), ["team_id"], spread_by=["batch_index"])
+    return named.select("team_id", "team_name", "batch_index", "members")
 
 
 def teams_with_members_where(teams: DataFrame, members: DataFrame, condition: Column) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.json_text import NAMES, Member, parse_members
+from kerbstone.operators.skew import salted_join
+from kerbstone.sources.scratch import checkpointed
 
 # Current objects lie under raw/<media type>/<vehicle>/ and end in .json.
 IS_LISTED = r"object_path RLIKE r'(?s)^raw/(images|audio)/[^/]+/.*\.json\z'"
@@ -45,15 +47,15 @@ def fleet(points: DataFrame, documents: DataFrame) -> DataFrame:
 def resolve_metadata(objects: DataFrame) -> DataFrame:
     """Each listed object's first readable body: its own, or else one from an older location.
 
-    Nearly all objects are readable and never enter a shuffle; only the others are joined. If many
-    of them share a file name, adaptive execution splits that partition.
+    Nearly all objects are readable and never enter a shuffle; only the others are joined, with
+    salt, since many of them may share a file name.
     """
     listed = with_readable(listed_documents(objects))
     own = listed.where("readable").selectExpr(
         "uri", "1 AS priority", "'raw/' || uri AS resolved_path", "body"
     )
     paths = ", ".join(f"'{folder}' || {name}" for folder, name in OLDER_LOCATIONS)
-    candidates = (
+    candidates = checkpointed(
         listed.where("NOT readable")
         .selectExpr("uri", "substring_index(uri, '/', -1) AS file_name")
         .selectExpr("uri", f"posexplode(array({paths})) AS (place, object_path)")
@@ -61,7 +63,7 @@ def resolve_metadata(objects: DataFrame) -> DataFrame:
     older = with_readable(objects.where(f"NOT {IS_LISTED}")).where("readable")
     found = "if(readable, struct(place + 2 AS priority, object_path AS resolved_path, body), NULL)"
     fallen_back = (
-        candidates.join(older, "object_path", "left")
+        salted_join(candidates, older, ["object_path"], spread_by=["uri"], how="left")
         .groupBy("uri")
         .agg(F.expr(f"min({found}) AS best"))
         .select("uri", "best.*")

@@ -96,6 +96,16 @@ def test_salted_join_equals_a_plain_join_and_spreads_hot_and_null_keys(spark, it
     assert how == "inner" or tasks_with(joined, None) > 3
 
 
+def test_a_salted_join_takes_given_counts_and_skips_a_small_side(items, settings):
+    many = items[0]
+    counts = many.groupBy("key").count()
+    joined = salted_join(many, counts, ["key"], ["n"], rows_per_share=10, counted_as="count")
+    assert_rows(joined, many.join(counts, "key"))
+    assert tasks_with(joined, "hot") > 3
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert salted_join(many, counts, ["key"], ["n"]).sameSemantics(many.join(counts, "key"))
+
+
 @pytest.mark.parametrize(("left_rows", "right_rows"), [(1, 900), (900, 1), (40, 50)])
 def test_grid_join_spreads_a_key_that_is_hot_on_either_side(spark, left_rows, right_rows):
     def side(count: int, name: str):
