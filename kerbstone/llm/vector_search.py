@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.llm.arrays import bounds_of, ranges, run_bounds
+from kerbstone.llm.batches import binaries
 from kerbstone.operators.ordering import first_per_key
 
 # A task holds one shard and one block of queries, each with about so many components at most.
@@ -90,6 +91,9 @@ def search_shards(
     def search_cell(cell: pa.Table) -> pa.Table:
         asks = cell["asks"].to_numpy()
         ids, points = _matrix(cell.filter(~asks), width)
+        # Ties go to the smaller id, so the later copies of a vector can be nobody's hits.
+        early = _earlier_copies(points) <= k
+        ids, points = ids[early], points[early]
         query_ids, probes = _matrix(cell.filter(asks), width)
         own = np.where(np.isin(query_ids, ids), np.searchsorted(ids, query_ids), -1)
         best = Best(k, own, points.dtype)
@@ -148,3 +152,12 @@ def _matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
         order = np.lexsort((*matrix.T[::-1], ids))
     firsts = order[run_bounds(ids[order])[:-1]]
     return ids[firsts], matrix[firsts]
+
+
+def _earlier_copies(matrix: np.ndarray) -> np.ndarray:
+    """For each row, how many rows before it are the same."""
+    rows = binaries(matrix.ravel(), matrix.shape[1] * np.arange(len(matrix) + 1))
+    kinds = rows.dictionary_encode().indices.to_numpy()
+    earlier = np.empty(len(kinds), np.int64)
+    earlier[np.argsort(kinds, kind="stable")] = ranges(0, np.bincount(kinds))
+    return earlier
