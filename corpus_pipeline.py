@@ -6,7 +6,7 @@ DataFrame: the last the packed pieces, all others the columns of the documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.llm import frames
@@ -21,7 +21,7 @@ from kerbstone.llm.substring_dedup import remove_repeated_passages
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or fit none of the languages that `lang` names."""
     guessed = identify_languages(_wrapped(docs), train_language_models(docs))
-    return guessed.where("NOT rejected").select("document.*")
+    return _unwrapped(guessed.where("NOT rejected"), F.col("others"))
 
 
 def keep_one_per_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,12 +32,11 @@ def keep_one_per_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: st
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut runs of 50 words that a smaller id holds; a document that loses all its words goes."""
     cleaned = remove_repeated_passages(_wrapped(docs)).where("n_removed = 0 OR n_removed < n_words")
-    shortened = F.col("document").withField("text", F.col("text"))
+    others = F.col("others")
     if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        shortened = shortened.withField("n_chars", length)
-    document = F.when(F.col("n_removed") > 0, shortened).otherwise(F.col("document"))
-    return cleaned.select(document.alias("document")).select("document.*")
+        length = F.expr("if(n_removed = 0, others.n_chars, length(text))")
+        others = others.withField("n_chars", length.cast(docs.schema["n_chars"].dataType))
+    return _unwrapped(cleaned, others)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,5 +70,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """What operators read, beside the whole `document`, which their result columns can't touch."""
-    return docs.select("doc_id", "text", F.struct("*").alias("document"))
+    """Id and text, and all `others` in a struct, which an operator's result columns can't touch."""
+    others = F.struct("*").withField("text", F.lit(False))
+    return docs.select("doc_id", "text", others.alias("others"))
+
+
+def _unwrapped(rows: DataFrame, others: Column) -> DataFrame:
+    return rows.select(others.withField("text", F.col("text")).alias("row")).select("row.*")

@@ -31,6 +31,7 @@ CALIBRATION_FOLDS = 5
 BINS_PER_BIT = 20
 CLOSEST_FOREIGN_SHARE = 0.05
 
+READABLE_TEXT = "make_valid_utf8(string(text))"
 COUNTS = "lang string, gram binary, calibrates boolean, count long"
 GUESS = "lang_pred string, score double, bits_per_char double, rejected boolean"
 
@@ -91,7 +92,7 @@ def train_language_models(
     """
     labelled = docs.selectExpr(
         "string(lang) AS lang",
-        "string(text) AS text",
+        f"{READABLE_TEXT} AS text",
         f"pmod(xxhash64(text), {CALIBRATION_FOLDS}) = 0 AS calibrates",
     ).dropna()
     with frames.intermediates(docs) as store:
@@ -116,7 +117,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """
     # Unless it is marked as nondeterministic, a later filter makes Spark run the function twice.
     guess = F.arrow_udf(lambda texts: models.guess(texts), GUESS).asNondeterministic()
-    guessed = docs.withColumn("lang_pred", guess(F.col("text").cast("string")))
+    guessed = docs.withColumn("lang_pred", guess(F.expr(READABLE_TEXT)))
     fields = guessed.schema["lang_pred"].dataType.names
     return guessed.withColumns({field: guessed["lang_pred"][field] for field in fields})
 

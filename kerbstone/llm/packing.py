@@ -43,11 +43,11 @@ def pack(docs: DataFrame, vocabulary: Vocabulary, length: int = SEQUENCE_TOKENS)
     little-endian unsigned 32-bit form, and stands at `offset` in `sequence_id`. Sequences count
     from 0, and all but the last are full. Documents follow the order of the input's partitions.
     Every row is packed, whatever its id and however often it is repeated; a null or blank text
-    is just the end id.
+    is just the end id. Bytes that are not UTF-8 are read as the replacement character.
     """
     if length < 1:
         raise ValueError("the sequence length must be positive")
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(string(text)) AS text")
     # A worker keeps a broadcast value from task to task, and with it the words that it has met.
     per_worker = docs.sparkSession.sparkContext.broadcast({})
     tokenize = partial(_tokenize, vocabulary=vocabulary, per_worker=per_worker)

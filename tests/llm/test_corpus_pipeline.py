@@ -4,6 +4,7 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from kerbstone.llm.frames import stored
@@ -71,6 +72,14 @@ def test_every_copy_of_the_mix_is_packed(results):
     assert sorted(first_pieces, key=str) == sorted((row.doc_id for row in mixed), key=str)
 
 
+def test_bytes_that_are_not_utf_8_stop_no_stage(spark, documents, tmp_path):
+    # Corrupted on purpose for the test.
+    broken = F.expr("text || string(X'20ff20c3')")
+    docs = frame(spark, DOCUMENTS, documents[:6]).withColumn("text", broken)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert ids(corpus_pipeline.run(spark, str(tmp_path)).collect()) >= {3, 4, 5}
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     pq.write_table(arrow_table(DOCUMENTS, []), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
