@@ -36,6 +36,9 @@ END_MARK = 0
 
 SHARD_EXAMPLES = 500
 
+# Every step moves the whole output layer, so it learns at this share of the vectors' rate.
+OUTPUT_RATE = 0.05
+
 # A shard with few examples goes over them again until it has made so many steps in the epoch.
 LEAST_STEPS = 400
 
@@ -64,7 +67,7 @@ def train_quality_model(
     labels: DataFrame,
     max_examples: int = 8_000,
     epochs: int = 3,
-    learning_rate: float = 0.5,
+    learning_rate: float = 10.0,
     buckets: int = 1 << 16,
     dimensions: int = 8,
     seed: int = 0,
@@ -99,9 +102,11 @@ def train_quality_model(
             fitted = (
                 examples.repartitionById(shards, F.pmod(draw, F.lit(shards)).cast("int"))
                 .sortWithinPartitions(draw)
-                .mapInArrow(partial(_descend, model=model, rate=rate, passes=passes), "all binary")
+                .mapInArrow(
+                    partial(_descend, model=model, rate=rate, passes=passes), "weights binary"
+                )
             )
-            model = _average([row.all for row in fitted.collect()], model)
+            model = _average([row.weights for row in fitted.collect()], model)
     return model
 
 
@@ -170,10 +175,11 @@ def _descend(
             mean = shares @ own
             errors = _softmax(mean @ output)
             errors[int(label)] -= 1
-            # Scaled so that the mean moves equally far for a short text and for a long one.
-            vectors[buckets] = own - np.outer(shares * (rate / (shares @ shares)), output @ errors)
-            output -= np.outer(mean * (rate / (1 + mean @ mean)), errors)
-    yield pa.record_batch({"all": [vectors.tobytes() + output.tobytes()]})
+            # Steps are damped where they would overshoot, as for a text of few distinct features.
+            step = rate / (1 + rate * (shares @ shares))
+            vectors[buckets] = own - np.outer(shares * step, output @ errors)
+            output -= np.outer(mean * (OUTPUT_RATE * rate / (1 + mean @ mean)), errors)
+    yield pa.record_batch({"weights": [vectors.tobytes() + output.tobytes()]})
 
 
 def _average(parameters: list[bytes], like: SubwordModel) -> SubwordModel:

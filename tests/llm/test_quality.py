@@ -54,9 +54,8 @@ def test_repeating_one_word_is_recognised_whatever_the_word(spark):
     ]
     rows = frame(spark, EXAMPLES, [(n, text, min(n % 4, 1)) for n, text in enumerate(texts)])
     model = train_quality_model(rows, rows.where("doc_id < 400"))
-    assert score_quality(
-        rows.where("doc_id >= 400"), model
-    ).where("predicted = quality").count() >= 196
+    scored = score_quality(rows.where("doc_id >= 400"), model)
+    assert scored.where("predicted = quality").count() >= 196
 
 
 def test_a_bounded_sample_gives_the_same_model_in_any_row_order(spark):
