@@ -1,7 +1,7 @@
 """Finding licences in documents by the Dice coefficient of word bigrams, with built-ins only.
 
-A notice is mostly a small part of its document, so each line, each paragraph and the whole text is
-compared with the templates. Two sets of sizes a and b reach a coefficient of at most
+A notice is mostly a small part of its document, so each sentence, line and paragraph is compared
+with the templates, as is the whole text. Two sets of sizes a and b reach a coefficient of at most
 2 min(a, b) / (a + b), which rules out most templates, and for most long passages all of them.
 """
 
@@ -20,8 +20,8 @@ THRESHOLD = 0.8
 # The templates are broadcast, so their text may not exceed this.
 TEMPLATE_BYTES = 8 << 20
 
-LINE_BREAK = r"(?>\R)"
-PARAGRAPH_BREAK = rf"{LINE_BREAK}\h*{LINE_BREAK}"
+# What ends a sentence, a line and a paragraph. The atomic groups keep CR LF in one piece.
+BREAKS = (r"[.!?]\h+(?=\p{Lu})|(?>\R)", r"(?>\R)", r"(?>\R)\h*(?>\R)")
 
 
 def license_matches(
@@ -39,9 +39,7 @@ def license_matches(
     templates = _templates(docs.sparkSession, licenses)
     largest = templates.agg(F.max("template_size")).first()[0] or 0
     size, template_size = F.col("size"), F.col("template_size")
-    passages = F.concat(
-        F.split("text", LINE_BREAK), F.split("text", PARAGRAPH_BREAK), F.array("text")
-    )
+    passages = F.concat(*(F.split("text", pattern) for pattern in BREAKS), F.array("text"))
     entries = (
         docs.select("doc_id", F.explode(F.array_distinct(passages)).alias("text"))
         .select("doc_id", F.xxhash64("text").alias("passage"), F.inline(_bigram_set("text")))

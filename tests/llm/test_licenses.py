@@ -36,7 +36,8 @@ def test_reworded_wrapped_and_several_licences(spark):
         (1, "Text.\nReleased under the MIT Licence, sadly\nMore text."),
         (2, f"Copyright someone\r\n \r\n{commented}"),
         (3, f"All rights reserved.\n\n{BSD_GRANT}\n\n{BSD_THIRD_CLAUSE}"),
-        (4, "She was released under the terms of her driving license."),
+        (4, "They were released under the terms of a driving license."),
+        (5, "Copyright 2020 by some people. All rights reserved. Write to us."),
     ]
     reserved = "LicenseRef-All-Rights-Reserved"
     assert_rows(
@@ -46,6 +47,7 @@ def test_reworded_wrapped_and_several_licences(spark):
             (2, "MIT", "permissive", 1.0, ["MIT"]),
             (3, "BSD-3-Clause", "permissive", 1.0, ["BSD-2-Clause", "BSD-3-Clause", reserved]),
             (4, None, None, None, []),
+            (5, reserved, "restricted", 1.0, [reserved]),
         ],
     )
 
