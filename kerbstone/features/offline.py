@@ -127,10 +127,11 @@ class OfflineStore:
         self, views: Iterable[FeatureView] = VIEWS, span: Span = ALL_TIME
     ) -> list[str]:
         """Of the builds that reach into `span`, the files that cannot be decoded to their end."""
-        probes = [
-            partial(self._table(view).unreadable_files, list(self._current_builds(view, span=span)))
+        lenient = (
+            self._table(view).scan(self._current_builds(view, span=span), ignoreCorruptFiles="true")
             for view in views
-        ]
+        )
+        probes = (partial(_damaged_files, rows) for rows in lenient)
         return [path for found in concurrently(self.spark, *probes) for path in found]
 
     def superseded(self, view: FeatureView) -> list[str]:
@@ -168,6 +169,23 @@ class OfflineStore:
         return builds
 
 
+def _damaged_files(rows: DataFrame) -> list[str]:
+    """The files of a lenient scan that have no footer, or decode to fewer rows than it promises."""
+    listed = {path.replace(":///", ":/", 1) for path in rows.inputFiles()}
+    promised = rows.selectExpr("_metadata.file_path", "1 AS missing", "0L AS digest")
+    # The digest is only there to make Spark decode every column.
+    decoded = rows.selectExpr("_metadata.file_path", "-1 AS missing", "xxhash64(*) AS digest")
+    whole = (
+        promised.union(decoded)
+        .groupBy("file_path")
+        .agg(F.expr("sum(missing) AS missing"), F.expr("max(digest) AS digest"))
+        .where("missing = 0")
+    )
+    if whole.selectExpr("count(*)", "max(digest)").first()[0] == len(listed):
+        return []
+    return sorted(listed - {row.file_path for row in whole.collect()})
+
+
 def _overlap(one: Sequence[int | None], other: Sequence[int | None]) -> bool:
     facing = (one[0], other[1]), (other[0], one[1])
     return all(start is None or end is None or start <= end for start, end in facing)

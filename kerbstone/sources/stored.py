@@ -122,23 +122,9 @@ class Table:
         folders = self._partitions(self.commits(), f"{{{names}}}") if names else []
         return self._load(folders).drop("commit")
 
-    def scan(self, commits: Sequence[Commit]) -> DataFrame:
+    def scan(self, commits: Sequence[Commit], **options: str) -> DataFrame:
         """The rows of the given writes, each with its write's number as `commit`."""
-        return self._load(list(map(self.folder, commits)))
-
-    def unreadable_files(self, commits: Sequence[Commit]) -> list[str]:
-        """The files that have no footer, or that decode to fewer rows than it promises.
-
-        One name per file is collected, which is no more than planning the scan already holds.
-        """
-        rows = self._load(list(map(self.folder, commits)), ignoreCorruptFiles="true")
-        promised = rows.selectExpr("_metadata.file_path", "1 AS missing", "0L AS digest")
-        # The digest is only there to make Spark decode every column.
-        digest = f"xxhash64({', '.join(self.columns)})"
-        decoded = rows.selectExpr("_metadata.file_path", "-1 AS missing", f"{digest} AS digest")
-        checks = promised.union(decoded).groupBy("file_path").agg(F.sum("missing"), F.max("digest"))
-        whole = {path for path, missing, _ in checks.collect() if missing == 0}
-        return sorted({path.replace(":///", ":/", 1) for path in rows.inputFiles()} - whole)
+        return self._load(list(map(self.folder, commits)), **options)
 
     @cached_property
     def columns(self) -> list[str]:
