@@ -19,7 +19,7 @@ from kerbstone.llm.arrays import RunHashes, bounds_of, owners_of, ranges, run_bo
 from kerbstone.llm.batches import hash_strings, small_batches, split_words, whole_groups
 
 SKETCHES = "doc_id long, version long, n_shingles long, set_a long, set_b long, sketch array<long>"
-CELL = ["leader", "low_block", "high_block"]
+CELL = ["leader", "cell"]
 LINKS = "node long, root long"
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbstone.llm import bottom_k, frames
@@ -49,12 +49,12 @@ def near_duplicate_classes(
         sketches = store(texts.mapInArrow(partial(bottom_k.sketch, rule=rule), bottom_k.SKETCHES))
         members = store(_with_representatives(sketches))
         representatives = members.where("doc_id = node AND n_shingles > 0").select(*IDENTITY)
-        postings = store(_postings(sketches.join(representatives, IDENTITY), rule))
-        neighbours = _neighbourhoods(store(_with_leaders(postings))).join(representatives, "doc_id")
-        candidates = store(neighbours.join(frames.one_per_key(texts, IDENTITY), IDENTITY))
-        least_load = BLOCK_SHINGLES // block_documents
-        loaded = candidates.withColumn("load", F.greatest("n_shingles", F.lit(least_load)))
-        roots = _roots(loaded, rule, store)
+        distinct = store(frames.one_per_key(sketches, IDENTITY).join(representatives, IDENTITY))
+        postings = store(_with_leaders(store(_postings(distinct, rule, store))))
+        neighbours = _neighbourhoods(postings).join(distinct.drop("sketch"), "doc_id")
+        load = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // block_documents)).alias("load")
+        candidates = neighbours.join(frames.one_per_key(texts, IDENTITY), IDENTITY)
+        roots = _roots(store(candidates.select("leader", "doc_id", "text", load)), rule, store)
         classes = salted_join(members, roots, ["node"], ["doc_id"], "left").selectExpr(
             "doc_id",
             "n_shingles",
@@ -86,31 +86,27 @@ def _with_representatives(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _postings(sketches: DataFrame, rule: Resemblance) -> DataFrame:
+def _postings(sketches: DataFrame, rule: Resemblance, store: frames.Store) -> DataFrame:
     """The inverted lists, without each document's most common values.
 
     A document has at least `needed` values in common with any partner. Leaving out its `needed - n`
     most common ones, in an order that all documents share, leaves the `n` rarest of those.
     """
-    entries = frames.one_per_key(sketches, IDENTITY).select(
-        "doc_id", "n_shingles", F.explode("sketch").alias("value")
-    )
-    shared = entries.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1")
     part, whole = rule.ratio()
-    needed = f"least((n_shingles * {part} + {whole - 1}) div {whole}, {rule.least_matches()})"
+    needed = f"int(least((n_shingles * {part} + {whole - 1}) div {whole}, {rule.least_matches()}))"
+    entries = sketches.selectExpr("doc_id", f"{needed} AS needed", "explode(sketch) AS value")
+    shared = store(entries.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1"))
     common_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "value")
     everything = common_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranks = {
+        "place": F.row_number().over(common_first),
+        "typicality": F.sum("holders").over(everything),
+    }
     return (
-        salted_join(entries, shared, ["value"], ["doc_id"])
-        .withColumns(
-            {
-                "place": F.row_number().over(common_first),
-                "typicality": F.sum("holders").over(everything),
-                "needed": F.expr(needed),
-            }
-        )
+        salted_join(entries, shared, ["value"], ["doc_id"], counted_as="holders")
+        .withColumns(ranks)
         .where(f"place > needed - {LEAST_OVERLAP}")
-        .select("value", "doc_id", "n_shingles", "needed", "typicality")
+        .select("value", "doc_id", "needed", "typicality")
     )
 
 
@@ -127,8 +123,8 @@ def _with_leaders(postings: DataFrame) -> DataFrame:
 
 
 def _neighbourhoods(postings: DataFrame) -> DataFrame:
-    """`leader`, `doc_id` and `n_shingles`, such that any two near duplicates share a leader."""
-    entries = F.sort_array(F.collect_list(F.struct("doc_id", "n_shingles", "needed")))
+    """Rows of `leader` and `doc_id`, such that any two near duplicates share a leader."""
+    entries = F.sort_array(F.collect_list(F.struct("doc_id", "needed")))
     overlapping = (
         postings.where(f"length <= {SHORT_LIST}")
         .groupBy("value", "leader")
@@ -140,24 +136,30 @@ def _neighbourhoods(postings: DataFrame) -> DataFrame:
         .where(f"overlap >= least({LEAST_OVERLAP}, greatest(one.needed, other.needed))")
         .selectExpr("leader", "inline(array(one, other))")
     )
-    columns = ["leader", "doc_id", "n_shingles"]
+    columns = ["leader", "doc_id"]
     crowded = postings.where(f"length > {SHORT_LIST}")
     return overlapping.select(columns).unionByName(crowded.select(columns)).distinct()
 
 
 def _roots(candidates: DataFrame, rule: Resemblance, store: frames.Store) -> DataFrame:
     """The connected components of all links within neighbourhoods."""
-    sizes = candidates.groupBy("leader").agg(F.ceil(F.sum("load") / BLOCK_SHINGLES).alias("blocks"))
+    sizes = candidates.groupBy("leader").agg(_blocks(F.sum("load")).alias("blocks"))
     dealt = salted_join(candidates, sizes, ["leader"], ["doc_id"])
-    own_blocks = "if(doc_id = leader, sequence(0, blocks - 1), array(pmod(xxhash64(doc_id), blocks)))"
-    within_blocks = dealt.withColumn("block", F.explode(F.expr(own_blocks))).selectExpr(
-        "leader", "block AS low_block", "block AS high_block", "block", "doc_id AS label", "text"
+    own = "if(doc_id = leader, sequence(0, blocks - 1), array(pmod(xxhash64(doc_id), blocks)))"
+    within_blocks = dealt.withColumn("block", F.explode(F.expr(own))).selectExpr(
+        "leader", "block AS cell", "block", "doc_id AS label", "text"
     )
-    roots = connected_components(_links(within_blocks, rule), store)
-    if sizes.where("blocks > 1").isEmpty():
+    roots = connected_components(_links(within_blocks.repartition(*bottom_k.CELL), rule), store)
+
+    (most_cells,) = sizes.where("blocks > 1").selectExpr("sum(double(blocks) * blocks)").first()
+    if most_cells is None:
         return roots
-    across_blocks = _links(_stray_cells(dealt.where("blocks > 1"), roots, store), rule)
-    return connected_components(roots.unionByName(across_blocks), store)
+    # These cells are all full, so they are dealt out in turn: hashing would pile some up.
+    tasks = min(int(most_cells), int(roots.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    in_turn = F.expr(f"int(pmod(hash(leader) + cell, {tasks}))")
+    across_blocks = _stray_cells(dealt.where("blocks > 1"), roots, store)
+    further = _links(across_blocks.repartitionById(tasks, in_turn), rule)
+    return connected_components(roots.unionByName(further), store)
 
 
 def _stray_cells(crowds: DataFrame, roots: DataFrame, store: frames.Store) -> DataFrame:
@@ -170,18 +172,17 @@ def _stray_cells(crowds: DataFrame, roots: DataFrame, store: frames.Store) -> Da
     classes = labelled.groupBy("leader", "label").agg(F.sum("load").alias("load"))
     layout = classes.groupBy("leader").agg(
         F.max(F.struct("load", "label")).label.alias("core"),
-        F.ceil((F.sum("load") - F.max("load")) / BLOCK_SHINGLES).alias("strays"),
-        F.ceil(F.max("load") / BLOCK_SHINGLES).alias("cores"),
+        _blocks(F.sum("load") - F.max("load")).alias("strays"),
+        _blocks(F.max("load")).alias("cores"),
     )
-    block = "if(label = core, strays + pmod(xxhash64(doc_id), cores), pmod(xxhash64(doc_id), strays))"
     return (
         salted_join(labelled, layout.where("strays > 0"), ["leader"], ["doc_id"])
-        .withColumn("block", F.expr(block))
-        .selectExpr("*", "explode(sequence(0, strays + if(label = core, 0, cores) - 1)) AS other")
+        .selectExpr("*", "label = core AS in_core", "xxhash64(doc_id) AS draw")
+        .selectExpr("*", "if(in_core, strays + pmod(draw, cores), pmod(draw, strays)) AS block")
+        .selectExpr("*", "explode(sequence(0, strays + if(in_core, 0, cores) - 1)) AS other")
         .selectExpr(
             "leader",
-            "least(block, other) AS low_block",
-            "greatest(block, other) AS high_block",
+            "least(block, other) * (strays + cores) + greatest(block, other) AS cell",
             "block",
             "label",
             "text",
@@ -189,9 +190,10 @@ def _stray_cells(crowds: DataFrame, roots: DataFrame, store: frames.Store) -> Da
     )
 
 
+def _blocks(load: Column) -> Column:
+    return F.ceil(load / BLOCK_SHINGLES)
+
+
 def _links(cells: DataFrame, rule: Resemblance) -> DataFrame:
-    return (
-        cells.repartition(*bottom_k.CELL)
-        .sortWithinPartitions(*bottom_k.CELL, "block", "label")
-        .mapInArrow(partial(bottom_k.link_cells, rule=rule), bottom_k.LINKS)
-    )
+    in_order = cells.sortWithinPartitions(*bottom_k.CELL, "block", "label")
+    return in_order.mapInArrow(partial(bottom_k.link_cells, rule=rule), bottom_k.LINKS)
