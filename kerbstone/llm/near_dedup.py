@@ -143,23 +143,22 @@ def _neighbourhoods(postings: DataFrame) -> DataFrame:
 
 def _roots(candidates: DataFrame, rule: Resemblance, store: frames.Store) -> DataFrame:
     """The connected components of all links within neighbourhoods."""
-    sizes = candidates.groupBy("leader").agg(_blocks(F.sum("load")).alias("blocks"))
-    dealt = salted_join(candidates, sizes, ["leader"], ["doc_id"])
+    sizes = candidates.groupBy("leader").agg(F.sum("load").alias("load"))
+    sizes = sizes.withColumn("blocks", _blocks(F.col("load")))
+    most_blocks, work = sizes.selectExpr("max(blocks)", "sum(double(blocks) * load)").first()
+    most_tasks = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = partial(_links, rule=rule, tasks=min(int(work or 0) // BLOCK_SHINGLES + 1, most_tasks))
+
+    dealt = salted_join(candidates, sizes.drop("load"), ["leader"], ["doc_id"])
     own = "if(doc_id = leader, sequence(0, blocks - 1), array(pmod(xxhash64(doc_id), blocks)))"
     within_blocks = dealt.withColumn("block", F.explode(F.expr(own))).selectExpr(
         "leader", "block AS cell", "block", "doc_id AS label", "text"
     )
-    roots = connected_components(_links(within_blocks.repartition(*bottom_k.CELL), rule), store)
-
-    (most_cells,) = sizes.where("blocks > 1").selectExpr("sum(double(blocks) * blocks)").first()
-    if most_cells is None:
+    roots = connected_components(links(within_blocks), store)
+    if most_blocks in (None, 1):
         return roots
-    # These cells are all full, so they are dealt out in turn: hashing would pile some up.
-    tasks = min(int(most_cells), int(roots.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    in_turn = F.expr(f"int(pmod(hash(leader) + cell, {tasks}))")
     across_blocks = _stray_cells(dealt.where("blocks > 1"), roots, store)
-    further = _links(across_blocks.repartitionById(tasks, in_turn), rule)
-    return connected_components(roots.unionByName(further), store)
+    return connected_components(roots.unionByName(links(across_blocks)), store)
 
 
 def _stray_cells(crowds: DataFrame, roots: DataFrame, store: frames.Store) -> DataFrame:
@@ -194,6 +193,10 @@ def _blocks(load: Column) -> Column:
     return F.ceil(load / BLOCK_SHINGLES)
 
 
-def _links(cells: DataFrame, rule: Resemblance) -> DataFrame:
-    in_order = cells.sortWithinPartitions(*bottom_k.CELL, "block", "label")
-    return in_order.mapInArrow(partial(bottom_k.link_cells, rule=rule), bottom_k.LINKS)
+def _links(cells: DataFrame, rule: Resemblance, tasks: int) -> DataFrame:
+    # A neighbourhood's cells are full ones, so they are dealt out in turn: hashes would pile up.
+    return (
+        cells.repartitionById(tasks, F.expr(f"int(pmod(hash(leader) + cell, {tasks}))"))
+        .sortWithinPartitions(*bottom_k.CELL, "block", "label")
+        .mapInArrow(partial(bottom_k.link_cells, rule=rule), bottom_k.LINKS)
+    )
