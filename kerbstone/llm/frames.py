@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
@@ -15,6 +16,8 @@ from kerbstone.sources.scratch import scratch_folder, temporary_folder
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]"
 
+LONG_STEP_SECONDS = 3
+
 Store = Callable[[DataFrame], DataFrame]
 
 
@@ -83,5 +86,9 @@ def intermediates(rows: DataFrame) -> Iterator[Store]:
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
+    started = time.monotonic()
     rows.write.parquet(path)
+    if time.monotonic() - started > LONG_STEP_SECONDS:
+        # Spark frees a finished step's shuffle files only once its plan is collected as garbage.
+        rows.sparkSession._jvm.System.gc()
     return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))

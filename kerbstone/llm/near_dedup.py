@@ -46,12 +46,16 @@ def near_duplicate_classes(
     """
     texts = frames.versioned(docs).dropna(subset="doc_id")
     with frames.intermediates(docs) as store:
-        sketches = store(texts.mapInArrow(partial(bottom_k.sketch, rule=rule), bottom_k.SKETCHES))
-        members = store(_with_representatives(sketches))
-        representatives = members.where("doc_id = node AND n_shingles > 0").select(*IDENTITY)
-        distinct = store(frames.one_per_key(sketches, IDENTITY).join(representatives, IDENTITY))
-        postings = store(_with_leaders(store(_postings(distinct, rule, store))))
-        neighbours = _neighbourhoods(postings).join(distinct.drop("sketch"), "doc_id")
+        # The sketches are the largest tables, and are gone before any text is shuffled.
+        with frames.intermediates(docs) as briefly:
+            sketched = texts.mapInArrow(partial(bottom_k.sketch, rule=rule), bottom_k.SKETCHES)
+            sketches = briefly(sketched)
+            members = store(_with_representatives(sketches))
+            representatives = members.where("doc_id = node AND n_shingles > 0").drop("node")
+            distinct = frames.one_per_key(sketches.select(*IDENTITY, "sketch"), IDENTITY)
+            distinct = briefly(distinct.join(representatives, IDENTITY))
+            postings = store(_with_leaders(briefly(_postings(distinct, rule, briefly))))
+        neighbours = _neighbourhoods(postings).join(representatives, "doc_id")
         load = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // block_documents)).alias("load")
         candidates = neighbours.join(frames.one_per_key(texts, IDENTITY), IDENTITY)
         roots = _roots(store(candidates.select("leader", "doc_id", "text", load)), rule, store)
