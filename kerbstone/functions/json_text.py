@@ -69,14 +69,11 @@ def parse_members(rows: DataFrame, column: str, members: Sequence[Member] = ())
     def rewritten(texts: pa.Array) -> pa.Array:
         return json_fallback.rewrite_all(texts, is_needed)
 
-    # Only refused texts are handed to Python. Generators keep the optimizer from copying a parse
-    # into every filter that reads a member.
+    # Only the texts that Spark refuses are handed to Python.
     refused = F.expr(f"if(_first IS NULL, make_valid_utf8({column}), NULL)")
-    parsed = (
-        rows.selectExpr("*", f"explode({_sealed(column)}) AS _first")
-        .withColumn("_second", F.arrow_udf(rewritten, REWRITTEN)(refused))
-        .selectExpr("*", f"explode({_sealed('_second.text', otherwise='_first')}) AS _whole")
-    )
+    second_look = F.arrow_udf(rewritten, REWRITTEN)(refused)
+    tried = _with_variant(rows, column, "_first").withColumn("_second", second_look)
+    parsed = _with_variant(tried, "_second.text", "_whole", otherwise="_first")
 
     def fetch(path: str, data_type: T.DataType) -> str:
         return f"try_variant_get(_whole, '$[0]{path.removeprefix('$')}', '{_loose(data_type)}')"
@@ -90,15 +87,18 @@ def parse_members(rows: DataFrame, column: str, members: Sequence[Member] = ())
     )
 
 
-def _sealed(text: str, otherwise: str = "NULL") -> str:
-    """SQL for an array of one variant: a list that starts with the text's value, or `otherwise`.
+def _with_variant(rows: DataFrame, text: str, name: str, otherwise: str = "NULL") -> DataFrame:
+    """Add a variant: a list that starts with the text's one JSON value, or else `otherwise`.
 
     The parser stops after one value. Putting the text in a list before a seal that it cannot
-    contain, its own hash, shows whether anything followed that value.
+    contain, its own hash, shows whether anything followed that value. Generators keep the
+    optimizer from copying the parse into every filter that reads a member.
     """
     seal = f"xxhash64({text})"
-    return f"""transform(array(try_parse_json('[' || {text} || ',' || {seal} || ']')),
-                         v -> if(try_variant_get(v, '$[1]', 'bigint') = {seal}, v, {otherwise}))"""
+    checked = f"if(try_variant_get(_sealed, '$[1]', 'bigint') = {seal}, _sealed, {otherwise})"
+    return rows.selectExpr(
+        "*", f"explode(array(try_parse_json('[' || {text} || ',' || {seal} || ']'))) AS _sealed"
+    ).selectExpr("* EXCEPT (_sealed)", f"explode(array({checked})) AS {name}")
 
 
 def _loose(data_type: T.DataType) -> str:
