@@ -36,6 +36,7 @@ URL_RULES = (
 )
 
 NEIGHBOUR_RELAXATION = 6.0
+NEIGHBOUR_RECALL = 0.95
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,7 +68,10 @@ def exact_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty nearest neighbours found for every twentieth vector."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
-    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 20, NEIGHBOUR_RELAXATION)
+    asking = vectors.where("vec_id % 20 = 0")
+    return nearest_neighbours(
+        vectors, asking, 20, NEIGHBOUR_RELAXATION, least_recall=NEIGHBOUR_RECALL
+    )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ One more component brings all of a shard's vectors to the same length, so that t
 product is the smallest Euclidean distance. A node splits its points at their median distance from
 a vantage point, and the triangle inequality then says how near a query can come to either half.
 A half is skipped if that distance, times the relaxation factor, is beyond the k-th best so far.
+What a factor costs in recall depends on the vectors, so a shard can try it on a few queries first.
 
 See Yianilos, "Data structures and algorithms for nearest neighbor search in general metric
 spaces" (1993).
@@ -12,7 +13,6 @@ spaces" (1993).
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,6 +21,10 @@ from kerbstone.llm.vector_search import BLOCK_VALUES, Best, inner_products, sear
 
 LEAF_SIZE = 128
 
+# A shard measures recall on so many of its queries, at so many factors down towards one.
+TRIAL_QUERIES = 64
+TRIAL_FACTORS = 6
+
 # On the unit sphere, rounding moves a distance by far less than this.
 MARGIN = 1e-6
 
@@ -32,17 +36,25 @@ def nearest_neighbours(
     relaxation: float = 1.0,
     leaf_size: int = LEAF_SIZE,
     block_values: int = BLOCK_VALUES,
+    least_recall: float = 0.0,
 ) -> DataFrame:
     """The `k` vectors of highest inner product found for each query, or all if there are fewer.
 
-    With a `relaxation` of 1 the search is exact; more skips more of each tree. Scores are always
-    the exact products. Zero vectors have no direction and take no part; see `search_shards` for
-    the columns, ties, and other odd rows.
+    With a `relaxation` of 1 the search is exact; more skips more of each tree. Given a
+    `least_recall`, each shard lowers the factor until `TRIAL_QUERIES` of the queries find that
+    share of their exact hits. Scores are always the exact products. Zero vectors have no direction
+    and take no part; see `search_shards` for the columns, ties, and other odd rows.
     """
     if relaxation < 1 or leaf_size < 1:
         raise ValueError("relaxation and leaf_size must be at least 1")
+    if not 0 <= least_recall <= 1:
+        raise ValueError("least_recall must lie within [0, 1]")
+
+    def search(points: np.ndarray, probes: np.ndarray, best: Best) -> None:
+        tree = VantageTree(points, leaf_size)
+        tree.search(probes, best, tree.affordable(probes, best, relaxation, least_recall))
+
     has_direction = "exists(embedding, x -> x != 0)"
-    search = partial(_search_tree, relaxation=relaxation, leaf_size=leaf_size)
     return search_shards(
         vectors.where(has_direction), queries.where(has_direction), k, search, block_values
     )
@@ -102,6 +114,25 @@ class VantageTree:
         everyone = np.arange(len(probes)), np.ones(len(probes), bool)
         return visit(self.root, *everyone, roam=False) + visit(self.root, *everyone, roam=True)
 
+    def affordable(
+        self, probes: np.ndarray, like: Best, relaxation: float, least_recall: float
+    ) -> float:
+        """The largest factor tried, up to `relaxation`, that keeps `least_recall` in a trial."""
+        if relaxation == 1 or not least_recall:
+            return relaxation
+        tried = np.linspace(0, len(probes) - 1, min(len(probes), TRIAL_QUERIES), dtype=int)
+
+        def scores(factor: float) -> np.ndarray:
+            best = Best(like.k, like.own[tried], probes.dtype)
+            self.search(probes[tried], best, factor)
+            return best.scores
+
+        last_exact = scores(1.0)[:, -1:]
+        for factor in np.geomspace(relaxation, 1, TRIAL_FACTORS, endpoint=False):
+            if np.mean(scores(factor) >= last_exact) >= least_recall:
+                return float(factor)
+        return 1.0
+
     def _grow(self, rows: np.ndarray, leaf_size: int):
         if len(rows) <= leaf_size:
             return rows
@@ -118,9 +149,3 @@ class VantageTree:
 
 def _distances(unit_vectors: np.ndarray, vantage: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * (unit_vectors @ vantage), 0))
-
-
-def _search_tree(
-    points: np.ndarray, probes: np.ndarray, best: Best, relaxation: float, leaf_size: int
-) -> None:
-    VantageTree(points, leaf_size).search(probes, best, relaxation)

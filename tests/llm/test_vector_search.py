@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from kerbstone.llm.exact_search import (
     search_by_segments,
     segment_statistics,
 )
-from kerbstone.llm.queries import NEIGHBOUR_RELAXATION
+from kerbstone.llm.queries import NEIGHBOUR_RECALL, NEIGHBOUR_RELAXATION
 from kerbstone.llm.vantage_trees import VantageTree, nearest_neighbours
 from kerbstone.llm.vector_search import Best, recall
 from tests.llm.corpus import with_clashing_columns
@@ -101,7 +102,27 @@ def test_recall_with_the_production_relaxation(spark, clusters):
     assert recall(found, exact_top_k(rows, queries, 20)) >= 0.9
 
 
-@pytest.mark.parametrize("search", [exact_top_k, nearest_neighbours])
+@pytest.mark.parametrize("width", [8, 12])
+def test_shards_lower_a_relaxation_that_would_cost_too_much_recall(spark, width):
+    points = np.random.default_rng(width).normal(size=(16_000, width))
+    rows = frame(spark, DOUBLES, list(enumerate(points.tolist())))
+    queries = rows.where("vec_id % 40 = 0")
+    search = partial(nearest_neighbours, rows, queries, 20, 4 * NEIGHBOUR_RELAXATION)
+    truth = exact_top_k(rows, queries, 20)
+    assert recall(search(), truth) < 0.9 < recall(search(least_recall=NEIGHBOUR_RECALL), truth)
+
+
+def test_a_relaxation_is_lowered_only_as_far_as_needed():
+    points = np.random.default_rng(5).normal(size=(4000, 8))
+    tree, probes = VantageTree(points, leaf_size=16), points[:200]
+    factors = [tree.affordable(probes, no_best_yet(10, probes), 8, r) for r in (0.01, 0.9, 1)]
+    assert 8 == factors[0] > factors[1] > factors[2] >= 1
+
+
+@pytest.mark.parametrize(
+    "search",
+    [exact_top_k, nearest_neighbours, partial(nearest_neighbours, relaxation=6, least_recall=0.9)],
+)
 def test_odd_rows_and_empty_tables(spark, search):
     vectors = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (1, [3.0]), (2, [1.0, 1.0]), (2, [9.0, 9.0])]
     vectors += [(3, [0.0, -0.0]), (4, []), (None, [5.0, 5.0]), *enumerate(UNUSABLE, 10)]
