@@ -1,4 +1,4 @@
-"""The licences that a scan knows by default: their usual notices and their telling paragraphs."""
+"""The licences that a scan knows by default: notices, telling sentences and short whole texts."""
 
 from __future__ import annotations
 
@@ -19,14 +19,18 @@ def _notices(*titles: str) -> tuple[str, ...]:
     return tuple(f"{opening} {title}." for title in titles for opening in openings)
 
 
-def _gnu(name: str, title: str, version: str) -> License:
+def _permissive(name: str, title: str, *passages: str) -> License:
+    return License(name, "permissive", (*passages, *_notices(f"the {title}")))
+
+
+def _gnu(name: str, title: str, version: str, *sentences: str) -> License:
     header = (
         "This program is free software: you can redistribute it and/or modify it under the terms of"
         f" the GNU {title} Public License as published by the Free Software Foundation, either"
         f" version {version} of the License, or (at your option) any later version."
     )
     notices = _notices(f"the GNU {title} Public License, version {version}")
-    return License(name, "copyleft", (header, *notices))
+    return License(name, "copyleft", (header, *sentences, *notices))
 
 
 def _creative_commons(terms: str, title: str, kind: str) -> License:
@@ -34,15 +38,29 @@ def _creative_commons(terms: str, title: str, kind: str) -> License:
     return License(f"CC-{terms}-4.0", kind, notices)
 
 
-# The paragraphs are quoted from the public texts of the licences.
+# The passages are quoted from the public texts of the licences.
 MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
 restriction, including without limitation the rights to use, copy, modify, merge, publish,
 distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
 Software is furnished to do so, subject to the following conditions:"""
 
+MIT_TEXT = f"""{MIT_GRANT}
+The above copyright notice and this permission notice shall be included in all copies or substantial
+portions of the Software.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES
+OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
 APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
-this file except in compliance with the License. You may obtain a copy of the License at"""
+this file except in compliance with the License."""
+
+APACHE_GRANT = """Subject to the terms and conditions of this License, each Contributor hereby
+grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright
+license to reproduce, prepare Derivative Works of, publicly display, publicly perform, sublicense,
+and distribute the Work and such Derivative Works in Source or Object form."""
 
 BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are
 permitted provided that the following conditions are met:"""
@@ -51,32 +69,62 @@ BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of
 be used to endorse or promote products derived from this software without specific prior written
 permission."""
 
+# The third clause without the names that each project fills in.
+BSD_NO_ENDORSEMENT = """The names of its contributors may not be used to endorse or promote products
+derived from this software without specific prior written permission."""
+
+BSD_CONDITIONS = """Redistributions of source code must retain the above copyright notice, this list
+of conditions and the following disclaimer.
+Redistributions in binary form must reproduce the above copyright notice, this list of conditions
+and the following disclaimer in the documentation and/or other materials provided with the
+distribution."""
+
+BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+DAMAGE."""
+
+BSD_2_TEXT = "\n".join((BSD_GRANT, BSD_CONDITIONS, BSD_DISCLAIMER))
+BSD_3_TEXT = "\n".join((BSD_GRANT, BSD_CONDITIONS, BSD_THIRD_CLAUSE, BSD_DISCLAIMER))
+
 ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with
 or without fee is hereby granted, provided that the above copyright notice and this permission
 notice appear in all copies."""
 
-MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
-If a copy of the MPL was not distributed with this file, You can obtain one at"""
+MPL_HEADER = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
+
+LGPL_3_OPENING = """This version of the GNU Lesser General Public License incorporates the terms and
+conditions of version 3 of the GNU General Public License, supplemented by the additional
+permissions listed below."""
+
+CC0_PURPOSE = """Certain owners wish to permanently relinquish those rights to a Work for the
+purpose of contributing to a commons of creative, cultural and scientific works ("Commons") that the
+public can reliably and without fear of later claims of infringement build upon, modify, incorporate
+in other works, reuse and redistribute as freely as possible in any form whatsoever and for any
+purposes, including without limitation commercial purposes."""
 
 UNLICENSE_OPENING = "This is free and unencumbered software released into the public domain."
 
 LICENSES = (
-    License("MIT", "permissive", (MIT_GRANT, *_notices("the MIT License"))),
-    License(
-        "Apache-2.0", "permissive", (APACHE_HEADER, *_notices("the Apache License, Version 2.0"))
-    ),
-    License("BSD-2-Clause", "permissive", (BSD_GRANT, *_notices("the BSD 2-Clause License"))),
-    License(
-        "BSD-3-Clause", "permissive", (BSD_THIRD_CLAUSE, *_notices("the BSD 3-Clause License"))
+    _permissive("MIT", "MIT License", MIT_GRANT, MIT_TEXT),
+    _permissive("Apache-2.0", "Apache License, Version 2.0", APACHE_HEADER, APACHE_GRANT),
+    _permissive("BSD-2-Clause", "BSD 2-Clause License", BSD_GRANT, BSD_2_TEXT),
+    _permissive(
+        "BSD-3-Clause", "BSD 3-Clause License", BSD_THIRD_CLAUSE, BSD_NO_ENDORSEMENT, BSD_3_TEXT
     ),
-    License("ISC", "permissive", (ISC_GRANT, *_notices("the ISC License"))),
+    _permissive("ISC", "ISC License", ISC_GRANT),
     License("Unlicense", "public-domain", (UNLICENSE_OPENING,)),
-    License("CC0-1.0", "public-domain", _notices("CC0 1.0 Universal")),
+    License("CC0-1.0", "public-domain", (CC0_PURPOSE, *_notices("CC0 1.0 Universal"))),
     License("MPL-2.0", "copyleft", (MPL_HEADER, *_notices("the Mozilla Public License 2.0"))),
     _gnu("GPL-2.0", "General", "2"),
     _gnu("GPL-3.0", "General", "3"),
     _gnu("LGPL-2.1", "Lesser General", "2.1"),
-    _gnu("LGPL-3.0", "Lesser General", "3"),
+    _gnu("LGPL-3.0", "Lesser General", "3", LGPL_3_OPENING),
     _gnu("AGPL-3.0", "Affero General", "3"),
     _creative_commons("BY", "Attribution", "permissive"),
     _creative_commons("BY-SA", "Attribution-ShareAlike", "copyleft"),

@@ -20,8 +20,14 @@ THRESHOLD = 0.8
 # The templates are broadcast, so their text may not exceed this.
 TEMPLATE_BYTES = 8 << 20
 
-# What ends a sentence, a line and a paragraph. The atomic groups keep CR LF in one piece.
-BREAKS = (r"[.!?]\h+(?=\p{Lu})|(?>\R)", r"(?>\R)", r"(?>\R)\h*(?>\R)")
+# A sentence ends before a capital or a numbered item, whatever comment marks stand between.
+SENTENCE_END = r"[.!?:]\s[^\p{L}\p{N}]{0,80}+(?=\p{Lu}|\d{1,2}[.)]\s)"
+# The atomic groups keep CR LF in one piece. Any line without a word ends a paragraph.
+LINE_END = r"(?>\R)"
+PARAGRAPH_END = r"(?>\R)[^\p{L}\p{N}\v]*+(?>\R)"
+
+# A line break may or may not end a sentence, so both readings are tried.
+BREAKS = (f"{SENTENCE_END}|{LINE_END}", f"{SENTENCE_END}|{PARAGRAPH_END}", LINE_END, PARAGRAPH_END)
 
 
 def license_matches(
@@ -56,7 +62,7 @@ def license_matches(
         .withColumn("dice", _dice(F.col("shared_bigrams"), size + template_size))
         .where(F.col("dice") >= threshold)
         .groupBy("doc_id", "passage")
-        .agg(F.min_by(match, _best_first()).alias("match"))
+        .agg(F.min_by(match, _highest("dice", "shared_bigrams")).alias("match"))
         .select("doc_id", "match.*")
     )
 
@@ -66,11 +72,13 @@ def scan_licenses(
 ) -> DataFrame:
     """Per `doc_id`: the `license`, `kind` and `dice` of its best match, and all its `licenses`.
 
-    Without a match the three are null and the list is empty. Rows that share an id, or have none,
-    count as one document.
+    The best match shares the most bigrams, so a licence's own terms outweigh the short formulas and
+    the clauses that it has in common with others. Without a match the three are null and the list
+    is empty. Rows that share an id, or have none, count as one document.
     """
     ids = docs.select("doc_id")
-    best = F.min_by(F.struct("license", "kind", "dice"), F.when(F.col("dice") > 0, _best_first()))
+    weightiest = F.when(F.col("dice") > 0, _highest("shared_bigrams", "dice"))
+    best = F.min_by(F.struct("license", "kind", "dice"), weightiest)
     return (
         license_matches(docs, licenses, threshold)
         .unionByName(ids, allowMissingColumns=True)
@@ -124,5 +132,5 @@ def _dice(shared: Column, sizes: Column) -> Column:
     return F.try_divide(2 * shared, sizes)
 
 
-def _best_first() -> Column:
-    return F.struct(-F.col("dice"), -F.col("shared_bigrams"), "license")
+def _highest(*measures: str) -> Column:
+    return F.struct(*(-F.col(measure) for measure in measures), "license")

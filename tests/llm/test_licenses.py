@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import re
+import textwrap
 from itertools import pairwise
 from random import Random
 
@@ -8,10 +9,14 @@ import pytest
 
 from kerbstone.llm import licenses
 from kerbstone.llm.license_templates import (
+    APACHE_HEADER,
+    BSD_2_TEXT,
+    BSD_3_TEXT,
     BSD_GRANT,
     BSD_THIRD_CLAUSE,
     LICENSES,
     MIT_GRANT,
+    MIT_TEXT,
     License,
 )
 from kerbstone.llm.licenses import license_matches, scan_licenses
@@ -52,6 +57,48 @@ def test_reworded_wrapped_and_several_licences(spark):
     )
 
 
+def wrapped(text: str) -> str:
+    return textwrap.fill(" ".join(text.split()), 50)
+
+
+def in_source_file(text: str) -> str:
+    comment = textwrap.indent(wrapped(text), " * ")
+    code = "".join(f"int value{n} = {n};\n" for n in range(200))
+    return f"{code}/*\n{comment}\n */\n{code}"
+
+
+def in_one_line(text: str) -> str:
+    around = prose(Random(1), "aa", 300).capitalize()
+    return " ".join(f"{around}. {text} {around}".split())
+
+
+@pytest.mark.parametrize("layout", [wrapped, in_source_file, in_one_line])
+def test_licence_texts_with_names_filled_in_are_found_in_any_layout(spark, layout):
+    # The holder's name is made up for the test.
+    texts = {
+        "MIT": MIT_TEXT.replace("any person", "anyone"),
+        "BSD-2-Clause": BSD_2_TEXT,
+        "BSD-3-Clause": BSD_3_TEXT.replace("the copyright holder", "Example Works"),
+        "Apache-2.0": f"{APACHE_HEADER} You may obtain a copy of the License from Example Works.",
+    }
+    heading = "Copyright 2020 Example Works. All rights reserved.\n"
+    docs = [(n, layout(heading + text)) for n, text in enumerate(texts.values())]
+    found = scan_licenses(frame(spark, TEXTS, docs)).select("doc_id", "license")
+    assert_rows(found, list(enumerate(texts)))
+
+
+def test_whole_texts_are_told_apart_without_case_and_punctuation(spark):
+    texts = {"MIT": MIT_TEXT, "BSD-2-Clause": BSD_2_TEXT, "BSD-3-Clause": BSD_3_TEXT}
+    docs = [(n, re.sub(r"\W+", " ", text.lower())) for n, text in enumerate(texts.values())]
+    found = scan_licenses(frame(spark, TEXTS, docs)).select("doc_id", "licenses")
+    assert_rows(found, [(n, [name]) for n, name in enumerate(texts)])
+
+
+def test_long_runs_of_punctuation_match_nothing(spark):
+    docs = list(enumerate([". " * 300_000, "\n" + "-" * 600_000, ":\n *" * 150_000]))
+    assert license_matches(frame(spark, TEXTS, docs)).isEmpty()
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_size_bounds_lose_no_match(spark, threshold):
     random = Random(1)
