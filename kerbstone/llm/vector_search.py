@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.llm.arrays import bounds_of, ranges, run_bounds
+from kerbstone.llm.arrays import bounds_of, ranges
 from kerbstone.llm.batches import binaries
 from kerbstone.operators.ordering import first_per_key
 
@@ -112,7 +112,10 @@ def search_shards(
     shard, block = (f"pmod(xxhash64(vec_id), {count})" for count in (shards, blocks))
     cell = f"if(asks, other, {shard}) * {blocks} + if(asks, {block}, other)"
     hits = (
-        both.selectExpr("*", f"explode(sequence(0, if(asks, {shards}, {blocks}) - 1)) AS other")
+        # Rows under one id would all go to one shard, so they are reduced where they are read.
+        both.groupBy("asks", "vec_id")
+        .agg(F.min("embedding").alias("embedding"))
+        .selectExpr("*", f"explode(sequence(0, if(asks, {shards}, {blocks}) - 1)) AS other")
         .withColumn("cell", F.expr(cell).cast("int"))
         .drop("other")
         .repartitionById(shards * blocks, "cell")
@@ -142,16 +145,13 @@ def _usable(rows: DataFrame, number: str, asks: bool) -> DataFrame:
 
 
 def _matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct ids in ascending order, and their vectors."""
+    """The ids in ascending order, and their vectors."""
     ids, lists = rows["vec_id"].to_numpy(), rows["embedding"].combine_chunks()
     values = lists.flatten().to_numpy()
     matrix = np.zeros((len(ids), width), values.dtype)
     matrix.flat[ranges(np.arange(len(ids)) * width, lists.value_lengths().to_numpy())] = values
     order = np.argsort(ids)
-    if np.any(np.diff(ids[order]) == 0):
-        order = np.lexsort((*matrix.T[::-1], ids))
-    firsts = order[run_bounds(ids[order])[:-1]]
-    return ids[firsts], matrix[firsts]
+    return ids[order], matrix[order]
 
 
 def _earlier_copies(matrix: np.ndarray) -> np.ndarray:

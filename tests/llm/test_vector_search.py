@@ -6,6 +6,7 @@ from functools import partial
 import numpy as np
 import pytest
 
+from kerbstone.llm import vector_search
 from kerbstone.llm.exact_search import (
     exact_top_k,
     quantized,
@@ -46,6 +47,18 @@ def test_exact_search_with_ties_over_a_grid_of_blocks(spark, width, spread):
     assert_rows(found, best_by_brute_force(vectors, 2, 5))
 
 
+def test_an_id_with_most_of_the_rows_does_not_crowd_its_shard(spark, monkeypatch):
+    def bounded(rows, width, matrix=vector_search._matrix):
+        assert len(rows) <= 100
+        return matrix(rows, width)
+
+    monkeypatch.setattr(vector_search, "_matrix", bounded)
+    vectors = list(enumerate(np.random.default_rng(0).integers(-9, 9, (100, 4)).tolist()))
+    rows = frame(spark, INTEGERS, vectors + [(0, [10, n, 0, 0]) for n in range(3000)])
+    found = exact_top_k(rows, rows.where("vec_id % 10 = 0"), 5)
+    assert_rows(found, best_by_brute_force(vectors, 10, 5))
+
+
 def test_bounds_hold_and_tighten_from_level_to_level():
     vectors = np.random.default_rng(1).normal(size=(40, 101))
     bounds = [level @ level.T for level in [*segment_statistics(vectors), vectors]]
