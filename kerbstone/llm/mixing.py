@@ -22,6 +22,9 @@ from kerbstone.operators.skew import Lookup
 # Expected copies are summed as multiples of 1 / ONE_COPY, so that no sum depends on its order.
 ONE_COPY = 1 << 24
 
+# Identical rows are shuffled as one. Beyond so many copies of it, several tasks make them.
+COPIES_PER_SHARE = 1_000
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -58,7 +61,7 @@ def mix_plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
 def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The rows of `docs`, unchanged, each as often as `mix_plan` says."""
     key = ["id_hash", "fingerprint"]
-    copies = (
+    copies = frames.stored(
         _plan(docs, recipe)
         .groupBy(F.xxhash64("doc_id").alias("id_hash"), "fingerprint")
         .agg(F.sum("copies").alias("copies"))
@@ -67,11 +70,18 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     rows = docs.select(
         F.xxhash64("doc_id").alias("id_hash"), _fingerprint(docs), F.struct("*").alias("row")
     )
+    wanted = frames.one_per_key(rows, key).join(copies, key)
+    if not copies.where(f"copies > {COPIES_PER_SHARE}").isEmpty():
+        wanted = _in_shares(wanted)
+    return wanted.selectExpr("row", "explode(sequence(1, copies))").select("row.*")
+
+
+def _in_shares(wanted: DataFrame) -> DataFrame:
+    tasks = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        frames.one_per_key(rows, key)
-        .join(copies, key)
-        .selectExpr("row", "explode(sequence(1, copies))")
-        .select("row.*")
+        wanted.selectExpr("*", f"explode(sequence(0, copies - 1, {COPIES_PER_SHARE})) AS made")
+        .repartition(tasks, "fingerprint", "made")
+        .selectExpr("row", f"least(copies - made, {COPIES_PER_SHARE}) AS copies")
     )
 
 

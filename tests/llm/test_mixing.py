@@ -73,3 +73,12 @@ def test_nothing_to_mix(spark):
 def test_weights_must_be_usable(weights):
     with pytest.raises(ValueError):
         Recipe(weights)
+
+
+def test_the_copies_of_a_much_repeated_row_are_made_by_several_tasks(spark):
+    docs = spark.range(30_250).selectExpr(
+        "if(id < 50, id, -1) AS doc_id", "'two words' AS text", "'web' AS source"
+    )
+    mixed = mix(docs, Recipe([1], budget=2)).selectExpr("doc_id", "spark_partition_id() AS task")
+    assert_rows(mixed.groupBy("doc_id").count(), [(-1, 60_400), *((n, 2) for n in range(50))])
+    assert max(size for _, size in mixed.groupBy("task").count().collect()) < 30_000
