@@ -47,20 +47,25 @@ def fleet(points: DataFrame, documents: DataFrame) -> DataFrame:
 def resolve_metadata(objects: DataFrame) -> DataFrame:
     """Each listed object's first readable body: its own, or else one from an older location.
 
-    Nearly all objects are readable and never enter a shuffle; only the others are joined, with
-    salt, since many of them may share a file name.
+    Nearly all objects are readable and never enter a shuffle. One more scan finds the others and
+    the readable older ones, which are joined with salt, since many may share a file name.
     """
     listed = with_readable(listed_documents(objects))
     own = listed.where("readable").selectExpr(
         "uri", "1 AS priority", "'raw/' || uri AS resolved_path", "body"
     )
     paths = ", ".join(f"'{folder}' || {name}" for folder, name in OLDER_LOCATIONS)
-    candidates = checkpointed(
-        listed.where("NOT readable")
+    unusual = checkpointed(
+        with_readable(objects.select("object_path", "body"))
+        .where(f"readable != ({IS_LISTED})")
+        .selectExpr("object_path", "readable", "if(readable, body, NULL) AS body")
+    )
+    candidates = (
+        listed_documents(unusual)
         .selectExpr("uri", "substring_index(uri, '/', -1) AS file_name")
         .selectExpr("uri", f"posexplode(array({paths})) AS (place, object_path)")
     )
-    older = with_readable(objects.where(f"NOT {IS_LISTED}")).where("readable")
+    older = unusual.where("readable")
     found = "if(readable, struct(place + 2 AS priority, object_path AS resolved_path, body), NULL)"
     fallen_back = (
         salted_join(candidates, older, ["object_path"], spread_by=["uri"], how="left")
