@@ -1,0 +1,182 @@
+"""Kneser-Ney character models of any size, derived in Spark and applied by a join.
+
+The bits that a model needs for a character are those of blind guessing plus two weights per order:
+the cost of backing off from the context, if that was seen, and what is saved if the n-gram itself
+was seen. As weights simply add up, a block of texts needs only those of its own n-grams, and no
+machine ever holds a whole model. The results are those of `kneser_ney.CharacterModel`.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kerbstone.llm import frames
+from kerbstone.llm.arrays import sums
+from kerbstone.llm.batches import flat_bytes, text_portions
+from kerbstone.llm.kneser_ney import Grams, gram_hashes
+
+# In a table, an n-gram is a binary value with so many bytes for each code point.
+POINT_BYTES = 4
+CONTEXT = f"substring(gram, 1, length(gram) - {POINT_BYTES})"
+SUFFIX = f"substring(gram, {POINT_BYTES + 1})"
+DISCOUNT = "(count_if(count = 1) + 1) / (count_if(count = 1) + 2 * count_if(count = 2) + 2)"
+
+WEIGHTS = "key long, model int, bits double"
+PIECES = "block long, number long, text string"
+COSTS = "number long, bits array<double>, characters long, has_letter boolean"
+
+
+@dataclass(frozen=True)
+class GramWeights:
+    """A table of `WEIGHTS`, in which `model` is a place among the sorted `languages`."""
+
+    order: int
+    languages: Sequence[str]
+    blind_bits: float
+    table: DataFrame
+
+    @classmethod
+    def of(cls, counts: DataFrame, order: int, keep: frames.Store) -> GramWeights:
+        """From the `count` of every `lang` and `gram` of the highest order; stored by `keep`."""
+        with frames.intermediates(counts) as store:
+            levels = [counts]
+            for _ in range(order - 1):
+                # A shorter n-gram counts once for each different character that was seen before it.
+                continued = levels[0].groupBy("lang", F.expr(f"{SUFFIX} AS gram")).count()
+                levels.insert(0, store(continued))
+            languages = sorted(row.lang for row in levels[0].select("lang").distinct().collect())
+            alphabet_size = levels[0].select("gram").distinct().count() + 1
+            weights = reduce(DataFrame.union, _weights(levels, alphabet_size, store))
+            padded = weights.withColumn("gram", F.expr(f"lpad(gram, {POINT_BYTES * order}, X'00')"))
+            hashed = partial(_hashed, order=order, languages=languages)
+            table = keep(padded.mapInArrow(hashed, WEIGHTS))
+        return cls(order, languages, math.log2(alphabet_size), table)
+
+    def measure(self, texts: DataFrame) -> DataFrame:
+        """For each `text` by its unique `number`, the `measured` value for `read_entropies`."""
+        order, models, blind_bits = self.order, len(self.languages), self.blind_bits
+
+        def keys(block: pa.Table) -> pa.Table:
+            wanted = pc.unique(_keys(Grams.of(block["text"], order).distinct).ravel())
+            return pa.table({"block": pa.repeat(block["block"][0], len(wanted)), "key": wanted})
+
+        def costs(block: pa.Table, weights: pa.Table) -> pa.Table:
+            return _costs(block, weights, order, models, blind_bits)
+
+        bits = f"""aggregate(
+            array_sort(collect_list(bits)), array_repeat(0D, {models}),
+            (total, piece) -> zip_with(total, piece, (a, b) -> a + b)) AS bits"""
+        characters = "if(any(has_letter), sum(characters), 0) AS characters"
+        with frames.intermediates(texts) as store:
+            blocks = store(texts.mapInArrow(_pieces, PIECES)).groupBy("block")
+            found = blocks.applyInArrow(keys, "block long, key long").join(self.table, "key")
+            return frames.stored(
+                blocks.cogroup(found.groupBy("block"))
+                .applyInArrow(costs, COSTS)
+                .groupBy("number")
+                .agg(F.expr(f"struct({bits}, {characters}) AS measured"))
+            )
+
+
+def read_entropies(measured: pa.Array, models: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bits per character by text and language, and the characters; none without a letter."""
+    bits = measured.field("bits").flatten().to_numpy().reshape(len(measured), models)
+    characters = measured.field("characters").to_numpy()
+    return bits / np.maximum(characters, 1)[:, None], characters
+
+
+def _weights(
+    levels: Sequence[DataFrame], alphabet_size: int, store: frames.Store
+) -> Iterator[DataFrame]:
+    """`lang`, `gram` and `bits` of each order's contexts, which end in a zero, and n-grams."""
+    blind = F.lit(1 / alphabet_size).alias("shorter")
+    lower = levels[0].select("lang", F.expr("X'' AS suffix"), blind).distinct()
+    for level in levels:
+        grams = level.selectExpr("*", f"{CONTEXT} AS context", f"{SUFFIX} AS suffix")
+        discounts = level.groupBy("lang").agg(F.expr(f"{DISCOUNT} AS discount"))
+        contexts = store(
+            grams.groupBy("lang", "context")
+            .agg(F.expr("sum(count) AS total"), F.expr("count(*) AS followers"))
+            .join(F.broadcast(discounts), "lang")
+            .selectExpr("*", "discount * followers / total AS leftover")
+        )
+        chances = store(
+            grams.join(contexts, ["lang", "context"])
+            .join(lower, ["lang", "suffix"])
+            .selectExpr(
+                "lang", "gram", "(count - discount) / total AS own", "leftover * shorter AS lent"
+            )
+        )
+        closed = F.concat("context", F.lit(bytes(POINT_BYTES))).alias("gram")
+        yield contexts.select("lang", closed, F.expr("-log2(leftover) AS bits"))
+        yield chances.selectExpr("lang", "gram", "log2(lent / (own + lent)) AS bits")
+        lower = chances.selectExpr("lang", "gram AS suffix", "own + lent AS shorter")
+
+
+def _hashed(
+    batches: Iterator[pa.RecordBatch], order: int, languages: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        grams = flat_bytes(batch["gram"])[0].view("<u4").reshape(-1, order)
+        yield pa.record_batch(
+            {
+                "key": gram_hashes(grams).view(np.int64),
+                "model": pc.index_in(batch["lang"], pa.array(languages, batch["lang"].type)),
+                "bits": batch["bits"],
+            }
+        )
+
+
+def _keys(grams: np.ndarray) -> np.ndarray:
+    """A column per n-gram with the keys of all its weights. Leading zeros don't change a hash."""
+    contexts = grams.copy()
+    contexts[:, -1] = 0
+    parts = [rows[:, start:] for start in range(grams.shape[1]) for rows in (contexts, grams)]
+    return np.stack([gram_hashes(part) for part in parts]).view(np.int64)
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    blocks = count(TaskContext.get().partitionId() << 32)
+    for batch in batches:
+        for rows, portion in text_portions(batch["text"]):
+            yield pa.record_batch(
+                {
+                    "block": pa.repeat(next(blocks), len(rows)),
+                    "number": batch["number"].take(rows),
+                    "text": portion.cast(batch["text"].type),
+                }
+            )
+
+
+def _costs(
+    block: pa.Table, weights: pa.Table, order: int, models: int, blind_bits: float
+) -> pa.Table:
+    grams = Grams.of(block["text"], order)
+    keys, inverse = np.unique(_keys(grams.distinct), return_inverse=True)
+    key, model, weight = (weights[name].to_numpy() for name in ("key", "model", "bits"))
+    places = np.searchsorted(keys, key)
+    bits = np.zeros((len(block), models))
+    for number, column in enumerate(bits.T):
+        own = model == number
+        by_key = np.bincount(places[own], weight[own], len(keys))
+        surprise = blind_bits + by_key[inverse].sum(axis=0)
+        column[:] = sums(surprise.take(grams.occurrences), grams.bounds)
+    return pa.table(
+        {
+            "number": block["number"],
+            "bits": pa.ListArray.from_arrays(models * np.arange(len(block) + 1), bits.ravel()),
+            "characters": np.diff(grams.bounds),
+            "has_letter": grams.has_letter,
+        }
+    )

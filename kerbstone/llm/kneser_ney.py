@@ -63,28 +63,16 @@ def gram_hashes(grams: np.ndarray) -> np.ndarray:
 
 
 class CharacterModel:
-    """One language's model, built from the counts of its distinct n-grams of the highest order.
+    """One language's model, built from the counts of its distinct n-grams of the highest order."""
 
-    If rare n-grams were left out, `context_counts` tells how often each given n-gram's context
-    occurred in all. What the missing ones weigh then goes to the shorter contexts.
-    """
-
-    def __init__(
-        self,
-        grams: np.ndarray,
-        counts: np.ndarray,
-        alphabet_size: int,
-        context_counts: np.ndarray | None = None,
-    ):
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, alphabet_size: int):
         self.unseen = 1 / alphabet_size
         self.orders = []
         while grams.shape[1]:
             once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
             discount = (once + 1) / (once + 2 * twice + 2)
             contexts, context = np.unique(gram_hashes(grams[:, :-1]), return_inverse=True)
-            if self.orders or context_counts is None:
-                context_counts = np.bincount(context, counts)[context]
-            discounted = (counts - discount) / context_counts
+            discounted = (counts - discount) / np.bincount(context, counts)[context]
             leftover = 1 - np.bincount(context, discounted)
             hashes = gram_hashes(grams)
             ascending = np.argsort(hashes)

@@ -9,20 +9,21 @@ never so low that more than a stated share of its own would go.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.llm import frames
 from kerbstone.llm.batches import binaries, flat_bytes, text_portions
+from kerbstone.llm.gram_weights import GramWeights, read_entropies
 from kerbstone.llm.kneser_ney import CharacterModel, Grams, Lookups
-from kerbstone.operators.skew import salted_join
+from kerbstone.sources.scratch import checkpointed
 
 UNDETERMINED = "und"
 
@@ -35,6 +36,8 @@ READABLE_TEXT = "make_valid_utf8(string(text))"
 COUNTS = "lang string, gram binary, calibrates boolean, count long"
 GUESS = "lang_pred string, score double, bits_per_char double, rejected boolean"
 
+Entropies = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class LanguageModels:
@@ -58,36 +61,40 @@ class LanguageModels:
                 np.add.at(column, rows[filled], np.add.reduceat(surprise, grams.bounds[filled]))
         return bits / np.maximum(characters, 1)[:, None], characters * has_letter
 
-    def guess(self, texts: pa.Array) -> pa.Array:
-        """The fields of `GUESS` for each text."""
-        entropies, characters = self.cross_entropies(texts)
-        judged = (characters > 0) & bool(self.models)
-        # A last column stands for all unknown languages: it does as well as the threshold.
-        entropies = np.column_stack((entropies, np.full(len(texts), np.inf)))
-        best = np.where(judged, entropies.argmin(axis=1), len(self.models))
-        entropies[:, -1] = np.array([*map(self.thresholds.get, self.models), 0.0])[best]
-        # A text's characters are far from independent, so their evidence grows only as a root.
-        behind = entropies - entropies.min(axis=1, keepdims=True)
-        odds = 2 ** (-behind * np.sqrt(characters)[:, None])
-        rows = np.arange(len(texts))
-        return pa.record_batch(
-            {
-                "lang_pred": pa.array([*self.models, UNDETERMINED]).take(best),
-                "score": judged * odds[rows, best] / odds.sum(axis=1),
-                "bits_per_char": pa.array(entropies[rows, best], mask=~judged),
-                "rejected": (characters == 0) | (entropies[rows, best] > entropies[:, -1]),
-            }
-        ).to_struct_array()
+    def prepare(self, docs: DataFrame, name: str) -> tuple[DataFrame, Entropies]:
+        """`docs` with a column `name`, and what turns it into the cross-entropies of `text`."""
+        return docs.withColumn(name, F.expr(READABLE_TEXT)), self.cross_entropies
+
+
+@dataclass(frozen=True)
+class StoredLanguageModels:
+    """Like `LanguageModels`, but in a table in the shared folder that lasts for the session."""
+
+    weights: GramWeights
+    thresholds: Mapping[str, float]
+
+    def prepare(self, docs: DataFrame, name: str) -> tuple[DataFrame, Entropies]:
+        """`docs` with a column `name`, and what turns it into the cross-entropies of `text`."""
+        rows = checkpointed(
+            docs.selectExpr("monotonically_increasing_id() AS number", "struct(*) AS row")
+        )
+        texts = rows.select("number", "row.text").withColumn("text", F.expr(READABLE_TEXT))
+        filled = F.col("row").withField(name, F.col("measured")).alias("row")
+        measured = rows.join(self.weights.measure(texts), "number").select(filled).select("row.*")
+        return measured, partial(read_entropies, models=len(self.weights.languages))
+
+
+Models = LanguageModels | StoredLanguageModels
 
 
 def train_language_models(
     docs: DataFrame, order: int = 4, false_rejections: float = 0.001, model_grams: int = 1_000_000
-) -> LanguageModels:
+) -> Models:
     """Learn from the `text` and `lang` of all rows that have both, repeated rows as often as given.
 
-    N-grams are counted over all these rows. The models go to every executor, so together they hold
-    only the `model_grams` most frequent within their language; the rarer ones' probability is
-    left to shorter contexts.
+    The models hold every n-gram of these rows. With up to `model_grams` of them in all, they go to
+    every executor. Larger ones stay in a table, to which a batch of texts is joined; that takes
+    more time and disk, and gives the same results.
     A language without calibration texts rejects what it predicts no better than blind guessing.
     """
     labelled = docs.selectExpr(
@@ -101,13 +108,17 @@ def train_language_models(
             .groupBy("lang", "gram")
             .agg(F.sum("count").alias("count"), F.expr("sum(if(calibrates, 0, count)) AS fitted"))
         )
-        counts = _most_telling(counted, model_grams).toArrow()
-    trial, final = _build(counts, "fitted", order), _build(counts, "count", order)
-    calibrated = _thresholds(labelled.where("calibrates"), trial, false_rejections)
-    return LanguageModels(order, final.models, {**final.thresholds, **calibrated})
+        if counted.count() <= model_grams:
+            counts = counted.toArrow()
+            trial, final = _build(counts, "fitted", order), _build(counts, "count", order)
+        else:
+            trial = _build_stored(counted, "fitted", order, store)
+            final = _build_stored(counted, "count", order, frames.stored)
+        calibrated = _thresholds(labelled.where("calibrates"), trial, false_rejections)
+    return replace(final, thresholds={**final.thresholds, **calibrated})
 
 
-def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
+def identify_languages(docs: DataFrame, models: Models) -> DataFrame:
     """`docs` with `lang_pred`, `score`, `bits_per_char` and `rejected` for each row's `text`.
 
     `lang_pred` is the best language even if it is rejected; ties go to the first by code point.
@@ -115,13 +126,38 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     half for a rejected text. A null text or one without a letter is `und`, scores 0 and is
     rejected. If no language was learned, all texts are `und`, but those with a letter pass.
     """
+    prepared, cross_entropies = models.prepare(docs, "lang_pred")
+    thresholds = dict(sorted(models.thresholds.items()))
+    guess = F.arrow_udf(lambda values: _guess(*cross_entropies(values), thresholds), GUESS)
     # Unless it is marked as nondeterministic, a later filter makes Spark run the function twice.
-    guess = F.arrow_udf(lambda texts: models.guess(texts), GUESS).asNondeterministic()
-    guessed = docs.withColumn("lang_pred", guess(F.expr(READABLE_TEXT)))
+    guessed = prepared.withColumn("lang_pred", guess.asNondeterministic()("lang_pred"))
     fields = guessed.schema["lang_pred"].dataType.names
     return guessed.withColumns({field: guessed["lang_pred"][field] for field in fields})
 
 
+def _guess(
+    entropies: np.ndarray, characters: np.ndarray, thresholds: Mapping[str, float]
+) -> pa.Array:
+    """The fields of `GUESS` for each text."""
+    judged = (characters > 0) & bool(thresholds)
+    # A last column stands for all unknown languages: it does as well as the threshold.
+    entropies = np.column_stack((entropies, np.full(len(characters), np.inf)))
+    best = np.where(judged, entropies.argmin(axis=1), len(thresholds))
+    entropies[:, -1] = np.array([*thresholds.values(), 0.0])[best]
+    # A text's characters are far from independent, so their evidence grows only as a root.
+    behind = entropies - entropies.min(axis=1, keepdims=True)
+    odds = 2 ** (-behind * np.sqrt(characters)[:, None])
+    rows = np.arange(len(characters))
+    return pa.record_batch(
+        {
+            "lang_pred": pa.array([*thresholds, UNDETERMINED]).take(best),
+            "score": judged * odds[rows, best] / odds.sum(axis=1),
+            "bits_per_char": pa.array(entropies[rows, best], mask=~judged),
+            "rejected": (characters == 0) | (entropies[rows, best] > entropies[:, -1]),
+        }
+    ).to_struct_array()
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kinds = pa.table(batch).group_by(["lang", "calibrates"], use_threads=False).aggregate([])
@@ -145,19 +181,6 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
                 )
 
 
-def _most_telling(counted: DataFrame, model_grams: int) -> DataFrame:
-    """The n-grams with the largest share of their language, however little text it has."""
-    sizes = counted.groupBy("lang").agg(F.sum("count").alias("characters"))
-    same_context = Window.partitionBy("lang", F.expr("substring(gram, 1, length(gram) - 4)"))
-    return (
-        salted_join(counted, sizes, ["lang"], ["gram"])
-        .withColumns({f"context_{n}": F.sum(n).over(same_context) for n in ("count", "fitted")})
-        .orderBy(F.desc(F.col("count") / F.col("characters")), "lang", "gram")
-        .limit(model_grams)
-        .drop("characters")
-    )
-
-
 def _build(counts: pa.Table, column: str, order: int) -> LanguageModels:
     """Models from one column of counts, with the thresholds of blind guessing."""
     counts = counts.filter(pc.greater(counts[column], 0))
@@ -166,16 +189,27 @@ def _build(counts: pa.Table, column: str, order: int) -> LanguageModels:
     models = {}
     for language in sorted(counts["lang"].unique().to_pylist()):
         own = pc.equal(counts["lang"], language).to_numpy()
-        seen, contexts = (counts[name].to_numpy()[own] for name in (column, f"context_{column}"))
-        models[language] = CharacterModel(grams[own], seen, alphabet_size, contexts)
+        models[language] = CharacterModel(grams[own], counts[column].to_numpy()[own], alphabet_size)
     return LanguageModels(order, models, dict.fromkeys(models, math.log2(alphabet_size)))
 
 
-def _thresholds(unseen: DataFrame, trial: LanguageModels, false_rejections: float) -> dict:
+def _build_stored(
+    counted: DataFrame, column: str, order: int, keep: frames.Store
+) -> StoredLanguageModels:
+    """Like `_build`, without the counts leaving the cluster."""
+    counts = counted.selectExpr("lang", "gram", f"{column} AS count").where("count > 0")
+    weights = GramWeights.of(counts, order, keep)
+    return StoredLanguageModels(weights, dict.fromkeys(weights.languages, weights.blind_bits))
+
+
+def _thresholds(unseen: DataFrame, trial: Models, false_rejections: float) -> dict:
+    prepared, cross_entropies = trial.prepare(unseen, "text")
+    languages = sorted(trial.thresholds)
+
     def entropies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits, characters = trial.cross_entropies(batch["text"])
-            for language, column in zip(trial.models, bits.T, strict=True):
+            bits, characters = cross_entropies(batch["text"])
+            for language, column in zip(languages, bits.T, strict=True):
                 yield pa.record_batch(
                     {
                         "model": pa.repeat(language, len(batch)),
@@ -187,7 +221,7 @@ def _thresholds(unseen: DataFrame, trial: LanguageModels, false_rejections: floa
     # Binned values keep the percentiles' state small, and their results exact.
     own, foreign = F.expr("if(own, bits, NULL)"), F.expr("if(own, NULL, bits)")
     spreads = (
-        unseen.mapInArrow(entropies, "model string, own boolean, bits double")
+        prepared.mapInArrow(entropies, "model string, own boolean, bits double")
         .groupBy("model")
         .agg(
             F.percentile(own, 0.5).alias("usual"),

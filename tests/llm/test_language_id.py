@@ -100,6 +100,34 @@ def test_a_small_model_still_tells_languages_apart(spark):
     assert guessed.where("lang_pred <> lang OR rejected").isEmpty()
 
 
+def test_models_too_large_for_memory_keep_every_gram(spark):
+    training = ["The cat, the HAT;", "  that thin tin 42 can", "été then", "雪の降る夜の雪"]
+    labelled = frame(spark, LABELLED, [(lang, text) for lang in "yx" for text in training])
+    trained = train_language_models(labelled, 3, model_grams=5)
+    counts = Counter(gram for text in training for gram in trigrams(text))
+    alphabet_size = len({gram[-1] for gram in counts}) + 1
+    asked = [(None, text) for text in ["the tan cat", "-Zebra!", "é", "夜の雪"]]
+    guessed = identify_languages(frame(spark, LABELLED, asked), trained).collect()
+    assert [row.lang_pred for row in guessed] == ["x"] * len(asked)
+    for row in guessed:
+        chances = [textbook_probability(counts, g, alphabet_size) for g in trigrams(row.text)]
+        assert row.bits_per_char == pytest.approx(-np.log2(chances).mean())
+
+
+def test_results_do_not_depend_on_where_the_models_are_held(spark):
+    odd = [("aa", None), ("letterless", "12 + 3"), ("rare", "눈이 내리는 밤")]
+    labelled = frame(spark, LABELLED, texts_in(SYLLABLES, 40, 6) + odd)
+    held, stored = train_language_models(labelled), train_language_models(labelled, model_grams=50)
+    assert stored.thresholds == pytest.approx(held.thresholds)
+
+    texts = [*BLANK_TEXTS, "\u0301", "Это другой язык", prose(Random(7), "bb", 400_000)]
+    asked = [*texts_in(SYLLABLES, 5, 8) * 2, *odd, *((None, text) for text in texts)]
+    docs = frame(spark, f"number int, {LABELLED}", [(n, *doc) for n, doc in enumerate(asked)])
+    for some in (docs, docs.where("text IS NULL"), docs.limit(0)):
+        found, expected = (sorted(identify_languages(some, m).collect()) for m in (stored, held))
+        assert [row.asDict() for row in found] == [pytest.approx(row.asDict()) for row in expected]
+
+
 def test_empty_tables(spark, models):
     nothing = frame(spark, LABELLED, [])
     assert identify_languages(nothing, models).isEmpty()
