@@ -45,7 +45,7 @@ _AUDIO = "struct<noise_level_db: double, siren_detected: boolean>"
 _MEDIA = f"struct<camera_frames: map<string, {_FRAME}>, audio: {_AUDIO}>"
 _CONTENT = f"struct<{SENSOR_DATA}, media_data: {_MEDIA}>"
 
-# After so many failed sends the topic is taken to be down, and what is left counts as failed.
+# Once so many sends in a row have found the topic itself down, what is left counts as failed.
 MOST_FAILURES = 64
 
 
@@ -90,7 +90,8 @@ def publish_backfill(messages: DataFrame, topic: Topic, backfill: Backfill) -> O
     """Publish an event per slot, and count and total what then is on the topic.
 
     If a send fails, its vehicles are sent again in two halves, so that the trouble of one stops no
-    other. An event that reaches the topic twice this way has the same id, and counts once.
+    other. An event that reaches the topic twice this way has the same id, and counts once. However
+    many vehicles are refused, the job gives up only on a topic that stays down.
     """
     spark = messages.sparkSession
     if backfill.vehicles is not None:
@@ -104,21 +105,24 @@ def publish_backfill(messages: DataFrame, topic: Topic, backfill: Backfill) -> O
         return encode_readings(_with_content(slots), also=["scenario", "media_data"])
 
     fleet = range(ranked.count())
-    waiting, failures = deque([fleet]), 0
-    while waiting and failures < MOST_FAILURES:
+    planned = events(fleet)
+    waiting, outages = deque([fleet]), 0
+    while waiting and outages < MOST_FAILURES:
         ranks = waiting.popleft()
         try:
             topic.publish(events(ranks))
+            outages = 0
         except (PySparkException, Py4JJavaError) as error:
-            failures += 1
             log.warning("could not send for %d vehicles: %.200s", len(ranks), error)
+            outages = outages + 1 if _is_down(topic, planned.limit(0)) else 0
             if half := len(ranks) // 2:
                 waiting += [ranks[:half], ranks[half:]]
+            elif outages:
+                waiting.append(ranks)
 
     arrived = decode_readings(topic.read(spark)).dropDuplicates(["message_key", "event_id"])
     report = checkpointed(
-        events(fleet)
-        .join(arrived.drop("vehicle_id"), ["message_key", "event_id"], "left")
+        planned.join(arrived.drop("vehicle_id"), ["message_key", "event_id"], "left")
         .groupBy(F.col("message_key").alias("vehicle_id"))
         .agg(
             F.expr("count(*) AS planned"),
@@ -135,6 +139,17 @@ def publish_backfill(messages: DataFrame, topic: Topic, backfill: Backfill) -> O
     return outcome
 
 
+def _is_down(topic: Topic, no_events: DataFrame) -> bool:
+    """Whether the topic fails even where no vehicle can be the cause."""
+    try:
+        topic.publish(no_events)
+        # An empty send need not reach a broker, but a read does.
+        topic.read(no_events.sparkSession).isEmpty()
+    except (PySparkException, Py4JJavaError):
+        return True
+    return False
+
+
 def _ranked_vehicles(messages: DataFrame) -> DataFrame:
     vehicles = messages.select(unpadded("message_key").alias("vehicle_id"))
     return number_rows(

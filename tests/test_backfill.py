@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import PySparkException
 
 from kerbstone.flow import FleetStore
 from kerbstone.sources.topics import FolderTopic
@@ -17,6 +18,15 @@ class RefusingTopic(FolderTopic):
         messages.where("assert_true(message_key <> 'c', 'refused') IS NULL").collect()
 
 
+class PickyTopic(FolderTopic):
+    """Takes nothing of a send that holds any vehicle but `d`."""
+
+    def publish(self, messages):
+        if not messages.where("message_key <> 'd'").isEmpty():
+            raise PySparkException("refused")
+        super().publish(messages)
+
+
 @pytest.fixture
 def seen(spark):
     return frame(spark, "vehicle_messages", [(n, NOW, key, None) for n, key in enumerate("abcd")])
@@ -43,6 +53,27 @@ def test_a_failed_send_counts_against_its_own_vehicle_only(seen, tmp_path):
     assert outcome.totals == (8, 6, 2) and not outcome.totals.succeeded
 
 
+def test_refused_vehicles_never_make_the_job_give_up(seen, tmp_path, monkeypatch):
+    monkeypatch.setattr(backfill, "MOST_FAILURES", 2)
+    outcome = publish_backfill(seen, PickyTopic(str(tmp_path / "topic")), Backfill(NOW, 1440))
+    assert_rows(
+        outcome.vehicles.select("vehicle_id", "published"), [("a", 0), ("b", 0), ("c", 0), ("d", 2)]
+    )
+
+
+def test_a_vehicle_is_sent_again_after_a_short_outage(seen, tmp_path):
+    outage = iter([True] * 4)
+
+    class RecoveringTopic(FolderTopic):
+        def publish(self, messages):
+            if next(outage, False):
+                raise PySparkException("unreachable")
+            super().publish(messages)
+
+    topic = RecoveringTopic(str(tmp_path / "topic"))
+    assert publish_backfill(seen, topic, Backfill(NOW, 1440, ["a"])).totals == (2, 2, 0)
+
+
 def test_a_topic_that_is_down_is_given_up_on(seen, tmp_path, monkeypatch, caplog):
     monkeypatch.setattr(backfill, "MOST_FAILURES", 2)
     (tmp_path / "file").touch()
