@@ -83,27 +83,27 @@ def _audio_values(documents: DataFrame) -> DataFrame:
 _READERS = {IMAGE: _image_values, AUDIO: _audio_values}
 
 
-def checked_features(documents: DataFrame, view: FeatureView) -> DataFrame:
-    """The view's columns for each of its documents, with a `rejection` for the unusable ones."""
+def checked_features(documents: DataFrame, view: FeatureView, *keep: str) -> DataFrame:
+    """The view's and the `keep` columns for each document, with a `rejection` if unusable."""
     own = documents.where(f"media_type = '{view.media_type}'")
     # Coming from a generator, the time is parsed once and not again by each filter on `rejection`.
     parsed_time = F.explode(F.array(instant("timestamp_text")))
     return (
-        _READERS[view](own.selectExpr(KEY, f"uri AS {view.uri}", "body"))
+        _READERS[view](own.selectExpr(KEY, f"uri AS {view.uri}", "body", *keep))
         .withColumn("ts", parsed_time)
         .withColumn(TIME, floor_time("ts", WINDOW))
         .selectExpr(
             *view.columns,
+            *keep,
             """CASE WHEN NOT is_object THEN 'unreadable'
-                    WHEN too_large THEN 'too_large'
                     WHEN ts IS NULL THEN 'bad_time' END AS rejection""",
         )
     )
 
 
-def media_features(documents: DataFrame, view: FeatureView) -> DataFrame:
+def media_features(documents: DataFrame, view: FeatureView, *keep: str) -> DataFrame:
     """The rows of the image or audio view: one per usable document."""
-    return checked_features(documents, view).where("rejection IS NULL").drop("rejection")
+    return checked_features(documents, view, *keep).where("rejection IS NULL").drop("rejection")
 
 
 def fallback_rows(vehicles: DataFrame, documents: DataFrame, now: datetime) -> DataFrame:

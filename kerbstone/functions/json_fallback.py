@@ -1,102 +1,110 @@
 """A second look, inside tasks, at the few texts that Spark's JSON parser refuses.
 
 That parser also refuses valid JSON: beyond its size limits and, depending on the session, with a
-repeated member name. Such a text is rewritten here into one that it takes.
+repeated member name. The standard `json` module reads those, and their members are converted here.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable
-from contextlib import suppress
+import sys
+from collections.abc import Sequence
+from decimal import Decimal
 
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import types as T
 
-# Safely within the parser's limits, which are 1000, 1000, 50,000 and 20 million.
-DEEPEST = 990
-LONGEST_NUMBER = 990
-LONGEST_NAME = 49_000
-LONGEST_STRING = 19_000_000
+# A number, whether it was sent as a JSON number or as decimal text such as "42.5".
+DECIMAL_TEXT = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 
-_SPACE = r"[ \t\n\r]*+"
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-VALUE = re.compile(rf"{_SPACE}({_STRING}|{_NUMBER}|true|false|null|\[{_SPACE}]|{{{_SPACE}}}|\[|{{)")
-NAME = re.compile(rf"{_SPACE}({_STRING}){_SPACE}:")
-AFTER_VALUE = re.compile(rf"{_SPACE}([],}}]|\Z)")
+# The names that lead to a member, and the type that it must have.
+Wanted = tuple[Sequence[str], T.DataType]
 
-# Whether the reader needs what lies at a path of member names, or only the last name of that path.
-IsNeeded = Callable[[tuple, bool], bool]
 
+class _Number(str):
+    """A number as it was written, which may be longer than any numeric type."""
 
-def rewrite_all(texts: pa.Array, is_needed: IsNeeded) -> pa.Array:
-    """Each valid text rewritten, whether it is an object, and whether a needed part was lost."""
-    found = [None] * len(texts)
-    for place in texts.is_valid().to_numpy(zero_copy_only=False).nonzero()[0]:
+
+def read_all(texts: pa.Array, wanted: Sequence[Wanted], result: pa.StructType) -> pa.Array:
+    """For each valid text, whether it is an object and then its `wanted` members; else null."""
+    found = []
+    for text in texts.drop_null().to_pylist():
         try:
-            found[place] = _rewrite(texts[place].as_py(), is_needed)
+            value = parse(text)
         except ValueError:
-            continue
-    return pa.array(found, pa.struct({"text": "string", "is_object": "bool", "too_large": "bool"}))
-
-
-def _rewrite(text: str, is_needed: IsNeeded) -> tuple[str, bool, bool]:
-    """Keep the last of repeated members, shorten numbers and names, and null what is too large."""
-    # Most of these texts are simply broken, which the standard parser tells far sooner.
-    with suppress(RecursionError):
-        json.loads(text, parse_int=str)
-    at, too_large = 0, False
-    # The open lists and objects, and in each the name that is being read, plain and as written.
-    containers, path, written = [], [], []
-
-    def take(pattern: re.Pattern) -> str:
-        nonlocal at
-        if not (match := pattern.match(text, at)):
-            raise ValueError(f"no JSON at {at}")
-        at = match.end()
-        return match[1]
-
-    while True:
-        if containers and isinstance(containers[-1], dict):
-            written[-1] = take(NAME)
-            path[-1] = json.loads(written[-1])
-            if _units(path[-1]) > LONGEST_NAME:
-                written[-1] = json.dumps(f"{path[-1][:100]}...{at}")
-                too_large |= is_needed(tuple(path), True)
-        value = take(VALUE)
-        if value in ("[", "{"):
-            containers.append([] if value == "[" else {})
-            path.append(None)
-            written.append(None)
-            continue
-        if value[-1].isdigit() and len(value) > LONGEST_NUMBER:
-            value = repr(float(value)).replace("inf", "1e999")
-        elif value[0] == '"' and _units(json.loads(value)) > LONGEST_STRING:
-            value, too_large = "null", too_large or is_needed(tuple(path), False)
-
-        while (mark := take(AFTER_VALUE)) and containers:
-            items = containers[-1]
-            if len(containers) == DEEPEST and value[0] in "[{":
-                value, too_large = "null", too_large or is_needed(tuple(path), False)
-            if isinstance(items, dict):
-                items[path[-1]] = f"{written[-1]}:{value}"
-                brackets, items = "{}", items.values()
-            else:
-                items.append(value)
-                brackets = "[]"
-            if mark == ",":
-                break
-            if mark != brackets[1]:
-                raise ValueError(f"unpaired bracket at {at}")
-            del containers[-1], path[-1], written[-1]
-            value = (",".join(items) if len(containers) < DEEPEST else "").join(brackets)
+            found.append(None)
         else:
-            if mark or containers:
-                raise ValueError("not exactly one value")
-            return value, value[0] == "{", too_large
-
-
-def _units(text: str) -> int:
-    """The length as the JVM counts it."""
-    return len(text.encode("utf-16-le", "surrogatepass")) // 2
+            members = (_converted(_member(value, path), kind) for path, kind in wanted)
+            found.append((isinstance(value, dict), *members))
+    places = pc.cumulative_sum(texts.is_valid().cast(pa.int64()), start=-1)
+    return pa.array(found, result).take(pc.if_else(texts.is_valid(), places, None))
+
+
+def parse(text: str) -> object:
+    """The one strict JSON value in the text, however deep; `ValueError` if it holds another."""
+    decoder = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=int)
+    try:
+        return decoder.decode(text)
+    except RecursionError:
+        # The module's Python scanner is slower, but doesn't nest on the C stack.
+        decoder.scan_once = json.scanner.py_make_scanner(decoder)
+    limit = sys.getrecursionlimit()
+    sys.setrecursionlimit(min(limit + 2 * len(text), 2**31 - 1))
+    try:
+        return decoder.decode(text)
+    finally:
+        sys.setrecursionlimit(limit)
+
+
+def dump(value: object) -> str:
+    """A value from `parse` as text again, without recursion and with its numbers as they were."""
+    parts, waiting = [], [("", value, "")]
+    while waiting:
+        before, item, after = waiting.pop()
+        if item and isinstance(item, dict | list):
+            opening, closing = "{}" if isinstance(item, dict) else "[]"
+            names = [f"{json.dumps(name)}:" if opening == "{" else "" for name in item]
+            values = list(item.values()) if opening == "{" else item
+            parts.append(before + opening)
+            waiting.append((closing, _Number(), after))
+            for place in reversed(range(len(item))):
+                waiting.append((names[place], values[place], "," * (place < len(item) - 1)))
+        else:
+            parts.append(before + (item if type(item) is _Number else json.dumps(item)) + after)
+    return "".join(parts)
+
+
+def _member(value: object, path: Sequence[str]) -> object:
+    for name in path:
+        value = value.get(name) if isinstance(value, dict) else None
+    return value
+
+
+def _converted(value: object, kind: T.DataType) -> object:
+    match kind, value:
+        case T.VariantType(), dict():
+            return dump(value)
+        case T.StringType(), str() if type(value) is str:
+            return _encodable(value)
+        case T.DoubleType(), str() if re.fullmatch(DECIMAL_TEXT, value):
+            return float(value)
+        case T.LongType(), str() if re.fullmatch(DECIMAL_TEXT, value):
+            number = float(value) if "e" in value.lower() else Decimal(value)
+            return int(number) if -(2**63) <= number < 2**63 else None
+        case T.BooleanType(), bool():
+            return value
+        case T.ArrayType(elementType=item), list():
+            return [_converted(each, item) for each in value]
+        case T.MapType(valueType=T.StructType(fields=[])), dict():
+            return sorted(map(_encodable, value))
+        case T.MapType(valueType=item), dict():
+            return [*{_encodable(name): _converted(value[name], item) for name in value}.items()]
+        case T.StructType(fields=fields), dict():
+            return tuple(_converted(value.get(field.name), field.dataType) for field in fields)
+    return None
+
+
+def _encodable(text: str) -> str:
+    return text.encode(errors="replace").decode()

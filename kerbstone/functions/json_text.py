@@ -15,6 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from kerbstone.functions import json_fallback
 
@@ -25,13 +26,11 @@ TEXT = T.StringType()
 NUMBER = T.DoubleType()
 COUNT = T.LongType()
 FLAG = T.BooleanType()
-ANY = T.VariantType()
-OBJECT = T.MapType(TEXT, ANY)
-# An object of which only the member names matter; its values are not converted.
+# An object that is passed on as JSON text, and one of which only the list of names matters.
+OBJECT = T.VariantType()
 NAMES = T.MapType(TEXT, T.StructType())
 
-# A number, whether it was sent as a JSON number or as decimal text such as "42.5".
-DECIMAL_TEXT = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\z"
+DECIMAL_TEXT = rf"^{json_fallback.DECIMAL_TEXT}\z"
 PLAIN_DECIMAL_TEXT = r"^([+-]?\d+)(\.\d+)?\z"
 
 
@@ -48,57 +47,55 @@ def record(**fields: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in fields.items()])
 
 
-REWRITTEN = record(text=TEXT, is_object=FLAG, too_large=FLAG)
-
-
 def parse_members(rows: DataFrame, column: str, members: Sequence[Member] = ()) -> DataFrame:
-    """Add `is_json`, `is_object`, `too_large` and a column per member, for batch or streaming rows.
+    """Add `is_json`, `is_object` and a column per member, for batch or streaming rows.
 
-    `is_json` is true if `column` holds exactly one JSON value, of any size. Where an object repeats
-    a name the last member wins. `too_large` is true if a member asked for holds what no variant
-    can, such as a string of 20 million characters or a thousand levels; that part is then null.
+    `is_json` is true if `column` holds exactly one JSON value, of any size and depth. Where an
+    object repeats a name the last member wins.
     """
-    paths = [(tuple(path.split(".")[1:]), kind == NAMES) for _, path, kind in members]
-
-    def is_needed(found: tuple, as_name: bool) -> bool:
-        return any(
-            found[: len(path)] == path and (not names_only or as_name and found[:-1] == path)
-            for path, names_only in paths
-        )
-
-    def rewritten(texts: pa.Array) -> pa.Array:
-        return json_fallback.rewrite_all(texts, is_needed)
+    wanted = [(path.split(".")[1:], kind) for _, path, kind in members]
+    result = record(is_object=FLAG, **{name: _column_type(kind) for name, _, kind in members})
+    arrow_result = to_arrow_type(result)
 
-    # Only the texts that Spark refuses are handed to Python.
-    refused = F.expr(f"if(_first IS NULL, make_valid_utf8({column}), NULL)")
-    second_look = F.arrow_udf(rewritten, REWRITTEN)(refused)
-    tried = _with_variant(rows, column, "_first").withColumn("_second", second_look)
-    parsed = _with_variant(tried, "_second.text", "_whole", otherwise="_first")
+    def second_look(texts: pa.Array) -> pa.Array:
+        return json_fallback.read_all(texts, wanted, arrow_result)
 
     def fetch(path: str, data_type: T.DataType) -> str:
         return f"try_variant_get(_whole, '$[0]{path.removeprefix('$')}', '{_loose(data_type)}')"
 
-    return parsed.selectExpr(
-        "* EXCEPT (_first, _second, _whole)",
-        "_whole IS NOT NULL OR _second IS NOT NULL AS is_json",
-        f"coalesce(_second.is_object, {fetch('$', record())} IS NOT NULL) AS is_object",
-        "_second IS NOT NULL AND (_second.too_large OR _whole IS NULL) AS too_large",
-        *(f"{_strict(fetch(path, kind), kind)} AS {name}" for name, path, kind in members),
+    first_look = {
+        "is_object": f"{fetch('$', record())} IS NOT NULL",
+        **{name: _strict(fetch(path, kind), kind) for name, path, kind in members},
+    }
+    # Only the texts that Spark refuses are handed to Python.
+    refused = F.expr(f"if(_whole IS NULL, make_valid_utf8({column}), NULL)")
+    return (
+        _with_variant(rows, column)
+        .withColumn("_second", F.arrow_udf(second_look, result)(refused))
+        .selectExpr(
+            "* EXCEPT (_second, _whole)",
+            "_whole IS NOT NULL OR _second IS NOT NULL AS is_json",
+            *(f"if(_second IS NULL, {sql}, _second.{n}) AS {n}" for n, sql in first_look.items()),
+        )
     )
 
 
-def _with_variant(rows: DataFrame, text: str, name: str, otherwise: str = "NULL") -> DataFrame:
-    """Add a variant: a list that starts with the text's one JSON value, or else `otherwise`.
+def _with_variant(rows: DataFrame, text: str) -> DataFrame:
+    """Add the variant `_whole`: a list that starts with the text's one JSON value, or else null.
 
     The parser stops after one value. Putting the text in a list before a seal that it cannot
     contain, its own hash, shows whether anything followed that value. Generators keep the
     optimizer from copying the parse into every filter that reads a member.
     """
     seal = f"xxhash64({text})"
-    checked = f"if(try_variant_get(_sealed, '$[1]', 'bigint') = {seal}, _sealed, {otherwise})"
+    checked = f"if(try_variant_get(_sealed, '$[1]', 'bigint') = {seal}, _sealed, NULL)"
     return rows.selectExpr(
         "*", f"explode(array(try_parse_json('[' || {text} || ',' || {seal} || ']'))) AS _sealed"
-    ).selectExpr("* EXCEPT (_sealed)", f"explode(array({checked})) AS {name}")
+    ).selectExpr("* EXCEPT (_sealed)", f"explode(array({checked})) AS _whole")
+
+
+def _column_type(data_type: T.DataType) -> T.DataType:
+    return {OBJECT: TEXT, NAMES: T.ArrayType(TEXT)}.get(data_type, data_type)
 
 
 def _loose(data_type: T.DataType) -> str:
@@ -134,7 +131,11 @@ def _strict(value: str, data_type: T.DataType) -> str:
             return f"if(schema_of_variant({value}) = 'BOOLEAN', boolean({value}), NULL)"
         case T.ArrayType(elementType=item):
             return f"transform({value}, v -> {_strict('v', item)})"
-        case T.MapType(valueType=item) if data_type not in (OBJECT, NAMES):
+        case T.VariantType():
+            return f"if(try_variant_get({value}, '$', 'struct< >') IS NULL, NULL, to_json({value}))"
+        case T.MapType() if data_type == NAMES:
+            return f"map_keys({value})"
+        case T.MapType(valueType=item):
             return f"transform_values({value}, (k, v) -> {_strict('v', item)})"
         case T.StructType(fields=fields):
             parts = (f"{_strict(f'{value}.{f.name}', f.dataType)} AS {f.name}" for f in fields)

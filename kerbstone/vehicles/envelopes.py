@@ -56,9 +56,7 @@ def parse_envelopes(messages: DataFrame) -> DataFrame:
             "(size(sensor_data) > 0) IS TRUE AS has_sensor",
             "(size(camera_names) > 0) IS TRUE AS has_images",
             "(size(audio_names) > 0) IS TRUE AS has_audio",
-            """CASE WHEN NOT is_object THEN 'bad_json'
-                    WHEN too_large THEN 'too_large'
-                    WHEN ts IS NULL THEN 'bad_time' END AS rejection""",
+            "CASE WHEN NOT is_object THEN 'bad_json' WHEN ts IS NULL THEN 'bad_time' END rejection",
         )
     )
 
@@ -76,7 +74,7 @@ def event_details(envelopes: DataFrame, *keep: str) -> DataFrame:
         "weather",
         """coalesce(sort_array(map_keys(map_filter(sensor_status, (k, v) -> v = 'failed'))),
                     array()) AS failed_sensors""",
-        "coalesce(sort_array(map_keys(camera_names)), array()) AS cameras",
+        "coalesce(sort_array(camera_names), array()) AS cameras",
         "has_sensor",
         "has_audio",
         *keep,
@@ -95,7 +93,7 @@ def with_reading(envelopes: DataFrame) -> DataFrame:
 
     def first_sent(field: str, kind: str) -> str:
         cases = " ".join(
-            f"WHEN map_contains_key(sensor_data, '{name}') THEN {sent(name, kind)}"
+            f"WHEN array_contains(sensor_data, '{name}') THEN {sent(name, kind)}"
             for name in SPELLINGS[field]
         )
         return f"CASE {cases} ELSE 0 END AS {field}"
@@ -111,12 +109,13 @@ def with_documents(envelopes: DataFrame) -> DataFrame:
 
     def document(media_type: str, member: str) -> str:
         folder = "replace(left(timestamp_text, 10), '-', '/')"
+        head = f"""to_json(struct(event_id, vehicle_id, timestamp_text AS timestamp,
+                                  '{media_type}' AS media_type))"""
         return f"""if(has_{media_type}, struct(
             concat_ws('/', '{media_type}', vehicle_id, {folder}, event_id || '.json') AS object_key,
             '{media_type}' AS media_type,
             try_cast(left(timestamp_text, 10) AS date) AS day,
-            to_json(struct(event_id, vehicle_id, timestamp_text AS timestamp,
-                           '{media_type}' AS media_type, {member})) AS body), NULL)"""
+            trim(TRAILING '}}' FROM {head}) || ',"{member}":' || {member} || '}}' AS body), NULL)"""
 
     both = f"array({document('images', 'camera_frames')}, {document('audio', 'audio')})"
     return envelopes.selectExpr("*", f"array_compact({both}) AS documents")
@@ -124,8 +123,7 @@ def with_documents(envelopes: DataFrame) -> DataFrame:
 
 def outcome_report(envelopes: DataFrame) -> DataFrame:
     """Per message key, how many messages were rejected and why, and what the others carried."""
-    # A message that is too large to take apart is set aside whole, but there is no fault in it.
-    accepted = "(rejection IS NULL OR rejection = 'too_large')"
+    accepted = "rejection IS NULL"
     return envelopes.groupBy("message_key").agg(
         F.expr("count(*) AS messages"),
         F.expr("count_if(rejection = 'bad_json') AS bad_json"),

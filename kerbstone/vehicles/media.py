@@ -22,21 +22,21 @@ OLDER_LOCATIONS = (
 )
 
 
-def listed_documents(objects: DataFrame) -> DataFrame:
-    """The current objects as `media_type`, `vehicle_id`, `uri` and `body`."""
+def listed_documents(objects: DataFrame, *keep: str) -> DataFrame:
+    """The current objects as `media_type`, `vehicle_id`, `uri`, `body` and any to `keep`."""
     return objects.where(f"startswith(object_path, 'raw/') AND {IS_LISTED}").selectExpr(
         "split_part(object_path, '/', 2) AS media_type",
         "split_part(object_path, '/', 3) AS vehicle_id",
         "substring(object_path, 5) AS uri",
         "body",
+        *keep,
     )
 
 
 def with_readable(rows: DataFrame) -> DataFrame:
     """Add `readable`: whether `body` is a JSON object with at least one member."""
     parsed = parse_members(rows, "body", [Member("members", "$", NAMES)])
-    readable = "(size(members) > 0 OR is_object AND too_large) IS TRUE"
-    return parsed.selectExpr(*rows.columns, f"{readable} AS readable")
+    return parsed.selectExpr(*rows.columns, "(size(members) > 0) IS TRUE AS readable")
 
 
 def fleet(points: DataFrame, documents: DataFrame) -> DataFrame:

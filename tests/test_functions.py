@@ -4,13 +4,22 @@ import json
 from datetime import UTC, date, datetime
 from random import Random
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType
 
 from kerbstone.functions import json_fallback
-from kerbstone.functions.json_text import COUNT, FLAG, NUMBER, TEXT, Member, parse_members, record
+from kerbstone.functions.json_text import (
+    COUNT,
+    FLAG,
+    NAMES,
+    NUMBER,
+    OBJECT,
+    TEXT,
+    Member,
+    parse_members,
+    record,
+)
 from kerbstone.functions.strings import is_blank, list_items
 from kerbstone.functions.times import (
     HOUR,
@@ -110,22 +119,28 @@ def test_valid_json_beyond_the_parsers_limits_is_still_json(spark):
     rows += [(f"cut {kind}", text[:-1]) for kind, text in rows]
     texts, b = frame(spark, "kind string, body string", rows), Member("b", "$.b", COUNT)
     assert_rows(
-        parse_members(texts, "body", [b]).select("kind", "is_json", "is_object", "too_large", "b"),
-        [(kind, *[kind in huge] * 2, False, 1 if kind in huge else None) for kind, _ in rows],
+        parse_members(texts, "body", [b]).select("kind", "is_json", "is_object", "b"),
+        [(kind, *[kind in huge] * 2, 1 if kind in huge else None) for kind, _ in rows],
     )
-    needed = parse_members(texts, "body", [Member("note", "$.note", NUMBER)]).where("is_json")
+    kinds = {"number": NUMBER, "text": TEXT, "names": NAMES, "whole": OBJECT}
+    needed = parse_members(texts, "body", [Member(n, "$.note", kind) for n, kind in kinds.items()])
     assert_rows(
-        needed.select("kind", "too_large", "note"),
-        [("number", False, 5 / 9), *((kind, True, None) for kind in huge if kind != "number")],
+        needed.where("is_json").selectExpr("kind", "number", "len(text)", "len(names[0])", "whole"),
+        [
+            ("string", None, 21_000_000, None, None),
+            ("name", None, None, 60_000, huge["name"].replace(" ", "")),
+            ("number", 5 / 9, None, None, None),
+            ("levels", None, None, None, None),
+            ("many levels", None, None, 1, huge["many levels"]),
+        ],
     )
 
 
 def test_the_second_parser_agrees_with_a_strict_one_and_changes_no_value():
     seeds = ['{"a":[1,{"b":[]},"x\\u00e9"],"\\u0061":{},"c":-2.5e3}', "[[1],[2,null]] ", '"a"', "0"]
-    texts = list(mutations(seeds, '{}[]",:\\-.01eN \n', 20_000))
-    rewritten = json_fallback.rewrite_all(pa.array(texts), lambda *_: True).to_pylist()
-    found = [row and [json.loads(row["text"])] for row in rewritten]
-    assert found == [or_none(lambda t: [json.loads(t)], text) for text in texts]
+    for text in mutations(seeds, '{}[]",:\\-.01eN \n', 20_000):
+        found = or_none(lambda t: [json.loads(json_fallback.dump(json_fallback.parse(t)))], text)
+        assert found == or_none(lambda t: [json.loads(t)], text)
 
 
 def test_parsing_leaves_the_sessions_settings_alone(spark):
@@ -177,10 +192,15 @@ def test_columns_and_parameters_agree_on_mutated_time_text(spark):
         (COUNT, {"2.9": 2, '"-2.9"': -2, "9007199254740993": 9007199254740993, "1e30": None}),
         (FLAG, {"true": True, "false": False, '"true"': None, "1": None}),
         (ArrayType(record(n=COUNT)), {'[{"n":1},{"n":"x"},3]': [(1,), (None,), None], "{}": None}),
+        (NAMES, {'{"y": [], "x": null}': ["x", "y"], "{}": [], "[]": None}),
+        (OBJECT, {'{"y": [1.5, "}"]}': '{"y":[1.5,"}"]}', "null": None, "[]": None}),
     ],
 )
-def test_a_member_of_another_type_is_missing_and_spoils_nothing(spark, data_type, expected):
-    rows = [(text, f'{{"a": 0, "a": {text}, "b": 1}}') for text in expected]
+@pytest.mark.parametrize("other_name", ["other", "a"], ids=["first parser", "second parser"])
+def test_a_member_of_another_type_is_missing_and_spoils_nothing(
+    spark, data_type, expected, other_name
+):
+    rows = [(text, f'{{"{other_name}": 0, "a": {text}, "b": 1}}') for text in expected]
     members = [Member("a", "$.a", data_type), Member("b", "$.b", COUNT)]
     parsed = parse_members(frame(spark, "text string, body string", rows), "body", members)
     assert dict(rows_of(parsed.where("b = 1").select("text", "a"))) == expected
