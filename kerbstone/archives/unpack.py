@@ -14,7 +14,7 @@ from kerbstone.archives import zip_tasks
 from kerbstone.archives.contents import LOCATION, Contents
 from kerbstone.operators.latest import latest_per_key
 from kerbstone.operators.ordering import number_within
-from kerbstone.sources.stored import Table
+from kerbstone.sources.folders import finished_runs, read_folders, read_if_written, write_run
 
 ARRIVAL = ("uploaded_at", "upload_id", "entry_index")
 
@@ -85,35 +85,34 @@ class ArchiveStore:
     """Unpacked files, sorted by folder and path, apart from the uploads and entries refused."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.entries = Table(
-            spark,
-            f"{path}/entries",
-            f"{DECODED_SCHEMA}, kind string",
-            partition_by=["kind"],
-            sort_by=LOCATION,
-        )
-        self.kept = Table(spark, f"{path}/kept", KEPT_SCHEMA, sort_by=["dst_path", "stored_path"])
+        self.spark = spark
+        self.entries_path = f"{path}/entries"
+        self.kept_path = f"{path}/kept"
 
-    def unpack(
-        self, uploads: DataFrame, label: str | None = None, chunk_bytes: int = CHUNK_BYTES
-    ) -> None:
+    def unpack(self, uploads: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> None:
         """Store what the uploads hold. Their bytes go from decoder to disk without a shuffle."""
-        self.entries.append(entries(uploads, chunk_bytes=chunk_bytes), label)
+        found = entries(uploads, chunk_bytes=chunk_bytes).sortWithinPartitions("kind", *LOCATION)
+        write_run(found, self.entries_path, ["kind"])
+
+    def stored_entries(self) -> DataFrame:
+        """The `entries` of all that was unpacked so far."""
+        runs = finished_runs(self.spark, self.entries_path)
+        return read_folders(self.spark, self.entries_path, runs, f"{DECODED_SCHEMA}, kind string")
 
     def quarantine(self) -> DataFrame:
         """The uploads that failed and the entries that tried to leave their folder."""
-        refused = self.entries.read().where("kind IN ('failed', 'unsafe')")
+        refused = self.stored_entries().where("kind IN ('failed', 'unsafe')")
         return refused.select("upload_id", *LOCATION, "kind", "error")
 
     def files(self, *columns: str) -> DataFrame:
         """Folder, path and the given columns of each file, later files overwriting earlier ones."""
         needed = dict.fromkeys([*LOCATION, *ARRIVAL, *columns])
-        stored = self.entries.read().where("kind = 'file'").select(*needed)
+        stored = self.stored_entries().where("kind = 'file'").select(*needed)
         return latest_per_key(stored, LOCATION, ARRIVAL).select(*LOCATION, *columns)
 
     def contents(self) -> Contents:
         """The bytes of the `files`, for packing or exporting them."""
-        chunks = self.entries.read().where("kind = 'chunk'")
+        chunks = self.stored_entries().where("kind = 'chunk'")
         return Contents(self.files("content_id", "size_bytes"), chunks)
 
     def with_content(self, files: DataFrame) -> DataFrame:
@@ -136,10 +135,10 @@ class ArchiveStore:
 
         Their bytes stay where they are, and are found by `content_id`.
         """
-        unpacked = self.entries.read().where("kind = 'file'")
+        unpacked = self.stored_entries().where("kind = 'file'")
         files = unpacked.select(*LOCATION, *ARRIVAL, "sha256", "content_id").distinct()
-        self.kept.replace(with_stored_paths(files))
-        return self.kept.read()
+        kept = with_stored_paths(files).sortWithinPartitions("dst_path", "stored_path")
+        return read_if_written(self.spark, write_run(kept, self.kept_path), KEPT_SCHEMA)
 
 
 def with_stored_paths(files: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from kerbstone.operators.skew import grid_join
 from kerbstone.operators.slices import with_next_time
 
 
-def _effective(log: DataFrame) -> DataFrame:
+def effective_entries(log: DataFrame) -> DataFrame:
     """The entries that replace a user's list; a disconnect replaces it with nothing."""
     subscribes = F.expr("kind = 'subscribe'") & ~is_blank("device_ids")
     return log.where(subscribes | F.expr("kind = 'disconnect'")).selectExpr(
@@ -21,22 +21,23 @@ def _effective(log: DataFrame) -> DataFrame:
     )
 
 
-def _watched(entries: DataFrame, *keep: str) -> DataFrame:
+def watched_devices(entries: DataFrame, *keep: str) -> DataFrame:
+    """A row per user and item of `device_ids`, with the `keep` columns."""
     device = F.explode(list_items("device_ids"))
     return entries.withColumn("device_id", device).selectExpr("user_id", "device_id", *keep)
 
 
 def current_subscriptions(log: DataFrame) -> DataFrame:
     """One row per user and device that the user watches after the whole log."""
-    deciding = latest_per_key(_effective(log), ["user_id"], ["ts", "entry_id"])
-    return _watched(deciding, "ts AS subscribed_at")
+    deciding = latest_per_key(effective_entries(log), ["user_id"], ["ts", "entry_id"])
+    return watched_devices(deciding, "ts AS subscribed_at")
 
 
 def subscription_periods(log: DataFrame) -> DataFrame:
     """Every period, `since` included and `until` excluded or open, of a user watching a device."""
-    deciding = latest_per_key(_effective(log), ["user_id", "ts"], ["entry_id"])
+    deciding = latest_per_key(effective_entries(log), ["user_id", "ts"], ["entry_id"])
     bounded = with_next_time(deciding, "user_id", "ts", MINUTE, "until")
-    return _watched(bounded, "ts AS since", "until")
+    return watched_devices(bounded, "ts AS since", "until")
 
 
 def fan_out(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:

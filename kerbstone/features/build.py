@@ -106,8 +106,7 @@ def build_media_view(
             own = stand_ins.where(f"feature_view = '{view.name}'")
             rows = rows.union(own.withColumnRenamed("uri", view.uri).select(*view.columns))
         store.write(view, rows, build.built_at, build.vehicles, build.span)
-        unusable = checked.where("rejection IS NOT NULL")
-        store.quarantine(view).upsert(unusable.withColumn("built_at", at(build.built_at)))
+        store.set_aside(view, checked.where("rejection IS NOT NULL"), build.built_at)
 
 
 def build_report(store: OfflineStore, vehicles: DataFrame, build: Build) -> DataFrame:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from kerbstone.features.registry import KEY, TIME, VIEWS, WINDOW, FeatureView, V
 from kerbstone.functions.times import as_utc, at, floor_instant, micros, within
 from kerbstone.operators.latest import latest_per_key
 from kerbstone.session import concurrently
-from kerbstone.sources.stored import Commit, KeyedTable, Table
+from kerbstone.sources import folders
+from kerbstone.sources.scratch import checkpointed
 from kerbstone.vehicles.readings import only_vehicles
 
 log = logging.getLogger(__name__)
@@ -26,7 +29,7 @@ ALL_TIME = (None, None)
 
 
 class OfflineStore:
-    """Views filed by build date and sorted by vehicle and time.
+    """Views filed by build date, each build in a new folder, and sorted by vehicle and time.
 
     A build replaces what earlier builds of the same date stored for its own vehicles, and nothing
     else. Builds of different dates overlap, and readers get each row from the newest, except that
@@ -37,15 +40,16 @@ class OfflineStore:
         self.spark = spark
         self.path = path
 
-    def quarantine(self, view: FeatureView) -> KeyedTable:
-        """The documents that builds of a media view could not use, and why."""
-        return KeyedTable(
-            self.spark,
-            f"{self.path}/quarantine/{view.name}",
-            f"{KEY} string, {view.uri} string, rejection string, built_at timestamp",
-            keys=[view.uri],
-            newest_by=["built_at"],
-        )
+    def set_aside(self, view: FeatureView, documents: DataFrame, built_at: datetime) -> None:
+        """Note the documents that a build of a media view could not use, and their `rejection`."""
+        noted = documents.select(KEY, view.uri, "rejection", at(built_at).alias("built_at"))
+        noted.write.mode("append").parquet(f"{self.path}/quarantine/{view.name}")
+
+    def quarantine(self, view: FeatureView) -> DataFrame:
+        """The documents that were set aside, each with the reason that its newest build gave."""
+        schema = f"{KEY} string, {view.uri} string, rejection string, built_at timestamp"
+        noted = folders.read_if_written(self.spark, f"{self.path}/quarantine/{view.name}", schema)
+        return latest_per_key(noted, [view.uri], ["built_at"])
 
     def write(
         self,
@@ -61,19 +65,13 @@ class OfflineStore:
         cut = [
             at(edge) for edge, bound in zip((start, end), span) if edge and edge != as_utc(bound)
         ]
-        stamped = rows.withColumns(
-            {
-                "whole": ~F.col(TIME).isin(cut) if cut and not view.uri else F.lit(True),
-                "built_at": at(built_at),
-                "build_date": F.lit(build_date),
-            }
+        whole = ~F.col(TIME).isin(cut) if cut and not view.uri else F.lit(True)
+        stamped = only_vehicles(rows, vehicles).select(
+            *view.columns, whole.alias("whole"), at(built_at).alias("built_at")
         )
-        scope = {
-            "build_date": build_date.isoformat(),
-            "vehicles": vehicles,
-            "span": [bound and micros(bound) for bound in (start, span[1])],
-        }
-        self._table(view).append(only_vehicles(stamped, vehicles), note=json.dumps(scope))
+        scope = {"vehicles": vehicles, "span": [edge and micros(edge) for edge in (start, span[1])]}
+        folder = f"{self.path}/{view.name}/build_date={build_date}"
+        folders.write_run(stamped.sortWithinPartitions(KEY, TIME), folder, note=json.dumps(scope))
 
     def read(
         self,
@@ -88,12 +86,13 @@ class OfflineStore:
         Builds that lie outside the span are not opened.
         """
         builds = self._current_builds(view, build_date, span)
-        rows = self._table(view).scan(list(builds))
+        rows = self._scan(view, builds)
         if skip_files:
             rows = rows.where(~F.col("_metadata.file_path").isin(list(skip_files)))
-        for commit, rebuilt in builds.items():
+        for folder, rebuilt in builds.items():
             if rebuilt:
-                rows = rows.where((F.col("commit") != commit.number) | ~F.col(KEY).isin(rebuilt))
+                own = f"build_date = '{_date_of(folder)}' AND run = {folders.run_number(folder)}"
+                rows = rows.where(~(F.expr(own) & F.col(KEY).isin(rebuilt)))
         rows = only_vehicles(rows.where(within(TIME, *span)), vehicles)
         if len(builds) <= 1:
             return rows.selectExpr(*view.columns, "built_at", "1 AS builds")
@@ -123,12 +122,30 @@ class OfflineStore:
             for view in views
         }
 
+    def retrieve(
+        self,
+        query: Callable[[ViewRows], DataFrame],
+        views: Sequence[FeatureView] = VIEWS,
+        vehicles: Sequence[str] | None = None,
+        span: Span = ALL_TIME,
+    ) -> DataFrame:
+        """Run a query on the views now, and once more without the damaged files if it meets one.
+
+        A healthy store is thus decoded once, and only as far as the query needs.
+        """
+        try:
+            return checkpointed(query(self.views(views, vehicles, span=span)))
+        except (Py4JJavaError, PySparkException) as error:
+            if "FAILED_READ_FILE" not in str(error):
+                raise
+        return checkpointed(query(self.views(views, vehicles, span=span, skip_unreadable=True)))
+
     def unreadable_files(
         self, views: Iterable[FeatureView] = VIEWS, span: Span = ALL_TIME
     ) -> list[str]:
         """Of the builds that reach into `span`, the files that cannot be decoded to their end."""
         lenient = (
-            self._table(view).scan(self._current_builds(view, span=span), ignoreCorruptFiles="true")
+            self._scan(view, self._current_builds(view, span=span), ignoreCorruptFiles="true")
             for view in views
         )
         probes = (partial(_damaged_files, rows) for rows in lenient)
@@ -136,32 +153,31 @@ class OfflineStore:
 
     def superseded(self, view: FeatureView) -> list[str]:
         """The folders of builds that reruns have replaced; a retention policy may expire them."""
-        table, current = self._table(view), self._current_builds(view)
-        return [table.folder(commit) for commit in table.commits() if commit not in current]
-
-    def _table(self, view: FeatureView) -> Table:
-        return Table(
-            self.spark,
-            f"{self.path}/{view.name}",
-            f"{view.schema}, whole boolean, built_at timestamp, build_date date",
-            partition_by=["build_date"],
-            sort_by=[KEY, TIME],
-        )
+        current = self._current_builds(view)
+        return [folder for folder in self._builds(view) if folder not in current]
+
+    def _builds(self, view: FeatureView, build_date: date | None = None) -> list[str]:
+        below = f"build_date={build_date or '*'}"
+        return folders.finished_runs(self.spark, f"{self.path}/{view.name}", below)
+
+    def _scan(self, view: FeatureView, builds: Iterable[str], **options: str) -> DataFrame:
+        schema = f"{view.schema}, whole boolean, built_at timestamp, build_date date, run int"
+        path = f"{self.path}/{view.name}"
+        return folders.read_folders(self.spark, path, list(builds), schema, **options)
 
     def _current_builds(
         self, view: FeatureView, build_date: date | None = None, span: Span = ALL_TIME
-    ) -> dict[Commit, list[str]]:
+    ) -> dict[str, list[str]]:
         """The builds that still count, each with the vehicles rebuilt since on the same date."""
-        builds: dict[Commit, list[str]] = {}
+        builds: dict[str, list[str]] = {}
         rebuilt: dict[str, list[str]] = {}
         wholly_rebuilt: set[str] = set()
-        for commit in reversed(self._table(view).commits()):
-            scope = json.loads(commit.note)
-            day = scope["build_date"]
-            if day in wholly_rebuilt or (build_date and day != build_date.isoformat()):
+        for folder in reversed(self._builds(view, build_date)):
+            if (day := _date_of(folder)) in wholly_rebuilt:
                 continue
+            scope = json.loads(folders.run_note(self.spark, folder))
             if _overlap(scope["span"], [bound and micros(bound) for bound in span]):
-                builds[commit] = rebuilt.get(day, [])
+                builds[folder] = rebuilt.get(day, [])
             if scope["vehicles"] is None:
                 wholly_rebuilt.add(day)
             else:
@@ -169,6 +185,10 @@ class OfflineStore:
         return builds
 
 
+def _date_of(build_folder: str) -> str:
+    return build_folder.split("/")[-2].removeprefix("build_date=")
+
+
 def _damaged_files(rows: DataFrame) -> list[str]:
     """The files of a lenient scan that have no footer, or decode to fewer rows than it promises."""
     listed = {path.replace(":///", ":/", 1) for path in rows.inputFiles()}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -16,54 +16,56 @@ from pyspark.sql import functions as F
 from kerbstone.features.offline import OfflineStore
 from kerbstone.features.registry import FEATURES, KEY, TIME, VIEWS, FeatureView, ViewRows, sql_value
 from kerbstone.functions.times import MICROSECOND, as_utc, parse_instant
-from kerbstone.operators.latest import latest_per_key
 from kerbstone.sources import files
-from kerbstone.sources.stored import KeyedTable
+from kerbstone.sources.bucketed import bucket_count, read_bucketed, write_bucketed
+from kerbstone.sources.folders import finished_runs, read_folders
 
 log = logging.getLogger(__name__)
 
+_VALUES = ", ".join(f"{feature.name} {feature.data_type}" for feature in FEATURES)
+_TIMES = ", ".join(f"{view.timestamp} timestamp" for view in VIEWS)
+ONLINE_SCHEMA = f"{KEY} string, {_TIMES}, {_VALUES}"
+STACKED_SCHEMA = f"{KEY} string, feature_view string, {TIME} timestamp, uri string, {_VALUES}"
+# What tells apart a vehicle's rows of one view and time.
+TIE_BREAKS = tuple(view.uri for view in VIEWS if view.uri)
+
+# A table whose buckets have grown beyond this gets twice as many.
+BUCKET_BYTES = 128 << 20
+
 
 class OnlineStore:
-    """The latest row per vehicle and view; an older row never replaces a newer one."""
+    """A row per vehicle with the latest features of each view, bucketed and sorted by vehicle.
 
-    def __init__(self, spark: SparkSession, path: str):
+    A lookup of a few vehicles opens only their buckets, and a join moves only its other side. Each
+    upsert writes a new snapshot, so readers are never disturbed. Without `buckets`, the first one
+    has as many as a shuffle has partitions.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
+        self.table_path = f"{path}/latest"
         self.state_path = f"{path}/state"
-        values = ", ".join(f"{feature.name} {feature.data_type}" for feature in FEATURES)
-        self.table = KeyedTable(
-            spark,
-            f"{path}/latest",
-            f"{KEY} string, feature_view string, {TIME} timestamp, uri string, {values}",
-            sort_by=[KEY],
-            keys=[KEY, "feature_view"],
-            newest_by=[TIME, "uri"],
-        )
+        self.buckets = buckets
 
-    def upsert(self, views: ViewRows, label: str | None = None) -> None:
-        """Offer feature rows; only each vehicle's latest per view is written."""
-        offered = stacked(views)
-        self.table.upsert(latest_per_key(offered, self.table.keys, self.table.newest_by), label)
+    def upsert(self, views: ViewRows) -> None:
+        """Offer feature rows; an older row never replaces a newer one."""
+        self.merge(side_by_side(stacked(views)))
+
+    def merge(self, offered: DataFrame) -> None:
+        """Write a snapshot with the newer of each stored and `side_by_side` row, view by view."""
+        snapshots = finished_runs(self.spark, self.table_path)
+        rows = _newer_views(self._read(snapshots[-1]), offered) if snapshots else offered
+        write_bucketed(rows, self.table_path, KEY, self.buckets or self._buckets_after(snapshots))
 
     def read(self) -> DataFrame:
         """One row per vehicle, with each view's event time and features side by side."""
-        latest = [
-            F.expr(
-                f"""max_by(struct({TIME}, {", ".join(view.feature_names)}),
-                           struct({TIME}, uri, commit))
-                    FILTER (WHERE feature_view = '{view.name}') AS {view.kind}"""
-            )
-            for view in VIEWS
-        ]
-        return (
-            self.table.scan(self.table.commits())
-            .groupBy(KEY)
-            .agg(*latest)
-            .selectExpr(
-                KEY,
-                *(f"{view.kind}.{TIME} AS {view.timestamp}" for view in VIEWS),
-                *(f"{view.kind}.{name}" for view in VIEWS for name in view.feature_names),
-            )
-        )
+        if snapshots := finished_runs(self.spark, self.table_path):
+            return self._read(snapshots[-1]).drop(*TIE_BREAKS)
+        return read_folders(self.spark, self.table_path, [], ONLINE_SCHEMA)
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier snapshots; a retention policy may expire them."""
+        return finished_runs(self.spark, self.table_path)[:-1]
 
     def materialized_until(self) -> datetime | None:
         """Where the last successful run ended; `None` if that is absent or unreadable."""
@@ -83,6 +85,17 @@ class OnlineStore:
         path = f"{self.state_path}/{number:09d}-{uuid.uuid4().hex[:12]}.json"
         files.write_text(self.spark, path, json.dumps({"end": as_utc(end).isoformat()}))
 
+    def _read(self, snapshot: str) -> DataFrame:
+        schema = ", ".join([ONLINE_SCHEMA, *(f"{name} string" for name in TIE_BREAKS)])
+        return read_bucketed(self.spark, snapshot, schema, KEY)
+
+    def _buckets_after(self, snapshots: Sequence[str]) -> int:
+        if not snapshots:
+            return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = bucket_count(self.spark, snapshots[-1])
+        _, size = files.extent(self.spark, snapshots[-1])
+        return buckets << (size // (buckets * BUCKET_BYTES)).bit_length()
+
     def _state_files(self) -> list[str]:
         return files.glob(self.spark, f"{files.literal(self.state_path)}/{'[0-9]' * 9}-*.json")
 
@@ -92,6 +105,43 @@ def stacked(views: ViewRows) -> DataFrame:
     return reduce(DataFrame.union, (_tagged(view, rows) for view, rows in views.items()))
 
 
+def side_by_side(rows: DataFrame, *versions: str) -> DataFrame:
+    """Each vehicle's latest `stacked` row of every view, by time, uri and any `versions`."""
+    latest = [
+        F.expr(
+            f"""max_by(struct({TIME} AS {view.timestamp}, uri AS {view.uri or "uri"},
+                              {", ".join(view.feature_names)}),
+                       struct({", ".join([TIME, "uri", *versions])}))
+                FILTER (WHERE feature_view = '{view.name}') AS {view.kind}"""
+        )
+        for view in VIEWS
+    ]
+    return _flattened(rows.groupBy(KEY).agg(*latest))
+
+
+def _newer_views(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    def newer(view: FeatureView) -> str:
+        order = [view.timestamp, *([view.uri] if view.uri else [])]
+        old_age, new_age, old, new = (
+            f"struct({', '.join(f'{side}.{name}' for name in names)})"
+            for names in (order, [*order, *view.feature_names])
+            for side in ("stored", "offered")
+        )
+        return f"if({old_age} > {new_age}, {old}, {new}) AS {view.kind}"
+
+    both = stored.alias("stored").join(offered.alias("offered"), KEY, "full")
+    return _flattened(both.selectExpr(KEY, *map(newer, VIEWS)))
+
+
+def _flattened(views: DataFrame) -> DataFrame:
+    return views.selectExpr(
+        KEY,
+        *(f"{view.kind}.{view.timestamp}" for view in VIEWS),
+        *(f"{view.kind}.{name}" for view in VIEWS for name in view.feature_names),
+        *(f"{view.kind}.{view.uri}" for view in VIEWS if view.uri),
+    )
+
+
 def _tagged(view: FeatureView, rows: DataFrame) -> DataFrame:
     return rows.selectExpr(
         KEY,
@@ -125,6 +175,5 @@ def materialize(
         view: offline.read(view, span=(previous + MICROSECOND if previous else end - view.ttl, end))
         for view in views
     }
-    online.table.merge_small_writes()
     online.upsert(due)
     online.record_end(end)

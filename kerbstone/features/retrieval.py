@@ -91,10 +91,13 @@ def stored_history(
     """`historical_features` from the store, ignoring unknown views and skipping damaged files."""
     chosen = views_named(view_names)
     span = needed_span(now, start, end, interval_minutes, chosen)
-    views = offline.views(chosen, vehicles, span=span, skip_unreadable=True)
-    if not views:
+    if not chosen:
         return offline.spark.createDataFrame([], f"{KEY} string, {TIME} timestamp")
-    return historical_features(views, now, start, end, interval_minutes, max_rows)
+
+    def history(views: ViewRows) -> DataFrame:
+        return historical_features(views, now, start, end, interval_minutes, max_rows)
+
+    return offline.retrieve(history, chosen, vehicles, span)
 
 
 def needed_span(

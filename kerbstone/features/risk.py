@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -38,6 +38,9 @@ class PerUnit:
 
 Rule = Bands | PerUnit
 
+# Adds `risk_score` and `risk_level` to rows, batch or streaming, that have the prediction inputs.
+Scorer = Callable[[DataFrame], DataFrame]
+
 # The points that each feature contributes, the total that scores 1, and the least score per level.
 RULES: tuple[Rule, ...] = (
     Bands("speed", "avg_speed_10s", ">", ((60, 0.25), (40, 0.15))),
@@ -56,6 +59,12 @@ def point_columns(rules: Sequence[Rule] = RULES) -> list[str]:
     return [f"{rule.name}_points" for rule in rules]
 
 
+def level_of(score: str) -> str:
+    """SQL for the level that a score reaches."""
+    cases = (f"WHEN {score} >= {least}D THEN '{level}'" for level, least in LEVEL_FROM.items())
+    return f"CASE {' '.join(cases)} ELSE '{LEVELS[0]}' END"
+
+
 def with_risk(features: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add each rule's points, `risk_score` and `risk_level`. Null and NaN features score nothing.
 
@@ -67,27 +76,32 @@ def with_risk(features: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         f"coalesce({rule.points(f'nanvl(double({rule.feature}), NULL)')}, 0) AS {name}"
         for rule, name in zip(rules, names)
     ]
-    levels = " ".join(
-        f"WHEN round(risk_score, 9) >= {least}D THEN '{level}'"
-        for level, least in LEVEL_FROM.items()
-    )
     return (
         features.drop("risk_score", "risk_level")
         .selectExpr("*", *points)
         .selectExpr("*", f"least(({' + '.join(names)}) / {FULL_POINTS}D, 1D) AS risk_score")
-        .selectExpr("*", f"CASE {levels} ELSE '{LEVELS[0]}' END AS risk_level")
+        .selectExpr("*", f"{level_of('round(risk_score, 9)')} AS risk_level")
     )
 
 
-def predict(features: DataFrame, *keep: str) -> DataFrame:
-    """The `keep` columns, the prediction inputs with their defaults, and score and level."""
-    inputs = features.selectExpr(
+def prediction_inputs(features: DataFrame, *keep: str) -> DataFrame:
+    """The `keep` columns and the prediction inputs, with their defaults in place of nulls."""
+    return features.selectExpr(
         *keep,
         *(
             f"coalesce({f.name}, {sql_value(f.prediction_default, f.data_type)}) AS {f.name}"
             for f in PREDICTION_INPUTS
         ),
     )
+
+
+def score_by_rules(inputs: DataFrame) -> DataFrame:
+    """The rules as a `Scorer`, with the score rounded to four decimals."""
     return with_risk(inputs).selectExpr(
         *inputs.columns, "round(round(risk_score, 9), 4) AS risk_score", "risk_level"
     )
+
+
+def predict(features: DataFrame, *keep: str, scorer: Scorer = score_by_rules) -> DataFrame:
+    """The `prediction_inputs` with score and level, from the rules or from a stored model."""
+    return scorer(prediction_inputs(features, *keep))

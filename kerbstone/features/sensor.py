@@ -22,20 +22,21 @@ MEASURES = {
 }
 
 
-def window_measures() -> list[Column]:
+def window_measures(reading: str = "*", over: str = "") -> list[Column]:
     """The aggregates over one window's readings, before cleaning; batch and stream share them.
 
     A field with no value in the whole window is taken for a sensor that the vehicle doesn't
-    have, and so doesn't count as missing.
+    have, and so doesn't count as missing. Where rows are parts of readings, the column `reading`
+    is not null for one part of each. With an `over` clause, the aggregates are running ones.
     """
-    fitted = " + ".join(f"int(count({field}) > 0)" for field in FIELDS)
-    sent = " + ".join(f"count({field})" for field in FIELDS)
-    expected = f"count(*) * ({fitted})"
+    fitted = " + ".join(f"int(count({field}) {over} > 0)" for field in FIELDS)
+    sent = " + ".join(f"count({field}) {over}" for field in FIELDS)
+    expected = f"count({reading}) {over} * ({fitted})"
     missing_rate = f"coalesce(try_divide({expected} - ({sent}), {expected}), 1)"
     return [
-        *(F.expr(f"{aggregate} AS {name}") for name, aggregate in MEASURES.items()),
+        *(F.expr(f"{aggregate} {over} AS {name}") for name, aggregate in MEASURES.items()),
         F.expr(f"{missing_rate} AS sensor_missing_rate"),
-        F.expr("count(*) AS readings"),
+        F.expr(f"count({reading}) {over} AS readings"),
     ]
 
 
@@ -50,14 +51,14 @@ def raw_windows(readings: DataFrame, window: timedelta = WINDOW) -> DataFrame:
     return usable.groupBy(KEY, floor_time("ts", window).alias(TIME)).agg(*window_measures())
 
 
-def cleaned(windows: DataFrame, *, keep_undefined: bool = False) -> DataFrame:
+def cleaned(windows: DataFrame, *keep: str, keep_undefined: bool = False) -> DataFrame:
     """Raise negative measures to 0. Undefined ones become 0 too, or stay null on request.
 
     Keeping them is the safer choice for new models: a distance of 0 reads as a collision.
     """
     clamp = "if({0} < 0, 0, {0})" if keep_undefined else "if({0} > 0 AND NOT isnan({0}), {0}, 0)"
     return windows.selectExpr(
-        KEY, TIME, *(f"{clamp.format(name)} AS {name}" for name in SENSOR.feature_names)
+        KEY, TIME, *(f"{clamp.format(name)} AS {name}" for name in SENSOR.feature_names), *keep
     )
 
 

@@ -7,16 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from kerbstone.features.registry import FEATURES, KEY, VIEWS, sql_value
-from kerbstone.features.risk import predict
+from kerbstone.features.risk import Scorer, predict, score_by_rules
 from kerbstone.functions.strings import is_blank
-from kerbstone.operators.skew import salted_join
+from kerbstone.operators.skew import is_broadcast_anyway, salted_join
 
 REFS = tuple(ref for view in VIEWS for ref in view.refs)
 
 
 def _with_online(requests: DataFrame, online: DataFrame) -> DataFrame:
-    """Attach the vehicle's online row and `found`; one vehicle may draw most of the requests."""
-    marked = online.selectExpr("*", "true AS found")
+    """Attach the vehicle's online row and `found`; one vehicle may draw most of the requests.
+
+    The distinct vehicles go to the table's buckets, and only the rows that they find there move.
+    """
+    asked = requests.select(KEY).distinct()
+    wanted = online if is_broadcast_anyway(online) else online.join(asked, KEY, "left_semi")
+    marked = wanted.selectExpr("*", "true AS found")
     return salted_join(requests, marked, [KEY], spread_by=["request_id"], how="left")
 
 
@@ -71,12 +76,17 @@ def serve(
     )
 
 
-def predict_vehicles(online: DataFrame, requests: DataFrame) -> DataFrame:
+def predict_vehicles(
+    online: DataFrame, requests: DataFrame, scorer: Scorer = score_by_rules
+) -> DataFrame:
     """The current risk of every vehicle that is known or was asked about."""
     asked = requests.select(KEY).where(~is_blank(KEY)).distinct()
-    return predict(online.join(asked, KEY, "full"), KEY)
+    return predict(online.join(asked, KEY, "full"), KEY, scorer=scorer)
 
 
-def predict_requests(requests: DataFrame, online: DataFrame) -> DataFrame:
+def predict_requests(
+    requests: DataFrame, online: DataFrame, scorer: Scorer = score_by_rules
+) -> DataFrame:
     """The current risk of each request's vehicle."""
-    return predict(_with_online(requests.select("request_id", KEY), online), "request_id", KEY)
+    served = _with_online(requests.select("request_id", KEY), online)
+    return predict(served, "request_id", KEY, scorer=scorer)

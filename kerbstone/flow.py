@@ -40,13 +40,13 @@ class FleetStore:
 
     def build(self, build: Build) -> None:
         """Build all views from what the consumers have stored so far."""
-        readings = self.sensors.readings.read().where(_days_of(build))
-        documents = self.media.documents.read().where(_days_of(build))
+        readings = self.sensors.readings().where(_days_of(build))
+        documents = self.media.documents().where(_days_of(build))
         build_views(self.offline, readings, documents.withColumnRenamed("object_key", "uri"), build)
 
     def vehicles(self) -> DataFrame:
         """Every vehicle of which a consumer has stored anything."""
-        return fleet(self.sensors.readings.read(KEY), self.media.documents.read(KEY))
+        return fleet(self.sensors.accepted(), self.media.accepted())
 
 
 def events_to_risk(messages: DataFrame, path: str, now: datetime) -> DataFrame:

@@ -43,7 +43,7 @@ def salted_join(
     if how not in ("inner", "left"):
         raise ValueError("only inner and left joins can be salted")
     keys = list(keys)
-    if _is_broadcast_anyway(one):
+    if is_broadcast_anyway(one):
         return many.join(one, keys, how)
     if counted_as:
         loads = one.selectExpr(*keys, f"double({counted_as}) AS _load")
@@ -102,7 +102,8 @@ class Lookup:
         return salted_join(many, self.rows, self.keys, spread_by, how)
 
 
-def _is_broadcast_anyway(rows: DataFrame) -> bool:
+def is_broadcast_anyway(rows: DataFrame) -> bool:
+    """Whether Spark finds the rows small enough to send them to every task of a join."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return size <= settings.autoBroadcastJoinThreshold()

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.devices import routing, subscriptions, values
+from kerbstone.devices.grid import Grid
 from kerbstone.sources.inputs import read_table
 from kerbstone.sources.scratch import checkpointed, scratch_folder
-from kerbstone.streaming.devices import DeviceRouter, SubscriptionFanOut
-from kerbstone.streaming.replay import stream_table
+from kerbstone.streaming.devices import DeviceRouter, LiveDeliveries, SubscriptionFanOut
+from kerbstone.streaming.replay import replay_table, stream_table
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +44,14 @@ def subscription_fanout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.run(stream_table(spark, data_dir, "device_records", spread=True)).drop("topic")
 
 
+def subscription_delivery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver streaming messages while users subscribe, switch and disconnect."""
+    tables = "device_records", "subscription_log"
+    grid = Grid.fitted(*(read_table(spark, data_dir, name) for name in tables))
+    job = LiveDeliveries(spark, scratch_folder(spark, "deliveries"), grid)
+    return job.run(job.combine(*(replay_table(spark, data_dir, name) for name in tables)))
+
+
 def subscription_delivery_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each user received from each device under the subscriptions in force at the time."""
     log = read_table(spark, data_dir, "subscription_log")

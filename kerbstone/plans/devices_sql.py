@@ -48,6 +48,12 @@ SUBSCRIPTION_FANOUT_STREAM = f"""
 SELECT record_id, user_id, device_id, name, payload
 FROM ({DEVICE_ROUTE_STREAM}) JOIN ({SUBSCRIPTION_CURRENT}) USING (device_id)"""
 
+SUBSCRIPTION_DELIVERY_STREAM = f"""
+SELECT record_id, user_id, device_id, name, ts, since AS subscribed_at,
+       '{{"' || name || '":' || value || '}}' AS payload
+FROM ({ROUTED}) JOIN ({_WATCHED}) USING (device_id)
+WHERE ts >= since AND (until IS NULL OR ts < until)"""
+
 SUBSCRIPTION_DELIVERY_REPLAY = f"""
 SELECT user_id, device_id, count(*) AS deliveries, min(ts) AS first_ts, max(ts) AS last_ts
 FROM ({ROUTED}) JOIN ({_WATCHED}) USING (device_id)

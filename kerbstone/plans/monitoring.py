@@ -10,7 +10,7 @@ from kerbstone.monitoring import dashboard, notifications, rules, signals, state
 from kerbstone.plans import NOW
 from kerbstone.sources.inputs import read_table
 from kerbstone.sources.scratch import checkpointed, scratch_folder
-from kerbstone.streaming.alerts import AlertStateStream
+from kerbstone.streaming.alerts import AlertStateStream, NotificationStream
 from kerbstone.streaming.replay import replay, replay_table
 
 
@@ -86,13 +86,21 @@ def alert_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return states.transition_counts(states.state_changes(alert_rule_evaluation(spark, data_dir)))
 
 
-def alert_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_state_stream(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The history of alert states, kept current and corrected while the samples stream in."""
-    job = AlertStateStream(spark, scratch_folder(spark, "alerts"))
+    job = AlertStateStream(spark, scratch_folder(spark, "alerts"), now)
     return job.run(replay_table(spark, data_dir, "metric_samples"))
 
 
-def alert_state_live(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_state_live(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The same history from samples in the order of scraping, each batch resuming from the last."""
-    job = AlertStateStream(spark, scratch_folder(spark, "alerts"))
+    job = AlertStateStream(spark, scratch_folder(spark, "alerts"), now)
     return job.run(replay(_samples(spark, data_dir), "ts"))
+
+
+def alert_notifications_stream(
+    spark: SparkSession, data_dir: str, now: datetime = NOW
+) -> DataFrame:
+    """The notifications, sent as they fall due while the samples stream in, and corrected."""
+    job = NotificationStream(spark, scratch_folder(spark, "notifications"), now)
+    return job.run(replay_table(spark, data_dir, "metric_samples"))

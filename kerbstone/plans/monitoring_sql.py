@@ -191,6 +191,8 @@ SELECT rule, hostname, severity, checked_at AS sent_at, firing_count, new_count,
 FROM checks WHERE last_sent = checked_at"""
 
 # Who is told what and when; the wording is free, so it is left out.
+ALERT_NOTIFICATIONS_STREAM = ALERT_NOTIFICATIONS
+
 ALERTS_PER_NOTIFICATION = f"""
 SELECT e.rule, instance, e.hostname, mountpoint, fired_at, sent_at,
        if(resolved_at <= sent_at, 'resolved', 'firing') AS status, e.severity,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+_SETTINGS_LOCK = RLock()
+
 # These settings only affect speed and display: results are the same in any session.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -56,6 +59,23 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
         return [future.result() for future in running]
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a block; a stream that starts inside keeps them for its life."""
+    with _SETTINGS_LOCK:
+        before = {key: spark.conf.get(key, None) for key in values}
+        try:
+            for key, value in values.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for a block that feeds several outputs; lost blocks are simply recomputed."""

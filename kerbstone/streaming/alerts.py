@@ -1,111 +1,163 @@
-"""The history of alert states, kept current from a stream of metric samples."""
+"""Alert states and notifications from a stream of metric samples, on keyed state and timers.
+
+Each signal of each host or file system is a key of its own, and holds its samples and state changes
+in Spark's state store. A sample that comes on time is evaluated against one look-back of that key;
+a late one replays that key from its own time, and no other. Stored output is never read back.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from dataclasses import asdict
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from kerbstone.functions.times import MINUTE, bucket_number
-from kerbstone.monitoring.rules import ALERT, RULES, AlertRule, evaluate
-from kerbstone.monitoring.signals import (
-    IN_TREND,
-    LOOK_BACK_MINUTES,
-    TREND_WINDOW,
-    last_seen_at,
-    monitored,
-)
-from kerbstone.monitoring.states import CHANGE_SCHEMA, state_changes
+from pyspark.sql.types import StructType
+
+from kerbstone.functions.times import MINUTE, micros
+from kerbstone.monitoring import signals
+from kerbstone.monitoring.notifications import Policy
+from kerbstone.monitoring.rules import ALERT, RULES, AlertRule
+from kerbstone.monitoring.signals import CPU_COUNTER, GAUGES, HOST, SERIES, TARGET
+from kerbstone.monitoring.states import ACTIVE, CHANGE_SCHEMA
 from kerbstone.operators.latest import latest_per_key
-from kerbstone.operators.skew import Lookup
-from kerbstone.session import concurrently
-from kerbstone.sources.inputs import SCHEMAS
-from kerbstone.sources.stored import KeyedTable
-from kerbstone.streaming.arrivals import ArrivalLog, bucket_of
-from kerbstone.streaming.job import StreamJob
+from kerbstone.streaming import alert_tasks
+from kerbstone.streaming.alert_tasks import AMOUNT, SIZE, AlertTracker, GroupNotifier
+from kerbstone.streaming.changelog import END_OF_TIME, ClockedJob
+
+_LOOK_BACK = micros(signals.LOOK_BACK_MINUTES * MINUTE)
+_FORECAST = partial(alert_tasks.forecast, horizon=micros(signals.TREND_HORIZON))
+_SIGNALS = {
+    "up": (_LOOK_BACK, alert_tasks.latest_value),
+    "cpu_busy": (_LOOK_BACK, alert_tasks.busy_percent),
+    "memory_used": (_LOOK_BACK, alert_tasks.used_percent),
+    "disk_used": (_LOOK_BACK, alert_tasks.used_percent),
+    "disk_forecast": (micros(signals.TREND_WINDOW), _FORECAST),
+}
+
+# Each metric, a signal that it feeds, and the series that it is there.
+_OWN_SERIES = f"xxhash64(to_json(struct({', '.join(SERIES)})))"
+_FEEDS = (
+    (GAUGES["up"], "up", AMOUNT),
+    (CPU_COUNTER, "cpu_busy", _OWN_SERIES),
+    (GAUGES["memory_available"], "memory_used", AMOUNT),
+    (GAUGES["memory_size"], "memory_used", SIZE),
+    (GAUGES["disk_available"], "disk_used", AMOUNT),
+    (GAUGES["disk_size"], "disk_used", SIZE),
+    (GAUGES["disk_available"], "disk_forecast", _OWN_SERIES),
+)
 
-PERIOD = 10 * MINUTE
+_COUNTS = "firing_count bigint, new_count bigint, resolved_count bigint"
+
+
+def track_alerts(samples: DataFrame, rules: Sequence[AlertRule] = RULES) -> DataFrame:
+    """The changelog of all alerts' state changes, from monitored samples that move a clock."""
+    by_signal: dict[str, list[dict]] = {}
+    for rule in rules:
+        by_signal.setdefault(rule.signal, []).append(asdict(rule))
+    if not by_signal:
+        raise ValueError("there is no rule to track")
+    feeds = ", ".join(
+        f"if(metric = '{metric}', struct('{signal}' AS signal, bigint({series}) AS series), NULL)"
+        for metric, signal, series in _FEEDS
+        if signal in by_signal
+    )
+    schema = StructType.fromDDL(
+        f"{_labels([*ALERT, 'severity'])}, at bigint, from_state string, to_state string, delta int"
+    )
+    return (
+        samples.where(f"metric <> '{CPU_COUNTER}' OR mode = 'idle'")
+        .selectExpr("*", f"inline(array({feeds}))")
+        .where("signal IS NOT NULL")
+        .selectExpr(
+            "signal",
+            *HOST,
+            "if(startswith(signal, 'disk'), mountpoint, NULL) AS mountpoint",
+            "unix_micros(ts) AS at",
+            "series",
+            "value",
+        )
+        .groupBy("signal", *TARGET)
+        .transformWithStateInPandas(
+            AlertTracker(_SIGNALS, by_signal, schema.names), schema, "append", "eventTime"
+        )
+    )
+
+
+def notify_groups(changes: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """The changelog of notifications, from that of `track_alerts`."""
+    schema = StructType.fromDDL(f"{_labels(policy.group_by)}, at bigint, {_COUNTS}, delta int")
+    waits = map(micros, (policy.wait, policy.interval, policy.reminder))
+    return (
+        changes.where(f"(from_state {ACTIVE}) <> (to_state {ACTIVE})")
+        .selectExpr(
+            *policy.group_by,
+            "at",
+            f"if(to_state {ACTIVE}, delta, 0) AS fired",
+            f"if(to_state {ACTIVE}, 0, delta) AS resolved",
+        )
+        .groupBy(*policy.group_by)
+        .transformWithStateInPandas(
+            GroupNotifier(*waits, schema.names), schema, "append", "eventTime"
+        )
+    )
 
 
-class AlertStateStream(StreamJob):
-    """Rewinds each host to its earliest new sample and replays its alerts from there.
+class AlertStateStream(ClockedJob):
+    """The history of every alert's states.
 
-    For samples that come on time the rewind is short: a few minutes of most metrics, six hours of
-    free disk space, and each alert resumes from its current state. Only a late sample opens the
-    history, and only its own host's bucket. Changes that it undoes are withdrawn by storing them
-    again without a state.
+    A signal outlives its last sample by its look-back. What it does in that time is stored when
+    the clock gets there, or when the input ends.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rules: Sequence[AlertRule] = RULES):
-        super().__init__(spark, path)
+    schema = f"{CHANGE_SCHEMA}, delta int"
+    find_by = ["instance"]
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        now: datetime | None = None,
+        rules: Sequence[AlertRule] = RULES,
+    ):
+        super().__init__(spark, path, now)
         self.rules = rules
-        self.trend_log, self.other_log = (
-            ArrivalLog(spark, f"{path}/{name}", SCHEMAS["metric_samples"], "instance", 36)
-            for name in ("trend_samples", "other_samples")
-        )
-        self.history = KeyedTable(
-            spark,
-            f"{path}/history",
-            f"{CHANGE_SCHEMA}, bucket int",
-            sort_by=["bucket"],
-            keys=["bucket", *ALERT, "changed_at"],
-        )
-        self.current = KeyedTable(spark, f"{path}/current", CHANGE_SCHEMA, keys=ALERT)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return monitored(stream).withColumn("period", bucket_number("ts", PERIOD))
-
-    def handle(self, batch: DataFrame, label: str) -> None:
-        earliest = batch.groupBy("instance").agg(F.expr("min(ts) AS rewind_to"))
-        rewinds, *_ = concurrently(
-            self.spark,
-            partial(Lookup, earliest, ["instance"]),
-            partial(self.trend_log.add, batch.where(IN_TREND), label),
-            partial(self.other_log.add, batch.where(f"NOT {IN_TREND}"), label),
-        )
-        logged = self._logged(self.trend_log, rewinds, TREND_WINDOW).union(
-            self._logged(self.other_log, rewinds, LOOK_BACK_MINUTES * MINUTE)
-        )
-        still_seen = last_seen_at() > F.col("rewind_to")
-        samples = rewinds.attach(logged, spread_by=["ts"]).where(still_seen)
-        evaluations = rewinds.attach(evaluate(samples, self.rules), spread_by=["eval_ts"])
+        changes = track_alerts(self.with_clock(signals.monitored(stream), "ts"), self.rules)
+        return changes.selectExpr("*", "timestamp_micros(at) AS changed_at")
 
-        past = self._past_changes(rewinds)
-        resume_from = latest_per_key(past.where("changed_at < rewind_to"), ALERT, ["changed_at"])
-        changes = state_changes(evaluations.where("eval_ts >= rewind_to"), self.rules, resume_from)
+    def end_of_input(self) -> datetime:
+        return END_OF_TIME
 
-        # Every stored change since the rewind is withdrawn, unless the replay has it again.
-        change = [*ALERT, "changed_at"]
-        withdrawn = past.where("changed_at >= rewind_to").select(*change)
-        revised = changes.unionByName(withdrawn, allowMissingColumns=True)
-        revised = latest_per_key(revised, change, ["to_state"])
-        commit = self.history.upsert(revised.withColumn("bucket", bucket_of("instance")), label)
+    def current_states(self) -> DataFrame:
+        """Each alert's last change, for those that ever left Normal."""
+        return latest_per_key(self.result(), ALERT, ["changed_at"])
 
-        # An alert whose changes were all withdrawn is left with a row without a state.
-        known = self.history.scan([commit]).unionByName(resume_from, allowMissingColumns=True)
-        last_standing = latest_per_key(known, ALERT, ["isnotnull(to_state)", "changed_at"])
-        self.current.upsert(last_standing, label)
 
-    def result(self) -> DataFrame:
-        return self.history.read().where("to_state IS NOT NULL").drop("bucket")
+class NotificationStream(ClockedJob):
+    """Grouped notifications, stored as they fall due, whether or not their hosts still send."""
 
-    def current_states(self) -> DataFrame:
-        """Each alert's last change, for those that ever left Normal."""
-        return self.current.read().where("to_state IS NOT NULL")
-
-    def _logged(self, log: ArrivalLog, rewinds: Lookup, look_back: timedelta) -> DataFrame:
-        first_period = bucket_number("rewind_to", PERIOD, offset=look_back)
-        own = IN_TREND if log is self.trend_log else f"NOT {IN_TREND}"
-        return log.since(rewinds.rows.withColumn("period", first_period)).where(own)
-
-    def _past_changes(self, rewinds: Lookup) -> DataFrame:
-        """For the rewound hosts, each alert's last change before the rewind and all later ones."""
-        current = rewinds.attach(self.current_states(), spread_by=["rule"])
-        undone = current.where("changed_at >= rewind_to").select(bucket_of("instance")).distinct()
-        if not (buckets := [bucket for (bucket,) in undone.collect()]):
-            return current
-        opened = self.history.read().where(F.col("bucket").isin(buckets) & F.isnotnull("to_state"))
-        return current.unionByName(rewinds.attach(opened.drop("bucket"), spread_by=["changed_at"]))
+    find_by = ["hostname"]
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        now: datetime | None = None,
+        rules: Sequence[AlertRule] = RULES,
+        policy: Policy = Policy(),
+    ):
+        super().__init__(spark, path, now)
+        self.rules = rules
+        self.policy = policy
+        self.schema = f"{_labels(policy.group_by)}, sent_at timestamp, {_COUNTS}, delta int"
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        changes = track_alerts(self.with_clock(signals.monitored(stream), "ts"), self.rules)
+        return notify_groups(changes, self.policy).selectExpr("*", "timestamp_micros(at) sent_at")
+
+
+def _labels(names: Sequence[str]) -> str:
+    return ", ".join(f"{name} string" for name in names)

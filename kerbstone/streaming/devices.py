@@ -2,67 +2,119 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from kerbstone.devices.grid import CELL, Grid
 from kerbstone.devices.routing import classify, routed
-from kerbstone.devices.subscriptions import fan_out
-from kerbstone.session import cached
-from kerbstone.sources.stored import Table
-from kerbstone.streaming.job import StreamJob
-
-
-class DeviceRouter(StreamJob):
-    """Files every record under its outcome; routed messages are sorted by destination."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self.records = Table(
-            spark,
-            f"{path}/records",
-            "record_id bigint, ts timestamp, topic string, value string, device_id string,"
-            " name string, destination string, payload string, outcome string",
-            partition_by=["outcome"],
-            sort_by=["destination", "ts"],
-        )
+from kerbstone.devices.subscriptions import effective_entries, watched_devices
+from kerbstone.functions.times import MINUTE, micros
+from kerbstone.operators.skew import is_broadcast_anyway
+from kerbstone.sources import files
+from kerbstone.streaming.changelog import ChangelogJob
+from kerbstone.streaming.delivery_tasks import Deliverer, SubscriptionTracker
+from kerbstone.streaming.job import FileSinkJob
+
+_MOVES = "user_id string, device_ids string, at bigint, was_until bigint, until bigint"
+_DELIVERIES = (
+    "record_id bigint, user_id string, device_id string, name string, at bigint, since bigint,"
+    " payload string, delta int"
+)
+
+
+class DeviceRouter(FileSinkJob):
+    """Files every record under its outcome; routed messages can be found by destination."""
+
+    schema = (
+        "record_id bigint, ts timestamp, topic string, value string, device_id string,"
+        " name string, destination string, payload string, outcome string"
+    )
+    partition_by = ["outcome"]
+    find_by = ["destination"]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return classify(stream).selectExpr(
             "* EXCEPT (value)", "if(outcome = 'routed', NULL, value) AS value"
         )
 
-    def handle(self, batch: DataFrame, label: str) -> None:
-        self.records.append(batch, label)
-
     def result(self) -> DataFrame:
-        messages = self.records.read().where("outcome = 'routed'")
+        messages = self.stored().where("outcome = 'routed'")
         return messages.select("topic", "record_id", "device_id", "name", "destination", "payload")
 
     def quarantine(self) -> DataFrame:
         """The records that were set aside, with the reason as their `outcome`."""
-        faulty = self.records.read().where("outcome <> 'routed'")
+        faulty = self.stored().where("outcome <> 'routed'")
         return faulty.select("record_id", "ts", "topic", "value", "outcome")
 
 
-class SubscriptionFanOut(StreamJob):
-    """Stores a delivery, sorted by user, for each routed message and watcher of its device."""
+class SubscriptionFanOut(FileSinkJob):
+    """Stores a delivery for each routed message and watcher, under subscriptions that are fixed."""
+
+    schema = (
+        "topic string, record_id bigint, user_id string, device_id string, name string,"
+        " payload string"
+    )
+    find_by = ["user_id"]
 
-    def __init__(self, spark: SparkSession, path: str, subscriptions: DataFrame):
+    def __init__(
+        self, spark: SparkSession, path: str, subscriptions: DataFrame, grid: Grid = Grid(16, 4)
+    ):
         super().__init__(spark, path)
-        self.subscriptions = subscriptions
-        self.deliveries = Table(
-            spark,
-            f"{path}/deliveries",
-            "topic string, record_id bigint, user_id string, device_id string, name string,"
-            " payload string",
-            sort_by=["user_id", "record_id"],
-        )
+        self.watchers = subscriptions.select("user_id", "device_id")
+        self.grid = grid
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return routed(stream).select("topic", "record_id", "device_id", "name", "payload")
+        if is_broadcast_anyway(self.watchers):
+            return routed(stream).join(self.watchers, "device_id")
+        cells = self.grid.of_messages(routed(stream))
+        return cells.join(self.grid.of_watchers(self.watchers), list(CELL))
 
-    def handle(self, batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            self.deliveries.append(fan_out(batch, self.subscriptions), label)
 
-    def result(self) -> DataFrame:
-        return self.deliveries.read()
+class LiveDeliveries(ChangelogJob):
+    """Delivers each message to those who watched its device at its time, while both stream in.
+
+    Entries and messages count by their own time, however late they come: deliveries are then added
+    or withdrawn. The `grid` places the state, so a job keeps the one that it began with.
+    """
+
+    schema = (
+        "record_id bigint, user_id string, device_id string, name string, ts timestamp,"
+        " subscribed_at timestamp, payload string, delta int"
+    )
+    find_by = ["user_id"]
+
+    def __init__(self, spark: SparkSession, path: str, grid: Grid = Grid()):
+        super().__init__(spark, path)
+        if not files.exists(spark, note := f"{path}/grid.json"):
+            files.write_text(spark, note, json.dumps(asdict(grid)))
+        self.grid = Grid(**json.loads(files.read_text(spark, note)))
+
+    def combine(self, records: DataFrame, log: DataFrame) -> DataFrame:
+        """The job's input, from the streams of device records and of subscription entries."""
+        schema = StructType.fromDDL(_MOVES)
+        moves = (
+            effective_entries(log.dropna(subset=["user_id", "ts", "entry_id"]))
+            .selectExpr("user_id", "unix_micros(ts) at", "entry_id", "nvl(device_ids, '') devices")
+            .groupBy("user_id")
+            .transformWithStateInPandas(SubscriptionTracker(schema.names), schema, "append", "none")
+        )
+        watchers = self.grid.of_watchers(watched_devices(moves, "at", "was_until", "until"))
+        messages = routed(records.dropna(subset=["record_id", "ts"])).selectExpr(
+            "device_id", "unix_micros(ts) AS at", "record_id", "name", "payload"
+        )
+        # Next to a null, pandas would turn whole numbers into floats and lose their last digits.
+        both = self.grid.of_messages(messages).unionByName(watchers, allowMissingColumns=True)
+        return both.fillna(0)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        values = ("at", "record_id", "name", "payload", "user_id", "was_until", "until")
+        deliverer = Deliverer(micros(self.grid.block_minutes * MINUTE))
+        return (
+            stream.select(*CELL, *values)
+            .groupBy(*CELL)
+            .transformWithStateInPandas(deliverer, _DELIVERIES, "append", "none")
+            .selectExpr("*", "timestamp_micros(at) AS ts", "timestamp_micros(since) subscribed_at")
+        )

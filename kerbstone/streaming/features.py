@@ -2,130 +2,202 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-from functools import partial
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.features.media import media_features
-from kerbstone.features.online import OnlineStore
+from kerbstone.features.online import STACKED_SCHEMA, TIE_BREAKS, OnlineStore, side_by_side, stacked
 from kerbstone.features.registry import KEY, MEDIA_VIEWS, PREDICTION_INPUTS, SENSOR, TIME, WINDOW
+from kerbstone.features.risk import Scorer, score_by_rules
 from kerbstone.features.sensor import cleaned, window_measures
 from kerbstone.features.serving import predict_requests
 from kerbstone.functions.strings import is_blank
-from kerbstone.functions.times import HOUR, bucket_number, floor_time, within
-from kerbstone.session import cached, concurrently
+from kerbstone.functions.times import HOUR, floor_time, micros, utc_date, within
+from kerbstone.operators.latest import latest_per_key
+from kerbstone.session import cached
+from kerbstone.sources import files
+from kerbstone.sources.folders import finished_runs, read_folders, read_if_written, write_run
 from kerbstone.sources.inputs import SCHEMAS
-from kerbstone.sources.stored import KeyedTable, Table
-from kerbstone.streaming.arrivals import ArrivalLog
-from kerbstone.streaming.job import StreamJob
+from kerbstone.streaming.job import BatchSinkJob
 from kerbstone.vehicles.media import listed_documents
-from kerbstone.vehicles.readings import FIELDS, READING_SCHEMA, wide_readings
+from kerbstone.vehicles.readings import FIELD_TYPES, FIELDS, reading_parts
 
+_READING = f"struct(ts, {', '.join(FIELDS)})"
+_FIELD_TYPES = ", ".join(f"{field}: {data_type}" for field, data_type in FIELD_TYPES.items())
+_VERSION_SCHEMA = (
+    f"parts array<struct<ts: timestamp, {_FIELD_TYPES}>>, batch_id bigint, day int, early boolean"
+)
 
-class WindowLog(ArrivalLog):
-    """The parts of readings seen so far, from which any window can be computed afresh."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        schema = f"{READING_SCHEMA}, {TIME} timestamp"
-        super().__init__(spark, path, schema, KEY, periods_per_folder=24)
+class SensorFeatureStream(BatchSinkJob):
+    """Sensor features from a stream of points; a point corrects its window however late it is.
 
-    def absorb(self, readings: DataFrame, label: str) -> DataFrame:
-        """Log partial readings and return the up-to-date features of the windows they fall into."""
-        filed = readings.withColumn(TIME, floor_time("ts", WINDOW))
-        arrived = self.add(filed.withColumn("period", bucket_number(TIME, HOUR)), label)
-        touched = self.around(arrived).join(arrived, [KEY, TIME], "left_semi")
-        # Fields of one reading, and copies of them, may have come in different batches.
-        whole = touched.groupBy(KEY, TIME, "ts").agg(*(F.expr(f"max({f}) AS {f}") for f in FIELDS))
-        return cleaned(whole.groupBy(KEY, TIME).agg(*window_measures()))
+    A streaming aggregate holds each window's distinct points, and every batch appends a version of
+    the windows that it changed. Only points within `horizon` of their `arrival` share a window's
+    state, which is let go three horizons later, so the state doesn't grow with the history.
 
+    Any other point, late or from a fast clock, is held under its arrival time instead. It neither
+    falls behind the watermark nor pushes it ahead, and its window is completed from the stored
+    versions of its day. `arrival` is SQL for a time that never runs back by more than the horizon.
+    """
 
-class SensorFeatureStream(StreamJob):
-    """Sensor features from a stream of points; a point corrects its window however late it is."""
+    schema = f"{SENSOR.schema}, {_VERSION_SCHEMA}"
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        horizon: timedelta = HOUR,
+        arrival: str = "current_timestamp()",
+    ):
         super().__init__(spark, path)
-        self.windows = WindowLog(spark, f"{path}/readings")
-        self.features = KeyedTable(
-            spark, f"{path}/features", SENSOR.schema, sort_by=SENSOR.row_key, keys=SENSOR.row_key
-        )
+        if horizon < WINDOW:
+            raise ValueError("the horizon must be at least one window long")
+        self.horizon = horizon
+        self.arrival = arrival
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return self.open_windows(stream)
 
-    def handle(self, batch: DataFrame, label: str) -> None:
-        self.features.upsert(self.windows.absorb(wide_readings(batch), label), label)
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            self.append(self.features_of(batch), batch_id)
 
     def result(self) -> DataFrame:
-        return self.features.read()
+        versions = self.versions().select(*SENSOR.columns, "batch_id")
+        return latest_per_key(versions, SENSOR.row_key, ["batch_id"]).drop("batch_id")
+
+    def open_windows(self, points: DataFrame) -> DataFrame:
+        """The streaming aggregate: each window's `parts` that came on time, `early` or `late`."""
+        apart = f"abs(unix_micros({TIME}) - unix_micros({self.arrival}))"
+        held = f"if({apart} < {micros(self.horizon)}, {TIME}, {self.arrival})"
+        return (
+            reading_parts(points)
+            .withColumn(TIME, floor_time("ts", WINDOW))
+            .withColumn("held", F.expr(held))
+            .withWatermark("held", f"{3 * micros(self.horizon)} microseconds")
+            .groupBy(KEY, TIME, "held")
+            .agg(F.expr(f"collect_set({_READING}) AS parts"))
+            .selectExpr(KEY, TIME, "parts", f"held < {TIME} AS early", f"held > {TIME} AS late")
+        )
+
+    def features_of(self, windows: DataFrame) -> DataFrame:
+        """The features of changed windows, with all their readings as `parts`."""
+        earlier = self.missed_by(windows).join(windows, [KEY, TIME], "left_semi")
+        parts = windows.selectExpr(KEY, TIME, "parts", "early").union(
+            earlier.selectExpr(KEY, TIME, "parts", "false")
+        )
+        merged = [F.expr(f"max({name}) AS {name}") for name in (*FIELDS, "early")]
+        summaries = (
+            parts.repartition(KEY, TIME)
+            .selectExpr(KEY, TIME, "early", "inline(parts)")
+            .groupBy(KEY, TIME, "ts")
+            .agg(*merged)
+            .groupBy(KEY, TIME)
+            .agg(*window_measures(), merged[-1], F.expr(f"collect_list({_READING}) AS parts"))
+        )
+        return cleaned(summaries, "parts", "early")
+
+    def missed_by(self, windows: DataFrame) -> DataFrame:
+        """The stored versions that may hold points which the state of these windows lacks.
+
+        For a late window those are all of its day, and for any other only what came early. A batch
+        that is on time thus reads nothing, unless a fast clock has been to its day before it.
+        """
+        days = windows.groupBy(F.unix_date(utc_date(TIME))).agg(F.expr("any(late)"))
+        names = [f"day={day}/early={'*' if late else 'true'}" for day, late in days.collect()]
+        pattern = f"{files.literal(self.output)}/{{{','.join(names)}}}"
+        folders = files.glob(self.spark, pattern) if names else []
+        return read_folders(windows.sparkSession, self.output, folders, self.schema)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store new versions. Readers take the newest of each row, so a repeat changes nothing."""
+        filed = rows.withColumns(
+            {"batch_id": F.expr(f"{batch_id}L"), "day": F.unix_date(utc_date(TIME))}
+        )
+        in_order = filed.hint("rebalance", "day").sortWithinPartitions("day", "early", KEY, TIME)
+        in_order.write.mode("append").partitionBy("day", "early").parquet(self.output)
 
+    def versions(self) -> DataFrame:
+        """Every version stored so far, filed by its `day` since the epoch."""
+        return read_if_written(self.spark, self.output, self.schema)
 
-class OnlineStream(StreamJob):
-    """The online table straight from raw data; rows after `until`, if given, are ignored."""
 
-    def __init__(self, spark: SparkSession, path: str, until: datetime | None = None):
-        super().__init__(spark, path)
-        self.until = until
-        self.windows = WindowLog(spark, f"{path}/readings")
-        self.online = OnlineStore(spark, f"{path}/online")
-        self.latest = self.online.table
-
-    @staticmethod
-    def combine(points: DataFrame, objects: DataFrame) -> DataFrame:
-        """The job's input: one stream of points and media features, so the table has one writer."""
-        merged = points.selectExpr("struct(*) AS point")
-        for view in MEDIA_VIEWS:
-            rows = media_features(listed_documents(objects), view)
-            merged = merged.unionByName(
-                rows.selectExpr(f"struct(*) AS {view.kind}"), allowMissingColumns=True
-            )
-        return merged
+class OnlineStream(SensorFeatureStream):
+    """The online table straight from raw data; rows after `until`, if given, are ignored.
 
-    def handle(self, batch: DataFrame, label: str) -> None:
-        def part(name: str) -> DataFrame:
-            return batch.where(f"{name} IS NOT NULL").select(f"{name}.*")
+    A batch appends only the newest row that it has for each vehicle and view.
+    """
 
-        in_time = within(TIME, None, self.until)
-        with cached(batch):
-            # A window that isn't its vehicle's newest even within this batch can never be served.
-            # Spark applies the rank limit in each task before shuffling, which tames hot vehicles.
-            newest = F.expr(f"rank() OVER (PARTITION BY {KEY} ORDER BY {TIME} DESC)")
-            readings = (
-                wide_readings(part("point"))
-                .withColumn(TIME, floor_time("ts", WINDOW))
-                .where(in_time)
-                .withColumn("recency", newest)
-                .where("recency = 1")
+    schema = f"{STACKED_SCHEMA}, {_VERSION_SCHEMA}"
+
+    def __init__(self, spark: SparkSession, path: str, until: datetime | None = None, **holding):
+        super().__init__(spark, path, **holding)
+        self.until = until
+
+    def combine(self, points: DataFrame, objects: DataFrame) -> DataFrame:
+        """The job's input: one stream of sensor windows and of the rows of the media views."""
+        documents = listed_documents(objects)
+        media = stacked({view: media_features(documents, view) for view in MEDIA_VIEWS})
+        windows = self.open_windows(points).withColumn("feature_view", F.lit(SENSOR.name))
+        return windows.unionByName(media, allowMissingColumns=True)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.where(within(TIME, None, self.until))
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        # Spark applies the rank limit in each task before shuffling, which tames hot vehicles.
+        recency = f"rank() OVER (PARTITION BY {KEY}, feature_view ORDER BY {TIME} DESC, uri DESC)"
+        with cached(batch.selectExpr("*", f"{recency} recency").where("recency = 1")) as newest:
+            sensor = self.features_of(newest.where("parts IS NOT NULL"))
+            media = newest.where("parts IS NULL").drop("late", "recency")
+            rows = sensor.withColumn("feature_view", F.lit(SENSOR.name)).unionByName(
+                media.withColumn("early", F.lit(False)), allowMissingColumns=True
             )
-            media = {view: part(view.kind).where(in_time) for view in MEDIA_VIEWS}
-            sensor = self.windows.absorb(readings, label)
-            self.online.upsert({SENSOR: sensor, **media}, label)
+            self.append(rows, batch_id)
 
     def result(self) -> DataFrame:
-        return self.online.read()
+        return side_by_side(self.versions(), "batch_id").drop(*TIE_BREAKS)
 
+    def publish(self, online: OnlineStore) -> None:
+        """Bring a bucketed online store up to what this job has stored."""
+        online.merge(side_by_side(self.versions(), "batch_id"))
 
-class RiskAnswers(StreamJob):
-    """Scores each request against a fixed online table; those without a vehicle are set aside."""
 
-    def __init__(self, spark: SparkSession, path: str, online: DataFrame):
+class RiskAnswers(BatchSinkJob):
+    """Scores each request against a fixed online table; those without a vehicle are set aside.
+
+    A batch's answers and quarantine go to one new folder, unless the batch has one already.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, online: DataFrame, scorer: Scorer = score_by_rules
+    ):
         super().__init__(spark, path)
         self.online = online
-        inputs = ", ".join(f"{feature.name} {feature.data_type}" for feature in PREDICTION_INPUTS)
-        self.answers = Table(
-            spark,
-            f"{path}/answers",
-            f"request_id bigint, {KEY} string, {inputs}, risk_score double, risk_level string",
-        )
-        self.quarantine = Table(spark, f"{path}/quarantine", SCHEMAS["feature_requests"])
+        self.scorer = scorer
 
-    def handle(self, batch: DataFrame, label: str) -> None:
-        nameless = is_blank(KEY)
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        folder, nameless = f"{self.output}/batch={batch_id}", is_blank(KEY)
+        if finished_runs(self.spark, folder):
+            return
         with cached(batch):
-            answers = predict_requests(batch.where(~nameless), self.online)
-            concurrently(
-                self.spark,
-                partial(self.answers.append, answers, label),
-                partial(self.quarantine.append, batch.where(nameless), label),
-            )
+            answers = predict_requests(batch.where(~nameless), self.online, self.scorer)
+            both = answers.unionByName(batch.where(nameless), allowMissingColumns=True)
+            write_run(both.withColumn("answered", ~nameless), folder, ["answered"])
 
     def result(self) -> DataFrame:
-        return self.answers.read()
+        inputs = ", ".join(f"{feature.name} {feature.data_type}" for feature in PREDICTION_INPUTS)
+        schema = f"request_id bigint, {KEY} string, {inputs}, risk_score double, risk_level string"
+        return self._stored(schema, "answered")
+
+    def quarantine(self) -> DataFrame:
+        """The requests that named no vehicle."""
+        return self._stored(SCHEMAS["feature_requests"], "NOT answered")
+
+    def _stored(self, schema: str, condition: str) -> DataFrame:
+        folders = finished_runs(self.spark, self.output, below="batch=*")
+        rows = read_folders(self.spark, self.output, folders, f"{schema}, answered boolean")
+        return rows.where(condition).drop("answered")

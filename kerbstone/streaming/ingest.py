@@ -2,149 +2,131 @@
 
 from __future__ import annotations
 
-from abc import abstractmethod
-from functools import partial
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from kerbstone.functions.times import HOUR, bucket_number, utc_date
-from kerbstone.session import cached, concurrently
+from kerbstone.functions.times import utc_date
+from kerbstone.operators.latest import latest_per_key
 from kerbstone.sources.inputs import SCHEMAS
-from kerbstone.sources.stored import KeyedTable, Table
-from kerbstone.streaming.arrivals import ArrivalLog
-from kerbstone.streaming.job import StreamJob
+from kerbstone.streaming.job import FileSinkJob
 from kerbstone.vehicles.envelopes import parse_envelopes, with_documents, with_reading
 from kerbstone.vehicles.publishing import decode_readings
 from kerbstone.vehicles.readings import FIELDS, READING_SCHEMA
 
 ARRIVAL = ("received_at", "message_id")
-_ARRIVAL_SCHEMA = "received_at timestamp, message_id bigint"
-_REJECTED_VALUE = "if(rejection IS NULL, NULL, value) AS value"
-_FOR_QUARANTINE = (*ARRIVAL, "message_key", _REJECTED_VALUE, "rejection")
-
-
-class EnvelopeConsumer(StreamJob):
-    """Sets messages with a `rejection` aside and stores the others."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        schema = f"{SCHEMAS['vehicle_messages']}, rejection string"
-        self.quarantine = Table(spark, f"{path}/quarantine", schema)
-
-    @abstractmethod
-    def store(self, accepted: DataFrame, label: str) -> None:
-        """Store one micro-batch's accepted messages."""
+_MESSAGE_SCHEMA = f"{SCHEMAS['vehicle_messages']}, outcome string"
+_FOR_QUARANTINE = (
+    *ARRIVAL,
+    "message_key",
+    "if(rejection IS NULL, NULL, value) AS value",
+    "coalesce(rejection, 'accepted') AS outcome",
+)
+
+
+class EnvelopeConsumer(FileSinkJob):
+    """Files each message under its `outcome`, so one commit covers results and quarantine."""
+
+    def accepted(self) -> DataFrame:
+        """All that was stored of the accepted messages, superseded rows included."""
+        return self.stored().where("outcome = 'accepted'")
+
+    def quarantine(self) -> DataFrame:
+        """The messages that were set aside, with the reason as their `rejection`."""
+        rejected = self.stored().where("outcome <> 'accepted'")
+        return rejected.selectExpr(
+            "message_id", "received_at", "message_key", "value", "outcome AS rejection"
+        )
 
-    def handle(self, batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            concurrently(
-                self.spark,
-                partial(self.store, batch.where("rejection IS NULL"), label),
-                partial(self.quarantine.append, batch.where("rejection IS NOT NULL"), label),
-            )
+    def latest(self, keys: Sequence[str], *columns: str) -> DataFrame:
+        """Per key, the `columns` of the message that came last. No others are read or shuffled."""
+        rows = self.accepted().select(*keys, *columns, *ARRIVAL)
+        return latest_per_key(rows, keys, ARRIVAL).drop("received_at")
 
 
 class SensorIngest(EnvelopeConsumer):
     """Keeps one reading per vehicle and instant, from the message that came last, filed by day."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self.readings = KeyedTable(
-            spark,
-            f"{path}/readings",
-            f"{READING_SCHEMA}, {_ARRIVAL_SCHEMA}, day date",
-            partition_by=["day"],
-            sort_by=["vehicle_id", "ts"],
-            gather=True,
-            keys=["day", "vehicle_id", "ts"],
-            newest_by=ARRIVAL,
-        )
+    schema = f"{READING_SCHEMA}, {_MESSAGE_SCHEMA}, day date"
+    partition_by = ["outcome", "day"]
+    find_by = ["vehicle_id"]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_reading(parse_envelopes(stream)).selectExpr(
-            *_FOR_QUARANTINE, "has_sensor", "vehicle_id", "ts", *FIELDS
+        return (
+            with_reading(parse_envelopes(stream))
+            .where("has_sensor OR rejection IS NOT NULL")
+            .selectExpr(*_FOR_QUARANTINE, "vehicle_id", "ts", *FIELDS)
+            .withColumn("day", utc_date("ts"))
+            .hint("rebalance", "day")
         )
 
-    def store(self, accepted: DataFrame, label: str) -> None:
-        self.readings.upsert(accepted.where("has_sensor").withColumn("day", utc_date("ts")), label)
+    def readings(self) -> DataFrame:
+        """The current readings with their `day`, a filter on which skips the other folders."""
+        return self.latest(["day", "vehicle_id", "ts"], *FIELDS)
 
     def result(self) -> DataFrame:
-        return self.readings.read("vehicle_id", "ts", *FIELDS, "message_id")
+        return self.readings().drop("day")
 
 
 class MediaIngest(EnvelopeConsumer):
-    """Keeps one JSON document per object key, filed by media type and day and sorted by vehicle."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self.documents = KeyedTable(
-            spark,
-            f"{path}/documents",
-            "object_key string, vehicle_id string, event_id string, timestamp_text string,"
-            f" body string, {_ARRIVAL_SCHEMA}, media_type string, day date",
-            partition_by=["media_type", "day"],
-            sort_by=["vehicle_id", "object_key"],
-            gather=True,
-            keys=["media_type", "day", "object_key"],
-            newest_by=ARRIVAL,
-        )
+    """Keeps one JSON document per object key, filed by media type and day and found by vehicle."""
+
+    schema = (
+        "object_key string, vehicle_id string, event_id string, timestamp_text string,"
+        f" body string, {_MESSAGE_SCHEMA}, media_type string, day date"
+    )
+    partition_by = ["outcome", "media_type", "day"]
+    find_by = ["vehicle_id"]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_documents(parse_envelopes(stream)).selectExpr(
-            *_FOR_QUARANTINE, "vehicle_id", "event_id", "timestamp_text", "documents"
+        identity = ("vehicle_id", "event_id", "timestamp_text")
+        own = "inline_outer(if(rejection IS NULL, documents, NULL))"
+        return (
+            with_documents(parse_envelopes(stream))
+            .selectExpr(*_FOR_QUARANTINE, *identity, own)
+            .where("object_key IS NOT NULL OR outcome <> 'accepted'")
+            .hint("rebalance", "media_type", "day")
         )
 
-    def store(self, accepted: DataFrame, label: str) -> None:
-        self.documents.upsert(accepted.selectExpr("*", "inline(documents)"), label)
+    def documents(self) -> DataFrame:
+        """The current documents with their `day`, a filter on which skips the other folders."""
+        keys = ["media_type", "day", "object_key"]
+        return self.latest(keys, "vehicle_id", "event_id", "timestamp_text", "body")
 
     def result(self) -> DataFrame:
         identity = ("object_key", "media_type", "vehicle_id", "event_id")
-        return self.documents.read(*identity, "timestamp_text", "message_id", "body")
+        return self.documents().select(*identity, "timestamp_text", "message_id", "body")
 
 
 class EventDedup(EnvelopeConsumer):
-    """Passes each event on once, however far apart its retries arrive."""
+    """Passes each event on once, however far apart its retries arrive.
 
-    EVENT = ("event_id", "vehicle_id", "ts")
+    That takes a key per event in the state store for good. The messages themselves are not held.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        schema = "event_id string, vehicle_id string, ts timestamp, message_id bigint, value string"
-        self.events = ArrivalLog(
-            spark, f"{path}/events", schema, "vehicle_id", periods_per_folder=24
-        )
+    EVENT = ("event_id", "vehicle_id", "ts")
+    schema = f"event_id string, vehicle_id string, ts timestamp, {_MESSAGE_SCHEMA}"
+    partition_by = ["outcome"]
+    find_by = ["vehicle_id"]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        outcome = "coalesce(rejection, if(sent_event_id IS NULL, 'no_event_id', 'accepted'))"
         return (
             parse_envelopes(stream)
-            .selectExpr(
-                *stream.columns,
-                *self.EVENT,
-                "coalesce(rejection, if(sent_event_id IS NULL, 'no_event_id', NULL)) AS rejection",
-            )
-            .withColumn("period", bucket_number("ts", HOUR))
+            .selectExpr(*stream.columns, *self.EVENT, f"{outcome} AS outcome")
+            .withColumn("rejected_id", F.expr("if(outcome = 'accepted', NULL, message_id)"))
+            .dropDuplicates([*self.EVENT, "rejected_id"])
         )
 
-    def store(self, accepted: DataFrame, label: str) -> None:
-        self.events.add_unseen(accepted, self.EVENT, label)
-
     def result(self) -> DataFrame:
-        return self.events.read().drop("period", "bucket", "folder")
+        return self.accepted().select(*self.EVENT, "message_id", "value")
 
 
-class PublishedReadings(StreamJob):
+class PublishedReadings(FileSinkJob):
     """Reads back a topic of published readings, keeping every message."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        schema = f"message_key string, event_id string, {READING_SCHEMA}"
-        self.messages = Table(spark, f"{path}/messages", schema)
+    schema = f"message_key string, event_id string, {READING_SCHEMA}"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return decode_readings(stream)
-
-    def handle(self, batch: DataFrame, label: str) -> None:
-        self.messages.append(batch, label)
-
-    def result(self) -> DataFrame:
-        return self.messages.read()

@@ -1,34 +1,60 @@
-"""What all streaming jobs share: a checkpoint of their own, and writes that happen exactly once."""
+"""What all streaming jobs share: a checkpoint of their own, state in RocksDB, and their sinks."""
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from kerbstone.sources.stored import Table
+from kerbstone.session import changed_settings
+from kerbstone.sources import files
+
+log = logging.getLogger(__name__)
+
+# State lies on the executors' disks, and a batch uploads only what it changed to the checkpoint.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+class StateSize(NamedTuple):
+    """What a job holds in Spark's state store."""
+
+    rows: int = 0
+    bytes: int = 0
 
 
 class StreamJob(ABC):
-    """A stream into stored tables, all of which lie under `path` beside its checkpoint.
+    """One streaming query, whose output lies under `path` beside its checkpoint."""
 
-    Every write of a micro-batch carries that batch's label. After a crash Spark replays the
-    batch, the writes that had finished are skipped, and the others are made. Small writes are
-    merged between batches, so a job that runs for good keeps its tables in few pieces.
-    """
+    settings = STATE_SETTINGS
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self.output = f"{path}/rows"
+        self.progress: list[dict] = []
+
+    def combine(self, *streams: DataFrame) -> DataFrame:
+        """The job's input, from the streams that it reads; most jobs read just one."""
+        (stream,) = streams
+        return stream
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that Spark plans once, as a streaming query."""
+        """The streaming query over the job's input."""
         return stream
 
     @abstractmethod
-    def handle(self, batch: DataFrame, label: str) -> None:
-        """Store one prepared micro-batch, passing `label` to every write."""
+    def sink(self, rows: DataFrame) -> DataStreamWriter:
+        """Where the prepared rows go."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -36,39 +62,77 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume where the job last stopped, until it has caught up or, with `every`, for good."""
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            # Batch ids start over with a new checkpoint, but so does the query's id.
-            query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            label = f"batch-{batch_id}-{query_id[:8]}"
-            for table in self.tables():
-                table.merge_small_writes(pending_label=label)
-            self.handle(batch, label)
-
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.prepare(stream)
-            .writeStream.foreachBatch(handle)
-            .option("checkpointLocation", f"{self.path}/checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
-
-    def tables(self) -> list[Table]:
-        """The tables that the job writes."""
-        return [value for value in vars(self).values() if isinstance(value, Table)]
-
-    def compact(self) -> list[str]:
-        """Rewrite a stopped job's tables in one piece each; returns the folders that may expire."""
-        for table in self.tables():
-            table.compact()
-        return [folder for table in self.tables() for folder in table.superseded()]
+        writer = self.sink(self.prepare(stream)).trigger(**trigger)
+        with changed_settings(stream.sparkSession, self.settings):
+            return writer.start(checkpointLocation=f"{self.path}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that the stream holds now."""
-        self.start(stream).awaitTermination()
+        query = self.start(stream)
+        query.awaitTermination()
+        self.record_progress(query)
 
     def run(self, stream: DataFrame) -> DataFrame:
-        """Catch up with the stream and return the result."""
+        """Process an input that ends, and return the result."""
         self.catch_up(stream)
         return self.result()
+
+    def record_progress(self, query: StreamingQuery) -> None:
+        """Keep Spark's reports on the query's latest batches, and log the size of its state."""
+        self.progress = [each for each in query.recentProgress if "addBatch" in each["durationMs"]]
+        log.info("%s holds %d state rows in %d bytes", self.path, *self.state_size())
+
+    def state_size(self) -> StateSize:
+        """The state after the last batch that this instance ran."""
+        operators = self.progress[-1]["stateOperators"] if self.progress else []
+        return StateSize(
+            sum(operator["numRowsTotal"] for operator in operators),
+            sum(operator["memoryUsedBytes"] for operator in operators),
+        )
+
+
+class FileSinkJob(StreamJob):
+    """Appends rows of `schema` through Spark's Parquet sink, exactly once.
+
+    The sink lists each finished batch's files in a log of its own, and readers follow that log, so
+    neither a crash nor a replayed batch shows. `partition_by` columns become folders. `find_by`
+    columns have too many values for that; their dictionaries and Bloom filters let a lookup skip
+    the row groups that lack its value.
+    """
+
+    schema: str
+    partition_by: Sequence[str] = ()
+    find_by: Sequence[str] = ()
+
+    def sink(self, rows: DataFrame) -> DataStreamWriter:
+        filters = {f"parquet.bloom.filter.enabled#{column}": "true" for column in self.find_by}
+        return (
+            rows.selectExpr(*StructType.fromDDL(self.schema).names)
+            .writeStream.format("parquet")
+            .partitionBy(*self.partition_by)
+            .options(path=self.output, **filters, **{"parquet.bloom.filter.adaptive.enabled": True})
+        )
+
+    def stored(self) -> DataFrame:
+        """The rows of all finished batches."""
+        started = files.exists(self.spark, f"{self.output}/_spark_metadata")
+        rows = self.spark.read.schema(self.schema).parquet(*[self.output] * started)
+        return rows.selectExpr(*StructType.fromDDL(self.schema).names)
+
+    def result(self) -> DataFrame:
+        return self.stored()
+
+
+class BatchSinkJob(StreamJob):
+    """Hands each batch's new or changed rows to `handle`, for what the file sink cannot take."""
+
+    # Old state can go with the next rows; a batch just for that would change no result.
+    settings = {**STATE_SETTINGS, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+    @abstractmethod
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one batch. After a crash the same batch comes again, which must change nothing."""
+
+    def sink(self, rows: DataFrame) -> DataStreamWriter:
+        return rows.writeStream.outputMode("update").foreachBatch(self.handle)

@@ -7,50 +7,40 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.numbers import is_finite
 from kerbstone.functions.times import local_date
-from kerbstone.operators.skew import salted_join
-from kerbstone.sources.inputs import SCHEMAS
-from kerbstone.sources.stored import KeyedTable
+from kerbstone.operators.latest import latest_per_key
+from kerbstone.sources.folders import read_if_written
 from kerbstone.stations import SERIES
-from kerbstone.streaming.arrivals import ArrivalLog
-from kerbstone.streaming.job import StreamJob
+from kerbstone.streaming.job import BatchSinkJob
 
 
-class DailyMeanStream(StreamJob):
-    """Recomputes the days of the series that a batch touches, so copies count once."""
+class DailyMeanStream(BatchSinkJob):
+    """A streaming distinct and a streaming mean; each batch appends the means that it changed.
+
+    There is no watermark, so a copy counts once and a reading corrects its day however late they
+    come. The state holds a key per reading, and a count and a sum per series and day.
+    """
+
+    schema = (
+        "location string, measurement string, field string, local_date date, readings bigint,"
+        " mean_value double"
+    )
 
     def __init__(self, spark: SparkSession, path: str, zone: str):
         super().__init__(spark, path)
         self.zone = zone
-        self.log = ArrivalLog(
-            spark, f"{path}/readings", SCHEMAS["station_readings"], "location", periods_per_folder=7
-        )
-        self.means = KeyedTable(
-            spark,
-            f"{path}/means",
-            "location string, measurement string, field string, local_date date, readings bigint,"
-            " mean_value double",
-            keys=[*SERIES, "local_date"],
-        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             stream.where(is_finite("value"))
+            .dropDuplicates([*SERIES, "ts", "value"])
             .withColumn("zone", F.lit(self.zone))
-            .withColumn("period", F.unix_date(local_date("ts", "zone")).cast("bigint"))
-            .drop("zone")
-        )
-
-    def handle(self, batch: DataFrame, label: str) -> None:
-        arrived = self.log.add(batch.distinct(), label)
-        day = [*SERIES, "period"]
-        touched = arrived.select(*day).distinct()
-        means = (
-            salted_join(self.log.around(arrived), touched, day, spread_by=["ts"])
-            .distinct()
-            .groupBy(*SERIES, F.expr("date_from_unix_date(int(period)) AS local_date"))
+            .groupBy(*SERIES, local_date("ts", "zone").alias("local_date"))
             .agg(F.expr("count(*) AS readings"), F.expr("avg(value) AS mean_value"))
         )
-        self.means.upsert(means, label)
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(self.output)
 
     def result(self) -> DataFrame:
-        return self.means.read()
+        versions = read_if_written(self.spark, self.output, self.schema)
+        return latest_per_key(versions, [*SERIES, "local_date"], ["readings"])

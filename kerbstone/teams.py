@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from kerbstone.functions.strings import is_blank
 from kerbstone.operators.nesting import nest, sorted_lists
 from kerbstone.operators.ordering import number_rows, number_within, page
+from kerbstone.operators.paging import follows, page_after
 from kerbstone.operators.skew import Lookup, salted_join
 from kerbstone.operators.validation import with_violations
 from kerbstone.session import concurrently
+from kerbstone.sources.folders import read_if_written, write_run
 from kerbstone.sources.inputs import SCHEMAS
-from kerbstone.sources.stored import Table
 
 TABLES = ("teams", "team_members", "team_sponsors")
 KINDS = ("member", "sponsor")
@@ -55,6 +56,16 @@ def member_page(members: DataFrame, teams: DataFrame, index: int, size: int) ->
     return one_page.withColumnRenamed("total_items", "total_members")
 
 
+def member_page_after(
+    members: DataFrame, teams: DataFrame, after: int | None, size: int
+) -> DataFrame:
+    """The next members with a team after the `member_id` that ended the last page, if any."""
+    cursor = None if after is None else [after]
+    later = members.where(follows(["member_id"], cursor))
+    attached = members_with_team(later, teams, "inner").drop("has_team")
+    return page_after(attached, ["member_id"], cursor, size)
+
+
 def teams_with_members(teams: DataFrame, members: DataFrame, how: str = "inner") -> DataFrame:
     """Each team as one row with its members; a `left` join keeps teams without any."""
     return nest(_named(teams), _children(members, "member"), how)
@@ -97,9 +108,35 @@ def team_page(
     A team takes as many rows, numbered by `batch_index`, as it needs to list at most `batch`
     members and `batch` sponsors in each.
     """
+    chosen = page(_named(teams), ["team_id"], index, size)
+    return _with_children(
+        chosen.withColumnRenamed("total_items", "total_teams"), members, sponsors, batch
+    )
+
+
+def team_page_after(
+    teams: DataFrame,
+    members: DataFrame,
+    sponsors: DataFrame,
+    after: int | None,
+    size: int,
+    batch: int,
+) -> DataFrame:
+    """Like `team_page`, for the teams after the `team_id` that ended the last page, if any.
+
+    The cursor reaches all three scans, and nothing is counted, so a deep page is the cheapest.
+    """
+    cursor = None if after is None else [after]
+    later = (rows.where(follows(["team_id"], cursor)) for rows in (members, sponsors))
+    return _with_children(page_after(_named(teams), ["team_id"], cursor, size), *later, batch)
+
+
+def _with_children(
+    one_page: DataFrame, members: DataFrame, sponsors: DataFrame, batch: int
+) -> DataFrame:
     if batch < 1:
         raise ValueError("a batch must hold at least one member")
-    chosen = Lookup(page(_named(teams), ["team_id"], index, size), ["team_id"])
+    chosen = Lookup(one_page, ["team_id"])
     children = members.selectExpr("team_id", "'member' AS kind", "member_id AS id", "name").union(
         sponsors.selectExpr("team_id", "'sponsor'", "sponsor_id", "name")
     )
@@ -111,10 +148,7 @@ def team_page(
         .agg(*(F.expr(f"sort_array(collect_list({item})) {kind}s") for kind, item in items.items()))
     )
     return chosen.rows.join(batches, "team_id", "left").selectExpr(
-        "team_id",
-        "team_name",
-        "item_number",
-        "total_items AS total_teams",
+        *one_page.columns,
         "coalesce(batch_index, 0) AS batch_index",
         *(f"coalesce({kind}s, array()) AS {kind}s" for kind in KINDS),
     )
@@ -218,11 +252,14 @@ def validate_accounts(members: DataFrame) -> DataFrame:
 
 
 def import_snapshot(sources: Mapping[str, DataFrame], path: str) -> dict[str, DataFrame]:
-    """Replace the stored copy of each of the `TABLES` with its source, and return the copies."""
+    """Store a new copy of each of the `TABLES` from its source, and return the copies."""
     spark = sources["teams"].sparkSession
-    copies = {name: Table(spark, f"{path}/{name}", SCHEMAS[name]) for name in TABLES}
-    concurrently(spark, *(partial(copies[name].replace, sources[name]) for name in TABLES))
-    return {name: copy.read() for name, copy in copies.items()}
+
+    def copy(name: str) -> tuple[str, DataFrame]:
+        folder = write_run(sources[name], f"{path}/{name}")
+        return name, read_if_written(spark, folder, SCHEMAS[name])
+
+    return dict(concurrently(spark, *(partial(copy, name) for name in TABLES)))
 
 
 def reconcile(tables: Mapping[str, DataFrame]) -> DataFrame:

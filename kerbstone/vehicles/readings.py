@@ -32,24 +32,31 @@ def _vehicle_points(points: DataFrame) -> DataFrame:
     return points.where(f"measurement = '{MEASUREMENT}'")
 
 
-def wide_readings(points: DataFrame) -> DataFrame:
-    """One reading per vehicle and instant, with a column per field; unusable values are null.
-
-    Copies of a point are equal, so the pivot's `max` removes them with no pass of its own.
-    """
-    cells = (
+def reading_parts(points: DataFrame) -> DataFrame:
+    """The points of the four fields, with a column per field; all but a usable own one are null."""
+    return (
         _vehicle_points(points)
         .where(F.col("field").isin(*FIELDS))
         .withColumn("value", F.when(is_finite("value"), F.col("value")))
-    )
-    return cells.groupBy("vehicle_id", "ts").agg(
-        *(
-            F.expr(f"try_cast(max(if(field = '{field}', value, NULL)) AS {data_type}) AS {field}")
-            for field, data_type in FIELD_TYPES.items()
+        .selectExpr(
+            "*",
+            *(
+                f"try_cast(if(field = '{field}', value, NULL) AS {data_type}) AS {field}"
+                for field, data_type in FIELD_TYPES.items()
+            ),
         )
     )
 
 
+def wide_readings(points: DataFrame) -> DataFrame:
+    """One reading per vehicle and instant, with a column per field; unusable values are null.
+
+    Copies of a point are equal, so the pivot's `max` removes them with no pass of its own.
+    """
+    merged = (F.expr(f"max({field}) AS {field}") for field in FIELDS)
+    return reading_parts(points).groupBy("vehicle_id", "ts").agg(*merged)
+
+
 def range_scan(
     points: DataFrame,
     start: datetime,

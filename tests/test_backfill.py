@@ -41,7 +41,7 @@ def test_both_consumers_accept_what_is_published(spark, seen, tmp_path):
     store.consume(topic.stream(spark).selectExpr("*", "0L AS message_id", "now() AS received_at"))
     assert_rows(store.sensors.result().select("speed"), [(42.0,), (18.0,), (24.0,)])
     assert store.media.result().count() == 6
-    assert store.sensors.quarantine.read().isEmpty() and store.media.quarantine.read().isEmpty()
+    assert store.sensors.quarantine().isEmpty() and store.media.quarantine().isEmpty()
 
 
 def test_a_failed_send_counts_against_its_own_vehicle_only(seen, tmp_path):

@@ -76,7 +76,7 @@ def test_a_build_quarantines_documents_and_falls_back_only_on_request(spark, off
     )
     build = Build.from_text(NOW)
     build_views(offline, readings, documents, build)
-    assert_rows(offline.quarantine(IMAGE).read(), [("a", "1", "unreadable", NOW)])
+    assert_rows(offline.quarantine(IMAGE), [("a", "1", "unreadable", NOW)])
     assert_rows(
         build_report(offline, readings, build).select("feature_view", "row_count", "built"),
         [(SENSOR.name, 1, True), (IMAGE.name, 0, False), (AUDIO.name, 1, True)],
@@ -98,6 +98,7 @@ def test_a_damaged_file_fails_a_read_unless_it_is_skipped(offline, root, caplog,
         offline.views()[SENSOR].collect()
     history = retrieval.historical_features(offline.views(skip_unreadable=True), NOW)
     assert_rows(speeds(history), [("kept", 2.0)])
+    assert_rows(retrieval.stored_history(offline, NOW), history)
     assert victim.name in caplog.text
 
 
@@ -130,6 +131,12 @@ def test_a_retrieval_opens_and_checks_only_the_builds_that_it_can_use(spark, off
     assert in_range.name in caplog.text and too_old.name not in caplog.text
 
 
+def test_a_healthy_store_is_never_searched_for_damage(offline, monkeypatch):
+    store(offline, [("a", -1, 2.0)])
+    monkeypatch.delattr(OfflineStore, "unreadable_files")
+    assert_rows(speeds(retrieval.stored_history(offline, NOW)), [("a", 2.0)])
+
+
 @pytest.mark.parametrize(("max_rows", "kept"), [(None, 5001), (5000, 15)])
 def test_busy_vehicles_are_thinned_only_on_request(offline, root, caplog, max_rows, kept):
     counts = {"at the limit": 5000, "beyond": 5001}
@@ -186,7 +193,6 @@ def test_unreadable_state_means_a_first_run_that_never_steps_back(offline, onlin
     (root / "online/state/000000007-damaged.json").write_text("[")
     assert online.materialized_until() is None
     materialize(offline, online, moment(days=-1))
-    online.table.compact()
     assert online.materialized_until() == moment(days=-1)
     assert_rows(speeds(online.read()), [("a", 2.0)])
 

@@ -8,10 +8,16 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrameReader
 
-from kerbstone.sources import files, scratch, stored
+from kerbstone.sources import files, scratch
 from kerbstone.sources.exports import read_dataset, set_aside, write_dataset
 from kerbstone.sources.external import Database, read_media_objects
-from kerbstone.sources.stored import KeyedTable, Table
+from kerbstone.sources.folders import (
+    finished_runs,
+    read_folders,
+    read_if_written,
+    run_note,
+    write_run,
+)
 from kerbstone.sources.topics import KafkaTopic, as_device_records, as_vehicle_messages
 from tests.support import NOW, assert_rows, frame, moment
 
@@ -24,66 +30,26 @@ def folder(tmp_path) -> str:
     return str(tmp_path / "odd [name] 100%")
 
 
-def test_a_table_without_commits_or_rows_is_empty(spark, folder):
-    table = Table(spark, folder, SCHEMA, ["day"])
-    assert table.read().dtypes == [("key", "string"), ("version", "int"), ("day", "date")]
-    assert table.read().isEmpty()
-    table.append(frame(spark, SCHEMA, []))
-    assert table.read().isEmpty() and table.read_partitions([]).isEmpty()
+def test_a_job_without_runs_or_rows_has_an_empty_table(spark, folder):
+    nothing = read_if_written(spark, folder, SCHEMA)
+    assert nothing.dtypes == [("key", "string"), ("version", "int"), ("day", "date")]
+    assert nothing.isEmpty() and not finished_runs(spark, folder)
+    write_run(frame(spark, SCHEMA, []), folder, ["day"])
+    assert read_folders(spark, folder, finished_runs(spark, folder), SCHEMA).isEmpty()
 
 
-def test_a_label_is_written_once_and_a_failed_write_not_at_all(spark, folder):
-    table = Table(spark, folder, SCHEMA)
-    rows = frame(spark, SCHEMA, [("a", 1, MONDAY)])
+def test_only_finished_runs_count_and_none_changes_another(spark, folder, settings):
+    rows = frame(spark, SCHEMA, [("a", 1, MONDAY), ("b", 1, TUESDAY)])
     with pytest.raises(PySparkException):
-        table.append(rows.repartition(2).where("assert_true(version = 0) IS NULL"), "first")
-    rows.write.parquet(f"{folder}/commit=000000000.unfinished")
-    assert table.read().isEmpty()
-    assert table.append(rows, "first") == table.append(rows, "first")
-    table.append(rows)
-    assert_rows(table.read(), [("a", 1, MONDAY)] * 2)
-
-
-def test_reading_partitions_opens_no_others(spark, folder):
-    table = Table(spark, folder, SCHEMA, ["day"], gather=True)
-    table.append(frame(spark, SCHEMA, [("a", 1, MONDAY), ("b", 1, TUESDAY)]))
-    table.append(frame(spark, SCHEMA, [("c", 1, TUESDAY)]))
-    touched = table.read_partitions([TUESDAY])
-    assert_rows(touched, [("b", 1, TUESDAY), ("c", 1, TUESDAY)])
-    assert all("day=2026-03-17" in path for path in touched.inputFiles())
-
-
-def test_upserts_keep_the_newest_row_before_and_after_compaction(spark, folder):
-    table = KeyedTable(spark, folder, SCHEMA, keys=["key"], newest_by=["version"])
-    table.upsert(frame(spark, SCHEMA, [("a", 2, MONDAY), ("b", 1, MONDAY), (None, 1, MONDAY)]))
-    table.upsert(frame(spark, SCHEMA, [("a", 1, TUESDAY), ("b", 1, TUESDAY)]))
-    expected = [("a", 2, MONDAY), ("b", 1, TUESDAY), (None, 1, MONDAY)]
-    earlier_reader = table.read()
-    table.compact()
-    assert_rows(earlier_reader, expected)
-    assert_rows(table.read(), expected)
-    assert (len(table.commits()), len(table.superseded())) == (1, 2)
-    table.upsert(frame(spark, SCHEMA, [(None, 5, TUESDAY)]))
-    assert_rows(table.read("key", "version"), [("a", 2), ("b", 1), (None, 5)])
-
-
-def test_the_latest_version_is_found_without_listing_folders(spark, folder, monkeypatch):
-    monkeypatch.delattr(files, "glob")
-    table = Table(spark, folder, SCHEMA)
-    for number in range(10):
-        assert [commit.number for commit in table.commits()] == list(range(number))
-        table.append(frame(spark, SCHEMA, [("a", number, MONDAY)]))
-
-
-def test_merging_keeps_the_winners_and_a_write_that_may_be_replayed(spark, folder, monkeypatch):
-    monkeypatch.setattr(stored, "MERGE_WIDTH", 2)
-    table = KeyedTable(spark, folder, SCHEMA, ["day"], keys=["day", "key"])
-    for number, day in enumerate([MONDAY, TUESDAY, MONDAY, TUESDAY, TUESDAY]):
-        for _ in range(2):
-            table.merge_small_writes(pending_label=f"write-{number}")
-            table.upsert(frame(spark, SCHEMA, [("a", number, day)]), f"write-{number}")
-    assert [commit.tier for commit in table.commits()] == [2, 0]
-    assert_rows(table.read(), [("a", 2, MONDAY), ("a", 4, TUESDAY)])
+        write_run(rows.repartition(2).where("assert_true(version = 0) IS NULL"), folder, note="")
+    assert not finished_runs(spark, folder)
+    with settings({"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        for note in ("first", "second"):
+            write_run(rows, folder, ["day"], note)
+    runs = finished_runs(spark, folder)
+    assert [run_note(spark, run) for run in runs] == ["first", "second"]
+    stored = read_folders(spark, folder, runs, f"{SCHEMA}, run int").where(f"day = '{TUESDAY}'")
+    assert_rows(stored, [("b", 1, TUESDAY, 1), ("b", 1, TUESDAY, 2)])
 
 
 @pytest.mark.parametrize("name", ["rows.csv", "rows.parquet"])

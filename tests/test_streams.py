@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import json
-import shutil
-from collections.abc import Callable
+from dataclasses import dataclass
 from pathlib import Path
-from threading import Lock
 
+import pyarrow as pa
 import pytest
-from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
+from kerbstone.devices.grid import Grid
+from kerbstone.features.online import OnlineStore
 from kerbstone.plans import (
     devices,
     devices_sql,
@@ -22,13 +22,10 @@ from kerbstone.plans import (
     stations_sql,
     vehicles_sql,
 )
-from kerbstone.sources import stored
-from kerbstone.sources.stored import Table
+from kerbstone.sources.inputs import read_table
 from kerbstone.sources.topics import FolderTopic
-from kerbstone.streaming import arrivals
-from kerbstone.streaming.alerts import AlertStateStream
-from kerbstone.streaming.arrivals import ArrivalLog
-from kerbstone.streaming.devices import DeviceRouter, SubscriptionFanOut
+from kerbstone.streaming.alerts import AlertStateStream, NotificationStream
+from kerbstone.streaming.devices import DeviceRouter, LiveDeliveries, SubscriptionFanOut
 from kerbstone.streaming.features import OnlineStream, RiskAnswers, SensorFeatureStream
 from kerbstone.streaming.ingest import EventDedup, MediaIngest, PublishedReadings, SensorIngest
 from kerbstone.streaming.job import StreamJob
@@ -36,200 +33,209 @@ from kerbstone.streaming.replay import replay, stream_table
 from kerbstone.streaming.stations import DailyMeanStream
 from kerbstone.vehicles.publishing import publish_readings
 from kerbstone.vehicles.readings import READING_SCHEMA
-from tests.support import NOW, assert_rows, frame, moment, rows_of, run_sql
+from tests.stream_support import Inbox, survive
+from tests.support import NOW, assert_rows, frame, moment, run_sql
 
-
-@pytest.fixture
-def shuffled(spark, awkward_dir) -> Callable[[str], DataFrame]:
-    """An awkward table as three micro-batches in no order of time."""
-    return lambda name: stream_table(spark, awkward_dir, name, files_per_batch=1)
-
-
-@pytest.fixture(autouse=True)
-def like_a_long_run(monkeypatch):
-    """Prune every log and merge every second write, as if the tables were large and old."""
-    monkeypatch.setattr(arrivals, "PRUNE_FROM_BYTES", 0)
-    monkeypatch.setattr(stored, "MERGE_WIDTH", 2)
-
-
-@pytest.fixture
-def survivor(spark, tmp_path, monkeypatch) -> Callable[..., StreamJob]:
-    """Runs a job that dies twice in its second batch, and each time a new instance that resumes.
-
-    It first dies with only one of that batch's writes made, then with all of them.
-    """
-    append, lock, written = Table.append, Lock(), []
-
-    def dying_append(table, rows, label):
-        if not label.startswith("batch-1-"):
-            return append(table, rows, label)
-        with lock:
-            if not written:
-                written.append(append(table, rows, label))
-        raise RuntimeError("lost between two writes")
-
-    def run(job_type: type[StreamJob], stream: DataFrame, *arguments) -> StreamJob:
-        class Crashing(job_type):
-            def handle(self, batch, label):
-                super().handle(batch, label)
-                if label.startswith("batch-1-"):
-                    raise RuntimeError("lost before the batch was committed")
-
-        with monkeypatch.context() as patch, pytest.raises(
-            StreamingQueryException, match="between"
-        ):
-            patch.setattr(Table, "append", dying_append)
-            job_type(spark, str(tmp_path), *arguments).run(stream)
-        with pytest.raises(StreamingQueryException, match="lost before"):
-            Crashing(spark, str(tmp_path), *arguments).run(stream)
-        job = job_type(spark, str(tmp_path), *arguments)
-        job.catch_up(stream)
-        return job
-
-    return run
+REJECTED = f"""
+SELECT message_id, value, if(doc IS NULL, 'bad_json', 'bad_time')
+FROM ({vehicles_sql.ENVELOPES}) WHERE ts IS NULL"""
 
 
-def speed_points(spark, speeds: list[tuple]) -> DataFrame:
-    rows = [(vehicle, at, "vehicle-sensors", "speed", speed, NOW) for vehicle, at, speed in speeds]
-    return frame(spark, "sensor_points", rows).coalesce(1)
+@dataclass
+class Trial:
+    """A job's way through the awkward tables and three crashes."""
 
+    spark: SparkSession
+    data_dir: str
+    path: Path
 
-@pytest.fixture
-def expected(awkward_dir):
-    return lambda sql: run_sql(sql, awkward_dir)
+    def shuffled(self, job_type: type[StreamJob], tables: str, *arguments) -> StreamJob:
+        """Each table comes as three micro-batches in no order of time."""
+        streams = [stream_table(self.spark, self.data_dir, name, 1) for name in tables.split()]
+        return survive(job_type, self.path, streams, *arguments)
 
+    def in_order(self, job_type: type[StreamJob], table: str, order: str, *arguments) -> StreamJob:
+        stream = replay(read_table(self.spark, self.data_dir, table), order, batches=5)
+        return survive(job_type, self.path, [stream], *arguments)
 
-REJECTED = f"""
-SELECT message_id, value, if(doc IS NULL, 'bad_json', 'bad_time')
-FROM ({vehicles_sql.ENVELOPES}) WHERE ts IS NULL"""
+    def expected(self, sql: str) -> pa.Table:
+        return run_sql(sql, self.data_dir)
 
 
-def test_sensor_ingest(survivor, shuffled, expected):
-    job = survivor(SensorIngest, shuffled("vehicle_messages"))
-    assert_rows(job.result(), expected(vehicles_sql.SENSOR_INGEST_STREAM))
-    assert_rows(job.quarantine.read().drop("received_at", "message_key"), expected(REJECTED))
+def sensor_ingest(trial: Trial):
+    job = trial.shuffled(SensorIngest, "vehicle_messages")
+    assert_rows(job.result(), trial.expected(vehicles_sql.SENSOR_INGEST_STREAM))
+    assert_rows(job.quarantine().drop("received_at", "message_key"), trial.expected(REJECTED))
 
 
-def test_media_ingest(survivor, shuffled, expected):
-    job = survivor(MediaIngest, shuffled("vehicle_messages"))
+def media_ingest(trial: Trial):
+    job = trial.shuffled(MediaIngest, "vehicle_messages")
     documents = f"SELECT * EXCLUDE (body) FROM ({vehicles_sql.MEDIA_DOCUMENTS})"
-    assert_rows(job.result().drop("body"), expected(documents))
-    assert_rows(job.quarantine.read().drop("received_at", "message_key"), expected(REJECTED))
+    assert_rows(job.result().drop("body"), trial.expected(documents))
+    assert_rows(job.quarantine().drop("received_at", "message_key"), trial.expected(REJECTED))
 
 
-def test_event_dedup(survivor, shuffled, expected):
-    job = survivor(EventDedup, shuffled("vehicle_messages"))
+def event_dedup(trial: Trial):
+    job = trial.shuffled(EventDedup, "vehicle_messages")
     messages = vehicles_sql.EVENT_MESSAGES
     events = f"SELECT DISTINCT event_id, vehicle_id, ts FROM ({messages})"
     others = f"SELECT message_id FROM vehicle_messages ANTI JOIN ({messages}) USING (message_id)"
-    assert_rows(job.result().select(*job.EVENT), expected(events))
-    assert_rows(job.quarantine.read().select("message_id"), expected(others))
+    assert_rows(job.result().select(*job.EVENT), trial.expected(events))
+    assert_rows(job.quarantine().select("message_id"), trial.expected(others))
 
 
-def test_sensor_features(survivor, shuffled, expected):
-    job = survivor(SensorFeatureStream, shuffled("sensor_points"))
-    assert_rows(job.result(), expected(features_sql.SENSOR_FEATURES))
+def sensor_features(trial: Trial):
+    job = trial.shuffled(SensorFeatureStream, "sensor_points")
+    assert_rows(job.result(), trial.expected(features_sql.SENSOR_FEATURES))
 
 
-def test_compaction_between_runs_changes_nothing(spark, tmp_path, awkward_dir, expected):
-    job = DailyMeanStream(spark, str(tmp_path / "job"), "Asia/Seoul")
-    (inbox := tmp_path / "station_readings.parquet").mkdir()
-    for part in Path(awkward_dir, inbox.name).iterdir():
-        shutil.copy(part, inbox)
-        job.catch_up(stream_table(spark, str(tmp_path), "station_readings"))
-        assert job.compact()
-    assert len(job.log.commits()) == len(job.means.commits()) == 1
-    assert_rows(job.result(), expected(stations_sql.DAILY_MEAN_STREAM))
+def sensor_features_as_written(trial: Trial):
+    holding = moment(hours=2) - NOW, "written_at"
+    job = trial.in_order(SensorFeatureStream, "sensor_points", "written_at", *holding)
+    assert_rows(job.result(), trial.expected(features_sql.SENSOR_FEATURES))
 
 
-def test_online_table(survivor, shuffled, expected):
-    both = OnlineStream.combine(shuffled("sensor_points"), shuffled("media_objects"))
-    job = survivor(OnlineStream, both, NOW)
-    assert_rows(job.result(), expected(serving_sql.MATERIALIZE_STREAM))
+def online_table(trial: Trial):
+    job = trial.shuffled(OnlineStream, "sensor_points media_objects", NOW)
+    job.publish(store := OnlineStore(trial.spark, str(trial.path / "published")))
+    for table in (job.result(), store.read()):
+        assert_rows(table, trial.expected(serving_sql.MATERIALIZE_STREAM))
 
 
-def test_risk_answers(spark, awkward_dir, survivor, shuffled, expected):
-    online = serving.materialize_incremental(spark, awkward_dir)
-    job = survivor(RiskAnswers, shuffled("feature_requests"), online)
-    assert_rows(job.result(), expected(serving_sql.RISK_PREDICT_STREAM))
-    assert job.result().count() + job.quarantine.read().count() == 700
+def risk_answers(trial: Trial):
+    online = serving.materialize_incremental(trial.spark, trial.data_dir)
+    job = trial.shuffled(RiskAnswers, "feature_requests", online)
+    assert_rows(job.result(), trial.expected(serving_sql.RISK_PREDICT_STREAM))
+    assert job.result().count() + job.quarantine().count() == 700
 
 
-def test_daily_means(survivor, shuffled, expected):
-    job = survivor(DailyMeanStream, shuffled("station_readings"), "Asia/Seoul")
-    assert_rows(job.result(), expected(stations_sql.DAILY_MEAN_STREAM))
+def daily_means(trial: Trial):
+    job = trial.shuffled(DailyMeanStream, "station_readings", "Asia/Seoul")
+    assert_rows(job.result(), trial.expected(stations_sql.DAILY_MEAN_STREAM))
 
 
-def test_alert_states(survivor, shuffled, expected):
-    job = survivor(AlertStateStream, shuffled("metric_samples"))
-    assert_rows(job.result(), expected(monitoring_sql.ALERT_STATE_STREAM))
+def alert_states(trial: Trial):
+    job = trial.shuffled(AlertStateStream, "metric_samples", NOW)
+    assert_rows(job.result(), trial.expected(monitoring_sql.ALERT_STATE_STREAM))
 
 
-def test_alert_states_resume_from_stored_history_when_samples_come_in_order(
-    spark, awkward_dir, survivor, expected
-):
-    samples = replay(spark.read.parquet(f"{awkward_dir}/metric_samples.parquet"), "ts", batches=5)
-    job = survivor(AlertStateStream, samples)
-    assert_rows(job.result(), expected(monitoring_sql.ALERT_STATE_STREAM))
+def alert_states_in_order(trial: Trial):
+    job = trial.in_order(AlertStateStream, "metric_samples", "ts", NOW)
+    assert_rows(job.result(), trial.expected(monitoring_sql.ALERT_STATE_STREAM))
 
 
-def test_device_routing(survivor, shuffled, expected):
-    job = survivor(DeviceRouter, shuffled("device_records"))
-    assert_rows(job.result().drop("topic"), expected(devices_sql.DEVICE_ROUTE_STREAM))
+def notifications(trial: Trial):
+    job = trial.shuffled(NotificationStream, "metric_samples", NOW)
+    assert_rows(job.result(), trial.expected(monitoring_sql.ALERT_NOTIFICATIONS))
+
+
+def device_routing(trial: Trial):
+    job = trial.shuffled(DeviceRouter, "device_records")
+    assert_rows(job.result().drop("topic"), trial.expected(devices_sql.DEVICE_ROUTE_STREAM))
     assert job.result().count() + job.quarantine().count() == 900
 
 
-def test_fan_out(spark, awkward_dir, survivor, shuffled, expected):
-    watching = devices.subscription_current(spark, awkward_dir)
-    job = survivor(SubscriptionFanOut, shuffled("device_records"), watching)
-    assert_rows(job.result().drop("topic"), expected(devices_sql.SUBSCRIPTION_FANOUT_STREAM))
-
-
-def test_a_clock_that_runs_ahead_and_a_late_point_lose_nothing(spark, tmp_path):
-    job = SensorFeatureStream(spark, str(tmp_path))
-    batches = [[("fast", moment(days=14), 1.0)], [("a", NOW, 10.0)], [("a", moment(days=-9), 5.0)]]
-    for number, batch in enumerate([*batches, [("a", moment(seconds=1), 30.0)]]):
-        job.handle(speed_points(spark, batch), f"batch-{number}")
-    assert_rows(job.result().select("avg_speed_10s"), [(1.0,), (20.0,), (5.0,)])
-
-
-def test_the_work_of_a_batch_does_not_grow_with_the_batches_before_it(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "MERGE_WIDTH", 3)
-    days, files_read, around = 20, [], ArrivalLog.around
-
-    def counted(log, rows):
-        files_read.append(len((found := around(log, rows)).inputFiles()))
-        return found
-
-    monkeypatch.setattr(ArrivalLog, "around", counted)
-    for day in range(days):
-        rows = [("a", moment(days=day), 10.0), ("a", moment(days=day - 1, seconds=1), 30.0)]
-        speed_points(spark, rows).write.mode("append").parquet(f"{tmp_path}/sensor_points.parquet")
-    job = SensorFeatureStream(spark, str(tmp_path / "job"))
-    result = job.run(stream_table(spark, str(tmp_path), "sensor_points", files_per_batch=1))
-    assert_rows(result.select("avg_speed_10s"), [(10.0,), (30.0,), *[(20.0,)] * (days - 1)])
-    assert len(files_read) == days and max(files_read) <= 3
-    assert all(len(table.commits()) <= 6 for table in job.tables())
-
-
-def test_one_late_host_reopens_nobody_elses_past(spark, tmp_path, monkeypatch):
-    def scrapes(hosts, minutes) -> DataFrame:
-        labels = [
-            (m, "ubuntu-node", h) for m in ("up", "node_filesystem_avail_bytes") for h in hosts
-        ]
-        rows = [(*own, *[None] * 5, moment(minutes=at), 0.0) for own in labels for at in minutes]
-        return job.prepare(frame(spark, "metric_samples", rows))
-
-    job, reread, since = AlertStateStream(spark, str(tmp_path)), [], ArrivalLog.since
-    job.handle(scrapes(["late", "prompt"], range(0, 1440, 5)), "first")
-    monkeypatch.setattr(
-        ArrivalLog, "since", lambda *given: reread.append(since(*given)) or reread[-1]
+def fan_out(trial: Trial):
+    watching = devices.subscription_current(trial.spark, trial.data_dir)
+    job = trial.shuffled(SubscriptionFanOut, "device_records", watching)
+    assert_rows(job.result().drop("topic"), trial.expected(devices_sql.SUBSCRIPTION_FANOUT_STREAM))
+
+
+def live_deliveries(trial: Trial):
+    job = trial.shuffled(LiveDeliveries, "device_records subscription_log", Grid(2, 2))
+    assert_rows(job.result(), trial.expected(devices_sql.SUBSCRIPTION_DELIVERY_STREAM))
+    replayed = trial.expected(devices_sql.SUBSCRIPTION_DELIVERY_REPLAY).select([0, 1, 2])
+    assert_rows(job.result().groupBy("user_id", "device_id").count(), replayed)
+
+
+TRIALS = {
+    trial.__name__: trial
+    for trial in (
+        notifications,
+        live_deliveries,
+        alert_states,
+        alert_states_in_order,
+        online_table,
+        sensor_features,
+        sensor_features_as_written,
+        sensor_ingest,
+        media_ingest,
+        event_dedup,
+        risk_answers,
+        daily_means,
+        device_routing,
+        fan_out,
     )
-    job.handle(scrapes(["late"], [61]).union(scrapes(["prompt"], [1440])), "second")
-    trend, others = (dict(rows_of(rows.groupBy("instance").agg({"ts": "min"}))) for rows in reread)
-    assert trend == {"late": NOW, "prompt": moment(hours=18)}
-    assert others == {"late": moment(minutes=50), "prompt": moment(minutes=1430)}
-    assert_rows(job.current_states().select("to_state"), [("Firing",)] * 2)
+}
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, run_ahead, awkward_dir, tmp_path_factory):
+    root = tmp_path_factory.mktemp("trials")
+    return run_ahead(request, lambda own, name: TRIALS[name](Trial(own, awkward_dir, root / name)))
+
+
+@pytest.mark.parametrize("name", TRIALS)
+def test_a_job_that_crashes_ends_with_the_batch_result(outcomes, name):
+    outcomes[name].result()
+
+
+def speed_points(arrival, *speeds: tuple) -> list[tuple]:
+    return [(name, at, "vehicle-sensors", "speed", speed, arrival) for name, at, speed in speeds]
+
+
+def test_late_points_and_fast_clocks_correct_windows_that_have_left_the_state(spark, tmp_path):
+    files_read = []
+
+    class Counting(SensorFeatureStream):
+        def missed_by(self, windows):
+            files_read.append(len((found := super().missed_by(windows)).inputFiles()))
+            return found
+
+    second, later = moment(seconds=1), moment(days=14)
+    batches = [
+        speed_points(NOW, ("a", NOW, 10.0), ("fast", later, 1.0)),
+        speed_points(second, ("a", NOW, 10.0), ("a", second, 20.0)),
+        *(speed_points(moment(days=n), ("b", moment(days=n), 7.0)) for n in (1, 2, 3)),
+        speed_points(moment(days=9), ("a", second, 20.0), ("a", moment(seconds=2), 60.0)),
+        speed_points(later, ("fast", moment(days=14, seconds=1), 3.0)),
+    ]
+    inbox = Inbox(spark, tmp_path, "sensor_points")
+    job = Counting(spark, str(tmp_path / "odd [name] 100%"), arrival="written_at")
+    query = job.start(inbox.stream, every="0 seconds")
+    try:
+        for batch in batches:
+            inbox.send(batch)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    job.record_progress(query)
+    expected = [("a", 30.0), ("fast", 2.0), *[("b", 7.0)] * 3]
+    assert_rows(job.result().select("vehicle_id", "avg_speed_10s"), expected)
+    assert [bool(count) for count in files_read] == [False] * 5 + [True] * 2
+    states = [batch["stateOperators"][0] for batch in job.progress]
+    assert [state["numRowsTotal"] for state in states] == [2, 2, 3, 2, 2, 2, 2]
+    assert not any(state["numRowsDroppedByWatermark"] for state in states)
+
+
+def test_a_retry_is_recognised_years_later_and_after_a_restart(spark, tmp_path):
+    event = json.dumps({"event_id": "e", "timestamp": "2020-01-01T00:00:00Z"})
+    inbox, before = Inbox(spark, tmp_path, "vehicle_messages"), spark.conf.getAll
+    for number in range(2):
+        inbox.send([(number, moment(days=1000 * number), None, event)])
+        (job := EventDedup(spark, str(tmp_path / "odd [name] 100%"))).catch_up(inbox.stream)
+        assert_rows(job.result().select("message_id"), [(0,)])
+        assert job.state_size().rows == 1
+    assert spark.conf.getAll == before
+
+
+def test_a_fan_out_too_large_to_broadcast_goes_through_its_grid(
+    spark, tmp_path, awkward_dir, many_partitions
+):
+    watching = devices.subscription_current(spark, awkward_dir)
+    job = SubscriptionFanOut(spark, str(tmp_path), watching, Grid(3, 2))
+    delivered = job.run(stream_table(spark, awkward_dir, "device_records")).drop("topic")
+    assert_rows(delivered, run_sql(devices_sql.SUBSCRIPTION_FANOUT_STREAM, awkward_dir))
 
 
 def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
@@ -238,8 +244,9 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
         readings = frame(spark, READING_SCHEMA, [(vehicle, NOW, 1.0, None, None, None)])
         publish_readings(readings.coalesce(1), topic.publish)
     job = PublishedReadings(spark, str(tmp_path / "job"))
+    assert job.result().isEmpty()
     assert job.run(topic.stream(spark)).count() == 3
-    assert job.messages.commits()[-1].label.startswith("batch-2-")
+    assert [batch["numInputRows"] for batch in job.progress] == [1, 1, 1]
 
 
 @pytest.mark.parametrize("job_type", [SensorIngest, MediaIngest, EventDedup])

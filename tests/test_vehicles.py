@@ -7,10 +7,15 @@ import math
 
 import pytest
 
+from kerbstone.features.media import media_features
+from kerbstone.features.registry import AUDIO, IMAGE
+from kerbstone.flow import FleetStore
 from kerbstone.plans import vehicles, vehicles_sql
 from kerbstone.sources.topics import FolderTopic
 from kerbstone.streaming.ingest import PublishedReadings
+from kerbstone.streaming.ingest import EventDedup
 from kerbstone.vehicles import backfill, envelopes, media, publishing, readings
+from tests.stream_support import Inbox
 from tests.support import NOW, assert_rows, frame, moment, rows_of, run_sql
 
 READINGS = [
@@ -136,12 +141,22 @@ def test_a_range_scan_has_no_limit_unless_given_one(spark):
     )
 
 
-def test_a_valid_message_beyond_the_parsers_limits_is_never_bad_json(spark):
-    deep, start = "[" * 1200 + "]" * 1200, '{"timestamp": "2026-03-16T00:00:00", '
-    values = [
-        f'{start}"warnings": {deep}}}',
-        f'{start}"media_data": {{"audio": {{"a": {deep}}}}}}}',
-    ]
-    messages = frame(spark, "vehicle_messages", [(n, NOW, None, v) for n, v in enumerate(values)])
-    parsed = envelopes.parse_envelopes(messages).select("message_id", "ts", "rejection")
-    assert_rows(parsed, [(0, NOW, None), (1, NOW, "too_large")])
+def test_no_valid_message_is_rejected_for_its_size_or_depth(spark, tmp_path):
+    def message(extra: str, time: str = "2026-03-16T00:00:00") -> str:
+        media = f"""{{"audio": {{"noise_level": 7, "extra": {extra}}},
+                     "camera_frames": {{"front": {{"pedestrians": 2, "extra": {extra}}}}}}}"""
+        return f"""{{"event_id": "e", "vehicle_id": "{len(extra)}", "timestamp": "{time}",
+                    "sensor_data": {{"speed": 3}}, "media_data": {media}}}"""
+
+    extras = ["[" * 1001 + "]" * 1001, f'"{"x" * 20_000_001}"']
+    values = [*map(message, extras), message(extras[0], "junk")]
+    inbox = Inbox(spark, tmp_path, "vehicle_messages")
+    inbox.send([(number, NOW, None, value) for number, value in enumerate(values)])
+    (store := FleetStore(spark, str(tmp_path))).consume(inbox.stream)
+    assert_rows(store.sensors.result().select("speed"), [(3.0,)] * 2)
+    assert EventDedup(spark, str(tmp_path / "events")).run(inbox.stream).count() == 2
+    documents = store.media.result().withColumnRenamed("object_key", "uri")
+    assert_rows(documents.selectExpr("len(body) > int(vehicle_id)"), [(True,)] * 4)
+    assert_rows(media_features(documents, IMAGE).select("pedestrian_count"), [(2,)] * 2)
+    assert_rows(media_features(documents, AUDIO).select("noise_level"), [(7.0,)] * 2)
+    assert_rows(vehicles.ingest_outcome_report(spark, str(tmp_path)), [(None, 3, 0, 1, 2, 2, 2, 2)])
