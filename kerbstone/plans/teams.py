@@ -31,6 +31,13 @@ def member_page(spark: SparkSession, data_dir: str, index: int = 2, size: int =
     return teams.member_page(*_read(spark, data_dir, "team_members", "teams"), index, size)
 
 
+def member_page_after(
+    spark: SparkSession, data_dir: str, after: int = 100, size: int = 10
+) -> DataFrame:
+    """The page of members with a team that follows a member id, found by key and not by offset."""
+    return teams.member_page_after(*_read(spark, data_dir, "team_members", "teams"), after, size)
+
+
 def teams_with_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team that has members, with them nested inside."""
     return teams.teams_with_members(*_read(spark, data_dir, "teams", "team_members"))
@@ -59,6 +66,13 @@ def team_page(
     return teams.team_page(*_read(spark, data_dir, *teams.TABLES), index, size, batch)
 
 
+def team_page_after(
+    spark: SparkSession, data_dir: str, after: int = 10, size: int = 10, batch: int = 25
+) -> DataFrame:
+    """The page of teams that follows a team id, with their members and sponsors in batches."""
+    return teams.team_page_after(*_read(spark, data_dir, *teams.TABLES), after, size, batch)
+
+
 def team_pages(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """All teams in pages, with each page's members and sponsors."""
     return teams.team_pages(*_read(spark, data_dir, *teams.TABLES), size)

@@ -27,6 +27,10 @@ SELECT * EXCLUDE (has_team), row_number() OVER (ORDER BY member_id) AS item_numb
        count(*) OVER () AS total_members
 FROM ({MEMBERS_WITH_TEAM}) WHERE has_team QUALIFY item_number BETWEEN 21 AND 30"""
 
+MEMBER_PAGE_AFTER = f"""
+SELECT * EXCLUDE (has_team), count(*) OVER () > 10 AS has_more
+FROM ({MEMBERS_WITH_TEAM}) WHERE has_team AND member_id > 100 ORDER BY member_id LIMIT 10"""
+
 TEAMS_MEMBERS_AND_SPONSORS = f"""
 SELECT team_id, name AS team_name, {_nested("team_members", "member_id")} AS members,
        {_nested("team_sponsors", "sponsor_id")} AS sponsors
@@ -57,6 +61,14 @@ FROM (SELECT *, unnest(range((greatest(len(members), len(sponsors), 1) + 24) //
                    count(*) OVER () AS total_teams
             FROM ({TEAMS_MEMBERS_AND_SPONSORS}) QUALIFY item_number <= 10))"""
 
+TEAM_PAGE_AFTER = f"""
+SELECT team_id, team_name, has_more, batch_index,
+       members[batch_index * 25 + 1:batch_index * 25 + 25] AS members,
+       sponsors[batch_index * 25 + 1:batch_index * 25 + 25] AS sponsors
+FROM (SELECT *, unnest(range((greatest(len(members), len(sponsors), 1) + 24) // 25)) AS batch_index
+      FROM (SELECT *, count(*) OVER () > 10 AS has_more
+            FROM ({TEAMS_MEMBERS_AND_SPONSORS}) WHERE team_id > 10 ORDER BY team_id LIMIT 10))"""
+
 TEAM_PAGES = """
 SELECT page_index, team_ids,
        coalesce((SELECT list(member_id ORDER BY member_id) FROM team_members
