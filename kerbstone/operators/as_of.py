@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kerbstone.functions.times import HOUR, floor_time, micros
 from kerbstone.operators.latest import latest_per_key
@@ -80,6 +81,38 @@ def as_of_join(
     return joined.selectExpr(*rows.columns, *_unexpired(histories, row_time, version_time))
 
 
+def greatest_so_far(
+    rows: DataFrame, offers: DataFrame, key: str, time: str, length: timedelta = HOUR
+) -> DataFrame:
+    """Add to each row the greatest of its key's offers up to its time, for each further column.
+
+    Unlike versions, offers can come in any order of their worth and at any instant. A task sees
+    one slice of a key, and one row that stands for all slices before it.
+    """
+    names = offers.drop(key, time).columns
+    merged = rows.selectExpr("*", "true AS _asked").unionByName(
+        offers.dropna(subset=[key, time]), allowMissingColumns=True
+    )
+    sliced = with_slices(merged, time, length)
+
+    def running(partition: str, order: str, until: str) -> list[str]:
+        frame = f"PARTITION BY {partition} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING"
+        return [f"max({name}) OVER ({frame} AND {until}) AS {name}" for name in names]
+
+    carried = (
+        sliced.groupBy(key, "slice_start")
+        .agg(*(F.expr(f"max({name}) AS {name}") for name in names))
+        .selectExpr(key, "slice_start", *running(key, "slice_start", "1 PRECEDING"))
+    )
+    within_slice = running(f"{key}, slice_start", f"{time}, _asked", "CURRENT ROW")
+    return (
+        sliced.unionByName(carried, allowMissingColumns=True)
+        .selectExpr(*rows.columns, "_asked", *within_slice)
+        .where("_asked")
+        .drop("_asked")
+    )
+
+
 def _unexpired(histories: Sequence[History], row_time: str, version_time: str) -> list[str]:
     return [
         f"""if(unix_micros({row_time}) - unix_micros({history.name}.{version_time})

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,19 +54,24 @@ def number_within(
 
 def running_total(rows: DataFrame, order: Sequence[str], weight: str, name: str) -> DataFrame:
     """Add the sum of the integer column `weight` over all rows up to and including each."""
+    return running_totals(rows, order, {name: weight})
+
+
+def running_totals(rows: DataFrame, order: Sequence[str], weights: Mapping[str, str]) -> DataFrame:
+    """A `running_total` under each name in `weights`, all from one sort."""
     ranges = _sorted_ranges(rows, order)
-    sums = ranges.groupBy("_range").agg(F.expr(f"coalesce(sum({weight}), 0)")).collect()
-    before, total = {}, 0
-    for index, subtotal in sorted(sums):
-        before[index] = total
-        total += subtotal
-    inside = F.expr(
-        f"sum({weight}) OVER (PARTITION BY _range ORDER BY _serial ROWS UNBOUNDED PRECEDING)"
-    )
+    subtotals = (F.expr(f"coalesce(sum({weight}), 0) {name}") for name, weight in weights.items())
+    sums, totals = sorted(ranges.groupBy("_range").agg(*subtotals).collect()), {}
+    for name, weight in weights.items():
+        before = accumulate((row[name] for row in sums), initial=0)
+        inside = F.expr(
+            f"sum({weight}) OVER (PARTITION BY _range ORDER BY _serial ROWS UNBOUNDED PRECEDING)"
+        )
+        totals[name] = inside + _per_range(dict(zip((row[0] for row in sums), before)))
     # Hashing the range numbers would put several ranges into one task and none into others.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     apart = ranges.repartitionById(max(tasks, len(sums)), "_range")
-    return apart.withColumn(name, inside + _per_range(before)).drop("_range", "_serial")
+    return apart.withColumns(totals).drop("_range", "_serial")
 
 
 def top_rows(rows: DataFrame, order: Sequence[str], count: int, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbstone.features import diagnostics, requests, retrieval, sensor
+from kerbstone.features import diagnostics, drift, requests, retrieval, sensor
 from kerbstone.features.build import Build, build_report, build_views
 from kerbstone.features.media import checked_features, fallback_rows
 from kerbstone.features.registry import AUDIO, IMAGE, KEY, SENSOR, FeatureView
@@ -50,7 +50,7 @@ def sensor_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_features_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensor features from points that stream in as the store got them, some days late."""
-    job = SensorFeatureStream(spark, scratch_folder(spark, "features"))
+    job = SensorFeatureStream(spark, scratch_folder(spark, "features"), arrival="written_at")
     return job.run(replay(Workspace(spark, data_dir).points, "written_at"))
 
 
@@ -103,6 +103,11 @@ def feature_catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.catalog_coverage(Workspace(spark, data_dir).views)
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str, baseline_days: int = 7) -> DataFrame:
+    """How far each feature's distribution on each day lies from that of the week before."""
+    return drift.drift_report(Workspace(spark, data_dir).views, baseline_days)
+
+
 def entity_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moments at which each vehicle has features; hourly for very busy vehicles."""
     times = retrieval.feature_times(Workspace(spark, data_dir).views)

@@ -227,16 +227,38 @@ HOURLY_FEATURE_GRID = f"""{VIEWS}
 SELECT vehicle_id, event_timestamp, {FEATURES} FROM ({as_of(_HOURS, "event_timestamp")})
 WHERE coalesce(sensor_timestamp, image_timestamp, audio_timestamp) IS NOT NULL"""
 
-_REQUEST_TIMES = f"""
+REQUEST_TIMES = f"""
 SELECT request_id, vehicle_id, {utc("requested_at")} AS requested_at FROM feature_requests"""
 
-POINT_IN_TIME_ALL_VIEWS = f"{VIEWS} {as_of(_REQUEST_TIMES, 'requested_at')}"
+POINT_IN_TIME_ALL_VIEWS = f"{VIEWS} {as_of(REQUEST_TIMES, 'requested_at')}"
 
 POINT_IN_TIME_JOIN = f"""
 SELECT request_id, vehicle_id, requested_at, sensor_timestamp AS feature_timestamp,
        {", ".join(VIEW_FEATURES["sensor"])}
 FROM ({POINT_IN_TIME_ALL_VIEWS})"""
 
+_CELLS = " UNION ALL ".join(
+    f"""SELECT '{view}_features' AS feature_view, '{name}' AS feature,
+               event_timestamp::DATE AS seen_on, {name}::DOUBLE AS value FROM {view}"""
+    for name, view in OWNERS.items()
+)
+
+FEATURE_DRIFT_REPORT = f"""{VIEWS}, cells AS ({_CELLS}),
+compared AS (
+  SELECT *, seen_on = event_date AS today
+  FROM cells JOIN (SELECT DISTINCT feature, seen_on AS event_date FROM cells) USING (feature)
+  WHERE event_date - seen_on BETWEEN 0 AND 7),
+gaps AS (
+  SELECT *, sum(today::INT) OVER below / sum(today::INT) OVER whole
+            - sum(1 - today::INT) OVER below / nullif(sum(1 - today::INT) OVER whole, 0) AS gap
+  FROM compared
+  WINDOW whole AS (PARTITION BY event_date, feature),
+         below AS (PARTITION BY event_date, feature ORDER BY round(value, 9)))
+SELECT event_date, feature_view, feature, count(*) FILTER (today) AS day_rows,
+       count(*) FILTER (NOT today) AS baseline_rows, avg(value) FILTER (today) AS day_mean,
+       avg(value) FILTER (NOT today) AS baseline_mean, max(abs(gap)) AS distance
+FROM gaps GROUP BY ALL"""
+
 FEATURE_NULL_PROFILE = f"""
 SELECT requested_at::DATE AS request_date, count(*) AS requests,
        count(sensor_timestamp) AS sensor_rows, count(image_timestamp) AS image_rows,
@@ -281,7 +303,7 @@ ends AS (
                    WHERE vehicle_id = asked.vehicle_id AND event_timestamp
                      BETWEEN requested_at - INTERVAL 30 DAY AND requested_at), requested_at)
     END AS window_end
-  FROM ({_REQUEST_TIMES}) asked JOIN ({REQUEST_VALIDATION}) USING (request_id) WHERE valid),
+  FROM ({REQUEST_TIMES}) asked JOIN ({REQUEST_VALIDATION}) USING (request_id) WHERE valid),
 windows AS (SELECT *, coalesce(start_time, window_end - INTERVAL 24 HOUR) AS window_start FROM ends)
 SELECT request_id, window_start, window_end,
        (SELECT count(*) FROM timeline WHERE vehicle_id = windows.vehicle_id

@@ -6,14 +6,25 @@ from kerbstone.plans.features_sql import (
     FIRST_BUILD,
     OWNERS,
     POINT_IN_TIME_ALL_VIEWS,
+    REQUEST_TIMES,
     SECOND_BUILD,
     VIEW_FEATURES,
     VIEWS,
     as_of,
+    sensor_view,
     thinned,
     with_views,
 )
-from kerbstone.plans.vehicles_sql import MEDIA_DOCUMENTS, NOW, SENSOR_INGEST_STREAM, unpadded, utc
+from kerbstone.plans.vehicles_sql import (
+    MEDIA_DOCUMENTS,
+    NOW,
+    POINTS,
+    SENSOR_INGEST_STREAM,
+    floored,
+    unpadded,
+    utc,
+    wide_readings,
+)
 
 
 def _scored(rows: str) -> str:
@@ -187,3 +198,48 @@ SELECT risk_level, count(*) AS row_count, count(DISTINCT vehicle_id) AS vehicle_
        {" + ".join(f"count(*) - count({name})" for name in OWNERS)} AS null_cells,
        max(event_timestamp) AS last_timestamp
 FROM ({TRAINING_DATASET}) GROUP BY risk_level"""
+
+
+def _replayed(basis: str, visible: str) -> str:
+    """Common table expressions up to `<basis>`: each request scored on the `visible` sources."""
+    own_points = f"SELECT * REPLACE (request_id AS vehicle_id) FROM {basis}_sensor"
+    matches = "".join(
+        f"""
+{basis}_{view} AS (
+  SELECT * FROM asked JOIN {view}_sources USING (vehicle_id)
+  WHERE {visible} AND event_timestamp BETWEEN requested_at - INTERVAL 168 HOUR AND requested_at
+  QUALIFY rank() OVER (PARTITION BY request_id ORDER BY event_timestamp DESC, uri DESC) = 1),"""
+        for view in VIEW_FEATURES
+    )
+    features = f"""
+SELECT asked.request_id, {FEATURES},
+       {", ".join(f"{view[0]}.event_timestamp AS {view}_timestamp" for view in VIEW_FEATURES)}
+FROM asked LEFT JOIN ({sensor_view(wide_readings(own_points))}) s ON s.vehicle_id = asked.request_id
+LEFT JOIN {basis}_image i USING (request_id) LEFT JOIN {basis}_audio a USING (request_id)"""
+    return f"{matches} {basis} AS ({_scored(features)})"
+
+
+def _written_documents(view: str) -> str:
+    return f"""SELECT {view}.*, {view}_uri AS uri, {utc("written_at")} AS written_at
+               FROM {view} JOIN media_objects ON object_path = 'raw/' || {view}_uri"""
+
+
+_LEAKS = ", ".join(
+    f"""if(request_id IN (SELECT request_id FROM offline_{view} WHERE written_at > requested_at),
+           ['{view}_features'], [])"""
+    for view in VIEW_FEATURES
+)
+
+FEATURE_LEAKAGE_AUDIT = f"""{VIEWS}, asked AS ({REQUEST_TIMES}),
+sensor_sources AS (
+  SELECT vehicle_id, ts, field, {floored("ts", 10)} AS event_timestamp, '' AS uri,
+         max(value) AS value, min(written_at) AS written_at
+  FROM ({POINTS}) WHERE field IN ('speed', 'acceleration', 'obstacle_distance', 'lidar_points')
+  GROUP BY ALL),
+image_sources AS ({_written_documents("image")}), audio_sources AS ({_written_documents("audio")}),
+{_replayed("known", "written_at <= requested_at")}, {_replayed("offline", "true")}
+SELECT request_id, known.sensor_timestamp, known.image_timestamp, known.audio_timestamp,
+       flatten([{_LEAKS}]) AS leaked_views,
+       known.risk_score AS known_score, known.risk_level AS known_level,
+       offline.risk_score AS offline_score, offline.risk_level AS offline_level
+FROM known JOIN offline USING (request_id)"""

@@ -34,9 +34,13 @@ class Workspace:
     def readings(self) -> DataFrame:
         return wide_readings(self.points)
 
+    @cached_property
+    def objects(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "media_objects", spread=True)
+
     @cached_property
     def documents(self) -> DataFrame:
-        return listed_documents(read_table(self.spark, self.data_dir, "media_objects", spread=True))
+        return listed_documents(self.objects)
 
     @cached_property
     def requests(self) -> DataFrame:
