@@ -17,9 +17,11 @@ from kerbstone import flow, plans, teams
 from kerbstone.archives.export import export_files
 from kerbstone.archives.pack import list_archives, pack_folders
 from kerbstone.archives.unpack import ArchiveStore
+from kerbstone.devices.grid import Grid
 from kerbstone.devices.routing import TOPIC_PATTERN
 from kerbstone.features import diagnostics, online, retrieval, risk, serving, training
 from kerbstone.features.build import Build, build_report, build_views
+from kerbstone.features.model_store import ModelStore, train_risk_model
 from kerbstone.features.offline import OfflineStore
 from kerbstone.features.registry import KEY
 from kerbstone.functions.strings import parse_list
@@ -28,14 +30,15 @@ from kerbstone.monitoring import rules
 from kerbstone.monitoring.notifications import messages, notifications
 from kerbstone.monitoring.states import episodes
 from kerbstone.session import get_session
-from kerbstone.sources.exports import write_dataset
+from kerbstone.sources.exports import read_dataset, write_dataset
 from kerbstone.sources.external import Database, read_media_objects, read_zip_uploads
-from kerbstone.sources.files import new_folder_uri
+from kerbstone.sources.files import exists, new_folder_uri
 from kerbstone.sources.inputs import read_table
 from kerbstone.sources.topics import FolderTopic, KafkaTopic, as_device_records, as_vehicle_messages
-from kerbstone.streaming.alerts import AlertStateStream
-from kerbstone.streaming.devices import DeviceRouter
-from kerbstone.streaming.features import SensorFeatureStream
+from kerbstone.streaming.alerts import AlertStateStream, NotificationStream
+from kerbstone.streaming.changelog import ClockedJob
+from kerbstone.streaming.devices import DeviceRouter, LiveDeliveries
+from kerbstone.streaming.features import OnlineStream, SensorFeatureStream
 from kerbstone.streaming.ingest import EventDedup, MediaIngest, SensorIngest
 from kerbstone.streaming.replay import stream_table
 from kerbstone.vehicles.backfill import Backfill, publish_backfill
@@ -44,14 +47,17 @@ from kerbstone.vehicles.readings import only_vehicles, wide_readings
 
 log = logging.getLogger("kerbstone")
 
-# The long-running consumers, by the folder they keep in the store, and the table each one reads.
+# The long-running consumers, by the folder they keep in the store, and the tables each one reads.
 CONSUMERS = {
     "sensors": (SensorIngest, "vehicle_messages"),
     "media": (MediaIngest, "vehicle_messages"),
     "events": (EventDedup, "vehicle_messages"),
     "routing": (DeviceRouter, "device_records"),
+    "deliveries": (LiveDeliveries, "device_records", "subscription_log"),
     "features": (SensorFeatureStream, "sensor_points"),
+    "latest-features": (OnlineStream, "sensor_points", "media_objects"),
     "alerts": (AlertStateStream, "metric_samples"),
+    "notifications": (NotificationStream, "metric_samples"),
 }
 PARAMETER_TYPES = {int: int, datetime: parse_instant}
 
@@ -64,22 +70,38 @@ def _online(spark: SparkSession, args: Namespace) -> online.OnlineStore:
     return online.OnlineStore(spark, f"{args.store}/online")
 
 
+def _models(spark: SparkSession, args: Namespace) -> ModelStore:
+    return ModelStore(spark, f"{args.store}/models")
+
+
+def _stream(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
+    if args.data:
+        return stream_table(spark, args.data, table, args.files_per_batch)
+    if table == "vehicle_messages":
+        return as_vehicle_messages(KafkaTopic(args.kafka, args.topic).records(spark))
+    if table == "device_records":
+        return as_device_records(KafkaTopic(args.kafka, TOPIC_PATTERN, True).records(spark))
+    raise ValueError(f"the {args.consumer} consumer reads files, not Kafka")
+
+
 def consume(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a streaming consumer from where it last stopped."""
-    job_type, table = CONSUMERS[args.consumer]
-    if args.data:
-        stream = stream_table(spark, args.data, table, args.files_per_batch)
-    elif table == "vehicle_messages":
-        stream = as_vehicle_messages(KafkaTopic(args.kafka, args.topic).records(spark))
-    elif table == "device_records":
-        stream = as_device_records(KafkaTopic(args.kafka, TOPIC_PATTERN, True).records(spark))
+    job_type, *tables = CONSUMERS[args.consumer]
+    streams, options = [_stream(spark, args, table) for table in tables], {}
+    if issubclass(job_type, ClockedJob):
+        chosen = rules.load_rules(spark, args.rules) if args.rules else rules.RULES
+        options = {"now": None if args.every else args.now, "rules": chosen}
+    elif job_type is LiveDeliveries and not exists(spark, f"{args.store}/{args.consumer}"):
+        options = {"grid": Grid.fitted(*(read_table(spark, args.data, name) for name in tables))}
+    job = job_type(spark, f"{args.store}/{args.consumer}", **options)
+    if args.every:
+        job.start(job.combine(*streams), args.every).awaitTermination()
+    elif args.input_ends:
+        job.run(job.combine(*streams))
     else:
-        raise ValueError(f"the {args.consumer} consumer reads files, not Kafka")
-    job = job_type(spark, f"{args.store}/{args.consumer}")
-    job.start(stream, args.every).awaitTermination()
-    if args.compact:
-        for folder in job.compact():
-            log.info("no longer needed: %s", folder)
+        job.catch_up(job.combine(*streams))
+    if job_type is OnlineStream:
+        job.publish(_online(spark, args))
     return job.result()
 
 
@@ -121,6 +143,13 @@ def training_set(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def train_model(spark: SparkSession, args: Namespace) -> None:
+    """Learn risk from a written training set, and store the model as a new version."""
+    model = train_risk_model(read_dataset(spark, args.training_set, training.SCHEMA))
+    version = _models(spark, args).save(model)
+    log.info("stored version %d, learnt from %d rows", version, model.training_rows)
+
+
 def materialize(spark: SparkSession, args: Namespace) -> DataFrame:
     """Bring the online table up to an end date."""
     store = _online(spark, args)
@@ -137,12 +166,16 @@ def lookup(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def predict(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Score the current risk of the given vehicles, or of all in the online table."""
+    """Score the given vehicles, or all in the online table, by the rules or by a stored model."""
+    scorer = risk.score_by_rules
+    if args.model:
+        scorer = _models(spark, args).load(None if args.model == "newest" else int(args.model))
     vehicles = parse_list(args.vehicle_ids)
     served = only_vehicles(_online(spark, args).read(), vehicles)
     if vehicles is None:
-        return risk.predict(served, KEY)
-    return serving.predict_vehicles(served, spark.createDataFrame(zip(vehicles), f"{KEY} string"))
+        return risk.predict(served, KEY, scorer=scorer)
+    asked = spark.createDataFrame(zip(vehicles), f"{KEY} string")
+    return serving.predict_vehicles(served, asked, scorer)
 
 
 def status(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -266,9 +299,11 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(consume, data=True, instead="--kafka")
     sub.add_argument("consumer", choices=CONSUMERS)
     sub.add_argument("--topic", default="vehicle-events")
-    sub.add_argument("--every", help="such as '30 seconds'; default: stop when caught up")
     sub.add_argument("--files-per-batch", type=int)
-    sub.add_argument("--compact", action="store_true", help="then rewrite each table in one piece")
+    sub.add_argument("--rules", help="JSON file of alert rules; default: the built-in host alerts")
+    ending = sub.add_mutually_exclusive_group()
+    ending.add_argument("--every", help="such as '30 seconds'; default: stop when caught up")
+    ending.add_argument("--input-ends", action="store_true", help="let what waits fall due")
 
     sub = command(backfill, data=True)
     scope(sub, "--end")
@@ -302,7 +337,10 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(lookup)
     scope(sub)
     sub.add_argument("--features", help="comma-separated, short or as view:feature; default: all")
-    scope(command(predict))
+    sub = command(predict)
+    scope(sub)
+    sub.add_argument("--model", metavar="VERSION", help="a number or 'newest'; default: the rules")
+    command(train_model).add_argument("--training-set", required=True, help="its folder")
     command(status)
     command(events_to_risk, data=True)
 

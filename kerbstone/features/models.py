@@ -53,9 +53,11 @@ def split_by_time(rows: DataFrame, first_test_time: datetime) -> tuple[DataFrame
     return rows.where(~is_test), rows.where(is_test)
 
 
-def fit_score_regressor(training: DataFrame) -> AdditiveModel:
-    """Learn `risk_score`."""
-    return _lasso(training.withColumn("label", F.col("risk_score")), SCORE_PENALTY)
+def fit_score_regressor(
+    training: DataFrame, features: Sequence[str] = FEATURE_NAMES
+) -> AdditiveModel:
+    """Learn `risk_score` from these features."""
+    return _lasso(training.withColumn("label", F.col("risk_score")), SCORE_PENALTY, features)
 
 
 def fit_level_classifier(training: DataFrame) -> AdditiveModel:
@@ -66,7 +68,7 @@ def fit_level_classifier(training: DataFrame) -> AdditiveModel:
     """
     rank = F.array_position(F.lit(list(LEVELS)), F.col("risk_level")) - 1.0
     ranked = training.withColumn("label", rank)
-    rough = _lasso(ranked, SELECTION_PENALTY)
+    rough = _lasso(ranked, SELECTION_PENALTY, FEATURE_NAMES)
     terms, boundaries = list(rough.weights), range(len(LEVELS) - 1)
     if not terms:
         return AdditiveModel({}, [rough.offsets[0] - boundary - 0.5 for boundary in boundaries])
@@ -92,15 +94,16 @@ def predict_level(model: AdditiveModel, rows: DataFrame) -> DataFrame:
     return rows.withColumn("predicted_level", F.lit(list(LEVELS))[F.expr(crossed)])
 
 
-def _lasso(examples: DataFrame, penalty: float) -> AdditiveModel:
+def _lasso(examples: DataFrame, penalty: float, features: Sequence[str]) -> AdditiveModel:
     """Fit `label` in two passes: one for the quantiles, one for the normal equations."""
-    values = [f"if(abs(double({f})) < double('inf'), double({f}), NULL)" for f in FEATURE_NAMES]
+    values = [f"if(abs(double({f})) < double('inf'), double({f}), NULL)" for f in features]
     fractions = ", ".join(f"{step / QUANTILE_STEPS}D" for step in range(1, QUANTILE_STEPS))
     spreads = (f"struct(percentile_approx({v}, array({fractions})), max(abs({v})))" for v in values)
     least, greatest, *spreads = examples.selectExpr("min(label)", "max(label)", *spreads).first()
     if least == greatest:
         return AdditiveModel({}, [least or 0.0])
-    terms = [f"double({view.features[0].name} IS NULL)" for view in VIEWS]
+    witnesses = (view.features[0].name for view in VIEWS)
+    terms = [f"double({name} IS NULL)" for name in witnesses if name in features]
     for value, (cuts, largest) in zip(values, spreads):
         # Scaled to at most 1, no finite value can make the sums of squares overflow.
         terms.append(f"(coalesce({value}, 0) / {largest or 1.0}D)")

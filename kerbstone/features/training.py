@@ -22,6 +22,10 @@ log = logging.getLogger(__name__)
 LABEL_SOURCE = "synthetic_rule_v1"
 DEFAULT_HOURS = 168
 DEFAULT_INTERVAL_MINUTES = 60
+SCHEMA = (
+    f"{KEY} string, {TIME} timestamp, {', '.join(f'{f.name} {f.data_type}' for f in FEATURES)},"
+    " risk_score double, risk_level string, label_source string"
+)
 
 
 class NoTrainingRows(RuntimeError):

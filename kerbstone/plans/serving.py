@@ -8,8 +8,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbstone.features import diagnostics, models, risk, serving, training
+from kerbstone.features import diagnostics, leakage, models, risk, serving, training
 from kerbstone.features.build import Build
+from kerbstone.features.model_store import ModelStore, train_risk_model
 from kerbstone.features.online import materialize, stacked
 from kerbstone.features.registry import FEATURE_NAMES, KEY, SENSOR, TIME, VIEWS
 from kerbstone.flow import FleetStore, events_to_risk
@@ -17,7 +18,7 @@ from kerbstone.functions.times import DAY, HOUR, as_utc, at, within
 from kerbstone.plans import BUSY_VEHICLE_ROWS, NOW, features
 from kerbstone.plans.workspace import Workspace
 from kerbstone.sources.inputs import read_table, table_path
-from kerbstone.sources.scratch import checkpointed, scratch_folder
+from kerbstone.sources.scratch import scratch_folder
 from kerbstone.streaming.features import OnlineStream, RiskAnswers
 from kerbstone.streaming.replay import replay_table, stream_table
 
@@ -67,6 +68,12 @@ def risk_rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("request_id", *risk.point_columns(), "risk_score", "risk_level")
 
 
+def feature_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request replayed on only what was stored by then, and what later knowledge changes."""
+    work = Workspace(spark, data_dir)
+    return leakage.audit_leakage(work.requests, leakage.stored_versions(work.points, work.objects))
+
+
 def risk_predict_batch(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The current risk of every known or requested vehicle."""
     requests = read_table(spark, data_dir, "feature_requests")
@@ -75,7 +82,7 @@ def risk_predict_batch(spark: SparkSession, data_dir: str, now: datetime = NOW)
 
 def risk_predict_stream(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """A stream of prediction requests, scored against the online table."""
-    online = checkpointed(materialize_incremental(spark, data_dir, now))
+    online = materialize_incremental(spark, data_dir, now)
     job = RiskAnswers(spark, scratch_folder(spark, "answers"), online)
     return job.run(stream_table(spark, data_dir, "feature_requests"))
 
@@ -161,3 +168,23 @@ def risk_score_regression(spark: SparkSession, data_dir: str, now: datetime = NO
     past, recent = models.split_by_time(training_dataset(spark, data_dir, now), now - TEST_SPAN)
     predicted = models.predict_score(models.fit_score_regressor(past), recent)
     return predicted.select(KEY, TIME, "risk_score", "predicted_score")
+
+
+def risk_model_serving(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Every vehicle's risk by a model that was trained, stored and loaded, beside the rules'."""
+    work = Workspace(spark, data_dir)
+    store = ModelStore(spark, f"{work.folder}/models")
+    store.save(train_risk_model(_written_training_set(work, "training.parquet", now)))
+    for end in (now - DAY, now):
+        materialize(work.offline, work.online, end)
+    model = store.load()
+    by_rules = serving.predict_vehicles(work.online.read(), work.requests)
+    ruled = by_rules.withColumnRenamed("risk_score", "rule_score")
+    return risk.predict(ruled, KEY, "rule_score", scorer=model).selectExpr(
+        KEY,
+        *model.inputs,
+        "rule_score",
+        "risk_score AS predicted_score",
+        "risk_level AS predicted_level",
+        f"{model.training_rows}L AS training_rows",
+    )

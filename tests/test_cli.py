@@ -50,7 +50,7 @@ def test_a_build_from_an_object_folder_can_use_older_locations(run, store, small
         assert_rows(report.where("built").select("feature_view"), built)
 
 
-def test_from_a_backfill_to_training_and_serving(run, store, small_dir):
+def test_from_a_backfill_to_training_and_serving(run, store, small_dir, tmp_path):
     everything = ["--start", "2026-01-01T00:00:00", "--end", "2027-01-01T00:00:00"]
     run("build-features", "--data", small_dir, *everything, *store)
     run("materialize", "--end", "2026-03-15T00:00:00", *store)
@@ -65,6 +65,12 @@ def test_from_a_backfill_to_training_and_serving(run, store, small_dir):
     assert_rows(run("predict", "--vehicle-ids", "V0000000", *store), run_sql(one, small_dir))
     unknown = [("nobody", 0.0, 100.0, 0.0, 0, False, 0.0, "LOW")]
     assert_rows(run("predict", "--vehicle-ids", "nobody", *store), unknown)
+    examples = str(tmp_path / "examples.csv")
+    assert main(["predict", "--model", "newest", *store]) == 1
+    assert main(["training-set", *store, "--output", examples]) == 0
+    assert main(["train-model", "--training-set", examples, *store]) == 0
+    by_model, by_rules = run("predict", "--model", "0", *store), run("predict", *store)
+    assert_rows(*(scored.drop("risk_score", "risk_level") for scored in (by_model, by_rules)))
     audio = run("history", "--views", "audio_features,unheard_of", *store)
     assert audio.columns == ["vehicle_id", "event_timestamp", "noise_level", "siren_detected"]
     assert run("history", "--views", "unheard_of", *store).isEmpty()
@@ -114,11 +120,20 @@ def test_importing_twice_gives_the_same_snapshot(run, store, small_dir):
 
 
 def test_a_consumer_that_has_caught_up_adds_nothing(run, store, small_dir):
-    for options in ([], ["--compact"], []):
+    for options in ([], ["--input-ends"], []):
         routed = run("consume", "routing", "--data", small_dir, *options, *store)
         assert_rows(routed.drop("topic"), run_sql(devices_sql.DEVICE_ROUTE_STREAM, small_dir))
 
 
+def test_the_notifier_and_the_deliverer_run_as_consumers(run, store, small_dir):
+    for consumer, sql in {
+        "notifications": monitoring_sql.ALERT_NOTIFICATIONS,
+        "deliveries": devices_sql.SUBSCRIPTION_DELIVERY_STREAM,
+    }.items():
+        stored = run("consume", consumer, "--data", small_dir, "--input-ends", *store)
+        assert_rows(stored, run_sql(sql, small_dir))
+
+
 def test_a_folder_of_zip_files_is_unpacked_and_packed_again(run, store, tmp_path):
     (tmp_path / "in").mkdir()
     with zipfile.ZipFile(tmp_path / "in/photos.zip", "w") as archive:

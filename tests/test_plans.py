@@ -29,6 +29,7 @@ NEED_TRAINING_ROWS = {
     "training_export_summary",
     "risk_level_classifier",
     "risk_score_regression",
+    "risk_model_serving",
 }
 
 
@@ -62,7 +63,7 @@ def checked_writes(spark):
 
     frame_type = type(spark.range(0))
     with pytest.MonkeyPatch.context() as patch:
-        for name in ("parquet", "json", "csv"):
+        for name in ("parquet", "json", "csv", "saveAsTable"):
             write = checked(getattr(DataFrameWriter, name), lambda writer: writer._df)
             patch.setattr(DataFrameWriter, name, write)
         patch.setattr(frame_type, "checkpoint", checked(frame_type.checkpoint, lambda rows: rows))
