@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.llm import frames
+from kerbstone.llm.best_fit import pack_best_fit
 from kerbstone.llm.bottom_k import Resemblance
+from kerbstone.llm.collocations import PhraseRule, top_collocations
 from kerbstone.llm.exact_search import exact_top_k, quantized
+from kerbstone.llm.fill_in_middle import Infilling, fill_in_middle, restored
 from kerbstone.llm.language_id import identify_languages, train_language_models
 from kerbstone.llm.licenses import scan_licenses
 from kerbstone.llm.mixing import Recipe, mix_plan
@@ -38,6 +41,9 @@ URL_RULES = (
 NEIGHBOUR_RELAXATION = 6.0
 NEIGHBOUR_RECALL = 0.95
 
+PHRASES = PhraseRule(max_words=3, min_count=10, nested_percent=50)
+INFILLING = Infilling(seed=7, percent=100, spm_percent=50, unit="line")
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with all the columns that it has. Documents are spread over the cores if need be."""
@@ -51,6 +57,12 @@ def word_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     return Vocabulary.from_file(path, end_id=1, by_word=True)
 
 
+def byte_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    """The byte-level BPE vocabulary in this folder, or in the one that `TOKENIZER_DIR` names."""
+    path = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return Vocabulary.from_file(path, end_id=0)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words repeat 50 of an earlier one, and a digest of the rest."""
     cleaned = remove_repeated_passages(_texts(spark, data_dir), min_words=50)
@@ -117,6 +129,29 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _held_out(), "score", "predicted")
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 strongest phrases of two or three words."""
+    return top_collocations(read_corpus_table(spark, data_dir, "documents"), 2000, PHRASES)
+
+
+def infilled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for infilling, with digests of that and of the way back."""
+    return fill_in_middle(_texts(spark, data_dir), INFILLING).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored("text", "form", INFILLING), 256).alias("restored_sha256"),
+    )
+
+
+def best_fit_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies in sequences of 2048 tokens, when only longer ones are cut."""
+    return pack_best_fit(_texts(spark, data_dir), byte_vocabulary()).pieces.drop("ids")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 

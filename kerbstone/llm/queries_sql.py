@@ -60,3 +60,57 @@ reached AS (
 SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(other_id) AS component_id,
        doc_id = min(other_id) AS kept
 FROM sets JOIN reached USING (doc_id) GROUP BY doc_id"""
+
+PHRASE_COLLOCATIONS = r"""
+WITH pieces AS (
+  SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+  FROM documents),
+counts AS (
+  SELECT lang, words, count(*) AS f FROM (
+    SELECT lang, unnest(flatten(
+      [[words[i:i + more] FOR i IN range(1, len(words) - more + 1)] FOR more IN [0, 1, 2]])) words
+    FROM pieces)
+  GROUP BY ALL),
+candidates AS (SELECT * FROM counts WHERE len(words) > 1 AND f >= 10),
+nested AS (
+  SELECT lang, unnest([words[1:2], words[2:3]]) AS words, f FROM candidates WHERE len(words) = 3),
+cuts AS (
+  SELECT lang, words, f AS a, unnest(range(1, len(words))) AS k FROM candidates c
+  ANTI JOIN nested ON nested.lang = c.lang AND nested.words = c.words AND 2 * nested.f >= c.f),
+scored AS (
+  SELECT cuts.lang, array_to_string(cuts.words, ' ') AS phrase, a, head.f AS l, rest.f AS r,
+         (1000000::HUGEINT * a * a // (l::HUGEINT * r))::BIGINT AS score
+  FROM cuts
+  JOIN counts head ON head.lang = cuts.lang AND head.words = cuts.words[:k]
+  JOIN counts rest ON rest.lang = cuts.lang AND rest.words = cuts.words[k + 1:]
+  QUALIFY row_number() OVER (PARTITION BY cuts.lang, phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored
+JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000"""
+
+INFILLED_TEXTS = r"""
+WITH drawn AS (
+  SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[^\n]*\n|[^\n]+') AS units,
+         [('0x' || sha256('7:' || doc_id)[8 * i + 1:8 * i + 8])::BIGINT FOR i IN range(4)] AS h
+  FROM documents),
+cut AS (
+  SELECT *, len(units) AS n, list_sort([h[1] % (n + 1), h[2] % (n + 1)]) AS ends,
+         CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') THEN 'plain'
+              WHEN h[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form
+  FROM drawn),
+parts AS (
+  SELECT *, coalesce(array_to_string(units[:ends[1]], ''), '') AS head,
+         coalesce(array_to_string(units[ends[1] + 1:ends[2]], ''), '') AS middle,
+         coalesce(array_to_string(units[ends[2] + 1:], ''), '') AS tail
+  FROM cut)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(head)) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM parts"""

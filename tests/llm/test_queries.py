@@ -26,7 +26,10 @@ def share(rows, condition: str) -> float:
     return rows.selectExpr(f"avg(int({condition}))").first()[0]
 
 
-@pytest.mark.parametrize("name", ["substring_dedup", "exact_search", "near_duplicates"])
+@pytest.mark.parametrize(
+    "name",
+    ["substring_dedup", "exact_search", "near_duplicates", "phrase_collocations", "infilled_texts"],
+)
 def test_against_sql(spark, sample_dir, name):
     found = getattr(queries, name)(spark, sample_dir).toArrow()
     expected = run_sql(getattr(queries_sql, name.upper()), sample_dir)
@@ -88,6 +91,18 @@ def test_piece_checksums(spark, small_dir):
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])
 
 
+def test_best_fit_checksums_and_waste(spark, sample_dir):
+    tokenizer = Tokenizer.from_str(queries.byte_vocabulary().definition)
+    docs = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()
+    encoded = tokenizer.encode_batch(docs["text"], add_special_tokens=False)
+    ids = {doc: np.array([*own.ids, 0], "<u4") for doc, own in zip(docs["doc_id"], encoded)}
+    pieces = queries.best_fit_pieces(spark, sample_dir).collect()
+    assert sum(piece.length for piece in pieces) == (total := sum(map(len, ids.values())))
+    assert len({piece.sequence_id for piece in pieces}) < 1.005 * total / 2048
+    for piece in pieces:
+        assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])
+
+
 @pytest.mark.parametrize("query", [queries.source_mix, queries.license_scan])
 def test_built_in_operators_run_no_python(spark, small_dir, monkeypatch, query):
     steps, write = [], DataFrameWriter.parquet
