@@ -38,11 +38,13 @@ def exact_top_k(
 
 
 def quantized(embedding: Column | str, scale: int = 256) -> Column:
-    """Each component as floor(scale * x); null where that is not a finite 64-bit integer."""
+    """Each component as floor(scale * x); null if it isn't finite, an error beyond 64 bits."""
 
     def step(component: Column) -> Column:
         scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled)).when(
+            F.abs(component) < np.inf, F.raise_error("a component is too large to be quantized")
+        )
 
     return F.transform(embedding, step)
 
@@ -76,7 +78,8 @@ def search_by_segments(points: np.ndarray, probes: np.ndarray, best: Best) -> No
             rows = np.arange(start, stop)
             alive = np.ones((len(asking), len(rows)), bool)
             for probe_level, point_level in levels:
-                bar = best.bar(asking) - margins[asking]
+                is_full = best.rows[asking, -1] >= 0
+                bar = np.where(is_full, best.bar(asking) - margins[asking], -np.inf)
                 alive &= probe_level[asking] @ point_level[rows].T >= bar[:, None]
                 hopeful, wanted = alive.any(axis=1), alive.any(axis=0)
                 asking, rows, alive = asking[hopeful], rows[wanted], alive[hopeful][:, wanted]

@@ -23,6 +23,9 @@ LEAST_SHARD_ROWS = 256
 
 PAIRS_AT_ONCE = 1 << 13
 
+# An integer score that reaches this, either way, stands for one that doesn't fit 64 bits.
+TOO_LARGE = 2**63 - 1
+
 
 class Best:
     """Each query's `k` best rows so far, best first and ties to the earlier row.
@@ -60,7 +63,12 @@ def inner_products(left: np.ndarray, right: np.ndarray, *pairs: np.ndarray) -> n
     products = np.empty(len(pairs[0]), left.dtype)
     for start in range(0, len(products), PAIRS_AT_ONCE):
         some = slice(start, start + PAIRS_AT_ONCE)
-        products[some] = (left[pairs[0][some]] * right[pairs[1][some]]).sum(axis=1)
+        ones, others = left[pairs[0][some]], right[pairs[1][some]]
+        products[some] = (ones * others).sum(axis=1)
+        if left.dtype.kind == "i":
+            for row in np.flatnonzero(np.abs(ones * others.astype(float)).sum(axis=1) > 2.0**62):
+                exact = math.sumprod(ones[row].tolist(), others[row].tolist())
+                products[start + row] = max(min(exact, TOO_LARGE), -TOO_LARGE)
     return products
 
 
@@ -72,8 +80,9 @@ def search_shards(
     Both inputs have `vec_id` and `embedding`, and a query never finds its own id. Ties go to the
     smaller id. If both hold integers, so do the scores, and otherwise doubles. Shorter vectors are
     padded with zeros. Of rows that share an id, the least vector counts. A row takes no part if its
-    id, its vector or a component is null, or if its squared length doesn't fit the scores' type,
-    as with infinite or NaN components.
+    id, its vector or a component is null, infinite or NaN. No rows give no hits, and other columns
+    are ignored. Rather than leave out a finite vector, the search fails if a hit's score doesn't
+    fit 64 bits, or a vector of doubles is longer than 1e150.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -123,7 +132,9 @@ def search_shards(
         .applyInArrow(search_cell, f"query_id long, vec_id long, score {number}")
     )
     ranked = first_per_key(hits, ["query_id"], ["-score", "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    fits = f"abs(score) < {TOO_LARGE}" if number == "long" else "true"
+    score = f"if({fits}, score, raise_error('a score of query ' || query_id || ' is too large'))"
+    return ranked.selectExpr("query_id", "rank", "vec_id", f"{score} AS score")
 
 
 def recall(found: DataFrame, truth: DataFrame) -> float:
@@ -134,13 +145,15 @@ def recall(found: DataFrame, truth: DataFrame) -> float:
 
 
 def _usable(rows: DataFrame, number: str, asks: bool) -> DataFrame:
-    largest = "9.2e18d" if number == "long" else "1e300d"
     return rows.selectExpr(
         "bigint(vec_id) AS vec_id",
         f"CAST(embedding AS array<{number}>) AS embedding",
         f"{asks} AS asks",
     ).where(
-        f"vec_id IS NOT NULL AND aggregate(embedding, 0d, (s, x) -> s + double(x) * x) < {largest}"
+        """CASE WHEN vec_id IS NULL THEN false
+                WHEN aggregate(embedding, 0d, (s, x) -> s + double(x) * x) < 1e300d THEN true
+                WHEN forall(embedding, x -> abs(x) < double('inf'))
+                  THEN raise_error('vector ' || vec_id || ' is too large') END"""
     )
 
 

@@ -77,10 +77,20 @@ def test_smooth_vectors_are_mostly_ruled_out_by_their_bounds(monkeypatch):
 
 
 def test_quantizing_rounds_down_and_refuses_what_no_integer_holds(spark):
-    rows = frame(spark, DOUBLES, [(1, [0.999, -0.001, 1e30, math.nan, -math.inf, None]), (2, None)])
-    assert_rows(
-        rows.select(quantized("embedding")), [([255, -1, None, None, None, None],), (None,)]
-    )
+    rows = frame(spark, DOUBLES, [(1, [0.999, -0.001, math.nan, -math.inf, None]), (2, None)])
+    assert_rows(rows.select(quantized("embedding")), [([255, -1, None, None, None],), (None,)])
+    with pytest.raises(Exception, match="too large"):
+        frame(spark, DOUBLES, [(1, [1e30])]).select(quantized("embedding")).collect()
+
+
+def test_large_vectors_take_part_and_only_a_hit_that_overflows_is_an_error(spark):
+    vectors = list(enumerate([[256, 4], [256 * 20_000_000, 0], [2**56, 1 - 2**62], [-(2**62), 0]]))
+    rows = frame(spark, INTEGERS, vectors)
+    assert_rows(exact_top_k(rows, rows.where("vec_id = 0"), 2), best_by_brute_force(vectors, 9, 2))
+    huge = frame(spark, DOUBLES, [(0, [1e200]), (1, [1.0])])
+    for table in (rows, huge):
+        with pytest.raises(Exception, match="too large"):
+            exact_top_k(table, table.where("vec_id = 0"), 3).collect()
 
 
 @pytest.mark.parametrize("width", [2, 24])
