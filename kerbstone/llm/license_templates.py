@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 
@@ -15,12 +16,17 @@ class License:
 
 
 def _notices(*titles: str) -> tuple[str, ...]:
-    openings = ("Licensed under", "Released under", "This work is licensed under")
-    return tuple(f"{opening} {title}." for title in titles for opening in openings)
+    openings = ["Licensed", "Released", "Distributed"]
+    openings += [f"This {subject} is licensed" for subject in ("work", "project", "software")]
+    return tuple(f"{opening} under {title}." for title in titles for opening in openings)
+
+
+def _listed(name: str, kind: str, *passages: str) -> License:
+    return License(name, kind, (*passages, f"SPDX-License-Identifier: {name}"))
 
 
 def _permissive(name: str, title: str, *passages: str) -> License:
-    return License(name, "permissive", (*passages, *_notices(f"the {title}")))
+    return _listed(name, "permissive", *passages, *_notices(f"the {title}"))
 
 
 def _gnu(name: str, title: str, version: str, *sentences: str) -> License:
@@ -30,12 +36,14 @@ def _gnu(name: str, title: str, version: str, *sentences: str) -> License:
         f" version {version} of the License, or (at your option) any later version."
     )
     notices = _notices(f"the GNU {title} Public License, version {version}")
-    return License(name, "copyleft", (header, *sentences, *notices))
+    tags = (f"SPDX-License-Identifier: {name}-{ending}" for ending in ("only", "or-later"))
+    return _listed(name, "copyleft", header, *sentences, *notices, *tags)
 
 
-def _creative_commons(terms: str, title: str, kind: str) -> License:
-    notices = _notices(f"CC {terms} 4.0", f"a Creative Commons {title} 4.0 International License")
-    return License(f"CC-{terms}-4.0", kind, notices)
+def _creative_commons(terms: str, title: str, kind: str) -> Iterator[License]:
+    for version, reach in (("2.0", "Generic"), ("3.0", "Unported"), ("4.0", "International")):
+        titles = f"CC {terms} {version}", f"a Creative Commons {title} {version} {reach} License"
+        yield _listed(f"CC-{terms}-{version}", kind, *_notices(*titles))
 
 
 # The passages are quoted from the public texts of the licences.
@@ -98,6 +106,24 @@ notice appear in all copies."""
 
 MPL_HEADER = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
 
+MPL_TERMS = """All distribution of Covered Software in Source Code Form, including any Modifications
+that You create or to which You contribute, must be under the terms of this License."""
+
+GPL_2_SCOPE = """This General Public License applies to most of the Free Software Foundation's
+software and to any other program whose authors commit to using it."""
+
+GPL_3_OPENING = """By contrast, the GNU General Public License is intended to guarantee your freedom
+to share and change all versions of a program--to make sure it remains free software for all its
+users."""
+
+AGPL_3_OPENING = """The GNU Affero General Public License is a free, copyleft license for software
+and other kinds of works, specifically designed to ensure cooperation with the community in the case
+of network server software."""
+
+LGPL_2_SCOPE = """This license, the Lesser General Public License, applies to some specially
+designated software packages--typically libraries--of the Free Software Foundation and other authors
+who decide to use it."""
+
 LGPL_3_OPENING = """This version of the GNU Lesser General Public License incorporates the terms and
 conditions of version 3 of the GNU General Public License, supplemented by the additional
 permissions listed below."""
@@ -110,6 +136,10 @@ purposes, including without limitation commercial purposes."""
 
 UNLICENSE_OPENING = "This is free and unencumbered software released into the public domain."
 
+ALL_RIGHTS_RESERVED = License(
+    "LicenseRef-All-Rights-Reserved", "restricted", ("All rights reserved.",)
+)
+
 LICENSES = (
     _permissive("MIT", "MIT License", MIT_GRANT, MIT_TEXT),
     _permissive("Apache-2.0", "Apache License, Version 2.0", APACHE_HEADER, APACHE_GRANT),
@@ -118,19 +148,21 @@ LICENSES = (
         "BSD-3-Clause", "BSD 3-Clause License", BSD_THIRD_CLAUSE, BSD_NO_ENDORSEMENT, BSD_3_TEXT
     ),
     _permissive("ISC", "ISC License", ISC_GRANT),
-    License("Unlicense", "public-domain", (UNLICENSE_OPENING,)),
-    License("CC0-1.0", "public-domain", (CC0_PURPOSE, *_notices("CC0 1.0 Universal"))),
-    License("MPL-2.0", "copyleft", (MPL_HEADER, *_notices("the Mozilla Public License 2.0"))),
-    _gnu("GPL-2.0", "General", "2"),
-    _gnu("GPL-3.0", "General", "3"),
-    _gnu("LGPL-2.1", "Lesser General", "2.1"),
+    _listed("Unlicense", "public-domain", UNLICENSE_OPENING),
+    _listed("CC0-1.0", "public-domain", CC0_PURPOSE, *_notices("CC0 1.0 Universal")),
+    _listed(
+        "MPL-2.0", "copyleft", MPL_HEADER, MPL_TERMS, *_notices("the Mozilla Public License 2.0")
+    ),
+    _gnu("GPL-2.0", "General", "2", GPL_2_SCOPE),
+    _gnu("GPL-3.0", "General", "3", GPL_3_OPENING),
+    _gnu("LGPL-2.1", "Lesser General", "2.1", LGPL_2_SCOPE),
     _gnu("LGPL-3.0", "Lesser General", "3", LGPL_3_OPENING),
-    _gnu("AGPL-3.0", "Affero General", "3"),
-    _creative_commons("BY", "Attribution", "permissive"),
-    _creative_commons("BY-SA", "Attribution-ShareAlike", "copyleft"),
-    _creative_commons("BY-ND", "Attribution-NoDerivatives", "restricted"),
-    _creative_commons("BY-NC", "Attribution-NonCommercial", "restricted"),
-    _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "restricted"),
-    _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "restricted"),
-    License("LicenseRef-All-Rights-Reserved", "restricted", ("All rights reserved.",)),
+    _gnu("AGPL-3.0", "Affero General", "3", AGPL_3_OPENING),
+    *_creative_commons("BY", "Attribution", "permissive"),
+    *_creative_commons("BY-SA", "Attribution-ShareAlike", "copyleft"),
+    *_creative_commons("BY-ND", "Attribution-NoDerivatives", "restricted"),
+    *_creative_commons("BY-NC", "Attribution-NonCommercial", "restricted"),
+    *_creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "restricted"),
+    *_creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "restricted"),
+    ALL_RIGHTS_RESERVED,
 )

@@ -3,6 +3,9 @@
 A notice is mostly a small part of its document, so each sentence, line and paragraph is compared
 with the templates, as is the whole text. Two sets of sizes a and b reach a coefficient of at most
 2 min(a, b) / (a + b), which rules out most templates, and for most long passages all of them.
+
+One word can turn a notice around while hardly moving the coefficient. A match that would free a
+text for use is therefore `uncertain` if its passage has a hedge that the template lacks.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.llm.license_templates import LICENSES, License
+from kerbstone.llm.license_templates import ALL_RIGHTS_RESERVED, LICENSES, License
 
 THRESHOLD = 0.8
 
@@ -29,6 +32,26 @@ PARAGRAPH_END = r"(?>\R)[^\p{L}\p{N}\v]*+(?>\R)"
 # A line break may or may not end a sentence, so both readings are tried.
 BREAKS = (f"{SENTENCE_END}|{LINE_END}", f"{SENTENCE_END}|{PARAGRAPH_END}", LINE_END, PARAGRAPH_END)
 
+# In a text that speaks of rights at all, each clause of a sentence is tried too.
+ABOUT_RIGHTS = r"(?i)licen[cs]|rights\s"
+CLAUSE_END = r"[,;()|]|\s[-–—]+\s"
+
+SPELLINGS = {
+    "licenc": "licens",
+    "non-commercial": "noncommercial",
+    "share alike": "sharealike",
+    "noderivs": "noderivatives",
+    "no derivative works": "noderivatives",
+}
+
+# Words that deny or narrow a grant; the "t" is that of "isn't".
+HEDGES = """
+    not no never t cannot except unless only formerly previously revoked
+    noncommercial nc noderivatives nd sharealike sa proprietary
+""".split()
+FREE_KINDS = ("permissive", "public-domain")
+UNCERTAIN = "uncertain"
+
 
 def license_matches(
     docs: DataFrame, licenses: Sequence[License] = LICENSES, threshold: float = THRESHOLD
@@ -36,7 +59,7 @@ def license_matches(
     """`doc_id`, `license`, `kind`, `dice` and `shared_bigrams` for each passage that matches.
 
     A passage gets only its best template: by coefficient, then by shared bigrams, then by the
-    licence's name. Case, punctuation, spacing and the spelling "licence" don't matter. A passage
+    licence's name. Case, punctuation, spacing and the other `SPELLINGS` don't matter. A passage
     of fewer than two words, and so a null or empty text, matches nothing. One that is repeated
     under the same id counts once.
     """
@@ -45,18 +68,21 @@ def license_matches(
     templates = _templates(docs.sparkSession, licenses)
     largest = templates.agg(F.max("template_size")).first()[0] or 0
     size, template_size = F.col("size"), F.col("template_size")
-    passages = F.concat(*(F.split("text", pattern) for pattern in BREAKS), F.array("text"))
     entries = (
-        docs.select("doc_id", F.explode(F.array_distinct(passages)).alias("text"))
-        .select("doc_id", F.xxhash64("text").alias("passage"), F.inline(_bigram_set("text")))
+        _passages(docs)
+        .withColumn("passage", F.xxhash64("text", "around"))
+        .select("doc_id", "passage", "around", F.inline(_bigram_set("text")))
         .where(_dice(F.lit(largest), size + largest) >= threshold)
-        .select("doc_id", "passage", "size", F.explode("bigrams").alias("bigram"))
+        .selectExpr("doc_id", "passage", "size", "hedges | around AS hedges", "bigrams")
+        .withColumn("bigram", F.explode("bigrams"))
     )
     index = templates.select("*", F.explode("bigrams").alias("bigram")).drop("bigrams")
+    is_hedged = F.col("kind").isin(*FREE_KINDS) & F.expr("hedges & ~template_hedges <> 0")
     match = F.struct("license", "kind", "dice", "shared_bigrams")
     return (
         entries.join(F.broadcast(index), "bigram")
         .where(_dice(F.least(size, template_size), size + template_size) >= threshold)
+        .withColumn("kind", F.when(is_hedged, UNCERTAIN).otherwise(F.col("kind")))
         .groupBy("doc_id", "passage", "size", "template", "template_size", "license", "kind")
         .agg(F.count_distinct("bigram").alias("shared_bigrams"))
         .withColumn("dice", _dice(F.col("shared_bigrams"), size + template_size))
@@ -74,17 +100,46 @@ def scan_licenses(
 
     The best match shares the most bigrams, so a licence's own terms outweigh the short formulas and
     the clauses that it has in common with others. Without a match the three are null and the list
-    is empty. Rows that share an id, or have none, count as one document.
+    is empty. A free licence is `uncertain` beside a hedged match, or beside a restricted licence
+    other than the customary "all rights reserved". Rows that share an id, or have none, count as
+    one document. Texts of any length are read whole, other columns are ignored, and no rows give
+    no rows.
     """
     ids = docs.select("doc_id")
     weightiest = F.when(F.col("dice") > 0, _highest("shared_bigrams", "dice"))
     best = F.min_by(F.struct("license", "kind", "dice"), weightiest)
+    doubt = F.col("kind").isin(UNCERTAIN, "restricted") & (
+        F.col("license") != ALL_RIGHTS_RESERVED.name
+    )
+    in_doubt = F.col("best.kind").isin(*FREE_KINDS) & F.col("doubted")
+    kind = F.when(in_doubt, UNCERTAIN).otherwise(F.col("best.kind")).alias("kind")
     return (
         license_matches(docs, licenses, threshold)
         .unionByName(ids, allowMissingColumns=True)
         .groupBy("doc_id")
-        .agg(best.alias("best"), F.sort_array(F.collect_set("license")).alias("licenses"))
-        .select("doc_id", "best.*", "licenses")
+        .agg(
+            best.alias("best"),
+            F.bool_or(doubt).alias("doubted"),
+            F.sort_array(F.collect_set("license")).alias("licenses"),
+        )
+        .select("doc_id", "best.license", kind, "best.dice", "licenses")
+    )
+
+
+def _passages(docs: DataFrame) -> DataFrame:
+    """Each passage's `text`, and for a clause the hedges of the sentence `around` it."""
+    wholes = F.concat(*(F.split("text", pattern) for pattern in BREAKS), F.array("text"))
+    sentences = F.when(F.col("text").rlike(ABOUT_RIGHTS), F.split("text", BREAKS[0]))
+    clauses = (
+        docs.select("doc_id", F.explode(sentences).alias("sentence"))
+        .where(F.col("sentence").rlike(ABOUT_RIGHTS))
+        .select("doc_id", F.inline(_bigram_set("sentence")), "sentence")
+        .select("doc_id", F.explode(F.split("sentence", CLAUSE_END)).alias("text"), "hedges")
+    )
+    return (
+        docs.select("doc_id", F.explode(F.array_distinct(wholes)).alias("text"), F.lit(0))
+        .union(clauses)
+        .toDF("doc_id", "text", "around")
     )
 
 
@@ -105,26 +160,34 @@ def _templates(spark: SparkSession, licenses: Sequence[License]) -> DataFrame:
         .select(
             "license", "kind", F.xxhash64("text").alias("template"), F.inline(_bigram_set("text"))
         )
-        .withColumnRenamed("size", "template_size")
+        .withColumnsRenamed({"size": "template_size", "hedges": "template_hedges"})
     )
 
 
 def _bigram_set(text: str) -> Column:
-    """One struct in an array: the distinct `bigrams` of the normalised text as hashes, and `size`.
+    """One struct in an array: the normalised text's distinct `bigrams`, `size`, and `hedges`.
 
-    Unpacking it keeps later filters from being pushed down, where they would compute it again.
+    Bigrams are hashes, and hedges bits. Unpacking the array keeps later filters from being pushed
+    down, where they would compute it again.
     """
-    spelled = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    spelled = F.lower(text)
+    for spelling, usual in SPELLINGS.items():
+        spelled = F.replace(spelled, F.lit(spelling), F.lit(usual))
     words = F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]+"), 0)
 
-    def bigrams(words: Column) -> Column:
+    def with_hedge(bits: Column, word: Column) -> Column:
+        return bits + F.pow(2, F.array_position(F.lit(HEDGES), word)).cast("int")
+
+    def described(words: Column) -> Column:
         count = F.greatest(F.size(words) - 1, F.lit(0))
         pairs = F.slice(words, 1, count), F.slice(words, 2, count)
-        return F.array_distinct(F.zip_with(*pairs, lambda one, other: F.xxhash64(one, other)))
+        bigrams = F.array_distinct(F.zip_with(*pairs, lambda one, other: F.xxhash64(one, other)))
+        hedges = F.aggregate(F.array_intersect(words, F.lit(HEDGES)), F.lit(0), with_hedge)
+        return F.struct(bigrams.alias("bigrams"), hedges.alias("hedges"))
 
     return F.transform(
-        F.transform(F.array(words), bigrams),
-        lambda found: F.struct(found.alias("bigrams"), F.size(found).alias("size")),
+        F.transform(F.array(words), described),
+        lambda found: found.withField("size", F.size(found["bigrams"])),
     )
 
 

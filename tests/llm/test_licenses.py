@@ -38,7 +38,7 @@ def test_every_template_is_recognised_as_its_own_licence(spark):
 def test_reworded_wrapped_and_several_licences(spark):
     commented = "\r\n".join(f" * {line.upper()}" for line in MIT_GRANT.splitlines())
     docs = [
-        (1, "Text.\nReleased under the MIT Licence, sadly\nMore text."),
+        (1, "Text.\nReleased under the MIT Licence sadly\nMore text."),
         (2, f"Copyright someone\r\n \r\n{commented}"),
         (3, f"All rights reserved.\n\n{BSD_GRANT}\n\n{BSD_THIRD_CLAUSE}"),
         (4, "They were released under the terms of a driving license."),
@@ -57,6 +57,30 @@ def test_reworded_wrapped_and_several_licences(spark):
     )
 
 
+def test_no_restricted_or_denied_notice_passes_for_free(spark):
+    commons = "This work is licensed under a Creative Commons Attribution{} License."
+    reserved = "LicenseRef-All-Rights-Reserved", "restricted"
+    cases = {
+        commons.format("-NoDerivs 4.0 International"): ("CC-BY-ND-4.0", "restricted"),
+        commons.format("-Non-Commercial 4.0 International"): ("CC-BY-NC-4.0", "restricted"),
+        commons.format("-NonCommercial 3.0 Unported"): ("CC-BY-NC-3.0", "restricted"),
+        commons.format(" 4.0 International NC"): ("CC-BY-4.0", "uncertain"),
+        "This work is not licensed under the MIT License.": ("MIT", "uncertain"),
+        "It isn't, of course, licensed under the MIT License.": ("MIT", "uncertain"),
+        f"{MIT_TEXT}\n\nLicensed under CC BY-NC 4.0.": ("MIT", "uncertain"),
+        "This project is licensed under the MIT License - see the LICENSE file for details.": (
+            "MIT",
+            "permissive",
+        ),
+        "// SPDX-License-Identifier: MIT\nint main;": ("MIT", "permissive"),
+        "# SPDX-License-Identifier: GPL-3.0-or-later": ("GPL-3.0", "copyleft"),
+        "Copyright 2020 Example Inc, all rights reserved": reserved,
+    }
+    found = scan_licenses(frame(spark, TEXTS, list(enumerate(cases))))
+    expected = [(number, *verdict) for number, verdict in enumerate(cases.values())]
+    assert_rows(found.select("doc_id", "license", "kind"), expected)
+
+
 def wrapped(text: str) -> str:
     return textwrap.fill(" ".join(text.split()), 50)
 
