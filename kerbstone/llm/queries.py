@@ -92,9 +92,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed or blocked, and by which rule if any."""
+    """Whether each page's URL is allowed or blocked, and by which rule if any.
+
+    The model learns from the folder's table `url_labels`, or without one from the starter table.
+    """
+    if files.exists(spark, table_path(data_dir, "url_labels")):
+        examples = read_corpus_table(spark, data_dir, "url_labels")
+    else:
+        examples = starter_examples(spark)
     pages = read_corpus_table(spark, data_dir, "pages")
-    judged = judge_urls(pages, train_url_model(starter_examples(spark)), URL_RULES)
+    judged = judge_urls(pages, train_url_model(examples), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 

@@ -1,7 +1,8 @@
 """A small labelled table to start a URL model from, until a team has reviewed URLs of its own.
 
 The URLs are made up, on the domains reserved for examples. Wanted and unwanted sites get the same
-subdomains, endings and paths, so that a model learns nothing from those.
+subdomains, endings and plain paths, so that a model learns nothing from those. Other paths name
+their topic, and can make a page unwanted on any site.
 """
 
 from __future__ import annotations
@@ -36,9 +37,9 @@ PATHS = ("/", "/en/{}", "/de/{}/", "/fr/{}.html", "/es/{}", "/page/{}", "/index.
 
 
 def starter_examples(spark: SparkSession) -> DataFrame:
-    """About two thousand rows of `url` and `blocked`.
+    """About three thousand rows of `url` and `blocked`, with the `site`'s main word.
 
-    Half are harmless sites with meaningless names, so an unfamiliar name is no reason to block.
+    Half of the sites are harmless and have meaningless names, so a new name is no reason to block.
     """
     random, letters = Random(0), "".join(WANTED_WORDS)
     meaningless = ["".join(random.choices(letters, k=random.randint(4, 9))) for _ in range(90)]
@@ -47,6 +48,11 @@ def starter_examples(spark: SparkSession) -> DataFrame:
         for word, subdomain, ending in product(words, SUBDOMAINS, ENDINGS):
             other, path = random.choice(words), random.choice(PATHS).format(random.randrange(10**5))
             site = random.choice((word, f"{word}-{other}", f"{other}-{word}", f"{other}{word}"))
-            url = f"https://{subdomain}{site}.example.{ending}{path}"
-            rows.append({"url": url, "blocked": blocked})
+            host = f"https://{subdomain}{site}.example.{ending}"
+            rows.append({"url": host + path, "blocked": blocked, "site": word})
+            if not blocked:
+                topics = random.choice((UNWANTED_WORDS, WANTED_WORDS, meaningless))
+                path = random.choice("/-").join(random.sample(topics, 3))
+                is_unwanted = topics is UNWANTED_WORDS
+                rows.append({"url": f"{host}/{path}", "blocked": is_unwanted, "site": word})
     return spark.createDataFrame(pa.Table.from_pylist(rows))

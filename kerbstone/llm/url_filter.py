@@ -103,7 +103,8 @@ def judge_urls(
 
     Of the rules that fit, the longest in host and path together decides, or the first given among
     equals; `rule` is its host and path. Without one, `rule` is null and a score above `threshold`
-    blocks. A null or malformed URL has an empty host and path, and is scored as such.
+    blocks. A null or malformed URL has an empty host and path, and is scored as such. A URL of
+    any length counts whole, no rows give no rows, and a column with a result's name is replaced.
     """
     score = F.arrow_udf(lambda hosts, paths: pa.array(model.block_chances(hosts, paths)), "double")
     by_length = sorted(rules, key=lambda rule: -len(rule.host + rule.path))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
-from kerbstone.llm.queries import URL_RULES
+from kerbstone.llm.queries import URL_RULES, url_verdicts
 from kerbstone.llm.url_examples import starter_examples
 from kerbstone.llm.url_filter import Rule, judge_urls, train_url_model
 from tests.llm.corpus import with_clashing_columns
@@ -76,6 +77,40 @@ def test_a_word_can_count_in_the_path_and_not_in_the_host(spark):
     assert_rows(judged.select("url", "verdict"), list(zip(urls, ["block", "allow"])))
 
 
+def test_a_path_decides_on_sites_that_were_held_out(spark, model):
+    examples, held_out = starter_examples(spark), "crc32(binary(site)) % 3 = 1"
+    by_topic = examples.where(held_out).where(r"url RLIKE '[a-z]/[a-z]+[/-][a-z]+[/-][a-z]+$'")
+    judged = judge_urls(by_topic, train_url_model(examples.where(f"NOT {held_out}")))
+    assert judged.selectExpr("avg(int(blocked = (verdict = 'block')))").first()[0] > 0.95
+    urls = [f"https://news.example.org/{path}" for path in ("casino/porn/viagra", "world/europe")]
+    judged = judge_urls(pages(spark, urls), model)
+    assert_rows(judged.select("url", "verdict"), list(zip(urls, ["block", "allow"])))
+
+
+def test_a_labelled_table_is_fitted_as_newtons_method_would_on_unhashed_grams(spark, tmp_path):
+    parts = [(f"{site}.test", path) for site in ("shop", "shoe", "wiki") for path in ("/a", "/b")]
+    labels, urls = np.array([1, 1, 1, 0, 0, 0]), [f"http://{host}{path}" for host, path in parts]
+    features = []
+    for own in parts:
+        features.append({"bias": 1.0})
+        for part, text in enumerate(f"<{text}>" for text in own):
+            grams = {text[at : at + n] for n in (3, 4, 5) for at in range(len(text) - n + 1)}
+            features[-1] |= {(part, gram): len(grams) ** -0.5 for gram in grams}
+    names = list({name for row in features for name in row})
+    x = np.array([[row.get(name, 0) for name in names] for row in features])
+    weights, penalty = np.zeros(len(names)), np.diag([1e-4 * (name != "bias") for name in names])
+    for _ in range(30):
+        chances = 1 / (1 + np.exp(-x @ weights))
+        curvature = x.T * (chances * (1 - chances)) @ x / 6 + penalty
+        weights -= np.linalg.solve(curvature, x.T @ (chances - labels) / 6 + penalty @ weights)
+    rows = list(zip(range(6), urls, map(bool, labels)))
+    for name in ("url_labels", "pages"):
+        table = frame(spark, "page_id long, url string, blocked boolean", rows)
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    judged = sorted(url_verdicts(spark, str(tmp_path)).collect())
+    assert [row.block_score for row in judged] == pytest.approx(chances, abs=0.003)
+
+
 def test_empty_tables(spark, model):
     assert judge_urls(pages(spark, []), model, URL_RULES).isEmpty()
     untrained = train_url_model(frame(spark, "url string, blocked boolean", []))
