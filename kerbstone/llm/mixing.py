@@ -53,13 +53,18 @@ def mix_plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     Sizes count the words of `text`; `taken` is `copies` times `size`. A null or blank text has size
     0 and gets no copy. A null `source` is a source like any other. Repeated rows, and rows with a
-    null or repeated id, each count. The plan depends on neither row order nor partitioning.
+    null or repeated id, each count. The plan depends on neither row order nor partitioning. Texts
+    of any length count whole, other columns are ignored, and no rows give no rows.
     """
     return _plan(docs.select("doc_id", "source", "text"), recipe).drop("fingerprint")
 
 
 def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """The rows of `docs`, unchanged, each as often as `mix_plan` says."""
+    """The rows of `docs`, unchanged, each as often as `mix_plan` says.
+
+    Every copy has a place of its own in a seeded random order, so that packing them as they come
+    doesn't put a document's repeats into one sequence.
+    """
     key = ["id_hash", "fingerprint"]
     copies = frames.stored(
         _plan(docs, recipe)
@@ -73,7 +78,9 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     wanted = frames.one_per_key(rows, key).join(copies, key)
     if not copies.where(f"copies > {COPIES_PER_SHARE}").isEmpty():
         wanted = _in_shares(wanted)
-    return wanted.selectExpr("row", "explode(sequence(1, copies))").select("row.*")
+    numbered = wanted.selectExpr("row", "fingerprint", "explode(sequence(1, copies)) AS copy")
+    place = F.expr(f"xxhash64({recipe.seed}L, fingerprint, copy)")
+    return numbered.sortWithinPartitions(place).select("row.*")
 
 
 def _in_shares(wanted: DataFrame) -> DataFrame:
@@ -81,7 +88,7 @@ def _in_shares(wanted: DataFrame) -> DataFrame:
     return (
         wanted.selectExpr("*", f"explode(sequence(0, copies - 1, {COPIES_PER_SHARE})) AS made")
         .repartition(tasks, "fingerprint", "made")
-        .selectExpr("row", f"least(copies - made, {COPIES_PER_SHARE}) AS copies")
+        .selectExpr("row", "fingerprint", f"least(copies - made, {COPIES_PER_SHARE}) AS copies")
     )
 
 

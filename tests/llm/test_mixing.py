@@ -1,11 +1,12 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import pytest
 
-from kerbstone.llm.mixing import Recipe, mix, mix_plan
+from kerbstone.llm.mixing import ONE_COPY, Recipe, mix, mix_plan
 from tests.llm.corpus import BLANK_TEXTS, with_clashing_columns
 from tests.support import assert_rows, frame
 
@@ -52,6 +53,24 @@ def test_each_source_comes_within_one_document_of_its_target(spark, many_partiti
     assert not mix_plan(rearranged, Recipe((5, 2, 1), 1.1, 2, seed=1)).exceptAll(plan).isEmpty()
 
 
+def test_copies_are_the_boundaries_that_a_walk_along_each_source_crosses(spark, many_partitions):
+    random = Random(2)
+    docs = sized([(random.choice("abc"), size) for size in random.sample(range(1, 400), 200)])
+    offset = f"pmod(xxhash64(0L, '+' || source), {ONE_COPY}) / {ONE_COPY} AS offset"
+    plan = mix_plan(frame(spark, SOURCED, docs), Recipe((5, 2, 1), 1.3)).selectExpr("*", offset)
+    reached = {}
+    for row in sorted(plan.collect(), key=lambda row: row.size):
+        before = reached.get(row.source, row.offset)
+        reached[row.source] = before + row.target / row.source_size
+        assert row.copies == int(reached[row.source]) - int(before)
+
+
+def test_repeats_do_not_follow_their_original(spark):
+    docs = frame(spark, SOURCED, sized([("web", 3)] * 500))
+    order = [row.doc_id for row in mix(docs, Recipe([1], budget=2)).collect()]
+    assert len(order) == 1000 and sum(one == other for one, other in pairwise(order)) < 20
+
+
 def test_odd_rows_are_emitted_as_planned(spark):
     docs = [(n, "a", text) for n, text in enumerate(BLANK_TEXTS)]
     docs += [(7, "a", "x y")] * 5 + [(7, "b", "z"), (None, None, "q r s"), (8, "b", "w " * 300_000)]
