@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)`, works on all that the one before it kept, and returns a
-DataFrame: the last the packed pieces, all others the columns of the documents.
+DataFrame: the last the packed pieces, all others the columns of the documents. Every stage takes
+texts of any length whole and gives no rows for no rows. All but the last pass extra columns on
+unchanged, whatever their names.
 """
 
 from __future__ import annotations
@@ -16,21 +18,32 @@ from kerbstone.llm.near_dedup import drop_near_duplicates
 from kerbstone.llm.packing import pack
 from kerbstone.llm.queries import MIX, read_corpus_table, word_vocabulary
 from kerbstone.llm.substring_dedup import remove_repeated_passages
+from kerbstone.sources import files
+from kerbstone.sources.folders import finished_runs, write_run
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or fit none of the languages that `lang` names."""
+    """Drop texts that are null, have no letter, or fit none of the languages that `lang` names.
+
+    Rows without a `lang` or an id are judged like the others, and repeated rows alike.
+    """
     guessed = identify_languages(_wrapped(docs), train_language_models(docs))
     return _unwrapped(guessed.where("NOT rejected"), F.col("others"))
 
 
 def keep_one_per_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id among texts linked by 80% of their five-word shingles, and that once."""
+    """Keep the least id among texts linked by 80% of their five-word shingles, and that once.
+
+    Null and blank texts are linked with nothing, and rows without an id stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut runs of 50 words that a smaller id holds; a document that loses all its words goes."""
+    """Cut runs of 50 words that a smaller id holds; a document that loses all its words goes.
+
+    Null and blank texts stay as they are, and so do rows without an id.
+    """
     cleaned = remove_repeated_passages(_wrapped(docs)).where("n_removed = 0 OR n_removed < n_words")
     others = F.col("others")
     if "n_chars" in docs.columns:
@@ -40,12 +53,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until the sources have their weights; copies keep their id."""
+    """Leave out or repeat documents until the sources have their weights; copies keep their id.
+
+    Copies are scattered among the other rows. A null source is a source of its own, repeated rows
+    each count, and null and blank texts go.
+    """
     return mix(docs, MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and cut the stream into sequences of 2048 tokens."""
+    """Tokenize every row and cut the stream into sequences of 2048 tokens.
+
+    A null or blank text is just its end token. Null and repeated ids are packed like any other.
+    """
     return pack(docs, word_vocabulary())
 
 
@@ -58,14 +78,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the `documents` in a data folder; no documents give no pieces.
 
-    Each stage's result is written as Parquet to the shared folder and read back for the next.
+    Each stage's result is written as Parquet to the shared folder and read back for the next. With
+    an `output` folder the results stay there, and a run that was cut off resumes after the last
+    stage that it finished; other documents need another folder.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = frames.stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if output is None:
+            docs = frames.stored(stage(spark, docs, sf_dir))
+            continue
+        done = finished_runs(spark, folder := f"{output}/{name}")
+        result = done[-1] if done else write_run(stage(spark, docs, sf_dir), folder)
+        docs = spark.read.parquet(files.literal(result))
     return docs
 
 
