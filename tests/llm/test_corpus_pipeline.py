@@ -80,6 +80,20 @@ def test_bytes_that_are_not_utf_8_stop_no_stage(spark, documents, tmp_path):
     assert ids(corpus_pipeline.run(spark, str(tmp_path)).collect()) >= {3, 4, 5}
 
 
+def test_a_run_with_an_output_folder_resumes_after_its_last_stage(
+    spark, documents, tmp_path, monkeypatch
+):
+    def run(first, second):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+        return corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "output"))
+
+    pq.write_table(arrow_table(DOCUMENTS, documents[:5]), tmp_path / "documents.parquet")
+    with pytest.raises(ZeroDivisionError):
+        run(lambda _, docs, __: docs.where("doc_id > 0"), lambda *_: 1 / 0)
+    resumed = run(lambda *_: 1 / 0, lambda _, docs, __: docs.where("doc_id < 3"))
+    assert ids(resumed.collect()) == {1, 2}
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     pq.write_table(arrow_table(DOCUMENTS, []), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
