@@ -21,8 +21,8 @@ from kerbstone.llm import frames, suffix_sort
 from kerbstone.operators.ordering import first_per_key
 from kerbstone.operators.skew import salted_join
 
-BUCKET_SUFFIXES = 250_000
-BUCKETS_PER_TASK = 8
+BUCKET_SUFFIXES = 1_000_000
+BUCKETS_PER_TASK = 2
 # A leading phrase is crowded beyond this share of a bucket. Only so many are sent to the tasks;
 # any others are still counted in full, just in a bucket that is larger than the rest.
 CROWDED_SHARE = 0.25

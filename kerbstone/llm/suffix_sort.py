@@ -27,14 +27,15 @@ BREAKS = b".,;:!?\n\v\f\r"
 
 TEXT_AT_ONCE = 4 << 20
 SUFFIXES_AT_ONCE = 1 << 20
-SORTED_AT_ONCE = 4 << 20
+SORTED_AT_ONCE = 8 << 20
 
 # The census names a leading phrase wherever it starts more than one suffix in so many.
 NOTABLE = 4096
 
 CENSUS = "lang string, prefix long, suffixes long"
-# A packet holds suffixes that were routed by their first `lead` words, and how often each occurs.
-PACKETS = "bucket int, lang string, lead int, text string, weights binary"
+# A packet holds suffixes and how often each occurs. Each is led by a label with its language and
+# its lead, the number of words by which it was routed. Label and words all end in a space.
+PACKETS = "bucket int, text string, weights binary"
 COUNTS = "lang string, phrase string, length int, count long"
 
 
@@ -89,25 +90,24 @@ def count_phrases(
 ) -> Iterator[pa.RecordBatch]:
     """The phrases that occur `least` times or more, from packets sorted by bucket."""
     for packets, _ in whole_groups(batches, ["bucket"], SORTED_AT_ONCE):
-        data, edges = flat_bytes(packets["weights"])
-        sizes, langs = np.diff(edges) // 4, packets["lang"].dictionary_encode()
-        text, _ = flat_bytes(packets["text"])
+        text, weights = (flat_bytes(packets[name])[0] for name in ("text", "weights"))
         words = pc.split_pattern(binaries(text, np.array([0, len(text)])), " ").flatten()
         words = words.dictionary_encode()
-        ids, leads = words.indices.to_numpy(), packets["lead"].to_numpy()
-        # Language and lead come first, as one negative key, so that only their suffixes meet.
-        kinds = -(langs.indices.to_numpy() * depth + leads)
-        keys = np.column_stack((np.repeat(kinds, sizes), ids[:-1].reshape(-1, depth)))
-        rows, lengths, counts = frequent_prefixes(keys, data.view("<i4"), least, end=ids[-1])
-        packet = np.searchsorted(edges // 4, rows, "right") - 1
+        ids = words.indices.to_numpy()
+        keys = ids[:-1].reshape(-1, depth + 1)
+        rows, lengths, counts = frequent_prefixes(keys, weights.view("<i4"), least, end=ids[-1])
+        labels, kinds = np.unique(keys[rows, 0], return_inverse=True)
+        labels = [label.split(b":") for label in words.dictionary.take(labels).to_pylist()]
+        langs = pa.array([bytes.fromhex(lang.decode()) for lang, _ in labels], pa.string())
+        leads = np.array([int(lead) for _, lead in labels])
         for length in range(1, depth + 1):
             # A phrase shorter than the lead is only partly in this bucket.
-            own = (lengths == length + 1) & (leads[packet] <= length)
+            own = (lengths == length + 1) & (leads[kinds] <= length)
             parts = [words.dictionary.take(column) for column in keys[rows[own], 1 : length + 1].T]
             phrases = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary()))
             yield pa.record_batch(
                 {
-                    "lang": packets["lang"].take(packet[own]),
+                    "lang": langs.take(kinds[own]),
                     "phrase": phrases.cast(pa.string()),
                     "length": np.full(len(phrases), length, np.int32),
                     "count": counts[own],
@@ -191,28 +191,28 @@ def _census(langs: pa.Array, prefixes, counts) -> pa.RecordBatch:
 
 
 def _entries(found: Suffixes, places: np.ndarray, lead: int, width: int, buckets: int) -> tuple:
-    """Bucket, language, lead, words and weight of the distinct suffixes, cut to `width` words."""
+    """The distinct suffixes, cut to `width` words: their buckets, labels and words, and weights."""
     places, weights = _distinct(found.codes[width - 1], places)
-    words = np.column_stack([word[places] * (n < width) for n, word in enumerate(found.words)])
+    first_label = len(found.dictionary) + (lead - 1) * len(found.langs.dictionary)
+    words = (word[places] * (number < width) for number, word in enumerate(found.words))
+    keys = np.column_stack((first_label + found.langs.indices.to_numpy()[places], *words))
     bucket = (found.hashes[lead - 1][places] % buckets).astype(np.min_scalar_type(buckets))
-    lang = found.langs.indices.to_numpy()[places]
-    lang = lang.astype(np.min_scalar_type(len(found.langs.dictionary)))
-    return bucket, lang, np.full(len(places), lead, np.uint16), words, weights.astype("<i4")
+    return bucket, keys, weights.astype("<i4")
 
 
 def _packets(found: Suffixes, *entries: np.ndarray) -> pa.RecordBatch:
-    order = np.lexsort(entries[:3])
-    bucket, lang, lead, words, weights = (column.take(order, axis=0) for column in entries)
-    bounds = run_bounds(bucket, lang, lead)
+    order = np.argsort(entries[0], kind="stable")
+    bucket, keys, weights = (column.take(order, axis=0) for column in entries)
+    langs = [lang.encode().hex() for lang in found.langs.dictionary.to_pylist()]
+    labels = [f"{lang}:{lead + 1}" for lead in range(len(found.words)) for lang in langs]
+    names = pa.concat_arrays([found.dictionary, pa.array(labels, pa.large_string())])
     nothing, space = pa.array(["", " "], pa.large_string())
-    spaced = pc.binary_join_element_wise(found.dictionary, nothing, space)
-    text, edges = flat_bytes(spaced.take(words.ravel()))
+    text, edges = flat_bytes(pc.binary_join_element_wise(names, nothing, space).take(keys.ravel()))
+    bounds = run_bounds(bucket)
     return pa.record_batch(
         {
             "bucket": bucket[bounds[:-1]].astype(np.int32),
-            "lang": found.langs.dictionary.take(lang[bounds[:-1]]),
-            "lead": lead[bounds[:-1]].astype(np.int32),
-            "text": binaries(text, edges[bounds * words.shape[1]]).cast(pa.string()),
+            "text": binaries(text, edges[bounds * keys.shape[1]]).cast(pa.string()),
             "weights": binaries(weights, bounds).cast(pa.binary()),
         }
     )
