@@ -3,45 +3,61 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Sequence
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from kerbstone.llm.arrays import bounds_of
+from kerbstone.llm.arrays import bounds_of, ranges
 from kerbstone.llm.batches import binaries, flat_bytes
 from kerbstone.llm.tokens import Encoder, Vocabulary
 
 # The kinds of bytes that decide where a text can be cut; all others are of kind 0.
-LETTER, STOP, SPACE = 1, 2, 3
+LETTER, MARK, SPACE = 1, 2, 3
 _KINDS = bytes(
-    LETTER * byte.isalpha() + STOP * (byte in b".,;:!?") + SPACE * byte.isspace()
+    LETTER * byte.isalpha() + MARK * (byte in b"!\"#$%&'()*+,-./:;=?@") + SPACE * byte.isspace()
     for byte in (bytes([value]) for value in range(256))
 )
 
+# Latin and Cyrillic letters, perhaps after a space.
+PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+")
+DIVIDER = "\x01"
+
 
 def encoder_for(vocabulary: Vocabulary) -> Encoder:
     """The fastest encoder that is sure to give the tokenizer's own ids."""
     definition = json.loads(vocabulary.definition)
-    split = definition["pre_tokenizer"] or {}
+    split, model = definition["pre_tokenizer"] or {}, definition["model"]
     is_usual = (
         (split.get("type"), split.get("use_regex"), split.get("add_prefix_space"))
         == ("ByteLevel", True, False)
         and not definition["normalizer"]
+        and model["type"] == "BPE"
+        and {name for name, setting in model.items() if setting} == {"type", "vocab", "merges"}
         and all(_is_out_of_the_way(token) for token in definition["added_tokens"])
     )
     return ByteLevelEncoder(vocabulary) if is_usual else Encoder(vocabulary)
 
 
 class ByteLevelEncoder(Encoder):
-    """Cuts texts only where the tokenizer would, and encodes each distinct stretch once."""
+    """Cuts texts only where the tokenizer would, and encodes each distinct stretch once.
+
+    Most stretches are one plain word, which the tokenizer would not split. Those go straight to its
+    merges, many in one string, with a character between them that takes part in no merge.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__(vocabulary)
         self.by_word = True
-        names = self.tokenizer.get_vocab()
-        self.token_bytes = np.zeros(max(names.values()) + 1, np.int64)
-        self.token_bytes[list(names.values())] = list(map(len, names))
+        self.merger = Tokenizer(self.tokenizer.model)
+        self.merger.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.divider = self._ids(DIVIDER)
+        name = self.tokenizer.id_to_token(self.divider[0]) if self.divider else ""
+        self.can_divide = [known for known in self.tokenizer.get_vocab() if name in known] == [name]
 
     def _word_by_word(self, texts: pa.Array):
         data, bounds = flat_bytes(texts)
@@ -53,31 +69,44 @@ class ByteLevelEncoder(Encoder):
         yield np.arange(len(texts)), ids.view("<u4"), edges[np.searchsorted(cuts, bounds)] // 4
 
     def _together(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Words are joined where they could be cut again; their tokens' bytes tell them apart."""
-        data, bounds = flat_bytes(pa.array(words, pa.large_string()))
-        joined = binaries(data, bounds[~_safe_cuts(data)[bounds]]).view(pa.large_string())
-        (found,) = self.tokenizer.encode_batch_fast(
-            [joined.to_pylist()], is_pretokenized=True, add_special_tokens=False
+        if not self.can_divide or DIVIDER in "".join(words):
+            return self._one_by_one(words)
+        is_plain = np.array([bool(PLAIN_WORD.fullmatch(word)) for word in words], bool)
+        others = [part for word in compress(words, ~is_plain) for part in (word, DIVIDER)]
+        found = self.merger.encode_batch_fast([DIVIDER.join([*compress(words, is_plain), ""])])
+        found += self.tokenizer.encode_batch_fast(
+            [others], is_pretokenized=True, add_special_tokens=False
         )
-        ids = np.array(found.ids, "<u4")
-        return ids, np.searchsorted(bounds_of(self.token_bytes[ids]), bounds)
+        ids = np.array(found[0].ids + found[1].ids, "<u4")
+        ends = np.flatnonzero(ids == self.divider[0])
+        places = np.argsort(np.argsort(~is_plain, kind="stable"))
+        counts = np.diff(ends, prepend=-1)[places] - 1
+        return ids[ranges(ends[places] - counts, counts)], bounds_of(counts)
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """For each gap between bytes, and both ends, whether a cut there is sure to change no token.
+    """For each gap between bytes, and both ends, whether to cut there; the cuts change no token.
 
-    The usual byte-level split ends a word between a letter and a stop, and between either and
-    white space, whatever lies further away.
+    The usual byte-level split ends a word between a letter and a mark, and between either and
+    white space. The white space just before a letter is split from any before it, and from the
+    letter too unless it is a blank.
     """
-    kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
+    kinds = np.frombuffer(bytearray(data).translate(_KINDS), np.uint8)
+    # From À to ſ, all but the signs for times and divided by are letters.
+    latin = np.flatnonzero(data[:-1] - np.uint8(0xC3) < 3)
+    latin = latin[data[latin + 1] & 0xDF != 0x97]
+    kinds[latin] = kinds[latin + 1] = LETTER
     before, after = kinds[:-1], kinds[1:]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (before == LETTER) & (after >= STOP) | (before == STOP) & (after == SPACE)
+    is_cut[1:-1] = (before == LETTER) & (after >= MARK) | (before == MARK) & (after == SPACE)
+    leads = (before == SPACE) & (after == LETTER)
+    is_cut[:-2] |= leads
+    is_cut[1:-1] |= leads & (data[:-1] != ord(" "))
     return is_cut
 
 
 def _is_out_of_the_way(token: dict) -> bool:
-    """Whether an added token neither holds a cut nor looks at what stands beside it."""
-    content = np.frombuffer(token["content"].encode(), np.uint8)
+    """Whether an added token neither causes a cut nor looks at what stands beside it."""
+    content = np.frombuffer(f"\n{token['content']}a".encode(), np.uint8)
     looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
-    return token["content"].isascii() and not looks_around and not _safe_cuts(content).any()
+    return not looks_around and not _safe_cuts(content).any()
