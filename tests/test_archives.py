@@ -160,8 +160,9 @@ def test_names_overwriting_and_quarantine(spark, tmp_path):
 def test_new_names_cannot_meet_uploaded_ones(spark, tmp_path):
     names = ["d.x/a.txt", "d.x/a~2.txt", "d.x/a~~2.txt", "d.x/a", "d.x/a~", ".rc", "d.x/a~.txt"] * 3
     store = ArchiveStore(spark, str(tmp_path))
+    archive = zipped(*((name, b"%d" % number) for number, name in enumerate(names)))
     for _ in range(2):
-        store.unpack(uploads(spark, zipped(*((n, b"%d" % i) for i, n in enumerate(names)))))
+        store.unpack(uploads(spark, archive))
     stored = dict(
         rows_of(store.with_content(store.keep_duplicates()).select("stored_path", "content"))
     )
