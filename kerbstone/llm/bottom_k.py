@@ -6,6 +6,7 @@ See Broder, "On the resemblance and containment of documents" (1997).
 from __future__ import annotations
 
 import math
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -15,13 +16,25 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from kerbstone.llm.arrays import RunHashes, bounds_of, owners_of, ranges, run_bounds, scramble, sums
+from kerbstone.llm.arrays import (
+    RunHashes,
+    bounds_of,
+    owners_of,
+    portions,
+    ranges,
+    run_bounds,
+    scramble,
+    sums,
+)
 from kerbstone.llm.batches import hash_strings, small_batches, split_words, whole_groups
 
 SKETCHES = "doc_id long, version long, n_shingles long, set_a long, set_b long, sketch array<long>"
 CELL = ["leader", "cell"]
 LINKS = "node long, root long"
 
+ESTIMATE_STEPS = 8
+MATRIX_ENTRIES = 1 << 22
+
 
 @dataclass(frozen=True)
 class Resemblance:
@@ -109,19 +122,22 @@ def link_cells(batches: Iterator[pa.RecordBatch], rule: Resemblance) -> Iterator
 def _merge_labels(sets: _Sets, labels: np.ndarray, blocks: np.ndarray) -> None:
     """Give linked documents their least label. Those that already share one are not compared."""
     second_block = int(np.searchsorted(blocks, blocks[-1]))
-    for one in range(second_block or len(labels) - 1):
-        start = second_block or one + 1
-        others = start + np.flatnonzero(labels[start:] != labels[one])
-        for passing in (sets.of_fitting_size, sets.estimated_alike, sets.exactly_alike):
-            if len(others):
-                others = others[passing(one, others)]
-        if len(others):
-            linked = np.append(labels[others], labels[one])
+    ones, others = np.arange(second_block or len(labels)), np.arange(second_block, len(labels))
+    alike = (labels[ones, None] != labels[others]) & (ones[:, None] < others)
+    for passing in (sets.of_fitting_size, sets.estimated_alike, sets.exactly_alike):
+        if not alike.any():
+            return
+        alike &= passing(ones, others)
+        down, across = alike.any(axis=1), alike.any(axis=0)
+        ones, others, alike = ones[down], others[across], alike[down][:, across]
+    for one, partners in zip(ones, alike, strict=True):
+        linked = np.append(labels[others[partners]], labels[one])
+        if linked.min() < linked.max():
             labels[np.isin(labels, linked)] = linked.min()
 
 
 class _Sets:
-    """The shingle sets of a cell, with three ever stricter tests of one set against others."""
+    """The shingle sets of a cell, with three ever stricter tests of some sets against others."""
 
     def __init__(
         self,
@@ -135,31 +151,47 @@ class _Sets:
         self.ratio, self.sketch_size, self.least_matches = ratio, sketch_size, least_matches
         self.retained = np.minimum(self.sizes, sketch_size)
 
-    def of_fitting_size(self, one: int, others: np.ndarray) -> np.ndarray:
-        pair = self.sizes[one], self.sizes[others]
-        return self._reaches(np.minimum(*pair), np.maximum(*pair))
-
-    def estimated_alike(self, one: int, others: np.ndarray) -> np.ndarray:
-        """The least values of two sketches are the sketch of the union: count those in both."""
-        shared, own_before, edges = self._look_up(one, others, self.retained)
-        counts = np.diff(edges)
-        unshared = bounds_of(~shared)
-        place_in_union = own_before + unshared[:-1] - np.repeat(unshared[edges[:-1]], counts)
-        matches = sums(shared & (place_in_union < self.sketch_size), edges)
-        union = self.retained[one] + np.diff(unshared[edges])
-        is_sample = union >= self.sketch_size
-        return np.where(is_sample, matches >= self.least_matches, self._reaches(matches, union))
-
-    def exactly_alike(self, one: int, others: np.ndarray) -> np.ndarray:
-        shared, _, edges = self._look_up(one, others, self.sizes)
-        both = sums(shared, edges)
-        return self._reaches(both, self.sizes[one] + self.sizes[others] - both)
-
-    def _look_up(self, one: int, others: np.ndarray, counts: np.ndarray):
-        own = self.hashes[self.starts[one] : self.starts[one] + counts[one]]
-        theirs = self.hashes[ranges(self.starts[others], counts[others])]
-        places = np.searchsorted(own, theirs)
-        return own.take(places, mode="clip") == theirs, places, bounds_of(counts[others])
+    def of_fitting_size(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        own, theirs = self.sizes[ones, None], self.sizes[others]
+        return self._reaches(own, theirs) & self._reaches(theirs, own)
+
+    def estimated_alike(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The least values of two sketches are the sketch of their union.
+
+        Going up through it, a pair is out once its unshared values leave no room for enough others.
+        """
+        alike, spare = True, self.sketch_size - self.least_matches
+        for shared, unshared in self._overlaps(ones, others, self.retained):
+            alike &= (shared >= self.least_matches) | (unshared <= spare)
+        return alike
+
+    def exactly_alike(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        ((shared, unshared),) = deque(self._overlaps(ones, others, self.sizes, steps=1), maxlen=1)
+        return self._reaches(shared.astype(np.int64), shared.astype(np.int64) + unshared)
+
+    def _overlaps(
+        self, ones: np.ndarray, others: np.ndarray, counts: np.ndarray, steps: int = ESTIMATE_STEPS
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For every pair, how many of each set's `counts` least values are in both, and in one.
+
+        The values are taken in ascending order, and the totals given after each of `steps` or more
+        portions. A portion's inverted lists form a matrix whose product counts all overlaps.
+        """
+        members = np.union1d(ones, others)
+        down, across = np.searchsorted(members, ones), np.searchsorted(members, others)
+        values = self.hashes[ranges(self.starts[members], counts[members])]
+        order = np.argsort(values)
+        holders, lists = owners_of(bounds_of(counts[members]))[order], run_bounds(values[order])
+        is_shared, shared = np.diff(lists) > 1, np.zeros((len(ones), len(others)), np.int32)
+        at_once = min(is_shared.sum() // steps + 1, MATRIX_ENTRIES // len(members))
+        for first, stop in portions(is_shared, at_once):
+            own = first + np.flatnonzero(is_shared[first:stop])
+            lengths = lists[own + 1] - lists[own]
+            holds = np.zeros((len(members), len(own)), np.float32)
+            holds[holders[ranges(lists[own], lengths)], owners_of(bounds_of(lengths))] = 1
+            shared += (holds[down] @ holds[across].T).astype(np.int32)
+            seen = np.bincount(holders[: lists[stop]], minlength=len(members)).astype(np.int32)
+            yield shared, seen[down, None] + seen[across] - 2 * shared
 
     def _reaches(self, part: np.ndarray, whole: np.ndarray) -> np.ndarray:
         return part * self.ratio[1] >= whole * self.ratio[0]

@@ -9,7 +9,8 @@
 4. Neighbourhoods are compared in blocks of bounded size: the union sketch estimates, the full sets
    confirm, and only a spanning forest of the links leaves the task.
 5. In a neighbourhood of several blocks, most documents are now connected through the leader. Only
-   the strays are still compared with the other blocks.
+   the strays are still compared with the other blocks, and two documents whose largest
+   neighbourhood, their *home*, is the same are compared only there.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ SHORT_LIST = 8
 
 BLOCK_DOCUMENTS = 128
 BLOCK_SHINGLES = 200_000
+# A stray's text travels once per block that it meets, so those blocks are so much larger.
+STRAY_BLOCKS = 6
 
 IDENTITY = ["doc_id", "version"]
 
@@ -42,7 +45,8 @@ def near_duplicate_classes(
     Words are separated by ASCII white space, and A-Z count as lower case. A text with fewer words
     than a shingle is one shingle; a null text or one without words has none and is linked with
     nothing. Rows without an id are left out. Rows that share an id are one document, judged by the
-    text whose hash, given as `version`, is least. `block_documents` never changes the result.
+    text whose hash, given as `version`, is least. Texts of any length count whole, other columns
+    are ignored, and no rows give no rows. `block_documents` never changes the result.
     """
     texts = frames.versioned(docs).dropna(subset="doc_id")
     with frames.intermediates(docs) as store:
@@ -166,21 +170,32 @@ def _roots(candidates: DataFrame, rule: Resemblance, store: frames.Store) -> Dat
 
 
 def _stray_cells(crowds: DataFrame, roots: DataFrame, store: frames.Store) -> DataFrame:
-    """Each block of documents outside their neighbourhood's largest class, with every block."""
+    """Each block of documents outside their neighbourhood's core, with every block.
+
+    The core is the largest group that needs no comparing here: one class, or guests of one home.
+    """
+    homes = crowds.groupBy("doc_id").agg(F.expr("max(struct(blocks, leader)).leader AS home"))
     labelled = store(
-        crowds.join(roots, F.col("doc_id") == F.col("node"), "left").selectExpr(
-            "leader", "doc_id", "load", "text", "coalesce(root, doc_id) AS label"
-        )
+        crowds.join(homes, "doc_id")
+        .join(roots, F.col("doc_id") == F.col("node"), "left")
+        .selectExpr("leader", "doc_id", "load", "text", "home", "coalesce(root, doc_id) AS label")
+    )
+    groups = (
+        labelled.selectExpr("leader", "load", "stack(2, false, label, true, home) AS (guests, id)")
+        .where("NOT (guests AND id = leader)")
+        .groupBy("leader", "guests", "id")
+        .agg(F.sum("load").alias("load"))
     )
-    classes = labelled.groupBy("leader", "label").agg(F.sum("load").alias("load"))
-    layout = classes.groupBy("leader").agg(
-        F.max(F.struct("load", "label")).label.alias("core"),
-        _blocks(F.sum("load") - F.max("load")).alias("strays"),
-        _blocks(F.max("load")).alias("cores"),
+    whole = F.sum(F.when(~F.col("guests"), F.col("load")))
+    layout = groups.groupBy("leader").agg(
+        F.max(F.struct("load", "guests", "id")).alias("core"),
+        _blocks((whole - F.max("load")) / STRAY_BLOCKS).alias("strays"),
+        _blocks(F.max("load") / STRAY_BLOCKS).alias("cores"),
     )
+    in_core = "if(core.guests, home, label) = core.id"
     return (
         salted_join(labelled, layout.where("strays > 0"), ["leader"], ["doc_id"])
-        .selectExpr("*", "label = core AS in_core", "xxhash64(doc_id) AS draw")
+        .selectExpr("*", f"{in_core} AS in_core", "xxhash64(doc_id) AS draw")
         .selectExpr("*", "if(in_core, strays + pmod(draw, cores), pmod(draw, strays)) AS block")
         .selectExpr("*", "explode(sequence(0, strays + if(in_core, 0, cores) - 1)) AS other")
         .selectExpr(

@@ -68,6 +68,19 @@ def test_a_family_that_holds_a_third_of_all_rows(spark, many_partitions, width,
     assert_rows(found, similarity_classes(docs, width))
 
 
+def test_links_planted_in_a_family_of_form_letters(spark, many_partitions):
+    random = Random(6)
+    letters = [
+        [f"field{n}-{random.randrange(8)}" if n % 6 == 0 else f"word{n}" for n in range(300)]
+        for _ in range(400)
+    ]
+    planted = [edited(random, letter, random.randrange(12, 22)) for letter in letters[:60]]
+    docs = shuffled_ids(random, letters + planted)
+    expected = similarity_classes(docs, 2)
+    assert 10 < sum(not kept for *_, kept in expected) < 50
+    assert_rows(classes(spark, docs, Resemblance(2), 16), expected)
+
+
 def test_another_threshold_and_sketch_size(spark):
     random = Random(3)
     docs = shuffled_ids(random, [some_words(random, random.randrange(60), 90) for _ in range(120)])
