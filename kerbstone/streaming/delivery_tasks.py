@@ -58,10 +58,10 @@ class Deliverer(TimelineProcessor):
     ) -> Iterator[pd.DataFrame]:
         arrived, moves = [], []
         for at, record_id, name, payload, user_id, was_until, until in tuples(rows, len(key)):
-            if user_id is None:
-                arrived.append((at, record_id, name, payload))
-            else:
+            if isinstance(user_id, str):
                 moves.append((was_until, until, at, user_id))
+            else:
+                arrived.append((at, record_id, name, payload))
         messages, watching = self.timeline("messages", self.block), self.timeline("ends", DAY)
         if moves:
             watching.change(

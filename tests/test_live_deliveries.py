@@ -82,6 +82,11 @@ def test_changes_take_effect_in_a_running_job_and_late_ones_correct_it(spark, tm
     finally:
         query.stop()
     assert LiveDeliveries(spark, job.path).grid == job.grid
+    passed_on = []
+    follower = job.changes().writeStream.trigger(availableNow=True)
+    follower.foreachBatch(lambda rows, _: passed_on.extend(rows.collect()))
+    follower.start().awaitTermination()
+    assert [row.record_id for row in passed_on if row.delta < 0] == [4]
 
 
 def test_a_fitted_grid_spreads_a_hot_device_over_several_tasks(spark, many_partitions):
