@@ -49,6 +49,7 @@ def subscription_delivery_stream(spark: SparkSession, data_dir: str) -> DataFram
     tables = "device_records", "subscription_log"
     grid = Grid.fitted(*(read_table(spark, data_dir, name) for name in tables))
     job = LiveDeliveries(spark, scratch_folder(spark, "deliveries"), grid)
+    job.sized_for(data_dir, "device_records")
     return job.run(job.combine(*(replay_table(spark, data_dir, name) for name in tables)))
 
 

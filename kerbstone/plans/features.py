@@ -45,12 +45,14 @@ def _media_view(work: Workspace, view: FeatureView) -> DataFrame:
 def sensor_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensor features, kept current while the points stream in."""
     job = SensorFeatureStream(spark, scratch_folder(spark, "features"))
+    job.sized_for(data_dir, "sensor_points")
     return job.run(replay_table(spark, data_dir, "sensor_points"))
 
 
 def sensor_features_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensor features from points that stream in as the store got them, some days late."""
     job = SensorFeatureStream(spark, scratch_folder(spark, "features"), arrival="written_at")
+    job.sized_for(data_dir, "sensor_points")
     return job.run(replay(Workspace(spark, data_dir).points, "written_at"))
 
 

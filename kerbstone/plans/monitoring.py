@@ -89,12 +89,14 @@ def alert_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_state_stream(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The history of alert states, kept current and corrected while the samples stream in."""
     job = AlertStateStream(spark, scratch_folder(spark, "alerts"), now)
+    job.sized_for(data_dir, "metric_samples")
     return job.run(replay_table(spark, data_dir, "metric_samples"))
 
 
 def alert_state_live(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The same history from samples in the order of scraping, each batch resuming from the last."""
     job = AlertStateStream(spark, scratch_folder(spark, "alerts"), now)
+    job.sized_for(data_dir, "metric_samples")
     return job.run(replay(_samples(spark, data_dir), "ts"))
 
 
@@ -103,4 +105,5 @@ def alert_notifications_stream(
 ) -> DataFrame:
     """The notifications, sent as they fall due while the samples stream in, and corrected."""
     job = NotificationStream(spark, scratch_folder(spark, "notifications"), now)
+    job.sized_for(data_dir, "metric_samples")
     return job.run(replay_table(spark, data_dir, "metric_samples"))

@@ -37,6 +37,7 @@ def materialize_stream(spark: SparkSession, data_dir: str, now: datetime = NOW)
     points = replay_table(spark, data_dir, "sensor_points")
     objects = replay_table(spark, data_dir, "media_objects")
     job = OnlineStream(spark, scratch_folder(spark, "online"), until=now)
+    job.sized_for(data_dir, "sensor_points")
     return job.run(job.combine(points, objects))
 
 

@@ -60,4 +60,5 @@ def daily_mean_zone_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_mean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home-day means, kept current while the readings stream in."""
     job = DailyMeanStream(spark, scratch_folder(spark, "means"), HOME_ZONE)
+    job.sized_for(data_dir, "station_readings")
     return job.run(replay_table(spark, data_dir, "station_readings"))

@@ -35,6 +35,7 @@ def media_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on every event of the topic once, although producers retry."""
     job = EventDedup(spark, scratch_folder(spark, "events"))
+    job.sized_for(data_dir, "vehicle_messages")
     return job.run(stream_table(spark, data_dir, "vehicle_messages", spread=True))
 
 

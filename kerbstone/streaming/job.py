@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from kerbstone.session import changed_settings
 from kerbstone.sources import files
+from kerbstone.sources.inputs import table_path
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +24,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# So much of a replayed table is worth a partition of state.
+PARTITION_BYTES = 16 << 20
 
 
 class StateSize(NamedTuple):
@@ -43,6 +46,16 @@ class StreamJob(ABC):
         self.output = f"{path}/rows"
         self.progress: list[dict] = []
 
+    def sized_for(self, data_dir: str, table: str) -> None:
+        """Begin with no more partitions of state than a replay of this table keeps busy.
+
+        Spark never merges them, and each costs every batch a task and a commit.
+        """
+        _, size = files.extent(self.spark, table_path(data_dir, table))
+        worthwhile = max(self.spark.sparkContext.defaultParallelism, size // PARTITION_BYTES)
+        partitions = min(int(self.spark.conf.get("spark.sql.shuffle.partitions")), worthwhile)
+        self.settings = {**self.settings, "spark.sql.shuffle.partitions": str(partitions)}
+
     def combine(self, *streams: DataFrame) -> DataFrame:
         """The job's input, from the streams that it reads; most jobs read just one."""
         (stream,) = streams

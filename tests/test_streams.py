@@ -229,6 +229,16 @@ def test_a_retry_is_recognised_years_later_and_after_a_restart(spark, tmp_path):
     assert spark.conf.getAll == before
 
 
+def test_a_small_replay_gets_no_more_state_partitions_than_cores(
+    spark, tmp_path, small_dir, settings
+):
+    with settings({"spark.sql.shuffle.partitions": "2000"}):
+        (job := EventDedup(spark, str(tmp_path))).sized_for(small_dir, "vehicle_messages")
+        job.catch_up(stream_table(spark, small_dir, "vehicle_messages"))
+    partitions = job.progress[0]["stateOperators"][0]["numShufflePartitions"]
+    assert partitions == spark.sparkContext.defaultParallelism
+
+
 def test_a_fan_out_too_large_to_broadcast_goes_through_its_grid(
     spark, tmp_path, awkward_dir, many_partitions
 ):
