@@ -66,9 +66,11 @@ def small_batches(
     batches: Iterable[pa.RecordBatch], column: str, column_bytes: int = PORTION_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The same rows, with about so much of `column` at a time."""
+    _release_freed_memory()
     for batch in batches:
         for start, stop in portions(byte_lengths(batch[column]), column_bytes):
             yield batch.slice(start, stop - start)
+    _release_freed_memory()
 
 
 def text_portions(texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
@@ -111,3 +113,9 @@ def whole_groups(
             waiting = [unfinished]
     if waiting:
         yield from regroup(waiting)
+
+
+def _release_freed_memory() -> None:
+    """A worker serves task after task, and its allocators would each keep their own peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
