@@ -93,6 +93,15 @@ def text_portions(texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
         yield rows[start:stop], strings[start:stop]
 
 
+def continued_portions(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
+    """Like `text_portions`, with whether each string begins its text or continues the last."""
+    previous = -1
+    for rows, portion in text_portions(texts):
+        yield rows, np.diff(rows, prepend=previous) > 0, portion
+        previous = rows[-1]
+    _release_freed_memory()
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str], text_bytes: int = PORTION_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

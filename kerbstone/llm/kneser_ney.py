@@ -7,13 +7,17 @@ An n-gram is a row of code points.
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from numpy.lib.stride_tricks import sliding_window_view
+from pyarrow.fs import FileSystem
 
 from kerbstone.llm.arrays import GOLDEN, bounds_of, sums
+from kerbstone.llm.batches import continued_portions
 
 BLANK = ord(" ")
 
@@ -23,17 +27,19 @@ class Grams:
     """The n-gram that ends at each character of some texts.
 
     Only letters and their marks count, in lower case. Any run of other characters is one blank, and
-    blanks stand before and after each text.
+    blanks stand before and after each text. `last` is the n-gram that the last text ends with.
     """
 
     distinct: np.ndarray
     occurrences: np.ndarray
     bounds: np.ndarray
     has_letter: np.ndarray
+    last: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, order: int) -> Grams:
-        strings = texts.to_pylist()
+    def of(cls, texts: pa.Array, begins: np.ndarray, before: np.ndarray) -> Grams:
+        """Unless a string `begins` a text, it continues the previous one or the n-gram `before`."""
+        strings, order = texts.to_pylist(), len(before)
         points = np.frombuffer(" ".join([*strings, ""]).encode("utf-32-le"), "<u4")
         bounds = bounds_of([len(text) + 1 for text in strings])
         folded, is_letter = _character_tables(points)
@@ -43,69 +49,125 @@ class Grams:
         edges = bounds_of(sums(kept, bounds))
 
         # Each text gets blanks as its first context; n-grams that end on those are not its own.
-        padded = np.insert(characters[kept], np.repeat(edges[:-1], order), BLANK)
-        own = np.insert(np.ones(edges[-1], bool), np.repeat(edges[:-1], order), False)[order - 1 :]
+        starts = order + np.repeat(edges[:-1][begins], order)
+        padded = np.insert(np.concatenate((before, characters[kept])), starts, BLANK)
+        own = np.insert(np.repeat([False, True], [order, edges[-1]]), starts, False)[order - 1 :]
         windows = sliding_window_view(padded, order)
         encoded = pa.array(gram_hashes(windows)[own]).dictionary_encode()
         occurrences = encoded.indices.to_numpy()
         examples = np.empty(len(encoded.dictionary), np.int64)
         examples[occurrences] = np.flatnonzero(own)
-        return cls(windows[examples], occurrences, edges, sums(is_letter[points], bounds) > 0)
+        has_letter = sums(is_letter[points], bounds) > 0
+        return cls(windows[examples], occurrences, edges, has_letter, windows[-1].copy())
+
+
+def gram_portions(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, Grams]]:
+    """The n-grams of whole texts, a bounded portion at a time, with the row of each piece."""
+    before = np.full(order, BLANK, np.uint32)
+    for rows, begins, portion in continued_portions(texts):
+        grams = Grams.of(portion, begins, before)
+        before = grams.last
+        yield rows, grams
 
 
 def gram_hashes(grams: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each n-gram."""
+    """A signed 64-bit hash of each n-gram, which leading zeros don't change."""
     hashes = np.zeros(len(grams), np.uint64)
     for column in grams.T:
         hashes += column
         hashes *= GOLDEN
-    return hashes
-
-
-class CharacterModel:
-    """One language's model, built from the counts of its distinct n-grams of the highest order."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, alphabet_size: int):
-        self.unseen = 1 / alphabet_size
-        self.orders = []
-        while grams.shape[1]:
-            once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-            discount = (once + 1) / (once + 2 * twice + 2)
-            contexts, context = np.unique(gram_hashes(grams[:, :-1]), return_inverse=True)
-            discounted = (counts - discount) / np.bincount(context, counts)[context]
-            leftover = 1 - np.bincount(context, discounted)
-            hashes = gram_hashes(grams)
-            ascending = np.argsort(hashes)
-            seen = hashes[ascending], discounted[ascending]
-            self.orders.insert(0, (seen, (contexts, leftover)))
-            # A shorter n-gram counts once for each different character that was seen before it.
-            _, examples, counts = np.unique(
-                gram_hashes(grams[:, 1:]), return_index=True, return_counts=True
-            )
-            grams = grams[examples, 1:]
-
-    def probabilities(self, lookups: Lookups) -> np.ndarray:
-        """The probability of each n-gram's last character after its others."""
-        chance = self.unseen
-        for (seen, contexts), (grams, before) in zip(self.orders, lookups.orders, strict=True):
-            chance = _look_up(seen, grams, 0.0) + _look_up(contexts, before, 1.0) * chance
-        return chance
+    return hashes.view(np.int64)
 
 
 class Lookups:
-    """The hashes that any model needs for some n-grams, sorted and each only once."""
+    """The sorted `keys` that any model needs for some n-grams.
+
+    `places` has, from the shortest order up, where each n-gram and its context are among them. A
+    context is hashed as an n-gram that ends in a zero.
+    """
 
     def __init__(self, grams: np.ndarray):
-        self.orders = [
-            [np.unique(gram_hashes(grams[:, -n:end]), return_inverse=True) for end in (None, -1)]
-            for n in range(1, grams.shape[1] + 1)
+        contexts, order = grams.copy(), grams.shape[1]
+        contexts[:, -1] = 0
+        parts = (rows[:, -size:] for size in range(1, order + 1) for rows in (grams, contexts))
+        encoded = [pa.array(gram_hashes(part)).dictionary_encode() for part in parts]
+        distinct = [part.dictionary.to_numpy() for part in encoded]
+        self.keys, ranks = np.unique(np.concatenate(distinct), return_inverse=True)
+        firsts = bounds_of([len(part) for part in distinct])[:-1]
+        places = [
+            ranks[first:].take(part.indices.to_numpy())
+            for first, part in zip(firsts, encoded, strict=True)
         ]
+        self.places = list(zip(places[::2], places[1::2], strict=True))
+
+
+@dataclass(frozen=True)
+class Shard:
+    """A Parquet file sorted by `key`, its `columns` of counts and followers, and its key range."""
+
+    uri: str
+    columns: tuple[str, str]
+    least: int
+    greatest: int
+
+    def read(self) -> list[np.ndarray]:
+        """The keys, counts and followers."""
+        system, path = FileSystem.from_uri(self.uri)
+        with system.open_input_file(path) as source:
+            table = pq.ParquetFile(source).read(["key", *self.columns], use_threads=False)
+        return [table[name].to_numpy() for name in ("key", *self.columns)]
 
 
-def _look_up(table: tuple, wanted: tuple, default: float) -> np.ndarray:
-    (keys, values), (hashes, inverse) = table, wanted
-    places = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
-    return np.where(keys[places] == hashes, values[places], default)[inverse]
+class HeldShards:
+    """The shards that one task has read, as far as they fit into so many bytes.
+
+    Shards are needed in turn, again and again. Holding on to the first ones thus saves more reads
+    than evicting the oldest, which would be the very next one needed.
+    """
+
+    def __init__(self, memory_bytes: int):
+        self.room, self.held = memory_bytes, {}
+
+    def arrays(self, shard: Shard) -> list[np.ndarray]:
+        """What `shard.read()` gives."""
+        if shard in self.held:
+            return self.held[shard]
+        arrays = shard.read()
+        if (size := sum(array.nbytes for array in arrays)) <= self.room:
+            self.held[shard], self.room = arrays, self.room - size
+        return arrays
+
+
+@dataclass(frozen=True)
+class CharacterModel:
+    """One language's model: where its counts are, and a discount per order from the shortest up."""
+
+    shards: tuple[Shard, ...]
+    discounts: tuple[float, ...]
+    alphabet_size: int
+
+    def probabilities(self, lookups: Lookups, held: HeldShards) -> np.ndarray:
+        """The probability of each n-gram's last character after its others."""
+        counts, followers = self._look_up(lookups.keys, held)
+        chance = 1 / self.alphabet_size
+        for discount, (grams, contexts) in zip(self.discounts, lookups.places, strict=True):
+            totals, lent = counts[contexts], discount * followers[contexts] * chance
+            own = np.maximum(counts[grams] - discount, 0)
+            chance = np.where(totals > 0, (own + lent) / np.maximum(totals, 1), chance)
+        return chance
+
+    def _look_up(self, wanted: np.ndarray, held: HeldShards) -> np.ndarray:
+        """The counts and the followers of sorted keys; zero for those that were never seen."""
+        found = np.zeros((2, len(wanted)))
+        for shard in self.shards:
+            first = wanted.searchsorted(shard.least)
+            own = slice(first, wanted.searchsorted(shard.greatest, "right"))
+            if own.start < own.stop:
+                keys, counts, followers = held.arrays(shard)
+                places = keys.searchsorted(wanted[own])
+                seen = keys[places] == wanted[own]
+                found[:, own] = counts[places] * seen, followers[places] * seen
+        return found
 
 
 def _character_tables(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

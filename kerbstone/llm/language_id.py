@@ -4,14 +4,17 @@ A text gets the language whose model needs the fewest bits per character for it.
 even that is more than the language's threshold, which is calibrated on texts that the models were
 not fitted on: it lies halfway between the language's own texts and the closest foreign ones, but
 never so low that more than a stated share of its own would go.
+
+Models of every size are scored in the same way. They are sorted hash arrays in the shared folder,
+which each task reads through Arrow's file systems within a memory bound. Texts are never shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +22,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.llm import frames
-from kerbstone.llm.batches import binaries, flat_bytes, text_portions
-from kerbstone.llm.gram_weights import GramWeights, read_entropies
-from kerbstone.llm.kneser_ney import CharacterModel, Grams, Lookups
-from kerbstone.sources.scratch import checkpointed
+from kerbstone.llm.arrays import sums
+from kerbstone.llm.gram_counts import fit_models
+from kerbstone.llm.kneser_ney import CharacterModel, HeldShards, Lookups, gram_portions
 
 UNDETERMINED = "und"
 
@@ -33,104 +34,86 @@ BINS_PER_BIT = 20
 CLOSEST_FOREIGN_SHARE = 0.05
 
 READABLE_TEXT = "make_valid_utf8(string(text))"
-COUNTS = "lang string, gram binary, calibrates boolean, count long"
 GUESS = "lang_pred string, score double, bits_per_char double, rejected boolean"
 
-Entropies = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
-
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """Models by language, in code point order, and thresholds in bits per character."""
+    """Models by language, in code point order, and thresholds in bits per character.
+
+    A task holds up to `memory_bytes` of the models, and reads the rest anew per portion of text.
+    """
 
     order: int
     models: Mapping[str, CharacterModel]
     thresholds: Mapping[str, float]
+    memory_bytes: int
 
     def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Bits per character by text and language, and the characters; none without a letter."""
         bits = np.zeros((len(texts), len(self.models)))
         characters, has_letter = np.zeros(len(texts), np.int64), np.zeros(len(texts), bool)
-        for rows, portion in text_portions(texts):
-            grams = Grams.of(portion, self.order)
+        for rows, grams in gram_portions(texts, self.order):
             np.add.at(characters, rows, np.diff(grams.bounds))
             has_letter[rows[grams.has_letter]] = True
-            lookups, filled = Lookups(grams.distinct), np.flatnonzero(np.diff(grams.bounds))
+            lookups = Lookups(grams.distinct)
             for column, model in zip(bits.T, self.models.values(), strict=True):
-                surprise = -np.log2(model.probabilities(lookups)).take(grams.occurrences)
-                np.add.at(column, rows[filled], np.add.reduceat(surprise, grams.bounds[filled]))
+                surprise = -np.log2(model.probabilities(lookups, self._held))
+                np.add.at(column, rows, sums(surprise.take(grams.occurrences), grams.bounds))
         return bits / np.maximum(characters, 1)[:, None], characters * has_letter
 
-    def prepare(self, docs: DataFrame, name: str) -> tuple[DataFrame, Entropies]:
-        """`docs` with a column `name`, and what turns it into the cross-entropies of `text`."""
-        return docs.withColumn(name, F.expr(READABLE_TEXT)), self.cross_entropies
-
-
-@dataclass(frozen=True)
-class StoredLanguageModels:
-    """Like `LanguageModels`, but in a table in the shared folder that lasts for the session."""
-
-    weights: GramWeights
-    thresholds: Mapping[str, float]
-
-    def prepare(self, docs: DataFrame, name: str) -> tuple[DataFrame, Entropies]:
-        """`docs` with a column `name`, and what turns it into the cross-entropies of `text`."""
-        rows = checkpointed(
-            docs.selectExpr("monotonically_increasing_id() AS number", "struct(*) AS row")
-        )
-        texts = rows.select("number", "row.text").withColumn("text", F.expr(READABLE_TEXT))
-        filled = F.col("row").withField(name, F.col("measured")).alias("row")
-        measured = rows.join(self.weights.measure(texts), "number").select(filled).select("row.*")
-        return measured, partial(read_entropies, models=len(self.weights.languages))
-
+    @cached_property
+    def _held(self) -> HeldShards:
+        return HeldShards(self.memory_bytes)
 
-Models = LanguageModels | StoredLanguageModels
+    def __getstate__(self) -> dict:
+        """Shards that were read here don't travel with a task."""
+        return {name: value for name, value in vars(self).items() if name != "_held"}
 
 
 def train_language_models(
-    docs: DataFrame, order: int = 4, false_rejections: float = 0.001, model_grams: int = 1_000_000
-) -> Models:
+    docs: DataFrame,
+    order: int = 4,
+    false_rejections: float = 0.001,
+    shard_grams: int = 1_000_000,
+    memory_bytes: int = 256 << 20,
+) -> LanguageModels:
     """Learn from the `text` and `lang` of all rows that have both, repeated rows as often as given.
 
-    The models hold every n-gram of these rows. With up to `model_grams` of them in all, they go to
-    every executor. Larger ones stay in a table, to which a batch of texts is joined; that takes
-    more time and disk, and gives the same results.
+    The models hold every n-gram of these rows, whose texts count whole at any length, in files of
+    up to `shard_grams` entries of 20 bytes. Neither that nor `memory_bytes` changes a result.
     A language without calibration texts rejects what it predicts no better than blind guessing.
+    Other columns are ignored, and no rows give no models.
     """
     labelled = docs.selectExpr(
         "string(lang) AS lang",
         f"{READABLE_TEXT} AS text",
         f"pmod(xxhash64(text), {CALIBRATION_FOLDS}) = 0 AS calibrates",
     ).dropna()
-    with frames.intermediates(docs) as store:
-        counted = store(
-            labelled.mapInArrow(partial(_count_grams, order=order), COUNTS)
-            .groupBy("lang", "gram")
-            .agg(F.sum("count").alias("count"), F.expr("sum(if(calibrates, 0, count)) AS fitted"))
-        )
-        if counted.count() <= model_grams:
-            counts = counted.toArrow()
-            trial, final = _build(counts, "fitted", order), _build(counts, "count", order)
-        else:
-            trial = _build_stored(counted, "fitted", order, store)
-            final = _build_stored(counted, "count", order, frames.stored)
-        calibrated = _thresholds(labelled.where("calibrates"), trial, false_rejections)
+    trial, final = (
+        LanguageModels(order, models, _blind_guessing(models), memory_bytes)
+        for models in fit_models(labelled, order, shard_grams)
+    )
+    calibrated = _thresholds(labelled.where("calibrates"), trial, false_rejections)
     return replace(final, thresholds={**final.thresholds, **calibrated})
 
 
-def identify_languages(docs: DataFrame, models: Models) -> DataFrame:
+def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """`docs` with `lang_pred`, `score`, `bits_per_char` and `rejected` for each row's `text`.
 
     `lang_pred` is the best language even if it is rejected; ties go to the first by code point.
     `score`, from 0 to 1, weighs it against the other languages and the threshold, and is below one
     half for a rejected text. A null text or one without a letter is `und`, scores 0 and is
     rejected. If no language was learned, all texts are `und`, but those with a letter pass.
+
+    `docs` may be a stream. Texts of any length count whole, repeated rows are each judged, and no
+    rows give no rows. Columns named like the four results are replaced; all others pass through.
     """
-    prepared, cross_entropies = models.prepare(docs, "lang_pred")
-    thresholds = dict(sorted(models.thresholds.items()))
-    guess = F.arrow_udf(lambda values: _guess(*cross_entropies(values), thresholds), GUESS)
+    guess = F.arrow_udf(
+        lambda texts: _guess(*models.cross_entropies(texts), models.thresholds), GUESS
+    )
     # Unless it is marked as nondeterministic, a later filter makes Spark run the function twice.
-    guessed = prepared.withColumn("lang_pred", guess.asNondeterministic()("lang_pred"))
+    guessed = docs.withColumn("lang_pred", guess.asNondeterministic()(F.expr(READABLE_TEXT)))
     fields = guessed.schema["lang_pred"].dataType.names
     return guessed.withColumns({field: guessed["lang_pred"][field] for field in fields})
 
@@ -158,58 +141,15 @@ def _guess(
     ).to_struct_array()
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        kinds = pa.table(batch).group_by(["lang", "calibrates"], use_threads=False).aggregate([])
-        for kind in kinds.to_pylist():
-            chosen = pc.and_(*(pc.equal(batch[name], value) for name, value in kind.items()))
-            counted = []
-            for _, portion in text_portions(batch["text"].filter(chosen)):
-                grams = Grams.of(portion, order)
-                counts = np.bincount(grams.occurrences)
-                points = binaries(grams.distinct.ravel(), order * np.arange(len(counts) + 1))
-                counted.append(pa.table({"gram": points, "count": counts}))
-            totals = pa.concat_tables(counted).group_by("gram", use_threads=False)
-            for part in totals.aggregate([("count", "sum")]).to_batches():
-                yield pa.record_batch(
-                    {
-                        "lang": pa.repeat(kind["lang"], len(part)),
-                        "gram": part["gram"].cast(pa.binary()),
-                        "calibrates": pa.repeat(kind["calibrates"], len(part)),
-                        "count": part["count_sum"],
-                    }
-                )
-
-
-def _build(counts: pa.Table, column: str, order: int) -> LanguageModels:
-    """Models from one column of counts, with the thresholds of blind guessing."""
-    counts = counts.filter(pc.greater(counts[column], 0))
-    grams = flat_bytes(counts["gram"].combine_chunks())[0].view("<u4").reshape(-1, order)
-    alphabet_size = len(np.unique(grams[:, -1])) + 1
-    models = {}
-    for language in sorted(counts["lang"].unique().to_pylist()):
-        own = pc.equal(counts["lang"], language).to_numpy()
-        models[language] = CharacterModel(grams[own], counts[column].to_numpy()[own], alphabet_size)
-    return LanguageModels(order, models, dict.fromkeys(models, math.log2(alphabet_size)))
-
-
-def _build_stored(
-    counted: DataFrame, column: str, order: int, keep: frames.Store
-) -> StoredLanguageModels:
-    """Like `_build`, without the counts leaving the cluster."""
-    counts = counted.selectExpr("lang", "gram", f"{column} AS count").where("count > 0")
-    weights = GramWeights.of(counts, order, keep)
-    return StoredLanguageModels(weights, dict.fromkeys(weights.languages, weights.blind_bits))
-
+def _blind_guessing(models: Mapping[str, CharacterModel]) -> dict[str, float]:
+    return {language: math.log2(model.alphabet_size) for language, model in models.items()}
 
-def _thresholds(unseen: DataFrame, trial: Models, false_rejections: float) -> dict:
-    prepared, cross_entropies = trial.prepare(unseen, "text")
-    languages = sorted(trial.thresholds)
 
+def _thresholds(unseen: DataFrame, trial: LanguageModels, false_rejections: float) -> dict:
     def entropies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits, characters = cross_entropies(batch["text"])
-            for language, column in zip(languages, bits.T, strict=True):
+            bits, characters = trial.cross_entropies(batch["text"])
+            for language, column in zip(trial.models, bits.T, strict=True):
                 yield pa.record_batch(
                     {
                         "model": pa.repeat(language, len(batch)),
@@ -221,7 +161,7 @@ def _thresholds(unseen: DataFrame, trial: Models, false_rejections: float) -> di
     # Binned values keep the percentiles' state small, and their results exact.
     own, foreign = F.expr("if(own, bits, NULL)"), F.expr("if(own, NULL, bits)")
     spreads = (
-        prepared.mapInArrow(entropies, "model string, own boolean, bits double")
+        unseen.mapInArrow(entropies, "model string, own boolean, bits double")
         .groupBy("model")
         .agg(
             F.percentile(own, 0.5).alias("usual"),

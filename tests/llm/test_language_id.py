@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from kerbstone.llm.kneser_ney import CharacterModel, Grams, Lookups
+from kerbstone.llm import batches
+from kerbstone.llm.kneser_ney import HeldShards, Lookups
 from kerbstone.llm.language_id import identify_languages, train_language_models
 from tests.llm.corpus import BLANK_TEXTS, SYLLABLES, prose, with_clashing_columns
 from tests.support import assert_rows, frame
@@ -58,12 +59,22 @@ def test_cross_entropy_is_that_of_the_textbook_formula(spark):
 
 
 @pytest.mark.parametrize("context", ["ka", " l", "zz", "za"])
-def test_probabilities_after_any_context_add_up_to_one(context):
-    grams = Grams.of(pa.array([prose(Random(2), "aa", 200)]), 3)
-    alphabet = [*np.unique(grams.distinct), ord("?")]
-    model = CharacterModel(grams.distinct, np.bincount(grams.occurrences), len(alphabet))
-    asked = np.array([[*map(ord, context), last] for last in alphabet], np.uint32)
-    assert model.probabilities(Lookups(asked)).sum() == pytest.approx(1)
+def test_probabilities_after_any_context_add_up_to_one(models, context):
+    seen = {gram[-1] for _, text in texts_in(SYLLABLES, 80, 1) for gram in trigrams(text)}
+    asked = np.array([[*map(ord, f" {context}{last}")] for last in [*seen, "?"]], np.uint32)
+    for model in models.models.values():
+        assert model.probabilities(Lookups(asked), HeldShards(0)).sum() == pytest.approx(1)
+
+
+@pytest.mark.parametrize("portion_bytes", [1, 7, 40])
+def test_context_carries_over_the_cuts_in_a_long_text(models, monkeypatch, portion_bytes):
+    gap = "ka 12 34 56      78 é a lo"
+    texts = pa.array([prose(Random(9), "aa", 40), None, gap, "   1 2 3 4 5 ka", "", "a b c d e"])
+    bits, characters = models.cross_entropies(texts)
+    monkeypatch.setattr(batches, "PORTION_BYTES", portion_bytes)
+    cut_bits, cut_characters = models.cross_entropies(texts)
+    assert cut_bits == pytest.approx(bits, rel=1e-12)
+    assert cut_characters.tolist() == characters.tolist()
 
 
 def test_held_out_texts_are_recognised_and_kept(spark, models):
@@ -96,14 +107,14 @@ def test_ties_go_to_the_first_language(spark):
 
 def test_a_small_model_still_tells_languages_apart(spark):
     docs = frame(spark, LABELLED, texts_in(SYLLABLES, 40, 5))
-    guessed = identify_languages(docs, train_language_models(docs, model_grams=300))
+    guessed = identify_languages(docs, train_language_models(docs, shard_grams=300))
     assert guessed.where("lang_pred <> lang OR rejected").isEmpty()
 
 
 def test_models_too_large_for_memory_keep_every_gram(spark):
     training = ["The cat, the HAT;", "  that thin tin 42 can", "été then", "雪の降る夜の雪"]
     labelled = frame(spark, LABELLED, [(lang, text) for lang in "yx" for text in training])
-    trained = train_language_models(labelled, 3, model_grams=5)
+    trained = train_language_models(labelled, 3, shard_grams=5, memory_bytes=200)
     counts = Counter(gram for text in training for gram in trigrams(text))
     alphabet_size = len({gram[-1] for gram in counts}) + 1
     asked = [(None, text) for text in ["the tan cat", "-Zebra!", "é", "夜の雪"]]
@@ -117,7 +128,8 @@ def test_models_too_large_for_memory_keep_every_gram(spark):
 def test_results_do_not_depend_on_where_the_models_are_held(spark):
     odd = [("aa", None), ("letterless", "12 + 3"), ("rare", "눈이 내리는 밤")]
     labelled = frame(spark, LABELLED, texts_in(SYLLABLES, 40, 6) + odd)
-    held, stored = train_language_models(labelled), train_language_models(labelled, model_grams=50)
+    held = train_language_models(labelled)
+    stored = train_language_models(labelled, shard_grams=50, memory_bytes=0)
     assert stored.thresholds == pytest.approx(held.thresholds)
 
     texts = [*BLANK_TEXTS, "\u0301", "Это другой язык", prose(Random(7), "bb", 400_000)]
@@ -128,6 +140,28 @@ def test_results_do_not_depend_on_where_the_models_are_held(spark):
         assert [row.asDict() for row in found] == [pytest.approx(row.asDict()) for row in expected]
 
 
+def test_shards_are_sorted_ranges_of_bounded_size_and_held_within_the_bound(spark, many_partitions):
+    labelled = frame(spark, LABELLED, texts_in(["aa"], 40, 10))
+    (model,) = train_language_models(labelled, shard_grams=100).models.values()
+    held = HeldShards(3000)
+    keys = [held.arrays(shard)[0] for shard in model.shards]
+    ascending = np.concatenate(keys)
+    assert max(map(len, keys)) <= 100 and (ascending[:-1] < ascending[1:]).all()
+    assert 0 < len(held.held) < len(model.shards)
+    assert sum(array.nbytes for arrays in held.held.values() for array in arrays) <= 3000
+
+
+def test_scoring_shuffles_nothing_and_takes_a_stream(spark, models, tmp_path):
+    source, sink, checkpoint = (str(tmp_path / name) for name in ("docs", "guessed", "checkpoint"))
+    frame(spark, LABELLED, texts_in(SYLLABLES, 5, 11)).write.parquet(source)
+    expected = identify_languages(spark.read.parquet(source), models)
+    assert "Exchange" not in expected._jdf.queryExecution().executedPlan().toString()
+    arriving = spark.readStream.schema(LABELLED).parquet(source)
+    writer = identify_languages(arriving, models).writeStream
+    writer.trigger(availableNow=True).start(sink, checkpointLocation=checkpoint).awaitTermination()
+    assert sorted(spark.read.parquet(sink).collect()) == sorted(expected.collect())
+
+
 def test_empty_tables(spark, models):
     nothing = frame(spark, LABELLED, [])
     assert identify_languages(nothing, models).isEmpty()
