@@ -25,10 +25,10 @@ from kerbstone.llm import frames
 from kerbstone.llm.arrays import ranges, scramble, sums
 from kerbstone.llm.batches import (
     character_grams,
+    continued_portions,
     hash_strings,
     small_batches,
     split_words,
-    text_portions,
 )
 
 GRAM_SIZES = (3, 4, 5)
@@ -54,8 +54,7 @@ class SubwordModel:
         """By text and label. The output layer is linear, so it is applied once per bucket."""
         logits = self.vectors.astype(np.float64) @ self.output
         totals, counts = np.tile(logits[END_MARK], (len(texts), 1)), np.ones(len(texts))
-        for rows, portion in text_portions(texts):
-            words, pairs, bounds, buckets, edges = _features(portion, len(self.vectors))
+        for rows, words, pairs, bounds, buckets, edges in _features(texts, len(self.vectors)):
             per_word = sums(logits.take(buckets, axis=0), edges).take(words, axis=0)
             np.add.at(totals, rows, sums(per_word + logits.take(pairs, axis=0), bounds))
             np.add.at(counts, rows, sums(np.diff(edges)[words] + 1, bounds))
@@ -114,6 +113,8 @@ def score_quality(docs: DataFrame, model: SubwordModel) -> DataFrame:
     """`docs`, row for row, with the `score` of label 1 for its `text`, and `predicted`.
 
     `predicted` is 1 from a score of one half on. A null or blank text is scored by the end mark.
+    Texts of any length count whole, and no rows give no rows. Columns named like the two results
+    are replaced; all others pass through.
     """
     score = F.arrow_udf(lambda texts: pa.array(model.probabilities(texts)[:, 1]), "double")
     scored = docs.withColumn("score", score(F.col("text").cast("string")))
@@ -123,9 +124,11 @@ def score_quality(docs: DataFrame, model: SubwordModel) -> DataFrame:
 class _Features(NamedTuple):
     """Per word of the texts, within `bounds`: its number, and the bucket of the pair that it ends.
 
-    Per such number, within `edges`: the buckets of the word itself and of its n-grams.
+    Per such number, within `edges`: the buckets of the word itself and of its n-grams. `rows` says
+    which text each list of words belongs to.
     """
 
+    rows: np.ndarray
     words: np.ndarray
     pairs: np.ndarray
     bounds: np.ndarray
@@ -133,26 +136,27 @@ class _Features(NamedTuple):
     edges: np.ndarray
 
 
-def _features(texts: pa.Array, bucket_count: int) -> _Features:
-    words, bounds = split_words(texts)
-    words = words.dictionary_encode()
-    numbers, hashes = words.indices.to_numpy(), hash_strings(words.dictionary)
-    grams, edges = character_grams(words.dictionary, GRAM_SIZES)
-    # A pair is hashed by the difference of its words, so that all doubled words share one vector.
-    before = np.insert(hashes[numbers], 0, 0)
-    before[bounds] = 0
-    pairs, buckets = (
-        (found % (bucket_count - 1)).astype(np.int32) + 1
-        for found in (scramble(hashes[numbers] - before[:-1]), np.insert(grams, edges[:-1], hashes))
-    )
-    return _Features(numbers, pairs, bounds, buckets, edges + np.arange(len(edges)))
+def _features(texts: pa.Array, bucket_count: int) -> Iterator[_Features]:
+    """The features of whole texts, a bounded portion at a time."""
+    last_word = np.uint64(0)
+    for rows, begins, portion in continued_portions(texts):
+        words, bounds = split_words(portion)
+        words = words.dictionary_encode()
+        numbers, hashes = words.indices.to_numpy(), hash_strings(words.dictionary)
+        grams, edges = character_grams(words.dictionary, GRAM_SIZES)
+        before = np.insert(hashes[numbers], 0, last_word)
+        before[bounds[:-1][begins]] = 0
+        last_word = before[-1]
+        # A pair is hashed by the difference of its words, so that doubled words share one vector.
+        hashed = scramble(hashes[numbers] - before[:-1]), np.insert(grams, edges[:-1], hashes)
+        pairs, buckets = ((found % (bucket_count - 1)).astype(np.int32) + 1 for found in hashed)
+        yield _Features(rows, numbers, pairs, bounds, buckets, edges + np.arange(len(edges)))
 
 
 def _bags(texts: pa.Array, bucket_count: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Each text's distinct buckets, and how many of its features fall into each."""
     bags = [(np.array([END_MARK]), np.ones(1, np.int64))] * len(texts)
-    for rows, portion in text_portions(texts):
-        words, pairs, bounds, buckets, edges = _features(portion, bucket_count)
+    for rows, words, pairs, bounds, buckets, edges in _features(texts, bucket_count):
         sizes = np.diff(edges)
         for row, (start, stop) in zip(rows, pairwise(bounds), strict=True):
             own = buckets[ranges(edges[words[start:stop]], sizes[words[start:stop]])]

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from kerbstone.llm import batches, quality
 from kerbstone.llm.arrays import scramble
 from kerbstone.llm.batches import hash_strings
 from kerbstone.llm.quality import SubwordModel, score_quality, train_quality_model
@@ -42,6 +43,69 @@ def test_a_score_is_the_softmax_of_the_mean_vector():
     assert made_up.probabilities(pa.array(["ab é\nab"]))[0] == pytest.approx(odds / odds.sum())
 
 
+def plain_buckets(text: str, bucket_count: int) -> list[int]:
+    """The bucket of each feature of a text, listed one by one."""
+    words = text.split()
+    features = words + [
+        f"<{word}>"[at : at + size]
+        for word in words
+        for size in quality.GRAM_SIZES
+        for at in range(len(word) + 3 - size)
+    ]
+    pairs = scramble(np.diff(hash_strings(pa.array(words)), prepend=np.uint64(0)))
+    hashes = [*hash_strings(pa.array(features)).tolist(), *pairs.tolist()]
+    return [quality.END_MARK, *(value % (bucket_count - 1) + 1 for value in hashes)]
+
+
+def slopes(loss, weights: np.ndarray) -> np.ndarray:
+    """The gradient of `loss` by central differences."""
+    found = np.zeros_like(weights)
+    for place in np.ndindex(weights.shape):
+        nudge = np.zeros_like(weights)
+        nudge[place] = 1e-6
+        found[place] = (loss(weights + nudge) - loss(weights - nudge)) / 2e-6
+    return found
+
+
+def plain_step(model: SubwordModel, text: str, label: int, rate: float) -> SubwordModel:
+    buckets = plain_buckets(text, len(model.vectors))
+
+    def loss(vectors: np.ndarray, output: np.ndarray) -> float:
+        odds = np.exp(vectors[buckets].mean(axis=0) @ output)
+        return -np.log(odds[label] / odds.sum())
+
+    shares, mean = np.bincount(buckets) / len(buckets), model.vectors[buckets].mean(axis=0)
+    by_vectors = slopes(lambda vectors: loss(vectors, model.output), model.vectors)
+    by_output = slopes(lambda output: loss(model.vectors, output), model.output)
+    return SubwordModel(
+        model.vectors - rate / (1 + rate * shares @ shares) * by_vectors,
+        model.output - quality.OUTPUT_RATE * rate / (1 + mean @ mean) * by_output,
+    )
+
+
+def test_descent_follows_the_numerical_gradient_of_the_cross_entropy():
+    random = np.random.default_rng(2)
+    start = SubwordModel(*(random.normal(size=shape).astype("f4") for shape in ((31, 3), (3, 2))))
+    shard = {"text": ["ab é ab", "kalo mi\tkalo kalo", "x"], "label": [1, 0, 1]}
+    expected = SubwordModel(start.vectors.astype("f8"), start.output.astype("f8"))
+    for text, label in 2 * list(zip(*shard.values(), strict=True)):
+        expected = plain_step(expected, text, label, rate=2.0)
+    (fitted,) = quality._descend(iter([pa.record_batch(shard)]), start, rate=2.0, passes=2)
+    found = quality._average(fitted["weights"].to_pylist(), start)
+    assert found.vectors == pytest.approx(expected.vectors, abs=1e-5)
+    assert found.output == pytest.approx(expected.output, abs=1e-5)
+
+
+@pytest.mark.parametrize("portion_bytes", [1, 7, 40])
+def test_word_pairs_carry_over_the_cuts_in_a_long_text(monkeypatch, portion_bytes):
+    random = np.random.default_rng(3)
+    made_up = SubwordModel(random.normal(size=(101, 4)), random.normal(size=(4, 2)))
+    texts = pa.array([prose(Random(5), "aa", 40), None, "a" + " " * 99 + "b", " " * 99 + "c d", ""])
+    whole = made_up.probabilities(texts)
+    monkeypatch.setattr(batches, "PORTION_BYTES", portion_bytes)
+    assert made_up.probabilities(texts) == pytest.approx(whole, rel=1e-12)
+
+
 def test_subwords_carry_over_to_held_out_words(spark, model):
     scored = score_quality(frame(spark, EXAMPLES, examples(400, 2)), model)
     assert scored.where("predicted = quality").count() >= 396
