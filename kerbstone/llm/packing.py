@@ -44,6 +44,8 @@ def pack(docs: DataFrame, vocabulary: Vocabulary, length: int = SEQUENCE_TOKENS)
     from 0, and all but the last are full. Documents follow the order of the input's partitions.
     Every row is packed, whatever its id and however often it is repeated; a null or blank text
     is just the end id. Bytes that are not UTF-8 are read as the replacement character.
+    A text of any length runs on over as many sequences as it needs. Other columns are ignored, and
+    no rows give no pieces.
     """
     if length < 1:
         raise ValueError("the sequence length must be positive")
