@@ -11,6 +11,9 @@
 5. In a neighbourhood of several blocks, most documents are now connected through the leader. Only
    the strays are still compared with the other blocks, and two documents whose largest
    neighbourhood, their *home*, is the same are compared only there.
+
+Neighbourhoods and blocks are laid out on ids alone. A text is stored once, however many
+neighbourhoods it is in, and joins a block only on the way to the task that compares it.
 """
 
 from __future__ import annotations
@@ -61,8 +64,9 @@ def near_duplicate_classes(
             postings = store(_with_leaders(briefly(_postings(distinct, rule, briefly))))
         neighbours = _neighbourhoods(postings).join(representatives, "doc_id")
         load = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // block_documents)).alias("load")
-        candidates = neighbours.join(frames.one_per_key(texts, IDENTITY), IDENTITY)
-        roots = _roots(store(candidates.select("leader", "doc_id", "text", load)), rule, store)
+        candidates = store(neighbours.select("leader", *IDENTITY, load))
+        compared = frames.one_per_key(texts.join(candidates, IDENTITY, "left_semi"), IDENTITY)
+        roots = _roots(candidates.drop("version"), store(compared.drop("version")), rule, store)
         classes = salted_join(members, roots, ["node"], ["doc_id"], "left").selectExpr(
             "doc_id",
             "n_shingles",
@@ -149,18 +153,21 @@ def _neighbourhoods(postings: DataFrame) -> DataFrame:
     return overlapping.select(columns).unionByName(crowded.select(columns)).distinct()
 
 
-def _roots(candidates: DataFrame, rule: Resemblance, store: frames.Store) -> DataFrame:
-    """The connected components of all links within neighbourhoods."""
+def _roots(
+    candidates: DataFrame, texts: DataFrame, rule: Resemblance, store: frames.Store
+) -> DataFrame:
+    """The connected components of all links within neighbourhoods; `texts` has one per id."""
     sizes = candidates.groupBy("leader").agg(F.sum("load").alias("load"))
     sizes = sizes.withColumn("blocks", _blocks(F.col("load")))
     most_blocks, work = sizes.selectExpr("max(blocks)", "sum(double(blocks) * load)").first()
     most_tasks = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    links = partial(_links, rule=rule, tasks=min(int(work or 0) // BLOCK_SHINGLES + 1, most_tasks))
+    tasks = min(int(work or 0) // BLOCK_SHINGLES + 1, most_tasks)
+    links = partial(_links, texts=texts, rule=rule, tasks=tasks)
 
     dealt = salted_join(candidates, sizes.drop("load"), ["leader"], ["doc_id"])
     own = "if(doc_id = leader, sequence(0, blocks - 1), array(pmod(xxhash64(doc_id), blocks)))"
     within_blocks = dealt.withColumn("block", F.explode(F.expr(own))).selectExpr(
-        "leader", "block AS cell", "block", "doc_id AS label", "text"
+        "leader", "block AS cell", "block", "doc_id AS label", "doc_id"
     )
     roots = connected_components(links(within_blocks), store)
     if most_blocks in (None, 1):
@@ -178,7 +185,7 @@ def _stray_cells(crowds: DataFrame, roots: DataFrame, store: frames.Store) -> Da
     labelled = store(
         crowds.join(homes, "doc_id")
         .join(roots, F.col("doc_id") == F.col("node"), "left")
-        .selectExpr("leader", "doc_id", "load", "text", "home", "coalesce(root, doc_id) AS label")
+        .selectExpr("leader", "doc_id", "load", "home", "coalesce(root, doc_id) AS label")
     )
     groups = (
         labelled.selectExpr("leader", "load", "stack(2, false, label, true, home) AS (guests, id)")
@@ -203,7 +210,7 @@ def _stray_cells(crowds: DataFrame, roots: DataFrame, store: frames.Store) -> Da
             "least(block, other) * (strays + cores) + greatest(block, other) AS cell",
             "block",
             "label",
-            "text",
+            "doc_id",
         )
     )
 
@@ -212,10 +219,12 @@ def _blocks(load: Column) -> Column:
     return F.ceil(load / BLOCK_SHINGLES)
 
 
-def _links(cells: DataFrame, rule: Resemblance, tasks: int) -> DataFrame:
+def _links(cells: DataFrame, texts: DataFrame, rule: Resemblance, tasks: int) -> DataFrame:
     # A neighbourhood's cells are full ones, so they are dealt out in turn: hashes would pile up.
     return (
-        cells.repartitionById(tasks, F.expr(f"int(pmod(hash(leader) + cell, {tasks}))"))
+        cells.join(texts, "doc_id")
+        .drop("doc_id")
+        .repartitionById(tasks, F.expr(f"int(pmod(hash(leader) + cell, {tasks}))"))
         .sortWithinPartitions(*bottom_k.CELL, "block", "label")
         .mapInArrow(partial(bottom_k.link_cells, rule=rule), bottom_k.LINKS)
     )
