@@ -18,16 +18,22 @@ from kerbstone.llm.near_dedup import drop_near_duplicates
 from kerbstone.llm.packing import pack
 from kerbstone.llm.queries import MIX, read_corpus_table, word_vocabulary
 from kerbstone.llm.substring_dedup import remove_repeated_passages
+from kerbstone.session import changed_settings
 from kerbstone.sources import files
 from kerbstone.sources.folders import finished_runs, write_run
 
+# A batch on its way to Python is held several times outside the heap; stages share executors.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or fit none of the languages that `lang` names.
 
     Rows without a `lang` or an id are judged like the others, and repeated rows alike.
     """
-    guessed = identify_languages(_wrapped(docs), train_language_models(docs))
+    with changed_settings(spark, SMALL_BATCHES):
+        models = train_language_models(docs)
+    guessed = identify_languages(_wrapped(docs), models)
     return _unwrapped(guessed.where("NOT rejected"), F.col("others"))
 
 
@@ -36,7 +42,8 @@ def keep_one_per_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: st
 
     Null and blank texts are linked with nothing, and rows without an id stay.
     """
-    return drop_near_duplicates(docs)
+    with changed_settings(spark, SMALL_BATCHES):
+        return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +51,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and blank texts stay as they are, and so do rows without an id.
     """
-    cleaned = remove_repeated_passages(_wrapped(docs)).where("n_removed = 0 OR n_removed < n_words")
+    with changed_settings(spark, SMALL_BATCHES):
+        cut = remove_repeated_passages(_wrapped(docs))
+    cleaned = cut.where("n_removed = 0 OR n_removed < n_words")
     others = F.col("others")
     if "n_chars" in docs.columns:
         length = F.expr("if(n_removed = 0, others.n_chars, length(text))")
@@ -66,7 +75,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or blank text is just its end token. Null and repeated ids are packed like any other.
     """
-    return pack(docs, word_vocabulary())
+    with changed_settings(spark, SMALL_BATCHES):
+        return pack(docs, word_vocabulary())
 
 
 STAGES = [
