@@ -6,6 +6,7 @@ An n-gram is a row of code points.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -112,7 +113,8 @@ class Shard:
 
     def read(self) -> list[np.ndarray]:
         """The keys, counts and followers."""
-        system, path = FileSystem.from_uri(self.uri)
+        # Hadoop and Arrow have different schemes for the same object store.
+        system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", self.uri))
         with system.open_input_file(path) as source:
             table = pq.ParquetFile(source).read(["key", *self.columns], use_threads=False)
         return [table[name].to_numpy() for name in ("key", *self.columns)]
