@@ -13,10 +13,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbstone.operators.selection import stretch_around
 from kerbstone.operators.skew import salted_join
 from kerbstone.sources.scratch import checkpointed
 
-# Pages that end within this many rows are taken as a top-k, without sorting the table.
+# Pages that end within this many rows are taken as a top-k.
 SHALLOW_ROWS = 10_000
 SALTS = 64
 
@@ -86,16 +87,22 @@ def top_rows(rows: DataFrame, order: Sequence[str], count: int, name: str) -> Da
 
 
 def page(rows: DataFrame, order: Sequence[str], index: int, size: int) -> DataFrame:
-    """Page `index` (from 0) with each row's `item_number` (from 1) and the `total_items`."""
+    """Page `index` (from 0) with each row's `item_number` (from 1) and the `total_items`.
+
+    A deep page is first located by counting, so only the rows around it are sorted.
+    """
     if index < 0 or size < 1:
         raise ValueError("a page needs an index of at least 0 and a size of at least 1")
-    last = (index + 1) * size
+    first, last = index * size + 1, (index + 1) * size
     if last <= SHALLOW_ROWS:
         total = rows.agg(F.expr("count(*)")).scalar()
-        numbered = top_rows(rows, order, last, "item_number").withColumn("total_items", total)
+        numbered = top_rows(rows, order, last, "item_number")
     else:
-        numbered = number_rows(rows, order, "item_number", total_as="total_items")
-    return numbered.where(f"item_number BETWEEN {last - size + 1} AND {last}")
+        near = stretch_around(rows, order, first, last, spare=SHALLOW_ROWS)
+        total = F.expr(f"{near.total}L")
+        numbered = number_rows(near.rows, order, "item_number", start=near.before + 1)
+    chosen = numbered.where(f"item_number BETWEEN {first} AND {last}")
+    return chosen.withColumn("total_items", total)
 
 
 def first_per_key(
