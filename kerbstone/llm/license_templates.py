@@ -36,8 +36,20 @@ def _gnu(name: str, title: str, version: str, *sentences: str) -> License:
         f" version {version} of the License, or (at your option) any later version."
     )
     notices = _notices(f"the GNU {title} Public License, version {version}")
-    tags = (f"SPDX-License-Identifier: {name}-{ending}" for ending in ("only", "or-later"))
-    return _listed(name, "copyleft", header, *sentences, *notices, *tags)
+    return _listed(name, "copyleft", header, *sentences, *notices, *_versioned_tags(name))
+
+
+def _free_documentation(version: str, *sentences: str) -> License:
+    name, title = f"GFDL-{version}", f"the GNU Free Documentation License, Version {version}"
+    header = (
+        "Permission is granted to copy, distribute and/or modify this document under the terms of"
+        f" {title} or any later version published by the Free Software Foundation"
+    )
+    return _listed(name, "copyleft", header, *sentences, *_notices(title), *_versioned_tags(name))
+
+
+def _versioned_tags(name: str) -> Iterator[str]:
+    return (f"SPDX-License-Identifier: {name}-{ending}" for ending in ("only", "or-later"))
 
 
 def _creative_commons(terms: str, title: str, kind: str) -> Iterator[License]:
@@ -109,6 +121,30 @@ MPL_HEADER = "This Source Code Form is subject to the terms of the Mozilla Publi
 MPL_TERMS = """All distribution of Covered Software in Source Code Form, including any Modifications
 that You create or to which You contribute, must be under the terms of this License."""
 
+MPL_1_HEADER = """The contents of this file are subject to the Mozilla Public License Version 1.1
+(the "License"); you may not use this file except in compliance with the License."""
+
+MPL_1_TERMS = """The Modifications which You create or to which You contribute are governed by the
+terms of this License, including without limitation Section 2.2."""
+
+ARTISTIC_INTENT = """The intent of this document is to state the conditions under which a Package
+may be copied, such that the Copyright Holder maintains some semblance of artistic control over the
+development of the package, while giving the users of the package the right to use and distribute
+the Package in a more-or-less customary fashion, plus the right to make reasonable modifications."""
+
+GFDL_PURPOSE = """The purpose of this License is to make a manual, textbook, or other functional and
+useful document "free" in the sense of freedom: to assure everyone the effective freedom to copy and
+redistribute it, with or without modifying it, either commercially or noncommercially."""
+
+GFDL_RELICENSING = """An MMC is "eligible for relicensing" if it is licensed under this License, and
+if all works that were first published under this License somewhere other than this MMC, and
+subsequently incorporated in whole or in part into the MMC, (1) had no cover texts or invariant
+sections, and (2) were thus incorporated prior to November 1, 2008."""
+
+LIBRARY_GPL_SCOPE = """This license, the Library General Public License, applies to some specially
+designated Free Software Foundation software, and to any other libraries whose authors decide to use
+it."""
+
 GPL_2_SCOPE = """This General Public License applies to most of the Free Software Foundation's
 software and to any other program whose authors commit to using it."""
 
@@ -153,8 +189,13 @@ LICENSES = (
     _listed(
         "MPL-2.0", "copyleft", MPL_HEADER, MPL_TERMS, *_notices("the Mozilla Public License 2.0")
     ),
+    _listed("MPL-1.1", "copyleft", MPL_1_HEADER, MPL_1_TERMS),
+    _listed("Artistic-1.0-Perl", "copyleft", ARTISTIC_INTENT),
+    _free_documentation("1.2", GFDL_PURPOSE),
+    _free_documentation("1.3", GFDL_RELICENSING),
     _gnu("GPL-2.0", "General", "2", GPL_2_SCOPE),
     _gnu("GPL-3.0", "General", "3", GPL_3_OPENING),
+    _gnu("LGPL-2.0", "Library General", "2", LIBRARY_GPL_SCOPE),
     _gnu("LGPL-2.1", "Lesser General", "2.1", LGPL_2_SCOPE),
     _gnu("LGPL-3.0", "Lesser General", "3", LGPL_3_OPENING),
     _gnu("AGPL-3.0", "Affero General", "3", AGPL_3_OPENING),

@@ -118,6 +118,26 @@ def test_whole_texts_are_told_apart_without_case_and_punctuation(spark):
     assert_rows(found, [(n, [name]) for n, name in enumerate(texts)])
 
 
+def test_documentation_licences_and_older_versions_are_copyleft(spark):
+    # The notices are made up for the test, after the licences' own wording.
+    manual = (
+        "Copyright 2004 A. Writer. Permission is granted to copy, distribute and/or modify this"
+        " manual under the terms of the GNU Free Documentation License, Version {} or any later"
+        " version published by the Free Software Foundation; with no Invariant Sections."
+    )
+    texts = {
+        "GFDL-1.2": manual.format("1.2"),
+        "GFDL-1.3": manual.format("1.3"),
+        "LGPL-2.0": "Released under the GNU Library General Public License, version 2.",
+        "MPL-1.1": "The contents of this folder are subject to the Mozilla Public License Version"
+        ' 1.1 (the "License"); you may not use this file except in compliance with the License.',
+        "Artistic-1.0-Perl": "# SPDX-License-Identifier: Artistic-1.0-Perl",
+    }
+    found = scan_licenses(frame(spark, TEXTS, list(enumerate(texts.values()))))
+    expected = [(n, name, "copyleft") for n, name in enumerate(texts)]
+    assert_rows(found.select("doc_id", "license", "kind"), expected)
+
+
 def test_long_runs_of_punctuation_match_nothing(spark):
     docs = list(enumerate([". " * 300_000, "\n" + "-" * 600_000, ":\n *" * 150_000]))
     assert license_matches(frame(spark, TEXTS, docs)).isEmpty()
