@@ -18,6 +18,9 @@ SPACE = r"[\x20\x09-\x0D]"
 
 LONG_STEP_SECONDS = 3
 
+# A filter on keys has at most so many masks of 64 bits, which bounds its broadcast.
+FILTER_MASKS = 1 << 20
+
 Store = Callable[[DataFrame], DataFrame]
 
 
@@ -72,6 +75,21 @@ def one_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumn("place", place).where("place = 1").drop("place")
 
 
+def possibly_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose `keys` are in `wanted`, and some others, without shuffling any of `rows`.
+
+    The wanted keys set bits in a Bloom filter, so they need the same types on both sides. The more
+    there are, the more other rows pass: about 1.5% for each million.
+    """
+    draw = f"xxhash64({', '.join(keys)})"
+    slot, bit = f"pmod(shiftright({draw}, 6), {FILTER_MASKS})", f"int({draw} & 63)"
+    masks = wanted.groupBy(F.expr(f"{slot} AS _slot")).agg(
+        F.expr(f"bit_or(shiftleft(1L, {bit})) AS _mask")
+    )
+    marked = F.expr(f"{slot} = _slot AND getbit(_mask, {bit}) = 1")
+    return rows.join(F.broadcast(masks), marked, "left_semi")
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a table in the shared folder that lasts as long as the session."""
     return _written(rows, f"{scratch_folder(rows.sparkSession, 'corpus')}/rows")

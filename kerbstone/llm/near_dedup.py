@@ -13,7 +13,8 @@
    neighbourhood, their *home*, is the same are compared only there.
 
 Neighbourhoods and blocks are laid out on ids alone. A text is stored once, however many
-neighbourhoods it is in, and joins a block only on the way to the task that compares it.
+neighbourhoods it is in, and joins a block only on the way to the task that compares it. Texts that
+are in none, which is most, are filtered out where they are read, before any shuffle.
 """
 
 from __future__ import annotations
@@ -65,8 +66,8 @@ def near_duplicate_classes(
         neighbours = _neighbourhoods(postings).join(representatives, "doc_id")
         load = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // block_documents)).alias("load")
         candidates = store(neighbours.select("leader", *IDENTITY, load))
-        compared = frames.one_per_key(texts.join(candidates, IDENTITY, "left_semi"), IDENTITY)
-        roots = _roots(candidates.drop("version"), store(compared.drop("version")), rule, store)
+        compared = store(frames.possibly_among(texts, candidates, IDENTITY))
+        roots = _roots(candidates, frames.one_per_key(compared, IDENTITY), rule, store)
         classes = salted_join(members, roots, ["node"], ["doc_id"], "left").selectExpr(
             "doc_id",
             "n_shingles",
@@ -156,7 +157,7 @@ def _neighbourhoods(postings: DataFrame) -> DataFrame:
 def _roots(
     candidates: DataFrame, texts: DataFrame, rule: Resemblance, store: frames.Store
 ) -> DataFrame:
-    """The connected components of all links within neighbourhoods; `texts` has one per id."""
+    """The connected components of all links within neighbourhoods; `texts` has no repeats."""
     sizes = candidates.groupBy("leader").agg(F.sum("load").alias("load"))
     sizes = sizes.withColumn("blocks", _blocks(F.col("load")))
     most_blocks, work = sizes.selectExpr("max(blocks)", "sum(double(blocks) * load)").first()
@@ -167,7 +168,7 @@ def _roots(
     dealt = salted_join(candidates, sizes.drop("load"), ["leader"], ["doc_id"])
     own = "if(doc_id = leader, sequence(0, blocks - 1), array(pmod(xxhash64(doc_id), blocks)))"
     within_blocks = dealt.withColumn("block", F.explode(F.expr(own))).selectExpr(
-        "leader", "block AS cell", "block", "doc_id AS label", "doc_id"
+        "leader", "block AS cell", "block", "doc_id AS label", *IDENTITY
     )
     roots = connected_components(links(within_blocks), store)
     if most_blocks in (None, 1):
@@ -185,7 +186,7 @@ def _stray_cells(crowds: DataFrame, roots: DataFrame, store: frames.Store) -> Da
     labelled = store(
         crowds.join(homes, "doc_id")
         .join(roots, F.col("doc_id") == F.col("node"), "left")
-        .selectExpr("leader", "doc_id", "load", "home", "coalesce(root, doc_id) AS label")
+        .selectExpr("leader", *IDENTITY, "load", "home", "coalesce(root, doc_id) AS label")
     )
     groups = (
         labelled.selectExpr("leader", "load", "stack(2, false, label, true, home) AS (guests, id)")
@@ -210,7 +211,7 @@ def _stray_cells(crowds: DataFrame, roots: DataFrame, store: frames.Store) -> Da
             "least(block, other) * (strays + cores) + greatest(block, other) AS cell",
             "block",
             "label",
-            "doc_id",
+            *IDENTITY,
         )
     )
 
@@ -222,8 +223,8 @@ def _blocks(load: Column) -> Column:
 def _links(cells: DataFrame, texts: DataFrame, rule: Resemblance, tasks: int) -> DataFrame:
     # A neighbourhood's cells are full ones, so they are dealt out in turn: hashes would pile up.
     return (
-        cells.join(texts, "doc_id")
-        .drop("doc_id")
+        cells.join(texts, IDENTITY)
+        .drop(*IDENTITY)
         .repartitionById(tasks, F.expr(f"int(pmod(hash(leader) + cell, {tasks}))"))
         .sortWithinPartitions(*bottom_k.CELL, "block", "label")
         .mapInArrow(partial(bottom_k.link_cells, rule=rule), bottom_k.LINKS)

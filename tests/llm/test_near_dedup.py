@@ -1,10 +1,14 @@
 from __future__ import annotations
 
+from contextlib import suppress
 from itertools import pairwise
+from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from kerbstone.llm import frames
 from kerbstone.llm.bottom_k import Resemblance
 from kerbstone.llm.components import connected_components
 from kerbstone.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
@@ -106,6 +110,42 @@ def test_dropping_keeps_whole_rows_and_what_cannot_be_judged(spark):
     assert_rows(kept.select("doc_id", "text", "version"), [(*doc, "extra") for doc in docs[2:]])
 
 
+def test_texts_without_a_neighbour_are_not_shuffled(spark, settings, monkeypatch):
+    random = Random(8)
+    texts = [some_words(random, 10_000) for _ in range(100)]
+    texts.append(edited(random, texts[0], 9))
+    docs = frame(spark, TEXTS, list(enumerate(map(" ".join, texts))))
+    folders = list(spark._jsc.env().blockManager().diskBlockManager().localDirsString())
+    sizes, write = {}, DataFrameWriter.parquet
+
+    def note_shuffle_files() -> None:
+        for file in (file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+
+    def noted(writer, path):
+        write(writer, path)
+        note_shuffle_files()
+
+    note_shuffle_files()
+    earlier = sum(sizes.values())
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        surplus = near_duplicate_classes(docs).where("NOT kept")
+    assert_rows(surplus.select("doc_id", "component_id"), [(100, 0)])
+    assert 0 < sum(sizes.values()) - earlier < sum(len(" ".join(text)) for text in texts) / 4
+
+
+def test_other_texts_that_pass_a_full_filter_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(frames, "FILTER_MASKS", 1)
+    random = Random(9)
+    originals = [some_words(random, 80) for _ in range(60)]
+    docs = [(n % 150, " ".join(edited(random, random.choice(originals), 1))) for n in range(300)]
+    rows = frame(spark, TEXTS, docs).selectExpr("doc_id", "text", "xxhash64(text) AS version")
+    judged = {row.doc_id: row.text for row in rows.orderBy("version", ascending=False).collect()}
+    assert_rows(classes(spark, docs, Resemblance(2)), similarity_classes(list(judged.items()), 2))
+
+
 def test_an_empty_table(spark):
     assert classes(spark, []).isEmpty()
 
