@@ -17,6 +17,10 @@ CELL = ("device_id", "message_share", "watcher_share")
 LEAST_SHARE_ROWS = 1_000
 SHARES_PER_TASK = 4
 
+# So many rows of a backlog share a bucket of state. A small one leaves room for traffic to come.
+BUCKET_ROWS = 4_000
+LEAST_BUCKETS = 256
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -24,7 +28,11 @@ class Grid:
 
     Messages are dealt out along one axis and repeated along the other, and watchers the other way.
     All devices get `message_shares` and `watcher_shares`, except those for which `busy` or
-    `popular` name other numbers. A cell keeps `block_minutes` of its messages in one state entry.
+    `popular` name other numbers.
+
+    A visit to Spark's state costs as much as hundreds of rows, so users and devices are hashed into
+    `buckets` whose members are served together. Different shares are never served together. A
+    bucket keeps `block_minutes` of its messages in one state entry.
     """
 
     message_shares: int = 1
@@ -32,17 +40,28 @@ class Grid:
     block_minutes: int = 360
     busy: Mapping[str, int] = field(default_factory=dict)
     popular: Mapping[str, int] = field(default_factory=dict)
+    buckets: int = LEAST_BUCKETS
 
     def __post_init__(self):
-        usual = self.message_shares, self.watcher_shares, self.block_minutes
+        usual = self.message_shares, self.watcher_shares, self.block_minutes, self.buckets
         if min(*usual, *self.busy.values(), *self.popular.values()) < 1:
-            raise ValueError("a grid needs at least one share each way, and blocks of a minute")
+            raise ValueError("a grid needs a bucket, a share each way, and blocks of a minute")
 
     @classmethod
     def fitted(cls, records: DataFrame, log: DataFrame) -> Grid:
         """A grid that splits the devices which stand out in a backlog or in typical traffic."""
         senders = records.selectExpr("split_part(topic, '-', 4) AS device_id")
-        return cls(busy=_shares(senders), popular=_shares(current_subscriptions(log)))
+        tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        filled = (records.count() + log.count()) // BUCKET_ROWS
+        return cls(
+            busy=_shares(senders),
+            popular=_shares(current_subscriptions(log)),
+            buckets=max(filled, SHARES_PER_TASK * tasks, LEAST_BUCKETS),
+        )
+
+    def bucket(self, key: str) -> Column:
+        """The bucket that holds the state of the user or device in the column `key`."""
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).alias("bucket")
 
     def of_messages(self, messages: DataFrame) -> DataFrame:
         """Each message in the cells where it can meet a watcher."""

@@ -1,15 +1,20 @@
-"""The stateful processors of live subscriptions: one per user, and one per share of a device.
+"""The stateful processors of live subscriptions: one per bucket of users, and one of devices.
 
 A subscription lasts from its entry, `since`, until the user's next one. Every change of it is told
 as a move of that end from `was_until` to `until`; one that doesn't exist ends where it begins.
+
+Both read the last columns of their input, which name the user or device of each row. So any key
+will do that keeps a user, or a share of a device, together.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -23,29 +28,35 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @dataclass
 class SubscriptionTracker(TimelineProcessor):
-    """Turns one user's entries, (time, id, device list), into moves of their subscriptions."""
+    """Turns entries, (user, time, id, device list), into moves of their users' subscriptions.
+
+    Entries are kept by their end, so a new one meets only those that have not ended before it.
+    """
 
     columns: Sequence[str]
 
     def handleInputRows(
         self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
     ) -> Iterator[pd.DataFrame]:
-        entries = self.timeline("entries", DAY)
-        if not (fresh := entries.change(tuples(rows, skip=len(key)))):
-            return iter(())
-        start, *_ = entries.last_before(fresh[0][0]) or fresh[0]
-        affected = entries.between(start)
-        old_ends = _ends(sorted(set(affected).difference(fresh)))
+        arrived, entries = set(tuples(rows, skip=-4)), self.timeline("entries", DAY)
+        start = min(at for _, at, _, _ in arrived)
+        old_ends = {row[1:]: row[0] for row in entries.between(start)}
+        ends = _ends(arrived.union(old_ends))
+        moved = {entry: until for entry, until in ends.items() if until != old_ends.get(entry)}
+        entries.change(
+            [(until, *entry) for entry, until in moved.items()],
+            [(old_ends[entry], *entry) for entry in moved if entry in old_ends],
+        )
         return self.frames(
-            (*key, entry[2], entry[0], was_until, until)
-            for entry, until in _ends(affected).items()
-            if entry[2] and until != (was_until := old_ends.get(entry, entry[0]))
+            (entry[0], entry[3], entry[1], was_until, until)
+            for entry, until in moved.items()
+            if entry[3] and until != (was_until := old_ends.get(entry, entry[1]))
         )
 
 
 @dataclass
 class Deliverer(TimelineProcessor):
-    """Matches a device's messages with its subscriptions, whichever of the two comes first.
+    """Matches devices' messages with their subscriptions, whichever of the two comes first.
 
     A message meets only the subscriptions that end after it, and a move only the messages that it
     passes over. Messages are kept in state entries of `block` microseconds each.
@@ -57,42 +68,50 @@ class Deliverer(TimelineProcessor):
         self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
     ) -> Iterator[pd.DataFrame]:
         arrived, moves = [], []
-        for at, record_id, name, payload, user_id, was_until, until in tuples(rows, len(key)):
-            if isinstance(user_id, str):
-                moves.append((was_until, until, at, user_id))
+        for device, at, record_id, name, payload, user, was_until, until in tuples(rows, skip=-8):
+            if isinstance(user, str):
+                moves.append((was_until, until, (at, user, device)))
             else:
-                arrived.append((at, record_id, name, payload))
+                arrived.append((at, device, record_id, name, payload))
         messages, watching = self.timeline("messages", self.block), self.timeline("ends", DAY)
         if moves:
             watching.change(
-                [(until, since, user) for _, until, since, user in moves if until > since],
-                [(until, since, user) for until, _, since, user in moves if until > since],
+                [(until, *own) for _, until, own in moves if until > own[0]],
+                [(until, *own) for until, _, own in moves if until > own[0]],
             )
             spans = [
                 (old, new, *own, 1) if old < new else (new, old, *own, -1)
-                for old, new, *own in moves
+                for old, new, own in moves
             ]
             starts, stops, *_ = zip(*spans, strict=True)
-            yield from _deliveries(key[0], messages.between(min(starts), max(stops)), spans)
+            yield from _deliveries(messages.between(min(starts), max(stops)), spans)
         if fresh := messages.change(arrived):
             lasting = watching.between(fresh[0][0])
-            spans = [(since, until, since, user, 1) for until, since, user in lasting]
-            yield from _deliveries(key[0], fresh, spans)
+            spans = [(since, until, since, *watcher, 1) for until, since, *watcher in lasting]
+            yield from _deliveries(fresh, spans)
+
 
+def _ends(entries: Iterable[tuple]) -> dict[tuple, int]:
+    return {
+        entry: following[1] if following[0] == entry[0] else FOREVER
+        for entry, following in pairwise([*sorted(entries), (None,)])
+    }
 
-def _ends(entries: Sequence[tuple]) -> dict[tuple, int]:
-    return {entry: following[0] for entry, following in pairwise([*entries, (FOREVER,)])}
 
+def _deliveries(messages: Sequence[tuple], spans: Sequence[tuple]) -> Iterator[pd.DataFrame]:
+    """Each span of (start, stop, since, user, device, delta) with its messages, some at a time.
 
-def _deliveries(
-    device_id: str, messages: Sequence[tuple], spans: Sequence[tuple]
-) -> Iterator[pd.DataFrame]:
-    """Each span of (start, stop, since, user, delta) with the messages in it, some at a time."""
+    The messages come in the order of their times.
+    """
     if not messages or not spans:
         return
-    at, record_id, name, payload = np.array(messages, object).T
-    start, stop, since, user_id, delta = np.array(spans, object).T
-    first, beyond = np.searchsorted(at, start), np.searchsorted(at, stop)
+    messages = sorted(messages, key=itemgetter(1))
+    sent = list(map(itemgetter(1, 0), messages))
+    first, beyond = (
+        np.array([bisect_left(sent, (span[4], span[end])) for span in spans]) for end in (0, 1)
+    )
+    at, device_id, record_id, name, payload = np.array(messages, object).T
+    _, _, since, user_id, _, delta = np.array(spans, object).T
     reached = np.cumsum(beyond - first)
     for offset in range(0, reached[-1], ROWS_AT_ONCE):
         places = np.arange(offset, min(offset + ROWS_AT_ONCE, reached[-1]))
@@ -102,7 +121,7 @@ def _deliveries(
             {
                 "record_id": record_id[message],
                 "user_id": user_id[span],
-                "device_id": device_id,
+                "device_id": device_id[message],
                 "name": name[message],
                 "at": at[message],
                 "since": since[span],

@@ -98,7 +98,8 @@ class LiveDeliveries(ChangelogJob):
         moves = (
             effective_entries(log.dropna(subset=["user_id", "ts", "entry_id"]))
             .selectExpr("user_id", "unix_micros(ts) at", "entry_id", "nvl(device_ids, '') devices")
-            .groupBy("user_id")
+            .select(self.grid.bucket("user_id"), "*")
+            .groupBy("bucket")
             .transformWithStateInPandas(SubscriptionTracker(schema.names), schema, "append", "none")
         )
         watchers = self.grid.of_watchers(watched_devices(moves, "at", "was_until", "until"))
@@ -112,9 +113,10 @@ class LiveDeliveries(ChangelogJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         values = ("at", "record_id", "name", "payload", "user_id", "was_until", "until")
         deliverer = Deliverer(micros(self.grid.block_minutes * MINUTE))
+        device, *shares = CELL
         return (
-            stream.select(*CELL, *values)
-            .groupBy(*CELL)
+            stream.select(self.grid.bucket(device), *shares, device, *values)
+            .groupBy("bucket", *shares)
             .transformWithStateInPandas(deliverer, _DELIVERIES, "append", "none")
             .selectExpr("*", "timestamp_micros(at) AS ts", "timestamp_micros(since) subscribed_at")
         )

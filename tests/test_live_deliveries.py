@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from kerbstone.devices.grid import Grid
+from kerbstone.devices.grid import LEAST_BUCKETS, Grid
 from kerbstone.streaming import delivery_tasks
 from kerbstone.streaming.delivery_tasks import Deliverer, SubscriptionTracker
 from kerbstone.streaming.devices import LiveDeliveries
@@ -89,6 +89,40 @@ def test_changes_take_effect_in_a_running_job_and_late_ones_correct_it(spark, tm
     assert [row.record_id for row in passed_on if row.delta < 0] == [4]
 
 
+def test_many_users_and_devices_share_state_but_not_deliveries(spark, tmp_path):
+    records, log = (Inbox(spark, tmp_path, name) for name in ("device_records", "subscription_log"))
+    fleet = [(n, f"user {n}", f"aa_00_00_00_{n // 100:02}_{n % 100:02}") for n in range(4000)]
+    job = LiveDeliveries(spark, str(tmp_path / "job"))
+    log.send([(n, moment(minutes=1), user, "subscribe", device) for n, user, device in fleet])
+    records.send([record(n, device, 3) for n, _, device in fleet])
+    job.catch_up(job.combine(records.stream, log.stream))
+    log.send([(4000 + n, moment(minutes=2), user, "disconnect", None) for n, user, _ in fleet[::2]])
+    records.send([record(4000 + n, device, 1) for n, _, device in fleet])
+    delivered = job.run(job.combine(records.stream, log.stream))
+    expected = fleet[1::2] + [(4000 + n, user, device) for n, user, device in fleet]
+    assert_rows(delivered.select("record_id", "user_id", "device_id"), expected)
+    assert 0 < job.state_size().rows < len(fleet)
+
+
+def test_a_timely_entry_fetches_no_ended_entries_of_its_bucket():
+    bucket = KeyDriver(SubscriptionTracker(list("abcde")))
+    assert len(bucket.feed((0,), [("u", n * DAY, n, "a") for n in range(9)])) == 9
+    now = 10 * DAY
+    assert bucket.feed((0,), [("u", now, 9, ""), ("v", now, 10, "b")]) == [
+        ("u", "a", 8 * DAY, FOREVER, now),
+        ("v", "b", now, now, FOREVER),
+    ]
+    assert bucket.fetched == ["entries", f"entries@{FOREVER // DAY}"]
+
+
+def test_a_larger_backlog_gets_more_buckets(spark, monkeypatch):
+    records = frame(spark, "device_records", [record(number, PUMP, 0) for number in range(900)])
+    log = frame(spark, "subscription_log", [])
+    assert Grid.fitted(records, log).buckets == LEAST_BUCKETS
+    monkeypatch.setattr("kerbstone.devices.grid.BUCKET_ROWS", 2)
+    assert Grid.fitted(records, log).buckets == 450
+
+
 def test_a_fitted_grid_spreads_a_hot_device_over_several_tasks(spark, many_partitions):
     rows = [record(number, PUMP if number % 10 else FAN, 0) for number in range(9000)]
     watchers = [(number, NOW, f"user {number}", "subscribe", FAN) for number in range(1500)]
