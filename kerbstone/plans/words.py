@@ -30,7 +30,7 @@ def anagram_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_sequences(spark: SparkSession, data_dir: str, longest: int = 3) -> DataFrame:
     """How often each short sequence of words occurs in the conversations."""
-    return words.sequence_counts(_texts(spark, data_dir, "conversations"), longest)
+    return words.sequence_counts(read_table(spark, data_dir, "conversations"), longest)
 
 
 def vocabulary_union(spark: SparkSession, data_dir: str) -> DataFrame:

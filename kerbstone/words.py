@@ -5,6 +5,7 @@ A word is a longest run of ASCII letters, digits and underscores, in lower case.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -13,6 +14,10 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions.strings import word_runs
 from kerbstone.operators.ordering import number_rows, top_rows
+from kerbstone.sources.inputs import worthwhile_tasks
+
+# A task counts about so many bytes of phrases. Its hash tables take some twenty times as much.
+TASK_PHRASE_BYTES = 16 << 20
 
 
 def words(texts: DataFrame, *keep: str) -> DataFrame:
@@ -66,19 +71,35 @@ def anagram_groups(texts: DataFrame) -> DataFrame:
 
 
 def sequence_counts(texts: DataFrame, longest: int) -> DataFrame:
-    """The occurrences of every stretch of 1 to `longest` successive words within a text."""
+    """The occurrences of every stretch of 1 to `longest` successive words within a text.
+
+    Most longer phrases are distinct, so their counts take far more memory than the texts. These
+    are therefore measured first and counted in portions of a fixed size, and as many tasks add up
+    the portions' counts, whatever the size of the splits and the number of shuffle partitions.
+    """
     if longest < 1:
         raise ValueError("a sequence has at least one word")
+    (size,) = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
+    # A word stands in n phrases of n words.
+    needed = math.ceil(size * sum(range(longest + 1)) / TASK_PHRASE_BYTES)
+    tasks = max(worthwhile_tasks(texts.sparkSession, size), needed)
+    # With the split in the hash, the copies of one text don't all end in one portion.
+    portion = f"int(pmod(xxhash64(text, spark_partition_id()), {tasks})) AS portion"
     # The lengths are exploded before the phrases, so no phrase carries a copy of its whole text.
     phrases = """transform(sequence(1, size(runs) - word_count + 1),
                            first -> array_join(slice(runs, first, word_count), ' '))"""
     return (
-        texts.select(word_runs("text").alias("runs"))
-        .selectExpr("runs", f"explode(sequence(1, {longest})) AS word_count")
+        texts.selectExpr("text", portion)
+        .repartitionById(tasks, "portion")
+        .select("portion", word_runs("text").alias("runs"))
+        .selectExpr("*", f"explode(sequence(1, {longest})) AS word_count")
         .where("size(runs) >= word_count")
-        .selectExpr("word_count", f"explode({phrases}) AS phrase")
-        .groupBy(F.expr("lower(phrase) AS phrase"), "word_count")
+        .selectExpr("portion", "word_count", f"explode({phrases}) AS phrase")
+        .groupBy("portion", F.expr("lower(phrase) AS phrase"), "word_count")
         .agg(F.expr("count(*) AS occurrences"))
+        .repartition(tasks, "phrase")
+        .groupBy("phrase", "word_count")
+        .agg(F.expr("coalesce(sum(occurrences), 0) AS occurrences"))
     )
 
 
