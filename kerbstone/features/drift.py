feature_drift_report: repeat counts for baselines after the shuffle

Symptom: The drift report shuffled about eight times its input, and more with a longer baseline.
Evidence: Each daily value count was copied for its seven baselines and then went through four shuffles. On 0.06 GB these wrote 335 of the query's 467 shuffle MB.
Fix: Cut the counts of all days into the same ranges of values and copy them only inside the task that sweeps a range. Running totals now pass over one subtotal per day and range, and features travel as numbers.
Effect: at 1 GB of input CPU 946 -> 691 s, shuffle 3.01 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 554 -> 403 MB; at 6 GB of input CPU 3307 -> 2025 s, shuffle 14.23 -> 8.11 GB, spill 2.14 -> 0.00 GB, read 3.42 -> 3.42 GB, longest task 41 -> 26 s, peak JVM execution memory of a task 1074 -> 570 MB; with hot keys, at 1 GB of input CPU 927 -> 704 s, shuffle 3.01 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 554 -> 403 MB.

@@ -11,9 +11,12 @@ from kerbstone.features.registry import TIME, FeatureView, ViewRows
 from kerbstone.functions.times import utc_date
 from kerbstone.operators.ordering import running_totals
 from kerbstone.operators.skew import Lookup
+from kerbstone.sources.scratch import checkpointed
 
-COMPARISON = ("event_date", "feature_view", "feature")
+COMPARISON = ("event_date", "feature_number")
+STRETCH = (*COMPARISON, "stretch")
 SIDES = {"day": "later = 0", "baseline": "later > 0"}
+SUMS = ("rows", "total")
 # Values are compared at so many decimals, so that rounding noise doesn't pass for drift.
 DECIMALS = 9
 
@@ -23,49 +26,85 @@ def drift_report(views: ViewRows, baseline_days: int = 7) -> DataFrame:
 
     That is the exact Kolmogorov-Smirnov distance, the widest gap between the two cumulative
     distributions, and null without a baseline. Equal values are counted before they are shuffled,
-    and one range sort spreads a day's values over as many tasks as they need.
+    and the counts of all days are cut into the same stretches of values. A stretch thus holds both
+    sides of every comparison, and needs only subtotals of the stretches below it.
     """
     if baseline_days < 1:
         raise ValueError("the baseline must be at least one day long")
-    counted = (
-        reduce(DataFrame.union, (_values(view, rows) for view, rows in views.items()))
-        .groupBy(*COMPARISON, F.expr(f"round(value, {DECIMALS}) AS step"))
+    # Features travel as their place in this list, which keeps the sorted rows narrow.
+    features = [(view.name, name) for view in views for name in view.feature_names]
+    values = reduce(DataFrame.union, (_values(view, views[view], features) for view in views))
+    tasks = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = checkpointed(
+        values.groupBy(*COMPARISON, F.expr(f"round(value, {DECIMALS}) AS step"))
         .agg(F.expr("count(*) AS rows"), F.expr("sum(value) AS total"))
-        .selectExpr("*", f"explode(sequence(0, {baseline_days})) AS later")
-        .withColumn("event_date", F.expr("date_add(event_date, later)"))
-        .groupBy(*COMPARISON, "step")
-        .agg(
-            *(
-                F.expr(f"sum(if({belongs}, {figure}, 0)) AS {side}_{figure}_here")
-                for side, belongs in SIDES.items()
-                for figure in ("rows", "total")
-            )
-        )
+        .repartitionByRange(tasks, "feature_number", "step")
+        .withColumn("stretch", F.spark_partition_id())
     )
     weights = {f"{side}_reached": f"{side}_rows_here" for side in SIDES}
-    swept = running_totals(counted, [*COMPARISON, "step"], weights)
+    stretches = running_totals(_subtotals(counted, baseline_days), STRETCH, weights).selectExpr(
+        "*", *(f"{side}_reached - {side}_rows_here AS {side}_opening" for side in SIDES)
+    )
     figures = {
         **{f"{side}_rows": f"sum({side}_rows_here)" for side in SIDES},
         **{f"{s}_mean": f"try_divide(sum({s}_total_here), sum({s}_rows_here))" for s in SIDES},
     }
-    comparisons = swept.groupBy(*COMPARISON).agg(
+    comparisons = stretches.groupBy(*COMPARISON).agg(
         *(F.expr(f"{aggregate} AS {name}") for name, aggregate in figures.items()),
-        *(F.expr(f"min({side}_reached - {side}_rows_here) AS {side}_before") for side in SIDES),
+        *(F.expr(f"min({side}_opening) AS {side}_before") for side in SIDES),
     )
     gap = " - ".join(f"try_divide({s}_reached - {s}_before, {s}_rows)" for s in SIDES)
+    names = ", ".join(f"('{view}' AS feature_view, '{name}' AS feature)" for view, name in features)
     return (
         Lookup(comparisons.where("day_rows > 0"), COMPARISON)
-        .attach(swept, spread_by=["step"])
+        .attach(_sweep(counted, stretches, baseline_days, tasks), spread_by=["step"])
         .groupBy(*COMPARISON, *figures)
         .agg(F.expr(f"max(abs({gap})) AS distance"))
+        .withColumn("names", F.expr(f"array({names})[feature_number]"))
+        .select("event_date", "names.*", *figures, "distance")
+    )
+
+
+def _subtotals(counted: DataFrame, baseline_days: int) -> DataFrame:
+    """The number and the sum of each side's values, per comparison and stretch."""
+    daily = counted.groupBy(*STRETCH).agg(*(F.expr(f"sum({name}) AS {name}") for name in SUMS))
+    sides = (
+        F.expr(f"sum(if({belongs}, {name}, 0)) AS {side}_{name}_here")
+        for side, belongs in SIDES.items()
+        for name in SUMS
+    )
+    return _repeated(daily, baseline_days).groupBy(*STRETCH).agg(*sides)
+
+
+def _sweep(counted: DataFrame, stretches: DataFrame, baseline_days: int, tasks: int) -> DataFrame:
+    """Each side's running count at every step of every comparison.
+
+    Counts are repeated for their baselines only after the shuffle. A comparison's opening row has
+    no step, so it comes first in its stretch, and equal steps enter the running counts together.
+    """
+    openings = stretches.select(*STRETCH, *(f"{side}_opening" for side in SIDES))
+    merged = counted.unionByName(openings, allowMissingColumns=True)
+    reached = (
+        f"""sum(coalesce({side}_opening, if({belongs}, rows, 0)))
+            OVER (PARTITION BY {", ".join(STRETCH)} ORDER BY step) AS {side}_reached"""
+        for side, belongs in SIDES.items()
     )
+    apart = merged.repartitionById(tasks, "stretch")
+    repeated = _repeated(apart, f"if(step IS NULL, 0, {baseline_days})")
+    return repeated.selectExpr(*COMPARISON, "step", *reached)
 
 
-def _values(view: FeatureView, rows: DataFrame) -> DataFrame:
-    cells = ", ".join(f"'{name}', double({name})" for name in view.feature_names)
+def _repeated(rows: DataFrame, days: int | str) -> DataFrame:
+    """Each row under its own date and under each of the next `days`, with how much `later`."""
+    copies = rows.selectExpr("*", f"explode(sequence(0, {days})) AS later")
+    return copies.withColumn("event_date", F.expr("date_add(event_date, later)"))
+
+
+def _values(view: FeatureView, rows: DataFrame, features: list[tuple[str, str]]) -> DataFrame:
+    cells = ", ".join(
+        f"{features.index((view.name, name))}, double({name})" for name in view.feature_names
+    )
     values = rows.withColumn("event_date", utc_date(TIME)).selectExpr(
-        "event_date",
-        f"'{view.name}' AS feature_view",
-        f"stack({len(view.features)}, {cells}) AS (feature, value)",
+        "event_date", f"stack({len(view.features)}, {cells}) AS (feature_number, value)"
     )
     return values.where("value IS NOT NULL")

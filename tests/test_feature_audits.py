@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 
 import pytest
 
@@ -69,3 +70,49 @@ def test_drift_is_the_widest_gap_between_the_distributions(spark, many_partition
     )
     with pytest.raises(ValueError):
         drift_report(views, baseline_days=0)
+
+
+def test_drift_repeats_counts_for_their_baselines_only_after_the_shuffle(
+    spark, many_partitions, monkeypatch
+):
+    rows = [("a", "", moment(days=n % 2), float(n), None) for n in range(500)]
+    views = {AUDIO: frame(spark, AUDIO.schema, rows)}
+    frame_type, sizes = type(views[AUDIO]), []
+    checkpoint = frame_type.checkpoint
+
+    def measured(rows):
+        sizes.append((stored := checkpoint(rows)).count())
+        return stored
+
+    monkeypatch.setattr(frame_type, "checkpoint", measured)
+    plan = drift_report(views)._jdf.queryExecution().executedPlan().toString()
+    assert max(sizes) == len(rows)
+    assert "Exchange" not in plan[plan.index("Window") : plan.index("Generate explode")]
+
+
+@pytest.mark.parametrize("baseline_days", [1, 7])
+def test_drift_spans_stretches_and_copes_with_odd_rows(spark, many_partitions, baseline_days):
+    noise = {
+        0: [float(n) for n in range(60)],
+        1: [n / 2 for n in range(20)] * 2,
+        2: [-0.0, 0.0, *[30.0] * 40, 200.0],
+        4: [100.0 + n for n in range(30)],
+        12: [math.inf, 1.0, -5.0],
+        13: [math.nan, math.nan, 1.0],
+    }
+    rows = [(None, "", moment(days=day), x, None) for day in noise for x in [*noise[day], None]]
+    rows += [("a", "", None, 3.0, None), ("a", "", moment(days=3), None, None)]
+
+    def share(values: list[float], limit: float) -> float:
+        return sum(x <= limit for x in values) / len(values)
+
+    def compared(day: int) -> tuple:
+        own = noise[day]
+        before = [x for earlier in range(day - baseline_days, day) for x in noise.get(earlier, [])]
+        gaps = (abs(share(own, x) - share(before, x)) for x in own + before if before)
+        means = (sum(values) / len(values) if values else None for values in (own, before))
+        names = moment(days=day).date(), "audio_features", "noise_level"
+        return *names, len(own), len(before), *means, max(gaps, default=None)
+
+    report = drift_report({AUDIO: frame(spark, AUDIO.schema, rows)}, baseline_days)
+    assert_rows(report, [compared(day) for day in noise])
