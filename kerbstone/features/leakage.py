feature_leakage_audit: hold a row per reading, not per sensor point

Symptom: The tasks that build the sensor windows' versions held the most memory, so they are the first to spill as data grows.
Evidence: On 0.06 GB, grouping by field left 5.7 of 5.9 million rows, which went through two hash aggregates and two sorts. The three stages held up to 134, 84 and 134 MB in a task.
Fix: Fold the fields of a reading into one row before the shuffle, and split it again only where they were written at different times. That row knows which write opened the reading, so one sort goes.
Effect: at 1 GB of input CPU 1248 -> 831 s, shuffle 5.98 -> 2.92 GB, spill 1.27 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 31 -> 15 s, peak JVM execution memory of a task 705 -> 403 MB; at 6 GB of input CPU 4992 -> 2990 s, shuffle 36.64 -> 18.44 GB, spill 7.79 -> 0.00 GB, read 4.51 -> 4.51 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 973 -> 369 MB; with hot keys, at 1 GB of input CPU 1157 -> 887 s, shuffle 5.96 -> 2.91 GB, spill 1.27 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 705 -> 403 MB.

@@ -39,22 +39,16 @@ def stored_versions(points: DataFrame, objects: DataFrame) -> ViewRows:
 
     A sensor window has one for each time at which points of it were written, from running sums.
     """
-    first_write = F.expr("min(written_at) AS written_at")
-    in_reading = f"(PARTITION BY {KEY}, {TIME}, ts ORDER BY written_at)"
-    in_order = f"(PARTITION BY {KEY}, {TIME} ORDER BY written_at)"
+    in_order = f"PARTITION BY {KEY}, {TIME} ORDER BY written_at, ts"
     growing = (
-        reading_parts(points)
+        _reading_writes(points)
         .withColumn(TIME, floor_time("ts", WINDOW))
-        .groupBy(KEY, TIME, "ts", "field")
-        .agg(first_write, *(F.expr(f"max({field}) AS {field}") for field in FIELDS))
-        .repartition(KEY, TIME)
-        .selectExpr("*", f"if(row_number() OVER {in_reading} = 1, 1, NULL) AS opens_reading")
         .select(
             KEY,
             TIME,
             "written_at",
-            *window_measures("opens_reading", f"OVER {in_order}"),
-            F.expr(f"lead(written_at) OVER {in_order} AS next_write"),
+            *window_measures("opens_reading", f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"),
+            F.expr(f"lead(written_at) OVER ({in_order}) AS next_write"),
         )
         .where("NOT written_at <=> next_write")
     )
@@ -95,6 +89,36 @@ def audit_leakage(requests: DataFrame, versions: ViewRows) -> DataFrame:
     )
 
 
+def _reading_writes(points: DataFrame) -> DataFrame:
+    """A row for each time at which a reading got new fields, with the values of just those.
+
+    A point is written when its first copy is. The fields of a reading fold into one row before
+    the shuffle, and come apart again only if they were written at different times.
+    """
+    per_field = (
+        "max({0}) AS {0}",
+        "any(field = '{0}') AS has_{0}",
+        "min(if(field = '{0}', written_at, NULL)) AS {0}_written",
+    )
+    earliest = f"least({', '.join(f'{field}_written' for field in FIELDS)})"
+    # An absent field borrows the time of another, so that it adds no write.
+    times = ", ".join(f"if(has_{field}, {field}_written, {earliest})" for field in FIELDS)
+    writes = f"sort_array(array_distinct(array({times})))"
+    return (
+        reading_parts(points)
+        .groupBy(KEY, "ts")
+        .agg(*(F.expr(aggregate.format(field)) for field in FIELDS for aggregate in per_field))
+        .selectExpr("*", f"posexplode({writes}) AS (writes_before, written_at)")
+        .selectExpr(
+            KEY,
+            "ts",
+            "written_at",
+            "if(writes_before = 0, 1, NULL) AS opens_reading",
+            *(f"if({field}_written <=> written_at, {field}, NULL) AS {field}" for field in FIELDS),
+        )
+    )
+
+
 def _offers(view: FeatureView, versions: DataFrame) -> DataFrame:
     """Each version from when it was both stored and due, and each final one from its event time."""
     order = [TIME, *([view.uri] if view.uri else []), "written_at"]

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import json
 import math
+import re
 
 import pytest
 
 from kerbstone.features.drift import drift_report
 from kerbstone.features.leakage import audit_leakage, stored_versions
-from kerbstone.features.registry import AUDIO
+from kerbstone.features.registry import AUDIO, SENSOR
 from tests.support import NOW, assert_rows, frame, moment
 
 
@@ -52,6 +53,56 @@ def test_a_request_knows_only_what_had_been_written(spark):
     )
 
 
+def sensor_versions(spark, points: list[tuple]):
+    """The sensor versions of (vehicle, second, field, value, second written) points."""
+
+    def at(second: int | None):
+        return None if second is None else moment(seconds=second)
+
+    rows = [(key, at(ts), "vehicle-sensors", *cell, at(write)) for key, ts, *cell, write in points]
+    tables = frame(spark, "sensor_points", rows), frame(spark, "media_objects", [])
+    return stored_versions(*tables)[SENSOR]
+
+
+def test_versions_shuffle_readings_instead_of_points_and_sort_them_once(spark):
+    versions = sensor_versions(spark, [("a", 1, "speed", 1.0, 2), ("a", 1, "acceleration", 1.0, 2)])
+    plan = versions._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(.*field#", plan)
+    assert plan.count("Sort") == 1
+
+
+def test_versions_follow_fields_written_apart_copies_and_null_keys(spark, many_partitions):
+    points = [
+        *[("apart", 1, "speed", 10.0, 2)] * 2,
+        ("apart", 1, "speed", 10.0, 50),
+        ("apart", 2, "speed", 30.0, 3),
+        ("apart", 1, "obstacle_distance", 7.0, 3),
+        ("apart", 2, "obstacle_distance", 5.0, 4),
+        ("apart", 2, "lidar_points", math.nan, 5),
+        ("undated", 1, "acceleration", None, None),
+        ("undated", 1, "speed", 8.0, None),
+        ("undated", 1, "speed", 8.0, 9),
+        ("undated", 2, "speed", 4.0, 3),
+        ("fieldless", 1, None, 1.0, 2),
+        (None, 1, "speed", 2.0, 2),
+        ("timeless", None, "speed", 3.0, 2),
+    ]
+    assert_rows(
+        sensor_versions(spark, points).drop("accel_std_10s", "lidar_point_count"),
+        [
+            ("apart", NOW, 10.0, 0.0, 0.0, moment(seconds=2), False),
+            ("apart", NOW, 20.0, 7.0, 0.25, moment(seconds=3), False),
+            ("apart", NOW, 20.0, 5.0, 0.0, moment(seconds=4), False),
+            ("apart", NOW, 20.0, 5.0, 0.0, moment(seconds=5), True),
+            ("undated", NOW, 0.0, 0.0, 1.0, None, False),
+            ("undated", NOW, 4.0, 0.0, 0.5, moment(seconds=3), False),
+            ("undated", NOW, 6.0, 0.0, 0.0, moment(seconds=9), True),
+            (None, NOW, 2.0, 0.0, 0.0, moment(seconds=2), True),
+            ("timeless", None, 3.0, 0.0, 0.0, moment(seconds=2), True),
+        ],
+    )
+
+
 def test_drift_is_the_widest_gap_between_the_distributions(spark, many_partitions):
     noise = {0: [1.0, 2.0, 3.0, 0.1 + 0.2], 1: [0.3, 1.0, 2.0, 3.0], 7: [2.0, 9.0], 15: [5.0]}
     rows = [("a", "", moment(days=day), x, x > 8) for day, values in noise.items() for x in values]
