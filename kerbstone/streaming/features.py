@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,7 +63,8 @@ class SensorFeatureStream(BatchSinkJob):
         return self.open_windows(stream)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        # Only a search of the stored versions reads the batch more than once.
+        with cached(batch) if self._has_versions() else nullcontext():
             self.append(self.features_of(batch), batch_id)
 
     def result(self) -> DataFrame:
@@ -107,10 +109,13 @@ class SensorFeatureStream(BatchSinkJob):
         that is on time thus reads nothing, unless a fast clock has been to its day before it.
         """
         days = windows.groupBy(F.unix_date(utc_date(TIME))).agg(F.expr("any(late)"))
-        names = [f"day={day}/early={'*' if late else 'true'}" for day, late in days.collect()]
+        sought = days.collect() if self._has_versions() else []
+        names = [f"day={day}/early={'*' if late else 'true'}" for day, late in sought]
         pattern = f"{files.literal(self.output)}/{{{','.join(names)}}}"
         folders = files.glob(self.spark, pattern) if names else []
-        return read_folders(windows.sparkSession, self.output, folders, self.schema)
+        stored = read_folders(windows.sparkSession, self.output, folders, self.schema)
+        # Spark doesn't know that a scan of no files is empty, and would shuffle for a join with it.
+        return stored if folders else stored.limit(0)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store new versions. Readers take the newest of each row, so a repeat changes nothing."""
@@ -124,6 +129,9 @@ class SensorFeatureStream(BatchSinkJob):
         """Every version stored so far, filed by its `day` since the epoch."""
         return read_if_written(self.spark, self.output, self.schema)
 
+    def _has_versions(self) -> bool:
+        return files.exists(self.spark, self.output)
+
 
 class OnlineStream(SensorFeatureStream):
     """The online table straight from raw data; rows after `until`, if given, are ignored.

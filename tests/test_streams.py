@@ -218,6 +218,37 @@ def test_late_points_and_fast_clocks_correct_windows_that_have_left_the_state(sp
     assert not any(state["numRowsDroppedByWatermark"] for state in states)
 
 
+def test_a_batch_is_joined_only_if_stored_versions_may_complete_it(spark, tmp_path):
+    plans = []
+
+    class Recording(SensorFeatureStream):
+        def append(self, rows, batch_id):
+            plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+            super().append(rows, batch_id)
+
+    inbox = Inbox(spark, tmp_path, "sensor_points")
+    for number, arrival in enumerate([NOW, moment(seconds=1), moment(days=9)]):
+        inbox.send(speed_points(arrival, ("a", moment(seconds=number), 10.0 * number)))
+        (job := Recording(spark, str(tmp_path / "job"), arrival="written_at")).run(inbox.stream)
+    assert_rows(job.result().select("vehicle_id", "avg_speed_10s"), [("a", 10.0)])
+    assert ["LeftSemi" in plan for plan in plans] == [False, False, True]
+    assert [plan.count("InMemoryRelation") for plan in plans] == [0, 1, 2]
+
+
+@pytest.mark.parametrize("begins_empty", [False, True])
+def test_the_first_windows_keep_null_keys_and_count_copies_once(spark, tmp_path, begins_empty):
+    inbox = Inbox(spark, tmp_path, "sensor_points")
+    job = SensorFeatureStream(spark, str(tmp_path / "job"))
+    if begins_empty:
+        inbox.send([("a", NOW, "weather", "speed", 99.0, NOW)])
+        assert job.run(inbox.stream).isEmpty()
+    odd = [("a", NOW, 10.0), (None, NOW, 4.0), ("timeless", None, 5.0), ("silent", NOW, None)]
+    inbox.send(speed_points(NOW, *odd, *odd, ("a", moment(seconds=1), 40.0)))
+    features = job.run(inbox.stream).select("vehicle_id", "avg_speed_10s", "sensor_missing_rate")
+    expected = [("a", 25.0, 0.0), (None, 4.0, 0.0), ("timeless", 5.0, 0.0), ("silent", 0.0, 1.0)]
+    assert_rows(features, expected)
+
+
 def test_a_retry_is_recognised_years_later_and_after_a_restart(spark, tmp_path):
     event = json.dumps({"event_id": "e", "timestamp": "2020-01-01T00:00:00Z"})
     inbox, before = Inbox(spark, tmp_path, "vehicle_messages"), spark.conf.getAll
